@@ -45,25 +45,29 @@ def _number(name: str, pattern: str, value_type: str, text: str = "$") -> Encodi
     return Encoding(name, "string", value_type, template)
 
 
-def _fixed_point(name: str, places: int) -> Encoding:
+def _fixed_point(name: str, places: int, value_type: str) -> Encoding:
     # An exponent keeps all 38 digits, where a decimal division would keep only six places.
-    return _number(name, "-?[0-9]{1,38}", f"decimal(38,{places})", f"concat($, 'E-{places}')")
+    return _number(name, "-?[0-9]{1,38}", value_type, f"concat($, 'E-{places}')")
 
 
 STRING = verbatim("string")
 BIGINT = verbatim("bigint")
 BOOLEAN = verbatim("boolean")
 TIMESTAMP = verbatim("timestamp")
-AMOUNT = _fixed_point("amount", 18)
-MICRO_AMOUNT = _fixed_point("micro_amount", 6)
+AMOUNT = _fixed_point("amount", 18, "decimal(38,18)")
+AMOUNT_AS_DOUBLE = _fixed_point("amount_as_double", 18, "double")
+MICRO_AMOUNT = _fixed_point("micro_amount", 6, "decimal(38,6)")
 INTEGER_TEXT = _number("integer_text", "-?[0-9]{1,18}", "bigint")
 PLAIN_DECIMAL = _number("plain_decimal", "-?[0-9]{1,20}([.][0-9]{1,18})?", "decimal(38,18)")
+
+# Most hex values are short names padded to 32 bytes. Cutting off the bulk of the padding halves the cost of decoding.
+_HEX_DIGITS = "substr($, 3, octet_length($) - if(endswith($, repeat('0', 40)), 42, 2))"
 HEX = Encoding(
     "hex",
     "string",
     "string",
     "CASE WHEN startswith($, '0x') AND octet_length($) % 2 = 0 "
-    "THEN replace(try_validate_utf8(unhex(substr($, 3))), char(0), '') END",
+    f"THEN replace(try_validate_utf8(unhex({_HEX_DIGITS})), char(0), '') END",
 )
 
 ENCODINGS = {
@@ -85,6 +89,18 @@ def decode_columns(raw: DataFrame, columns: Mapping[str, Encoding], *extra: str)
     return raw.selectExpr(*(f"{encoding.sql(f'`{name}`')} AS `{name}`" for name, encoding in columns.items()), *extra)
 
 
+def decode_once(raw: DataFrame, columns: Mapping[str, Encoding]) -> DataFrame:
+    """Like `decode_columns`, for rows whose decoded columns are all used, and filtered or joined on as well.
+
+    Spark would copy a column's decoder into every filter on it, which it cannot do to the output of a generator.
+    Filters on the other columns still reach the scan.
+    """
+    encoded = [f"{encoding.sql(f'`{name}`')} AS `{name}`" for name, encoding in columns.items() if encoding.can_be_bad]
+    plain = [f"`{name}`" for name, encoding in columns.items() if not encoding.can_be_bad]
+    decoded = raw.selectExpr(*plain, f"inline(array(struct({', '.join(encoded)})))") if encoded else raw
+    return decoded.selectExpr(*(f"`{name}`" for name in columns))
+
+
 def decode_counting_bad(raw: DataFrame, columns: Mapping[str, Encoding]) -> DataFrame:
     """Like `decode_columns`, with each row's count of `bad_values`: the nulls that decoding added."""
     checked = [f"int(`{name}` IS NULL)" for name, encoding in columns.items() if encoding.can_be_bad]

@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from perplake.functions.decoding import AMOUNT_AS_DOUBLE
+
+# How to read a trade's size and price if they serve only its notional: straight to doubles, which is much cheaper.
+NOTIONAL_INPUTS = {"size": AMOUNT_AS_DOUBLE, "price": AMOUNT_AS_DOUBLE}
+
 # Competition rules, in dollars: the volume above which each tier starts, and the least capital a return is taken on.
 GOLD_VOLUME = 250_000
 SILVER_VOLUME = 50_000

@@ -40,8 +40,7 @@ def typed_rows(entity: Entity, raw: DataFrame) -> DataFrame:
     """The entity's columns and `bad_values`, one row per key in its newest version."""
     feed = entity.feed
     decoded = decode_counting_bad(raw, {name: feed.columns[name] for name in feed.identity} | entity.encodings)
-    current = newest(decoded, feed.key, [feed.version]) if feed.version else decoded.dropDuplicates(list(feed.key))
-    return current.select(*entity.columns, "bad_values")
+    return newest(decoded, feed.key, feed.identity).select(*entity.columns, "bad_values")
 
 
 def sync_entity(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import ratio, total, totals
 from perplake.functions.periods import month_start, utc_day
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.operators.reshape import last_rows
 from perplake.sinks.reports import write_csv
 from perplake.sources.feeds import TRADES
@@ -47,7 +47,7 @@ def tracking_code_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recent_days: int = 25
 ) -> DataFrame:
     """Credit trading to the front end that routed it. Also writes `codes_by_trades` and `recent_daily_fees`."""
-    trades = TRADES.read(spark, data_dir, "ts", "tracking_code", "fees_paid", "size", "price")
+    trades = TRADES.read(spark, data_dir, "ts", "tracking_code", "fees_paid", **NOTIONAL_INPUTS)
     report = materialize(attribute_to_front_ends(trades))
     folder = run_folder(spark, "tracking-codes", output_dir)
     codes = report.where("level = 'code'").select("tracking_code", "trades")

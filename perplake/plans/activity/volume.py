@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total, totals
 from perplake.functions.periods import utc_day
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.operators.reshape import last_rows
 from perplake.sinks.reports import write_csv
 from perplake.sources.feeds import AGGREGATE_STATS, TRADES
@@ -25,7 +25,7 @@ def sum_trailing_volume(trades: DataFrame, days: int) -> DataFrame:
 
 def trailing_volume(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Daily traded notional and its trailing sum, which smooths out the weekly rhythm."""
-    return sum_trailing_volume(TRADES.read(spark, data_dir, "ts", "size", "price"), days)
+    return sum_trailing_volume(TRADES.read(spark, data_dir, "ts", **NOTIONAL_INPUTS), days)
 
 
 def roll_up_minutes(minutes: DataFrame) -> DataFrame:

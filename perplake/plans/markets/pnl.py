@@ -22,7 +22,8 @@ def traders_pnl() -> Column:
     return net("market_debt", less=FLOWS)
 
 
-def _flows(transfers: DataFrame, trades: DataFrame) -> DataFrame:
+def market_flows(transfers: DataFrame, trades: DataFrame) -> DataFrame:
+    """Transfers and trades as one list, with the amounts that count against a market's debt."""
     return stack(
         [
             transfers.selectExpr("* EXCEPT (size)", "size AS net_transfers", "false AS is_trade"),
@@ -34,7 +35,7 @@ def _flows(transfers: DataFrame, trades: DataFrame) -> DataFrame:
 def current_market_pnl(debts: DataFrame, transfers: DataFrame, trades: DataFrame) -> DataFrame:
     """Profit per market that has a debt, a transfer and a trade, also rounded to cents, with the total of all."""
     flows = (
-        _flows(transfers.select("asset", "size"), trades.select("asset", "fees_paid"))
+        market_flows(transfers.select("asset", "size"), trades.select("asset", "fees_paid"))
         .groupBy("asset")
         .agg(*totals(*FLOWS), F.expr("any(is_trade) AND any(NOT is_trade) AS has_both"))
     )
@@ -57,7 +58,7 @@ def market_pnl(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def market_pnl_at_samples(debts: DataFrame, transfers: DataFrame, trades: DataFrame) -> DataFrame:
     """Profit at every debt sample, counting the transfers and fees up to and including its second."""
-    flows = _flows(transfers.select("asset", "ts", "size"), trades.select("asset", "ts", "fees_paid"))
+    flows = market_flows(transfers.select("asset", "ts", "size"), trades.select("asset", "ts", "fees_paid"))
     timeline = flows.groupBy("asset", "ts").agg(*totals(*FLOWS))
     samples = as_of_join(debts, timeline, ["asset"], sums=FLOWS).select(
         "block",

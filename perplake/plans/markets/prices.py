@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.functions.decoding import AMOUNT_AS_DOUBLE
 from perplake.functions.periods import HOUR, floor_to
 from perplake.functions.trading import notional
 from perplake.sources.feeds import TRADES
@@ -27,4 +28,4 @@ def build_candles(trades: DataFrame) -> DataFrame:
 
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low and close of every market and hour with trades, with volume and volume-weighted price."""
-    return build_candles(TRADES.read(spark, data_dir, "asset", "ts", "price", "size"))
+    return build_candles(TRADES.read(spark, data_dir, "asset", "ts", "price", size=AMOUNT_AS_DOUBLE))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
 from perplake.functions.periods import DAY, midnight, utc_day
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.plans.models.classifier import report_quality, with_probability
 from perplake.sources.feeds import TRADES
 from perplake.workspace import materialize
@@ -68,6 +68,7 @@ def predict_churn(trades: DataFrame, cutoff: date) -> DataFrame:
 
 def trader_churn_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 4, 1)) -> DataFrame:
     """For each account that traded in the 60 days before `cutoff`: its chance of not trading in the 30 after."""
-    predictions = predict_churn(TRADES.read(spark, data_dir, "account", "ts", "size", "price", "order_type"), cutoff)
+    trades = TRADES.read(spark, data_dir, "account", "ts", "order_type", **NOTIONAL_INPUTS)
+    predictions = predict_churn(trades, cutoff)
     report_quality(predictions, "churned")
     return predictions

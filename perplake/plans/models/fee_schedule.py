@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.trading import notional
+from perplake.functions.decoding import AMOUNT_AS_DOUBLE
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.sources.feeds import TRADES
 
 MIN_TRADES = 10
@@ -39,4 +40,5 @@ def fit_fee_schedules(trades: DataFrame) -> DataFrame:
 
 def fee_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and order type: the fee rate, the fee on a notional of 1000, and how well a flat fee plus rate fits."""
-    return fit_fee_schedules(TRADES.read(spark, data_dir, *INPUTS))
+    trades = TRADES.read(spark, data_dir, "asset", "order_type", fees_paid=AMOUNT_AS_DOUBLE, **NOTIONAL_INPUTS)
+    return fit_fee_schedules(trades)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
 from perplake.functions.periods import utc_day
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.sources.feeds import TRADES
 from perplake.workspace import materialize
 
@@ -72,7 +72,7 @@ def forecast_volume(days: DataFrame, first_day: date) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2023, 3, 1)) -> DataFrame:
     """Each market's daily volume from `first_day` on, beside its forecast. Logs the error against repeating yesterday."""
-    forecasts = forecast_volume(market_days(TRADES.read(spark, data_dir, "asset", "ts", "size", "price")), first_day)
+    forecasts = forecast_volume(market_days(TRADES.read(spark, data_dir, "asset", "ts", **NOTIONAL_INPUTS)), first_day)
     errors = (F.expr(f"sqrt(avg(pow(log1p({guess}) - log1p(volume), 2)))") for guess in ("forecast", "naive"))
     logger.info("log error of the forecast: %s; of the previous day's volume: %s", *forecasts.agg(*errors).first())
     return forecasts.drop("naive")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import midnight
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.plans.models.classifier import report_quality, with_probability
 from perplake.sources.feeds import POSITION_VERSIONS, TRADES
 from perplake.workspace import materialize
@@ -62,7 +62,7 @@ def predict_liquidations(versions: DataFrame, trades: DataFrame, cutoff: date) -
 def liquidation_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 2, 1)) -> DataFrame:
     """Learn from the positions closed before `cutoff`, and give those opened since their chance of liquidation."""
     columns = ("is_open", "is_liquidated", "open_ts", "close_ts", "asset", "initial_margin")
-    trades = TRADES.scan(spark, data_dir, "position_id", "ts", "size", "price")
+    trades = TRADES.scan(spark, data_dir, "position_id", "ts", **NOTIONAL_INPUTS)
     predictions = predict_liquidations(POSITION_VERSIONS.scan(spark, data_dir, *columns), trades, cutoff)
     report_quality(predictions, "liquidated")
     return predictions

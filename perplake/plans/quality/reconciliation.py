@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import net, totals
+from perplake.operators.joins import join_null_safe
 from perplake.operators.running import running
 from perplake.sinks.reports import write_csv
 from perplake.sources.feeds import STAT_VERSIONS, TRADES
@@ -98,7 +99,7 @@ def find_position_breaks(trades: DataFrame) -> DataFrame:
     break_ts = F.expr("if(has_report AND confirmed IS NULL, ts, NULL)")
     return (
         running(seconds, ["position_id"], sums={"expected_size": "size"})
-        .join(reports, [*moment, "expected_size"], "left")
+        .transform(join_null_safe, reports, [*moment, "expected_size"], "left")
         .groupBy("position_id")
         .agg(
             F.sum("trades").alias("trades"),

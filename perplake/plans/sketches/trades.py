@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import month_start
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.sources.feeds import TRADES
 
 PERCENTILES = (50, 90, 99)
@@ -35,7 +35,7 @@ def estimate_size_percentiles(trades: DataFrame) -> DataFrame:
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of trade notional, and its maximum, per market and month."""
-    return estimate_size_percentiles(TRADES.read(spark, data_dir, "asset", "ts", "size", "price"))
+    return estimate_size_percentiles(TRADES.read(spark, data_dir, "asset", "ts", **NOTIONAL_INPUTS))
 
 
 def find_heavy_traders(trades: DataFrame, share: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total, totals
 from perplake.functions.periods import utc_day
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.operators.joins import resolve_owner, stack
 from perplake.sources.feeds import ACCOUNT_OWNERS, TRADES, TRANSFERS
 from perplake.workspace import materialize
@@ -89,7 +89,7 @@ def score_trader_days(days: DataFrame, threshold: float) -> DataFrame:
 
 def unusual_account_days(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Score every trading day of every owner, name the signal behind the score, and flag those to look into."""
-    trades = TRADES.read(spark, data_dir, "account", "asset", "ts", "size", "price")
+    trades = TRADES.read(spark, data_dir, "account", "asset", "ts", **NOTIONAL_INPUTS)
     transfers = TRANSFERS.read(spark, data_dir, "account", "ts", "size")
     days = materialize(trader_days(trades, transfers, ACCOUNT_OWNERS.read(spark, data_dir)))
     return score_trader_days(days, threshold)

@@ -97,7 +97,7 @@ class StoredTable:
         self, rows: DataFrame, *, check: Callable[[DataFrame], None] | None = None, batch: int | None = None
     ) -> None:
         """Make `rows` the whole table. `check` sees them as written, and keeps the old table by raising an error."""
-        self._commit(rows, (), batch, check)
+        self._commit(self._grouped_by_day(rows), (), batch, check)
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
         self._commit(rows, self.version.files, batch)
@@ -109,7 +109,8 @@ class StoredTable:
         """
         if not self.has_applied(batch):
             covering = bounds_of(rows, self.cluster_by) if self.cluster_by and self.row_count else UNBOUNDED
-            self.append(rows.dropDuplicates(self.key).join(self.read(covering), self.key, "left_anti"), batch=batch)
+            unique = newest(rows, self.key, self.key)
+            self.append(unique.join(self.read(covering), self.key, "left_anti"), batch=batch)
         return self.read_last_written()
 
     def merge(self, changes: DataFrame, combine: Combine, *, covering: Bounds = UNBOUNDED, batch: int | None = None) -> None:
@@ -159,7 +160,7 @@ class StoredTable:
         if not self.has_applied(batch):
             touched = self._files_holding(changes, on, covering)
             untouched = [file for file in self.version.files if file not in touched]
-            self._commit(combine(self._read(list(touched)), changes), untouched, batch)
+            self._commit(self._grouped_by_day(combine(self._read(list(touched)), changes)), untouched, batch)
 
     def _read(self, files: Sequence[DataFile]) -> DataFrame:
         if not files:
@@ -175,12 +176,16 @@ class StoredTable:
         names = {row.file_name for row in located.select("file_name").distinct().collect()}
         return {file for file in candidates if file.name in names}
 
+    def _grouped_by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a busy day over several files and packs quiet days together."""
+        if not self.cluster_by:
+            return rows
+        return rows.withColumn("_day", floor_to(self.cluster_by, DAY)).hint("rebalance", "_day").drop("_day")
+
     def _write(self, rows: DataFrame, folder: str) -> list[DataFile]:
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).to(self.schema)
         if self.cluster_by:
-            # Rebalancing splits a busy day over several files and packs quiet days together.
-            by_day = rows.withColumn("_day", floor_to(self.cluster_by, DAY)).hint("rebalance", "_day")
-            rows = by_day.drop("_day").sortWithinPartitions(self.cluster_by)
+            rows = rows.sortWithinPartitions(self.cluster_by)
         rows.write.parquet(f"{self.path}/{folder}")
         clustered = F.col(self.cluster_by) if self.cluster_by else F.lit(None).cast("bigint")
         written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.decoding import HEX, Encoding
+from perplake.functions.decoding import HEX, Encoding, decode_once
 from perplake.sources.feeds import (
     FEE_RATE_FIELDS,
     GLOBAL_FIELDS,
@@ -21,7 +21,7 @@ def _decoders(parent: str, fields: Mapping[str, Encoding]) -> dict[str, str]:
 
 
 _MARKET = _decoders("item.", MARKET_FIELDS) | _decoders("item.fee_rates.", FEE_RATE_FIELDS)
-_POSITION = _decoders("", POSITION_DETAILS.columns) | _decoders("pos.", POSITION_FIELDS)
+_POSITION = {**POSITION_DETAILS.columns, **POSITION_FIELDS}
 
 
 def head_block(blocks: DataFrame) -> int | None:
@@ -55,14 +55,14 @@ def market_states(blocks: DataFrame, *fields: str, key: str = "asset") -> DataFr
 
 
 def latest_market_states(blocks: DataFrame, *fields: str, key: str = "asset") -> DataFrame:
-    """`market_states` at the highest block that lists any market."""
-    return market_states(_latest(blocks, "size(markets) > 0", "ts", "markets"), *fields, key=key)
+    """`market_states` at the highest block that lists any market. Coming from one row, they are safe to broadcast."""
+    return F.broadcast(market_states(_latest(blocks, "size(markets) > 0", "ts", "markets"), *fields, key=key))
 
 
 def latest_market_settings(blocks: DataFrame) -> DataFrame:
-    """The liquidation settings of each `market_key`, from the highest block that has settings."""
+    """The liquidation settings of each `market_key`, from the one highest block that has any, and so broadcast."""
     items = _last_items(_latest(blocks, "settings IS NOT NULL", "settings"), "settings", "market_key")
-    return items.selectExpr(*_decoders("item.", SETTING_FIELDS).values())
+    return F.broadcast(items.selectExpr(*_decoders("item.", SETTING_FIELDS).values()))
 
 
 def latest_globals(blocks: DataFrame) -> DataFrame:
@@ -75,4 +75,5 @@ def read_position_details(spark: SparkSession, data_dir: str, *fields: str, late
     raw = POSITION_DETAILS.raw(spark, data_dir)
     if latest_only:
         raw = raw.where(F.col("block") == head_block(raw))
-    return raw.selectExpr(*POSITION_DETAILS.key, *(_POSITION[name] for name in fields)).distinct()
+    wanted = {name: _POSITION[name] for name in (*POSITION_DETAILS.key, *fields)}
+    return decode_once(raw.select("*", "pos.*"), wanted).distinct()

@@ -4,7 +4,7 @@ A data folder holds each feed as Parquet under `<name>.parquet`, which may be on
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from perplake.functions.decoding import (
     STRING,
     TIMESTAMP,
     Encoding,
-    decode_columns,
+    decode_once,
     raw_schema,
     verbatim,
 )
@@ -58,18 +58,22 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self.path(data_dir))
 
-    def decode(self, raw: DataFrame, *columns: str) -> DataFrame:
-        """The feed's identity and the given columns, or all columns, decoded."""
-        wanted = (*self.identity, *columns) if columns else self.columns
-        return decode_columns(raw, {name: self.columns[name] for name in wanted})
+    def only(self, *columns: str, **read_as: Encoding) -> "Feed":
+        """The feed narrowed to its identity and the named columns, of which some may be `read_as` another encoding."""
+        if not columns and not read_as:
+            return self
+        return replace(self, columns={name: self.columns[name] for name in (*self.identity, *columns)} | read_as)
 
-    def scan(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    def decode(self, raw: DataFrame) -> DataFrame:
+        return decode_once(raw, self.columns)
+
+    def scan(self, spark: SparkSession, data_dir: str, *columns: str, **read_as: Encoding) -> DataFrame:
         """Decoded rows, copies included. This saves a shuffle for jobs on which copies have no effect."""
-        return self.decode(self.raw(spark, data_dir), *columns)
+        return self.only(*columns, **read_as).decode(self.raw(spark, data_dir))
 
-    def read(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    def read(self, spark: SparkSession, data_dir: str, *columns: str, **read_as: Encoding) -> DataFrame:
         """Decoded rows, one per key, in its newest version. Only the named columns are read and shuffled."""
-        rows = self.scan(spark, data_dir, *columns)
+        rows = self.scan(spark, data_dir, *columns, **read_as)
         return newest(rows, self.key, [self.version]) if self.version else rows.distinct()
 
 

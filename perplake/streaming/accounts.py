@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import net, total, totals
-from perplake.functions.trading import notional, volume_tier
+from perplake.functions.trading import NOTIONAL_INPUTS, notional, volume_tier
 from perplake.operators.running import running
 from perplake.plans.accounts.portfolio import TRADE_COLUMNS, TRANSFER_COLUMNS, margin_events
 from perplake.plans.competitions.quests import QUEST_MIN_VOLUME, QUEST_START_BLOCK
@@ -22,7 +22,7 @@ class Portfolio(TableJob):
     forward, so `moves` keeps the seconds from the last trade on, and of all earlier events only their number.
     """
 
-    feeds = (TRADES, TRANSFERS)
+    feeds = (TRADES.only(*TRADE_COLUMNS, "indexed_at"), TRANSFERS.only(*TRANSFER_COLUMNS, "indexed_at"))
 
     def balances(self) -> StoredTable:
         schema = "account string, asset string, balance decimal(38,18), events bigint, last_ts bigint"
@@ -32,15 +32,9 @@ class Portfolio(TableJob):
         figures = "trade_id string, margin decimal(38,18), added decimal(38,18), events bigint"
         return self.table("moves", f"account string, asset string, ts bigint, {figures}", [*HOLDING, "ts"], "ts")
 
-    def prepare(self, trades: DataFrame, transfers: DataFrame) -> DataFrame:
-        return margin_events(
-            TRADES.decode(trades, *TRADE_COLUMNS, "indexed_at"),
-            TRANSFERS.decode(transfers, *TRANSFER_COLUMNS, "indexed_at"),
-        )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, batch: int, trades: DataFrame, transfers: DataFrame) -> None:
         seconds = (
-            self.first_sightings(rows, batch, ["kind", "id"])
+            self.first_sightings(margin_events(trades, transfers), batch, ["kind", "id"])
             .groupBy(*HOLDING, "ts")
             .agg(
                 F.expr("max(id) FILTER (WHERE kind = 'trade') AS trade_id"),
@@ -88,7 +82,7 @@ class QuestProgress(TableJob):
     there, and everything later as one row.
     """
 
-    feeds = (TRADES,)
+    feeds = (TRADES.only("account", "ts", "indexed_at", **NOTIONAL_INPUTS),)
 
     def __init__(self, spark: SparkSession, folder: str, start_ts: int | None = None, min_volume: int = QUEST_MIN_VOLUME):
         super().__init__(spark, folder)
@@ -103,15 +97,13 @@ class QuestProgress(TableJob):
         schema = "account string, ts bigint, trades bigint, volume double, credit decimal(38,12), qualifies boolean"
         return self.table("seconds", schema, ["account", "ts"], "ts")
 
-    def prepare(self, trades: DataFrame) -> DataFrame:
-        typed = TRADES.decode(trades, "account", "ts", "size", "price", "indexed_at").where("account IS NOT NULL")
-        return typed if self.start_ts is None else typed.where(F.col("ts") > self.start_ts)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, batch: int, trades: DataFrame) -> None:
+        if self.start_ts is not None:
+            trades = trades.where(F.col("ts") > self.start_ts)
         # Credit towards the goal is a decimal, whose sum does not depend on the order of arrival as a double's does.
         credit = F.least(F.coalesce(notional(), F.lit(0.0)), F.lit(self.min_volume)).cast("decimal(38,12)")
         traded = (
-            self.first_sightings(rows, batch)
+            self.first_sightings(trades.where("account IS NOT NULL"), batch)
             .groupBy("account", "ts")
             .agg(F.count("*").alias("trades"), total(notional()).alias("volume"), F.sum(credit).alias("credit"))
         )

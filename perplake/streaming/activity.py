@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total, totals
 from perplake.functions.periods import DAY, HOUR, floor_to
-from perplake.functions.trading import notional
+from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.operators.distinct import active_days
 from perplake.operators.joins import stack
 from perplake.operators.sessions import activity_spans, with_session_start
@@ -28,21 +28,18 @@ class DailyStats(TableJob):
     that day back, in which case the trader is taken off the old one.
     """
 
-    feeds = (TRADES,)
+    feeds = (TRADES.only("account", "ts", "fees_paid", "indexed_at", **NOTIONAL_INPUTS),)
 
     def days(self) -> StoredTable:
         traders = "unique_traders bigint, new_traders bigint, cumulative_trades bigint, cumulative_traders bigint"
         return self.table("days", f"ts bigint, {TURNOVER_SCHEMA}, {traders}", ["ts"])
 
-    def prepare(self, trades: DataFrame) -> DataFrame:
-        return TRADES.decode(trades, "account", "ts", "size", "price", "fees_paid", "indexed_at")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, batch: int, arrivals: DataFrame) -> None:
         trader_days = self.table("trader_days", "account string, ts bigint", ["account", "ts"], "ts")
         first_days = self.table("first_days", "account string, ts bigint", ["account"], "ts")
         days = self.days()
 
-        trades = self.first_sightings(rows, batch)
+        trades = self.first_sightings(arrivals, batch)
         visits = trader_days.append_new(active_days(trades), batch=batch)
         debuts = (
             visits.groupBy("account")
@@ -69,19 +66,17 @@ class DailyStats(TableJob):
 class SlidingVolume(TableJob):
     """Keeps each market's trades, volume and fees in 24-hour windows that start on every hour."""
 
-    feeds = (TRADES,)
+    feeds = (TRADES.only("asset", "ts", "fees_paid", "indexed_at", **NOTIONAL_INPUTS),)
 
     def windows(self) -> StoredTable:
         schema = f"asset string, window_start bigint, {TURNOVER_SCHEMA}"
         return self.table("windows", schema, ["asset", "window_start"], "window_start")
 
-    def prepare(self, trades: DataFrame) -> DataFrame:
-        return TRADES.decode(trades, "asset", "ts", "size", "price", "fees_paid", "indexed_at").where("asset IS NOT NULL")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, batch: int, arrivals: DataFrame) -> None:
         windows = self.windows()
+        trades = self.first_sightings(arrivals.where("asset IS NOT NULL"), batch)
         # Hours, not trades, are copied into their 24 windows.
-        hours = self.first_sightings(rows, batch).groupBy("asset", floor_to("ts", HOUR).alias("hour")).agg(*_turnover())
+        hours = trades.groupBy("asset", floor_to("ts", HOUR).alias("hour")).agg(*_turnover())
         starts = f"explode(sequence(hour - {DAY - HOUR}, hour, {HOUR})) AS window_start"
 
         def add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
@@ -96,7 +91,7 @@ class SlidingVolume(TableJob):
 class TradingSessions(TableJob):
     """Keeps each trader's sessions: runs of trades at most `gap_seconds` apart. A late trade can join two into one."""
 
-    feeds = (TRADES,)
+    feeds = (TRADES.only("account", "asset", "ts", "fees_paid", "indexed_at"),)
     gap_seconds = HOUR // 2
 
     def sessions(self) -> StoredTable:
@@ -104,11 +99,8 @@ class TradingSessions(TableJob):
         schema = f"account string, start_ts bigint, end_ts bigint, {figures}"
         return self.table("sessions", schema, ["account", "start_ts"], "end_ts")
 
-    def prepare(self, trades: DataFrame) -> DataFrame:
-        return TRADES.decode(trades, "account", "asset", "ts", "fees_paid", "indexed_at").where("account IS NOT NULL")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        trades = self.first_sightings(rows, batch)
+    def apply(self, batch: int, arrivals: DataFrame) -> None:
+        trades = self.first_sightings(arrivals.where("account IS NOT NULL"), batch)
         figures = (F.count("*").alias("trades"), F.collect_set("asset").alias("assets"), *totals("fees_paid"))
         spans = activity_spans(trades, ["account"], self.gap_seconds, *figures).drop("slot")
         earliest_end, _ = bounds_of(trades, "ts", before=self.gap_seconds)

@@ -22,7 +22,7 @@ class OrderFills(TableJob):
     is written once, by the batch that brings its later half, however late that is.
     """
 
-    feeds = (ORDERS, TRADES)
+    feeds = (ORDERS.only(*FILL_KEY, "ts", "status"), TRADES.only(*FILL_KEY, "ts"))
     max_wait_seconds = DAY
 
     def placements(self) -> StoredTable:
@@ -35,15 +35,11 @@ class OrderFills(TableJob):
         schema = f"{PLACEMENT_SCHEMA}, trade_id string, wait_seconds bigint"
         return self.table("matches", schema, [*PLACEMENT, "trade_id"])
 
-    def prepare(self, orders: DataFrame, trades: DataFrame) -> DataFrame:
-        pending = ORDERS.decode(orders.where("status = 'Pending'"), *FILL_KEY, "ts").withColumnRenamed("ts", "placed_ts")
-        fills = TRADES.decode(trades, *FILL_KEY, "ts").withColumnsRenamed({"id": "trade_id", "ts": "trade_ts"})
-        return stack([pending, fills])
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, batch: int, revisions: DataFrame, fills: DataFrame) -> None:
         placements, trades = self.placements(), self.trades()
-        new_placements = placements.append_new(rows.where("id IS NOT NULL"), batch=batch)
-        new_trades = trades.append_new(rows.where("trade_id IS NOT NULL"), batch=batch)
+        pending = revisions.where("status = 'Pending'").withColumnRenamed("ts", "placed_ts")
+        new_placements = placements.append_new(pending, batch=batch)
+        new_trades = trades.append_new(fills.withColumnsRenamed({"id": "trade_id", "ts": "trade_ts"}), batch=batch)
         trades_in_reach = trades.read(bounds_of(new_placements, "placed_ts", after=self.max_wait_seconds))
         placements_in_reach = placements.read(bounds_of(new_trades, "trade_ts", before=self.max_wait_seconds))
         found = self._match(new_placements, trades_in_reach).unionByName(self._match(placements_in_reach, new_trades))

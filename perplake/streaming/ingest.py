@@ -1,10 +1,12 @@
 """Continuous ingestion, which also takes in the late rows that a refresh by cursor misses."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from perplake.functions.decoding import TIMESTAMP, decode_columns, typed_schema
+from perplake.functions.decoding import typed_schema
 from perplake.functions.periods import HOUR
 from perplake.ingest.entities import ORDER_TABLE
 from perplake.sinks.stored_table import StoredTable
@@ -24,14 +26,14 @@ class BalanceIngest(TableJob):
     def quarantine(self) -> StoredTable:
         return self.table("quarantine", "page_id bigint, broken_body string", ["page_id"])
 
-    def prepare(self, pages: DataFrame) -> DataFrame:
-        elements = page_elements(pages.where(F.col("entity") == BALANCES.name), BALANCES)
-        return elements.withColumn("account", F.lower("account"))
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.quarantine().append_new(rows.where("broken"), batch=batch)
-        records = rows.where("id IS NOT NULL").drop("broken", "broken_body")
-        self.balances().upsert(records, newest_by=RECORD_ORDER, batch=batch)
+    def apply(self, batch: int, pages: DataFrame) -> None:
+        elements = page_elements(pages.where(F.col("entity") == BALANCES.name), BALANCES).persist()
+        try:
+            self.quarantine().append_new(elements.where("broken"), batch=batch)
+            records = elements.where("id IS NOT NULL").drop("broken", "broken_body")
+            self.balances().upsert(records.withColumn("account", F.lower("account")), newest_by=RECORD_ORDER, batch=batch)
+        finally:
+            elements.unpersist()
 
     def result(self) -> DataFrame:
         return self.balances().read().drop("place")
@@ -40,17 +42,13 @@ class BalanceIngest(TableJob):
 class OrderRefresh(TableJob):
     """Keeps one row per order: its latest revision, in whatever order the revisions arrive."""
 
-    feeds = (ORDERS,)
-    columns = ORDER_TABLE.encodings | {"indexed_at": TIMESTAMP}
+    feeds = (replace(ORDERS, columns={**ORDERS.columns, **ORDER_TABLE.types}),)
 
     def orders(self) -> StoredTable:
-        return self.table("orders", typed_schema(self.columns), ["id"], "ts")
-
-    def prepare(self, revisions: DataFrame) -> DataFrame:
-        return decode_columns(revisions, self.columns)
+        return self.table("orders", typed_schema(self.feeds[0].columns), ["id"], "ts")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.orders().upsert(rows, newest_by=["indexed_at"], batch=batch)
+    def apply(self, batch: int, revisions: DataFrame) -> None:
+        self.orders().upsert(revisions, newest_by=["indexed_at"], batch=batch)
 
     def result(self) -> DataFrame:
         return self.orders().read()
@@ -63,18 +61,16 @@ class TradeDeduplication(StreamJob):
     is forgotten as soon as the watermark passes it, and the state stays the size of that interval.
     """
 
-    feeds = (TRADES,)
-    columns = ("id", "account", "ts", "asset", "price", "size", "fees_paid", "indexed_at")
+    feeds = (TRADES.only("account", "ts", "asset", "price", "size", "fees_paid", "indexed_at"),)
     disorder_seconds = HOUR
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
         # A row that lies exactly on the watermark already counts as late, hence the extra second.
-        timed = TRADES.decode(trades, *self.columns).withWatermark("indexed_at", f"{self.disorder_seconds + 1} seconds")
+        timed = self.feeds[0].decode(trades).withWatermark("indexed_at", f"{self.disorder_seconds + 1} seconds")
         # Copies are thinned out per input split first, so that a flood of one id does not meet in a single task.
         thinned = timed.withColumn("split", F.spark_partition_id()).dropDuplicates(["id", "indexed_at", "split"])
         unique = thinned.drop("split").dropDuplicates(["id", "indexed_at"])
         return unique.writeStream.format("parquet").option("path", f"{self.folder}/trades")
 
     def result(self) -> DataFrame:
-        schema = typed_schema({name: TRADES.columns[name] for name in self.columns})
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/trades")
+        return self.spark.read.schema(typed_schema(self.feeds[0].columns)).parquet(f"{self.folder}/trades")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from perplake.operators.joins import stack
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import Feed
 
@@ -50,15 +51,12 @@ class TableJob(StreamJob):
     """A job that applies each batch to stored tables."""
 
     @abstractmethod
-    def prepare(self, *raw: DataFrame) -> DataFrame:
-        """One typed stream from the raw stream of each feed."""
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of the prepared stream."""
+    def apply(self, batch: int, *rows: DataFrame) -> None:
+        """Bring the tables up to date with one batch, given as the decoded rows of each feed, copies included."""
 
     def writer(self, *raw: DataFrame) -> DataStreamWriter:
-        return self.prepare(*raw).writeStream.foreachBatch(self._apply_cached)
+        packed = (rows.select(F.struct(*feed.columns).alias(feed.name)) for feed, rows in zip(self.feeds, raw, strict=True))
+        return stack(packed).writeStream.foreachBatch(self._unpack_and_apply)
 
     def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
@@ -71,9 +69,6 @@ class TableJob(StreamJob):
         timed = events.withColumn("indexed_ts", F.unix_seconds("indexed_at")).drop("indexed_at")
         return self.table("seen", timed.schema.toDDL(), key, "indexed_ts").append_new(timed, batch=batch)
 
-    def _apply_cached(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            self.apply(rows, batch)
-        finally:
-            rows.unpersist()
+    def _unpack_and_apply(self, packed: DataFrame, batch: int) -> None:
+        rows = (feed.decode(packed.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")) for feed in self.feeds)
+        self.apply(batch, *rows)

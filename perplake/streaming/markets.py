@@ -7,7 +7,7 @@ from perplake.functions.amounts import negated, signed_totals, totals
 from perplake.functions.decoding import typed_schema
 from perplake.operators.joins import stack
 from perplake.operators.versions import newest
-from perplake.plans.markets.pnl import FLOWS, traders_pnl
+from perplake.plans.markets.pnl import FLOWS, market_flows, traders_pnl
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.chain import market_states
 from perplake.sources.feeds import CHAIN_BLOCKS, POSITION_VERSIONS, TRADES, TRANSFERS
@@ -17,25 +17,22 @@ from perplake.streaming.job import TableJob
 class MarketPnl(TableJob):
     """Keeps traders' profit per market, from the latest debt and from all transfers and fees so far."""
 
-    feeds = (CHAIN_BLOCKS, TRANSFERS, TRADES)
+    feeds = (
+        CHAIN_BLOCKS.only("ts", "markets"),
+        TRANSFERS.only("asset", "size", "indexed_at"),
+        TRADES.only("asset", "fees_paid", "indexed_at"),
+    )
 
     def markets(self) -> StoredTable:
         amounts = ", ".join(f"{name} decimal(38,18)" for name in ("market_debt", *FLOWS, "net_pnl"))
         return self.table("markets", f"asset string, debt_block bigint, {amounts}", ["asset"])
 
-    def prepare(self, blocks: DataFrame, transfers: DataFrame, trades: DataFrame) -> DataFrame:
-        sources = {
-            "debt": market_states(blocks, "market_debt").selectExpr("asset", "block AS debt_block", "market_debt"),
-            "transfer": TRANSFERS.decode(transfers, "asset", "size", "indexed_at").withColumnRenamed("size", FLOWS[0]),
-            "trade": TRADES.decode(trades, "asset", "fees_paid", "indexed_at"),
-        }
-        return stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in sources.items()).where("asset IS NOT NULL")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, batch: int, blocks: DataFrame, transfers: DataFrame, trades: DataFrame) -> None:
         markets = self.markets()
-        events = rows.where("kind != 'debt'").drop("debt_block", "market_debt")
+        debts = market_states(blocks, "market_debt").withColumnRenamed("block", "debt_block")
+        flows = self.first_sightings(market_flows(transfers, trades).where("asset IS NOT NULL"), batch, ["is_trade", "id"])
         updated = (
-            stack([markets.read(), rows.where("kind = 'debt'"), self.first_sightings(events, batch, ["kind", "id"])])
+            stack([markets.read(), debts, flows])
             .groupBy("asset")
             .agg(
                 F.max("debt_block").alias("debt_block"),
@@ -55,22 +52,17 @@ class OpenInterest(TableJob):
     A batch takes back what its positions counted for so far and adds what they count for now.
     """
 
-    feeds = (POSITION_VERSIONS,)
-    columns = ("id", "block", "ts", "is_open", "asset", "size", "margin")
+    feeds = (POSITION_VERSIONS.only("ts", "is_open", "asset", "size", "margin"),)
     amounts = ("long_size", "short_size", "margin")
 
     def markets(self) -> StoredTable:
         amounts = ", ".join(f"{name} decimal(38,18)" for name in self.amounts)
         return self.table("markets", f"asset string, open_positions bigint, {amounts}", ["asset"])
 
-    def prepare(self, versions: DataFrame) -> DataFrame:
-        return POSITION_VERSIONS.decode(versions, *self.columns)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        schema = typed_schema({name: POSITION_VERSIONS.columns[name] for name in self.columns})
-        positions, markets = self.table("positions", schema, ["id"], "ts"), self.markets()
-        before = positions.read().join(rows.select("id").distinct(), "id", "left_semi")
-        after = newest(before.unionByName(rows), ["id"], ["block"])
+    def apply(self, batch: int, versions: DataFrame) -> None:
+        positions, markets = self.table("positions", typed_schema(self.feeds[0].columns), ["id"], "ts"), self.markets()
+        before = positions.read().join(versions.select("id").distinct(), "id", "left_semi")
+        after = newest(before.unionByName(versions), ["id"], ["block"])
         taken_back = self._by_market(before).withColumns(
             {"open_positions": -F.col("open_positions"), **{name: negated(name) for name in self.amounts}}
         )
@@ -81,7 +73,7 @@ class OpenInterest(TableJob):
         )
         # The totals are worked out against `positions` as it was before this batch, so that table must change last.
         markets.replace(updated.where("open_positions > 0"), batch=batch)
-        positions.upsert(rows, newest_by=["block"], batch=batch)
+        positions.upsert(versions, newest_by=["block"], batch=batch)
 
     @staticmethod
     def _by_market(positions: DataFrame) -> DataFrame:
