@@ -19,6 +19,7 @@ from perplake.ingest.warehouse import register_stored_tables
 from perplake.plans.accounts.adhoc import query_feeds
 from perplake.session import build_session
 
+BUILT_IN_ENTITIES = {entity.table: entity for entity in ENTITIES}
 PARSERS: dict[type, Callable[[str], Any]] = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
@@ -36,7 +37,9 @@ def _add_command(commands: Any, name: str, target: Callable, run: Callable) -> a
             parser.add_argument(flag, type=PARSERS[item_kind], required=True)
         elif item_kind in PARSERS:
             count = "+" if get_origin(kind) is Sequence else None
-            parser.add_argument(flag, type=PARSERS[item_kind], nargs=count, default=parameter.default, help="%(default)s")
+            parser.add_argument(
+                flag, type=PARSERS[item_kind], nargs=count, default=parameter.default, help="default: %(default)s"
+            )
     return parser
 
 
@@ -66,10 +69,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
-    built_in = {entity.table: entity for entity in ENTITIES}
-    entity = built_in.get(options.entity) or Entity.from_config(json.loads(Path(options.entity).read_text()))
+    entity = BUILT_IN_ENTITIES.get(options.entity) or Entity.from_config(json.loads(Path(options.entity).read_text()))
     raw = entity.feed.raw(spark, options.data_dir)
-    sync_entity(entity, raw, options.warehouse, backfill=options.backfill, strict=options.strict)
+    sync_entity(
+        entity, raw, options.warehouse, backfill=options.backfill, strict=options.strict, overlap=options.overlap
+    )
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -96,11 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--max-files-per-batch", type=int)
 
     sync = commands.add_parser("sync", help="refresh or backfill one entity table")
-    sync.add_argument("entity", help=f"one of {', '.join(entity.table for entity in ENTITIES)}, or a JSON configuration")
+    sync.add_argument("entity", help=f"one of {', '.join(BUILT_IN_ENTITIES)}, or a JSON file that configures another")
     sync.add_argument("--data-dir", required=True)
     sync.add_argument("--warehouse", required=True)
     sync.add_argument("--backfill", action="store_true", help="replace the table instead of refreshing it")
     sync.add_argument("--strict", action="store_true", help="fail, and keep the old table, if any value is bad")
+    sync.add_argument("--overlap", type=int, default=0, help="seconds before the cursor to read again, for late rows")
     sync.set_defaults(run=_sync)
 
     sql = commands.add_parser("sql", help="ask a question of the typed tables")

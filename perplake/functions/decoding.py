@@ -26,6 +26,7 @@ class Encoding:
         return self.template != "$"
 
     def sql(self, raw: str) -> str:
+        """SQL for the decoded value of the SQL expression `raw`."""
         return self.template.replace("$", raw)
 
     def decode(self, raw: str) -> Column:
@@ -77,10 +78,12 @@ ENCODINGS = {
 
 
 def raw_schema(columns: Mapping[str, Encoding]) -> str:
+    """The schema of the columns as landed, in DDL."""
     return ", ".join(f"`{name}` {encoding.raw_type}" for name, encoding in columns.items())
 
 
 def typed_schema(columns: Mapping[str, Encoding]) -> str:
+    """The schema of the columns once decoded, in DDL."""
     return ", ".join(f"`{name}` {encoding.value_type}" for name, encoding in columns.items())
 
 
@@ -101,11 +104,11 @@ def decode_once(raw: DataFrame, columns: Mapping[str, Encoding]) -> DataFrame:
     return decoded.selectExpr(*(f"`{name}`" for name in columns))
 
 
-def decode_counting_bad(raw: DataFrame, columns: Mapping[str, Encoding]) -> DataFrame:
+def decode_counting_bad(raw: DataFrame, columns: Mapping[str, Encoding], *extra: str) -> DataFrame:
     """Like `decode_columns`, with each row's count of `bad_values`: the nulls that decoding added."""
     checked = [f"int(`{name}` IS NULL)" for name, encoding in columns.items() if encoding.can_be_bad]
     nulls = " + ".join(checked) or "0"
-    decoded = decode_columns(raw, columns, f"{nulls} AS raw_nulls")
+    decoded = decode_columns(raw, columns, *extra, f"{nulls} AS raw_nulls")
     return decoded.withColumn("bad_values", F.expr(f"{nulls} - raw_nulls")).drop("raw_nulls")
 
 

@@ -51,6 +51,7 @@ class Entity:
         return {name: self.types.get(name, self.feed.columns[name]) for name in self.columns}
 
     def open(self, spark: SparkSession, warehouse: str) -> StoredTable:
+        """The entity's table in `warehouse`, as it stands now."""
         schema = ", ".join([typed_schema(self.encodings), *map(" ".join, AUDIT_COLUMNS.items())])
         cluster_by = self.cursor or ("ts" if "ts" in self.columns else None)
         return StoredTable(spark, f"{warehouse}/{self.table}", schema, self.feed.key, cluster_by)
@@ -63,7 +64,9 @@ def _all_but(feed: Feed, *left_out: str) -> tuple[str, ...]:
 TRADE_TABLE = Entity("trades", TRADES, _all_but(TRADES, "indexed_at"), cursor="ts")
 TRANSFER_TABLE = Entity("transfers", TRANSFERS, _all_but(TRANSFERS, "indexed_at"), cursor="ts")
 # Orders keep their market key as hex, the form in which it is passed back to the contracts.
-ORDER_TABLE = Entity("futures_orders", ORDERS, _all_but(ORDERS, "indexed_at"), cursor="ts", types={"market_key": STRING})
+ORDER_TABLE = Entity(
+    "futures_orders", ORDERS, _all_but(ORDERS, "indexed_at"), cursor="ts", types={"market_key": STRING}
+)
 FUNDING_TABLE = Entity("funding_rates", FUNDING_RATES, _all_but(FUNDING_RATES, "indexed_at"), cursor="ts")
 POSITION_TABLE = Entity("positions", POSITION_VERSIONS, _all_but(POSITION_VERSIONS, "block", "market"))
 STATS_TABLE = Entity("stats", STAT_VERSIONS, _all_but(STAT_VERSIONS, "block"))

@@ -18,9 +18,11 @@ BACKFILL_STEP = 100_000
 REFRESH_STEP = 25_000
 
 DEBT_TABLE = "market_debt"
+NAMED_FAILURES = 100
 
 
 def open_market_debt(spark: SparkSession, warehouse: str) -> StoredTable:
+    """The table, with one row per sampled block and asset."""
     schema = "id string, block bigint, ts bigint, asset string, market_debt decimal(38,18), written_by string"
     return StoredTable(spark, f"{warehouse}/{DEBT_TABLE}", schema, cluster_by="block")
 
@@ -36,10 +38,16 @@ def grid_blocks(blocks: DataFrame, start: int, step: int, end: int | None = None
     return blocks.where(F.col("block").between(start, stop - 1)).join(grid, "block", "left_semi")
 
 
+def _report_failed_calls(sampled: DataFrame) -> None:
+    failed = sampled.where("markets IS NULL").select("block")
+    named = [row.block for row in failed.orderBy("block").limit(NAMED_FAILURES).collect()]
+    if named:
+        count = len(named) if len(named) < NAMED_FAILURES else failed.count()
+        logger.warning("the market call failed at %d sampled blocks, starting with %s", count, named)
+
+
 def _debt_rows(sampled: DataFrame, written_by: str) -> DataFrame:
-    failed, first, last = sampled.where("markets IS NULL").agg(F.count("*"), F.min("block"), F.max("block")).first()
-    if failed:
-        logger.warning("the market call failed at %d sampled blocks, from %d to %d", failed, first, last)
+    _report_failed_calls(sampled)
     return market_states(sampled, "market_debt").withColumns(
         {"id": F.concat_ws("-", "block", "asset"), "written_by": F.lit(written_by)}
     )

@@ -1,6 +1,7 @@
 """Backfilling and refreshing one entity table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from perplake.functions.decoding import decode_counting_bad
 from perplake.ingest.entities import POSITION_TABLE, STATS_TABLE, TRADE_TABLE, Entity
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.stored_table import UNBOUNDED, StoredTable
+from perplake.sources.keyset import PageFetcher, keyset_scan
 from perplake.workspace import materialize, run_folder
 
 logger = logging.getLogger(__name__)
@@ -50,30 +52,56 @@ def sync_entity(
     *,
     backfill: bool = False,
     strict: bool = False,
+    overlap: int = 0,
     run: int | None = None,
 ) -> SyncReport:
     """Bring the entity's table in `warehouse` up to date from the `raw` rows of its feed.
 
     A backfill replaces the table. A refresh upserts the rows at or after the stored cursor: the cursor's own second
-    is read again because more rows may have arrived in it, while a row that arrives behind it stays missing until the
-    next backfill. `run` numbers this run in `first_run`, and by default follows the table's version.
+    is read again because more rows may have arrived in it. A row that arrives behind the cursor stays missing until
+    the next backfill, unless the refresh starts `overlap` seconds earlier; `cursor_miss_audit` shows how many.
+    `run` numbers this run in `first_run`, and by default follows the table's version.
     """
     table = entity.open(raw.sparkSession, warehouse)
     report = SyncReport(entity.table, strict)
     if backfill or entity.cursor is None:
         table.replace(_stamped(typed_rows(entity, raw), "load", run or 1), check=report.inspect)
     else:
-        _refresh(entity, raw, table, run or table.version.number + 1, report)
+        _refresh(entity, raw, table, _resume_point(table, overlap), run or table.version.number + 1, report)
     logger.info("%s: wrote %d rows with %d bad values", entity.table, report.rows_written, report.bad_values)
     return report
 
 
+def sync_remote_entity(
+    spark: SparkSession,
+    entity: Entity,
+    fetch: PageFetcher,
+    warehouse: str,
+    *,
+    backfill: bool = False,
+    strict: bool = False,
+    overlap: int = 0,
+    boundaries: Sequence[str] | None = None,
+) -> SyncReport:
+    """`sync_entity` from a paged remote collection, which a refresh asks only for the rows from its cursor on."""
+    resumes = entity.cursor == "ts" and not backfill
+    since = _resume_point(entity.open(spark, warehouse), overlap) if resumes else None
+    fields = (*entity.feed.identity, *entity.columns)
+    raw = keyset_scan(spark, entity.feed, fetch, fields, from_ts=since, boundaries=boundaries)
+    return sync_entity(entity, raw, warehouse, backfill=backfill, strict=strict, overlap=overlap)
+
+
+def _resume_point(table: StoredTable, overlap: int) -> int | None:
+    return None if table.high_water_mark is None else table.high_water_mark - overlap
+
+
 def _stamped(rows: DataFrame, kind: str, run: int) -> DataFrame:
     return rows.withColumns({"first_run": F.lit(run), "written_by": F.lit(kind)})
 
 
-def _refresh(entity: Entity, raw: DataFrame, table: StoredTable, run: int, report: SyncReport) -> None:
-    cursor = table.high_water_mark
+def _refresh(
+    entity: Entity, raw: DataFrame, table: StoredTable, cursor: int | None, run: int, report: SyncReport
+) -> None:
     if cursor is None:
         table.replace(_stamped(typed_rows(entity, raw), "refresh", run), check=report.inspect)
         return
@@ -97,7 +125,9 @@ def _rebuild(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str
     return entity.open(spark, warehouse).read()
 
 
-def backfill_trades(spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+def backfill_trades(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace the stored trade table by the whole feed, and return it with each row's count of bad values."""
     return _rebuild(TRADE_TABLE, spark, data_dir, warehouse, strict).select(*TRADE_TABLE.columns, "bad_values")
 

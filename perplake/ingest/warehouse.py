@@ -52,7 +52,12 @@ def backfill_all_tables(
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, warehouse: str, strict: bool = False, entities: Sequence[Entity] = ENTITIES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    strict: bool = False,
+    overlap: int = 0,
+    entities: Sequence[Entity] = ENTITIES,
 ) -> DataFrame:
     """The scheduled run: event tables by cursor, state tables rebuilt, and market debt by block.
 
@@ -66,7 +71,7 @@ def refresh_warehouse(
 
     def refresh(entity: Entity) -> DataFrame:
         rows_before = entity.open(spark, warehouse).row_count
-        sync_entity(entity, entity.feed.raw(spark, data_dir), warehouse, strict=strict)
+        sync_entity(entity, entity.feed.raw(spark, data_dir), warehouse, strict=strict, overlap=overlap)
         return summary(rows_before, entity.open(spark, warehouse).read())
 
     def refresh_debt() -> DataFrame:

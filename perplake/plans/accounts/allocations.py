@@ -21,16 +21,18 @@ SEGMENTS = {"purchaser": "purchased", "other": "NOT purchased", "all": "true"}
 
 def merge_allocations(stakers: DataFrame, traders: DataFrame) -> DataFrame:
     """Both lists per normalised `address`, with counts of `lines` and `bad_values`. Lines without one share a null."""
-    lines = stack(
-        listing.withColumnRenamed("tokens", name) for listing, name in zip((stakers, traders), TOKEN_COLUMNS, strict=True)
-    )
+    named = zip((stakers, traders), TOKEN_COLUMNS, strict=True)
+    lines = stack(listing.withColumnRenamed("tokens", name) for listing, name in named)
     return lines.groupBy(F.nullif(normal_address("address"), F.lit("")).alias("address")).agg(
         *totals(*TOKEN_COLUMNS, "bad_values"), F.count("*").alias("lines")
     )
 
 
 def segment_recipients(recipients: DataFrame, purchases: DataFrame, pool: str) -> DataFrame:
-    """One row per segment, also for an empty one: a single aggregate computes all three, which are then unstacked."""
+    """Addresses and tokens of the pool's purchasers, of the other recipients, and of all.
+
+    A single aggregate computes all three, so that an empty segment still has its row.
+    """
     purchasers = (
         purchases.where(normal_address("pool") == pool.strip().lower())
         .select(normal_address("purchaser").alias("address"), F.lit(True).alias("purchased"))
@@ -49,10 +51,19 @@ def segment_recipients(recipients: DataFrame, purchases: DataFrame, pool: str) -
     return unstacked.withColumn("tokens", net(*TOKEN_COLUMNS))
 
 
-def allocation_overlap(spark: SparkSession, data_dir: str, pool: str = TOKEN_SALE_POOL) -> DataFrame:
-    """How many token recipients also bought from `pool`, how many did not, and what each group was allocated."""
-    lists = (read_list(spark, data_dir, listing) for listing in (STAKER_ALLOCATIONS, TRADER_ALLOCATIONS))
-    recipients = materialize(merge_allocations(*lists))
+def allocation_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    pool: str = TOKEN_SALE_POOL,
+    stakers_csv: str | None = None,
+    traders_csv: str | None = None,
+) -> DataFrame:
+    """How many token recipients also bought from `pool`, how many did not, and what each group was allocated.
+
+    The allocations are the landed lists, unless CSV files are given in their place.
+    """
+    stakers = read_list(spark, data_dir, STAKER_ALLOCATIONS, stakers_csv)
+    recipients = materialize(merge_allocations(stakers, read_list(spark, data_dir, TRADER_ALLOCATIONS, traders_csv)))
     dropped, bad = recipients.agg(total(F.expr("if(address IS NULL, lines, 0)")), total("bad_values")).first()
     level = logging.WARNING if dropped or bad else logging.INFO
     logger.log(level, "allocations: dropped %d lines without an address, met %d bad amounts", dropped, bad)

@@ -36,9 +36,10 @@ def _summarise_spans(trades: DataFrame) -> DataFrame:
 
 
 def measure_drawdowns(trades: DataFrame) -> DataFrame:
-    """A week's deepest fall starts at a peak of its own, or else runs from an earlier peak to the week's low.
+    """Per account: its trades, final profit, peak profit, and deepest fall with the time of it.
 
-    So weeks are summarised in parallel, and even the busiest account is finished from one row per week.
+    A week's deepest fall starts at a peak of its own, or else runs from an earlier peak to the week's low. So weeks
+    are summarised in parallel, and even the busiest account is finished from one row per week.
     """
     earlier = Window.partitionBy("account").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     carried_fall = _fall(net("earlier_peak", less=["opening", "low.level"]), "low.ts")
@@ -54,7 +55,9 @@ def measure_drawdowns(trades: DataFrame) -> DataFrame:
             F.max("peak").alias("peak_pnl"),
             F.max(F.greatest("inner_fall", carried_fall)).alias("fall"),
         )
-        .selectExpr("* EXCEPT (fall)", "fall.depth AS max_drawdown", "if(fall.depth > 0, -fall.minus_ts, NULL) AS trough_ts")
+        .selectExpr(
+            "* EXCEPT (fall)", "fall.depth AS max_drawdown", "if(fall.depth > 0, -fall.minus_ts, NULL) AS trough_ts"
+        )
     )
 
 

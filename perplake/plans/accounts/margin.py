@@ -17,6 +17,7 @@ MILESTONE_BLOCKS = (7_289_191, 11_236_395, 23_987_945, 72_000_000, 96_833_946)
 
 
 def margin_at_blocks(versions: DataFrame, blocks: Sequence[int]) -> DataFrame:
+    """Per `snapshot_block` and holder: its markets, their summed figures, and the block of its last change."""
     return (
         snapshots_at(versions, blocks)
         .where("account IS NOT NULL")
@@ -31,7 +32,10 @@ def margin_snapshots(spark: SparkSession, data_dir: str, blocks: Sequence[int] =
 
 
 def monthly_owner_flows(transfers: DataFrame, owners: DataFrame) -> DataFrame:
-    """Transfers are summed per holder and month before owners are looked up, so the join has no busy key."""
+    """Per trader and month: holders, deposits, withdrawals and the net flow so far.
+
+    Transfers are summed per holder and month before owners are looked up, so the join has no busy key.
+    """
     holder_months = (
         transfers.dropna(subset=["account", "size"])
         .groupBy(F.col("account").alias("trader"), month_start("ts").alias("month_start"))

@@ -96,7 +96,8 @@ def margin_and_wallet_history(events: DataFrame, balances: DataFrame) -> DataFra
 
 
 def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return margin_events(TRADES.read(spark, data_dir, *TRADE_COLUMNS), TRANSFERS.read(spark, data_dir, *TRANSFER_COLUMNS))
+    trades = TRADES.read(spark, data_dir, *TRADE_COLUMNS)
+    return margin_events(trades, TRANSFERS.read(spark, data_dir, *TRANSFER_COLUMNS))
 
 
 def portfolio_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The published daily exchange statistics."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from perplake.functions.amounts import total, totals
 from perplake.functions.periods import DAY
 from perplake.operators.distinct import daily_distinct_accounts
 from perplake.operators.joins import stack
+from perplake.session import run_side_by_side
 from perplake.sinks.reports import publish_json_array
 from perplake.sources.feeds import AGGREGATE_STATS, TRADES
 from perplake.sources.pages import SETTLED_ORDERS, read_records_reporting_broken
@@ -76,8 +78,9 @@ def daily_stats_by_side(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def publish_daily_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The scheduled export: publish both exchanges' files to the URI `output_dir`, and summarise what they now hold."""
-    destination = run_folder(spark, "stats", output_dir)
-    published = {V3_FILE: daily_stats_v3(spark, data_dir, destination), V2_FILE: daily_stats(spark, data_dir, destination)}
+    folder = run_folder(spark, "stats", output_dir)
+    jobs = {V3_FILE: daily_stats_v3, V2_FILE: daily_stats}
+    published = run_side_by_side(spark, {name: partial(job, spark, data_dir, folder) for name, job in jobs.items()})
     return stack(
         records.agg(
             F.lit(file_name).alias("file_name"),

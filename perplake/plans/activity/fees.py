@@ -13,6 +13,7 @@ from perplake.workspace import materialize, run_folder
 
 
 def share_fees_by_asset(trades: DataFrame) -> DataFrame:
+    """Per asset: its fees, their share and its place. The windows see one row per asset."""
     by_fees = Window.orderBy(F.desc("fees_paid"), "asset")
     every_asset = by_fees.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     assets = trades.where("asset IS NOT NULL").groupBy("asset").agg(*totals("fees_paid"))
@@ -58,6 +59,7 @@ def tracking_code_report(
 
 
 def rank_fee_payers(trades: DataFrame, places: int) -> DataFrame:
+    """The first `places` accounts by fees in each market and month, with their own and cumulative share."""
     market_month = ["asset", "month_start"]
     by_fees = Window.partitionBy(*market_month).orderBy(F.desc("fees_paid"), "account")
     payers = (

@@ -60,7 +60,11 @@ def rolling_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_retention(trades: DataFrame) -> DataFrame:
-    """Trades are reduced to one row per account and week before any window sees them."""
+    """Per cohort and week since it began: how many of its members traded.
+
+    Trades are reduced to one row per account and week before any window sees them. All members trade in a cohort's
+    first week, so its largest weekly count is its size.
+    """
     cohort = ["cohort_week", "tracking_code"]
     weeks = (
         trades.where("account IS NOT NULL")

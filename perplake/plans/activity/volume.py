@@ -29,6 +29,7 @@ def trailing_volume(spark: SparkSession, data_dir: str, days: int = 7) -> DataFr
 
 
 def roll_up_minutes(minutes: DataFrame) -> DataFrame:
+    """Volume and trades per UTC day."""
     return minutes.groupBy(utc_day("ts").alias("day")).agg(*totals("volume", "trades"))
 
 

@@ -12,7 +12,7 @@ from perplake.functions.periods import midnight
 from perplake.ingest.calendar import window_blocks
 from perplake.operators.joins import owned_by, stack
 from perplake.operators.versions import snapshot_diff
-from perplake.plans.accounts.margin import MARGIN_FIGURES
+from perplake.plans.accounts.margin import MARGIN_FIGURES, margin_snapshots
 from perplake.plans.competitions import scoring
 from perplake.plans.positions.snapshots import MARKS
 from perplake.sources.feeds import ACCOUNT_OWNERS, CHAIN_BLOCKS
@@ -50,14 +50,16 @@ def competition_leaderboard(
 
     The ranking is also written to `leaderboard` as JSON records.
     """
-    results = scoring.read_marked_results(spark, data_dir, window_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, end))
+    folder = run_folder(spark, "competition", output_dir)
+    blocks = window_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, end)
+    results = scoring.read_marked_results(spark, data_dir, blocks, folder)
     board = materialize(scoring.rank_in_tiers(results.where("trades > 0")))
-    scoring.write_leaderboard(board, f"{run_folder(spark, 'competition', output_dir)}/leaderboard")
+    scoring.write_leaderboard(board, f"{folder}/leaderboard")
     return board
 
 
 def proxy_flows(transfers: DataFrame, owners: DataFrame, windows: Mapping[int, tuple[date, date]]) -> DataFrame:
-    """What each owner `deposited` to and had `withdrawn` from proxies in each numbered `period`, both midnights included."""
+    """What was `deposited` to and `withdrawn` from each owner's proxies per `period`, both midnights included."""
     bounds = ", ".join(f"{number}, {midnight(start)}L, {midnight(end)}L" for number, (start, end) in windows.items())
     by_proxy = (
         transfers.selectExpr("*", f"stack({len(windows)}, {bounds}) AS (period, from_ts, through_ts)")
@@ -96,14 +98,15 @@ def cross_margin_leaderboard(
     """
     if len(dates) < 2:
         raise ValueError("a competition needs a start date and an end date")
+    folder = run_folder(spark, "cross-margin", output_dir)
     windows = dict(enumerate(pairwise(dates), start=1))
     chain = CHAIN_BLOCKS.raw(spark, data_dir)
     periods = {number: window_blocks(chain, start, end) for number, (start, end) in windows.items()}
     blocks = sorted({block for period in periods.values() for block in period})
 
     owners = ACCOUNT_OWNERS.read(spark, data_dir)
-    margins = owned_by(scoring.margins_at(spark, data_dir, blocks), owners)
-    marks = scoring.marks_at(spark, data_dir, blocks, "abstract_account", "cross_margin")
+    margins = owned_by(margin_snapshots(spark, data_dir, blocks), owners)
+    marks = scoring.marks_at(spark, data_dir, blocks, folder, holder="abstract_account", account_type="cross_margin")
     free_margins = (
         read_records(spark, data_dir, FREE_MARGINS)
         .where(F.col("block").isin(*blocks))
@@ -118,7 +121,6 @@ def cross_margin_leaderboard(
     entrants = results.where(F.col("volume") >= min_volume).withColumnRenamed("period", "competition")
     boards = materialize(scoring.rank_in_tiers(entrants, "competition"))
 
-    folder = run_folder(spark, "cross-margin", output_dir)
     for number in windows:
         board = boards.where(F.col("competition") == number).drop("competition")
         scoring.write_leaderboard(board, f"{folder}/competition_{number}")

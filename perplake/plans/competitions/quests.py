@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.functions.amounts import AMOUNT_TYPE
 from perplake.functions.decoding import normal_address
 from perplake.operators.joins import resolve_owner, stack
 from perplake.operators.versions import snapshot_diff
-from perplake.plans.accounts.margin import MARGIN_FIGURES
+from perplake.plans.accounts.margin import MARGIN_FIGURES, margin_snapshots
 from perplake.plans.competitions import scoring
 from perplake.sinks.reports import write_csv
 from perplake.sources.chain import head_block
 from perplake.sources.feeds import ACCOUNT_OWNERS, CHAIN_BLOCKS
-from perplake.sources.lists import QUEST_LIST, read_list
+from perplake.sources.lists import LIST_ORDER, QUEST_LIST, read_list
 from perplake.workspace import materialize, run_folder
 
 logger = logging.getLogger(__name__)
@@ -35,10 +36,15 @@ def quest_eligibility(
     start_block: int = QUEST_START_BLOCK,
     min_volume: int = QUEST_MIN_VOLUME,
 ) -> DataFrame:
-    """The accounts with enough volume from `start_block` to the head, with their profit. Also written to `quest`."""
-    results = scoring.read_marked_results(spark, data_dir, _quest_blocks(spark, data_dir, start_block))
+    """The accounts with enough volume from `start_block` to the head, with their profit.
+
+    The list is also written to `quest` by best return, as CSV that a later quest can take as its `earlier_list`.
+    """
+    folder = run_folder(spark, "quest", output_dir)
+    results = scoring.read_marked_results(spark, data_dir, _quest_blocks(spark, data_dir, start_block), folder)
     eligible = materialize(results.where(F.col("volume") >= min_volume))
-    write_csv(eligible.orderBy(F.desc("pnl_pct"), "account"), f"{run_folder(spark, 'quest', output_dir)}/quest")
+    in_order = eligible.orderBy(F.desc("pnl_pct"), "account")
+    write_csv(in_order.withColumn("pnl_pct", F.col("pnl_pct").cast(AMOUNT_TYPE)), f"{folder}/quest")
     return eligible
 
 
@@ -63,20 +69,22 @@ def cross_margin_quest(
     output_dir: str | None = None,
     start_block: int = QUEST_START_BLOCK,
     min_volume: int = QUEST_MIN_VOLUME,
+    earlier_list: str | None = None,
 ) -> DataFrame:
     """Extend the earlier reward list by the owners who have since reached enough cross-margin volume.
 
-    The list is also written to `cross_margin_quest`: the earlier rows in their order, then the new by best return.
+    The earlier list is the landed one, or the CSV at the URI `earlier_list`. The whole is also written to
+    `cross_margin_quest`: the earlier rows in their order, then the new ones by best return.
     """
     blocks = _quest_blocks(spark, data_dir, start_block)
-    stats, margins = scoring.stats_at(spark, data_dir, blocks), scoring.margins_at(spark, data_dir, blocks)
+    stats, margins = scoring.stats_at(spark, data_dir, blocks), margin_snapshots(spark, data_dir, blocks)
     results = owner_results(stats, margins, ACCOUNT_OWNERS.read(spark, data_dir), blocks)
-    earlier = read_list(spark, data_dir, QUEST_LIST).where("account IS NOT NULL")
+    earlier = read_list(spark, data_dir, QUEST_LIST, earlier_list).where("account IS NOT NULL")
     rewarded = materialize(append_new_accounts(earlier, results.where(F.col("cross_margin_volume") >= min_volume)))
 
     before, after = rewarded.agg(F.count_if(F.col("source") == "earlier"), F.count("*")).first()
     logger.info("the reward list grew from %d to %d rows", before, after)
     columns = ["account", "source", *results.columns[1:]]
-    in_order = rewarded.orderBy("source", "page_id", "line", F.desc("pnl_pct"), "account")
+    in_order = rewarded.orderBy("source", *LIST_ORDER, F.desc("pnl_pct"), "account")
     write_csv(in_order.select(*columns), f"{run_folder(spark, 'quest', output_dir)}/cross_margin_quest")
     return rewarded.select(*columns)

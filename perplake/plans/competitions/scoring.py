@@ -8,7 +8,7 @@ equity, and in whose figures count for whom.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import net, totals
@@ -18,7 +18,7 @@ from perplake.operators.ranking import with_dense_rank
 from perplake.operators.versions import snapshot_diff, snapshots_at
 from perplake.plans.accounts.margin import MARGIN_FIGURES
 from perplake.plans.positions.snapshots import MARKS, attach_marks
-from perplake.sinks.reports import write_json_records
+from perplake.sinks.reports import write_csv, write_json_records
 from perplake.sources.chain import read_position_details
 from perplake.sources.feeds import MARGIN_VERSIONS, POSITION_VERSIONS, STAT_VERSIONS
 from perplake.workspace import materialize
@@ -30,19 +30,26 @@ RESULTS = ("volume", "trades", "liquidations", "pnl", "pnl_pct")
 
 
 def stats_at(spark: SparkSession, data_dir: str, blocks: Sequence[int]) -> DataFrame:
+    """Every owner's lifetime counters at each block."""
     return snapshots_at(STAT_VERSIONS.scan(spark, data_dir, "account", *COUNTERS), blocks)
 
 
 def margins_at(spark: SparkSession, data_dir: str, blocks: Sequence[int]) -> DataFrame:
+    """Every holder's margin figures in each market at each block."""
     return snapshots_at(MARGIN_VERSIONS.scan(spark, data_dir, "account", *MARGIN_FIGURES), blocks)
 
 
 def marks_at(
-    spark: SparkSession, data_dir: str, blocks: Sequence[int], holder: str = "account", account_type: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    blocks: Sequence[int],
+    folder: str,
+    holder: str = "account",
+    account_type: str | None = None,
 ) -> DataFrame:
     """The mark of each market in which a `holder` has an open position at each block, under the name `account`.
 
-    A missing mark counts as 0 and can change a ranking, so the number of them is logged.
+    A missing mark counts as 0 and can change a ranking, so those are listed in `unmarked_positions` under `folder`.
     """
     versions = POSITION_VERSIONS.scan(spark, data_dir, "is_open", "account_type", "market", holder)
     positions = snapshots_at(versions, blocks).where(f"is_open AND {holder} IS NOT NULL")
@@ -51,8 +58,10 @@ def marks_at(
     holdings = positions.selectExpr("snapshot_block", "market", f"{holder} AS account").distinct()
     details = read_position_details(spark, data_dir, *MARKS).where(F.col("block").isin(*blocks))
     marks = materialize(attach_marks(holdings, details, "account"))
-    unmarked = marks.where("profit_loss IS NULL").count()
-    logger.log(logging.WARNING if unmarked else logging.INFO, "%d open positions have no mark", unmarked)
+    unmarked, counted = marks.where("profit_loss IS NULL").select(*holdings.columns), Observation()
+    write_csv(unmarked.observe(counted, F.count("*").alias("rows")), f"{folder}/unmarked_positions")
+    if count := counted.get["rows"]:
+        logger.warning("%d open positions have no mark", count)
     return marks
 
 
@@ -61,7 +70,11 @@ def standings(stats: DataFrame, margins: DataFrame) -> DataFrame:
     return (
         stack([stats.withColumn("is_stats", F.lit(True)), margins.withColumn("is_stats", F.lit(False))])
         .groupBy("snapshot_block", "account")
-        .agg(*totals(*COUNTERS, *MARGIN_FIGURES), F.expr("any(is_stats) AS has_stats"), F.expr("any(NOT is_stats) AS has_margin"))
+        .agg(
+            *totals(*COUNTERS, *MARGIN_FIGURES),
+            F.expr("any(is_stats) AS has_stats"),
+            F.expr("any(NOT is_stats) AS has_margin"),
+        )
         .where("has_stats")
     )
 
@@ -104,8 +117,10 @@ def marked_results(stats: DataFrame, margins: DataFrame, marks: DataFrame, block
     return with_profit(with_margin_flows(with_activity(periods)), ("margin", *MARKS)).select("account", *RESULTS)
 
 
-def read_marked_results(spark: SparkSession, data_dir: str, blocks: tuple[int, int]) -> DataFrame:
-    return marked_results(*(read(spark, data_dir, blocks) for read in (stats_at, margins_at, marks_at)), blocks)
+def read_marked_results(spark: SparkSession, data_dir: str, blocks: tuple[int, int], folder: str) -> DataFrame:
+    """`marked_results` from the feeds, with missing marks reported under `folder`."""
+    stats, margins = stats_at(spark, data_dir, blocks), margins_at(spark, data_dir, blocks)
+    return marked_results(stats, margins, marks_at(spark, data_dir, blocks, folder), blocks)
 
 
 def rank_in_tiers(results: DataFrame, *contest: str) -> DataFrame:

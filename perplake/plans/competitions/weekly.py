@@ -1,6 +1,6 @@
 """The margin leaderboard of every week in history, from a single pass over the margin versions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import net, totals
@@ -32,20 +32,21 @@ def _weekly_changes(versions: DataFrame) -> DataFrame:
         .select("week_start", "closes", "state.*")
     )
     sightings = dated.select("week_start", "account", F.lit(True).alias("active"))
-    changes = (
-        net(f"coalesce(sum({name}) FILTER (WHERE closes), 0)", less=[f"coalesce(sum({name}) FILTER (WHERE NOT closes), 0)"])
-        .alias(name)
-        for name in MARGIN_FIGURES
-    )
+
+    def change(figure: str) -> Column:
+        closing, opening = (f"coalesce(sum({figure}) FILTER (WHERE {side}), 0)" for side in ("closes", "NOT closes"))
+        return net(closing, less=[opening]).alias(figure)
+
     return (
         ends.unionByName(sightings, allowMissingColumns=True)
         .where("account IS NOT NULL")
         .groupBy("week_start", F.col("account").alias("trader"))
-        .agg(*changes, F.bool_or("active").alias("active"))
+        .agg(*map(change, MARGIN_FIGURES), F.bool_or("active").alias("active"))
     )
 
 
 def rank_weekly_returns(versions: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per week and active trader: profit, return and rank. Opening margin is the running sum of weekly changes."""
     so_far = Window.partitionBy("trader").orderBy("week_start")
     weeks = (
         resolve_owner(_weekly_changes(versions), owners, "trader")

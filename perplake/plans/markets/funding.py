@@ -17,7 +17,10 @@ def funding_by_second(updates: DataFrame, value: str, *figures: Column) -> DataF
 
 
 def average_funding_by_day(updates: DataFrame) -> DataFrame:
-    """Rates are weighed within each day first, so only one row per day is carried across a market's history."""
+    """Per asset and day: its updates, the seconds that have a rate, their mean rate and the closing one.
+
+    Rates are weighed within each day first, so only one row per day is carried across a market's history.
+    """
     within_day = Window.partitionBy("asset", "day_ts").orderBy("ts")
     held_for = F.coalesce(F.lead("ts").over(within_day), F.col("day_ts") + DAY) - F.col("ts")
     updated_days = (

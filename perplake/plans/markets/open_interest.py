@@ -22,7 +22,10 @@ def _open_spells(versions: DataFrame) -> DataFrame:
 
 
 def open_interest_by_day(versions: DataFrame) -> DataFrame:
-    """A spell is added on its first day and taken back after its last, so one that lasts a year still costs two rows."""
+    """Per day and asset with open positions: their number, their size by side, and the skew.
+
+    A spell is added on its first day and taken back after its last, so one that lasts a year still costs two rows.
+    """
     moves = (
         _open_spells(versions)
         .selectExpr("asset", "size", "stack(2, day, true, replaced_on, false) AS (day, begins)")

@@ -10,6 +10,7 @@ from perplake.sources.feeds import TRADES
 
 
 def build_candles(trades: DataFrame) -> DataFrame:
+    """One candle per asset and hour, trades within a second following their ids."""
     in_order = F.struct("ts", "id", "price")
     return (
         trades.dropna(subset=["asset", "price", "size"])

@@ -60,6 +60,7 @@ def churn_examples(trades: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_churn(trades: DataFrame, cutoff: date) -> DataFrame:
+    """The accounts active before `cutoff`, with their outcome and a probability learned from earlier cut-offs."""
     examples = materialize(churn_examples(trades, cutoff))
     current, past = examples.where("horizons_back = 0"), examples.where("horizons_back > 0")
     predictions = with_probability(current, past, list(FEATURES), "churned")

@@ -31,7 +31,9 @@ def with_probability(scored: DataFrame, training: DataFrame, features: Sequence[
         return scored.withColumn("probability", F.lit(0.5 if base_rate is None else base_rate))
 
     vector = array_to_vector(F.array(*standardised))
-    learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3, predictionCol="probability")
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, tol=1e-3, predictionCol="probability"
+    )
     model = learner.fit(training.select(vector.alias("features"), F.col(label).cast("double").alias("label")))
     return model.transform(scored.withColumn("features", vector)).drop("features")
 

@@ -12,7 +12,10 @@ INPUTS = ("asset", "order_type", "size", "price", "fees_paid")
 
 
 def fit_fee_schedules(trades: DataFrame) -> DataFrame:
-    """Least squares needs only a few moments per group, which tasks accumulate and merge like any other aggregate."""
+    """Fit fee = flat + rate * notional per asset and order type, where there are enough different trades.
+
+    Least squares needs only a few moments per group, which tasks accumulate and merge like any other aggregate.
+    """
     fits = (
         trades.dropna(subset=list(INPUTS))
         .select("asset", "order_type", F.col("fees_paid").cast("double").alias("fee"), notional().alias("notional"))
@@ -39,6 +42,6 @@ def fit_fee_schedules(trades: DataFrame) -> DataFrame:
 
 
 def fee_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per market and order type: the fee rate, the fee on a notional of 1000, and how well a flat fee plus rate fits."""
+    """Per market and order type: the fee rate, the fee on a notional of 1000, and how well they fit the trades."""
     trades = TRADES.read(spark, data_dir, "asset", "order_type", fees_paid=AMOUNT_AS_DOUBLE, **NOTIONAL_INPUTS)
     return fit_fee_schedules(trades)

@@ -20,7 +20,7 @@ MIN_TRAINING_DAYS = 30
 
 
 def market_days(trades: DataFrame) -> DataFrame:
-    """Each market's `volume` on every day from its first trade to the eve of the latest day, which is still incomplete."""
+    """Each market's `volume` on every day from its first trade on, but for the latest, which is still incomplete."""
     traded = (
         trades.where("asset IS NOT NULL")
         .groupBy("asset", utc_day("ts").alias("traded_on"))
@@ -71,7 +71,10 @@ def forecast_volume(days: DataFrame, first_day: date) -> DataFrame:
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2023, 3, 1)) -> DataFrame:
-    """Each market's daily volume from `first_day` on, beside its forecast. Logs the error against repeating yesterday."""
+    """Each market's daily volume from `first_day` on, beside its forecast.
+
+    Logs the forecast's error, and that of simply repeating the previous day.
+    """
     forecasts = forecast_volume(market_days(TRADES.read(spark, data_dir, "asset", "ts", **NOTIONAL_INPUTS)), first_day)
     errors = (F.expr(f"sqrt(avg(pow(log1p({guess}) - log1p(volume), 2)))") for guess in ("forecast", "naive"))
     logger.info("log error of the forecast: %s; of the previous day's volume: %s", *forecasts.agg(*errors).first())

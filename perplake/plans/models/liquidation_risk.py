@@ -29,7 +29,8 @@ def closed_positions(versions: DataFrame, trades: DataFrame) -> DataFrame:
     first_trades = trades.groupBy(F.col("position_id").alias("id")).agg(
         F.min(F.struct("ts", "id", "size", "price")).alias("first")
     )
-    opened = positions.join(first_trades, "id", "left").withColumn("first", F.expr("if(first.ts <= open_ts, first, NULL)"))
+    known_at_opening = F.expr("if(first.ts <= open_ts, first, NULL)")
+    opened = positions.join(first_trades, "id", "left").withColumn("first", known_at_opening)
     return opened.select(
         "id",
         "open_ts",
@@ -51,6 +52,7 @@ def _market_odds(training: DataFrame) -> DataFrame:
 
 
 def predict_liquidations(versions: DataFrame, trades: DataFrame, cutoff: date) -> DataFrame:
+    """The closed positions opened from `cutoff` on, with their outcome and a probability learned from earlier ones."""
     examples = materialize(closed_positions(versions, trades))
     is_past = (F.col("open_ts") < midnight(cutoff)) & (F.col("close_ts") < midnight(cutoff))
     examples = materialize(examples.join(_market_odds(examples.where(is_past)), "asset", "left"))

@@ -14,6 +14,7 @@ FILL_KEY = ("abstract_account", "market_key", "size")
 
 
 def summarise_outcomes(revisions: DataFrame) -> DataFrame:
+    """Per market and order type: orders by their current status, and the waits of the filled ones."""
     group = ["market_key", "order_type"]
     orders = revisions.groupBy("id").agg(
         *(F.max_by(name, "indexed_at").alias(name) for name in (*group, "status", "ts")),
@@ -25,7 +26,9 @@ def summarise_outcomes(revisions: DataFrame) -> DataFrame:
         total(F.when(F.col("status") == status, F.col("orders"))).alias(status.lower())
         for status in ("Filled", "Cancelled", "Pending")
     ]
-    outcomes = counted.groupBy(*group).agg(F.sum("orders").alias("order_count"), *by_status, F.max("wait").alias("max_wait"))
+    outcomes = counted.groupBy(*group).agg(
+        F.sum("orders").alias("order_count"), *by_status, F.max("wait").alias("max_wait")
+    )
     medians = exact_median(counted.where("wait IS NOT NULL"), group, "wait", "orders")
     return join_null_safe(outcomes, medians, group, "left").select(
         *outcomes.drop("max_wait").columns,
@@ -41,6 +44,7 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_slippage(orders: DataFrame, trades: DataFrame, within_seconds: int) -> DataFrame:
+    """Each filled order of `orders`, which are current revisions, with its nearest matching trade and the slippage."""
     fills = trades.selectExpr(*FILL_KEY, "id AS trade_id", "ts AS trade_ts", "price")
     filled = orders.where("status = 'Filled'")
     matched = nearest_join(filled, fills, FILL_KEY, ("ts", "trade_ts"), within_seconds, ("id", "trade_id"))

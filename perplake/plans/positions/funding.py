@@ -17,7 +17,10 @@ def _with_accrual(rows: DataFrame, order: WindowSpec, held: str, index_then: str
 
 
 def accrue_funding(trades: DataFrame, updates: DataFrame) -> DataFrame:
-    """Consecutive trades are paired within each hour, and then across hours from one summary row per hour."""
+    """Per position: the funding accrued between consecutive trades, with the intervals that were priced and skipped.
+
+    Trades are paired within each hour, and then across hours from one summary row per hour.
+    """
     indexed = as_of_join(
         trades.dropna(subset=["position_id", "asset", "ts"]),
         funding_by_second(updates, "funding"),

@@ -30,6 +30,7 @@ def attach_marks(holdings: DataFrame, details: DataFrame, holder: str) -> DataFr
 
 
 def mark_holdings_by_owner(snapshots: DataFrame, details: DataFrame) -> DataFrame:
+    """Per block and owner: the distinct markets and holders of their open positions, and the sums of their marks."""
     holding = ["account", "abstract_account", "market"]
     holdings = snapshots.where("is_open").dropna(subset=holding).select("snapshot_block", *holding).distinct()
     return (

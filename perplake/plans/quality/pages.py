@@ -10,7 +10,10 @@ from perplake.sources.pages import parse_body
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page once, whatever its entity. A page's own figures ride on its first element, or on a stand-in."""
+    """Per entity: counts of its pages, elements and records.
+
+    Each page is parsed once. Its own figures ride on its first element, or on a stand-in if it has none.
+    """
     listing = "if(page.complete, page.content[entity], NULL)"
     elements = (
         pages.select("entity", parse_body("map<string, variant>").alias("page"))

@@ -13,6 +13,7 @@ from perplake.workspace import materialize, run_folder
 
 
 def compare_trade_feeds(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per id in either feed, with both fees, their difference and a `status`."""
     old_side = old.selectExpr("id", "ts AS old_ts", "fees_paid AS old_fees", "true AS in_old")
     new_side = new.selectExpr("id", "ts AS new_ts", "fees_paid AS new_fees", "true AS in_new")
     status = (
@@ -50,35 +51,33 @@ def reconcile_trade_feeds(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def compare_account_stats(stats: DataFrame, trades: DataFrame) -> DataFrame:
-    counted = stats.groupBy("account").agg(
-        F.struct(*totals("total_trades", "liquidations", "fees_paid", "pnl")).alias("counted")
-    )
-    observed = (
-        trades.selectExpr("*", "1 AS total_trades", "int(order_type = 'Liquidation') AS liquidations")
-        .groupBy("account")
-        .agg(F.struct(*totals("total_trades", "liquidations", "fees_paid", "pnl")).alias("observed"))
-    )
+    """Per account on either side: its current counters minus the same figures from its trades, and a `status`."""
+
+    def by_account(rows: DataFrame, side: str) -> DataFrame:
+        figures = F.struct(*totals("total_trades", "liquidations", "fees_paid", "pnl"))
+        return rows.where("account IS NOT NULL").groupBy("account").agg(figures.alias(side))
 
-    def sides(figure: str) -> list[str]:
-        return [f"coalesce({side}.{figure}, 0)" for side in ("counted", "observed")]
+    def difference(figure: str) -> Column:
+        return net(f"coalesce(counted.{figure}, 0)", less=[f"coalesce(observed.{figure}, 0)"])
 
-    def amount_diff(figure: str) -> Column:
-        claimed, seen = sides(figure)
-        return net(claimed, less=[seen])
+    def count_difference(figure: str) -> Column:
+        return F.expr(f"coalesce(counted.{figure}, 0) - coalesce(observed.{figure}, 0)")
 
+    as_counters = trades.selectExpr("*", "1 AS total_trades", "int(order_type = 'Liquidation') AS liquidations")
+    both = by_account(stats, "counted").join(by_account(as_counters, "observed"), "account", "full")
     status = (
         F.when(F.col("observed").isNull(), "only_stats")
         .when(F.col("counted").isNull(), "only_trades")
         .when(F.col("counted") == F.col("observed"), "match")
         .otherwise("differs")
     )
-    return counted.join(observed, "account", "full").where("account IS NOT NULL").select(
+    return both.select(
         "account",
         status.alias("status"),
-        F.expr(" - ".join(sides("total_trades"))).alias("trades_diff"),
-        F.expr(" - ".join(sides("liquidations"))).alias("liquidations_diff"),
-        amount_diff("fees_paid").alias("fees_diff"),
-        amount_diff("pnl").alias("pnl_diff"),
+        count_difference("total_trades").alias("trades_diff"),
+        count_difference("liquidations").alias("liquidations_diff"),
+        difference("fees_paid").alias("fees_diff"),
+        difference("pnl").alias("pnl_diff"),
     )
 
 

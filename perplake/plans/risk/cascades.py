@@ -11,7 +11,10 @@ from perplake.sources.feeds import TRADES
 
 
 def find_cascades(trades: DataFrame, gap_seconds: int) -> DataFrame:
-    """Cascades are found among time slots and then looked up by each trade, so a long one is still summed in parallel."""
+    """One row per run of a market's liquidations that are at most `gap_seconds` apart.
+
+    Cascades are found among time slots and then looked up by each trade, so a long one is still summed in parallel.
+    """
     liquidations = trades.where("order_type = 'Liquidation' AND asset IS NOT NULL")
     slots = with_session_start(activity_spans(liquidations, ["asset"], gap_seconds), ["asset"], gap_seconds)
     in_order = F.struct("ts", "id", "price")

@@ -88,14 +88,18 @@ def liquidation_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def solve_liquidation_prices(positions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Where the margin changes sign within reach, one of the roots is the true one: that at which least is left."""
+    """Each position's `solved_price`, if its remaining margin changes sign within reach.
+
+    One of the three roots then lies on its own stretch of the curve: the one at which least of the margin is left.
+    """
     in_reach = "transform(roots, root -> least(greatest(root, least(0D, far_price)), greatest(0D, far_price)))"
     misses = f"transform({in_reach}, price -> struct(abs({_remaining('price')}) AS miss, price AS price))"
     return (
         _with_margin_model(positions, settings)
         .withColumn("far_price", F.col("m.last_price") * PRICE_REACH)
         .withColumn("solved", F.expr(f"coalesce(({_remaining('0D')} < 0) != ({_remaining('far_price')} < 0), false)"))
-        .selectExpr("market", "account", "size", "solved", f"if(solved, array_min({misses}).price, NULL) AS solved_price")
+        .withColumn("solved_price", F.expr(f"if(solved, array_min({misses}).price, NULL)"))
+        .select("market", "account", "size", "solved", "solved_price")
     )
 
 

@@ -13,7 +13,7 @@ SHOCKS_PCT = (-20, -10, -5, 5, 10, 20)
 
 
 def apply_price_shocks(positions: DataFrame, prices: DataFrame, shocks_pct: Sequence[int]) -> DataFrame:
-    # The shocked price stays a decimal until the end, so one that lands exactly on a liquidation price is a hit.
+    """Per market and shock: the positions hit. Prices are compared as decimals, so that an exact landing is a hit."""
     scenarios = (
         prices.where("price IS NOT NULL")
         .select("market_key", "price", F.explode(F.lit(list(shocks_pct))).alias("shock_pct"))
@@ -23,7 +23,7 @@ def apply_price_shocks(positions: DataFrame, prices: DataFrame, shocks_pct: Sequ
         positions.where("size != 0 AND liquidation_price IS NOT NULL")
         .join(scenarios, "market_key")
         .withColumn("hit", F.expr("if(size > 0, shocked <= liquidation_price, shocked >= liquidation_price)"))
-        .groupBy("market_key", "shock_pct", F.col("shocked").cast("double").alias("shocked_price"))
+        .groupBy("market_key", "shock_pct", F.expr("double(price) * (1 + shock_pct / 100)").alias("shocked_price"))
         .agg(
             F.count("*").alias("positions"),
             F.count_if("hit").alias("positions_hit"),

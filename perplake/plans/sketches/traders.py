@@ -13,6 +13,7 @@ SKETCH_BITS = 14
 
 
 def estimate_daily_traders(trades: DataFrame) -> DataFrame:
+    """Per day `ts`: estimates from the day's sketch, and from the union of all sketches so far."""
     so_far = Window.orderBy("ts")
     days = (
         trades.where("account IS NOT NULL")
@@ -63,7 +64,10 @@ def approx_trader_rollup(spark: SparkSession, data_dir: str, warehouse: str | No
 
 
 def estimate_market_overlap(trades: DataFrame) -> DataFrame:
-    """Each market is reduced to one sketch and compared with those after it, so no trader is ever paired up."""
+    """Per pair of assets: the estimated union and intersection of their traders.
+
+    Each market is reduced to one sketch and compared with those after it, so no trader is ever paired up.
+    """
     by_name = Window.orderBy("asset")
     markets = (
         trades.dropna(subset=["account", "asset"])
@@ -71,7 +75,9 @@ def estimate_market_overlap(trades: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("account", SKETCH_BITS).alias("traders"))
         .withColumn("place", F.row_number().over(by_name))
     )
-    later = markets.where("place > 1").selectExpr("asset AS asset_b", "traders AS b", "explode(sequence(1, place - 1)) AS place")
+    later = markets.where("place > 1").selectExpr(
+        "asset AS asset_b", "traders AS b", "explode(sequence(1, place - 1)) AS place"
+    )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (

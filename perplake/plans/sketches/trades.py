@@ -15,6 +15,7 @@ PERCENTILE_ACCURACY = 2_000
 
 
 def estimate_size_percentiles(trades: DataFrame) -> DataFrame:
+    """Per asset and month: the count of trades, the `PERCENTILES` of their notional, and the largest."""
     return (
         trades.dropna(subset=["asset", "size", "price"])
         .groupBy("asset", month_start("ts").alias("month_start"))

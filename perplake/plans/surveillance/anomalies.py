@@ -29,7 +29,9 @@ def trader_days(trades: DataFrame, transfers: DataFrame, owners: DataFrame) -> D
     holder_day = ["account", utc_day("ts").alias("day")]
     bought, sold = (total(F.when(F.expr(side), notional())) for side in ("size > 0", "size < 0"))
     traded = trades.groupBy(*holder_day, "asset").agg(
-        F.count("*").alias("trades"), (bought + sold).alias("volume"), (2 * F.least(bought, sold)).alias("matched_volume")
+        F.count("*").alias("trades"),
+        (bought + sold).alias("volume"),
+        (2 * F.least(bought, sold)).alias("matched_volume"),
     )
     moved = transfers.groupBy(*holder_day).agg(F.expr("sum(abs(double(size))) AS margin_moved"))
     return (
@@ -65,7 +67,8 @@ def score_trader_days(days: DataFrame, threshold: float) -> DataFrame:
     past_days = F.count("*").over(past)
 
     def blend(own: Column, peers: str) -> Column:
-        return (past_days * F.coalesce(own.over(past), F.lit(0.0)) + PRIOR_DAYS * F.col(peers)) / (past_days + PRIOR_DAYS)
+        weighted = past_days * F.coalesce(own.over(past), F.lit(0.0)) + PRIOR_DAYS * F.col(peers)
+        return weighted / (past_days + PRIOR_DAYS)
 
     def finding(name: str) -> Column:
         value = F.log1p(name)
@@ -76,7 +79,10 @@ def score_trader_days(days: DataFrame, threshold: float) -> DataFrame:
         own = excess(blend(F.avg(value), f"{name}_mean"), blend(F.var_pop(value), f"{name}_variance"))
         peer = excess(F.col(f"{name}_mean"), F.col(f"{name}_variance"))
         return F.struct(
-            F.least(own, peer).alias("score"), F.lit(name).alias("signal"), own.alias("own_score"), peer.alias("peer_score")
+            F.least(own, peer).alias("score"),
+            F.lit(name).alias("signal"),
+            own.alias("own_score"),
+            peer.alias("peer_score"),
         )
 
     strongest = F.greatest(*map(finding, SIGNALS))

@@ -21,9 +21,10 @@ def find_offsetting_pairs(trades: DataFrame, within_seconds: int = OFFSET_SECOND
     """
     lots = trades.groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("lots"))
     buys = lots.where("size > 0").toDF("buyer", "asset", "buy_ts", "size", "buys")
-    sells = lots.where("size < 0").withColumn("size", negated("size")).toDF("seller", "asset", "sell_ts", "size", "sells")
+    sells = lots.where("size < 0").toDF("seller", "asset", "sell_ts", "size", "sells")
+    mirrored = sells.withColumn("size", negated("size"))
     return (
-        band_join(buys, sells, ["asset", "size"], ("buy_ts", "sell_ts"), (-within_seconds, within_seconds))
+        band_join(buys, mirrored, ["asset", "size"], ("buy_ts", "sell_ts"), (-within_seconds, within_seconds))
         .where("buyer != seller")
         .groupBy(F.least("buyer", "seller").alias("account_a"), F.greatest("buyer", "seller").alias("account_b"))
         .agg(

@@ -33,7 +33,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def run_side_by_side[Name, Result](spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+def run_side_by_side[Result](spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent jobs at once, so that small ones fill the cores that a large one leaves idle.
 
     A failure does not stop the other jobs; it is raised once they are done.

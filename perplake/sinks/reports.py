@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from perplake.sinks.files import SharedPath
 
@@ -19,8 +19,14 @@ MAX_ARRAY_RECORDS = 1_000_000
 
 
 def write_csv(report: DataFrame, uri: str) -> None:
-    """Write CSV with a header, leaving the spaces in values as they are."""
-    report.write.csv(uri, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    """Write CSV with a header. Values keep their spaces, and decimals are spelled out without an exponent."""
+    places = [f"_{place}" for place in range(len(report.columns))]
+    cells = [
+        f"try_cast({place} AS string)" if isinstance(field.dataType, DecimalType) else place
+        for place, field in zip(places, report.schema, strict=True)
+    ]
+    plain = report.toDF(*places).selectExpr(*cells).toDF(*report.columns)
+    plain.write.csv(uri, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     logger.info("wrote %s", uri)
 
 

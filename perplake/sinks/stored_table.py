@@ -83,6 +83,7 @@ class StoredTable:
         return max((file.high for file in self.version.files if file.high is not None), default=None)
 
     def has_applied(self, batch: int | None) -> bool:
+        """Whether the table already reflects this stream batch."""
         return batch is not None and self.version.batch is not None and batch <= self.version.batch
 
     def read(self, covering: Bounds = UNBOUNDED) -> DataFrame:
@@ -100,6 +101,7 @@ class StoredTable:
         self._commit(self._grouped_by_day(rows), (), batch, check)
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
+        """Add rows whose keys are known to be new."""
         self._commit(rows, self.version.files, batch)
 
     def append_new(self, rows: DataFrame, *, batch: int | None = None) -> DataFrame:
@@ -113,7 +115,9 @@ class StoredTable:
             self.append(unique.join(self.read(covering), self.key, "left_anti"), batch=batch)
         return self.read_last_written()
 
-    def merge(self, changes: DataFrame, combine: Combine, *, covering: Bounds = UNBOUNDED, batch: int | None = None) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Combine, *, covering: Bounds = UNBOUNDED, batch: int | None = None
+    ) -> None:
         """Replace the files that hold a key of `changes` by `combine(all their rows, changes)`.
 
         `covering` promises where such keys can lie, which spares the other files a lookup. `changes` is read twice.
@@ -156,7 +160,9 @@ class StoredTable:
         """Rewrite the table into few well-clustered files, after many small changes."""
         self.replace(self.read())
 
-    def _rewrite(self, changes: DataFrame, on: list[str], combine: Combine, covering: Bounds, batch: int | None) -> None:
+    def _rewrite(
+        self, changes: DataFrame, on: list[str], combine: Combine, covering: Bounds, batch: int | None
+    ) -> None:
         if not self.has_applied(batch):
             touched = self._files_holding(changes, on, covering)
             untouched = [file for file in self.version.files if file not in touched]
@@ -172,7 +178,8 @@ class StoredTable:
         candidates = [file for file in self.version.files if file.overlaps(covering)]
         if not candidates:
             return set()
-        located = self._read(candidates).select(*key, "_metadata.file_name").join(rows, key, "left_semi")
+        wanted = rows.select(*key).distinct()
+        located = self._read(candidates).select(*key, "_metadata.file_name").join(wanted, key, "left_semi")
         names = {row.file_name for row in located.select("file_name").distinct().collect()}
         return {file for file in candidates if file.name in names}
 

@@ -1,4 +1,4 @@
--- The raw feeds decoded, with copies removed, for the SQL statements of the jobs to build on.
+-- What the SQL statements of the jobs build on: the raw feeds decoded and without copies, and each trader's balances.
 WITH typed_trades AS (
     SELECT *, abs(size::DOUBLE * price::DOUBLE) AS notional
     FROM (

@@ -1,4 +1,4 @@
-"""Address lists that were landed as pages of unquoted CSV text."""
+"""Address lists, landed as pages of unquoted CSV text or kept as CSV files."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from perplake.functions.decoding import (
     AMOUNT,
-    BIGINT,
     INTEGER_TEXT,
     PLAIN_DECIMAL,
     STRING,
@@ -18,6 +17,8 @@ from perplake.functions.decoding import (
 )
 from perplake.sources.pages import entity_pages
 
+LIST_ORDER = ("page_id", "line")
+
 
 @dataclass(frozen=True)
 class CsvList:
@@ -45,13 +46,18 @@ QUEST_LIST = CsvList(
 
 
 def list_lines(pages: DataFrame, listing: CsvList) -> DataFrame:
-    """One typed row per line that is not blank, with its `bad_values`; `page_id` and `line` give the list's order."""
+    """One typed row per line that is not blank, with its `bad_values` and its place in `LIST_ORDER`."""
     lines = pages.select("page_id", F.posexplode(F.split("body", r"\r?\n")).alias("line", "text"))
     filled = lines.where((F.col("line") >= int(listing.header)) & (F.trim("text") != ""))
     parsed = filled.withColumn("fields", F.from_csv("text", raw_schema(listing.columns), {"quote": ""}))
-    columns = {"page_id": BIGINT, "line": BIGINT, **listing.columns}
-    return decode_counting_bad(parsed.select("page_id", "line", "fields.*"), columns)
+    return decode_counting_bad(parsed.select(*LIST_ORDER, "fields.*"), listing.columns, *LIST_ORDER)
 
 
-def read_list(spark: SparkSession, data_dir: str, listing: CsvList) -> DataFrame:
-    return list_lines(entity_pages(spark, data_dir, listing.name), listing)
+def read_list(spark: SparkSession, data_dir: str, listing: CsvList, files: str | None = None) -> DataFrame:
+    """The list's lines from the table of landed pages, or else from the CSV file or folder at the URI `files`."""
+    if files is None:
+        return list_lines(entity_pages(spark, data_dir, listing.name), listing)
+    raw = spark.read.csv(files, raw_schema(listing.columns), header=listing.header, escape='"')
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    located = raw.withColumns({"page_id": split, "line": F.monotonically_increasing_id()})
+    return decode_counting_bad(located, listing.columns, *LIST_ORDER)

@@ -44,8 +44,8 @@ def _struct_type(paths: Mapping[str, Encoding]) -> str:
     for path, encoding in paths.items():
         name, _, rest = path.partition(".")
         children.setdefault(name, {})[rest] = encoding
-    fields = (f"`{name}` {below[''].raw_type if '' in below else _struct_type(below)}" for name, below in children.items())
-    return f"struct<{', '.join(fields)}>"
+    types = {name: below[""].raw_type if "" in below else _struct_type(below) for name, below in children.items()}
+    return f"struct<{', '.join(f'`{name}` {data_type}' for name, data_type in types.items())}>"
 
 
 _TS = {"ts": ("timestamp", INTEGER_TEXT)}
@@ -96,6 +96,7 @@ def winning_records(elements: DataFrame) -> DataFrame:
 
 
 def entity_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The landed pages of one entity or list."""
     return FEED_PAGES.raw(spark, data_dir).where(F.col("entity") == name)
 
 

@@ -10,5 +10,6 @@ SELECT id, integer_text(pieces[1]) AS block, pieces[2] AS account, pieces[3] AS
        amount(r ->> 1) AS notional_value, amount(r ->> 2) AS profit_loss, amount(r ->> 3) AS accrued_funding,
        amount(r ->> 4) AS remaining_margin, amount(r ->> 5) AS accessible_margin, amount(r ->> 6) AS liquidation_price,
        CASE WHEN json_type(r, '$[7]') = 'BOOLEAN' THEN (r ->> 7)::BOOLEAN END AS can_liquidate,
-       CASE WHEN json_type(r, '$[8]') = 'ARRAY' THEN [amount(v) FOR v IN json_extract_string(r, '$[8][*]')] END AS field_8
+       CASE WHEN json_type(r, '$[8]') = 'ARRAY' THEN [amount(v) FOR v IN json_extract_string(r, '$[8][*]')] END
+           AS field_8
 FROM calls

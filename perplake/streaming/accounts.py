@@ -72,7 +72,8 @@ class Portfolio(TableJob):
 
 def quest_start_ts(spark: SparkSession, data_dir: str, start_block: int = QUEST_START_BLOCK) -> int | None:
     """The time of the highest landed block up to `start_block`, if there is one."""
-    return CHAIN_BLOCKS.raw(spark, data_dir).where(F.col("block") <= start_block).agg(F.max_by("ts", "block")).first()[0]
+    earlier = CHAIN_BLOCKS.raw(spark, data_dir).where(F.col("block") <= start_block)
+    return earlier.agg(F.max_by("ts", "block")).first()[0]
 
 
 class QuestProgress(TableJob):
@@ -84,7 +85,9 @@ class QuestProgress(TableJob):
 
     feeds = (TRADES.only("account", "ts", "indexed_at", **NOTIONAL_INPUTS),)
 
-    def __init__(self, spark: SparkSession, folder: str, start_ts: int | None = None, min_volume: int = QUEST_MIN_VOLUME):
+    def __init__(
+        self, spark: SparkSession, folder: str, start_ts: int | None = None, min_volume: int = QUEST_MIN_VOLUME
+    ):
         super().__init__(spark, folder)
         self.start_ts = start_ts
         self.min_volume = min_volume

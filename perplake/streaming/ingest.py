@@ -30,8 +30,8 @@ class BalanceIngest(TableJob):
         elements = page_elements(pages.where(F.col("entity") == BALANCES.name), BALANCES).persist()
         try:
             self.quarantine().append_new(elements.where("broken"), batch=batch)
-            records = elements.where("id IS NOT NULL").drop("broken", "broken_body")
-            self.balances().upsert(records.withColumn("account", F.lower("account")), newest_by=RECORD_ORDER, batch=batch)
+            records = elements.where("id IS NOT NULL").withColumn("account", F.lower("account"))
+            self.balances().upsert(records.drop("broken", "broken_body"), newest_by=RECORD_ORDER, batch=batch)
         finally:
             elements.unpersist()
 

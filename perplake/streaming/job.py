@@ -55,8 +55,10 @@ class TableJob(StreamJob):
         """Bring the tables up to date with one batch, given as the decoded rows of each feed, copies included."""
 
     def writer(self, *raw: DataFrame) -> DataStreamWriter:
-        packed = (rows.select(F.struct(*feed.columns).alias(feed.name)) for feed, rows in zip(self.feeds, raw, strict=True))
-        return stack(packed).writeStream.foreachBatch(self._unpack_and_apply)
+        # A query has one input, so the feeds travel together, each in a column of its own.
+        streams = zip(self.feeds, raw, strict=True)
+        packed = stack(rows.select(F.struct(*feed.columns).alias(feed.name)) for feed, rows in streams)
+        return packed.writeStream.foreachBatch(self._unpack_and_apply)
 
     def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)

@@ -30,7 +30,8 @@ class MarketPnl(TableJob):
     def apply(self, batch: int, blocks: DataFrame, transfers: DataFrame, trades: DataFrame) -> None:
         markets = self.markets()
         debts = market_states(blocks, "market_debt").withColumnRenamed("block", "debt_block")
-        flows = self.first_sightings(market_flows(transfers, trades).where("asset IS NOT NULL"), batch, ["is_trade", "id"])
+        arrivals = market_flows(transfers, trades).where("asset IS NOT NULL")
+        flows = self.first_sightings(arrivals, batch, ["is_trade", "id"])
         updated = (
             stack([markets.read(), debts, flows])
             .groupBy("asset")

@@ -66,7 +66,9 @@ class _Dice(Random):
             return amount(self.choice((0, 99, 250, 50_000, 50_001, 250_000, 900_000)))
         if name == "skew_scale":
             return amount(self.choice((0, 1_000, 1_000, 1_000_000)))
-        return self.choice((amount(5), amount("0.125"), str(self.randint(-(10**19), 10**19)), str(self.getrandbits(70))))
+        return self.choice(
+            (amount(5), amount("0.125"), str(self.randint(-(10**19), 10**19)), str(self.getrandbits(70)))
+        )
 
     def hex(self, name: str = "") -> str:
         if self.random() < 0.05:
@@ -102,7 +104,9 @@ class _Dice(Random):
         return self.with_copies(feed, [self.row(feed.columns, **values) for values in fixed])
 
     def header(self, block: int, ts: int) -> dict:
-        markets = [self.row(feeds.MARKET_FIELDS, fee_rates=self.maybe(self.row(feeds.FEE_RATE_FIELDS))) for _ in range(9)]
+        markets = [
+            self.row(feeds.MARKET_FIELDS, fee_rates=self.maybe(self.row(feeds.FEE_RATE_FIELDS))) for _ in range(9)
+        ]
         return {
             "block": block,
             "ts": ts,
@@ -149,7 +153,9 @@ class _Dice(Random):
 
     def csv_bodies(self, header: list[str], figures: int) -> list[str | None]:
         def line() -> str:
-            values = [self.choice(("12", "3", "1.5", "", "x", " 4")) for _ in range(self.randint(figures - 1, figures + 1))]
+            values = [
+                self.choice(("12", "3", "1.5", "", "x", " 4")) for _ in range(self.randint(figures - 1, figures + 1))
+            ]
             return ",".join([self.choice((*ACCOUNTS[1:3], "0XB2 ", "0xnew", '"0xa1"', "", " ")), *values])
 
         return [None, "", *(end.join([*header, line(), "", line(), line(), line()]) + end for end in ("\n", "\r\n"))]

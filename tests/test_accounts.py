@@ -13,7 +13,10 @@ from tests.builders import amount, event, page, read_csv_report, rows_of, write_
 @pytest.fixture
 def one_trader(feeds) -> str:
     def moves(column: str, listed: list[tuple[int, str, int]]) -> list[dict]:
-        return [event(str(week), week * WEEK, account="0xAb", asset=asset, **{column: value}) for week, asset, value in listed]
+        return [
+            event(str(week), week * WEEK, account="0xAb", asset=asset, **{column: value})
+            for week, asset, value in listed
+        ]
 
     seen = {"id": "w", "account": "0xaB", "timestamp": str(3 * WEEK), "amount": "0.5", "synth": {"symbol": "sUSD"}}
     return feeds(
@@ -44,7 +47,9 @@ def test_the_wallet_is_carried_forward(spark, one_trader, tmp_path):
 
 def test_the_earliest_of_equally_deep_falls_is_the_trough(spark, feeds):
     gains = {0: 10, WEEK: -4, WEEK + 1: 9, WEEK + 2: -4, 2 * WEEK: Decimal("1E-18")}
-    trades = [event(str(ts), ts, account="a", pnl=gain) for ts, gain in gains.items()] + [event("x", 0, account="b", pnl=1)]
+    trades = [
+        event(str(ts), ts, account="a", pnl=gain) for ts, gain in gains.items()
+    ] + [event("x", 0, account="b", pnl=1)]
     assert rows_of(account_drawdown(spark, feeds(trades=trades))) == [
         ("a", 5, Decimal("11.000000000000000001"), 15, 4, WEEK),
         ("b", 1, 1, 1, 0, None),

@@ -2,7 +2,11 @@ from datetime import date
 
 import pytest
 
-from perplake.plans.competitions.leaderboards import competition_leaderboard, cross_margin_leaderboard, margin_leaderboard
+from perplake.plans.competitions.leaderboards import (
+    competition_leaderboard,
+    cross_margin_leaderboard,
+    margin_leaderboard,
+)
 from perplake.plans.competitions.quests import cross_margin_quest, quest_eligibility
 from tests.builders import amount, at, encoded, page, read_csv_report, read_json_report, rows_of
 
@@ -12,11 +16,15 @@ HEADERS = [{"block": START, "ts": at("2022-08-16")}, {"block": END, "ts": at("20
 
 
 def stats(account: str, block: int, trades: int, volume: int) -> dict:
-    return encoded(id=account, account=account, block=block, total_trades=trades, total_volume=volume, cross_margin_volume=volume)
+    return encoded(
+        id=account, account=account, block=block, total_trades=trades, total_volume=volume, cross_margin_volume=volume
+    )
 
 
 def margin(holder: str, block: int, held: int, deposits: int = 0, withdrawals: int = 0) -> dict:
-    return encoded(id=holder, account=holder, block=block, ts=0, margin=held, deposits=deposits, withdrawals=withdrawals)
+    return encoded(
+        id=holder, account=holder, block=block, ts=0, margin=held, deposits=deposits, withdrawals=withdrawals
+    )
 
 
 @pytest.fixture
@@ -41,7 +49,9 @@ def contest(feeds) -> str:
             margin("idle", START, 5),
         ],
         position_versions=[
-            {"id": market, "block": 1, "ts": 0, "account": "veteran", "market": market, "is_open": True} for market in "xy"
+            {
+                "id": market, "block": 1, "ts": 0, "account": "veteran", "market": market, "is_open": True
+            } for market in "xy"
         ],
         position_details=[
             encoded(block=START, market="x", account="veteran", profit_loss=30),
@@ -62,6 +72,8 @@ def test_the_competition_counts_every_mark_and_ranks_within_tiers(spark, contest
         ("twin", "bronze", 2, 50, 0.1),
     ]
     assert "1 open positions have no mark" in caplog.text
+    unmarked = read_csv_report(tmp_path / "unmarked_positions")
+    assert unmarked == [{"snapshot_block": str(END), "market": "y", "account": "veteran"}]
 
 
 def test_the_margin_board_needs_both_snapshots_and_comes_in_order(spark, contest):
@@ -105,9 +117,19 @@ def test_the_earlier_reward_list_keeps_its_rows_and_order(spark, feeds, tmp_path
         account_owners=[{"id": f"{owner}-proxy", "owner": owner} for owner in gains],
         stat_versions=[stats(owner, END, 1, 99) for owner in (*gains, "no margin")],
         margin_versions=[margin(f"{owner}-proxy", END, gain) for owner, gain in gains.items()],
-        feed_pages=[page(10, "questList", f"{header}z,1,1,0,1,5"), page(9, "questList", f"{header}z,1,1,0,1,1\n 0xAB,1")],
+        feed_pages=[
+            page(10, "questList", f"{header}z,1,1,0,1,5"), page(9, "questList", f"{header}z,1,1,0,1,1\n 0xAB,1")
+        ],
     )
     cross_margin_quest(spark, data_dir, str(tmp_path), start_block=START)
     written = read_csv_report(tmp_path / "cross_margin_quest")
     assert [row["account"] for row in written] == ["z", " 0xAB", "z", "high", "low"]
     assert "from 3 to 5 rows" in caplog.text
+
+
+def test_one_quests_list_is_the_next_ones_earlier_list(spark, contest, tmp_path):
+    first = quest_eligibility(spark, contest, str(tmp_path), start_block=START)
+    second = cross_margin_quest(spark, contest, str(tmp_path), START, 1, earlier_list=str(tmp_path / "quest"))
+    assert rows_of(second.where("source = 'earlier'"), *first.columns) == rows_of(first)
+    written = read_csv_report(tmp_path / "cross_margin_quest")
+    assert [row["account"] for row in written] == ["veteran", "twin", "gold", "silver", "new"]

@@ -10,7 +10,7 @@ from perplake.functions.periods import DAY, HOUR
 from perplake.ingest.calendar import extend_block_calendar, window_blocks
 from perplake.ingest.entities import ORDER_TABLE, POSITION_TABLE, TRADE_TABLE, TRANSFER_TABLE, Entity
 from perplake.ingest.market_debt import extend_market_debt, market_debt_backfill
-from perplake.ingest.sync import BadValuesError, sync_entity
+from perplake.ingest.sync import BadValuesError, sync_entity, sync_remote_entity
 from perplake.ingest.warehouse import backfill_all_tables, refresh_warehouse, register_stored_tables
 from perplake.sinks.files import SharedPath
 from perplake.sources.feeds import CHAIN_BLOCKS
@@ -138,7 +138,9 @@ def debt_header(block: int, debt: int | None) -> dict:
 def test_a_failing_table_does_not_hold_up_the_others_and_a_rerun_completes_the_set(spark, feeds, warehouse, stored):
     first, later = [event("a", 1)], [event("a", 1), event("b", 2)]
     backfill_all_tables(spark, feeds(trades=first, transfers=first), warehouse)
-    contents = {"trades": later, "transfers": later, "chain_blocks": [debt_header(72_000_000, 1), debt_header(72_025_000, 2)]}
+    contents = {
+        "trades": later, "transfers": later, "chain_blocks": [debt_header(72_000_000, 1), debt_header(72_025_000, 2)]
+    }
     damaged = feeds(**contents)
     Path(damaged, "transfers.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -159,14 +161,16 @@ def test_debt_is_sampled_on_whole_steps_and_stored_blocks_stay(spark, feeds, war
     backfilled = market_debt_backfill(spark, earlier, warehouse, start=100, step=100)
     assert rows_of(backfilled, "id") == [("100-ETH",), ("200-ETH",)]
 
-    later = feeds(chain_blocks=[*(debt_header(block, 2) for block in (150, 200, 300, 301, 400, 449)), debt_header(250, None)])
+    later = feeds(
+        chain_blocks=[*(debt_header(block, 2) for block in (150, 200, 300, 301, 400, 449)), debt_header(250, None)]
+    )
     for _ in range(2):
         assert rows_of(extend_market_debt(spark, later, warehouse, step=50), "block", "market_debt", "written_by") == [
             (100, 1, "backfill"),
             (200, 1, "backfill"),
             (300, 2, "refresh"),
         ]
-    assert "failed at 1 sampled blocks, from 250 to 250" in caplog.text
+    assert "failed at 1 sampled blocks, starting with [250]" in caplog.text
 
 
 def test_the_calendar_resumes_and_leaves_earlier_entries_alone(spark, feeds, tmp_path):
@@ -177,7 +181,9 @@ def test_the_calendar_resumes_and_leaves_earlier_entries_alone(spark, feeds, tmp
     file.write_text("[]")
     extend_block_calendar(spark, feeds(chain_blocks=headers), str(tmp_path), through=date(2022, 10, 29))
     first_run = json.loads(file.read_text())
-    assert first_run[0] == {"ts": (origin + 3 * HOUR) * 1000, "date": "2022-10-28T03:00:00Z", "block": 4, "ts_block": origin + 3 * HOUR}
+    assert first_run[0] == {
+        "ts": (origin + 3 * HOUR) * 1000, "date": "2022-10-28T03:00:00Z", "block": 4, "ts_block": origin + 3 * HOUR
+    }
 
     landed_since = [{"block": 7, "ts": origin + 12 * HOUR}, {"block": 8, "ts": origin + 28 * HOUR}]
     extend_block_calendar(spark, feeds(chain_blocks=headers + landed_since), str(tmp_path))
@@ -193,3 +199,23 @@ def test_a_window_needs_two_ticks(spark, feeds):
     for start, end in [(23, 30), (16, 16), (20, 17)]:
         with pytest.raises(ValueError, match="needs two"):
             window_blocks(blocks, date(2022, 8, start), date(2022, 8, end))
+
+
+def test_an_overlap_recovers_rows_behind_the_cursor(sync, stored):
+    sync(TRANSFER_TABLE, [event("a", 7), event("b", 10)])
+    sync(TRANSFER_TABLE, [event("too late", 6), event("a", 7), event("late", 7), event("b", 10)], overlap=3)
+    assert stored(TRANSFER_TABLE, "id") == [("a",), ("b",), ("late",)]
+
+
+def test_a_remote_refresh_asks_only_for_rows_from_the_cursor_on(spark, stored, warehouse):
+    def serving(rows: list[dict], expected_from: int | None):
+        def fetch(request):
+            if request.from_ts != expected_from:
+                raise ValueError(f"unexpected {request}")
+            return [] if request.after_id else rows
+
+        return fetch
+
+    sync_remote_entity(spark, TRANSFER_TABLE, serving([{"id": "a", "ts": 5}], None), warehouse, boundaries=[])
+    sync_remote_entity(spark, TRANSFER_TABLE, serving([{"id": "b", "ts": 5}], 5), warehouse, boundaries=[])
+    assert stored(TRANSFER_TABLE, "id", "first_run") == [("a", 1), ("b", 2)]

@@ -10,13 +10,19 @@ from tests.builders import encoded, event, read_csv_report, rows_of
 
 
 def header(block: int, **debts: int | Decimal | None) -> dict:
-    return {"block": block, "ts": block, "markets": [encoded(asset=asset, market_debt=debt) for asset, debt in debts.items()]}
+    return {
+        "block": block,
+        "ts": block,
+        "markets": [encoded(asset=asset, market_debt=debt) for asset, debt in debts.items()],
+    }
 
 
 def test_pnl_rounds_halves_to_even_and_needs_both_kinds_of_flow(spark, feeds, tmp_path):
     debts = {"A": Decimal("0.125"), "B": Decimal("-0.135"), "C": None, "untraded": 9}
     flows = [event(asset, 0, asset=asset) for asset in debts]
-    report = market_pnl(spark, feeds(chain_blocks=[header(1, **debts)], transfers=flows, trades=flows[:3]), str(tmp_path))
+    report = market_pnl(
+        spark, feeds(chain_blocks=[header(1, **debts)], transfers=flows, trades=flows[:3]), str(tmp_path)
+    )
     assert rows_of(report, "asset", "net_pnl_clean") == [("A", Decimal("0.12")), ("B", Decimal("-0.14")), ("C", None)]
     assert {Decimal(row["total_net_pnl"]) for row in read_csv_report(tmp_path / "market_pnl")} == {Decimal("-0.01")}
 
@@ -35,9 +41,13 @@ def test_the_trend_counts_flows_up_to_each_sample(spark, feeds, tmp_path):
 def test_the_lookback_is_a_rectangle_and_also_written_wide(spark, feeds, tmp_path):
     data_dir = feeds(chain_blocks=[header(1, OLD=1), header(11, BTC=1), header(30, NEAR=1), header(31, ETH=2)])
     long = market_debt_lookback(spark, data_dir, str(tmp_path), samples=3, step=10)
-    assert rows_of(long, "block", "asset", "market_debt") == [(11, "BTC", 1), (11, "ETH", None), (31, "BTC", None), (31, "ETH", 2)]
+    assert rows_of(long, "block", "asset", "market_debt") == [
+        (11, "BTC", 1), (11, "ETH", None), (31, "BTC", None), (31, "ETH", 2)
+    ]
     wide = read_csv_report(tmp_path / "market_debt_wide")
-    assert [(row["block"], bool(row["BTC"]), bool(row["ETH"])) for row in wide] == [("11", True, False), ("31", False, True)]
+    assert [(row["block"], bool(row["BTC"]), bool(row["ETH"])) for row in wide] == [
+        ("11", True, False), ("31", False, True)
+    ]
     with pytest.raises(ValueError, match="negative"):
         market_debt_lookback(spark, data_dir, samples=-1)
 

@@ -35,7 +35,9 @@ def area_under_roc(predictions: pd.DataFrame, label: str) -> float:
 
 
 def trades_before(data_dir: str, day: str, folder: Path) -> str:
-    pq.write_table(pq.read_table(f"{data_dir}/trades.parquet").filter(pc.field("ts") < at(day)), folder / "trades.parquet")
+    pq.write_table(
+        pq.read_table(f"{data_dir}/trades.parquet").filter(pc.field("ts") < at(day)), folder / "trades.parquet"
+    )
     return str(folder)
 
 
@@ -46,8 +48,12 @@ def test_liquidation_risk(spark, large_sample_dir, tmp_path, caplog):
     assert "area under the ROC curve 0." in caplog.text
 
     opened = predictions.open_ts.to_dict()
-    versions, trades = (pq.read_table(f"{large_sample_dir}/{name}.parquet").to_pylist() for name in ("position_versions", "trades"))
-    other_outcomes = [row | {"is_liquidated": not row["is_liquidated"]} if row["id"] in opened else row for row in versions]
+    versions, trades = (
+        pq.read_table(f"{large_sample_dir}/{name}.parquet").to_pylist() for name in ("position_versions", "trades")
+    )
+    other_outcomes = [
+        row | {"is_liquidated": not row["is_liquidated"]} if row["id"] in opened else row for row in versions
+    ]
     write_rows("position_versions", other_outcomes, tmp_path / "position_versions.parquet")
     only_openings = [row for row in trades if row["ts"] <= opened.get(row["position_id"], row["ts"])]
     write_rows("trades", only_openings, tmp_path / "trades.parquet")
@@ -92,17 +98,24 @@ def test_segments(spark, large_sample_dir, tmp_path):
 
 
 def test_equal_traders_share_a_segment_and_numbers_have_no_gaps(spark, feeds):
-    trades = [event(account, 0, account=account, size=size, price=1) for account, size in {"a": 9, "b": 1, "c": -9}.items()]
+    trades = [
+        event(account, 0, account=account, size=size, price=1) for account, size in {"a": 9, "b": 1, "c": -9}.items()
+    ]
     assert rows_of(trader_segments(spark, feeds(trades=trades)), "account", "segment") == [("a", 1), ("b", 0), ("c", 1)]
 
 
 def test_forecast(spark, sample_dir, tmp_path):
     forecasts = volume_forecast(spark, sample_dir).toPandas().set_index(["asset", "day"]).sort_index()
     actual = np.log1p(forecasts.volume)
-    own_error, naive_error = ((guess - actual).pow(2).mean() ** 0.5 for guess in (np.log1p(forecasts.forecast), actual.groupby("asset").shift()))
+    own_error, naive_error = (
+        (guess - actual).pow(2).mean() ** 0.5
+        for guess in (np.log1p(forecasts.forecast), actual.groupby("asset").shift())
+    )
     assert own_error <= 0.95 * naive_error
 
-    blind = volume_forecast(spark, trades_before(sample_dir, "2023-03-20", tmp_path)).toPandas().set_index(["asset", "day"])
+    blind = volume_forecast(
+        spark, trades_before(sample_dir, "2023-03-20", tmp_path)
+    ).toPandas().set_index(["asset", "day"])
     assert len(blind) > 100
     pd.testing.assert_series_equal(blind.forecast, forecasts.forecast.loc[blind.index], rtol=1e-9)
 
@@ -110,7 +123,10 @@ def test_forecast(spark, sample_dir, tmp_path):
 def test_a_forecast_does_not_see_its_own_day(spark, feeds):
     def forecast_of_last_day(its_volume: int) -> float:
         volumes = [*(100 + day % 7 * 30 for day in range(60)), its_volume, 1]
-        trades = [event(str(day), at("2023-01-01", day * DAY), asset="A", size=size, price=1) for day, size in enumerate(volumes)]
+        trades = [
+            event(str(day), at("2023-01-01", day * DAY), asset="A", size=size, price=1)
+            for day, size in enumerate(volumes)
+        ]
         *_, volume, forecast = rows_of(volume_forecast(spark, feeds(trades=trades)))[-1]
         assert volume == its_volume
         return forecast
@@ -141,11 +157,20 @@ def test_a_sudden_burst_stands_out_but_a_steady_large_trader_does_not(spark, fee
 
     def trading(account: str, day: int, count: int, size: int) -> list[dict]:
         return [
-            event(f"{account}-{day}-{number}", day * DAY + number, account=account, asset="A", size=size, price=dice.randint(50, 200))
+            event(
+                f"{account}-{day}-{number}",
+                day * DAY + number,
+                account=account,
+                asset="A",
+                size=size,
+                price=dice.randint(50, 200),
+            )
             for number in range(count)
         ]
 
-    trades = [row for day in range(40) for trader in range(30) for row in trading(f"t{trader}", day, dice.randint(1, 3), 1)]
+    trades = [
+        row for day in range(40) for trader in range(30) for row in trading(f"t{trader}", day, dice.randint(1, 3), 1)
+    ]
     trades += [row for day in range(40) for row in trading("large", day, 2, 1000)] + trading("proxy", 35, 60, 1)
     deposits = [event("d", 30 * DAY, account="t1", size=10**6)]
     data_dir = feeds(trades=trades, transfers=deposits, account_owners=[{"id": "proxy", "owner": "t0"}])

@@ -36,7 +36,9 @@ def moments(dice: Random, count: int) -> list[tuple[str, int]]:
 
 
 def test_newest_takes_a_row_whole(spark):
-    versions = frame(spark, "id string, block int, size int", [("a", 1, 5), ("a", 2, None), ("a", 2, None), ("b", 1, 7)])
+    versions = frame(
+        spark, "id string, block int, size int", [("a", 1, 5), ("a", 2, None), ("a", 2, None), ("b", 1, 7)]
+    )
     assert rows_of(newest(versions, ["id"], ["block"])) == [("a", 2, None), ("b", 1, 7)]
 
 
@@ -129,7 +131,9 @@ def test_dense_rank_over_all_magnitudes(spark, dice):
 
 def test_exact_median(spark, dice):
     groups = [None, *range(25)]
-    counted = {(dice.choice(groups), dice.choice([-9, 0, 1, 2, 700, 701, 10**9])): dice.randint(1, 3) for _ in range(70)}
+    counted = {
+        (dice.choice(groups), dice.choice([-9, 0, 1, 2, 700, 701, 10**9])): dice.randint(1, 3) for _ in range(70)
+    }
     values = defaultdict(list)
     for (group, value), weight in counted.items():
         values[group] += [value] * weight
@@ -160,7 +164,12 @@ def test_nearest_join_prefers_the_nearest_then_the_lowest_id(two_sides):
     (lefts, left), (rights, right) = two_sides
     matched = nearest_join(left, right, ["key"], ("left_ts", "right_ts"), 3, ("left_id", "right_id"))
     assert rows_of(matched, "left_id", "right_id") == [
-        (a, min(((abs(t - ts), b) for b, k, t in rights if key and k == key and abs(t - ts) <= 3), default=(0, None))[1])
+        (
+            a,
+            min(
+                ((abs(t - ts), b) for b, k, t in rights if key and k == key and abs(t - ts) <= 3), default=(0, None)
+            )[1],
+        )
         for a, key, ts in lefts
     ]
 
@@ -202,7 +211,9 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, dice):
 def test_pivot_and_unpivot_keep_awkward_names_and_empty_cells(spark):
     assets = ["", "ETH", "a.`b", "block", "eth"]
     cells = [(1, asset, place) for place, asset in enumerate(assets)]
-    wide = pivot_assets(frame(spark, "block int, asset string, debt int", [*cells, (2, "eth", 9)]), ["block"], "debt", assets)
+    wide = pivot_assets(
+        frame(spark, "block int, asset string, debt int", [*cells, (2, "eth", 9)]), ["block"], "debt", assets
+    )
     assert wide.columns == ["block", "_", "ETH", "a.`b", "block_", "eth_"]
     second_block = [(2, asset, 9 if asset == "eth" else None) for asset in assets]
     assert rows_of(unpivot_assets(wide, ["block"], "debt", assets)) == cells + second_block

@@ -34,7 +34,14 @@ def test_feeds_are_compared_to_the_last_digit(spark, feeds, tmp_path):
 
 
 def test_only_a_missing_fill_breaks_a_position(spark, feeds):
-    fills = [("whole", 0, 2, 5), ("whole", 0, 3, 3), ("whole", 1, 1, None), ("gap", 0, 1, 1), ("gap", 5, 1, 4), ("gap", 6, -4, 0)]
+    fills = [
+        ("whole", 0, 2, 5),
+        ("whole", 0, 3, 3),
+        ("whole", 1, 1, None),
+        ("gap", 0, 1, 1),
+        ("gap", 5, 1, 4),
+        ("gap", 6, -4, 0),
+    ]
     trades = [
         event(str(number), ts, position_id=position, size=size, position_size=after)
         for number, (position, ts, size, after) in enumerate(fills)

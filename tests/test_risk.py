@@ -48,7 +48,9 @@ def random_positions(feeds) -> tuple[str, dict]:
         str(number): (
             dice.choice([1, 1, -1]) * dice.choice([Decimal("0.125"), 1, 1, 10, 499, 600]),
             dice.randint(1900, 2100),
-            Decimal(dice.choice([dice.randint(0, 300), dice.randint(3950, 4080), dice.randint(0, 50_000)])) + Decimal("0.377"),
+            Decimal(
+                dice.choice([dice.randint(0, 300), dice.randint(3950, 4080), dice.randint(0, 50_000)])
+            ) + Decimal("0.377"),
             dice.choice(list(MARKETS)),
         )
         for number in range(600)
@@ -102,7 +104,9 @@ def test_the_margin_changes_sign_at_the_solved_price(spark, random_positions):
 
 
 def test_only_current_positions_with_usable_settings_are_solved(spark, feeds):
-    details = [position("past", 10, block=0), position("unknown", 10, market_key="no settings"), position("a", 10, margin=None)]
+    details = [
+        position("past", 10, block=0), position("unknown", 10, market_key="no settings"), position("a", 10, margin=None)
+    ]
     solved = liquidation_price_solved(spark, feeds(chain_blocks=chain(), position_details=details))
     assert rows_of(solved, "account", "solved", "solved_price") == [("a", False, None), ("unknown", False, None)]
 
@@ -110,5 +114,7 @@ def test_only_current_positions_with_usable_settings_are_solved(spark, feeds):
 def test_a_shock_that_lands_exactly_on_the_liquidation_price_hits(spark, feeds):
     headers = [{"block": 1, "ts": 1, "markets": [encoded(market_key="ETH", price=100)]}]
     details = [position("long", 2, 110), position("short", -3, 110)]
-    exposure = price_shock_exposure(spark, feeds(chain_blocks=headers, position_details=details), shocks_pct=(9, 10, 11))
+    exposure = price_shock_exposure(
+        spark, feeds(chain_blocks=headers, position_details=details), shocks_pct=(9, 10, 11)
+    )
     assert rows_of(exposure, "shock_pct", "positions_hit", "size_hit") == [(9, 1, 2), (10, 2, 5), (11, 1, 3)]

@@ -12,7 +12,9 @@ from perplake.plans.sketches.traders import approx_daily_traders, approx_market_
 from perplake.plans.sketches.trades import approx_heavy_traders, approx_trade_size_quantiles
 from tests.builders import hex_of, write_feeds
 
-JOBS = (approx_daily_traders, approx_market_overlap, approx_trader_rollup, approx_heavy_traders, approx_trade_size_quantiles)
+JOBS = (
+    approx_daily_traders, approx_market_overlap, approx_trader_rollup, approx_heavy_traders, approx_trade_size_quantiles
+)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,9 @@ def trades() -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def data_dir(spark, trades, tmp_path_factory) -> str:
-    raw = trades.assign(asset=trades.asset.map(hex_of), size=trades["size"].astype(str) + "0" * 18, price="1" + "0" * 18)
+    raw = trades.assign(
+        asset=trades.asset.map(hex_of), size=trades["size"].astype(str) + "0" * 18, price="1" + "0" * 18
+    )
     rows = raw.drop(columns="month_start").to_dict("records")
     unusable = [{"id": "no account", "ts": 5 * DAY, "asset": hex_of("A")}, {"id": "bad asset", "ts": 0, "asset": "0x4"}]
     return write_feeds(tmp_path_factory.mktemp("crowd"), trades=[*rows, *rows[:10] * 500, *unusable])
@@ -53,7 +57,9 @@ def test_daily_traders(spark, trades, data_dir):
 
 
 def test_trader_rollup(spark, trades, data_dir, tmp_path):
-    levels = {"month_asset": {}, "month": {"asset": ""}, "asset": {"month_start": ""}, "all": {"asset": "", "month_start": ""}}
+    levels = {
+        "month_asset": {}, "month": {"asset": ""}, "asset": {"month_start": ""}, "all": {"asset": "", "month_start": ""}
+    }
     exact = {
         (level, month or None, asset or None): (len(group), group.account.nunique())
         for level, blanked in levels.items()

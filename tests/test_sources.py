@@ -70,14 +70,18 @@ def test_a_markets_last_entry_counts(spark, feeds):
     headers = [{"block": 1, "ts": 1, "markets": listed}, {"block": 2, "ts": 2, "markets": []}, {"block": 3, "ts": 3}]
     blocks = CHAIN_BLOCKS.raw(spark, feeds(chain_blocks=headers))
     assert rows_of(market_entries(blocks), "entry", "price") == [(0, 1), (1, None), (2, 2), (3, 3)]
-    assert rows_of(market_states(blocks, "price")) == rows_of(latest_market_states(blocks, "price")) == [(1, 1, "ETH", 2)]
+    assert rows_of(market_states(blocks, "price")) == rows_of(
+        latest_market_states(blocks, "price")
+    ) == [(1, 1, "ETH", 2)]
 
 
 def test_results_are_typed_by_any_description(spark):
     description = [Item(None, HEX), Item("legs", ListOf([Item("size", AMOUNT), Item(None, ListOf(INTEGER_TEXT))]))]
     description.append(Item("ok", BOOLEAN, optional=True))
     answers = [[hex_of("ETH"), [[amount(2), ["1", "x"]], None, []], True], ["0x", []], [None], None]
-    calls = frame(spark, "id int, result string", [(number, json.dumps(answer)) for number, answer in enumerate(answers)])
+    calls = frame(
+        spark, "id int, result string", [(number, json.dumps(answer)) for number, answer in enumerate(answers)]
+    )
     typed = [row.asDict(recursive=True) for row in type_results(calls, description).orderBy("id").drop("id").collect()]
     legs = [{"size": 2, "field_1": [1, None]}, None, {"size": None, "field_1": None}]
     assert typed == [
@@ -123,7 +127,9 @@ def remote_trades(short_pages: bool = False):
 )
 def test_keyset_scan_reads_every_row_once(spark, boundaries, page_size, short_pages):
     fetch = remote_trades(short_pages)
-    rows = keyset_scan(spark, TRADES, fetch, ["size"], from_ts=5, through_ts=5, boundaries=boundaries, page_size=page_size)
+    rows = keyset_scan(
+        spark, TRADES, fetch, ["size"], from_ts=5, through_ts=5, boundaries=boundaries, page_size=page_size
+    )
     assert rows_of(rows) == [(id, "1") for id in sorted(REMOTE_IDS)]
 
 
