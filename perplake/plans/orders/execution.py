@@ -13,15 +13,20 @@ from perplake.workspace import materialize
 FILL_KEY = ("abstract_account", "market_key", "size")
 
 
-def summarise_outcomes(revisions: DataFrame) -> DataFrame:
-    """Per market and order type: orders by their current status, and the waits of the filled ones."""
-    group = ["market_key", "order_type"]
+def orders_with_wait(revisions: DataFrame, *columns: str) -> DataFrame:
+    """Each order's current `status`, `ts` and given columns, and for a filled one its `wait` since it was placed."""
     orders = revisions.groupBy("id").agg(
-        *(F.max_by(name, "indexed_at").alias(name) for name in (*group, "status", "ts")),
+        *(F.max_by(name, "indexed_at").alias(name) for name in (*columns, "status", "ts")),
         F.expr("min(ts) FILTER (WHERE status = 'Pending')").alias("placed_ts"),
     )
-    wait = F.expr("if(status = 'Filled', ts - placed_ts, NULL)").alias("wait")
-    counted = materialize(orders.groupBy(*group, "status", wait).agg(F.count("*").alias("orders")))
+    return orders.withColumn("wait", F.expr("if(status = 'Filled', ts - placed_ts, NULL)"))
+
+
+def summarise_outcomes(revisions: DataFrame) -> DataFrame:
+    """Per market and order type: orders by their current status, and the waits of the filled ones."""
+    group = ["market_key", "order_type"]
+    orders = orders_with_wait(revisions, *group)
+    counted = materialize(orders.groupBy(*group, "status", "wait").agg(F.count("*").alias("orders")))
     by_status = [
         total(F.when(F.col("status") == status, F.col("orders"))).alias(status.lower())
         for status in ("Filled", "Cancelled", "Pending")

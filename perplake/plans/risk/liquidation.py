@@ -21,7 +21,10 @@ POSITION_INPUTS = ("market_key", "size", "margin", "last_price", "accrued_fundin
 
 
 def _with_margin_model(positions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add `m`, the inputs of the margin formula as doubles or null if any is unusable, and the three lines' `roots`."""
+    """Add `m`, the inputs of the margin formula as doubles or null if any is unusable, and the three lines' `roots`.
+
+    `settings` is one block's list of markets, so it is broadcast and a dominant market causes no skew.
+    """
     inputs = [*POSITION_INPUTS[1:], *settings.drop("market_key").columns]
     usable = " AND ".join([*(f"{name} IS NOT NULL" for name in inputs), "skew_scale != 0"])
     at_zero = "m.margin + m.accrued_funding - m.last_price * m.size"
@@ -36,7 +39,7 @@ def _with_margin_model(positions: DataFrame, settings: DataFrame) -> DataFrame:
     )
     return (
         positions.where("size != 0")
-        .join(settings, "market_key", "left")
+        .join(F.broadcast(settings), "market_key", "left")
         .withColumn("m", F.expr(f"if({usable}, struct({', '.join(f'double({n}) AS {n}' for n in inputs)}), NULL)"))
         .withColumn("roots", F.expr(f"array_compact(array({', '.join(roots)}))"))
     )

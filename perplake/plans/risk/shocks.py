@@ -13,7 +13,10 @@ SHOCKS_PCT = (-20, -10, -5, 5, 10, 20)
 
 
 def apply_price_shocks(positions: DataFrame, prices: DataFrame, shocks_pct: Sequence[int]) -> DataFrame:
-    """Per market and shock: the positions hit. Prices are compared as decimals, so that an exact landing is a hit."""
+    """Per market and shock: the positions hit. Prices are compared as decimals, so that an exact landing is a hit.
+
+    `prices` is one block's list of markets, so it is broadcast and a dominant market causes no skew.
+    """
     scenarios = (
         prices.where("price IS NOT NULL")
         .select("market_key", "price", F.explode(F.lit(list(shocks_pct))).alias("shock_pct"))
@@ -21,7 +24,7 @@ def apply_price_shocks(positions: DataFrame, prices: DataFrame, shocks_pct: Sequ
     )
     return (
         positions.where("size != 0 AND liquidation_price IS NOT NULL")
-        .join(scenarios, "market_key")
+        .join(F.broadcast(scenarios), "market_key")
         .withColumn("hit", F.expr("if(size > 0, shocked <= liquidation_price, shocked >= liquidation_price)"))
         .groupBy("market_key", "shock_pct", F.expr("double(price) * (1 + shock_pct / 100)").alias("shocked_price"))
         .agg(

@@ -56,13 +56,13 @@ def market_states(blocks: DataFrame, *fields: str, key: str = "asset") -> DataFr
 
 def latest_market_states(blocks: DataFrame, *fields: str, key: str = "asset") -> DataFrame:
     """`market_states` at the highest block that lists any market. Coming from one row, they are safe to broadcast."""
-    return F.broadcast(market_states(_latest(blocks, "size(markets) > 0", "ts", "markets"), *fields, key=key))
+    return market_states(_latest(blocks, "size(markets) > 0", "ts", "markets"), *fields, key=key)
 
 
 def latest_market_settings(blocks: DataFrame) -> DataFrame:
-    """The liquidation settings of each `market_key`, from the one highest block that has any, and so broadcast."""
+    """The liquidation settings of each `market_key`, from the one highest block that has any: safe to broadcast."""
     items = _last_items(_latest(blocks, "settings IS NOT NULL", "settings"), "settings", "market_key")
-    return F.broadcast(items.selectExpr(*_decoders("item.", SETTING_FIELDS).values()))
+    return items.selectExpr(*_decoders("item.", SETTING_FIELDS).values())
 
 
 def latest_globals(blocks: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ WITH typed_trades AS (
 ), typed_margins AS (
     SELECT *, lead(block, 1, 9223372036854775807) OVER (PARTITION BY id ORDER BY block) - 1 AS last_block
     FROM (
-        SELECT DISTINCT id, block, ts, account, coalesce(amount(margin), 0) AS margin,
+        SELECT DISTINCT id, block, ts, account, market, coalesce(amount(margin), 0) AS margin,
                coalesce(amount(deposits), 0) AS deposits, coalesce(amount(withdrawals), 0) AS withdrawals
         FROM margin_versions)
 ), owners AS (

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from perplake.functions.decoding import typed_schema
-from perplake.functions.periods import HOUR
 from perplake.ingest.entities import ORDER_TABLE
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import FEED_PAGES, ORDERS, TRADES
 from perplake.sources.pages import BALANCES, RECORD_ORDER, page_elements
-from perplake.streaming.job import StreamJob, TableJob
+from perplake.streaming.job import TableJob, WatermarkedJob, cached
 
 
 class BalanceIngest(TableJob):
@@ -27,13 +26,10 @@ class BalanceIngest(TableJob):
         return self.table("quarantine", "page_id bigint, broken_body string", ["page_id"])
 
     def apply(self, batch: int, pages: DataFrame) -> None:
-        elements = page_elements(pages.where(F.col("entity") == BALANCES.name), BALANCES).persist()
-        try:
+        with cached(page_elements(pages.where(F.col("entity") == BALANCES.name), BALANCES)) as elements:
             self.quarantine().append_new(elements.where("broken"), batch=batch)
             records = elements.where("id IS NOT NULL").withColumn("account", F.lower("account"))
             self.balances().upsert(records.drop("broken", "broken_body"), newest_by=RECORD_ORDER, batch=batch)
-        finally:
-            elements.unpersist()
 
     def result(self) -> DataFrame:
         return self.balances().read().drop("place")
@@ -54,19 +50,16 @@ class OrderRefresh(TableJob):
         return self.orders().read()
 
 
-class TradeDeduplication(StreamJob):
+class TradeDeduplication(WatermarkedJob):
     """Passes each trade on exactly once to an append-only table, which other streams can follow in turn.
 
-    The feed must arrive in order of `indexed_at`, give or take `disorder_seconds`. Copies share that time, so an id
-    is forgotten as soon as the watermark passes it, and the state stays the size of that interval.
+    Copies share their `indexed_at`, so an id is forgotten as soon as the watermark passes that time.
     """
 
     feeds = (TRADES.only("account", "ts", "asset", "price", "size", "fees_paid", "indexed_at"),)
-    disorder_seconds = HOUR
 
     def writer(self, trades: DataFrame) -> DataStreamWriter:
-        # A row that lies exactly on the watermark already counts as late, hence the extra second.
-        timed = self.feeds[0].decode(trades).withWatermark("indexed_at", f"{self.disorder_seconds + 1} seconds")
+        timed = self.watermarked(self.feeds[0].decode(trades))
         # Copies are thinned out per input split first, so that a flood of one id does not meet in a single task.
         thinned = timed.withColumn("split", F.spark_partition_id()).dropDuplicates(["id", "indexed_at", "split"])
         unique = thinned.drop("split").dropDuplicates(["id", "indexed_at"])

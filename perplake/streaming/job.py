@@ -1,24 +1,33 @@
 """What the streaming jobs share.
 
-The indexer can be weeks late, and a late row must still correct the figures. Spark's stateful operators would have
-to either drop such rows behind a watermark or hold all of history on the executors. So these jobs keep their state in
-stored tables instead, of which a batch reads and rewrites only the files it concerns.
-
 Each table records the last batch applied to it and ignores that batch if it comes again. A job that stops between two
 of its tables therefore completes the batch on restart without counting anything twice.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from perplake.functions.periods import HOUR
 from perplake.operators.joins import stack
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import Feed
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that several steps read, for as long as they need it."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together in `folder`, and resumes from them."""
@@ -46,9 +55,45 @@ class StreamJob(ABC):
         """`start` on the files that arrive for the job's feeds in `data_dir`."""
         return self.start(*(feed.stream(self.spark, data_dir, max_files_per_batch) for feed in self.feeds), every=every)
 
+    def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
+        """One of the job's tables, as it stands now."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
+
+
+class WatermarkedJob(StreamJob):
+    """A job on Spark's stateful operators, for feeds that arrive in order of `indexed_at` within `disorder_seconds`.
+
+    Its state stays the size of that interval. Every batch commits all `state_partitions`, by default one per core;
+    their number is fixed by the first run.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, disorder_seconds: int = HOUR, state_partitions: int | None = None
+    ):
+        super().__init__(spark, folder)
+        self.disorder_seconds = disorder_seconds
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        # A row that lies exactly on the watermark already counts as late, hence the extra second.
+        return rows.withWatermark("indexed_at", f"{self.disorder_seconds + 1} seconds")
+
+    def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query takes its own copy of the settings when it starts, so the session can have its value back at once.
+        batch_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return super().start(*raw, every=every)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, batch_partitions)
+
 
 class TableJob(StreamJob):
-    """A job that applies each batch to stored tables."""
+    """A job whose figures a row must still correct however late, and in whatever order, it arrives.
+
+    Spark's stateful operators would have to either drop such rows behind a watermark or hold all of history on the
+    executors. So the state is kept in stored tables, of which a batch rewrites only the files that it concerns.
+    """
 
     @abstractmethod
     def apply(self, batch: int, *rows: DataFrame) -> None:
@@ -60,9 +105,6 @@ class TableJob(StreamJob):
         packed = stack(rows.select(F.struct(*feed.columns).alias(feed.name)) for feed, rows in streams)
         return packed.writeStream.foreachBatch(self._unpack_and_apply)
 
-    def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
-
     def first_sightings(self, events: DataFrame, batch: int, key: Sequence[str] = ("id",)) -> DataFrame:
         """The batch's events that no earlier batch held, once each.
 

@@ -69,6 +69,6 @@ def test_several_purchases_count_once(spark, feeds, caplog):
 
 def test_ad_hoc_sql_may_hold_braces_and_its_own_with_clause(spark, tmp_path):
     write_rows("trades", [event("a", 0, price=2)] * 2, tmp_path / "trades.parquet")
-    question = "WITH dear AS (SELECT * FROM trades WHERE id RLIKE '^a{1}$') SELECT sum(price) FROM dear -- all of them\n;"
+    question = "WITH dear AS (SELECT * FROM trades WHERE id RLIKE '^a{1}$') SELECT sum(price) FROM dear -- note\n;"
     assert rows_of(query_feeds(spark, str(tmp_path), question)) == [(2,)]
     assert not spark.catalog.tableExists("trades")
