@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perplake.operators.joins import salted_lookup
 from perplake.workspace import run_folder
 
 
@@ -59,6 +60,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = followed.selectExpr("node", "coalesce(later_leader, leader) AS leader")
     labels = _written(labels, f"{folder}/labels")
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    # Spark splits the join partition of a giant component only if neither side comes straight from an aggregate.
-    components = _written(components, f"{folder}/components")
-    return labels.join(components, "leader").select("node", "component", "component_size")
+    return salted_lookup(labels, components, ["leader"], spread_by=["node"]).drop("leader")

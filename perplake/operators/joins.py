@@ -8,12 +8,25 @@ from pyspark.sql import functions as F
 
 from perplake.functions.periods import floor_to
 
+SALTS = 1_024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The union by name of frames whose columns may differ."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a `lookup` that has one row per key to `rows` in which one key may dominate.
+
+    A key's rows are spread over up to `SALTS` tasks by the hash of `spread_by`. Its lookup row is copied only to the
+    salts that occur, so the many small keys cost little more than in a plain join.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}

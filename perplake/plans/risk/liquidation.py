@@ -8,6 +8,7 @@ change sign only at a root of one of them, and so no job here has to search.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.functions.decoding import AMOUNT_AS_DOUBLE
 from perplake.sources.chain import latest_market_settings, read_position_details
 from perplake.sources.feeds import CHAIN_BLOCKS
 
@@ -17,76 +18,75 @@ STEPS_PER_ESTIMATE = 10_000
 # A solved price is looked for between 0 and this multiple of the last price.
 PRICE_REACH = 1_000
 
-POSITION_INPUTS = ("market_key", "size", "margin", "last_price", "accrued_funding")
+POSITION_INPUTS = dict.fromkeys(("margin", "last_price", "accrued_funding"), AMOUNT_AS_DOUBLE)
 
+# The inputs of the margin formula as doubles; null for a position that lacks any of them.
+MODEL = "model"
 
-def _with_margin_model(positions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add `m`, the inputs of the margin formula as doubles or null if any is unusable, and the three lines' `roots`.
 
-    `settings` is one block's list of markets, so it is broadcast and a dominant market causes no skew.
-    """
-    inputs = [*POSITION_INPUTS[1:], *settings.drop("market_key").columns]
-    usable = " AND ".join([*(f"{name} IS NOT NULL" for name in inputs), "skew_scale != 0"])
-    at_zero = "m.margin + m.accrued_funding - m.last_price * m.size"
-    slope = (
-        "m.size - m.size * m.size / m.skew_scale * m.liquidation_premium_multiplier"
-        " - abs(m.size) * m.liquidation_buffer_ratio"
-    )
-    roots = (
-        f"try_divide(m.min_keeper_fee - ({at_zero}), {slope})",
-        f"try_divide(-({at_zero}), {slope} - abs(m.size) * m.liquidation_fee_ratio)",
-        f"try_divide(m.max_keeper_fee - ({at_zero}), {slope})",
-    )
-    return (
-        positions.where("size != 0")
-        .join(F.broadcast(settings), "market_key", "left")
-        .withColumn("m", F.expr(f"if({usable}, struct({', '.join(f'double({n}) AS {n}' for n in inputs)}), NULL)"))
-        .withColumn("roots", F.expr(f"array_compact(array({', '.join(roots)}))"))
-    )
+def _with_model(positions: DataFrame, settings: DataFrame) -> DataFrame:
+    """The open positions with their `MODEL`. `settings` is one block's list of markets, and so safe to broadcast."""
+    parameters = settings.drop("market_key").columns
+    markets = settings.selectExpr("market_key", *(f"double({name}) AS {name}" for name in parameters))
+    inputs = ["size", *POSITION_INPUTS, *parameters]
+    usable = F.expr(" AND ".join([*(f"{name} IS NOT NULL" for name in inputs), "skew_scale != 0"]))
+    model = F.struct(*(F.expr(f"double({name}) AS {name}") for name in inputs))
+    joined = positions.where("size != 0").join(F.broadcast(markets), "market_key", "left")
+    return joined.withColumn(MODEL, F.when(usable, model))
 
 
-def _remaining(price: str) -> str:
-    """SQL for the margin that is left at `price` after the costs of a liquidation."""
-    premium = f"m.size * m.size / m.skew_scale * {price} * m.liquidation_premium_multiplier"
-    keeper = f"least(greatest({price} * abs(m.size) * m.liquidation_fee_ratio, m.min_keeper_fee), m.max_keeper_fee)"
-    stakers = f"{price} * abs(m.size) * m.liquidation_buffer_ratio"
-    return f"(m.margin + m.accrued_funding + ({price} - m.last_price) * m.size - {premium} - {keeper} - {stakers})"
+def _remaining(price: Column) -> Column:
+    """The margin that is left at `price` after the costs of a liquidation."""
+    m = F.col(MODEL)
+    value = price * F.abs(m.size)
+    premium = m.size * m.size / m.skew_scale * price * m.liquidation_premium_multiplier
+    keeper = F.least(F.greatest(value * m.liquidation_fee_ratio, m.min_keeper_fee), m.max_keeper_fee)
+    stakers = value * m.liquidation_buffer_ratio
+    return m.margin + m.accrued_funding + (price - m.last_price) * m.size - premium - keeper - stakers
 
 
-def _deciding_grid_prices() -> Column:
-    """The grid's two ends and its prices around each root. Every run of liquidating prices begins and ends at one."""
-    step_of_root = f"(try_divide(root, estimate) - 1) * {STEPS_PER_ESTIMATE}"
-    on_grid = f"least(greatest(rint({step_of_root}) + offset, -{GRID_STEPS}), {GRID_STEPS})"
-    near_roots = f"flatten(transform(roots, root -> transform(array(-1, 0, 1), offset -> {on_grid})))"
-    steps = f"array_union(array(-{GRID_STEPS}D, {GRID_STEPS}D), {near_roots})"
-    return F.expr(f"transform({steps}, step -> estimate * (1 + step / {STEPS_PER_ESTIMATE}))")
+def _roots() -> list[Column]:
+    """The prices at which nothing would be left if the keeper's fee were at its floor, in between, or at its cap."""
+    m = F.col(MODEL)
+    at_zero = m.margin + m.accrued_funding - m.last_price * m.size
+    premium = m.size * m.size / m.skew_scale * m.liquidation_premium_multiplier
+    slope = m.size - premium - F.abs(m.size) * m.liquidation_buffer_ratio
+    return [
+        F.try_divide(m.min_keeper_fee - at_zero, slope),
+        F.try_divide(-at_zero, slope - F.abs(m.size) * m.liquidation_fee_ratio),
+        F.try_divide(m.max_keeper_fee - at_zero, slope),
+    ]
 
 
 def grid_liquidation_prices(positions: DataFrame, settings: DataFrame) -> DataFrame:
     """The highest grid price that liquidates a long, or the lowest that liquidates a short.
 
-    `bracketed` says that the grid holds the turning point; otherwise the price is null or just the grid's edge.
+    A run of liquidating prices can only end at an edge of the grid or next to a root, so only those steps are tried.
+    `bracketed` says that the grid holds a turning point; otherwise the price is null or just the grid's edge.
     """
+    estimate, price = F.col("estimate"), F.col("price")
+    root_steps = F.array(*(F.rint((F.try_divide(root, estimate) - 1) * STEPS_PER_ESTIMATE) for root in _roots()))
+    near_roots = (f"root_steps[{line}] + {offset}" for line in range(3) for offset in (-1, 0, 1))
     return (
-        _with_margin_model(positions, settings)
+        _with_model(positions, settings)
         .withColumn("estimate", F.col("liquidation_price").cast("double"))
-        .withColumn("candidates", _deciding_grid_prices())
-        .withColumn("liquidating", F.expr(f"filter(candidates, price -> {_remaining('price')} < 0)"))
-        .selectExpr(
-            "block",
-            "market",
-            "account",
-            "size",
-            "estimate",
-            "if(size > 0, array_max(liquidating), array_min(liquidating)) AS exact_price",
-            "array_size(liquidating) BETWEEN 1 AND array_size(candidates) - 1 AS bracketed",
+        .withColumn("root_steps", root_steps)
+        .withColumn("step", F.expr(f"explode(array(-{GRID_STEPS}, {GRID_STEPS}, {', '.join(near_roots)}))"))
+        .where(F.abs("step") <= GRID_STEPS)
+        .withColumn("price", estimate * (1 + F.col("step") / STEPS_PER_ESTIMATE))
+        .withColumn("liquidating", F.when(_remaining(price) < 0, price))
+        .groupBy("block", "market", "account", "size", "estimate")
+        .agg(
+            F.expr("if(size > 0, max(liquidating), min(liquidating)) AS exact_price"),
+            F.expr("count(liquidating) > 0 AND count(liquidating) < count(*) AS bracketed"),
         )
     )
 
 
 def liquidation_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the contract's estimate of every position's liquidation price to 0.01%, within 5% either way."""
-    positions = read_position_details(spark, data_dir, *POSITION_INPUTS, "liquidation_price")
+    inputs = POSITION_INPUTS | {"liquidation_price": AMOUNT_AS_DOUBLE}
+    positions = read_position_details(spark, data_dir, "market_key", "size", **inputs)
     return grid_liquidation_prices(positions, latest_market_settings(CHAIN_BLOCKS.raw(spark, data_dir)))
 
 
@@ -95,18 +95,22 @@ def solve_liquidation_prices(positions: DataFrame, settings: DataFrame) -> DataF
 
     One of the three roots then lies on its own stretch of the curve: the one at which least of the margin is left.
     """
-    in_reach = "transform(roots, root -> least(greatest(root, least(0D, far_price)), greatest(0D, far_price)))"
-    misses = f"transform({in_reach}, price -> struct(abs({_remaining('price')}) AS miss, price AS price))"
+    zero, far = F.lit(0.0), F.col(MODEL).last_price * PRICE_REACH
+
+    def with_miss(root: Column) -> Column:
+        price = F.least(F.greatest(root, F.least(zero, far)), F.greatest(zero, far))
+        return F.struct(F.abs(_remaining(price)).alias("miss"), price.alias("price"))
+
+    best_root = F.array_min(F.transform(F.array(*_roots()), with_miss)).price
     return (
-        _with_margin_model(positions, settings)
-        .withColumn("far_price", F.col("m.last_price") * PRICE_REACH)
-        .withColumn("solved", F.expr(f"coalesce(({_remaining('0D')} < 0) != ({_remaining('far_price')} < 0), false)"))
-        .withColumn("solved_price", F.expr(f"if(solved, array_min({misses}).price, NULL)"))
+        _with_model(positions, settings)
+        .withColumn("solved", F.coalesce((_remaining(zero) < 0) != (_remaining(far) < 0), F.lit(False)))
+        .withColumn("solved_price", F.when(F.col("solved"), best_root))
         .select("market", "account", "size", "solved", "solved_price")
     )
 
 
 def liquidation_price_solved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current position's true liquidation price, however far it lies from the contract's estimate."""
-    positions = read_position_details(spark, data_dir, *POSITION_INPUTS, latest_only=True)
+    positions = read_position_details(spark, data_dir, "market_key", "size", latest_only=True, **POSITION_INPUTS)
     return solve_liquidation_prices(positions, latest_market_settings(CHAIN_BLOCKS.raw(spark, data_dir)))

@@ -18,10 +18,10 @@ from perplake.functions.periods import DAY, floor_to
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.files import SharedPath
 
+# The lowest and highest value of a range, both included; None leaves that end open.
 Bounds = tuple[int | None, int | None]
 UNBOUNDED: Bounds = (None, None)
 NOWHERE: Bounds = (2**63, None)
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def bounds_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Bounds:
@@ -116,33 +116,24 @@ class StoredTable:
         return self.read_last_written()
 
     def merge(
-        self, changes: DataFrame, combine: Combine, *, covering: Bounds = UNBOUNDED, batch: int | None = None
-    ) -> None:
-        """Replace the files that hold a key of `changes` by `combine(all their rows, changes)`.
-
-        `covering` promises where such keys can lie, which spares the other files a lookup. `changes` is read twice.
-        """
-        self._rewrite(changes, self.key, combine, covering, batch)
-
-    def merge_groups(
         self,
         changes: DataFrame,
-        group: Sequence[str],
-        fold: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
+        on: Sequence[str] = (),
         covering: Bounds = UNBOUNDED,
         batch: int | None = None,
-    ) -> DataFrame:
-        """Replace each `group` that has `changes` by `fold` of those and its stored rows, and return the new groups."""
-        group = list(group)
-        changed = changes.select(*group).distinct()
-
-        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            folded = fold(stored.join(changed, group, "left_semi").unionByName(rows, allowMissingColumns=True))
-            return stored.join(changed, group, "left_anti").unionByName(folded)
+    ) -> None:
+        """Replace the files that hold a key of `changes` by `combine(all their rows, changes)`.
 
-        self._rewrite(changes, group, combine, covering, batch)
-        return self.read_last_written().join(changed, group, "left_semi")
+        With `on`, only that part of the key is matched, so that `combine` sees the changed groups whole. `covering`
+        promises where matching rows can lie, which spares the other files a lookup. `changes` is read twice.
+        """
+        if self.has_applied(batch):
+            return
+        touched = self._files_holding(changes, list(on or self.key), covering)
+        untouched = [file for file in self.version.files if file not in touched]
+        self._commit(self._grouped_by_day(combine(self._read(list(touched)), changes)), untouched, batch)
 
     def upsert(
         self, rows: DataFrame, *, newest_by: Sequence[str] = (), covering: Bounds = UNBOUNDED, batch: int | None = None
@@ -157,30 +148,24 @@ class StoredTable:
         self.merge(rows, combine, covering=covering, batch=batch)
 
     def compact(self) -> None:
-        """Rewrite the table into few well-clustered files, after many small changes."""
+        """Rewrite the table into few well-clustered files. A stream's table allows it only between whole batches."""
         self.replace(self.read())
 
-    def _rewrite(
-        self, changes: DataFrame, on: list[str], combine: Combine, covering: Bounds, batch: int | None
-    ) -> None:
-        if not self.has_applied(batch):
-            touched = self._files_holding(changes, on, covering)
-            untouched = [file for file in self.version.files if file not in touched]
-            self._commit(self._grouped_by_day(combine(self._read(list(touched)), changes)), untouched, batch)
-
     def _read(self, files: Sequence[DataFile]) -> DataFrame:
         if not files:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f.folder}/{f.name}" for f in files))
 
-    def _files_holding(self, rows: DataFrame, key: list[str], covering: Bounds) -> set[DataFile]:
+    def _files_holding(self, changes: DataFrame, on: list[str], covering: Bounds) -> set[DataFile]:
         candidates = [file for file in self.version.files if file.overlaps(covering)]
         if not candidates:
             return set()
-        wanted = rows.select(*key).distinct()
-        located = self._read(candidates).select(*key, "_metadata.file_name").join(wanted, key, "left_semi")
-        names = {row.file_name for row in located.select("file_name").distinct().collect()}
+        located = self._read(candidates).select(*on, "_metadata.file_name")
+        if on != self.key:
+            located = located.distinct()
+        holding = located.join(changes.select(*on).distinct(), on, "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in holding.collect()}
         return {file for file in candidates if file.name in names}
 
     def _grouped_by_day(self, rows: DataFrame) -> DataFrame:

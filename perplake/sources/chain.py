@@ -70,10 +70,12 @@ def latest_globals(blocks: DataFrame) -> DataFrame:
     return _latest(blocks, "globals IS NOT NULL", "globals").selectExpr(*_decoders("globals.", GLOBAL_FIELDS).values())
 
 
-def read_position_details(spark: SparkSession, data_dir: str, *fields: str, latest_only: bool = False) -> DataFrame:
+def read_position_details(
+    spark: SparkSession, data_dir: str, *fields: str, latest_only: bool = False, **read_as: Encoding
+) -> DataFrame:
     """The market contracts' answers, one per block, market and holder; `fields` may name those nested in `pos`."""
     raw = POSITION_DETAILS.raw(spark, data_dir)
     if latest_only:
         raw = raw.where(F.col("block") == head_block(raw))
-    wanted = {name: _POSITION[name] for name in (*POSITION_DETAILS.key, *fields)}
+    wanted = {name: _POSITION[name] for name in (*POSITION_DETAILS.key, *fields)} | read_as
     return decode_once(raw.select("*", "pos.*"), wanted).distinct()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.amounts import net, total, totals
+from perplake.functions.amounts import net, totals
 from perplake.functions.trading import NOTIONAL_INPUTS, notional, volume_tier
+from perplake.operators.joins import salted_lookup, stack
 from perplake.operators.running import running
 from perplake.plans.accounts.portfolio import TRADE_COLUMNS, TRANSFER_COLUMNS, margin_events
 from perplake.plans.competitions.quests import QUEST_MIN_VOLUME, QUEST_START_BLOCK
@@ -33,29 +34,32 @@ class Portfolio(TableJob):
         return self.table("moves", f"account string, asset string, ts bigint, {figures}", [*HOLDING, "ts"], "ts")
 
     def apply(self, batch: int, trades: DataFrame, transfers: DataFrame) -> None:
-        seconds = (
-            self.first_sightings(margin_events(trades, transfers), batch, ["kind", "id"])
-            .groupBy(*HOLDING, "ts")
-            .agg(
-                F.expr("max(id) FILTER (WHERE kind = 'trade') AS trade_id"),
-                F.expr("max_by(amount, id) FILTER (WHERE kind = 'trade') AS margin"),
-                F.expr("sum(amount) FILTER (WHERE kind = 'transfer') AS added"),
-                F.count("*").alias("events"),
-            )
+        events = self.first_sightings(margin_events(trades, transfers), batch, ["kind", "id"])
+        arrived = events.selectExpr(
+            *HOLDING,
+            "ts",
+            "if(kind = 'trade', id, NULL) AS trade_id",
+            "if(kind = 'trade', amount, NULL) AS margin",
+            "if(kind = 'transfer', amount, NULL) AS added",
+            "1 AS events",
         )
-        moves = self.moves().merge_groups(seconds, HOLDING, self._since_last_trade, batch=batch)
-        balances = moves.groupBy(*HOLDING).agg(
+        moves = self.moves()
+        moves.merge(arrived, self._since_last_trade, on=HOLDING, batch=batch)
+        rewritten = moves.read_last_written()
+        balances = rewritten.groupBy(*HOLDING).agg(
             net("coalesce(sum(margin), 0)", "coalesce(sum(added), 0)").alias("balance"),
             *totals("events"),
             F.max("ts").alias("last_ts"),
         )
-        self.balances().upsert(balances, batch=batch)
+        # The rewritten files hold all rows of the changed holdings, but perhaps only some of the others'.
+        self.balances().upsert(balances.join(events.select(*HOLDING).distinct(), HOLDING, "left_semi"), batch=batch)
 
     @staticmethod
-    def _since_last_trade(moves: DataFrame) -> DataFrame:
+    def _since_last_trade(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        moves = stored.unionByName(arrived)
         last_trades = moves.where("trade_id IS NOT NULL").groupBy(*HOLDING).agg(F.max("ts").alias("traded_ts"))
         return (
-            moves.join(last_trades, HOLDING, "left")
+            salted_lookup(moves, last_trades, HOLDING, spread_by=["ts", "trade_id", "added"])
             .withColumns({"counts": F.expr("coalesce(ts >= traded_ts, true)"), "ts": F.greatest("ts", "traded_ts")})
             .groupBy(*HOLDING, "ts")
             .agg(
@@ -105,31 +109,32 @@ class QuestProgress(TableJob):
             trades = trades.where(F.col("ts") > self.start_ts)
         # Credit towards the goal is a decimal, whose sum does not depend on the order of arrival as a double's does.
         credit = F.least(F.coalesce(notional(), F.lit(0.0)), F.lit(self.min_volume)).cast("decimal(38,12)")
-        traded = (
-            self.first_sightings(trades.where("account IS NOT NULL"), batch)
-            .groupBy("account", "ts")
-            .agg(F.count("*").alias("trades"), total(notional()).alias("volume"), F.sum(credit).alias("credit"))
-        )
+        fresh = self.first_sightings(trades.where("account IS NOT NULL"), batch)
+        seconds = self.seconds()
+        arrived = fresh.withColumns({"trades": F.lit(1), "volume": notional(), "credit": credit})
+        seconds.merge(arrived, self._fold_after_goal, on=["account"], batch=batch)
+        # The rewritten files hold all rows of the changed accounts, but perhaps only some of the others'.
         accounts = (
-            self.seconds()
-            .merge_groups(traded, ["account"], self._fold_after_goal, batch=batch)
+            seconds.read_last_written()
             .groupBy("account")
             .agg(
                 *totals("trades", "volume"),
                 F.expr("min(ts) FILTER (WHERE qualifies) AS eligible_ts"),
                 F.max("ts").alias("last_ts"),
             )
+            .join(fresh.select("account").distinct(), "account", "left_semi")
         )
         self.progress().upsert(accounts.withColumn("tier", volume_tier("volume")), batch=batch)
 
-    def _fold_after_goal(self, rows: DataFrame) -> DataFrame:
-        figures = totals("trades", "volume", "credit")
-        seconds = running(rows.groupBy("account", "ts").agg(*figures), ["account"], sums={"reached": "credit"})
-        still_short = F.col("reached") - F.col("credit") < self.min_volume
+    def _fold_after_goal(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        figures = [*totals("trades", "volume", "credit"), F.bool_or("qualifies").alias("qualifies")]
+        seconds = stack([stored, arrived]).groupBy("account", "ts").agg(*figures)
+        was_short = F.col("reached") - F.col("credit") < self.min_volume
         return (
-            seconds.groupBy("account", F.when(still_short, F.col("ts")).alias("kept_ts"))
-            .agg(F.max("ts").alias("ts"), *figures, F.bool_or(F.col("reached") >= self.min_volume).alias("qualifies"))
-            .drop("kept_ts")
+            running(seconds, ["account"], sums={"reached": "credit"})
+            .withColumn("qualifies", F.col("qualifies") | (F.col("reached") >= self.min_volume))
+            .groupBy("account", F.when(was_short, F.col("ts")).alias("kept_ts"))
+            .agg(F.max("ts").alias("ts"), *figures)
         )
 
     def result(self) -> DataFrame:

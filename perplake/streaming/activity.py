@@ -104,11 +104,11 @@ class TradingSessions(TableJob):
         figures = (F.count("*").alias("trades"), F.collect_set("asset").alias("assets"), *totals("fees_paid"))
         spans = activity_spans(trades, ["account"], self.gap_seconds, *figures).drop("slot")
         earliest_end, _ = bounds_of(trades, "ts", before=self.gap_seconds)
-        self.sessions().merge_groups(spans, ["account"], self._join_up, covering=(earliest_end, None), batch=batch)
+        self.sessions().merge(spans, self._join_up, on=["account"], covering=(earliest_end, None), batch=batch)
 
-    def _join_up(self, spans: DataFrame) -> DataFrame:
+    def _join_up(self, sessions: DataFrame, spans: DataFrame) -> DataFrame:
         return (
-            with_session_start(spans, ["account"], self.gap_seconds)
+            with_session_start(sessions.unionByName(spans), ["account"], self.gap_seconds)
             .groupBy("account", F.col("session_start").alias("start_ts"))
             .agg(
                 F.max("end_ts").alias("end_ts"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from perplake.functions.periods import DAY, WEEK
 from perplake.operators.components import connected_components
 from perplake.operators.distinct import daily_distinct_accounts
-from perplake.operators.joins import band_join, join_null_safe, nearest_join, owned_by, resolve_owner
+from perplake.operators.joins import band_join, join_null_safe, nearest_join, owned_by, resolve_owner, salted_lookup
 from perplake.operators.ranking import exact_median, with_dense_rank
 from perplake.operators.reshape import last_rows, pivot_assets, unpivot_assets
 from perplake.operators.running import as_of_join, balance_changes, running
@@ -221,3 +221,14 @@ def test_pivot_and_unpivot_keep_awkward_names_and_empty_cells(spark):
 
 def test_last_rows_come_in_ascending_order(spark):
     assert [row.id for row in last_rows(spark.range(10), "id", 3).collect()] == [7, 8, 9]
+
+
+def test_a_salted_lookup_is_a_left_join(spark, dice):
+    rows = [(dice.choice([skewed_key(dice), "a", None]), number) for number in range(200)]
+    lookup = {"a": 1, "b": 2, "unused": 3}
+    joined = salted_lookup(
+        frame(spark, "key string, number int", rows), frame(
+            spark, "key string, value int", lookup.items()
+        ), ["key"], ["number"]
+    )
+    assert rows_of(joined, "number", "key", "value") == [(number, key, lookup.get(key)) for key, number in rows]
