@@ -11,16 +11,21 @@ logger = logging.getLogger(__name__)
 
 # No result depends on these: the jobs also run in a session built elsewhere.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams run the same plans in every batch, and the JVM leaves methods of over 8000 bytes uncompiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Only addresses are lower-cased, which is not worth the seconds that ICU's tables take to load on each executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # The jobs run unattended, so what serves only the web page or an interactive shell is off.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
