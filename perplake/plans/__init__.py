@@ -1,6 +1,6 @@
 """The analyses.
 
-Each comes in two parts. A transformation takes typed DataFrames with one row per key, whether from the raw feeds or
+Most come in two parts. A transformation takes typed DataFrames with one row per key, whether from the raw feeds or
 from stored tables, and returns a plan. A job takes `(spark, data_dir)`, reads just the columns that the
 transformation needs, and writes any reports to `output_dir`, by default a new folder in the shared working storage.
 """

@@ -6,7 +6,9 @@ leaves the previous list in force, and readers of that list are undisturbed beca
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -23,6 +25,9 @@ Bounds = tuple[int | None, int | None]
 UNBOUNDED: Bounds = (None, None)
 NOWHERE: Bounds = (2**63, None)
 
+SMALL_CHANGE_ROWS = 1_000_000
+MAX_SMALL_CHANGES = 30
+
 
 def bounds_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Bounds:
     """The range of a column, widened at either end."""
@@ -71,7 +76,15 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.cluster_by = cluster_by
-        self.version = self._load_version()
+        latest = SharedPath(spark, f"{path}/versions/[0-9]*.json").last_match()
+        self.version = self._load(int(latest.removesuffix(".json"))) if latest else Version()
+
+    def reopened(self) -> "StoredTable":
+        """The table as it stands now, found without listing all the versions that a long-running stream leaves."""
+        table = copy(self)
+        while table._listing(table.version.number + 1).exists():
+            table.version = table._load(table.version.number + 1)
+        return table
 
     @property
     def row_count(self) -> int:
@@ -147,10 +160,6 @@ class StoredTable:
 
         self.merge(rows, combine, covering=covering, batch=batch)
 
-    def compact(self) -> None:
-        """Rewrite the table into few well-clustered files. A stream's table allows it only between whole batches."""
-        self.replace(self.read())
-
     def _read(self, files: Sequence[DataFile]) -> DataFrame:
         if not files:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
@@ -193,21 +202,34 @@ class StoredTable:
     ) -> None:
         if self.has_applied(batch):
             return
-        number = self.version.number + 1
-        folder = f"data-{number}-{uuid4().hex}"
+        folder = self._new_folder()
         written = self._write(rows, folder)
         if check:
             check(self._read(written))
-        self._publish(Version(number, (*kept, *written), folder, self.version.batch if batch is None else batch))
+        files = (*self._compacted(kept), *written)
+        self._publish(Version(self.version.number + 1, files, folder, self.version.batch if batch is None else batch))
+
+    def _compacted(self, files: Sequence[DataFile]) -> Sequence[DataFile]:
+        """The same rows, with the files of small changes rewritten together once there are many of them."""
+        sizes = Counter()
+        for file in files:
+            sizes[file.folder] += file.rows
+        small = {folder for folder, rows in sizes.items() if rows < SMALL_CHANGE_ROWS}
+        if len(small) <= MAX_SMALL_CHANGES:
+            return files
+        rows = self._grouped_by_day(self._read([file for file in files if file.folder in small]))
+        return [*(file for file in files if file.folder not in small), *self._write(rows, self._new_folder())]
+
+    def _new_folder(self) -> str:
+        return f"data-{self.version.number + 1}-{uuid4().hex}"
+
+    def _listing(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/versions/{number:012d}.json")
 
     def _publish(self, version: Version) -> None:
-        listing = SharedPath(self.spark, f"{self.path}/versions/{version.number:012d}.json")
-        listing.write_text(json.dumps(asdict(version)))
+        self._listing(version.number).write_text(json.dumps(asdict(version)))
         self.version = version
 
-    def _load_version(self) -> Version:
-        name = SharedPath(self.spark, f"{self.path}/versions/[0-9]*.json").last_match()
-        if name is None:
-            return Version()
-        fields = json.loads(SharedPath(self.spark, f"{self.path}/versions/{name}").read_text())
+    def _load(self, number: int) -> Version:
+        fields = json.loads(self._listing(number).read_text())
         return Version(**{**fields, "files": tuple(DataFile(**file) for file in fields["files"])})

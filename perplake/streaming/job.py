@@ -37,6 +37,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, StoredTable] = {}
 
     @abstractmethod
     def writer(self, *raw: DataFrame) -> DataStreamWriter:
@@ -57,7 +58,10 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
         """One of the job's tables, as it stands now."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
+        known = self._tables.get(name)
+        table = known.reopened() if known else StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
+        self._tables[name] = table
+        return table
 
 
 class WatermarkedJob(StreamJob):

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import DAY
+from perplake.sinks import stored_table
 from perplake.sinks.reports import publish_json_array, write_csv, write_json_records
 from perplake.sinks.stored_table import StoredTable
 from tests.builders import frame, read_csv_report, read_json_report, rows_of
@@ -56,8 +57,15 @@ def test_an_upsert_rewrites_only_files_with_its_keys_and_may_move_a_row(open_tab
     assert cold_files < set(stored.inputFiles())
     assert not cold_files & set(table.read(covering=(DAY, None)).inputFiles())
 
-    table.compact()
-    assert (rows_of(table.read()), len(table.read().inputFiles())) == (rows_of(stored), 1)
+
+def test_many_small_changes_are_compacted_without_disturbing_a_replay(open_table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SMALL_CHANGES", 2)
+    stale = open_table()
+    for batch in (0, 1, 2, 3, 3):
+        assert rows_of(open_table().append_new(rows((str(batch), batch, 0)), batch=batch), "ts") == [(batch,)]
+    stored = stale.reopened().read()
+    assert (rows_of(stored, "ts"), len(stored.inputFiles())) == ([(0,), (1,), (2,), (3,)], 2)
+    assert stale.row_count == 0
 
 
 def test_an_older_row_does_not_replace_a_newer(open_table, rows):
