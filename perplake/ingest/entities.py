@@ -35,6 +35,11 @@ class Entity:
         unstored = [name for name in (*self.feed.key, self.cursor) if name and name not in self.columns]
         if unstored:
             raise ValueError(f"{self.table}: the key and cursor must be stored, but {', '.join(unstored)} is not")
+        if self.cursor and not self._is_whole_number(self.cursor):
+            raise ValueError(f"{self.table}: the cursor must be a whole number, such as epoch seconds or a block")
+
+    def _is_whole_number(self, column: str) -> bool:
+        return column in self.columns and self.encodings[column].value_type == "bigint"
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> "Entity":
@@ -53,7 +58,7 @@ class Entity:
     def open(self, spark: SparkSession, warehouse: str) -> StoredTable:
         """The entity's table in `warehouse`, as it stands now."""
         schema = ", ".join([typed_schema(self.encodings), *map(" ".join, AUDIT_COLUMNS.items())])
-        cluster_by = self.cursor or ("ts" if "ts" in self.columns else None)
+        cluster_by = self.cursor or ("ts" if self._is_whole_number("ts") else None)
         return StoredTable(spark, f"{warehouse}/{self.table}", schema, self.feed.key, cluster_by)
 
 

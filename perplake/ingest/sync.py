@@ -105,7 +105,8 @@ def _refresh(
     if cursor is None:
         table.replace(_stamped(typed_rows(entity, raw), "refresh", run), check=report.inspect)
         return
-    updates = materialize(_stamped(typed_rows(entity, raw.where(F.col(entity.cursor) >= cursor)), "refresh", run))
+    recent = raw.where(entity.encodings[entity.cursor].decode(f"`{entity.cursor}`") >= cursor)
+    updates = materialize(_stamped(typed_rows(entity, recent), "refresh", run))
     report.inspect(updates)
     if not report.rows_written:
         return

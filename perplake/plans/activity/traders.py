@@ -19,6 +19,17 @@ def _leaves_window(days: int) -> Column:
     return F.expr(f"count_if(coalesce(days_until >= {days}, true)) AS leaving_{days}")
 
 
+def _with_quiet_days(counts: DataFrame) -> DataFrame:
+    """Daily counts with a row of zeros for every `day` that is missing between them."""
+    figures = counts.drop("day").columns
+    until_next = F.sequence("day", F.coalesce(F.lead("day").over(Window.orderBy("day")) - 1, "day"))
+    return (
+        counts.withColumn("days", until_next)
+        .select(F.posexplode("days").alias("days_later", "day"), *figures)
+        .selectExpr("day", *(f"if(days_later = 0, {name}, 0) AS {name}" for name in figures))
+    )
+
+
 def count_rolling_active(trades: DataFrame) -> DataFrame:
     """Exact distinct accounts in trailing windows, without copying an account into each window that it falls in.
 
@@ -26,7 +37,8 @@ def count_rolling_active(trades: DataFrame) -> DataFrame:
     trade that such a pause follows. The count on a day is all entries so far minus all departures.
     """
     own_days = Window.partitionBy("account").orderBy("day")
-    pauses = active_days(trades).select("account", utc_day("ts").alias("day")).withColumns(
+    visits = active_days(trades).select("account", utc_day("ts").alias("day"))
+    pauses = visits.withColumns(
         {
             "days_since": F.datediff("day", F.lag("day").over(own_days)),
             "days_until": F.datediff(F.lead("day").over(own_days), "day"),
@@ -39,18 +51,12 @@ def count_rolling_active(trades: DataFrame) -> DataFrame:
     )
 
     calendar = Window.orderBy("day")
-    until_next = F.sequence("day", F.coalesce(F.lead("day").over(calendar) - 1, "day"))
-    every_day = (
-        moves.withColumn("quiet_days", until_next)
-        .select(F.posexplode("quiet_days").alias("offset", "day"), *moves.columns[1:])
-        .selectExpr("day", *(f"if(offset = 0, {name}, 0) AS {name}" for name in moves.columns[1:]))
-    )
 
     def active(days: int) -> Column:
         left = F.sum(f"leaving_{days}").over(calendar.rowsBetween(Window.unboundedPreceding, -days))
         return (F.sum(f"entering_{days}").over(calendar) - F.coalesce(left, F.lit(0))).alias(f"active_{days}d")
 
-    counts = every_day.select("day", *map(active, ACTIVE_WINDOWS), "new_traders")
+    counts = _with_quiet_days(moves).select("day", *map(active, ACTIVE_WINDOWS), "new_traders")
     return counts.withColumn("stickiness", ratio("active_1d", "active_30d"))
 
 

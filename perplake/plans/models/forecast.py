@@ -21,15 +21,16 @@ MIN_TRAINING_DAYS = 30
 
 def market_days(trades: DataFrame) -> DataFrame:
     """Each market's `volume` on every day from its first trade on, but for the latest, which is still incomplete."""
-    traded = (
+    traded = materialize(
         trades.where("asset IS NOT NULL")
         .groupBy("asset", utc_day("ts").alias("traded_on"))
         .agg(total(notional()).alias("volume"))
-        .withColumn("last_day", F.max("traded_on").over(Window.partitionBy()))
-        .withColumn("next_day", F.lead("traded_on").over(Window.partitionBy("asset").orderBy("traded_on")))
     )
+    next_day = F.lead("traded_on").over(Window.partitionBy("asset").orderBy("traded_on"))
     return (
-        traded.where("traded_on < last_day")
+        traded.withColumn("next_day", next_day)
+        .withColumn("last_day", traded.agg(F.max("traded_on")).scalar())
+        .where("traded_on < last_day")
         .selectExpr("*", "explode(sequence(traded_on, coalesce(next_day, last_day) - 1)) AS day")
         .selectExpr("asset", "day", "if(day = traded_on, volume, 0) AS volume")
     )

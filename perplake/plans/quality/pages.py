@@ -18,7 +18,8 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     elements = (
         pages.select("entity", parse_body("map<string, variant>").alias("page"))
         .selectExpr("entity", f"try_variant_get({listing}, '$', 'array<struct<id string>>') AS items")
-        .selectExpr("entity", "array_size(items) AS length", "posexplode_outer(items) AS (place, item)")
+        .withColumn("length", F.array_size("items"))
+        .selectExpr("entity", "length", "posexplode_outer(items) AS (place, item)")
     )
     counts = {
         "pages": "coalesce(place, 0) = 0",

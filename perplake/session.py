@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A landed page can be several hundred kilobytes, and a batch of rows must fit a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams run the same plans in every batch, and the JVM leaves methods of over 8000 bytes uncompiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -56,6 +56,7 @@ class Portfolio(TableJob):
 
     @staticmethod
     def _since_last_trade(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """One row per holding and second, with the seconds before the last trade reduced to their event count."""
         moves = stored.unionByName(arrived)
         last_trades = moves.where("trade_id IS NOT NULL").groupBy(*HOLDING).agg(F.max("ts").alias("traded_ts"))
         return (
@@ -127,6 +128,7 @@ class QuestProgress(TableJob):
         self.progress().upsert(accounts.withColumn("tier", volume_tier("volume")), batch=batch)
 
     def _fold_after_goal(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """One row per account and second, with the seconds after the goal summed up. A row never ceases to qualify."""
         figures = [*totals("trades", "volume", "credit"), F.bool_or("qualifies").alias("qualifies")]
         seconds = stack([stored, arrived]).groupBy("account", "ts").agg(*figures)
         was_short = F.col("reached") - F.col("credit") < self.min_volume

@@ -118,11 +118,20 @@ def test_an_entity_can_come_from_a_configuration(sync, stored):
     assert stored(entity, *entity.columns) == [("a", 1, 2)]
 
 
+def test_a_cursor_may_be_landed_as_text(sync, stored):
+    types = {"id": "string", "size": "integer_text"}
+    entity = Entity.from_config(CONFIG | {"cursor": "size", "columns": list(types), "types": types})
+    sync(entity, [event("a", 0, size="9")])
+    sync(entity, [event("behind", 0, size="8"), event("b", 0, size="10"), event("bad", 0, size="soon")])
+    assert stored(entity, "id", "size") == [("a", 9), ("b", 10)]
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
         ({"columns": ["id", "ts", "price"]}, "no type for price"),
         ({"columns": ["id"]}, "must be stored"),
+        ({"cursor": "fees_paid"}, "whole number"),
         ({"types": {"id": "text"}}, "unknown types"),
     ],
 )
