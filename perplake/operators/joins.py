@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from perplake.functions.periods import floor_to
 
 SALTS = 1_024
+MAX_BROADCAST_BYTES = 128 * 2**20
+ROW_OVERHEAD_BYTES = 64
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +18,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure `rows`, and have a join broadcast them if they fit; otherwise it shuffles as usual.
+
+    Adaptive execution reaches the same decision, but only after it has begun to shuffle the other side.
+    """
+    size = F.sum(F.octet_length(F.concat_ws("", *rows.columns)) + ROW_OVERHEAD_BYTES)
+    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= max_bytes else rows
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a `lookup` that has one row per key to `rows` in which one key may dominate.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perplake.functions.periods import DAY, floor_to
+from perplake.operators.joins import broadcast_if_small
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.files import SharedPath
 
@@ -25,8 +26,11 @@ Bounds = tuple[int | None, int | None]
 UNBOUNDED: Bounds = (None, None)
 NOWHERE: Bounds = (2**63, None)
 
+# The files of changes below this size are compacted once there are more than this many such changes.
 SMALL_CHANGE_ROWS = 1_000_000
 MAX_SMALL_CHANGES = 30
+# From this many rows on, not shuffling them for a key lookup is worth a job that measures the keys.
+LARGE_LOOKUP_ROWS = 5_000_000
 
 
 def bounds_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Bounds:
@@ -173,7 +177,10 @@ class StoredTable:
         located = self._read(candidates).select(*on, "_metadata.file_name")
         if on != self.key:
             located = located.distinct()
-        holding = located.join(changes.select(*on).distinct(), on, "left_semi").select("file_name").distinct()
+        keys = changes.select(*on).distinct()
+        if sum(file.rows for file in candidates) >= LARGE_LOOKUP_ROWS:
+            keys = broadcast_if_small(keys)
+        holding = located.join(keys, on, "left_semi").select("file_name").distinct()
         names = {row.file_name for row in holding.collect()}
         return {file for file in candidates if file.name in names}
 

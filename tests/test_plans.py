@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perplake.operators.joins import broadcast_if_small
 from perplake.operators.versions import snapshots_at
 from perplake.plans.accounts.adhoc import query_feeds
 from perplake.plans.activity.fees import top_traders_per_market
@@ -51,3 +52,11 @@ def test_row_picks_and_top_lists_are_cut_before_the_shuffle(spark, sample_dir, p
     ]
     for rows in picks:
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(rows))
+
+
+def test_only_what_measures_small_is_broadcast(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, keys = session.range(1_000), session.range(10)
+    assert "BroadcastHashJoin" in plan_of(table.join(broadcast_if_small(keys), "id", "left_semi"))
+    assert "BroadcastHashJoin" not in plan_of(table.join(broadcast_if_small(keys, max_bytes=100), "id", "left_semi"))

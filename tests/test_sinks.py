@@ -46,7 +46,9 @@ def test_a_failed_write_keeps_the_old_rows(open_table, rows):
     assert rows_of(open_table().read()) == [("a", 1, 1)]
 
 
-def test_an_upsert_rewrites_only_files_with_its_keys_and_may_move_a_row(open_table, rows):
+@pytest.mark.parametrize("large_from", [0, stored_table.LARGE_LOOKUP_ROWS])
+def test_an_upsert_rewrites_only_files_with_its_keys_and_may_move_a_row(open_table, rows, monkeypatch, large_from):
+    monkeypatch.setattr(stored_table, "LARGE_LOOKUP_ROWS", large_from)
     table = open_table()
     table.append(rows(("old", 0, 0)))
     cold_files = set(table.read().inputFiles())
