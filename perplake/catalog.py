@@ -7,17 +7,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import perplake
 from perplake.streaming.job import StreamJob
 
 BATCH_MODULES = ("perplake.ingest", "perplake.plans", "perplake.sources.call_results")
 
 
-def _public_members(*prefixes: str) -> Iterator[tuple[str, object]]:
-    for found in pkgutil.walk_packages(perplake.__path__, "perplake."):
-        if found.name.startswith(prefixes):
-            for name, member in vars(import_module(found.name)).items():
-                if not name.startswith("_") and getattr(member, "__module__", None) == found.name:
+def _public_members(*roots: str) -> Iterator[tuple[str, object]]:
+    for root in roots:
+        below = pkgutil.walk_packages(getattr(import_module(root), "__path__", []), f"{root}.")
+        for module in (root, *(found.name for found in below)):
+            for name, member in vars(import_module(module)).items():
+                if not name.startswith("_") and getattr(member, "__module__", None) == module:
                     yield name, member
 
 

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perplake.operators.joins import salted_lookup
+from perplake.operators.joins import stored_lookup
 from perplake.workspace import run_folder
 
 
@@ -33,7 +33,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain when every node is replaced by its leader."""
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+        edges = stored_lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], spread_by=["a", "b"])
     apart = edges.where("a_leader != b_leader")
     return apart.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b").distinct()
 
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     Every pass merges each node into a leader and shrinks the graph by a constant factor, so even a long chain takes
-    logarithmically many passes. A node's neighbours are only ever aggregated, never gathered, so hubs do no harm.
+    logarithmically many passes. A node's neighbours are only ever aggregated and every lookup is salted, so neither a
+    hub nor a giant component lands in one task.
     """
     folder = run_folder(edges.sparkSession, "components")
     passes = []
@@ -55,9 +56,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
 
     labels = passes.pop()
-    for leaders in reversed(passes):
-        followed = leaders.join(labels.toDF("leader", "later_leader"), "leader", "left")
-        labels = followed.selectExpr("node", "coalesce(later_leader, leader) AS leader")
-    labels = _written(labels, f"{folder}/labels")
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return salted_lookup(labels, components, ["leader"], spread_by=["node"]).drop("leader")
+    for step, leaders in enumerate(reversed(passes)):
+        followed = stored_lookup(leaders, labels.toDF("leader", "later_leader"), ["leader"], spread_by=["node"])
+        relabelled = followed.selectExpr("node", "coalesce(later_leader, leader) AS leader")
+        labels = _written(relabelled, f"{folder}/labels-{step}")
+    sizes = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    components = _written(sizes, f"{folder}/components")
+    return stored_lookup(labels, components, ["leader"], spread_by=["node"]).drop("leader")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from perplake.functions.periods import floor_to
 
 SALTS = 1_024
 MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_LOOKUP_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
 
@@ -18,13 +20,23 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of `rows` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for width in count(1) if (name := "_" * width + stem) not in taken)
+
+
+def _fits(rows: DataFrame, max_bytes: int) -> bool:
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return (rows.agg(F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure `rows`, and have a join broadcast them if they fit; otherwise it shuffles as usual.
 
     Adaptive execution reaches the same decision, but only after it has begun to shuffle the other side.
     """
-    size = F.sum(F.octet_length(F.concat_ws("", *rows.columns)) + ROW_OVERHEAD_BYTES)
-    return F.broadcast(rows) if (rows.agg(size).first()[0] or 0) <= max_bytes else rows
+    return F.broadcast(rows) if _fits(rows, max_bytes) else rows
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -33,9 +45,20 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sprea
     A key's rows are spread over up to `SALTS` tasks by the hash of `spread_by`. Its lookup row is copied only to the
     salts that occur, so the many small keys cost little more than in a plain join.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    salt = unused_name(rows, "salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), SALTS))
+    copies = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, salt], "left").drop(salt)
+
+
+def stored_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Left-join a `lookup` that is cheap to read twice: broadcast if it measures small, or else shuffled.
+
+    Give `spread_by` if one key may dominate `rows`; the shuffle is then salted as in `salted_lookup`.
+    """
+    if _fits(lookup, MAX_LOOKUP_BYTES):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return salted_lookup(rows, lookup, keys, spread_by) if spread_by else rows.join(lookup, list(keys), "left")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -17,6 +17,11 @@ class SharedPath:
     def _hadoop(self, name: str):
         return getattr(self._context._jvm, f"org.apache.hadoop.fs.{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full URI, with the scheme and host that Spark would assume."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -52,3 +57,15 @@ class SharedPath:
         except Exception:
             self._file_system.delete(draft, False)
             raise
+
+
+class OwnFolder(SharedPath):
+    """A folder that this object makes under a new name, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, stem: str):
+        self.path = f"{parent}/{stem}-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
