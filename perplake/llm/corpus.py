@@ -1,12 +1,15 @@
 """The tables of a corpus, the identity of their rows, and working storage for the jobs on them."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.llm.texts import text_portions
 from perplake.operators.joins import stored_lookup, unused_name
 from perplake.sinks.files import OwnFolder
 from perplake.workspace import shared_folder
@@ -42,6 +45,18 @@ def constant(value: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def text_udf(function: Callable[[pa.Array], pa.Array | np.ndarray], data_type: str) -> Callable[..., Column]:
+    """A column function that passes `function` a few megabytes of whole texts at a time."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_portions(texts):
+                result = function(texts[rows])
+                yield result if isinstance(result, pa.Array) else pa.array(result)
+
+    return F.arrow_udf(apply, data_type)
+
+
 def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`: what the stored `lookup` of unique keys and their values holds for `key`, or null.
 
