@@ -64,8 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, which also holds `labels` and `benchmark`."""
     docs, stored = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stored, outdated = WorkingTable(stage(spark, docs, sf_dir), name), stored
+        stored = WorkingTable(stage(spark, docs, sf_dir), name, replaces=stored)
         docs = stored.rows
-        if outdated:
-            outdated.drop()
     return docs

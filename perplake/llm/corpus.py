@@ -79,14 +79,19 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 class WorkingTable:
-    """An intermediate result, computed once into the shared folder, where it outlives any executor."""
+    """An intermediate result, computed once into the shared folder, where it outlives any executor.
 
-    def __init__(self, rows: DataFrame, name: str, **options: str):
+    The working table that it `replaces` is dropped as soon as this one is complete.
+    """
+
+    def __init__(self, rows: DataFrame, name: str, replaces: "WorkingTable | None" = None, **options: str):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), name)
         with _shuffles_released(spark):
             rows.write.options(**options).parquet(f"{self._folder.path}/rows")
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
+        if replaces:
+            replaces.drop()
 
     def drop(self) -> None:
         self._folder.remove()

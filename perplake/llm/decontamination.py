@@ -178,10 +178,8 @@ def find_contamination(
     found, stored = documents.withColumn(column, F.array().cast(MATCHES)), None
     for number, block in enumerate(_item_blocks(benchmark, block_bytes)):
         if number:
-            stored, outdated = WorkingTable(found, "partly-searched"), stored
+            stored = WorkingTable(found, "partly-searched", replaces=stored)
             found = stored.rows
-            if outdated:
-                outdated.drop()
         search = text_udf(BenchmarkIndex(block, tolerance).search, MATCHES)
         found = found.withColumn(column, F.concat(column, search("text")))
 

@@ -53,9 +53,7 @@ def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int, passage_bytes
     taken_over = stored_lookup(held, shared.rows, ["hash"], spread_by=["document"]).where("earlier < document")
     overlaps = (F.min("holders") <= max_rare_holders) | (F.sum("size") >= passage_bytes)
     judged = taken_over.groupBy("document", "earlier").agg(overlaps.alias("overlaps"))
-    pairs = WorkingTable(judged.where("overlaps").drop("overlaps"), "overlapping-documents")
-    shared.drop()
-    return pairs
+    return WorkingTable(judged.where("overlaps").drop("overlaps"), "overlapping-documents", replaces=shared)
 
 
 def _align_partition(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

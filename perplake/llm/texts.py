@@ -100,9 +100,10 @@ class Texts(NamedTuple):
         buffers = [None, pa.py_buffer(self.bounds.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.binary(), len(self.bounds) - 1, buffers)
 
-    def cut(self, starts: np.ndarray, sizes: np.ndarray) -> "Texts":
-        """New texts made of these stretches of the data."""
-        return Texts(self.data[ranges(starts, sizes)], bounds_of(sizes))
+    def cut(self, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+        """These stretches of the data, as a column."""
+        parts = [self.data[ranges(starts[some], sizes[some])] for some in portions(sizes, BATCH_BYTES)]
+        return Texts(np.concatenate([self.data[:0], *parts]), bounds_of(sizes)).to_arrow()
 
     def words(self, in_word: np.ndarray) -> "Words":
         """The longest runs, within one text, of the bytes flagged by `in_word`."""
