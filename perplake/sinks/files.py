@@ -1,5 +1,7 @@
-"""Small single files, through the same Hadoop file systems and credentials that Spark itself uses."""
+"""Files and folders, through the same Hadoop file systems and credentials that Spark itself uses."""
 
+from collections.abc import Iterable
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,11 +39,14 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str, *, replace: bool = False) -> None:
-        """Write a hidden draft and rename it, so that readers never see half a file.
+    def write_text(self, text: str | Iterable[str], *, replace: bool = False) -> None:
+        """Write a text, or its parts as they come, to a hidden draft and rename that, so no reader sees half a file.
 
         Without `replace`, this fails if the file exists.
         """
+        self.write_bytes((part.encode() for part in ([text] if isinstance(text, str) else text)), replace=replace)
+
+    def write_bytes(self, parts: Iterable[bytes], *, replace: bool = False) -> None:
         draft = self._hadoop("Path")(self._path.getParent(), f".draft-{uuid4().hex}")
         rename = self._hadoop("Options$Rename")
         options = self._context._gateway.new_array(rename, 1)
@@ -49,7 +54,8 @@ class SharedPath:
         stream = self._file_system.create(draft, False)
         try:
             try:
-                stream.write(text.encode())
+                for part in parts:
+                    stream.write(part)
             finally:
                 stream.close()
             files = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._settings)
@@ -69,3 +75,23 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+    def take_place_of(self, uri: str) -> None:
+        """Become the folder at `uri`. What was there is kept beside it, under `_superseded`, or put back on failure."""
+        place = self._hadoop("Path")(uri)
+        if not self._file_system.exists(place):
+            self._move(self._path, place)
+            return
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        archived = self._hadoop("Path")(place.getParent(), f"_superseded/{place.getName()}-{stamp}")
+        self._file_system.mkdirs(archived.getParent())
+        self._move(place, archived)
+        try:
+            self._move(self._path, place)
+        except BaseException:
+            self._move(archived, place)
+            raise
+
+    def _move(self, source, target) -> None:
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")

@@ -1,21 +1,37 @@
 """Reports as JSON and CSV.
 
 A report that grows with the data is a folder of part files, which keep the frame's order when read in name order.
-Such a folder must not exist yet, so a run can never destroy an earlier report.
+Every report is written as a draft that takes the report's place only once it is complete, so a job can run again into
+the same place, and one that fails leaves the earlier report as it was.
 """
 
 import logging
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from perplake.sinks.files import SharedPath
+from perplake.sinks.files import OwnFolder, SharedPath
 
 logger = logging.getLogger(__name__)
 
-# Room for three centuries of three-hourly entries.
-MAX_ARRAY_RECORDS = 1_000_000
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+RECORDS_PER_WRITE = 10_000
+
+
+def publish_folder(spark: SparkSession, uri: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill an empty draft folder, and then put that in the place of the folder at `uri`."""
+    draft = OwnFolder(spark, uri.rstrip("/").rpartition("/")[0] or ".", "_draft")
+    try:
+        write(draft.path)
+        draft.take_place_of(uri)
+    except BaseException:
+        draft.remove()
+        raise
+    logger.info("wrote %s", uri)
 
 
 def write_csv(report: DataFrame, uri: str) -> None:
@@ -26,28 +42,36 @@ def write_csv(report: DataFrame, uri: str) -> None:
         for place, field in zip(places, report.schema, strict=True)
     ]
     plain = report.toDF(*places).selectExpr(*cells).toDF(*report.columns)
-    plain.write.csv(uri, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    logger.info("wrote %s", uri)
+    publish_folder(report.sparkSession, uri, partial(plain.write.csv, mode="append", **CSV_DIALECT))
+
+
+def read_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """A report from `write_csv`, with every column as text."""
+    # Empty cells are null in any case. Naming another null value keeps a quoted empty text from becoming one too.
+    return spark.read.csv(uri, multiLine=True, mode="FAILFAST", nullValue="\0", **CSV_DIALECT)
 
 
 def write_json_records(report: DataFrame, uri: str) -> None:
     """Write one JSON record per line, with nulls spelled out."""
-    report.write.json(uri, ignoreNullFields=False)
-    logger.info("wrote %s", uri)
+    publish_folder(report.sparkSession, uri, partial(report.write.json, mode="append", ignoreNullFields=False))
 
 
-def publish_json_array(report: DataFrame, uri: str, order: str, max_records: int = MAX_ARRAY_RECORDS) -> DataFrame:
-    """Publish a calendar-sized report as one JSON array, as a web page loads it, and return the published records.
+def publish_json_array(report: DataFrame, uri: str, order: str) -> DataFrame:
+    """Publish a report as one JSON array, as a web page loads it, and return the published records.
 
-    An earlier file is replaced only by a complete one. A report of over `max_records` rows is refused rather than
-    cut short; `write_json_records` takes any size.
+    The records stream into the file one partition at a time, so any size works, but only `write_json_records` is
+    parallel.
     """
-    record = F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})
-    records = [row[0] for row in report.orderBy(order).limit(max_records + 1).select(record).collect()]
-    if len(records) > max_records:
-        raise ValueError(f"{uri} would hold over {max_records} records, too many for one JSON array")
-    SharedPath(report.sparkSession, uri).write_text("[" + ",\n".join(records) + "]\n", replace=True)
-    logger.info("published %d records to %s", len(records), uri)
+    records = report.orderBy(order).select(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"}))
+
+    def parts() -> Iterator[str]:
+        yield "["
+        for number, rows in enumerate(batched(records.toLocalIterator(), RECORDS_PER_WRITE)):
+            yield ",\n" * (number > 0) + ",\n".join(row[0] for row in rows)
+        yield "]\n"
+
+    SharedPath(report.sparkSession, uri).write_text(parts(), replace=True)
+    logger.info("published %s", uri)
     return read_json_array(report.sparkSession, uri, report.schema)
 
 

@@ -1,14 +1,22 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
 from functools import cache
+from io import BytesIO
 from pathlib import Path
 from tempfile import TemporaryDirectory
 from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from perplake.sinks.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 @cache
 def _local_scratch() -> TemporaryDirectory:
@@ -41,3 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package, for tasks that run its Python code. Call it before planning such a task."""
+    package = Path(__file__).parent
+    # A package that is not a folder came as an archive from spark-submit, which has sent it to the executors too.
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    with ZipFile(archive := BytesIO(), "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    file = SharedPath(spark, f"{run_folder(spark, package.name)}.zip")
+    file.write_bytes([archive.getvalue()])
+    spark.sparkContext.addPyFile(file.uri)
+    _supplied.add(spark.sparkContext)
