@@ -87,6 +87,20 @@ def typed_schema(columns: Mapping[str, Encoding]) -> str:
     return ", ".join(f"`{name}` {encoding.value_type}" for name, encoding in columns.items())
 
 
+def nested(paths: Mapping[str, Encoding]) -> dict[str, Encoding]:
+    """The top-level columns that hold the values at these dotted paths. A parent is a struct, taken as landed."""
+    children: dict[str, dict[str, Encoding]] = {}
+    for path, encoding in paths.items():
+        name, _, rest = path.partition(".")
+        children.setdefault(name, {})[rest] = encoding
+    return {name: own.get("") or verbatim(f"struct<{raw_schema(nested(own))}>") for name, own in children.items()}
+
+
+def quoted_path(path: str) -> str:
+    """A dotted path as SQL."""
+    return ".".join(f"`{name}`" for name in path.split("."))
+
+
 def decode_columns(raw: DataFrame, columns: Mapping[str, Encoding], *extra: str) -> DataFrame:
     """The given columns, decoded under their own names, followed by any `extra` SQL expressions."""
     return raw.selectExpr(*(f"{encoding.sql(f'`{name}`')} AS `{name}`" for name, encoding in columns.items()), *extra)

@@ -7,12 +7,25 @@ overlap and correct one another, so an entity's *record* is the last element wit
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.decoding import AMOUNT, HEX, INTEGER_TEXT, PLAIN_DECIMAL, STRING, Encoding, typed_schema
+from perplake.functions.decoding import (
+    AMOUNT,
+    HEX,
+    INTEGER_TEXT,
+    PLAIN_DECIMAL,
+    STRING,
+    Encoding,
+    nested,
+    quoted_path,
+    raw_schema,
+    typed_schema,
+)
 from perplake.operators.versions import newest
+from perplake.sinks.reports import publish_folder
 from perplake.sources.feeds import FEED_PAGES
 from perplake.workspace import materialize
 
@@ -31,7 +44,7 @@ class PageEntity:
 
     @property
     def element_type(self) -> str:
-        return _struct_type({"id": STRING, **dict(self.fields.values())})
+        return f"struct<{raw_schema(nested({'id': STRING, **dict(self.fields.values())}))}>"
 
     @property
     def record_schema(self) -> str:
@@ -39,15 +52,6 @@ class PageEntity:
         return f"{typed_schema({'id': STRING, **fields})}, page_id bigint, place int"
 
 
-def _struct_type(paths: Mapping[str, Encoding]) -> str:
-    children: dict[str, dict[str, Encoding]] = {}
-    for path, encoding in paths.items():
-        name, _, rest = path.partition(".")
-        children.setdefault(name, {})[rest] = encoding
-    types = {name: below[""].raw_type if "" in below else _struct_type(below) for name, below in children.items()}
-    return f"struct<{', '.join(f'`{name}` {data_type}' for name, data_type in types.items())}>"
-
-
 _TS = {"ts": ("timestamp", INTEGER_TEXT)}
 _PROXY = {"abstract_account": ("abstractAccount", STRING)}
 
@@ -68,11 +72,14 @@ POSITION_CALLS = PageEntity("positionCalls", {"market_key": ("marketKey", HEX),
 def parse_body(body_type: str) -> Column:
     """`body` as a struct of the `content` and a `complete` flag, which is true only for complete JSON.
 
-    Spark's parser stops after the first value and would overlook anything that follows it. Inside a wrapper,
-    it reaches the flag only if the body ends exactly where its JSON does.
+    Spark's parser stops after the first value and would overlook anything that follows it. So the body is parsed
+    inside a wrapper, which must turn out to have exactly its own members. The last has a name that no page can know,
+    so a body can neither add members nor close the wrapper early.
     """
-    wrapped = F.concat(F.lit('{"content":'), F.col("body"), F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"content {body_type}, complete boolean", _STRICT_JSON)
+    seal = uuid4().hex
+    wrapped = F.concat(F.lit('{"content":'), F.col("body"), F.lit(f',"complete":true,"{seal}":0}}'))
+    intact = F.json_object_keys(wrapped) == F.lit(["content", "complete", seal])
+    return F.from_json(F.when(intact, wrapped), f"content {body_type}, complete boolean", _STRICT_JSON)
 
 
 def page_elements(pages: DataFrame, entity: PageEntity) -> DataFrame:
@@ -86,7 +93,7 @@ def page_elements(pages: DataFrame, entity: PageEntity) -> DataFrame:
         .selectExpr("page_id", "items", "items IS NULL AS broken", "if(items IS NULL, body, NULL) AS broken_body")
         .selectExpr("page_id", "broken", "broken_body", "posexplode_outer(items) AS (place, item)")
     )
-    fields = (f"{encoding.sql(f'item.{path}')} AS {name}" for name, (path, encoding) in entity.fields.items())
+    fields = (f"{kind.sql(f'item.{quoted_path(path)}')} AS `{name}`" for name, (path, kind) in entity.fields.items())
     return elements.selectExpr("item.id AS id", *fields, *RECORD_ORDER, "broken", "broken_body")
 
 
@@ -121,5 +128,6 @@ def read_page_files(spark: SparkSession, folder: str, entity: PageEntity, quaran
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
     pages = files.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS page_id", "value AS body")
     elements = materialize(page_elements(pages, entity))
-    elements.where("broken").select("page_id", "broken_body").write.parquet(quarantine_dir)
+    broken = elements.where("broken").select("page_id", "broken_body")
+    publish_folder(spark, quarantine_dir, broken.write.mode("append").parquet)
     return winning_records(elements).drop("place")
