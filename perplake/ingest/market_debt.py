@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.sinks.reports import write_csv
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.chain import head_block, market_states
 from perplake.sources.feeds import CHAIN_BLOCKS
@@ -18,7 +19,7 @@ BACKFILL_STEP = 100_000
 REFRESH_STEP = 25_000
 
 DEBT_TABLE = "market_debt"
-NAMED_FAILURES = 100
+FAILURE_REPORT = "market_debt_failed_blocks"
 
 
 def open_market_debt(spark: SparkSession, warehouse: str) -> StoredTable:
@@ -38,16 +39,16 @@ def grid_blocks(blocks: DataFrame, start: int, step: int, end: int | None = None
     return blocks.where(F.col("block").between(start, stop - 1)).join(grid, "block", "left_semi")
 
 
-def _report_failed_calls(sampled: DataFrame) -> None:
-    failed = sampled.where("markets IS NULL").select("block")
-    named = [row.block for row in failed.orderBy("block").limit(NAMED_FAILURES).collect()]
-    if named:
-        count = len(named) if len(named) < NAMED_FAILURES else failed.count()
-        logger.warning("the market call failed at %d sampled blocks, starting with %s", count, named)
+def _report_failed_calls(sampled: DataFrame, warehouse: str) -> None:
+    """List all blocks at which this run found no answer, so that they can be fetched again."""
+    failed, uri = sampled.where("markets IS NULL").select("block"), f"{warehouse}/{FAILURE_REPORT}"
+    write_csv(failed, uri)
+    if count := failed.count():
+        logger.warning("the market call failed at %d sampled blocks, which are listed in %s", count, uri)
 
 
-def _debt_rows(sampled: DataFrame, written_by: str) -> DataFrame:
-    _report_failed_calls(sampled)
+def _debt_rows(sampled: DataFrame, warehouse: str, written_by: str) -> DataFrame:
+    _report_failed_calls(sampled, warehouse)
     return market_states(sampled, "market_debt").withColumns(
         {"id": F.concat_ws("-", "block", "asset"), "written_by": F.lit(written_by)}
     )
@@ -62,8 +63,9 @@ def market_debt_backfill(
     step: int = BACKFILL_STEP,
 ) -> DataFrame:
     """Replace the market debt table by samples from `start` to `end`, by default the head, and return it."""
-    table = open_market_debt(spark, run_folder(spark, "warehouse", warehouse))
-    table.replace(_debt_rows(grid_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, step, end), "backfill"))
+    warehouse = run_folder(spark, "warehouse", warehouse)
+    table = open_market_debt(spark, warehouse)
+    table.replace(_debt_rows(grid_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, step, end), warehouse, "backfill"))
     return table.read().drop("written_by")
 
 
@@ -73,5 +75,5 @@ def extend_market_debt(spark: SparkSession, data_dir: str, warehouse: str, step:
     start = FIRST_DEBT_BLOCK if table.high_water_mark is None else table.high_water_mark
     sampled = grid_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, step)
     missing = sampled.join(table.read(covering=(start, None)), "block", "left_anti")
-    table.upsert(_debt_rows(missing, "refresh"), covering=(start + 1, None))
+    table.upsert(_debt_rows(missing, warehouse, "refresh"), covering=(start + 1, None))
     return table.read()

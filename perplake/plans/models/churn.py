@@ -14,7 +14,6 @@ from perplake.workspace import materialize
 
 LOOKBACK_DAYS = 60
 HORIZON_DAYS = 30
-TRAINING_CUTOFFS = 4
 
 # Aggregates over an account's trading days in the lookback, whose `age` is the number of days before the cut-off.
 FEATURES = {
@@ -29,13 +28,12 @@ FEATURES = {
 
 
 def churn_examples(trades: DataFrame, cutoff: date) -> DataFrame:
-    """The recently active accounts at `cutoff`, and at earlier cut-offs a number of `horizons_back`.
+    """The recently active accounts at `cutoff`, and at every earlier cut-off a number of `horizons_back`.
 
     Each has its features from before that cut-off and whether it then `churned`. The earlier outcomes are all known
     by `cutoff`, so training on them looks at nothing later.
     """
-    first_ts = midnight(cutoff) - (LOOKBACK_DAYS + TRAINING_CUTOFFS * HORIZON_DAYS) * DAY
-    in_reach = F.col("ts").between(first_ts, midnight(cutoff) + HORIZON_DAYS * DAY - 1)
+    in_reach = F.col("ts") < midnight(cutoff) + HORIZON_DAYS * DAY
     days = (
         trades.where(in_reach & F.col("account").isNotNull())
         .groupBy("account", utc_day("ts").alias("day"))
@@ -45,10 +43,12 @@ def churn_examples(trades: DataFrame, cutoff: date) -> DataFrame:
             F.count_if(F.col("order_type") == "Liquidation").alias("liquidations"),
         )
     )
+    # A day is copied only to the cut-offs whose lookback or horizon holds it, however long the history.
+    days_back = F.datediff(F.lit(cutoff), "day")
+    nearest = F.greatest(F.ceil((days_back - LOOKBACK_DAYS) / HORIZON_DAYS), F.lit(0))
     return (
-        days.withColumn("horizons_back", F.expr(f"explode(sequence(0, {TRAINING_CUTOFFS}))"))
-        .withColumn("age", F.datediff(F.lit(cutoff), "day") - F.col("horizons_back") * HORIZON_DAYS)
-        .where(F.col("age").between(1 - HORIZON_DAYS, LOOKBACK_DAYS))
+        days.withColumn("horizons_back", F.explode(F.sequence(nearest, F.ceil(days_back / HORIZON_DAYS))))
+        .withColumn("age", days_back - F.col("horizons_back") * HORIZON_DAYS)
         .groupBy("horizons_back", "account")
         .agg(
             F.expr("sum(trades) FILTER (WHERE age > 0) AS recent_trades"),

@@ -16,8 +16,6 @@ from perplake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-MIN_TRAINING_DAYS = 30
-
 
 def market_days(trades: DataFrame) -> DataFrame:
     """Each market's `volume` on every day from its first trade on, but for the latest, which is still incomplete."""
@@ -58,11 +56,12 @@ def _with_history(days: DataFrame) -> DataFrame:
 def forecast_volume(days: DataFrame, first_day: date) -> DataFrame:
     """Forecast the days from `first_day` on with one regression for all markets, fitted on the days before.
 
-    It learns the departure from the usual level, so that with too little history the forecast is simply that level.
+    It learns the departure from the usual level, so that without any earlier day the forecast is simply that level.
     """
     examples = materialize(_with_history(days)).withColumn("features", array_to_vector(F.col("signals")))
     training, later = examples.where(F.col("day") < first_day), examples.where(F.col("day") >= first_day)
-    if training.count() < MIN_TRAINING_DAYS:
+    if training.isEmpty():
+        logger.warning("there is no day before %s to learn from, so each forecast is the usual level", first_day)
         predicted = later.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", F.log1p("volume") - F.col("level"))
