@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import floor_to
+from perplake.workspace import materialize
 
 SALTS = 1_024
+TILE_ROWS = 1_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_LOOKUP_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
@@ -68,29 +70,61 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def _join_by_time_slot(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], band: tuple[int, int], how: str
-) -> DataFrame:
-    (left_ts, right_ts), (earliest, latest) = times, band
-    width = latest - earliest + 1
+def _in_time_slots(
+    left: DataFrame, right: DataFrame, times: tuple[str, str], band: tuple[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each right row in its `_slot`, which is as wide as the band, and each left row in the one or two that it reaches."""
+    (left_ts, right_ts), width = times, band[1] - band[0] + 1
     first_slot, last_slot = (floor_to(f"{left_ts} + {offset}", width) for offset in band)
-    aliases = {key: f"_right_{key}" for key in [*keys, "_slot"]}
     probes = left.withColumn("_slot", F.explode(F.sequence(first_slot, last_slot, F.lit(width))))
-    partners = right.withColumn("_slot", floor_to(right_ts, width)).withColumnsRenamed(aliases)
+    return probes, right.withColumn("_slot", floor_to(right_ts, width))
+
+
+def _join_in_band(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], band: tuple[int, int], how: str
+) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
     conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    conditions.append((F.col(right_ts) - F.col(left_ts)).between(earliest, latest))
-    return probes.join(partners, conditions, how).drop("_slot", *aliases.values())
+    conditions.append((F.col(times[1]) - F.col(times[0])).between(*band))
+    return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+
+
+def _in_tiles(rows: DataFrame, group: Sequence[str], own: str, other: str) -> DataFrame:
+    """Put each row in one strip of its `own` side, and copy it to every tile that the `other` side's strips cut there."""
+    tiled = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+    tiled = tiled.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    # Tiles are small before the join and large after it, so adaptive execution must not merge their partitions.
+    return tiled.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, "_left", "_right")
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], band: tuple[int, int]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    times: tuple[str, str],
+    band: tuple[int, int],
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Pair rows with equal non-null `keys` whose right time minus left time lies in `band`, both ends included.
 
     `times` names the time column of each side. Slots as wide as the band are part of the join key, so a busy key
-    spreads over tasks and a row is compared only with those in two slots.
+    spreads over tasks and a row is compared only with those in two slots. Where one key and slot has over `tile_rows`
+    on a side, its pairs are cut into tiles of about that many rows a side, for different tasks; none is lost. Both
+    sides are read more than once.
     """
-    return _join_by_time_slot(left, right, keys, times, band, "inner")
+    sides, group = _in_time_slots(left, right, times, band), [*keys, "_slot"]
+    strips = ("_left", "_right")
+    members = stack(side.select(*group, F.lit(1).alias(name)) for side, name in zip(sides, strips, strict=True))
+    sizes = members.groupBy(*group).agg(*(F.ceil(F.count(name) / tile_rows).alias(name) for name in strips))
+    crowded, columns = materialize(sizes.where("_left * _right > 1")), [*left.columns, *right.drop(*keys).columns]
+    if crowded.isEmpty():
+        return _join_in_band(*sides, group, times, band, "inner").select(*columns)
+
+    left, right = (stored_lookup(side, crowded, group, spread_by=side.columns) for side in sides)
+    quiet = (side.where("_left IS NULL").drop(*strips) for side in (left, right))
+    tiles = _in_tiles(left.where("_left > 0"), group, *strips), _in_tiles(right.where("_left > 0"), group, *strips[::-1])
+    pairs = _join_in_band(*quiet, group, times, band, "inner").select(*columns)
+    return pairs.union(_join_in_band(*tiles, [*group, *strips], times, band, "inner").select(*columns))
 
 
 def nearest_join(
@@ -104,7 +138,8 @@ def nearest_join(
     (left_ts, right_ts), (left_id, right_id) = times, ids
     carried = [name for name in right.columns if name not in (*keys, right_ts, right_id)]
     per_second = right.groupBy(*keys, right_ts).agg(F.min(F.struct(right_id, *carried)).alias("_partner"))
-    candidates = _join_by_time_slot(left, per_second, keys, times, (-within, within), "left")
+    band = (-within, within)
+    candidates = _join_in_band(*_in_time_slots(left, per_second, times, band), [*keys, "_slot"], times, band, "left")
     distance = F.coalesce(F.abs(F.col(right_ts) - F.col(left_ts)), F.lit(within + 1))
     row = F.struct(*left.columns, right_ts, "_partner.*")
     best = candidates.groupBy(left_id).agg(F.min_by(row, F.struct(distance, f"_partner.{right_id}")).alias("_row"))

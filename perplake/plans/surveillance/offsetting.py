@@ -19,7 +19,7 @@ def find_offsetting_pairs(trades: DataFrame, within_seconds: int = OFFSET_SECOND
     An account's equal trades in one second are counted rather than listed, and counts are multiplied. Only buys and
     sells that do offset each other are ever paired.
     """
-    lots = trades.groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("lots"))
+    lots = materialize(trades.dropna(subset=TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("lots")))
     buys = lots.where("size > 0").toDF("buyer", "asset", "buy_ts", "size", "buys")
     sells = lots.where("size < 0").toDF("seller", "asset", "sell_ts", "size", "sells")
     mirrored = sells.withColumn("size", negated("size"))
