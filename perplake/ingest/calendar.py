@@ -1,5 +1,6 @@
 """The block calendar: an index from time to block, by which dates are turned into snapshots."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,13 +42,22 @@ def calendar_ticks(blocks: DataFrame, after: int, through: int | None = None, pe
     )
 
 
+def blocks_of_windows(blocks: DataFrame, windows: Sequence[tuple[date, date]]) -> list[tuple[int, int]]:
+    """For each window from one midnight to another, both included: the blocks of its first and last calendar tick."""
+    days = [day for window in windows for day in window]
+    ticks = calendar_ticks(blocks, midnight(min(days)) - TICK_SECONDS, midnight(max(days)))
+    inside = (f"FILTER (WHERE ts DIV 1000 BETWEEN {midnight(start)} AND {midnight(end)})" for start, end in windows)
+    figures = (f"array(count(*) {own}, min_by(block, ts) {own}, max_by(block, ts) {own})" for own in inside)
+    found = ticks.selectExpr(*figures).first()
+    for (start, end), (count, _, _) in zip(windows, found, strict=True):
+        if count < 2:
+            raise ValueError(f"the calendar has {count} ticks from {start} to {end}, but a window needs two")
+    return [(first, last) for _, first, last in found]
+
+
 def window_blocks(blocks: DataFrame, start: date, end: date) -> tuple[int, int]:
-    """The blocks of the first and last calendar tick from one midnight to another, both included."""
-    ticks = calendar_ticks(blocks, midnight(start) - TICK_SECONDS, midnight(end))
-    count, first, last = ticks.agg(F.count("*"), F.min_by("block", "ts"), F.max_by("block", "ts")).first()
-    if count < 2:
-        raise ValueError(f"the calendar has {count} ticks from {start} to {end}, but a window needs two")
-    return first, last
+    """`blocks_of_windows` for a single window."""
+    return blocks_of_windows(blocks, [(start, end)])[0]
 
 
 def extend_block_calendar(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import negated, net
 from perplake.functions.periods import WEEK, floor_to
+from perplake.workspace import materialize
 
 
 def running(
@@ -77,6 +78,25 @@ def as_of_join(
     return probes.join(answers.where("_asked").select(*moment, *sums, *latest), moment, "left")
 
 
+def with_even_spans(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut the rows, in `order`, into spans of about equal size, and add each row's span under `name`.
+
+    The cuts follow the data, so they fall inside a busy key or second too if `order` ends with a unique column.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
+def with_latest(facts: DataFrame, timeline: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
+    """Give every fact the latest `value` of its key's `timeline` at or before its `ts`, or null if there is none.
+
+    Unlike `as_of_join`, this reads the facts once and sorts them in among the timeline, which suits a table that is
+    larger than the timeline. Their non-null column `unique` lets the facts of one busy second spread over tasks.
+    """
+    merged = with_even_spans(facts.unionByName(timeline, allowMissingColumns=True), [*keys, "ts", unique], "_part")
+    filled = running(merged, keys, latest={value: value}, span=F.col("_part"))
+    return filled.where(F.col(unique).isNotNull()).drop("_part")
+
+
 def _with_balance_before(moves: DataFrame, history: WindowSpec) -> DataFrame:
     """Add the balance `before` each move: all that was added so far, shifted so as to agree with the last reset."""
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)

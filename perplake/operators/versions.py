@@ -5,6 +5,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from perplake.operators.joins import stored_lookup
+from perplake.operators.running import running
+from perplake.workspace import materialize
+
+BUCKETS_PER_SPAN = 100_000
+
 
 def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `order`, taken whole: its nulls are never filled from other rows.
@@ -31,15 +37,43 @@ def snapshots_at(versions: DataFrame, blocks: Iterable[int], key: str = "id") ->
         return versions.limit(0).withColumn("snapshot_block", F.col("block"))
     branches = " ".join(f"WHEN block <= {block} THEN {slot}" for slot, block in enumerate(ordered, start=1))
     slotted = versions.where(F.col("block") <= ordered[-1]).withColumn("from_slot", F.expr(f"CASE {branches} END"))
-    history = Window.partitionBy(key).orderBy("from_slot")
     all_blocks = F.expr(f"array({', '.join(f'{block}L' for block in ordered)})")
     served = F.slice(all_blocks, F.col("from_slot"), F.col("until_slot") - F.col("from_slot"))
-    return (
-        newest(slotted, [key, "from_slot"], ["block"])
-        .withColumn("until_slot", F.lead("from_slot", default=len(ordered) + 1).over(history))
-        .withColumn("snapshot_block", F.explode(served))
-        .drop("from_slot", "until_slot")
-    )
+    in_force = _with_until_slot(slotted, key, len(ordered))
+    return in_force.withColumn("snapshot_block", F.explode(served)).drop("from_slot", "until_slot")
+
+
+def _with_until_slot(slotted: DataFrame, key: str, slots: int) -> DataFrame:
+    """The versions that some snapshot sees, each with the first snapshot after `from_slot` that does not."""
+    next_slot = F.lead("from_slot", default=slots + 1).over(Window.partitionBy(key).orderBy("from_slot"))
+    return newest(slotted, [key, "from_slot"], ["block"]).withColumn("until_slot", next_slot)
+
+
+def snapshots_at_each(versions: DataFrame, blocks: DataFrame, key: str = "id") -> DataFrame:
+    """Like `snapshots_at`, for every `block` in a table of any size, still from one pass over the versions.
+
+    The blocks are numbered in order, and listed in as many buckets of equal width. A version looks up its bucket to
+    find the first snapshot that sees it, so it is never compared with the other blocks.
+    """
+    blocks = materialize(blocks.select("block").dropna().distinct())
+    slots, first, last = blocks.agg(F.count("*"), F.min("block"), F.max("block")).first()
+    if not slots:
+        return snapshots_at(versions, [], key)
+    bucket = F.expr(f"(greatest(block, {first}L) - {first}L) DIV {(last - first) // slots + 1}L").alias("_bucket")
+    filled = blocks.groupBy(bucket).agg(F.sort_array(F.collect_list("block")).alias("_blocks"))
+    every_bucket = versions.sparkSession.range(slots).toDF("_bucket").join(filled, "_bucket", "left")
+    listed = every_bucket.selectExpr("_bucket", "coalesce(_blocks, array()) AS _blocks")
+    sized, span = listed.withColumn("_size", F.size("_blocks")), F.expr(f"_bucket DIV {BUCKETS_PER_SPAN}")
+    counted = running(sized, [], "_bucket", sums={"_through": "_size"}, span=span)
+    directory = materialize(counted.selectExpr("_bucket", "_blocks", "_through - _size + 1 AS _first_slot"))
+
+    located = stored_lookup(versions.where(F.col("block") <= last).select("*", bucket), directory, ["_bucket"])
+    from_slot = F.expr("_first_slot + size(filter(_blocks, other -> other < block)) AS from_slot")
+    in_force = _with_until_slot(located.select(*versions.columns, from_slot), key, slots)
+    served = in_force.select(*versions.columns, F.expr("explode(sequence(from_slot, until_slot - 1)) AS _slot"))
+    numbered = directory.selectExpr("_first_slot", "posexplode(_blocks) AS (place, snapshot_block)")
+    names = numbered.selectExpr("_first_slot + place AS _slot", "snapshot_block")
+    return stored_lookup(served, names, ["_slot"]).drop("_slot")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import signed_totals, totals
 from perplake.functions.periods import midnight
-from perplake.ingest.calendar import window_blocks
+from perplake.ingest.calendar import blocks_of_windows, window_blocks
 from perplake.operators.joins import owned_by, stack
 from perplake.operators.versions import snapshot_diff
 from perplake.plans.accounts.margin import MARGIN_FIGURES, margin_snapshots
@@ -101,7 +101,7 @@ def cross_margin_leaderboard(
     folder = run_folder(spark, "cross-margin", output_dir)
     windows = dict(enumerate(pairwise(dates), start=1))
     chain = CHAIN_BLOCKS.raw(spark, data_dir)
-    periods = {number: window_blocks(chain, start, end) for number, (start, end) in windows.items()}
+    periods = dict(zip(windows, blocks_of_windows(chain, list(windows.values())), strict=True))
     blocks = sorted({block for period in periods.values() for block in period})
 
     owners = ACCOUNT_OWNERS.read(spark, data_dir)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import net, total
-from perplake.functions.periods import HOUR, floor_to
-from perplake.operators.running import as_of_join
+from perplake.operators.running import with_even_spans, with_latest
 from perplake.plans.markets.funding import funding_by_second
 from perplake.sources.feeds import FUNDING_RATES, TRADES
 
@@ -19,20 +18,16 @@ def _with_accrual(rows: DataFrame, order: WindowSpec, held: str, index_then: str
 def accrue_funding(trades: DataFrame, updates: DataFrame) -> DataFrame:
     """Per position: the funding accrued between consecutive trades, with the intervals that were priced and skipped.
 
-    Trades are paired within each hour, and then across hours from one summary row per hour.
+    Trades are paired within spans of equal size, and then across spans from one summary row per position and span.
     """
-    indexed = as_of_join(
-        trades.dropna(subset=["position_id", "asset", "ts"]),
-        funding_by_second(updates, "funding"),
-        ["asset"],
-        latest=["funding"],
-    )
-    within = Window.partitionBy("position_id", "hour").orderBy("ts", "id")
-    hours = (
-        indexed.withColumn("hour", floor_to("ts", HOUR))
+    usable = trades.dropna(subset=["position_id", "asset", "ts"])
+    indexed = with_latest(usable, funding_by_second(updates, "funding"), ["asset"], "funding", unique="id")
+    within = Window.partitionBy("position_id", "span").orderBy("ts", "id")
+    spans = (
+        with_even_spans(indexed, ["position_id", "ts", "id"], "span")
         .withColumn("place", F.row_number().over(within))
         .transform(_with_accrual, within, "position_size", "funding", "funding")
-        .groupBy("position_id", "hour")
+        .groupBy("position_id", "span")
         .agg(
             F.count("*").alias("trades"),
             F.count("accrual").alias("inner_intervals"),
@@ -42,10 +37,10 @@ def accrue_funding(trades: DataFrame, updates: DataFrame) -> DataFrame:
             F.max_by("position_size", "place").alias("last_size"),
         )
     )
-    across = Window.partitionBy("position_id").orderBy("hour")
+    across = Window.partitionBy("position_id").orderBy("span")
     intervals = F.sum("inner_intervals") + F.count("accrual")
     return (
-        _with_accrual(hours, across, "last_size", "last_index", "first_index")
+        _with_accrual(spans, across, "last_size", "last_index", "first_index")
         .groupBy("position_id")
         .agg(
             intervals.alias("intervals"),

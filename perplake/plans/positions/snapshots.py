@@ -1,19 +1,15 @@
 """The positions that were open at past blocks, and what they were worth then."""
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
-from perplake.operators.joins import stack
-from perplake.operators.versions import snapshot_at, snapshots_at
+from perplake.operators.versions import snapshot_at, snapshots_at_each
 from perplake.sources.chain import read_position_details
 from perplake.sources.feeds import POSITION_DETAILS, POSITION_VERSIONS
 
 RISK_REPORT_BLOCK = 96_833_946
 MARKS = ("profit_loss", "accrued_funding")
-BLOCKS_PER_PASS = 256
 
 
 def open_positions_at_block(spark: SparkSession, data_dir: str, block: int = RISK_REPORT_BLOCK) -> DataFrame:
@@ -45,20 +41,8 @@ def mark_holdings_by_owner(snapshots: DataFrame, details: DataFrame) -> DataFram
     )
 
 
-def _block_batches(details: DataFrame, size: int) -> Iterator[Sequence[int]]:
-    """The distinct blocks in ascending batches of at most `size`, of which the last may be empty."""
-    remaining = details.select("block").distinct()
-    while True:
-        batch = [row.block for row in remaining.orderBy("block").limit(size).collect()]
-        yield batch
-        if len(batch) < size:
-            return
-        remaining = remaining.where(F.col("block") > batch[-1])
-
-
-def mark_open_positions(spark: SparkSession, data_dir: str, blocks_per_pass: int = BLOCKS_PER_PASS) -> DataFrame:
+def mark_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrealised profit and accrued funding per owner at every marked block, and how many holdings lack a mark."""
     versions = POSITION_VERSIONS.scan(spark, data_dir, "is_open", "account", "abstract_account", "market")
-    batches = _block_batches(POSITION_DETAILS.raw(spark, data_dir), blocks_per_pass)
-    snapshots = stack(snapshots_at(versions, blocks) for blocks in batches)
+    snapshots = snapshots_at_each(versions, POSITION_DETAILS.raw(spark, data_dir))
     return mark_holdings_by_owner(snapshots, read_position_details(spark, data_dir, *MARKS))
