@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from perplake.streaming.job import StreamJob
 
 BATCH_MODULES = ("perplake.ingest", "perplake.plans", "perplake.sources.call_results")
+# The parameters that say where a job writes.
+DESTINATIONS = ("output_dir", "warehouse")
 
 
 def _public_members(*roots: str) -> Iterator[tuple[str, object]]:
@@ -26,12 +28,12 @@ def _is_batch_job(member: object) -> bool:
         return False
     signature = inspect.signature(member)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    takes_folders = required in (["spark", "data_dir"], ["spark", "data_dir", "warehouse"])
+    takes_folders = required[:2] == ["spark", "data_dir"] and set(required[2:]) <= set(DESTINATIONS)
     return takes_folders and signature.return_annotation is DataFrame
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions that need nothing but a session, a data folder and perhaps a warehouse to return a result."""
+    """The functions that need nothing but a session, a data folder and perhaps a destination to return a result."""
     return {name: member for name, member in _public_members(*BATCH_MODULES) if _is_batch_job(member)}
 
 

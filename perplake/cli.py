@@ -2,29 +2,31 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from pathlib import Path
 from types import NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perplake.catalog import batch_jobs, stream_jobs
-from perplake.ingest.entities import ENTITIES, Entity
+from perplake.catalog import DESTINATIONS, batch_jobs, stream_jobs
+from perplake.ingest.entities import find_entity
 from perplake.ingest.sync import sync_entity
 from perplake.ingest.warehouse import register_stored_tables
 from perplake.plans.accounts.adhoc import query_feeds
 from perplake.session import build_session
+from perplake.streaming.ingest import follow_warehouse
 
-BUILT_IN_ENTITIES = {entity.table: entity for entity in ENTITIES}
+ENTITY_HELP = "a built-in table, such as trades or balances, or a JSON file that configures another"
 PARSERS: dict[type, Callable[[str], Any]] = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def _add_command(commands: Any, name: str, target: Callable, run: Callable) -> argparse.ArgumentParser:
-    """A command that is described by `target`'s docstring and has an option for each of its plain parameters."""
+    """A command that is described by `target`'s docstring and has an option for each of its plain parameters.
+
+    A destination is always required: without one a job writes to working storage, where its output would be lost.
+    """
     description = inspect.getdoc(target) or ""
     parser = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
     parser.set_defaults(run=run, target=target)
@@ -33,7 +35,7 @@ def _add_command(commands: Any, name: str, target: Callable, run: Callable) -> a
         item_kind = next((part for part in get_args(kind) if part is not NoneType), kind)
         if kind is bool:
             parser.add_argument(flag, action="store_true")
-        elif item_kind in PARSERS and parameter.default is parameter.empty:
+        elif item_kind in PARSERS and (parameter.default is parameter.empty or parameter.name in DESTINATIONS):
             parser.add_argument(flag, type=PARSERS[item_kind], required=True)
         elif item_kind in PARSERS:
             count = "+" if get_origin(kind) is Sequence else None
@@ -53,6 +55,12 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if the result is not saved")
 
 
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    parser.add_argument("--max-files-per-batch", type=int)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -69,13 +77,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
-    entity = BUILT_IN_ENTITIES.get(options.entity) or Entity.from_config(json.loads(Path(options.entity).read_text()))
-    raw = entity.feed.raw(spark, options.data_dir)
+    entity = find_entity(options.entity)
+    raw = entity.source.raw(spark, options.data_dir)
     sync_entity(
         entity, raw, options.warehouse, backfill=options.backfill, strict=options.strict, overlap=options.overlap
     )
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    entities = [find_entity(name) for name in options.entities]
+    follow_warehouse(spark, options.data_dir, options.warehouse, entities, options.every, options.max_files_per_batch)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.warehouse:
         register_stored_tables(spark, options.warehouse)
@@ -94,13 +107,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(stream_jobs().items()):
-        stream = _add_command(streams, name, job, _stream)
-        stream.add_argument("--data-dir", required=True)
-        stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
-        stream.add_argument("--max-files-per-batch", type=int)
+        _add_stream_options(_add_command(streams, name, job, _stream))
+
+    follow = commands.add_parser("follow", help="keep entity tables current from the files that arrive")
+    follow.add_argument("entities", nargs="+", metavar="entity", help=ENTITY_HELP)
+    follow.add_argument("--warehouse", required=True)
+    _add_stream_options(follow)
+    follow.set_defaults(run=_follow)
 
     sync = commands.add_parser("sync", help="refresh or backfill one entity table")
-    sync.add_argument("entity", help=f"one of {', '.join(BUILT_IN_ENTITIES)}, or a JSON file that configures another")
+    sync.add_argument("entity", help=ENTITY_HELP)
     sync.add_argument("--data-dir", required=True)
     sync.add_argument("--warehouse", required=True)
     sync.add_argument("--backfill", action="store_true", help="replace the table instead of refreshing it")

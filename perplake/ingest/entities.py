@@ -1,17 +1,34 @@
 """What is stored of each entity feed, and how its table is kept current."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from importlib.resources import files
+from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from perplake.functions.decoding import ENCODINGS, STRING, Encoding, typed_schema
+from perplake.functions.decoding import ENCODINGS, STRING, Encoding, nested, quoted_path, typed_schema, verbatim
+from perplake.operators.versions import newest
+from perplake.sinks.folding_table import FoldingTable
 from perplake.sinks.stored_table import StoredTable
-from perplake.sources.feeds import FUNDING_RATES, ORDERS, POSITION_VERSIONS, STAT_VERSIONS, TRADES, TRANSFERS, Feed
+from perplake.sources.feeds import (
+    FEED_PAGES,
+    FUNDING_RATES,
+    ORDERS,
+    POSITION_VERSIONS,
+    STAT_VERSIONS,
+    TRADES,
+    TRANSFERS,
+    Feed,
+)
+from perplake.sources.pages import RECORD_ORDER, PageEntity, page_elements
 
 # Stored with every row: how many of its values were bad, the run that first stored it, and the kind that last wrote it.
 AUDIT_COLUMNS = {"bad_values": "int", "first_run": "int", "written_by": "string"}
+PAGE_COLUMNS = dict(zip(RECORD_ORDER, map(verbatim, ("bigint", "int")), strict=True))
 
 
 @dataclass(frozen=True)
@@ -20,6 +37,9 @@ class Entity:
 
     With a `cursor`, a refresh reads only the rows from its highest stored value on. Without one the rows are state
     that changes in place, and every run rebuilds the table. `types` overrides the feed's own encodings.
+
+    `fields` gives the dotted path of each column that the source names differently. A `paged` entity is landed as
+    JSON pages under the feed's name; its later pages correct earlier ones, and a refresh never removes a row.
     """
 
     table: str
@@ -27,9 +47,11 @@ class Entity:
     columns: tuple[str, ...]
     cursor: str | None = None
     types: Mapping[str, Encoding] = field(default_factory=dict)
+    fields: Mapping[str, str] = field(default_factory=dict)
+    paged: bool = False
 
     def __post_init__(self) -> None:
-        untyped = [name for name in (*self.columns, *self.feed.identity) if name not in self.feed.columns]
+        untyped = sorted({*self.columns, *self.fields, *self.feed.identity} - self.feed.columns.keys())
         if untyped:
             raise ValueError(f"{self.table}: no type for {', '.join(untyped)}")
         unstored = [name for name in (*self.feed.key, self.cursor) if name and name not in self.columns]
@@ -37,29 +59,77 @@ class Entity:
             raise ValueError(f"{self.table}: the key and cursor must be stored, but {', '.join(unstored)} is not")
         if self.cursor and not self._is_whole_number(self.cursor):
             raise ValueError(f"{self.table}: the cursor must be a whole number, such as epoch seconds or a block")
+        if self.paged and (self.feed.identity != ("id",) or self.path_of("id") != "id"):
+            raise ValueError(f"{self.table}: the records of pages are keyed by their id")
 
     def _is_whole_number(self, column: str) -> bool:
         return column in self.columns and self.encodings[column].value_type == "bigint"
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> "Entity":
-        """An entity from parsed JSON with `table`, `feed`, `columns`, `types` and maybe `key`, `cursor`, `version`."""
+        """An entity from parsed JSON.
+
+        It has the `table`, its `columns` and their `types`, and names either a Parquet `feed` or the entity of landed
+        `pages`. It may have `fields`, `key`, `cursor` and `version`.
+        """
+        if ("feed" in config) == ("pages" in config):
+            raise ValueError(f"{config['table']}: name either a feed or the entity of pages")
         unknown = sorted(set(config["types"].values()) - set(ENCODINGS))
         if unknown:
             raise ValueError(f"{config['table']}: unknown types {unknown}; choose from {sorted(ENCODINGS)}")
         types = {name: ENCODINGS[kind] for name, kind in config["types"].items()}
-        feed = Feed(config["feed"], types, tuple(config.get("key", ["id"])), config.get("version"))
-        return cls(config["table"], feed, tuple(config["columns"]), config.get("cursor"))
+        source = config.get("feed") or config["pages"]
+        feed = Feed(source, types, tuple(config.get("key", ["id"])), config.get("version"))
+        origin = {"fields": config.get("fields", {}), "paged": "pages" in config}
+        return cls(config["table"], feed, tuple(config["columns"]), config.get("cursor"), **origin)
 
     @property
     def encodings(self) -> dict[str, Encoding]:
         return {name: self.types.get(name, self.feed.columns[name]) for name in self.columns}
 
+    @property
+    def revision(self) -> dict[str, Encoding]:
+        """The columns by which a key's rows supersede one another. Events, which never change, have none."""
+        if self.paged:
+            return PAGE_COLUMNS
+        return {self.feed.version: self.feed.columns[self.feed.version]} if self.feed.version else {}
+
+    def path_of(self, column: str) -> str:
+        return self.fields.get(column, column)
+
+    @property
+    def source(self) -> Feed:
+        """The raw table from which the entity is read, under the source's own names."""
+        if self.paged:
+            return FEED_PAGES
+        return replace(self.feed, columns=nested({self.path_of(name): own for name, own in self.feed.columns.items()}))
+
+    def flatten(self, raw: DataFrame) -> DataFrame:
+        """Rows of `source` as undecoded values under the column names; pages give the rows of `page_elements`."""
+        if not self.paged:
+            return raw.withColumns({name: F.expr(quoted_path(path)) for name, path in self.fields.items()})
+        others = {name: own for name, own in self.feed.columns.items() if name != "id"}
+        landed = {name: (self.path_of(name), verbatim(own.raw_type)) for name, own in others.items()}
+        return page_elements(raw.where(F.col("entity") == self.feed.name), PageEntity(self.feed.name, landed))
+
     def open(self, spark: SparkSession, warehouse: str) -> StoredTable:
-        """The entity's table in `warehouse`, as it stands now."""
-        schema = ", ".join([typed_schema(self.encodings), *map(" ".join, AUDIT_COLUMNS.items())])
+        """The entity's table in `warehouse`, as it stands now. With a `revision` it is a `FoldingTable`."""
+        path, key = f"{warehouse}/{self.table}", self.feed.key
+        schema = ", ".join([typed_schema(self.encodings | self.revision), *map(" ".join, AUDIT_COLUMNS.items())])
         cluster_by = self.cursor or ("ts" if self._is_whole_number("ts") else None)
-        return StoredTable(spark, f"{warehouse}/{self.table}", schema, self.feed.key, cluster_by)
+        if self.revision:
+            return FoldingTable(spark, path, schema, key, self._newest_revisions, cluster_by)
+        return StoredTable(spark, path, schema, key, cluster_by)
+
+    def _newest_revisions(self, rows: DataFrame) -> DataFrame:
+        """Of two copies of a revision the one stored first stays, so that delivering it again changes nothing."""
+        ranked = rows.withColumn("_seniority", -F.col("first_run"))
+        return newest(ranked, self.feed.key, [*self.revision, "_seniority"]).drop("_seniority")
+
+    def open_quarantine(self, spark: SparkSession, warehouse: str) -> StoredTable:
+        """The entity's broken pages, each once and with its text, so that they can be fetched again."""
+        schema = "page_id bigint, broken_body string"
+        return StoredTable(spark, f"{warehouse}/{self.table}_quarantine", schema, ["page_id"], "page_id")
 
 
 def _all_but(feed: Feed, *left_out: str) -> tuple[str, ...]:
@@ -77,3 +147,16 @@ POSITION_TABLE = Entity("positions", POSITION_VERSIONS, _all_but(POSITION_VERSIO
 STATS_TABLE = Entity("stats", STAT_VERSIONS, _all_but(STAT_VERSIONS, "block"))
 
 ENTITIES = (TRADE_TABLE, TRANSFER_TABLE, ORDER_TABLE, FUNDING_TABLE, POSITION_TABLE, STATS_TABLE)
+
+
+def configured_entities(config_dir: str | None = None) -> list[Entity]:
+    """The entities of the JSON files in a local folder, by default those of the exchange's landed pages."""
+    folder = Path(config_dir) if config_dir else files(__package__) / "configs"
+    configs = sorted((file for file in folder.iterdir() if file.name.endswith(".json")), key=lambda file: file.name)
+    return [Entity.from_config(json.loads(file.read_text())) for file in configs]
+
+
+def find_entity(name: str) -> Entity:
+    """The built-in entity with this table, or else the one that the JSON file at this path configures."""
+    known = {entity.table: entity for entity in (*ENTITIES, *configured_entities())}
+    return known.get(name) or Entity.from_config(json.loads(Path(name).read_text()))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from perplake.functions.amounts import total
 from perplake.functions.decoding import decode_counting_bad
 from perplake.ingest.entities import POSITION_TABLE, STATS_TABLE, TRADE_TABLE, Entity
 from perplake.operators.versions import newest, upsert
+from perplake.sinks.folding_table import FoldingTable
 from perplake.sinks.stored_table import UNBOUNDED, StoredTable
 from perplake.sources.keyset import PageFetcher, keyset_scan
 from perplake.workspace import materialize, run_folder
@@ -38,11 +39,21 @@ class SyncReport:
             raise BadValuesError(f"{self.table}: {self.bad_values} values could not be decoded")
 
 
-def typed_rows(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The entity's columns and `bad_values`, one row per key in its newest version."""
-    feed = entity.feed
-    decoded = decode_counting_bad(raw, {name: feed.columns[name] for name in feed.identity} | entity.encodings)
-    return newest(decoded, feed.key, feed.identity).select(*entity.columns, "bad_values")
+def _landed_rows(entity: Entity, raw: DataFrame, warehouse: str) -> DataFrame:
+    """The entity's undecoded rows under its column names. Broken pages give none, and go to its quarantine."""
+    if not entity.paged:
+        return entity.flatten(raw)
+    elements = materialize(entity.flatten(raw))
+    if broken := elements.where("broken").count():
+        logger.warning("%s: %d broken pages", entity.table, broken)
+        entity.open_quarantine(raw.sparkSession, warehouse).append_new(elements.where("broken"))
+    return elements.where("id IS NOT NULL")
+
+
+def typed_rows(entity: Entity, landed: DataFrame) -> DataFrame:
+    """The entity's columns, its revision and `bad_values`, one row per key in its newest revision."""
+    decoded = decode_counting_bad(landed, entity.revision | entity.encodings)
+    return newest(decoded, entity.feed.key, [*entity.feed.key, *entity.revision])
 
 
 def sync_entity(
@@ -55,7 +66,7 @@ def sync_entity(
     overlap: int = 0,
     run: int | None = None,
 ) -> SyncReport:
-    """Bring the entity's table in `warehouse` up to date from the `raw` rows of its feed.
+    """Bring the entity's table in `warehouse` up to date from the `raw` rows of its source.
 
     A backfill replaces the table. A refresh upserts the rows at or after the stored cursor: the cursor's own second
     is read again because more rows may have arrived in it. A row that arrives behind the cursor stays missing until
@@ -63,11 +74,12 @@ def sync_entity(
     `run` numbers this run in `first_run`, and by default follows the table's version.
     """
     table = entity.open(raw.sparkSession, warehouse)
-    report = SyncReport(entity.table, strict)
-    if backfill or entity.cursor is None:
-        table.replace(_stamped(typed_rows(entity, raw), "load", run or 1), check=report.inspect)
+    landed, report = _landed_rows(entity, raw, warehouse), SyncReport(entity.table, strict)
+    if backfill or not (entity.cursor or entity.paged):
+        table.replace(_stamped(typed_rows(entity, landed), "load", run or 1), check=report.inspect)
     else:
-        _refresh(entity, raw, table, _resume_point(table, overlap), run or table.version.number + 1, report)
+        cursor = _resume_point(entity, table, overlap)
+        _refresh(entity, landed, table, cursor, run or table.version.number + 1, report)
     logger.info("%s: wrote %d rows with %d bad values", entity.table, report.rows_written, report.bad_values)
     return report
 
@@ -84,29 +96,52 @@ def sync_remote_entity(
     boundaries: Sequence[str] | None = None,
 ) -> SyncReport:
     """`sync_entity` from a paged remote collection, which a refresh asks only for the rows from its cursor on."""
-    resumes = entity.cursor == "ts" and not backfill
-    since = _resume_point(entity.open(spark, warehouse), overlap) if resumes else None
-    fields = (*entity.feed.identity, *entity.columns)
-    raw = keyset_scan(spark, entity.feed, fetch, fields, from_ts=since, boundaries=boundaries)
+    entity = replace(entity, paged=False)
+    since = None if backfill else _resume_point(entity, entity.open(spark, warehouse), overlap)
+    fields = [entity.path_of(name).partition(".")[0] for name in (*entity.feed.identity, *entity.columns)]
+    cursor = entity.cursor and entity.path_of(entity.cursor)
+    raw = keyset_scan(spark, entity.source, fetch, fields, cursor=cursor, from_cursor=since, boundaries=boundaries)
     return sync_entity(entity, raw, warehouse, backfill=backfill, strict=strict, overlap=overlap)
 
 
-def _resume_point(table: StoredTable, overlap: int) -> int | None:
-    return None if table.high_water_mark is None else table.high_water_mark - overlap
+def absorb_arrivals(entity: Entity, raw: DataFrame, table: StoredTable, warehouse: str) -> None:
+    """Upsert `raw` rows into the entity's `table` whatever their time, writing no more rows than arrived.
+
+    A stored row gives way only to a newer revision, so absorbing the same rows again changes nothing.
+    """
+    rows = _stamped(typed_rows(entity, _landed_rows(entity, raw, warehouse)), "stream", table.version.number + 1)
+    if isinstance(table, FoldingTable):
+        table.add(rows)
+    else:
+        table.append_new(rows)
+
+
+def _resume_point(entity: Entity, table: StoredTable, overlap: int) -> int | None:
+    highest = table.high_water_mark if entity.cursor else None
+    return None if highest is None else highest - overlap
 
 
 def _stamped(rows: DataFrame, kind: str, run: int) -> DataFrame:
     return rows.withColumns({"first_run": F.lit(run), "written_by": F.lit(kind)})
 
 
+def _from_cursor(entity: Entity, landed: DataFrame, cursor: int | None) -> DataFrame:
+    """The typed rows that a refresh takes. A record of pages is judged by its last correction alone."""
+    if cursor is None:
+        return typed_rows(entity, landed)
+    if entity.paged:
+        return typed_rows(entity, landed).where(F.col(entity.cursor) >= cursor)
+    return typed_rows(entity, landed.where(entity.encodings[entity.cursor].decode(f"`{entity.cursor}`") >= cursor))
+
+
 def _refresh(
-    entity: Entity, raw: DataFrame, table: StoredTable, cursor: int | None, run: int, report: SyncReport
+    entity: Entity, landed: DataFrame, table: StoredTable, cursor: int | None, run: int, report: SyncReport
 ) -> None:
-    if cursor is None:
-        table.replace(_stamped(typed_rows(entity, raw), "refresh", run), check=report.inspect)
+    updates = _stamped(_from_cursor(entity, landed, cursor), "refresh", run)
+    if not table.version.files:
+        table.replace(updates, check=report.inspect)
         return
-    recent = raw.where(entity.encodings[entity.cursor].decode(f"`{entity.cursor}`") >= cursor)
-    updates = materialize(_stamped(typed_rows(entity, recent), "refresh", run))
+    updates = materialize(updates)
     report.inspect(updates)
     if not report.rows_written:
         return
@@ -117,12 +152,12 @@ def _refresh(
         return upsert(stored, dated, table.key)
 
     # A revision can replace a row of any age, but a copy of an event has the same time as the event.
-    table.merge(updates, upsert_keeping_first_run, covering=UNBOUNDED if entity.feed.version else (cursor, None))
+    table.merge(updates, upsert_keeping_first_run, covering=UNBOUNDED if entity.revision else (cursor, None))
 
 
 def _rebuild(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str | None, strict: bool) -> DataFrame:
     warehouse = run_folder(spark, "warehouse", warehouse)
-    sync_entity(entity, entity.feed.raw(spark, data_dir), warehouse, backfill=True, strict=strict)
+    sync_entity(entity, entity.source.raw(spark, data_dir), warehouse, backfill=True, strict=strict)
     return entity.open(spark, warehouse).read()
 
 

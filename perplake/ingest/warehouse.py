@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
-from perplake.ingest.entities import ENTITIES, Entity
+from perplake.ingest.entities import ENTITIES, Entity, configured_entities
 from perplake.ingest.market_debt import DEBT_TABLE, extend_market_debt, open_market_debt
 from perplake.ingest.sync import sync_entity
 from perplake.operators.joins import stack
@@ -38,7 +38,7 @@ def backfill_all_tables(
     warehouse = run_folder(spark, "warehouse", warehouse)
 
     def backfill(entity: Entity) -> DataFrame:
-        raw = entity.feed.raw(spark, data_dir)
+        raw = entity.source.raw(spark, data_dir)
         sync_entity(entity, raw, warehouse, backfill=True, strict=strict)
         stored = entity.open(spark, warehouse).read()
         return stored.agg(
@@ -71,7 +71,7 @@ def refresh_warehouse(
 
     def refresh(entity: Entity) -> DataFrame:
         rows_before = entity.open(spark, warehouse).row_count
-        sync_entity(entity, entity.feed.raw(spark, data_dir), warehouse, strict=strict, overlap=overlap)
+        sync_entity(entity, entity.source.raw(spark, data_dir), warehouse, strict=strict, overlap=overlap)
         return summary(rows_before, entity.open(spark, warehouse).read())
 
     def refresh_debt() -> DataFrame:
@@ -81,8 +81,29 @@ def refresh_warehouse(
     return _report(spark, {**runs, DEBT_TABLE: refresh_debt})
 
 
-def register_stored_tables(spark: SparkSession, warehouse: str, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Offer the stored tables to `spark.sql` under their names."""
-    for entity in entities:
+def sync_configured_tables(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    config_dir: str | None = None,
+    backfill: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Refresh, or backfill, one table per JSON file in `config_dir`; by default those of the landed pages.
+
+    Reports the rows written and the bad values per table. Each table's cursor is its own highest stored value, so a
+    run that stopped anywhere is completed by the next.
+    """
+
+    def sync(entity: Entity) -> DataFrame:
+        report = sync_entity(entity, entity.source.raw(spark, data_dir), warehouse, backfill=backfill, strict=strict)
+        return spark.sql(f"SELECT {report.rows_written}L AS rows_written, {report.bad_values}L AS bad_values")
+
+    return _report(spark, {entity.table: partial(sync, entity) for entity in configured_entities(config_dir)})
+
+
+def register_stored_tables(spark: SparkSession, warehouse: str, entities: Sequence[Entity] | None = None) -> None:
+    """Offer the stored tables, by default all built-in ones, to `spark.sql` under their names."""
+    for entity in entities or (*ENTITIES, *configured_entities()):
         entity.open(spark, warehouse).read().createOrReplaceTempView(entity.table)
     open_market_debt(spark, warehouse).read().createOrReplaceTempView(DEBT_TABLE)

@@ -34,8 +34,10 @@ LARGE_LOOKUP_ROWS = 5_000_000
 
 
 def bounds_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Bounds:
-    """The range of a column, widened at either end."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    """The range of a column, widened at either end. A null could lie anywhere."""
+    low, high, nulls = rows.agg(F.min(column), F.max(column), F.count_if(F.isnull(column))).first()
+    if nulls:
+        return UNBOUNDED
     return NOWHERE if low is None else (low - before, high + after)
 
 
@@ -54,14 +56,26 @@ class DataFile:
         return self.low is None or ((start is None or start <= self.high) and (end is None or self.low <= end))
 
 
+def with_keys_in(stored: DataFrame, keys: DataFrame, files: Sequence[DataFile]) -> DataFrame:
+    """The `stored` rows, from these files, that have one of `keys`. Many rows are not shuffled to meet few keys."""
+    keys = keys.distinct()
+    if sum(file.rows for file in files) >= LARGE_LOOKUP_ROWS:
+        keys = broadcast_if_small(keys)
+    return stored.join(keys, keys.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class Version:
-    """One published state: its files, the folder that this change wrote, and the last stream batch applied."""
+    """One published state: its files, the folder that this change wrote, and the last stream batch applied.
+
+    `appended` counts the rows that were appended since the last change of another kind.
+    """
 
     number: int = 0
     files: tuple[DataFile, ...] = ()
     folder: str | None = None
     batch: int | None = None
+    appended: int = 0
 
 
 class StoredTable:
@@ -119,7 +133,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
         """Add rows whose keys are known to be new."""
-        self._commit(rows, self.version.files, batch)
+        self._commit(rows, self.version.files, batch, appending=True)
 
     def append_new(self, rows: DataFrame, *, batch: int | None = None) -> DataFrame:
         """Append one row for each key that is not stored yet, and return those rows, also when a batch is replayed.
@@ -177,10 +191,7 @@ class StoredTable:
         located = self._read(candidates).select(*on, "_metadata.file_name")
         if on != self.key:
             located = located.distinct()
-        keys = changes.select(*on).distinct()
-        if sum(file.rows for file in candidates) >= LARGE_LOOKUP_ROWS:
-            keys = broadcast_if_small(keys)
-        holding = located.join(keys, on, "left_semi").select("file_name").distinct()
+        holding = with_keys_in(located, changes.select(*on), candidates).select("file_name").distinct()
         names = {row.file_name for row in holding.collect()}
         return {file for file in candidates if file.name in names}
 
@@ -206,6 +217,7 @@ class StoredTable:
         kept: Sequence[DataFile],
         batch: int | None,
         check: Callable[[DataFrame], None] | None = None,
+        appending: bool = False,
     ) -> None:
         if self.has_applied(batch):
             return
@@ -214,7 +226,9 @@ class StoredTable:
         if check:
             check(self._read(written))
         files = (*self._compacted(kept), *written)
-        self._publish(Version(self.version.number + 1, files, folder, self.version.batch if batch is None else batch))
+        appended = self.version.appended + sum(file.rows for file in written) if appending else 0
+        last_batch = self.version.batch if batch is None else batch
+        self._publish(Version(self.version.number + 1, files, folder, last_batch, appended))
 
     def _compacted(self, files: Sequence[DataFile]) -> Sequence[DataFile]:
         """The same rows, with the files of small changes rewritten together once there are many of them."""

@@ -16,21 +16,25 @@ from perplake.sources.feeds import Feed
 
 PAGE_SIZE = 1_000
 
-# This is the only module whose code runs on executors. It travels with the task, so they need not have the package.
+# This code runs on executors. It travels with the task, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
 class PageRequest:
-    """Asks for the first `limit` rows in id order that meet all bounds. A bound of None does not apply."""
+    """Asks for the first `limit` rows in id order that meet all bounds. A bound of None does not apply.
+
+    `from_cursor` and `through_cursor` bound the field that `cursor` names, both included.
+    """
 
     fields: tuple[str, ...]
     limit: int
     from_id: str | None = None
     before_id: str | None = None
     after_id: str | None = None
-    from_ts: int | None = None
-    through_ts: int | None = None
+    cursor: str | None = None
+    from_cursor: int | None = None
+    through_cursor: int | None = None
 
 
 Page = pa.Table | Sequence[Mapping[str, Any]]
@@ -59,12 +63,13 @@ def keyset_scan(
     fetch: PageFetcher,
     fields: Sequence[str] = (),
     *,
-    from_ts: int | None = None,
-    through_ts: int | None = None,
+    cursor: str | None = "ts",
+    from_cursor: int | None = None,
+    through_cursor: int | None = None,
     boundaries: Sequence[str] | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The feed's raw rows within the time bounds, with `id` and the given `fields`, or all of them.
+    """The feed's raw rows whose `cursor` is within the bounds, with `id` and the given `fields`, or all of them.
 
     `boundaries` cut the ids into ranges, each paged through by its own task and fetched again if that task is lost.
     The outer ranges are open, so the choice affects only speed. `fetch` runs on executors and must be picklable.
@@ -76,7 +81,8 @@ def keyset_scan(
     arrow_schema = to_arrow_schema(schema)
     cuts = hash_boundaries(spark.sparkContext.defaultParallelism) if boundaries is None else sorted(set(boundaries))
     edges = [None, *cuts, None]
-    request = PageRequest(tuple(columns), page_size, from_ts=from_ts, through_ts=through_ts)
+    limits = {"cursor": cursor, "from_cursor": from_cursor, "through_cursor": through_cursor}
+    request = PageRequest(tuple(columns), page_size, **limits)
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

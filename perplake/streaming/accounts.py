@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import net, totals
 from perplake.functions.trading import NOTIONAL_INPUTS, notional, volume_tier
-from perplake.operators.joins import salted_lookup, stack
+from perplake.operators.joins import salted_lookup
 from perplake.operators.running import running
 from perplake.plans.accounts.portfolio import TRADE_COLUMNS, TRANSFER_COLUMNS, margin_events
 from perplake.plans.competitions.quests import QUEST_MIN_VOLUME, QUEST_START_BLOCK
-from perplake.sinks.stored_table import StoredTable
+from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sources.feeds import CHAIN_BLOCKS, TRADES, TRANSFERS
 from perplake.streaming.job import TableJob
+from perplake.workspace import materialize
 
 HOLDING = ["account", "asset"]
 
@@ -25,16 +26,17 @@ class Portfolio(TableJob):
 
     feeds = (TRADES.only(*TRADE_COLUMNS, "indexed_at"), TRANSFERS.only(*TRANSFER_COLUMNS, "indexed_at"))
 
-    def balances(self) -> StoredTable:
+    def balances(self) -> FoldingTable:
         schema = "account string, asset string, balance decimal(38,18), events bigint, last_ts bigint"
-        return self.table("balances", schema, HOLDING, "last_ts")
+        return self.folding_table("balances", schema, HOLDING, newest_by(HOLDING, ["events"]))
 
-    def moves(self) -> StoredTable:
+    def moves(self) -> FoldingTable:
         figures = "trade_id string, margin decimal(38,18), added decimal(38,18), events bigint"
-        return self.table("moves", f"account string, asset string, ts bigint, {figures}", [*HOLDING, "ts"], "ts")
+        schema = f"account string, asset string, ts bigint, {figures}"
+        return self.folding_table("moves", schema, [*HOLDING, "ts"], self._since_last_trade)
 
     def apply(self, batch: int, trades: DataFrame, transfers: DataFrame) -> None:
-        events = self.first_sightings(margin_events(trades, transfers), batch, ["kind", "id"])
+        events = materialize(self.first_sightings(margin_events(trades, transfers), batch, ["kind", "id"]))
         arrived = events.selectExpr(
             *HOLDING,
             "ts",
@@ -44,20 +46,18 @@ class Portfolio(TableJob):
             "1 AS events",
         )
         moves = self.moves()
-        moves.merge(arrived, self._since_last_trade, on=HOLDING, batch=batch)
-        rewritten = moves.read_last_written()
-        balances = rewritten.groupBy(*HOLDING).agg(
+        moves.add(arrived, batch=batch)
+        changed = moves.read_matching(events.select(*HOLDING))
+        balances = changed.groupBy(*HOLDING).agg(
             net("coalesce(sum(margin), 0)", "coalesce(sum(added), 0)").alias("balance"),
             *totals("events"),
             F.max("ts").alias("last_ts"),
         )
-        # The rewritten files hold all rows of the changed holdings, but perhaps only some of the others'.
-        self.balances().upsert(balances.join(events.select(*HOLDING).distinct(), HOLDING, "left_semi"), batch=batch)
+        self.balances().add(balances, batch=batch)
 
     @staticmethod
-    def _since_last_trade(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _since_last_trade(moves: DataFrame) -> DataFrame:
         """One row per holding and second, with the seconds before the last trade reduced to their event count."""
-        moves = stored.unionByName(arrived)
         last_trades = moves.where("trade_id IS NOT NULL").groupBy(*HOLDING).agg(F.max("ts").alias("traded_ts"))
         return (
             salted_lookup(moves, last_trades, HOLDING, spread_by=["ts", "trade_id", "added"])
@@ -97,40 +97,34 @@ class QuestProgress(TableJob):
         self.start_ts = start_ts
         self.min_volume = min_volume
 
-    def progress(self) -> StoredTable:
-        schema = "account string, trades bigint, volume double, tier string, eligible_ts bigint, last_ts bigint"
-        return self.table("progress", schema, ["account"], "last_ts")
+    def progress(self) -> FoldingTable:
+        schema = "account string, trades bigint, volume double, tier string, eligible_ts bigint"
+        return self.folding_table("progress", schema, ["account"], newest_by(["account"], ["trades"]))
 
-    def seconds(self) -> StoredTable:
+    def seconds(self) -> FoldingTable:
         schema = "account string, ts bigint, trades bigint, volume double, credit decimal(38,12), qualifies boolean"
-        return self.table("seconds", schema, ["account", "ts"], "ts")
+        return self.folding_table("seconds", schema, ["account", "ts"], self._fold_after_goal)
 
     def apply(self, batch: int, trades: DataFrame) -> None:
         if self.start_ts is not None:
             trades = trades.where(F.col("ts") > self.start_ts)
         # Credit towards the goal is a decimal, whose sum does not depend on the order of arrival as a double's does.
         credit = F.least(F.coalesce(notional(), F.lit(0.0)), F.lit(self.min_volume)).cast("decimal(38,12)")
-        fresh = self.first_sightings(trades.where("account IS NOT NULL"), batch)
+        fresh = materialize(self.first_sightings(trades.where("account IS NOT NULL"), batch))
         seconds = self.seconds()
-        arrived = fresh.withColumns({"trades": F.lit(1), "volume": notional(), "credit": credit})
-        seconds.merge(arrived, self._fold_after_goal, on=["account"], batch=batch)
-        # The rewritten files hold all rows of the changed accounts, but perhaps only some of the others'.
+        figures = {"trades": F.lit(1), "volume": notional(), "credit": credit, "qualifies": F.lit(False)}
+        seconds.add(fresh.withColumns(figures), batch=batch)
         accounts = (
-            seconds.read_last_written()
+            seconds.read_matching(fresh.select("account"))
             .groupBy("account")
-            .agg(
-                *totals("trades", "volume"),
-                F.expr("min(ts) FILTER (WHERE qualifies) AS eligible_ts"),
-                F.max("ts").alias("last_ts"),
-            )
-            .join(fresh.select("account").distinct(), "account", "left_semi")
+            .agg(*totals("trades", "volume"), F.expr("min(ts) FILTER (WHERE qualifies) AS eligible_ts"))
         )
-        self.progress().upsert(accounts.withColumn("tier", volume_tier("volume")), batch=batch)
+        self.progress().add(accounts.withColumn("tier", volume_tier("volume")), batch=batch)
 
-    def _fold_after_goal(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _fold_after_goal(self, trading: DataFrame) -> DataFrame:
         """One row per account and second, with the seconds after the goal summed up. A row never ceases to qualify."""
         figures = [*totals("trades", "volume", "credit"), F.bool_or("qualifies").alias("qualifies")]
-        seconds = stack([stored, arrived]).groupBy("account", "ts").agg(*figures)
+        seconds = trading.groupBy("account", "ts").agg(*figures)
         was_short = F.col("reached") - F.col("credit") < self.min_volume
         return (
             running(seconds, ["account"], sums={"reached": "credit"})
@@ -140,4 +134,4 @@ class QuestProgress(TableJob):
         )
 
     def result(self) -> DataFrame:
-        return self.progress().read().drop("last_ts")
+        return self.progress().read()

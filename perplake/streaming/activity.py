@@ -9,9 +9,10 @@ from perplake.functions.trading import NOTIONAL_INPUTS, notional
 from perplake.operators.distinct import active_days
 from perplake.operators.joins import stack
 from perplake.operators.sessions import activity_spans, with_session_start
+from perplake.sinks.folding_table import FoldingTable, summed_by
 from perplake.sinks.stored_table import StoredTable, bounds_of
 from perplake.sources.feeds import TRADES
-from perplake.streaming.job import TableJob
+from perplake.streaming.job import TableJob, cached
 
 TURNOVER = ("trades", "volume", "fees_paid")
 TURNOVER_SCHEMA = "trades bigint, volume double, fees_paid decimal(38,18)"
@@ -21,6 +22,10 @@ def _turnover() -> list[Column]:
     return [F.count("*").alias("trades"), total(notional()).alias("volume"), *totals("fees_paid")]
 
 
+def _earliest_day(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("account").agg(F.min("ts").alias("ts"))
+
+
 class DailyStats(TableJob):
     """Keeps daily trades, volume and fees, and exact unique and cumulative traders.
 
@@ -36,17 +41,13 @@ class DailyStats(TableJob):
 
     def apply(self, batch: int, arrivals: DataFrame) -> None:
         trader_days = self.table("trader_days", "account string, ts bigint", ["account", "ts"], "ts")
-        first_days = self.table("first_days", "account string, ts bigint", ["account"], "ts")
+        first_days = self.folding_table("first_days", "account string, ts bigint", ["account"], _earliest_day)
         days = self.days()
 
         trades = self.first_sightings(arrivals, batch)
         visits = trader_days.append_new(active_days(trades), batch=batch)
-        debuts = (
-            visits.groupBy("account")
-            .agg(F.min("ts").alias("ts"))
-            .join(first_days.read().withColumnRenamed("ts", "known_ts"), "account", "left")
-            .where("known_ts IS NULL OR ts < known_ts")
-        )
+        known = first_days.read_matching(visits.select("account")).withColumnRenamed("ts", "known_ts")
+        debuts = _earliest_day(visits).join(known, "account", "left").where("known_ts IS NULL OR ts < known_ts")
         changes = [
             trades.groupBy(floor_to("ts", DAY).alias("ts")).agg(*_turnover()),
             visits.selectExpr("ts", "1 AS unique_traders"),
@@ -57,7 +58,7 @@ class DailyStats(TableJob):
         cumulative = {"cumulative_trades": F.sum("trades"), "cumulative_traders": F.sum("new_traders")}
         # `debuts` compares with `first_days` as it was before this batch, so that table must change last.
         days.replace(updated.withColumns({name: sums.over(so_far) for name, sums in cumulative.items()}), batch=batch)
-        first_days.upsert(debuts.drop("known_ts"), batch=batch)
+        first_days.add(debuts, batch=batch)
 
     def result(self) -> DataFrame:
         return self.days().read().drop("new_traders")
@@ -68,21 +69,16 @@ class SlidingVolume(TableJob):
 
     feeds = (TRADES.only("asset", "ts", "fees_paid", "indexed_at", **NOTIONAL_INPUTS),)
 
-    def windows(self) -> StoredTable:
-        schema = f"asset string, window_start bigint, {TURNOVER_SCHEMA}"
-        return self.table("windows", schema, ["asset", "window_start"], "window_start")
+    def windows(self) -> FoldingTable:
+        schema, key = f"asset string, window_start bigint, {TURNOVER_SCHEMA}", ["asset", "window_start"]
+        return self.folding_table("windows", schema, key, summed_by(key, TURNOVER))
 
     def apply(self, batch: int, arrivals: DataFrame) -> None:
-        windows = self.windows()
         trades = self.first_sightings(arrivals.where("asset IS NOT NULL"), batch)
         # Hours, not trades, are copied into their 24 windows.
         hours = trades.groupBy("asset", floor_to("ts", HOUR).alias("hour")).agg(*_turnover())
-        starts = f"explode(sequence(hour - {DAY - HOUR}, hour, {HOUR})) AS window_start"
-
-        def add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
-            return stored.unionByName(additions).groupBy(*windows.key).agg(*totals(*TURNOVER))
-
-        windows.merge(hours.selectExpr("asset", starts, *TURNOVER), add_up, batch=batch)
+        copies = hours.withColumn("window_start", F.expr(f"explode(sequence(hour - {DAY - HOUR}, hour, {HOUR}))"))
+        self.windows().add(copies.groupBy("asset", "window_start").agg(*totals(*TURNOVER)), batch=batch)
 
     def result(self) -> DataFrame:
         return self.windows().read()
@@ -100,11 +96,11 @@ class TradingSessions(TableJob):
         return self.table("sessions", schema, ["account", "start_ts"], "end_ts")
 
     def apply(self, batch: int, arrivals: DataFrame) -> None:
-        trades = self.first_sightings(arrivals.where("account IS NOT NULL"), batch)
         figures = (F.count("*").alias("trades"), F.collect_set("asset").alias("assets"), *totals("fees_paid"))
-        spans = activity_spans(trades, ["account"], self.gap_seconds, *figures).drop("slot")
-        earliest_end, _ = bounds_of(trades, "ts", before=self.gap_seconds)
-        self.sessions().merge(spans, self._join_up, on=["account"], covering=(earliest_end, None), batch=batch)
+        with cached(self.first_sightings(arrivals.where("account IS NOT NULL"), batch)) as trades:
+            spans = activity_spans(trades, ["account"], self.gap_seconds, *figures).drop("slot")
+            earliest_end, _ = bounds_of(trades, "ts", before=self.gap_seconds)
+            self.sessions().merge(spans, self._join_up, on=["account"], covering=(earliest_end, None), batch=batch)
 
     def _join_up(self, sessions: DataFrame, spans: DataFrame) -> DataFrame:
         return (

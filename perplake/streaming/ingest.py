@@ -1,17 +1,69 @@
 """Continuous ingestion, which also takes in the late rows that a refresh by cursor misses."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from perplake.functions.decoding import typed_schema
-from perplake.ingest.entities import ORDER_TABLE
-from perplake.sinks.stored_table import StoredTable
+from perplake.functions.periods import HOUR
+from perplake.ingest.entities import ORDER_TABLE, Entity, find_entity
+from perplake.ingest.sync import absorb_arrivals
+from perplake.operators.versions import newest
+from perplake.session import run_side_by_side
+from perplake.sinks.folding_table import FoldingTable, newest_by
+from perplake.sinks.stored_table import StoredTable, bounds_of
 from perplake.sources.feeds import FEED_PAGES, ORDERS, TRADES
 from perplake.sources.pages import BALANCES, RECORD_ORDER, page_elements
-from perplake.streaming.job import TableJob, WatermarkedJob, cached
+from perplake.streaming.job import StreamJob, TableJob, cached
+
+logger = logging.getLogger(__name__)
+
+
+class EntityRefresh(StreamJob):
+    """Keeps one warehouse table current from its landed files, taking in every row however late.
+
+    `entity` is a built-in table, or a JSON file that configures another, exactly as for a batch sync. The table need
+    not exist yet. Rows are upserted by their content, so the job may also start afresh on a table that has them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse: str, entity: str | Entity):
+        super().__init__(spark, folder)
+        self.warehouse = warehouse
+        self.entity = find_entity(entity) if isinstance(entity, str) else entity
+        self.feeds = (self.entity.source,)
+        self._stored = self.entity.open(spark, warehouse)
+
+    def writer(self, raw: DataFrame) -> DataStreamWriter:
+        own = raw.where(F.col("entity") == self.entity.feed.name) if self.entity.paged else raw
+        return own.writeStream.foreachBatch(self._absorb)
+
+    def _absorb(self, raw: DataFrame, _: int) -> None:
+        self._stored = self._stored.reopened()
+        absorb_arrivals(self.entity, raw, self._stored, self.warehouse)
+
+    def result(self) -> DataFrame:
+        return self._stored.reopened().read()
+
+
+def follow_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    entities: Sequence[Entity],
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Run an `EntityRefresh` per table, until all that has arrived is stored or, with `every`, for good.
+
+    Each has its own checkpoint in the warehouse, so tables can be added later and one that fails holds up no other.
+    """
+    jobs = {own.table: EntityRefresh(spark, f"{warehouse}/_streams/{own.table}", warehouse, own) for own in entities}
+    queries = {table: job.follow(data_dir, every, max_files_per_batch) for table, job in jobs.items()}
+    run_side_by_side(spark, {table: query.awaitTermination for table, query in queries.items()})
 
 
 class BalanceIngest(TableJob):
@@ -19,8 +71,8 @@ class BalanceIngest(TableJob):
 
     feeds = (FEED_PAGES,)
 
-    def balances(self) -> StoredTable:
-        return self.table("balances", BALANCES.record_schema, ["id"], "ts")
+    def balances(self) -> FoldingTable:
+        return self.folding_table("balances", BALANCES.record_schema, ["id"], newest_by(["id"], RECORD_ORDER))
 
     def quarantine(self) -> StoredTable:
         return self.table("quarantine", "page_id bigint, broken_body string", ["page_id"])
@@ -28,8 +80,7 @@ class BalanceIngest(TableJob):
     def apply(self, batch: int, pages: DataFrame) -> None:
         with cached(page_elements(pages.where(F.col("entity") == BALANCES.name), BALANCES)) as elements:
             self.quarantine().append_new(elements.where("broken"), batch=batch)
-            records = elements.where("id IS NOT NULL").withColumn("account", F.lower("account"))
-            self.balances().upsert(records.drop("broken", "broken_body"), newest_by=RECORD_ORDER, batch=batch)
+            self.balances().add(elements.where("id IS NOT NULL").withColumn("account", F.lower("account")), batch=batch)
 
     def result(self) -> DataFrame:
         return self.balances().read().drop("place")
@@ -40,30 +91,57 @@ class OrderRefresh(TableJob):
 
     feeds = (replace(ORDERS, columns={**ORDERS.columns, **ORDER_TABLE.types}),)
 
-    def orders(self) -> StoredTable:
-        return self.table("orders", typed_schema(self.feeds[0].columns), ["id"], "ts")
+    def orders(self) -> FoldingTable:
+        schema = typed_schema(self.feeds[0].columns)
+        return self.folding_table("orders", schema, ["id"], newest_by(["id"], ["indexed_at"]))
 
     def apply(self, batch: int, revisions: DataFrame) -> None:
-        self.orders().upsert(revisions, newest_by=["indexed_at"], batch=batch)
+        self.orders().add(revisions, batch=batch)
 
     def result(self) -> DataFrame:
         return self.orders().read()
 
 
-class TradeDeduplication(WatermarkedJob):
-    """Passes each trade on exactly once to an append-only table, which other streams can follow in turn.
+class TradeDeduplication(StreamJob):
+    """Passes each trade on exactly once to an append-only table.
 
-    Copies share their `indexed_at`, so an id is forgotten as soon as the watermark passes that time.
+    Copies share their `indexed_at`, so an id is forgotten once the feed is `disorder_seconds` past that time, and the
+    state stays the size of that interval. A row that comes later still is not lost: it is reported, and looked up in
+    the table's files of its own time instead. The first run fixes the state's partitions at the session's number of
+    shuffle partitions.
     """
 
     feeds = (TRADES.only("account", "ts", "asset", "price", "size", "fees_paid", "indexed_at"),)
 
+    def __init__(self, spark: SparkSession, folder: str, disorder_seconds: int = HOUR):
+        super().__init__(spark, folder)
+        self.disorder_seconds = disorder_seconds
+
+    def trades(self) -> StoredTable:
+        return self.table("trades", f"{typed_schema(self.feeds[0].columns)}, indexed_ts bigint", ["id"], "indexed_ts")
+
     def writer(self, trades: DataFrame) -> DataStreamWriter:
-        timed = self.watermarked(self.feeds[0].decode(trades))
+        arrived = self.feeds[0].decode(trades)
+        # A row that lies exactly on the watermark already counts as late, hence the extra second.
+        timed = arrived.withWatermark("indexed_at", f"{self.disorder_seconds + 1} seconds")
         # Copies are thinned out per input split first, so that a flood of one id does not meet in a single task.
         thinned = timed.withColumn("split", F.spark_partition_id()).dropDuplicates(["id", "indexed_at", "split"])
         unique = thinned.drop("split").dropDuplicates(["id", "indexed_at"])
-        return unique.writeStream.format("parquet").option("path", f"{self.folder}/trades")
+        # The watermark drops late rows without a trace, so all arrivals also travel past it.
+        both = unique.withColumn("is_new", F.lit(True)).union(arrived.withColumn("is_new", F.lit(False)))
+        return both.writeStream.foreachBatch(self._pass_on)
+
+    def _pass_on(self, both: DataFrame, batch: int) -> None:
+        table = self.trades()
+        horizon = F.lit(table.high_water_mark).cast("bigint") - self.disorder_seconds
+        with cached(both.withColumn("indexed_ts", F.unix_seconds("indexed_at"))) as rows:
+            new, late = rows.where("is_new"), rows.where(~F.col("is_new") & (F.col("indexed_ts") < horizon))
+            # Counting computes the whole batch, which commits the state, and must happen even when it is a replay.
+            if count := late.count():
+                logger.warning("%d rows came over %d seconds out of order", count, self.disorder_seconds)
+                known = table.read(bounds_of(late, "indexed_ts")).select("id").union(new.select("id"))
+                new = new.unionByName(newest(late, ["id"], ["id"]).join(known, "id", "left_anti"))
+            table.append(new, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(typed_schema(self.feeds[0].columns)).parquet(f"{self.folder}/trades")
+        return self.trades().read().drop("indexed_ts")

@@ -5,20 +5,19 @@ of its tables therefore completes the batch on restart without counting anything
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from perplake.functions.periods import HOUR
 from perplake.operators.joins import stack
+from perplake.operators.versions import newest
+from perplake.sinks.folding_table import Fold, FoldingTable
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import Feed
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -58,45 +57,23 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
         """One of the job's tables, as it stands now."""
-        known = self._tables.get(name)
-        table = known.reopened() if known else StoredTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
-        self._tables[name] = table
-        return table
-
+        return self._open(name, lambda path: StoredTable(self.spark, path, schema, key, cluster_by))
 
-class WatermarkedJob(StreamJob):
-    """A job on Spark's stateful operators, for feeds that arrive in order of `indexed_at` within `disorder_seconds`.
-
-    Its state stays the size of that interval. Every batch commits all `state_partitions`, by default one per core;
-    their number is fixed by the first run.
-    """
+    def folding_table(self, name: str, schema: str, key: Sequence[str], fold: Fold) -> FoldingTable:
+        """One of the job's tables to which a batch only adds its own rows, as it stands now."""
+        return self._open(name, lambda path: FoldingTable(self.spark, path, schema, key, fold))
 
-    def __init__(
-        self, spark: SparkSession, folder: str, disorder_seconds: int = HOUR, state_partitions: int | None = None
-    ):
-        super().__init__(spark, folder)
-        self.disorder_seconds = disorder_seconds
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
-
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        # A row that lies exactly on the watermark already counts as late, hence the extra second.
-        return rows.withWatermark("indexed_at", f"{self.disorder_seconds + 1} seconds")
-
-    def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query takes its own copy of the settings when it starts, so the session can have its value back at once.
-        batch_partitions = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return super().start(*raw, every=every)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, batch_partitions)
+    def _open[Table: StoredTable](self, name: str, open_at: Callable[[str], Table]) -> Table:
+        known = self._tables.get(name)
+        self._tables[name] = known.reopened() if known else open_at(f"{self.folder}/{name}")
+        return self._tables[name]
 
 
 class TableJob(StreamJob):
     """A job whose figures a row must still correct however late, and in whatever order, it arrives.
 
     Spark's stateful operators would have to either drop such rows behind a watermark or hold all of history on the
-    executors. So the state is kept in stored tables, of which a batch rewrites only the files that it concerns.
+    executors. So the state is kept in stored tables, to which a batch writes rows in proportion to its own.
     """
 
     @abstractmethod
@@ -112,10 +89,12 @@ class TableJob(StreamJob):
     def first_sightings(self, events: DataFrame, batch: int, key: Sequence[str] = ("id",)) -> DataFrame:
         """The batch's events that no earlier batch held, once each.
 
-        Copies share their `indexed_at`, so a batch is checked only against the events indexed at about its own time.
+        Only keys are remembered. Copies share their `indexed_at`, so a batch is checked only against the keys that
+        were indexed at about its own time.
         """
-        timed = events.withColumn("indexed_ts", F.unix_seconds("indexed_at")).drop("indexed_at")
-        return self.table("seen", timed.schema.toDDL(), key, "indexed_ts").append_new(timed, batch=batch)
+        keys = events.select(*key, F.unix_seconds("indexed_at").alias("indexed_ts"))
+        unseen = self.table("seen", keys.schema.toDDL(), key, "indexed_ts").append_new(keys, batch=batch)
+        return newest(events.drop("indexed_at"), key, key).join(unseen, list(key), "left_semi")
 
     def _unpack_and_apply(self, packed: DataFrame, batch: int) -> None:
         rows = (feed.decode(packed.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")) for feed in self.feeds)

@@ -8,6 +8,7 @@ from perplake.functions.decoding import typed_schema
 from perplake.operators.joins import stack
 from perplake.operators.versions import newest
 from perplake.plans.markets.pnl import FLOWS, market_flows, traders_pnl
+from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.chain import market_states
 from perplake.sources.feeds import CHAIN_BLOCKS, POSITION_VERSIONS, TRADES, TRANSFERS
@@ -53,16 +54,20 @@ class OpenInterest(TableJob):
     A batch takes back what its positions counted for so far and adds what they count for now.
     """
 
-    feeds = (POSITION_VERSIONS.only("ts", "is_open", "asset", "size", "margin"),)
+    feeds = (POSITION_VERSIONS.only("is_open", "asset", "size", "margin"),)
     amounts = ("long_size", "short_size", "margin")
 
     def markets(self) -> StoredTable:
         amounts = ", ".join(f"{name} decimal(38,18)" for name in self.amounts)
         return self.table("markets", f"asset string, open_positions bigint, {amounts}", ["asset"])
 
+    def positions(self) -> FoldingTable:
+        schema = typed_schema(self.feeds[0].columns)
+        return self.folding_table("positions", schema, ["id"], newest_by(["id"], ["block"]))
+
     def apply(self, batch: int, versions: DataFrame) -> None:
-        positions, markets = self.table("positions", typed_schema(self.feeds[0].columns), ["id"], "ts"), self.markets()
-        before = positions.read().join(versions.select("id").distinct(), "id", "left_semi")
+        positions, markets = self.positions(), self.markets()
+        before = positions.read_matching(versions.select("id"))
         after = newest(before.unionByName(versions), ["id"], ["block"])
         taken_back = self._by_market(before).withColumns(
             {"open_positions": -F.col("open_positions"), **{name: negated(name) for name in self.amounts}}
@@ -74,7 +79,7 @@ class OpenInterest(TableJob):
         )
         # The totals are worked out against `positions` as it was before this batch, so that table must change last.
         markets.replace(updated.where("open_positions > 0"), batch=batch)
-        positions.upsert(versions, newest_by=["block"], batch=batch)
+        positions.add(versions, batch=batch)
 
     @staticmethod
     def _by_market(positions: DataFrame) -> DataFrame:

@@ -2,50 +2,49 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from perplake.functions.periods import HOUR
+from perplake.functions.amounts import totals
+from perplake.functions.periods import HOUR, floor_to
 from perplake.operators.joins import stack
-from perplake.sinks.stored_table import StoredTable
+from perplake.sinks.folding_table import FoldingTable
 from perplake.sources.feeds import FUNDING_RATES, TRADES, TRANSFERS
-from perplake.streaming.job import WatermarkedJob, cached
+from perplake.streaming.job import TableJob
 
+FEED_HOUR = ["table_name", "hour_ts"]
+SUMS = ("rows_served", "late_rows", "timed_rows", "lag_seconds")
 
-class IndexerLag(WatermarkedJob):
+
+def _by_hour(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FEED_HOUR).agg(*totals(*SUMS), F.max("max_lag_seconds").alias("max_lag_seconds"))
+
+
+class IndexerLag(TableJob):
     """Keeps, per event feed and hour of indexing, the rows served and how far behind their events they were.
 
     `late_rows` were served over an hour after their event, which is how rows end up behind a refresh's cursor.
-    Copies count, since this describes the indexer and not the exchange.
+    Copies count, since this describes the indexer and not the exchange. Files may arrive in any order.
     """
 
     feeds = tuple(feed.only("ts", "indexed_at") for feed in (TRADES, TRANSFERS, FUNDING_RATES))
 
-    def hours(self) -> StoredTable:
-        figures = "rows_served bigint, late_rows bigint, mean_lag_seconds double, max_lag_seconds bigint"
-        schema = f"table_name string, hour_ts bigint, {figures}"
-        return self.table("hours", schema, ["table_name", "hour_ts"], "hour_ts")
-
-    def writer(self, *raw: DataFrame) -> DataStreamWriter:
-        # Each feed has a watermark of its own, so an hour stays open until the slowest feed has passed it.
-        served = stack(
-            self.watermarked(rows.select(F.lit(feed.name).alias("table_name"), "ts", "indexed_at"))
-            for feed, rows in zip(self.feeds, raw, strict=True)
-        )
-        lag = F.unix_seconds("indexed_at") - F.col("ts")
-        hours = served.groupBy("table_name", F.window("indexed_at", "1 hour")).agg(
-            F.count("*").alias("rows_served"),
-            F.count_if(lag > HOUR).alias("late_rows"),
-            F.avg(lag).alias("mean_lag_seconds"),
-            F.max(lag).alias("max_lag_seconds"),
-        )
-        keyed = hours.withColumn("hour_ts", F.unix_seconds("window.start")).drop("window")
-        return keyed.writeStream.outputMode("update").foreachBatch(self._store)
-
-    def _store(self, changed_hours: DataFrame, batch: int) -> None:
-        with cached(changed_hours):
-            # The aggregate's state is committed by computing the batch, which must happen even when it is a replay.
-            if changed_hours.count():
-                self.hours().upsert(changed_hours, batch=batch)
+    def hours(self) -> FoldingTable:
+        figures = ", ".join(f"{name} bigint" for name in (*SUMS, "max_lag_seconds"))
+        return self.folding_table("hours", f"table_name string, hour_ts bigint, {figures}", FEED_HOUR, _by_hour)
+
+    def apply(self, batch: int, *rows: DataFrame) -> None:
+        named = (own.withColumn("table_name", F.lit(feed.name)) for feed, own in zip(self.feeds, rows, strict=True))
+        served = stack(named).where("indexed_at IS NOT NULL").withColumn("indexed_ts", F.unix_seconds("indexed_at"))
+        lag = F.col("indexed_ts") - F.col("ts")
+        figures = {
+            "hour_ts": floor_to("indexed_ts", HOUR),
+            "rows_served": F.lit(1),
+            "late_rows": (lag > HOUR).cast("int"),
+            "timed_rows": lag.isNotNull().cast("int"),
+            "lag_seconds": lag,
+            "max_lag_seconds": lag,
+        }
+        self.hours().add(_by_hour(served.withColumns(figures)), batch=batch)
 
     def result(self) -> DataFrame:
-        return self.hours().read()
+        mean = F.try_divide("lag_seconds", "timed_rows").alias("mean_lag_seconds")
+        return self.hours().read().select(*FEED_HOUR, "rows_served", "late_rows", mean, "max_lag_seconds")

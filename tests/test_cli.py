@@ -21,8 +21,15 @@ def test_every_job_has_help(capsys):
 
 def test_options_follow_the_jobs_parameters():
     arguments = ["run", "cross_margin_leaderboard", "--data-dir", "d", "--dates", "2023-01-01", "2023-01-08"]
-    options = build_parser().parse_args(arguments)
-    assert (options.dates, options.min_volume, options.output_dir) == ([date(2023, 1, 1), date(2023, 1, 8)], 250, None)
+    options = build_parser().parse_args([*arguments, "--output-dir", "o"])
+    assert (options.dates, options.min_volume, options.output_dir) == ([date(2023, 1, 1), date(2023, 1, 8)], 250, "o")
+
+
+@pytest.mark.parametrize(("job", "flag"), [("market_pnl", "--output-dir"), ("backfill_trades", "--warehouse")])
+def test_a_job_that_writes_needs_a_destination(capsys, job, flag):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["run", job, "--data-dir", "d"])
+    assert f"required: {flag}" in capsys.readouterr().err
 
 
 def test_a_job_runs_and_saves_its_result(spark, feeds, tmp_path):
@@ -50,3 +57,10 @@ def test_a_stream_works_through_what_has_arrived(spark, tmp_path):
     write_rows("futures_orders", [event("a", 0)], tmp_path / "futures_orders.parquet" / "first.parquet")
     main(["stream", "OrderRefresh", "--data-dir", str(tmp_path), "--folder", str(tmp_path / "job")])
     assert rows_of(OrderRefresh(spark, str(tmp_path / "job")).result(), "id") == [("a",)]
+
+
+def test_warehouse_tables_are_followed(spark, tmp_path, capsys):
+    write_rows("trades", [event("followed", 0)], tmp_path / "trades.parquet" / "first.parquet")
+    main(["follow", "trades", "--data-dir", str(tmp_path), "--warehouse", str(tmp_path / "warehouse")])
+    main(["sql", "SELECT id FROM trades", "--warehouse", str(tmp_path / "warehouse")])
+    assert capsys.readouterr().out.count("followed") == 1

@@ -9,12 +9,17 @@ from pyspark.errors import PySparkException
 from perplake.functions.periods import DAY, HOUR
 from perplake.ingest.calendar import extend_block_calendar, window_blocks
 from perplake.ingest.entities import ORDER_TABLE, POSITION_TABLE, TRADE_TABLE, TRANSFER_TABLE, Entity
-from perplake.ingest.market_debt import extend_market_debt, market_debt_backfill
+from perplake.ingest.market_debt import FAILURE_REPORT, extend_market_debt, market_debt_backfill
 from perplake.ingest.sync import BadValuesError, sync_entity, sync_remote_entity
-from perplake.ingest.warehouse import backfill_all_tables, refresh_warehouse, register_stored_tables
+from perplake.ingest.warehouse import (
+    backfill_all_tables,
+    refresh_warehouse,
+    register_stored_tables,
+    sync_configured_tables,
+)
 from perplake.sinks.files import SharedPath
 from perplake.sources.feeds import CHAIN_BLOCKS
-from tests.builders import at, encoded, event, hex_of, rows_of
+from tests.builders import amount, at, encoded, event, hex_of, page, read_csv_report, rows_of
 
 
 @pytest.fixture
@@ -25,7 +30,8 @@ def warehouse(tmp_path) -> str:
 @pytest.fixture
 def sync(spark, feeds, warehouse):
     def run(entity, rows, **options):
-        return sync_entity(entity, entity.feed.raw(spark, feeds(**{entity.feed.name: rows})), warehouse, **options)
+        raw = entity.source.raw(spark, feeds(**{entity.source.name: rows}))
+        return sync_entity(entity, raw, warehouse, **options)
 
     return run
 
@@ -133,6 +139,8 @@ def test_a_cursor_may_be_landed_as_text(sync, stored):
         ({"columns": ["id"]}, "must be stored"),
         ({"cursor": "fees_paid"}, "whole number"),
         ({"types": {"id": "text"}}, "unknown types"),
+        ({"fields": {"cost": "feesPaid"}}, "no type for cost"),
+        ({"pages": "oldTrades"}, "either a feed"),
     ],
 )
 def test_a_faulty_configuration_is_refused(change, complaint):
@@ -179,7 +187,17 @@ def test_debt_is_sampled_on_whole_steps_and_stored_blocks_stay(spark, feeds, war
             (200, 1, "backfill"),
             (300, 2, "refresh"),
         ]
-    assert "failed at 1 sampled blocks, starting with [250]" in caplog.text
+    assert "failed at 1 sampled blocks" in caplog.text
+
+
+def test_every_failed_block_is_reported(spark, feeds, warehouse, caplog):
+    headers = [*(debt_header(block, None) for block in range(150)), debt_header(150, 1), debt_header(151, 1)]
+    assert market_debt_backfill(spark, feeds(chain_blocks=headers), warehouse, start=0, step=1).count() == 1
+    assert sorted(int(row["block"]) for row in read_csv_report(Path(warehouse, FAILURE_REPORT))) == list(range(150))
+    assert "failed at 150 sampled blocks" in caplog.text
+
+    extend_market_debt(spark, feeds(chain_blocks=[debt_header(160, None), debt_header(170, 1)]), warehouse, step=10)
+    assert read_csv_report(Path(warehouse, FAILURE_REPORT)) == [{"block": "160"}]
 
 
 def test_the_calendar_resumes_and_leaves_earlier_entries_alone(spark, feeds, tmp_path):
@@ -219,7 +237,7 @@ def test_an_overlap_recovers_rows_behind_the_cursor(sync, stored):
 def test_a_remote_refresh_asks_only_for_rows_from_the_cursor_on(spark, stored, warehouse):
     def serving(rows: list[dict], expected_from: int | None):
         def fetch(request):
-            if request.from_ts != expected_from:
+            if (request.cursor, request.from_cursor) != ("ts", expected_from):
                 raise ValueError(f"unexpected {request}")
             return [] if request.after_id else rows
 
@@ -228,3 +246,50 @@ def test_a_remote_refresh_asks_only_for_rows_from_the_cursor_on(spark, stored, w
     sync_remote_entity(spark, TRANSFER_TABLE, serving([{"id": "a", "ts": 5}], None), warehouse, boundaries=[])
     sync_remote_entity(spark, TRANSFER_TABLE, serving([{"id": "b", "ts": 5}], 5), warehouse, boundaries=[])
     assert stored(TRANSFER_TABLE, "id", "first_run") == [("a", 1), ("b", 2)]
+
+
+TIPS = {
+    "table": "tips",
+    "pages": "keeperTips",
+    "cursor": "ts",
+    "columns": ["id", "ts", "keeper", "tip"],
+    "fields": {"ts": "timestamp", "keeper": "paidTo.address"},
+    "types": {"id": "string", "ts": "integer_text", "keeper": "string", "tip": "amount"},
+}
+
+
+def tip(id: str, ts: int | str, paid: str = amount(1)) -> dict:
+    return {"id": id, "timestamp": str(ts), "paidTo": {"address": f"0x{id}"}, "tip": paid}
+
+
+def test_one_file_takes_landed_pages_into_a_table(spark, feeds, stored, warehouse, tmp_path):
+    (tmp_path / "tips.json").write_text(json.dumps(TIPS))
+    entity = Entity.from_config(TIPS)
+    pages = [page(1, "keeperTips", [tip("a", 5), tip("b", 10), tip("c", 10)]), page(2, "keeperTips", "<html>")]
+    report = sync_configured_tables(spark, feeds(feed_pages=pages), warehouse, str(tmp_path), backfill=True)
+    assert rows_of(report) == [("tips", 3, 0)]
+
+    corrections = [tip("a", 11, "bad"), tip("b", 9, amount(2)), tip("behind", 9), tip("timeless", "soon")]
+    pages += [page(3, "keeperTips", corrections), page(4, "balances", [tip("other entity", 12)])]
+    for rows_from_cursor_on in (2, 1):
+        report = sync_configured_tables(spark, feeds(feed_pages=pages), warehouse, str(tmp_path))
+        assert rows_of(report) == [("tips", rows_from_cursor_on, 1)]
+        assert stored(entity, *entity.columns, "written_by") == [
+            ("a", 11, "0xa", None, "refresh"),
+            ("b", 10, "0xb", 1, "load"),
+            ("c", 10, "0xc", 1, "refresh"),
+        ]
+        assert rows_of(entity.open_quarantine(spark, warehouse).read()) == [(2, "<html>")]
+
+
+def test_a_cursor_reaches_the_fetcher_under_the_sources_name(spark, stored, warehouse):
+    entity, served = Entity.from_config(TIPS), {None: [tip("a", 5)], 5: [tip("b", 7)]}
+
+    def fetch(request):
+        if (request.cursor, request.fields) != ("timestamp", ("id", "timestamp", "paidTo", "tip")):
+            raise ValueError(f"unexpected {request}")
+        return [] if request.after_id else served[request.from_cursor]
+
+    for _ in served:
+        sync_remote_entity(spark, entity, fetch, warehouse, boundaries=[])
+    assert stored(entity, *entity.columns) == [("a", 5, "0xa", 1), ("b", 7, "0xb", 1)]

@@ -3,11 +3,13 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import DAY
-from perplake.sinks import stored_table
+from perplake.sinks import reports, stored_table
+from perplake.sinks.files import OwnFolder
+from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sinks.reports import publish_json_array, write_csv, write_json_records
 from perplake.sinks.stored_table import StoredTable
 from tests.builders import frame, read_csv_report, read_json_report, rows_of
@@ -103,10 +105,10 @@ def test_a_published_array_is_ordered_and_loses_no_digit(spark, tmp_path):
     assert json.loads(file.read_text()) == []
 
 
-def test_an_oversized_array_is_refused_not_cut(spark, tmp_path):
-    with pytest.raises(ValueError, match="too many"):
-        publish_json_array(spark.range(3), str(tmp_path / "report.json"), "id", max_records=2)
-    assert not list(tmp_path.iterdir())
+def test_an_array_has_no_row_limit(spark, tmp_path):
+    count = 1_000_000 + reports.RECORDS_PER_WRITE + 1
+    publish_json_array(spark.range(count, 0, -1), str(tmp_path / "report.json"), "id")
+    assert [record["id"] for record in json.loads((tmp_path / "report.json").read_text())] == list(range(1, count + 1))
 
 
 def test_a_failed_publication_raises_and_leaves_no_draft(spark, tmp_path):
@@ -116,11 +118,56 @@ def test_a_failed_publication_raises_and_leaves_no_draft(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["in the way", "report.json"]
 
 
-def test_report_folders_keep_values_and_are_never_overwritten(spark, tmp_path):
+def test_report_folders_keep_values(spark, tmp_path):
     report = frame(spark, "code string, fees int", [(' a,"b" ', None)])
     write_csv(report, str(tmp_path / "csv"))
     write_json_records(report, str(tmp_path / "json"))
     assert read_csv_report(tmp_path / "csv") == [{"code": ' a,"b" ', "fees": ""}]
     assert read_json_report(tmp_path / "json") == [{"code": ' a,"b" ', "fees": None}]
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_csv(report, str(tmp_path / "json"))
+
+
+@pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv_report), (write_json_records, read_json_report)])
+def test_a_report_is_replaced_only_by_a_complete_one(spark, tmp_path, monkeypatch, write, read):
+    def publish(value: str) -> None:
+        write(spark.range(1).selectExpr(f"string({value}) AS run"), str(tmp_path / "report"))
+
+    publish("1")
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        publish("raise_error('stopped')")
+    assert read(tmp_path / "report") == [{"run": "1"}]
+
+    def move_all_but_drafts(folder, source, target, move=OwnFolder._move):
+        if source.getName().startswith("_draft"):
+            raise InterruptedError
+        move(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "_move", move_all_but_drafts)
+        publish("2")
+    assert read(tmp_path / "report") == [{"run": "1"}]
+
+    publish("3")
+    assert read(tmp_path / "report") == [{"run": "3"}]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_superseded", "report"]
+    assert [read(earlier) for earlier in (tmp_path / "_superseded").iterdir()] == [[{"run": "1"}]]
+
+
+def test_a_folding_table_appends_changes_until_they_outnumber_its_rows(spark, tmp_path, rows):
+    table = FoldingTable(spark, str(tmp_path), SCHEMA, ["id"], newest_by(["id"], ["value"]), "ts")
+    changes = [[("a", 9, 1), ("b", 1, 1), ("b", 2, 0)], [("a", 3, 2)], [("a", 8, 0)], [("c", 2, 0)]]
+    stored_rows = []
+    for batch, changed in enumerate(changes):
+        for _ in range(2):
+            table.add(rows(*changed), batch=batch)
+        stored_rows.append(sum(file.rows for file in table.version.files))
+        if batch == 2:
+            assert (rows_of(table.read()), table.row_count) == ([("a", 3, 2), ("b", 1, 1)], 2)
+            assert (rows_of(table.read_matching(rows(changed[0]).select("id"))), table.high_water_mark) == (
+                [("a", 3, 2)],
+                3,
+            )
+    assert stored_rows == [2, 3, 4, 3]
+
+    table.add(rows(("b", 4, 5)))
+    table.upsert(rows(("b", 7, 0)))
+    assert rows_of(table.read()) == [("a", 3, 2), ("b", 7, 0), ("c", 2, 0)]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from perplake.functions.decoding import AMOUNT, BOOLEAN, HEX, INTEGER_TEXT
+from perplake.plans.quality.pages import page_audit
 from perplake.sources.call_results import Item, ListOf, type_contract_results, type_results
 from perplake.sources.chain import latest_market_states, market_entries, market_states
 from perplake.sources.feeds import CHAIN_BLOCKS, TRADES
@@ -20,6 +21,10 @@ BROKEN_BODIES = (
     '{"accountTransfers": [{"id": "unclosed"}]',
     '{"accountTransfers": [{"id": "trailing"}]} and more',
     '{"accountTransfers": [{"id": "extra brace"}]}}',
+    '{"accountTransfers": [{"id": "trailing member"}]},"x":1',
+    '{"accountTransfers": [{"id": "first value"}]} {"accountTransfers": []}',
+    '{"accountTransfers": [{"id": "forged flag"}]},"complete":true}',
+    '{},"content":{"accountTransfers": [{"id": "forged content"}]}',
     "{'accountTransfers': [{'id': 'single quotes'}]}",
     '{"accountTransfers": {"id": "no array"}}',
     '{"accountTransfers": null}',
@@ -49,9 +54,26 @@ def test_page_files_are_read_and_broken_ones_set_aside(spark, tmp_path):
         (landed / f"{number}.json").write_text(json.dumps({"accountTransfers": [{"id": "a", "size": "-1"}]}, indent=2))
     (landed / "notes.txt").write_text("not a page")
 
-    records = read_page_files(spark, str(landed), ACCOUNT_TRANSFERS, str(tmp_path / "quarantine"))
-    assert rows_of(records) == [("a", None, Decimal("-1E-18"), None, 100)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == list(enumerate(BROKEN_BODIES))
+    for _ in range(2):
+        records = read_page_files(spark, str(landed), ACCOUNT_TRANSFERS, str(tmp_path / "quarantine"))
+        assert rows_of(records) == [("a", None, Decimal("-1E-18"), None, 100)]
+        assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == list(enumerate(BROKEN_BODIES))
+
+
+def test_the_audit_counts_every_kind_of_broken_page(spark, feeds):
+    bodies = [*BROKEN_BODIES, None, [], [{"id": "a"}, {"id": "a"}, {"size": "1"}], [{"id": "a"}, {"id": "b"}]]
+    pages = [page(number, "accountTransfers", body) for number, body in enumerate(bodies)]
+    (audit,) = page_audit(spark, feeds(feed_pages=[*pages, page(99, "stakers", "0xa,1")])).collect()
+    assert audit.asDict() == {
+        "entity": "accountTransfers",
+        "pages": len(bodies),
+        "broken_pages": len(BROKEN_BODIES) + 1,
+        "empty_pages": 1,
+        "elements": 5,
+        "keyless_elements": 1,
+        "records": 2,
+        "largest_page": 3,
+    }
 
 
 def test_csv_lists_skip_headers_and_blank_lines(spark, feeds):
@@ -106,12 +128,12 @@ def remote_trades(short_pages: bool = False):
     rows = [*({"id": id, "ts": 5, "size": "1"} for id in REMOTE_IDS), {"id": "early", "ts": 4}, {"id": "late", "ts": 6}]
 
     def fetch(request):
-        if (request.fields, request.from_ts, request.through_ts) != (("id", "size"), 5, 5):
+        if (request.fields, request.from_cursor, request.through_cursor) != (("id", "size"), 5, 5):
             raise ValueError(f"unexpected {request}")
         matching = [
             {name: row.get(name) for name in request.fields}
             for row in sorted(rows, key=lambda row: row["id"])
-            if request.from_ts <= row["ts"] <= request.through_ts
+            if request.from_cursor <= row[request.cursor] <= request.through_cursor
             and (request.from_id is None or row["id"] >= request.from_id)
             and (request.before_id is None or row["id"] < request.before_id)
             and (request.after_id is None or row["id"] > request.after_id)
@@ -128,7 +150,7 @@ def remote_trades(short_pages: bool = False):
 def test_keyset_scan_reads_every_row_once(spark, boundaries, page_size, short_pages):
     fetch = remote_trades(short_pages)
     rows = keyset_scan(
-        spark, TRADES, fetch, ["size"], from_ts=5, through_ts=5, boundaries=boundaries, page_size=page_size
+        spark, TRADES, fetch, ["size"], from_cursor=5, through_cursor=5, boundaries=boundaries, page_size=page_size
     )
     assert rows_of(rows) == [(id, "1") for id in sorted(REMOTE_IDS)]
 
