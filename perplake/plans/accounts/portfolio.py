@@ -4,7 +4,8 @@ A trade reports the margin left in its market, so it sets that balance; a transf
 trades apply before transfers, and otherwise in id order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from perplake.functions.amounts import net, total, totals
 from perplake.operators.joins import stack
 from perplake.operators.running import balance_changes, running
+from perplake.session import run_side_by_side
 from perplake.sinks.reports import write_csv
 from perplake.sources.feeds import TRADES, TRANSFERS
 from perplake.sources.pages import BALANCES, read_records
@@ -20,6 +22,7 @@ from perplake.workspace import materialize, run_folder
 # The stablecoin in which margin is paid. A balance of it is cash, not futures margin.
 WALLET_ASSET = "sUSD"
 LARGEST_MARKETS = ("sAURQ", "sBRYX", "CYNEV", "DOVAQ")
+EVERYONE = ()
 
 TRADE_COLUMNS = ("account", "asset", "ts", "margin")
 TRANSFER_COLUMNS = ("account", "asset", "ts", "size")
@@ -66,14 +69,19 @@ def total_margin_history(events: DataFrame) -> DataFrame:
     return _accumulate(margin_changes(events).groupBy("account", "ts").agg(*totals("events"), futures), ["futures"])
 
 
+def balance_history(events: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Per account and second with events: under each name, the sum of the balances whose asset meets its condition."""
+    places = [f"_{place}" for place in range(len(columns))]
+    changes = [_change_in(assets).alias(place) for assets, place in zip(columns.values(), places, strict=True)]
+    seconds = margin_changes(events).groupBy("account", "ts").agg(*changes)
+    return _accumulate(seconds, places).toDF("account", "ts", *columns)
+
+
 def margin_history_by_asset(events: DataFrame, assets: Sequence[str]) -> DataFrame:
     """Per account and second with events: the balance of each asset, under its lower-cased name, and of all others."""
-    places = [f"_{place}" for place in range(len(assets))]
-    changes = [_change_in(F.col("asset") == asset).alias(place) for asset, place in zip(assets, places, strict=True)]
-    others = _change_in(~F.col("asset").isin(*assets)).alias("other_assets")
-    seconds = margin_changes(events).groupBy("account", "ts").agg(*changes, others)
-    history = _accumulate(seconds, [*places, "other_assets"])
-    return history.toDF("account", "ts", *(asset.lower() for asset in assets), "other_assets")
+    chosen = {asset: F.col("asset") == asset for asset in assets}
+    history = balance_history(events, chosen | {"other_assets": ~F.col("asset").isin(*assets)})
+    return history.toDF(*map(str.lower, history.columns))
 
 
 def margin_and_wallet_history(events: DataFrame, balances: DataFrame) -> DataFrame:
@@ -95,29 +103,44 @@ def margin_and_wallet_history(events: DataFrame, balances: DataFrame) -> DataFra
     return history.withColumn("wallet", F.coalesce("wallet", F.lit(0))).withColumn("total", net("futures", "wallet"))
 
 
-def _read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str, accounts: Sequence[str]) -> DataFrame:
+    """The `margin_events` of these accounts, in any case, or of `EVERYONE`."""
     trades = TRADES.read(spark, data_dir, *TRADE_COLUMNS)
-    return margin_events(trades, TRANSFERS.read(spark, data_dir, *TRANSFER_COLUMNS))
+    events = margin_events(trades, TRANSFERS.read(spark, data_dir, *TRANSFER_COLUMNS))
+    return events.where(F.col("account").isin([account.lower() for account in accounts])) if accounts else events
+
+
+def write_events(events: DataFrame, folder: str) -> None:
+    """Write `margin_events` as CSV, each account's in the order in which they apply."""
+    order = ["account", "ts", "kind", "id"]
+    write_csv(events.select(*order, "asset", "amount").orderBy(*order), f"{folder}/margin_events")
+
+
+def write_history(history: DataFrame, uri: str) -> None:
+    write_csv(history.orderBy("account", "ts"), uri)
 
 
 def portfolio_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every trader's total futures margin over time. Writes it to `portfolio` and its events to `margin_events`."""
-    folder = run_folder(spark, "portfolio", output_dir)
-    events = materialize(_read_events(spark, data_dir))
-    write_csv(events, f"{folder}/margin_events")
-    history = materialize(total_margin_history(events))
-    write_csv(history, f"{folder}/portfolio")
-    return history
+    folder, events = run_folder(spark, "portfolio", output_dir), materialize(read_events(spark, data_dir, EVERYONE))
+
+    def publish_history() -> DataFrame:
+        history = materialize(total_margin_history(events))
+        write_history(history, f"{folder}/portfolio")
+        return history
+
+    jobs = {"events": partial(write_events, events, folder), "history": publish_history}
+    return run_side_by_side(spark, jobs)["history"]
 
 
 def portfolio_with_wallet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every trader's futures margin and stablecoin wallet over time. Also written to `portfolio_with_wallet`."""
     balances = read_records(spark, data_dir, BALANCES)
-    history = materialize(margin_and_wallet_history(_read_events(spark, data_dir), balances))
-    write_csv(history, f"{run_folder(spark, 'portfolio', output_dir)}/portfolio_with_wallet")
+    history = materialize(margin_and_wallet_history(read_events(spark, data_dir, EVERYONE), balances))
+    write_history(history, f"{run_folder(spark, 'portfolio', output_dir)}/portfolio_with_wallet")
     return history
 
 
 def portfolio_by_asset(spark: SparkSession, data_dir: str, assets: Sequence[str] = LARGEST_MARKETS) -> DataFrame:
     """Every trader's margin history with one column per chosen asset, carried forward between events."""
-    return margin_history_by_asset(_read_events(spark, data_dir), assets)
+    return margin_history_by_asset(read_events(spark, data_dir, EVERYONE), assets)
