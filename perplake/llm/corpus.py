@@ -8,15 +8,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perplake.llm.texts import text_portions
 from perplake.operators.joins import stored_lookup, unused_name
 from perplake.sinks.files import OwnFolder
-from perplake.workspace import shared_folder
+from perplake.workspace import shared_folder, ship_package
 
 LAST_ID = 2**63 - 1
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+type Batches = Iterator[pa.RecordBatch]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -54,9 +57,16 @@ def text_udf(function: Callable[[pa.Array], pa.Array | np.ndarray], data_type: s
                 result = function(texts[rows])
                 yield result if isinstance(result, pa.Array) else pa.array(result)
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply, data_type)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Pass each partition through `function`, as Arrow batches."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`: what the stored `lookup` of unique keys and their values holds for `key`, or null.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from perplake.llm.corpus import WorkingTable, attach, document_key, read_table, text_or_empty
+from perplake.llm.corpus import Batches, WorkingTable, attach, document_key, map_batches, read_table, text_or_empty
 from perplake.llm.patience import common_blocks
 from perplake.operators.joins import stored_lookup, unused_name
 
@@ -56,7 +56,7 @@ def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int, passage_bytes
     return WorkingTable(judged.where("overlaps").drop("overlaps"), "overlapping-documents", replaces=shared)
 
 
-def _align_partition(min_block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_partition(min_block_bytes: int, batches: Batches) -> Batches:
     """Rows come by document: its own outline, then one per partner. Only two are needed at a time."""
 
     def deletions() -> Iterator[dict]:
@@ -94,7 +94,7 @@ def find_copied_lines(
     partners = stored_lookup(pairs.rows, earlier, ["earlier"], spread_by=["document"])
     both = own.unionByName(partners.selectExpr("document", "hashes", "true AS is_partner"), allowMissingColumns=True)
     grouped = both.repartition("document").sortWithinPartitions("document.id", "document.digest", "is_partner")
-    aligned = grouped.mapInArrow(partial(_align_partition, min_block_bytes), from_arrow_schema(COPIED_LINES))
+    aligned = map_batches(grouped, partial(_align_partition, min_block_bytes), from_arrow_schema(COPIED_LINES))
     copied = WorkingTable(aligned, "copied-lines")
     outlines.drop()
     pairs.drop()

@@ -6,7 +6,6 @@ where a window of that stream ends. Neither pass shuffles a token, and only the
 """
 
 import os
-from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.llm.corpus import WorkingTable, constant, read_table
+from perplake.llm.corpus import Batches, WorkingTable, constant, map_batches, read_table
 from perplake.llm.texts import Texts, text_portions
 from perplake.llm.tokenization import worker_tokenizer
 
@@ -26,7 +25,7 @@ ID_BYTES = 4
 ENCODE_BYTES = 6 * 2**20
 
 
-def _encode_partition(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_partition(definition: str, end_id: int, batches: Batches) -> Batches:
     before = 0
     for batch in batches:
         for rows in text_portions(batch["text"], ENCODE_BYTES):
@@ -62,7 +61,7 @@ def pack_documents(
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text", "spark_partition_id() AS part")
     schema = "doc_id long, part int, before long, doc_tokens long, ids binary"
-    encoded = WorkingTable(texts.mapInArrow(partial(_encode_partition, definition, end_id), schema), "tokens").rows
+    encoded = WorkingTable(map_batches(texts, partial(_encode_partition, definition, end_id), schema), "tokens").rows
 
     totals = dict(encoded.groupBy("part").sum("doc_tokens").collect())
     bases = [0, *accumulate(totals.get(part, 0) for part in range(max(totals, default=0)))]

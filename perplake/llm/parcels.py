@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from perplake.llm.corpus import WorkingTable, text_or_empty
+from perplake.llm.corpus import Batches, WorkingTable, map_batches, text_or_empty
 from perplake.llm.texts import ROW_OVERHEAD_BYTES, run_bounds, run_starts
 
 ARROW_SCHEMA = pa.schema(
@@ -119,12 +119,12 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 def for_each(parcels: DataFrame, work: Callable[[Parcel], Iterable[Parcel]]) -> DataFrame:
     """Replace each parcel, where it lies, by those that `work` makes of it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for parcel in from_table(batch):
                 yield from to_table(work(parcel)).to_batches()
 
-    return parcels.mapInArrow(run, SCHEMA)
+    return map_batches(parcels, run, SCHEMA)
 
 
 def by_bucket(inputs: Sequence[DataFrame], work: Callable, schema: str | None = None) -> DataFrame:

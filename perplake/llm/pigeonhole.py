@@ -7,7 +7,7 @@ Wang, Xiao, Wang, Lin and Ishikawa, "GPH: similarity search in Hamming space", I
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perplake.llm.corpus import WorkingTable
+from perplake.llm.corpus import Batches, WorkingTable, map_batches
 from perplake.operators.joins import stored_lookup
 
 BITS = 64
@@ -43,11 +43,11 @@ def _project(fingerprints: np.ndarray, bits: Sequence[int]) -> np.ndarray:
 def _tally(nodes: DataFrame, size: int, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum, over all batches of fingerprints, of the `size` counters that `count` gives for a batch."""
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_partition(batches: Batches) -> Batches:
         counters = sum((count(batch[0].to_numpy()) for batch in batches), np.zeros(size, np.int64))
         yield pa.record_batch({"counter": np.flatnonzero(counters), "count": counters[counters > 0]})
 
-    partial_sums = nodes.select("fingerprint").mapInArrow(per_partition, "counter long, count long")
+    partial_sums = map_batches(nodes.select("fingerprint"), per_partition, "counter long, count long")
     counters, sums = partial_sums.groupBy("counter").sum("count").toArrow().columns
     return np.bincount(counters.to_numpy(), sums.to_numpy(), size)
 
@@ -132,7 +132,7 @@ class Partitioning:
             costs[:, partition, 1:] = np.cumsum(at_distance + PROBE_COST * probes, axis=1)
         return costs
 
-    def entries(self, nodes: pa.RecordBatch, histograms: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def entries(self, nodes: pa.RecordBatch, histograms: np.ndarray) -> Batches:
         """Each node under its own value in every partition, and under the values within its threshold there."""
         fingerprints = nodes["fingerprint"].to_numpy()
         thresholds = allocate_thresholds(self.costs(fingerprints, histograms))
@@ -192,14 +192,14 @@ def hamming_links(nodes: DataFrame, distance: int, *, max_bucket: int = MAX_BUCK
     layout = Partitioning(group_correlated_bits(_tally(nodes, BITS**2, count_bit_pairs), rows, partitions), distance)
     histograms = _tally(nodes, layout.counters, layout.histograms)
 
-    def file_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def file_entries(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), BATCH_ROWS):
                 yield from layout.entries(batch.slice(start, BATCH_ROWS), histograms)
 
     schema = f"{nodes.schema.toDDL()}, mask long, value long, probes boolean, indexed boolean"
     tables: list[WorkingTable] = []
-    entries = _split_crowded(nodes.mapInArrow(file_entries, schema), distance, max_bucket, tables)
+    entries = _split_crowded(map_batches(nodes, file_entries, schema), distance, max_bucket, tables)
     probes = entries.where("probes").selectExpr("mask", "value", "node AS a", "fingerprint AS low")
     index = entries.where("indexed").selectExpr("mask", "value", "node AS b", "fingerprint AS high")
     verified = probes.join(index, ["mask", "value"]).where(f"low < high AND bit_count(low ^ high) <= {distance}")

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from perplake.llm import parcels
 from perplake.llm.anchors import CHUNK_WINDOWS, MAX_WINDOW, find_stretches, window_hashes
-from perplake.llm.corpus import document_key, read_table, text_or_empty
+from perplake.llm.corpus import Batches, document_key, map_batches, read_table, text_or_empty
 from perplake.llm.parcels import Parcel
 from perplake.llm.suffix_arrays import common_prefixes, merge_repeats, suffix_array
 from perplake.llm.texts import (
@@ -37,6 +37,7 @@ from perplake.llm.texts import (
     run_starts,
     text_portions,
 )
+from perplake.workspace import ship_package
 
 WINDOW_BYTES = 100
 BLOCK_BYTES = 8 * 2**20
@@ -126,7 +127,7 @@ def _spans(pieces: pa.RecordBatch, bounds: np.ndarray, repeats: np.ndarray, wind
     return _located(pieces, rows, FINDINGS, start=starts, stop=stops, group=pieces["id"].to_numpy()[rows] ^ rows)
 
 
-def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Batches:
     """The spans that repeat within a shard, and the sorted runs that have yet to meet those of other shards."""
     shard = _in_origin_order(shard)
     texts = Texts.of(shard["text"])
@@ -167,9 +168,7 @@ def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Iterator
     )
 
 
-def _search_shards(
-    window: int, shard_bytes: int, max_runs: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search_shards(window: int, shard_bytes: int, max_runs: int, batches: Batches) -> Batches:
     for batch in batches:
         for regions in text_portions(batch["text"], shard_bytes):
             yield from _search_shard(window, max_runs, batch[regions])
@@ -183,7 +182,7 @@ def _merge_runs(window: int, runs: pa.RecordBatch) -> pa.RecordBatch:
     return _spans(runs, texts.bounds, repeats, window).select(SPANS.names)
 
 
-def _merge_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_shards(window: int, batches: Batches) -> Batches:
     """Pass on the spans, and merge the runs. They come by group, and a batch's last group may go on in the next."""
     unfinished = []
     for batch in batches:
@@ -247,6 +246,7 @@ def remove_repeats(
     """
     if not 0 < window <= MAX_WINDOW:
         raise ValueError(f"window must be from 1 to {MAX_WINDOW}")
+    ship_package(documents.sparkSession)
     blocks = parcels.buckets_for(documents, block_bytes)
     key = document_key()
     keyed = documents.select(F.col("doc_id").cast("long"), key["id"], key["digest"], text_or_empty())
@@ -262,9 +262,9 @@ def remove_repeats(
 
     # The result does not depend on which regions share a shard, so Spark may split a crowded home.
     shards = regions.hint("rebalance", "home").sortWithinPartitions("home")
-    findings = shards.mapInArrow(partial(_search_shards, window, shard_bytes, max_runs), from_arrow_schema(FINDINGS))
+    findings = map_batches(shards, partial(_search_shards, window, shard_bytes, max_runs), from_arrow_schema(FINDINGS))
     groups = findings.repartition("group").sortWithinPartitions("group", *ORIGIN)
-    spans = groups.mapInArrow(partial(_merge_shards, window), from_arrow_schema(SPANS))
+    spans = map_batches(groups, partial(_merge_shards, window), from_arrow_schema(SPANS))
 
     spans_by_block = spans.withColumn("block", _block_number(blocks)).groupBy("block")
     results = by_block.cogroup(spans_by_block).applyInArrow(_remove_spans, RESULT)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from perplake.llm import parcels
-from perplake.llm.corpus import WorkingTable
+from perplake.llm.corpus import Batches, WorkingTable, map_batches
 from perplake.llm.parcels import Parcel
 from perplake.llm.texts import NOT_WHITESPACE, Texts, bounds_of, text_portions
 
@@ -55,7 +55,7 @@ def _tokens(column: pa.Array) -> pa.BinaryArray:
     return Texts(texts.data[in_word], bounds_of(np.insert(words.sizes, words.bounds[1:], 0))).to_arrow()
 
 
-def _hashed_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _hashed_blocks(block_bytes: int, batches: Batches) -> Iterator[Block]:
     for batch in batches:
         for portion in text_portions(batch["text"], block_bytes):
             doc_ids, trains, texts = batch[portion].columns
@@ -77,7 +77,7 @@ def _texts(documents: DataFrame, trains: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce(trains, F.lit(False)).alias("trains"), "text")
 
 
-def _count_words(block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(block_bytes: int, buckets: int, batches: Batches) -> Batches:
     for block in _hashed_blocks(block_bytes, batches):
         counts = np.bincount(block.tokens).astype(np.uint32)
         yield from parcels.to_table(parcels.scatter(None, block.words % buckets, block.words, counts)).to_batches()
@@ -95,12 +95,12 @@ def _number_words(buckets: int, bucket: int, tallies: list[Parcel]) -> Iterator[
 def build_vocabulary(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Vocabulary:
     """Count every token of these documents."""
     buckets = parcels.buckets_for(documents, block_bytes * BLOCKS_PER_WORD_BUCKET)
-    tallies = _texts(documents, F.lit(True)).mapInArrow(partial(_count_words, block_bytes, buckets), parcels.SCHEMA)
+    tallies = map_batches(_texts(documents, F.lit(True)), partial(_count_words, block_bytes, buckets), parcels.SCHEMA)
     table = parcels.store(parcels.by_bucket([tallies], partial(_number_words, buckets)), "vocabulary")
     return Vocabulary(table, buckets, *map(int, parcels.sum_totals(table.rows, 2)))
 
 
-def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
     for number, block in enumerate(_hashed_blocks(block_bytes, batches), TaskContext.get().partitionId() << 32):
         yield from parcels.to_table([Parcel(number, None, block)]).to_batches()
 
@@ -130,7 +130,7 @@ def encode_corpus(
     documents: DataFrame, vocabulary: Vocabulary, trains: Column, block_bytes: int = BLOCK_BYTES
 ) -> WorkingTable:
     """One parcel per `Block` of the documents, whose words are numbers. `trains` marks the rows to learn from."""
-    packed = _texts(documents, trains).mapInArrow(partial(_pack_blocks, block_bytes), parcels.SCHEMA)
+    packed = map_batches(_texts(documents, trains), partial(_pack_blocks, block_bytes), parcels.SCHEMA)
     hashed, buckets = parcels.store(packed, "hashed-blocks"), vocabulary.buckets
     questions = parcels.for_each(hashed.rows, partial(_ask_numbers, buckets))
     replies = parcels.by_bucket([vocabulary.table.rows, questions], partial(_tell_numbers, buckets))

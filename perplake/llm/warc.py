@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_hexdigest
 
-from perplake.llm.corpus import WorkingTable, attach, read_table, text_or_empty
+from perplake.llm.corpus import Batches, WorkingTable, attach, map_batches, read_table, text_or_empty
 from perplake.llm.texts import text_portions
 from perplake.llm.warc_format import BUFFER_BYTES, create_file, format_record, open_file, payload_digest, read_records
 from perplake.sinks.files import SharedPath
@@ -54,7 +54,7 @@ def _map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[di
     """Stream each partition through `transform` as dicts. The first input column must be the bulky one."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         portions = (batch[portion].to_pylist() for batch in batches for portion in text_portions(batch[0]))
         waiting, size = [], 0
         for row in transform(chain.from_iterable(portions)):
@@ -65,7 +65,7 @@ def _map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[di
                 waiting, size = [], 0
         yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def _one_per_task(work: DataFrame) -> DataFrame:
