@@ -73,7 +73,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _in_time_slots(
     left: DataFrame, right: DataFrame, times: tuple[str, str], band: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Each right row in its `_slot`, which is as wide as the band, and each left row in the one or two that it reaches."""
+    """Each right row in its `_slot`, as wide as the band, and each left row in the one or two that it reaches."""
     (left_ts, right_ts), width = times, band[1] - band[0] + 1
     first_slot, last_slot = (floor_to(f"{left_ts} + {offset}", width) for offset in band)
     probes = left.withColumn("_slot", F.explode(F.sequence(first_slot, last_slot, F.lit(width))))
@@ -90,7 +90,7 @@ def _join_in_band(
 
 
 def _in_tiles(rows: DataFrame, group: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row in one strip of its `own` side, and copy it to every tile that the `other` side's strips cut there."""
+    """Put each row in one strip of its `own` side, and copy it to every strip of the `other`."""
     tiled = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
     tiled = tiled.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
     # Tiles are small before the join and large after it, so adaptive execution must not merge their partitions.
@@ -122,7 +122,10 @@ def band_join(
 
     left, right = (stored_lookup(side, crowded, group, spread_by=side.columns) for side in sides)
     quiet = (side.where("_left IS NULL").drop(*strips) for side in (left, right))
-    tiles = _in_tiles(left.where("_left > 0"), group, *strips), _in_tiles(right.where("_left > 0"), group, *strips[::-1])
+    tiles = (
+        _in_tiles(left.where("_left > 0"), group, own="_left", other="_right"),
+        _in_tiles(right.where("_right > 0"), group, own="_right", other="_left"),
+    )
     pairs = _join_in_band(*quiet, group, times, band, "inner").select(*columns)
     return pairs.union(_join_in_band(*tiles, [*group, *strips], times, band, "inner").select(*columns))
 

@@ -111,12 +111,13 @@ def market_key_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's canonical key, in how many ways the feeds spell it, and its trades, orders and funding updates."""
     feeds = {"trades": TRADES, "order_count": ORDERS, "funding_updates": FUNDING_RATES}
     uses = stack(_named(name, feed.raw(spark, data_dir).select("id", "market_key")) for name, feed in feeds.items())
-    decoded = HEX.decode("market_key")
-    ids = uses.withColumn("market_key", decoded).distinct()
-    spellings = _named("spellings", uses.select("market_key").distinct()).withColumn("market_key", decoded)
+    # Each row stands for its id in its table and for its spelling, so that one pass finds the distinct ones of both.
+    facts = F.expr("stack(2, table_name, id, 'spellings', market_key) AS (table_name, fact)")
     counted = ["spellings", *feeds]
     return (
-        stack([ids, spellings])
+        uses.withColumn("decoded", HEX.decode("market_key"))
+        .select(F.col("decoded").alias("market_key"), facts)
+        .distinct()
         .where("market_key IS NOT NULL")
         .groupBy("market_key")
         .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in counted))

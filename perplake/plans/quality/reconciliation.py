@@ -90,7 +90,7 @@ def reconcile_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_position_breaks(trades: DataFrame) -> DataFrame:
     """A second is a break if its trades report position sizes, none of which is the sum of all fills so far."""
     moment = ["position_id", "ts"]
-    fills = trades.where("position_id IS NOT NULL")
+    fills = materialize(trades.where("position_id IS NOT NULL").select(*moment, "size", "position_size"))
     seconds = fills.groupBy(*moment).agg(
         *totals("size"), F.count("*").alias("trades"), (F.count("position_size") > 0).alias("has_report")
     )

@@ -8,6 +8,7 @@ from perplake.functions.periods import HOUR, floor_to
 from perplake.functions.trading import notional
 from perplake.operators.sessions import activity_spans, with_session_start
 from perplake.sources.feeds import TRADES
+from perplake.workspace import materialize
 
 
 def find_cascades(trades: DataFrame, gap_seconds: int) -> DataFrame:
@@ -15,7 +16,7 @@ def find_cascades(trades: DataFrame, gap_seconds: int) -> DataFrame:
 
     Cascades are found among time slots and then looked up by each trade, so a long one is still summed in parallel.
     """
-    liquidations = trades.where("order_type = 'Liquidation' AND asset IS NOT NULL")
+    liquidations = materialize(trades.where("order_type = 'Liquidation' AND asset IS NOT NULL"))
     slots = with_session_start(activity_spans(liquidations, ["asset"], gap_seconds), ["asset"], gap_seconds)
     in_order = F.struct("ts", "id", "price")
     return (

@@ -13,19 +13,24 @@ OFFSET_SECONDS = 60
 TRADE_COLUMNS = ("account", "asset", "ts", "size")
 
 
-def find_offsetting_pairs(trades: DataFrame, within_seconds: int = OFFSET_SECONDS) -> DataFrame:
-    """Per pair of accounts: their `matches`, a buy and a sell of the same asset and size close together in time.
+def offsetting_lots(trades: DataFrame, within_seconds: int = OFFSET_SECONDS) -> DataFrame:
+    """Each account's `buys` beside another's `sells` of the same asset and size, close together in time.
 
-    An account's equal trades in one second are counted rather than listed, and counts are multiplied. Only buys and
-    sells that do offset each other are ever paired.
+    An account's equal trades in one second are counted rather than listed. Only buys and sells that do offset each
+    other are ever paired.
     """
     lots = materialize(trades.dropna(subset=TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("lots")))
     buys = lots.where("size > 0").toDF("buyer", "asset", "buy_ts", "size", "buys")
     sells = lots.where("size < 0").toDF("seller", "asset", "sell_ts", "size", "sells")
     mirrored = sells.withColumn("size", negated("size"))
+    band = (-within_seconds, within_seconds)
+    return band_join(buys, mirrored, ["asset", "size"], ("buy_ts", "sell_ts"), band).where("buyer != seller")
+
+
+def find_offsetting_pairs(trades: DataFrame, within_seconds: int = OFFSET_SECONDS) -> DataFrame:
+    """Per pair of accounts: their `matches`, each a buy and a sell among their `offsetting_lots`."""
     return (
-        band_join(buys, mirrored, ["asset", "size"], ("buy_ts", "sell_ts"), (-within_seconds, within_seconds))
-        .where("buyer != seller")
+        offsetting_lots(trades, within_seconds)
         .groupBy(F.least("buyer", "seller").alias("account_a"), F.greatest("buyer", "seller").alias("account_b"))
         .agg(
             F.expr("sum(buys * sells) AS matches"),

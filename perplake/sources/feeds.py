@@ -224,6 +224,10 @@ MARGIN_VERSIONS = Feed(
 
 ACCOUNT_OWNERS = Feed("account_owners", _each(STRING, "id owner"))
 
+ACCOUNT_REVIEWS = Feed(
+    "account_reviews", _each(BIGINT, "review_id ts") | _each(STRING, "account verdict"), key=("review_id",)
+)
+
 POSITION_FIELDS = _each(BIGINT, "id last_funding_index") | _each(AMOUNT, "margin last_price size")
 
 POSITION_DETAILS = Feed(

@@ -22,6 +22,15 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def unmerged(spark: SparkSession) -> SparkSession:
+    """A session that neither merges small partitions nor broadcasts unasked, so that few rows behave like many."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}", pytrace=False)

@@ -1,13 +1,16 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from perplake.functions.periods import WEEK
-from perplake.plans.accounts.adhoc import query_feeds
+from perplake.plans.accounts.adhoc import adhoc_sql_account_summary, query_feeds
 from perplake.plans.accounts.allocations import allocation_overlap
 from perplake.plans.accounts.drawdown import account_drawdown
+from perplake.plans.accounts.export import portfolio_export
+from perplake.plans.accounts.margin import margin_snapshots, owner_net_flows
 from perplake.plans.accounts.portfolio import portfolio_by_asset, portfolio_value, portfolio_with_wallet
-from tests.builders import amount, event, page, read_csv_report, rows_of, write_rows
+from tests.builders import amount, at, encoded, event, page, read_csv_report, rows_of, write_rows
 
 
 @pytest.fixture
@@ -72,3 +75,64 @@ def test_ad_hoc_sql_may_hold_braces_and_its_own_with_clause(spark, tmp_path):
     question = "WITH dear AS (SELECT * FROM trades WHERE id RLIKE '^a{1}$') SELECT sum(price) FROM dear -- note\n;"
     assert rows_of(query_feeds(spark, str(tmp_path), question)) == [(2,)]
     assert not spark.catalog.tableExists("trades")
+
+
+def test_an_export_has_the_chosen_traders_in_order_with_a_column_per_asset(unmerged, feeds, tmp_path):
+    odd_name, exact = 'a,"b"\r\n%0A', Decimal("12345678901234567890.000000000000000001")
+    moves = [("0xB", 10, "eth", 1), ("0xb", 9, "ETH", exact), ("0xb", 10, "sUSD", 4), ("0xa", 5, odd_name, 2)]
+    moves += [("0xa", 100, odd_name, -2), ("0xc", 1, "not exported", 1)]
+    data_dir = feeds(transfers=[event(str(row), row[1], account=row[0], asset=row[2], size=row[3]) for row in moves])
+    portfolio_export(unmerged, data_dir, str(tmp_path))
+    cells = portfolio_export(unmerged, data_dir, str(tmp_path), accounts=["0XA", "0xb"])
+    assert rows_of(cells.drop("futures")) == [
+        ("0xa", 5, odd_name, 2),
+        ("0xa", 100, None, None),
+        ("0xb", 9, "ETH", exact),
+        *[("0xb", 10, asset, balance) for asset, balance in (("ETH", exact), ("eth", 1), ("sUSD", 4))],
+    ]
+    lines = read_csv_report(tmp_path / "margin_history")
+    assert list(lines[0]) == ["account", "ts", "1:ETH", '2:a,"b"%0D%0A%250A', "3:eth", "4:sUSD", "futures"]
+    assert [line["ts"] for line in lines] == ["5", "100", "9", "10"]
+    assert lines[-1]["futures"] == "12345678901234567891.000000000000000001"
+    events = [(line["ts"], line["kind"]) for line in read_csv_report(tmp_path / "margin_events")]
+    assert events == [(ts, "transfer") for ts in ("5", "100", "9", "10", "10")]
+
+
+def test_a_margin_snapshot_follows_an_id_to_its_new_holder(spark, feeds):
+    changes = [("eth", 1, "a", 5, 5), ("btc", 10, "a", None, 2), ("btc", 11, "b", 0, 3), ("eth", 20, None, 7, 7)]
+    versions = [encoded(id=id, block=b, account=who, margin=held, deposits=paid) for id, b, who, held, paid in changes]
+    assert rows_of(margin_snapshots(spark, feeds(margin_versions=versions * 2), [0, 10, 19, 20])) == [
+        (10, "a", 2, 5, 7, 0, 10),
+        (19, "a", 1, 5, 5, 0, 1),
+        (19, "b", 1, 0, 3, 0, 11),
+        (20, "b", 1, 0, 3, 0, 11),
+    ]
+
+
+def test_net_flows_gather_an_owners_proxies_and_run_on_across_months(spark, feeds):
+    march = at("1970-03-01")
+    moves = [("proxy", 0, 10), ("owner", 1, -3), ("proxy", march, -9), ("orphan", 0, 0), ("unsized", 0, None)]
+    transfers = [event(str(row), row[1], account=row[0], size=row[2]) for row in moves]
+    owners = [{"id": "proxy", "owner": "owner"}, {"id": "orphan", "owner": None}]
+    assert rows_of(owner_net_flows(spark, feeds(transfers=transfers * 2, account_owners=owners * 2))) == [
+        ("orphan", date(1970, 1, 1), 1, 0, 0, 0),
+        ("owner", date(1970, 1, 1), 2, 10, 3, 7),
+        ("owner", date(1970, 3, 1), 1, 0, 9, -2),
+    ]
+
+
+def test_the_account_summary_uses_current_orders_and_positions(spark, feeds):
+    data_dir = feeds(
+        trades=[event("1", 5, account="a", fees_paid=2), event("2", 9, account="a"), event("3", 1)] * 2,
+        transfers=[event("1", 0, account="A", size=-4)],
+        futures_orders=[
+            event(id, ts, account="a", status=status)
+            for id, ts, status in [("done", 0, "Pending"), ("done", 1, "Filled"), ("waits", 0, "Pending")]
+        ],
+        position_versions=[encoded(id="p", block=block, account=who, is_open=True) for block, who in enumerate("zb")],
+    )
+    assert rows_of(adhoc_sql_account_summary(spark, data_dir)) == [
+        ("A", 0, 0, None, -4, 0, 0),
+        ("a", 2, 2, 9, 0, 1, 0),
+        ("b", 0, 0, None, 0, 0, 1),
+    ]

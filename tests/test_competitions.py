@@ -8,6 +8,7 @@ from perplake.plans.competitions.leaderboards import (
     margin_leaderboard,
 )
 from perplake.plans.competitions.quests import cross_margin_quest, quest_eligibility
+from perplake.plans.competitions.weekly import weekly_leaderboards
 from tests.builders import amount, at, encoded, page, read_csv_report, read_json_report, rows_of
 
 START, END = 10, 20
@@ -133,3 +134,22 @@ def test_one_quests_list_is_the_next_ones_earlier_list(spark, contest, tmp_path)
     assert rows_of(second.where("source = 'earlier'"), *first.columns) == rows_of(first)
     written = read_csv_report(tmp_path / "cross_margin_quest")
     assert [row["account"] for row in written] == ["veteran", "twin", "gold", "silver", "new"]
+
+
+def test_weekly_boards_turn_on_monday_share_ranks_and_follow_a_holder_that_changes(spark, feeds):
+    monday = at("2023-01-09")
+    changes = [("a", 1, -1, "proxy", 1_100, 1_000), ("b", 1, -1, "b", 150, 100), ("c", 1, -1, "c", 100, 100)]
+    changes += [("a", 2, 0, "proxy", 1_650, 1_000), ("b", 2, 0, "c", 150, 100), ("d", 2, 0, "b", 0, 0)]
+    versions = [
+        encoded(id=id, block=block, ts=monday + later, account=holder, margin=margin, deposits=deposits)
+        for id, block, later, holder, margin, deposits in changes
+    ]
+    boards = weekly_leaderboards(spark, feeds(margin_versions=versions, account_owners=[{"id": "proxy", "owner": "a"}]))
+    assert rows_of(boards) == [
+        (date(2023, 1, 2), "a", 100, 0.1, 1),
+        (date(2023, 1, 2), "b", 50, 0.1, 1),
+        (date(2023, 1, 2), "c", 0, 0, 2),
+        (date(2023, 1, 9), "a", 550, 0.5, 1),
+        (date(2023, 1, 9), "b", -50, -0.1, 3),
+        (date(2023, 1, 9), "c", 50, 0.1, 2),
+    ]

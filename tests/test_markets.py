@@ -4,7 +4,9 @@ import pytest
 
 from perplake.functions.periods import DAY, HOUR
 from perplake.plans.markets.funding import funding_rate_daily
+from perplake.plans.markets.open_interest import open_interest_daily
 from perplake.plans.markets.pnl import market_pnl, market_pnl_trend
+from perplake.plans.markets.prices import price_candles
 from perplake.plans.markets.summaries import market_debt_lookback, market_overview
 from tests.builders import encoded, event, read_csv_report, rows_of
 
@@ -65,3 +67,28 @@ def test_a_funding_rate_holds_until_the_next_update(spark, feeds):
     ]
     days = rows_of(funding_rate_daily(spark, feeds(funding_rates=updates)))
     assert [day[2:] for day in days] == [(2, DAY / 2, 4, 4), (0, DAY, 4, 4), (1, DAY, 7, 8)]
+
+
+def test_candles_open_and_close_by_time_then_id(spark, feeds):
+    fills = [("b", 0, 30, 1), ("a", 0, 20, -2), ("d", HOUR - 1, 25, 1), ("c", HOUR - 1, 5, 1), ("unsized", 9, 99, None)]
+    fills.append(("empty", 2 * HOUR, 7, 0))
+    trades = [event(id, ts, asset="ETH", price=price, size=size) for id, ts, price, size in fills]
+    assert rows_of(price_candles(spark, feeds(trades=trades * 2))) == [
+        ("ETH", 0, 20, 30, 5, 25, 4, 100, 20),
+        ("ETH", 2 * HOUR, 7, 7, 7, 7, 1, 0, None),
+    ]
+
+
+def test_open_interest_lasts_through_quiet_days_and_ignores_a_lower_block_that_comes_later(spark, feeds):
+    changes = [("long", 5, DAY - 1, "ETH", 3), ("long", 4, DAY, "ETH", 99), ("long", 6, 3 * DAY, "BTC", 1)]
+    changes += [("short", 1, DAY, "ETH", -5), ("short", 2, 2 * DAY, "ETH", None)]
+    versions = [
+        encoded(id=id, block=b, ts=ts, asset=asset, size=size, is_open=True) for id, b, ts, asset, size in changes
+    ]
+    days = rows_of(open_interest_daily(spark, feeds(position_versions=versions * 2)))
+    assert [(day.day, *figures) for day, *figures in days] == [
+        (1, "ETH", 1, 3, 0, 3),
+        (2, "ETH", 2, 3, 5, -2),
+        (3, "ETH", 1, 3, 0, 3),
+        (4, "BTC", 1, 1, 0, 1),
+    ]

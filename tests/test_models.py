@@ -1,5 +1,6 @@
 """Models are judged on data that they were not fitted on, and must not change when only the future does."""
 
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -10,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from perplake.functions.periods import DAY
-from perplake.plans.models.churn import trader_churn_model
+from perplake.plans.models.churn import churn_examples, trader_churn_model
 from perplake.plans.models.classifier import with_probability
 from perplake.plans.models.fee_schedule import fee_schedule_fit
 from perplake.plans.models.forecast import volume_forecast
 from perplake.plans.models.liquidation_risk import liquidation_risk_model
 from perplake.plans.models.segments import FIGURES, trader_segments
 from perplake.plans.surveillance.anomalies import unusual_account_days
+from perplake.sources.feeds import TRADES
 from tests.builders import at, event, frame, read_csv_report, rows_of, write_rows
 
 JOBS = {
@@ -134,6 +136,29 @@ def test_a_forecast_does_not_see_its_own_day(spark, feeds):
     assert forecast_of_last_day(0) == pytest.approx(forecast_of_last_day(10**9))
 
 
+def test_the_forecast_is_fitted_on_ten_days_and_says_so_if_it_has_none(spark, feeds, caplog):
+    def forecast_after(training_days: int) -> float:
+        first, days = at("2023-02-28") - training_days * DAY, range(training_days + 3)
+        trades = [event(str(day), first + day * DAY, asset="A", size=2**day, price=1) for day in days]
+        ((*_, volume, forecast),) = rows_of(volume_forecast(spark, feeds(trades=trades)))
+        return forecast / volume
+
+    # Volume doubles daily, so the usual level would be a fiftieth of the next day's.
+    assert 0.5 < forecast_after(10) < 2
+    assert "to learn from" not in caplog.text
+    assert forecast_after(1) > 0
+    assert forecast_after(0) == pytest.approx(0.5)
+    assert "no day before 2023-03-01 to learn from" in caplog.text
+
+
+def test_churn_examples_come_from_all_history(spark, feeds):
+    days_back = {"old": 3_000, "on the edge": 60, "too recent": 0}
+    trades = [event(who, at("2023-04-01", -back * DAY), account=who) for who, back in days_back.items()]
+    examples = churn_examples(TRADES.read(spark, feeds(trades=trades)), date(2023, 4, 1))
+    expected = [("old", 98), ("old", 99), ("on the edge", 0), ("on the edge", 1)]
+    assert rows_of(examples, "account", "horizons_back") == expected
+
+
 def test_a_fee_schedule_is_recovered(spark, feeds):
     groups = {
         "exact": [(size, 2 + size // 100) for size in range(100, 1100, 100)],

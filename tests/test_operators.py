@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import DAY, WEEK
+from perplake.operators import joins
 from perplake.operators.components import connected_components
 from perplake.operators.distinct import daily_distinct_accounts
 from perplake.operators.joins import band_join, join_null_safe, nearest_join, owned_by, resolve_owner, salted_lookup
@@ -17,7 +18,7 @@ from perplake.operators.ranking import exact_median, with_dense_rank
 from perplake.operators.reshape import last_rows, pivot_assets, unpivot_assets
 from perplake.operators.running import as_of_join, balance_changes, running
 from perplake.operators.sessions import activity_spans, with_session_start
-from perplake.operators.versions import newest, snapshot_at, snapshot_diff, snapshots_at, upsert
+from perplake.operators.versions import newest, snapshot_at, snapshot_diff, snapshots_at, snapshots_at_each, upsert
 from tests.builders import frame, rows_of
 
 
@@ -57,6 +58,8 @@ def test_stacked_snapshots(spark, dice):
     rows = frame(spark, "id string, block bigint", [*versions, *versions])
     assert rows_of(snapshots_at(rows, blocks), "id", "snapshot_block", "block") == expected
     assert snapshots_at(rows, []).count() == 0
+    at_each = snapshots_at_each(rows, frame(spark, "block bigint", zip([*blocks, *blocks, None])))
+    assert rows_of(at_each, "id", "snapshot_block", "block") == expected
 
 
 def test_snapshot_diff_counts_an_absent_side_as_zero(spark):
@@ -151,10 +154,11 @@ def two_sides(spark, dice):
     return side("left"), side("right")
 
 
+@pytest.mark.parametrize("tile_rows", [2, 1_000])
 @pytest.mark.parametrize("band", [(-3, 3), (0, 10), (0, 0)])
-def test_band_join_finds_each_pair_once(two_sides, band):
+def test_band_join_finds_each_pair_once(two_sides, band, tile_rows):
     (lefts, left), (rights, right) = two_sides
-    pairs = band_join(left, right, ["key"], ("left_ts", "right_ts"), band)
+    pairs = band_join(left, right, ["key"], ("left_ts", "right_ts"), band, tile_rows)
     assert rows_of(pairs, "left_id", "right_id") == [
         (a, b) for a, key, ts in lefts for b, k, t in rights if key and k == key and band[0] <= t - ts <= band[1]
     ]
@@ -200,7 +204,9 @@ def test_daily_distinct_accounts(spark):
     assert rows_of(counts) == [(0, 2, 2), (2 * DAY, 2, 3), (3 * DAY, 1, 3)]
 
 
-def test_components_of_a_chain_a_hub_and_a_ring(spark, dice):
+@pytest.mark.parametrize("max_lookup_bytes", [-1, joins.MAX_LOOKUP_BYTES])
+def test_components_of_a_chain_a_hub_and_a_ring(spark, dice, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", max_lookup_bytes)
     names = [f"n{number:03d}" for number in dice.sample(range(1000), 300)]
     chain, hub, ring = names[:200], names[200:295], names[295:]
     edges = [*pairwise(chain), *((hub[0], leaf) for leaf in hub[1:]), *pairwise([*ring, ring[0]])]

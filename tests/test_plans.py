@@ -11,11 +11,17 @@ from perplake.operators.versions import snapshots_at
 from perplake.plans.accounts.adhoc import query_feeds
 from perplake.plans.activity.fees import top_traders_per_market
 from perplake.plans.markets.prices import price_candles
-from perplake.plans.positions.snapshots import open_positions_at_block
+from perplake.plans.orders.markouts import trade_markouts
+from perplake.plans.positions.funding import position_funding_accrual
+from perplake.plans.positions.snapshots import mark_open_positions, open_positions_at_block
+from perplake.plans.quality.feeds import market_key_directory
 from perplake.plans.quality.pages import page_audit
+from perplake.plans.quality.reconciliation import position_continuity_audit
 from perplake.plans.risk.cascades import liquidation_cascades
+from perplake.plans.surveillance.offsetting import offsetting_trade_pairs
 from perplake.sources.feeds import MARGIN_VERSIONS, ORDERS
 from perplake.sources.pages import BALANCES, read_records
+from tests.builders import rows_of
 
 
 @pytest.fixture
@@ -27,8 +33,60 @@ def plan_of(capsys):
     return explain
 
 
-def test_filters_and_column_lists_reach_the_scan(spark, sample_dir, plan_of):
-    assert "EqualTo(order_type,Liquidation)" in plan_of(liquidation_cascades(spark, sample_dir))
+@pytest.fixture
+def plans_of_job(spark, plan_of, monkeypatch):
+    """The plans of a job's result and of everything that it materializes on the way."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def explain_and_checkpoint(rows: DataFrame, checkpoint=frame_type.checkpoint) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def run(job, data_dir: str) -> str:
+        plans.append(plan_of(job(spark, data_dir)))
+        return "".join(plans)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+    return run
+
+
+def scans(plans: str, column: str) -> int:
+    return len(re.findall(rf"ReadSchema: .*\b{column}:", plans))
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "feeds_with_it"),
+    [
+        (offsetting_trade_pairs, "size", 1),
+        (position_funding_accrual, "position_id", 1),
+        (position_continuity_audit, "position_id", 1),
+        (liquidation_cascades, "order_type", 1),
+        (trade_markouts, "price", 1),
+        (market_key_directory, "market_key", 3),
+    ],
+)
+def test_trades_are_scanned_once(sample_dir, plans_of_job, job, column, feeds_with_it):
+    assert scans(plans_of_job(job, sample_dir), column) == feeds_with_it
+
+
+def test_a_thousand_marked_blocks_take_one_scan_and_are_not_collected(spark, feeds, plans_of_job, monkeypatch):
+    frame_type, collected = type(spark.range(0)), []
+
+    def count_and_collect(rows: DataFrame, collect=frame_type.collect) -> list:
+        collected.extend(found := collect(rows))
+        return found
+
+    holding = {"account": "a", "abstract_account": "a", "market": "m"}
+    versions = [{"id": "p", "block": block, "is_open": block < 500**2, **holding} for block in (2, 9, 500**2)]
+    data_dir = feeds(position_versions=versions, position_details=[{"block": step**2} for step in range(1_000)])
+    monkeypatch.setattr(frame_type, "collect", count_and_collect)
+    assert scans(plans_of_job(mark_open_positions, data_dir), "is_open") == 1
+    assert len(collected) <= 3
+    assert rows_of(mark_open_positions(spark, data_dir), "block") == [(step**2,) for step in range(2, 500)]
+
+
+def test_filters_and_column_lists_reach_the_scan(spark, sample_dir, plan_of, plans_of_job):
+    assert "EqualTo(order_type,Liquidation)" in plans_of_job(liquidation_cascades, sample_dir)
     assert "LessThanOrEqual(block,7)" in plan_of(open_positions_at_block(spark, sample_dir, block=7))
     assert "EqualTo(entity,balances)" in plan_of(read_records(spark, sample_dir, BALANCES))
     question = query_feeds(spark, sample_dir, "SELECT sum(margin) FROM positions")

@@ -1,9 +1,23 @@
+from datetime import date
 from decimal import Decimal
 
-from perplake.plans.quality.feeds import REJECT_SCHEMA, decode_rejects, find_rejects
-from perplake.plans.quality.reconciliation import position_continuity_audit, reconcile_trade_feeds
+from perplake.functions.periods import DAY, HOUR
+from perplake.plans.quality.feeds import (
+    REJECT_SCHEMA,
+    cursor_miss_audit,
+    decode_rejects,
+    find_rejects,
+    key_audit,
+    market_key_directory,
+)
+from perplake.plans.quality.reconciliation import (
+    position_continuity_audit,
+    reconcile_account_stats,
+    reconcile_trade_feeds,
+)
+from perplake.plans.quality.totals import reconcile_daily_totals, reconcile_margin_flows
 from perplake.sinks.stored_table import StoredTable
-from tests.builders import event, frame, page, read_csv_report, rows_of
+from tests.builders import encoded, event, frame, hex_of, page, read_csv_report, rows_of
 
 
 def test_absent_columns_are_reported_and_skipped(spark, caplog):
@@ -47,3 +61,71 @@ def test_only_a_missing_fill_breaks_a_position(spark, feeds):
         for number, (position, ts, size, after) in enumerate(fills)
     ]
     assert rows_of(position_continuity_audit(spark, feeds(trades=trades))) == [("gap", 3, 2, 5, 2)]
+
+
+def test_the_key_audit_tells_copies_from_changes_without_decoding(spark, feeds):
+    orders = [*[event("copied", 0)] * 3, event("respelt", 0, size="1"), event("respelt", 0, size="01")]
+    orders.append(event("Copied", 0))
+    data_dir = feeds(futures_orders=orders, trades=[event("a", 0), event("b", 0)])
+    audit = {table: figures for table, *figures in key_audit(spark, data_dir).collect()}
+    assert audit.pop("futures_orders") == [6, 4, 3, 2, 1, 3, False]
+    assert audit.pop("trades") == [2, 2, 2, 0, 0, 1, True]
+    assert list(audit.values()) == [[0, 0, 0, 0, 0, 0, True]] * 4
+
+
+def test_the_key_directory_counts_spellings_across_feeds_and_ids_within_each(spark, feeds):
+    data_dir = feeds(
+        trades=[event(key, 0, market_key=key) for key in ("0x4b", "0x4B", "0x4")] * 2,
+        futures_orders=[event("a", ts, market_key=key) for ts, key in enumerate(["0x4b", "K", "x" * 33])],
+    )
+    directory = market_key_directory(spark, data_dir)
+    assert rows_of(directory) == [("K", hex_of("K"), 3, 2, 1, 0), ("x" * 33, None, 1, 0, 1, 0)]
+
+
+def test_a_cursor_misses_only_rows_strictly_behind_the_days_before(spark, feeds):
+    first_day = [event("a", 100, 100.9), event("same day", 5, DAY - 1)]
+    later = [event("on the cursor", 100, DAY), event("behind", 99, DAY), event("still behind", 99, 3 * DAY + 0.5)]
+    assert rows_of(cursor_miss_audit(spark, feeds(transfers=[*first_day, *later] * 2))) == [
+        ("transfers", date(1970, 1, 1), None, 2, 0, DAY - 6),
+        ("transfers", date(1970, 1, 2), 100, 2, 1, DAY - 99),
+        ("transfers", date(1970, 1, 4), 100, 1, 1, 3 * DAY - 99),
+    ]
+
+
+def test_current_counters_are_compared_with_trades_to_the_last_digit(spark, feeds):
+    hair = Decimal("1E-18")
+    counters = [("agrees", 1, 9, 9), ("agrees", 2, 1, 2), ("is off", 1, 1, 2 + hair), ("idle", 1, None, None)]
+    stats = [
+        encoded(id=who, account=who, block=b, total_trades=count, fees_paid=paid) for who, b, count, paid in counters
+    ]
+    trades = [event(who, 0, account=who, fees_paid=2) for who in ("agrees", "is off")]
+    trades.append(event("x", 0, account="uncounted", order_type="Liquidation", pnl=-5))
+    assert rows_of(reconcile_account_stats(spark, feeds(stat_versions=stats, trades=trades * 2))) == [
+        ("agrees", "match", 0, 0, 0, 0),
+        ("idle", "only_stats", 0, 0, 0, 0),
+        ("is off", "differs", 0, 0, hair, 0),
+        ("uncounted", "only_trades", -1, -1, 0, 5),
+    ]
+
+
+def test_only_the_daily_total_of_all_markets_is_held_against_the_trades(spark, feeds):
+    kinds = [("v2", DAY, "0x"), ("v2", DAY, "ETH"), ("v2", HOUR, "0x"), ("v3", DAY, "0x")]
+    buckets = [encoded(id=str(k), feed=k[0], period=k[1], asset=k[2], ts=0, trades=3, volume=40) for k in kinds]
+    trades = [event("a", DAY - 1, size=-2, price=5), event("b", DAY, size=1, price=None)]
+    assert rows_of(reconcile_daily_totals(spark, feeds(aggregate_stats=buckets * 2, trades=trades * 2))) == [
+        (date(1970, 1, 1), 3, 1, 40, 10, 0.25),
+        (date(1970, 1, 2), 0, 1, 0, 0, None),
+    ]
+
+
+def test_margin_counters_that_differ_from_the_transfers_are_listed(spark, feeds):
+    counters = [("agrees", 1, 1, 0), ("agrees", 2, 5, 2), ("overstates", 1, 9, None)]
+    margins = [
+        encoded(id=who, account=who, market="m", block=b, deposits=d, withdrawals=w) for who, b, d, w in counters
+    ]
+    moves = [("agrees", 5), ("agrees", -2), ("overstates", 5), ("uncounted", -1), (None, 7)]
+    transfers = [event(str(move), 0, account=move[0], market="m", size=move[1]) for move in moves]
+    assert rows_of(reconcile_margin_flows(spark, feeds(margin_versions=margins, transfers=transfers * 2))) == [
+        ("overstates", "m", 4, 0),
+        ("uncounted", "m", 0, -1),
+    ]

@@ -3,9 +3,10 @@ from random import Random
 
 import pytest
 
+from perplake.plans.risk.cascades import liquidation_cascades
 from perplake.plans.risk.liquidation import liquidation_price_solved, liquidation_prices
 from perplake.plans.risk.shocks import price_shock_exposure
-from tests.builders import encoded, rows_of
+from tests.builders import encoded, event, rows_of
 
 SETTINGS = {
     "min_keeper_fee": 2,
@@ -118,3 +119,16 @@ def test_a_shock_that_lands_exactly_on_the_liquidation_price_hits(spark, feeds):
         spark, feeds(chain_blocks=headers, position_details=details), shocks_pct=(9, 10, 11)
     )
     assert rows_of(exposure, "shock_pct", "positions_hit", "size_hit") == [(9, 1, 2), (10, 2, 5), (11, 1, 3)]
+
+
+def test_a_cascade_survives_a_gap_of_exactly_an_hour(spark, feeds):
+    listed = [("b", 100, "x", 9), ("a", 100, "x", None), ("c", 3_700, None, 7), ("d", 7_301, "y", 5)]
+    trades = [
+        event(id, ts, account=account, asset="ETH", order_type="Liquidation", price=price, size=-2)
+        for id, ts, account, price in listed
+    ]
+    trades.append(event("no bridge", 5_000, asset="ETH", order_type="Market", price=1, size=1))
+    assert rows_of(liquidation_cascades(spark, feeds(trades=trades * 2))) == [
+        ("ETH", 100, 3_700, 3, 1, None, 7, 32),
+        ("ETH", 7_301, 7_301, 1, 1, 5, 5, 10),
+    ]

@@ -1,6 +1,15 @@
-from perplake.plans.surveillance.offsetting import linked_account_clusters, offsetting_trade_pairs
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from perplake.functions.periods import DAY
+from perplake.operators import joins
+from perplake.plans.surveillance.farming import farming_risk_model
+from perplake.plans.surveillance.offsetting import linked_account_clusters, offsetting_lots, offsetting_trade_pairs
 from perplake.plans.surveillance.rewards import repeated_quest_claims
+from perplake.sources.feeds import TRADES
 from tests.builders import encoded, event, rows_of
+from tests.test_models import area_under_roc
 
 
 def trades_of(*listed: tuple[str, int, int]) -> list[dict]:
@@ -34,3 +43,40 @@ def test_ownership_and_repeated_offsets_link_claims_together(spark, feeds):
         ("e", "d", 2, 1),
     ]
     assert rows_of(repeated_quest_claims(spark, data_dir, start_block=1)) == [("a", 3, 2, 200, 0)]
+
+
+def test_a_burst_of_one_round_size_is_paired_exactly_and_over_many_partitions(unmerged, feeds):
+    buyers, sellers = 3_100, 1_100
+    burst = [*((f"b{at}", at % 60, 1) for at in range(buyers)), *((f"s{at}", at % 60, -1) for at in range(sellers))]
+    lots = offsetting_lots(TRADES.read(unmerged, feeds(trades=trades_of(*burst))))
+    codes = F.expr(f"bigint(substr(buyer, 2)) * {sellers} + bigint(substr(seller, 2))")
+    shares = lots.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.hash(codes))).collect()
+    every_pair = unmerged.range(buyers * sellers).agg(F.count("*"), F.sum(F.hash("id"))).first()
+    assert (sum(share[1] for share in shares), sum(share[2] for share in shares)) == every_pair
+    assert max(share[1] for share in shares) < 0.4 * buyers * sellers
+
+
+def test_a_hub_owner_is_one_cluster_without_any_broadcast(unmerged, feeds, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
+    proxies = [f"proxy {number:04d}" for number in range(3_000)]
+    clusters = linked_account_clusters(unmerged, feeds(account_owners=[{"id": id, "owner": "hub"} for id in proxies]))
+    assert rows_of(clusters) == [("hub", "hub", 3_001, 3_000), *((proxy, "hub", 3_001, 1) for proxy in proxies)]
+
+
+def test_a_days_last_review_stands_and_mirrored_trades_count_once(spark, feeds):
+    trades = trades_of(("a", 0, 1), ("a", 0, 1), ("a", 9, 7), ("b", 1, -1), ("c", 2, -1), ("a", DAY, 1))
+    verdicts = [("a", "farming"), ("b", "farming"), ("b", "cleared"), ("c", "farming"), ("c", "undecided")]
+    reviews = [{"review_id": id, "ts": 5, "account": who, "verdict": said} for id, (who, said) in enumerate(verdicts)]
+    scored = farming_risk_model(spark, feeds(trades=trades, account_reviews=reviews), first_day=date(1970, 1, 1))
+    assert rows_of(scored, "account", "trades", "mirrored", "farming", "probability") == [
+        ("a", 1, 0, None, 0.5),
+        ("a", 3, 2, True, 0.5),
+        ("b", 1, 1, False, 0.5),
+        ("c", 1, 1, None, 0.5),
+    ]
+
+
+def test_farming_is_predicted_on_days_later_than_all_that_were_learnt_from(spark, large_sample_dir):
+    reviewed = farming_risk_model(spark, large_sample_dir).where("farming IS NOT NULL").toPandas()
+    assert reviewed.day.min() >= date(2023, 2, 1)
+    assert area_under_roc(reviewed, "farming") >= 0.85
