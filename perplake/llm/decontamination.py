@@ -33,12 +33,16 @@ class Tolerance:
     A copy may have `edit_ratio` of the item's words inserted, deleted or replaced, and `max_edits` in all. A share
     `recall` of the copies with that many edits is found, more of those with fewer, and every exact one. Items of under
     `min_words` words occur by chance, and are not searched for.
+
+    A single line of an item counts as a copy too if it has `min_line_words`: a question may leak without its answer,
+    and line deduplication leaves such fragments behind.
     """
 
     edit_ratio: float = 0.2
     max_edits: int = 16
     recall: float = 0.95
     min_words: int = 5
+    min_line_words: int = 8
 
     def __post_init__(self):
         if not (0 <= self.edit_ratio <= 0.3 and self.max_edits >= 0 and 0 < self.recall < 1 and self.min_words >= 2):
@@ -106,12 +110,16 @@ class BenchmarkIndex:
     """One block of benchmark items, ready to be searched for."""
 
     def __init__(self, items: list[Row], tolerance: Tolerance):
-        words, bounds = _word_hashes(pa.array([item.text for item in items], pa.string()))
-        sizes = np.diff(bounds)
+        passages = [(item.item_id, item.text, tolerance.min_words) for item in items]
+        lines = ((item.item_id, line) for item in items if "\n" in item.text for line in item.text.split("\n"))
+        passages += [(*line, max(tolerance.min_line_words, tolerance.min_words)) for line in lines]
+        item_ids, texts, min_sizes = zip(*passages, strict=True)
+        words, bounds = _word_hashes(pa.array(texts, pa.string()))
+        sizes = np.where(np.diff(bounds) >= min_sizes, np.diff(bounds), 0)
         self._groups = []
-        for size in np.unique(sizes[sizes >= tolerance.min_words]):
+        for size in np.unique(sizes[sizes > 0]).tolist():
             members = np.flatnonzero(sizes == size)
-            ids = [items[member].item_id for member in members]
+            ids = [item_ids[member] for member in members]
             self._groups.append(_SameSizeItems(ids, words[bounds[members, None] + np.arange(size)], tolerance))
 
         self._pairs = HashIndex(np.unique(_pair_hashes(words)))

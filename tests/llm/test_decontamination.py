@@ -50,7 +50,9 @@ def test_recall_reaches_its_target_and_nothing_is_flagged_wrongly(spark):
         copy = edited(item, tolerance.edits(len(item)) + dice.choice((0, 0, 0, 3)), dice)
         texts.append([*prose(dice, dice.choice((0, 12))).split(), *copy, *prose(dice, dice.choice((0, 12))).split()])
     distances = {
-        (doc, number): distance_within(item, words) for doc, words in enumerate(texts) for number, item in enumerate(items)
+        (doc, number): distance_within(item, words)
+        for doc, words in enumerate(texts)
+        for number, item in enumerate(items)
     }
     expected = {(*pair, edits) for pair, edits in distances.items() if edits <= tolerance.edits(len(items[pair[1]]))}
 
@@ -74,6 +76,13 @@ def test_odd_items_and_documents_in_one_block_or_several(spark, block_bytes):
     assert rows_of(found, "doc_id", "matches") == [(1, [(0, 1, 25)]), (2, [(0, None, 400_015), (0, 1, 400_041)])]
 
 
+def test_a_long_line_of_an_item_is_a_leak_but_a_short_one_is_not(spark):
+    dice = Random(14)
+    lines = [prose(dice, words) for words in (30, 8, 7)]
+    documents = table_of(spark, ((doc, f"{prose(dice, 20)}\n{line}") for doc, line in enumerate(lines)))
+    assert rows_of(remove_contaminated(documents, frame(spark, ITEMS, [(1, "\n".join(lines))])), "doc_id") == [(2,)]
+
+
 def test_clean_documents_stay_as_they_are(spark):
     item = prose(Random(11), 24).split()
     halves = [(1, " ".join(item[:12])), (2, " ".join(item[12:]))]
@@ -87,6 +96,6 @@ def test_the_sample_corpus(spark, sample_dir):
     items = [text for (text,) in rows_of(spark.read.parquet(f"{sample_dir}/benchmark.parquet"), "text")]
     documents = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     verbatim = {doc for doc, text in documents if any(item in text for item in items)}
-    flagged = {doc for doc, leaks in rows_of(benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") if leaks}
+    flagged = {row.doc_id for row in benchmark_contamination(spark, sample_dir).collect() if row.contaminated}
     assert set() < verbatim <= flagged
     assert len(flagged) <= 1.2 * len(verbatim)
