@@ -46,8 +46,10 @@ def _outlines(documents: DataFrame) -> DataFrame:
 
 def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int, passage_bytes: int) -> WorkingTable:
     """Each `document` with every `earlier` one that it is to be aligned with."""
-    lines = outlines.select("document", F.inline(F.array_distinct(F.arrays_zip("hashes", "sizes"))))
-    held = lines.toDF("document", "hash", "size").where("size > 0")
+    # On structs, array_distinct would compare every line of a document with every other.
+    ordered = outlines.selectExpr("document", "sort_array(arrays_zip(hashes, sizes)) AS lines")
+    distinct = "filter(lines, (line, place) -> NOT line <=> get(lines, place - 1))"
+    held = ordered.selectExpr("document", f"inline_outer({distinct}) AS (hash, size)").where("size > 0")
     holders = held.groupBy("hash").agg(F.min("document").alias("earlier"), F.count("*").alias("holders"))
     shared = WorkingTable(holders.where("holders > 1"), "shared-lines")
     taken_over = stored_lookup(held, shared.rows, ["hash"], spread_by=["document"]).where("earlier < document")

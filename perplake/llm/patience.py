@@ -55,6 +55,6 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
 
 def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> Iterator[list[int]]:
     """The positions in `right` of each run of aligned items that is unbroken on both sides."""
-    shifts = ((at_left - rank, at_right - rank, at_right) for rank, (at_left, at_right) in enumerate(align(left, right)))
-    for _, block in groupby(shifts, key=lambda shift: shift[:2]):
-        yield [position for _, _, position in block]
+    ranked = enumerate(align(left, right))
+    for _, block in groupby(ranked, key=lambda match: [position - match[0] for position in match[1]]):
+        yield [at_right for _, (_, at_right) in block]

@@ -75,8 +75,11 @@ def test_random_overlaps_against_brute_force_without_any_broadcast(spark, monkey
     monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
     dice = Random(4)
     pool = ["", *(prose(dice, dice.randint(1, 6)) for _ in range(150))]
-    runs = ([pool[dice.randrange(150) :][: dice.randint(0, 5)] + pool[: dice.randint(0, 3)] for _ in range(3)] for _ in range(120))
-    texts = {doc: "\n".join(line for run in own for line in run) for doc, own in enumerate(runs)}
+
+    def lines() -> list[str]:
+        return pool[dice.randrange(150) :][: dice.randint(0, 5)] + pool[: dice.randint(0, 3)]
+
+    texts = {doc: "\n".join(lines() + lines() + lines()) for doc in range(120)}
     table = table_of(spark, texts.items())
     copied = find_copied_lines(table, max_rare_holders=5, passage_bytes=70, min_block_bytes=30)
     expected = without_copied_blocks(texts, 5, 70, 30)
