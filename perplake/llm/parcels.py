@@ -1,12 +1,15 @@
 """Shuffles of numpy arrays, for steps that have an entry per token and could not afford a row for each.
 
-A task sends all its entries for one bucket as a single compressed row, a *parcel*, much as MLlib's ALS sends blocks
-of factors. Spark groups the parcels by bucket. A task sends each key only once, so that however frequent a key is in
-the corpus, its bucket receives it at most once per sender.
+A task sends all its entries for one bucket as a single row, a *parcel*, much as MLlib's ALS sends blocks of factors,
+and Spark groups the parcels by bucket. A task sends each key only once, so that however frequent a key is in the
+corpus, its bucket receives it at most once per sender.
+
+Large parcels are compressed. The more buckets a corpus has, the smaller parcels get; those are cut and joined by whole
+arrays at a time, so that at worst this costs what a shuffle of one row per entry does.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,18 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from perplake.llm.corpus import Batches, WorkingTable, map_batches, text_or_empty
-from perplake.llm.texts import ROW_OVERHEAD_BYTES, run_bounds, run_starts
+from perplake.llm.texts import ROW_OVERHEAD_BYTES, Texts, bounds_of, list_array, run_bounds, run_starts
 
 ARROW_SCHEMA = pa.schema(
     {
         "bucket": pa.int64(),
         "sender": pa.int64(),
+        "entries": pa.int64(),
+        "dtypes": pa.string(),
         "arrays": pa.list_(pa.binary()),
         "totals": pa.list_(pa.float64()),
     }
 )
 SCHEMA = from_arrow_schema(ARROW_SCHEMA)
-DTYPE_CHARS = len("<u8")
+MIN_COMPRESSED_ENTRIES = 256
 # Parcels are large and compressed already. Small row groups keep readers and writers from holding many at once.
 PARQUET_OPTIONS = {
     "compression": "none",
@@ -41,10 +46,14 @@ PARQUET_OPTIONS = {
 
 
 class Parcel(NamedTuple):
-    """Arrays for a `bucket`, from a `sender` that may await a reply. `totals` are figures for `sum_totals`."""
+    """Arrays for a `bucket`, from a `sender` that may await a reply. `totals` are figures for `sum_totals`.
+
+    With an array of buckets, each entry of the arrays goes to its own. A bucket receives all such entries as one
+    parcel, in order of their senders, which it has as an array.
+    """
 
-    bucket: int
-    sender: int | None
+    bucket: int | np.ndarray
+    sender: int | np.ndarray | None
     arrays: Sequence[np.ndarray]
     totals: Sequence[float] = ()
 
@@ -52,60 +61,84 @@ class Parcel(NamedTuple):
         return Parcel(self.sender, self.bucket, arrays)
 
 
-def _pack(array: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+def _compress(array: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Each byte of the numbers is compressed apart from the others, as the high ones hardly vary."""
     stream = compressor.compressobj(size=array.nbytes)
     planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([array.dtype.str.encode(), *blocks, stream.flush()])
+    return b"".join([*blocks, stream.flush()])
 
 
-def _unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    dtype = np.dtype(packed[:DTYPE_CHARS].decode())
-    planes = np.frombuffer(decompressor.decompress(packed[DTYPE_CHARS:]), np.uint8).reshape(dtype.itemsize, -1)
+def _decompress(packed: pa.BinaryScalar, dtype: np.dtype, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    planes = np.frombuffer(decompressor.decompress(packed.as_buffer()), np.uint8).reshape(dtype.itemsize, -1)
     return np.stack(planes, axis=1).view(dtype).ravel()
 
 
-def to_table(parcels: Iterable[Parcel]) -> pa.Table:
-    compressor = zstandard.ZstdCompressor(level=1)
-    rows = [
-        parcel._replace(
-            arrays=[_pack(array, compressor) for array in parcel.arrays], totals=list(map(float, parcel.totals))
-        )._asdict()
-        for parcel in parcels
-    ]
-    return pa.Table.from_pylist(rows, ARROW_SCHEMA)
-
-
-def from_table(table: pa.Table | pa.RecordBatch) -> Iterator[Parcel]:
-    """The parcels in order of their senders, so that nothing depends on the order of a shuffle."""
-    decompressor = zstandard.ZstdDecompressor()
-    for row in table.select(ARROW_SCHEMA.names).sort_by("sender").to_pylist():
-        yield Parcel(**row | {"arrays": [_unpack(packed, decompressor) for packed in row["arrays"]]})
-
-
 def _bucket_order(buckets: np.ndarray) -> np.ndarray:
     return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
 
 
-def scatter(sender: int | None, buckets: np.ndarray, *arrays: np.ndarray) -> Iterator[Parcel]:
-    """Send each entry of the arrays to its bucket."""
-    order = _bucket_order(buckets)
-    bounds = run_bounds(run_starts(buckets[order]))
-    for entries in np.split(order, bounds[1:])[:-1]:
-        yield Parcel(int(buckets[entries[0]]), sender, [array[entries] for array in arrays])
-
+def _rows(parcel: Parcel, buckets: Sequence[int], entries: Sequence[int | None], arrays: Sequence) -> pa.RecordBatch:
+    dtypes = "".join(array.dtype.char for array in parcel.arrays)
+    shared = {"sender": parcel.sender, "dtypes": dtypes, "totals": list(map(float, parcel.totals))}
+    typed = {name: pa.scalar(value, ARROW_SCHEMA.field(name).type) for name, value in shared.items()}
+    columns = {name: pa.repeat(value, len(buckets)) for name, value in typed.items()}
+    return pa.record_batch(columns | {"bucket": buckets, "entries": entries, "arrays": arrays}, ARROW_SCHEMA)
+
+
+def _to_rows(parcel: Parcel, compressor: zstandard.ZstdCompressor) -> Batches:
+    if np.isscalar(parcel.bucket):
+        yield _rows(parcel, [parcel.bucket], [None], [[_compress(array, compressor) for array in parcel.arrays]])
+        return
+    order = _bucket_order(parcel.bucket)
+    bounds = run_bounds(run_starts(parcel.bucket[order]))
+    buckets, sizes = parcel.bucket[order[bounds[:-1]]], np.diff(bounds)
+    large = sizes >= MIN_COMPRESSED_ENTRIES
+    if large.any():
+        contents = (order[bounds[number] : bounds[number + 1]] for number in np.flatnonzero(large))
+        compressed = [[_compress(array[entries], compressor) for array in parcel.arrays] for entries in contents]
+        yield _rows(parcel, buckets[large], sizes[large], compressed)
+    if not large.all():
+        entries, buckets, sizes = order[np.repeat(~large, sizes)], buckets[~large], sizes[~large]
+        cut = [Texts(own[entries].view(np.uint8), bounds_of(sizes) * own.itemsize).to_arrow() for own in parcel.arrays]
+        by_row = pa.concat_arrays(cut).take(np.arange(len(cut) * len(sizes)).reshape(len(cut), -1).T.ravel())
+        yield _rows(parcel, buckets, sizes, list_array(np.arange(len(sizes) + 1) * len(cut), by_row))
 
-def joined(parcels: Iterable[Parcel]) -> list[np.ndarray]:
-    """Each array of the parcels, concatenated."""
-    return [np.concatenate(parts) for parts in zip(*(parcel.arrays for parcel in parcels), strict=True)]
 
-
-def gather(replies: Iterable[Parcel], buckets: np.ndarray) -> list[np.ndarray]:
-    """The arrays of the replies to a `scatter`, in the order of the entries that were sent."""
+def to_table(parcels: Iterable[Parcel]) -> pa.Table:
+    compressor = zstandard.ZstdCompressor(level=1)
+    batches = (batch for parcel in parcels for batch in _to_rows(parcel, compressor))
+    return pa.Table.from_batches(batches, ARROW_SCHEMA)
+
+
+def from_table(rows: pa.Table) -> Parcel | None:
+    """The parcel of one bucket's rows, if there are any. It does not depend on their order."""
+    if not len(rows):
+        return None
+    decompressor, bucket = zstandard.ZstdDecompressor(), rows["bucket"][0].as_py()
+    dtypes = list(map(np.dtype, rows["dtypes"][0].as_py()))
+    if rows["entries"].null_count:
+        (packed,) = rows["arrays"]
+        return Parcel(bucket, None, [_decompress(*own, decompressor) for own in zip(packed, dtypes, strict=True)])
+
+    rows = rows.sort_by("sender")
+    sizes, arrays = rows["entries"].to_numpy(), []
+    large = sizes >= MIN_COMPRESSED_ENTRIES
+    compressed, plain = (rows["arrays"].filter(chosen).combine_chunks() for chosen in (large, ~large))
+    from_large = np.repeat(large, sizes)
+    for place, dtype in enumerate(dtypes):
+        arrays.append(array := np.empty(len(from_large), dtype))
+        parts = (_decompress(packed, dtype, decompressor) for packed in pc.list_element(compressed, place))
+        array[from_large] = np.concatenate([array[:0], *parts])
+        array[~from_large] = Texts.of(pc.list_element(plain, place)).data.view(dtype)
+    return Parcel(bucket, None if rows["sender"].null_count else np.repeat(rows["sender"].to_numpy(), sizes), arrays)
+
+
+def gather(replies: Parcel, buckets: np.ndarray) -> list[np.ndarray]:
+    """The arrays of the replies to entries that went to these `buckets`, in the order of those entries."""
     places = np.empty(len(buckets), np.int64)
     places[_bucket_order(buckets)] = np.arange(len(buckets))
-    return [array[places] for array in joined(replies)]
+    return [array[places] for array in replies.arrays]
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,25 +150,25 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def for_each(parcels: DataFrame, work: Callable[[Parcel], Iterable[Parcel]]) -> DataFrame:
-    """Replace each parcel, where it lies, by those that `work` makes of it."""
+    """Replace each parcel of a single bucket, where it lies, by those that `work` makes of it."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for parcel in from_table(batch):
-                yield from to_table(work(parcel)).to_batches()
+            for row in range(len(batch)):
+                yield from to_table(work(from_table(pa.table(batch.slice(row, 1))))).to_batches()
 
     return map_batches(parcels, run, SCHEMA)
 
 
 def by_bucket(inputs: Sequence[DataFrame], work: Callable, schema: str | None = None) -> DataFrame:
-    """Call `work` with each bucket's number and, for every input, the list of its parcels for that bucket.
+    """Call `work` with each bucket's number and, for every input, its parcel for that bucket or None.
 
     `work` gives parcels, or an Arrow table if a `schema` is named.
     """
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        lists = [list(from_table(table.filter(pc.field("input") == number))) for number in range(count)]
-        result = work(key[0].as_py(), *lists)
+        received = (from_table(table.filter(pc.equal(table["input"], number))) for number in range(count))
+        result = work(key[0].as_py(), *received)
         return result if schema else to_table(result)
 
     count = len(inputs)

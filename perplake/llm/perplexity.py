@@ -15,8 +15,7 @@ from perplake.llm import parcels
 from perplake.llm.corpus import WorkingTable, in_fold, read_table
 from perplake.llm.parcels import Parcel
 from perplake.llm.pitman_yor import BigramModel, bigrams_of, dish_bucket, fit_bigram_model
-from perplake.llm.seating import Restaurants
-from perplake.llm.texts import bounds_of
+from perplake.llm.texts import bounds_of, run_starts
 from perplake.llm.vocabulary import Block, build_vocabulary, encode_corpus
 
 HELD_OUT_FOLD, FOLDS = 2, 7
@@ -25,39 +24,39 @@ SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score
 
 def _ask_words(buckets: int, parcel: Parcel) -> Iterator[Parcel]:
     words = np.sort(Block(*parcel.arrays).words)
-    return parcels.scatter(parcel.bucket, words % buckets, words // buckets)
+    yield Parcel(words % buckets, parcel.bucket, [words // buckets])
 
 
-def _tell_words(samples: int, _: int, known: list[Parcel], questions: list[Parcel]) -> Iterator[Parcel]:
-    only_unknown = [np.zeros(1, np.int64), *[np.zeros(1, np.int64), np.zeros(1, np.float32)] * samples]
-    columns = known[0].arrays if known else only_unknown
-    return (question.reply(*(column[question.arrays[0]] for column in columns)) for question in questions)
+def _tell_words(samples: int, _: int, known: Parcel | None, questions: Parcel | None) -> Iterator[Parcel]:
+    if questions:
+        only_unknown = [np.zeros(1, np.int64), *[np.zeros(1, np.int64), np.zeros(1, np.float32)] * samples]
+        yield questions.reply(*(column[questions.arrays[0]] for column in (known.arrays if known else only_unknown)))
 
 
 def _ask_dishes(buckets: int, parcel: Parcel) -> Iterator[Parcel]:
-    bigrams, _ = np.unique(bigrams_of(Block(*parcel.arrays)), return_counts=True)
-    return parcels.scatter(parcel.bucket, dish_bucket(bigrams, buckets), bigrams)
+    bigrams = np.sort(bigrams_of(Block(*parcel.arrays)))
+    bigrams = bigrams[run_starts(bigrams)]
+    yield Parcel(dish_bucket(bigrams, buckets), parcel.bucket, [bigrams])
 
 
-def _tell_dishes(_: int, known: list[Parcel], questions: list[Parcel]) -> Iterator[Parcel]:
-    bigrams, masses = known[0].arrays if known else (np.zeros(1, np.uint64), np.zeros(1, np.float32))
-    for question in questions:
-        (wanted,) = question.arrays
+def _tell_dishes(_: int, known: Parcel | None, questions: Parcel | None) -> Iterator[Parcel]:
+    if questions:
+        (wanted,) = questions.arrays
+        bigrams, masses = known.arrays if known else (np.zeros(1, np.uint64), np.zeros(1, np.float32))
         places = np.minimum(np.searchsorted(bigrams, wanted), len(bigrams) - 1)
-        yield question.reply(masses[places] * (bigrams[places] == wanted))
+        yield questions.reply(masses[places] * (bigrams[places] == wanted))
 
 
 class _BlockScorer:
     """The model's few global figures, which turn the replies to a block into its documents' scores."""
 
     def __init__(self, model: BigramModel):
-        self._contexts: Restaurants = model.contexts
-        self._parents = model.parents
+        self._contexts, self._parents = model.contexts, model.parents
         self._word_buckets, self._dish_buckets = model.vocabulary.buckets, model.dish_buckets
         self._add_one_total = model.vocabulary.tokens + model.vocabulary.words + 1
 
-    def __call__(self, _: int, blocks: list[Parcel], on_words: list[Parcel], on_dishes: list[Parcel]) -> pa.Table:
-        block = Block(*blocks[0].arrays)
+    def __call__(self, _: int, encoded: Parcel, on_words: Parcel, on_dishes: Parcel) -> pa.Table:
+        block = Block(*encoded.arrays)
         bigrams, dishes = np.unique(bigrams_of(block), return_inverse=True)
         masses = parcels.gather(on_dishes, dish_bucket(bigrams, self._dish_buckets))[0][dishes].astype(float)
         del bigrams, dishes

@@ -29,7 +29,7 @@ from perplake.llm.vocabulary import BLOCKS_PER_WORD_BUCKET, NUMBER_BITS, Block,
 class Sampler:
     """The priors of both levels, and how many sweeps are discarded and then averaged."""
 
-    contexts: Restaurants = Restaurants(discount=0.9, concentration=100.0)
+    contexts: Restaurants = Restaurants(discount=0.8, concentration=1.0)
     parent: Restaurants = Restaurants(discount=0.5, concentration=10.0)
     burn_in: int = 3
     samples: int = 3
@@ -77,11 +77,11 @@ def dish_bucket(bigrams: np.ndarray, buckets: int) -> np.ndarray:
 def _count_bigrams(buckets: int, parcel: Parcel) -> Iterator[Parcel]:
     block = Block(*parcel.arrays)
     bigrams, counts = np.unique(bigrams_of(block)[np.repeat(block.trains, block.sizes)], return_counts=True)
-    return parcels.scatter(None, dish_bucket(bigrams, buckets), bigrams, counts.astype(np.uint32))
+    yield Parcel(dish_bucket(bigrams, buckets), None, [bigrams, counts.astype(np.uint32)])
 
 
-def _sum_bigrams(bucket: int, tallies: list[Parcel]) -> Iterator[Parcel]:
-    yield Parcel(bucket, None, parcels.sum_by_key(*parcels.joined(tallies)))
+def _sum_bigrams(bucket: int, tallies: Parcel) -> Iterator[Parcel]:
+    yield Parcel(bucket, None, parcels.sum_by_key(*tallies.arrays))
 
 
 def _words_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,29 +111,30 @@ def _first_seating(sampler: Sampler, word_buckets: int, counted: Parcel) -> Iter
     yield Parcel(counted.bucket, None, seating)
     words, contexts, dishes = _words_of(bigrams[~several])
     opened, served = (np.bincount(side, minlength=len(words)).astype(np.uint32) for side in (contexts, dishes))
-    yield from parcels.scatter(counted.bucket, words % word_buckets, words, opened, served)
+    yield Parcel(words % word_buckets, counted.bucket, [words, opened, served])
 
 
 def _report_tables(word_buckets: int, parcel: Parcel) -> Iterator[Parcel]:
     seating = _Seating(*parcel.arrays)
     sides = (seating.contexts, seating.dishes)
     opened, served = (np.bincount(side, seating.tables, len(seating.words)).astype(np.int64) for side in sides)
-    return parcels.scatter(parcel.bucket, seating.words % word_buckets, seating.words, opened, served)
+    yield Parcel(seating.words % word_buckets, parcel.bucket, [seating.words, opened, served])
 
 
 def _add_tables(
-    opened: np.ndarray, served: np.ndarray, reports: list[Parcel], word_buckets: int
+    opened: np.ndarray, served: np.ndarray, reports: Parcel | None, word_buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each slot, the tables in the word's restaurant and the tables that serve the word, with those reported."""
     opened, served = opened.copy(), served.copy()
-    for words, more_opened, more_served in (report.arrays for report in reports):
-        opened[words // word_buckets] += more_opened
-        served[words // word_buckets] += more_served
+    if reports:
+        words, more_opened, more_served = reports.arrays
+        np.add.at(opened, words // word_buckets, more_opened.astype(np.int64))
+        np.add.at(served, words // word_buckets, more_served.astype(np.int64))
     return opened, served
 
 
-def _first_words(word_buckets: int, bucket: int, known: list[Parcel], reports: list[Parcel]) -> Iterator[Parcel]:
-    _, counts = known[0].arrays
+def _first_words(word_buckets: int, bucket: int, known: Parcel, reports: Parcel | None) -> Iterator[Parcel]:
+    _, counts = known.arrays
     none = np.zeros_like(counts)
     yield Parcel(bucket, None, [*_add_tables(none, none, reports, word_buckets), counts])
 
@@ -144,11 +145,11 @@ def _reseat_parent(
     word_buckets: int,
     odds: float,
     bucket: int,
-    state: list[Parcel],
-    reports: list[Parcel],
+    state: Parcel,
+    reports: Parcel | None,
 ) -> Iterator[Parcel]:
     """The bucket's new state, which has no sender, and for each report its words' pulls and parent weights."""
-    fixed_opened, fixed_served, *model = state[0].arrays
+    fixed_opened, fixed_served, *model = state.arrays
     opened, customers = _add_tables(fixed_opened, fixed_served, reports, word_buckets)
     random, parent = sampler.random(sweep, 1, bucket), sampler.parent
     tables = parent.draw_tables(customers, np.full(len(customers), odds), random)
@@ -162,9 +163,9 @@ def _reseat_parent(
         yield Parcel(bucket, None, model, totals)
         return
     yield Parcel(bucket, None, [fixed_opened, fixed_served, *model], totals)
-    for report in reports:
-        slots = report.arrays[0] // word_buckets
-        yield report.reply(pulls[slots].astype(np.float32), weights[slots].astype(np.float32))
+    if reports:
+        slots = reports.arrays[0] // word_buckets
+        yield reports.reply(pulls[slots].astype(np.float32), weights[slots].astype(np.float32))
 
 
 def _reseat_dishes(
@@ -173,10 +174,10 @@ def _reseat_dishes(
     word_buckets: int,
     total_weight: float,
     bucket: int,
-    state: list[Parcel],
-    replies: list[Parcel],
+    state: Parcel,
+    replies: Parcel | None,
 ) -> Iterator[Parcel]:
-    seating = _Seating(*state[0].arrays)
+    seating = _Seating(*state.arrays)
     if replies:
         pulls, weights = parcels.gather(replies, seating.words % word_buckets)
         odds = pulls[seating.contexts].astype(float) * weights[seating.dishes] / total_weight
@@ -187,8 +188,8 @@ def _reseat_dishes(
     yield Parcel(bucket, None, seating)
 
 
-def _average_dishes(sampler: Sampler, bucket: int, counted: list[Parcel], state: list[Parcel]) -> Iterator[Parcel]:
-    (bigrams, customers), seating = counted[0].arrays, _Seating(*state[0].arrays)
+def _average_dishes(sampler: Sampler, bucket: int, counted: Parcel, state: Parcel) -> Iterator[Parcel]:
+    (bigrams, customers), seating = counted.arrays, _Seating(*state.arrays)
     tables = np.ones(len(bigrams))
     tables[customers > 1] = (seating.sampled_tables + seating.tables) / sampler.samples
     yield Parcel(bucket, None, [bigrams, (customers - sampler.contexts.discount * tables).astype(np.float32)])

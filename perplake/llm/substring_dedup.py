@@ -76,16 +76,14 @@ def _list_anchors(window: int, buckets: int, block: pa.Table) -> pa.Table:
     stretches = find_stretches(Texts.of(_in_origin_order(block)["text"].combine_chunks()), window)
     anchors, counts = np.unique(stretches.anchors, return_counts=True)
     sender = block["block"][0].as_py()
-    return parcels.to_table(parcels.scatter(sender, anchors % buckets, anchors, counts.astype(np.uint32)))
+    return parcels.to_table([Parcel(anchors % buckets, sender, [anchors, counts.astype(np.uint32)])])
 
 
-def _report_repeated_anchors(_: int, lists: list[Parcel]) -> Iterator[Parcel]:
-    anchors, occurrences = parcels.sum_by_key(*parcels.joined(lists))
+def _report_repeated_anchors(bucket: int, listed: Parcel) -> Iterator[Parcel]:
+    anchors, occurrences = parcels.sum_by_key(*listed.arrays)
     repeated, occurrences = HashIndex(anchors[occurrences > 1]), occurrences[occurrences > 1]
-    for parcel in lists:
-        _, places = repeated.find(parcel.arrays[0])
-        if len(places):
-            yield parcel.reply(repeated.keys[places], occurrences[places])
+    entries, places = repeated.find(listed.arrays[0])
+    yield Parcel(listed.sender[entries], bucket, [repeated.keys[places], occurrences[places]])
 
 
 def _cut_regions(window: int, block: pa.Table, reports: pa.Table) -> pa.Table:
@@ -94,7 +92,7 @@ def _cut_regions(window: int, block: pa.Table, reports: pa.Table) -> pa.Table:
         return REGIONS.empty_table()
     block = _in_origin_order(block)
     texts = Texts.of(block["text"].combine_chunks())
-    repeated, occurrences = parcels.sum_by_key(*parcels.joined(parcels.from_table(reports)))
+    repeated, occurrences = parcels.sum_by_key(*parcels.from_table(reports).arrays)
     stretches = find_stretches(texts, window)
     chosen, places = HashIndex(repeated).find(stretches.anchors)
     starts, sizes, anchors = (column[chosen] for column in stretches)
@@ -260,8 +258,9 @@ def remove_repeats(
         lambda block, report: _cut_regions(window, block, report), from_arrow_schema(REGIONS)
     )
 
-    # The result does not depend on which regions share a shard, so Spark may split a crowded home.
-    shards = regions.hint("rebalance", "home").sortWithinPartitions("home")
+    # The result does not depend on which regions share a shard, so Spark may split a crowded home. Their order
+    # is total, so that a task which runs again cuts the same shards.
+    shards = regions.hint("rebalance", "home").sortWithinPartitions("home", *ORIGIN)
     findings = map_batches(shards, partial(_search_shards, window, shard_bytes, max_runs), from_arrow_schema(FINDINGS))
     groups = findings.repartition("group").sortWithinPartitions("group", *ORIGIN)
     spans = map_batches(groups, partial(_merge_shards, window), from_arrow_schema(SPANS))

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from perplake.llm import parcels
 from perplake.llm.corpus import Batches, WorkingTable, map_batches
 from perplake.llm.parcels import Parcel
-from perplake.llm.texts import NOT_WHITESPACE, Texts, bounds_of, text_portions
+from perplake.llm.texts import NOT_WHITESPACE, HashIndex, Texts, bounds_of, text_portions
 
 BLOCK_BYTES = 12 * 2**20
 BLOCKS_PER_WORD_BUCKET = 4
@@ -80,11 +80,11 @@ def _texts(documents: DataFrame, trains: Column) -> DataFrame:
 def _count_words(block_bytes: int, buckets: int, batches: Batches) -> Batches:
     for block in _hashed_blocks(block_bytes, batches):
         counts = np.bincount(block.tokens).astype(np.uint32)
-        yield from parcels.to_table(parcels.scatter(None, block.words % buckets, block.words, counts)).to_batches()
+        yield from parcels.to_table([Parcel(block.words % buckets, None, [block.words, counts])]).to_batches()
 
 
-def _number_words(buckets: int, bucket: int, tallies: list[Parcel]) -> Iterator[Parcel]:
-    hashes, counts = parcels.sum_by_key(*parcels.joined(tallies))
+def _number_words(buckets: int, bucket: int, tallies: Parcel) -> Iterator[Parcel]:
+    hashes, counts = parcels.sum_by_key(*tallies.arrays)
     if (len(hashes) + 1) * buckets > 2**NUMBER_BITS:
         raise OverflowError(f"the vocabulary needs numbers of over {NUMBER_BITS} bits")
     order = np.argsort(-counts, kind="stable")
@@ -107,21 +107,20 @@ def _pack_blocks(block_bytes: int, batches: Batches) -> Batches:
 
 def _ask_numbers(buckets: int, block: Parcel) -> Iterator[Parcel]:
     hashes = Block(*block.arrays).words
-    return parcels.scatter(block.bucket, hashes % buckets, hashes)
+    yield Parcel(hashes % buckets, block.bucket, [hashes])
 
 
-def _tell_numbers(buckets: int, bucket: int, known: list[Parcel], questions: list[Parcel]) -> Iterator[Parcel]:
-    hashes = known[0].arrays[0] if known else np.zeros(1, np.uint64)
-    slots = np.argsort(hashes)
-    hashes = hashes[slots]
-    for question in questions:
-        (wanted,) = question.arrays
-        places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-        yield question.reply((slots[places] * (hashes[places] == wanted) * buckets + bucket).astype(np.uint32))
+def _tell_numbers(buckets: int, bucket: int, known: Parcel | None, questions: Parcel | None) -> Iterator[Parcel]:
+    if questions:
+        (wanted,), hashes = questions.arrays, known.arrays[0] if known else np.zeros(0, np.uint64)
+        order, slots = np.argsort(hashes), np.zeros(len(wanted), np.int64)
+        found, places = HashIndex(hashes[order]).find(wanted)
+        slots[found] = order[places]
+        yield questions.reply((slots * buckets + bucket).astype(np.uint32))
 
 
-def _renumber(buckets: int, number: int, blocks: list[Parcel], replies: list[Parcel]) -> Iterator[Parcel]:
-    block = Block(*blocks[0].arrays)
+def _renumber(buckets: int, number: int, hashed: Parcel, replies: Parcel) -> Iterator[Parcel]:
+    block = Block(*hashed.arrays)
     (numbers,) = parcels.gather(replies, block.words % buckets)
     yield Parcel(number, None, block._replace(words=numbers))
 

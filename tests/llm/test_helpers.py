@@ -2,11 +2,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perplake.llm import parcels
 from perplake.llm.corpus import SHUFFLE_CLEANUP_SETTING, WorkingTable
+from perplake.llm.parcels import Parcel
 from perplake.llm.texts import NOT_WHITESPACE, HashIndex, Texts, Words, plain_words, portions
 from perplake.workspace import shared_folder
 
@@ -46,13 +48,21 @@ def test_an_index_finds_its_keys_even_if_it_has_none():
     assert not len(HashIndex(hashes[:0]).find(hashes)[0])
 
 
-def test_replies_come_back_in_the_order_of_the_questions():
-    values = np.random.default_rng(0).integers(2**64, size=1_000, dtype=np.uint64)
-    questions = parcels.from_table(parcels.to_table(parcels.scatter(5, values % 300, values)))
-    replies = [question.reply(question.arrays[0] / 2, question.arrays[0] > 9) for question in questions]
-    halves, flags = parcels.gather(parcels.from_table(parcels.to_table(reversed(replies))), values % 300)
-    assert (halves == values / 2).all() and flags.all()
-    assert not list(parcels.scatter(5, values[:0], values[:0]))
+def received(table: pa.Table) -> list[Parcel]:
+    return [parcels.from_table(table.filter(pc.field("bucket") == bucket)) for bucket in table["bucket"].unique()]
+
+
+def test_replies_to_large_and_small_parcels_come_back_in_the_order_of_the_questions():
+    asked = {sender: np.random.default_rng(sender).integers(2**64, size=999, dtype=np.uint64) for sender in (2**40, 5)}
+    buckets = {sender: np.minimum(values % 300, 100) for sender, values in asked.items()}
+    sent = parcels.to_table(Parcel(buckets[sender], sender, [values]) for sender, values in asked.items())
+    assert pc.min(sent["entries"]).as_py() < parcels.MIN_COMPRESSED_ENTRIES < pc.max(sent["entries"]).as_py()
+    replies = parcels.to_table(own.reply(own.arrays[0] / 2, own.arrays[0] % 2 > 0) for own in reversed(received(sent)))
+    for answers in received(replies):
+        halves, odd = parcels.gather(answers, buckets.pop(answers.bucket))
+        assert (halves == asked[answers.bucket] / 2).all() and (odd == asked[answers.bucket] % 2).all()
+    assert not buckets
+    assert parcels.from_table(parcels.to_table([Parcel(asked[5][:0], 5, [asked[5][:0]])])) is None
 
 
 def test_working_tables_lie_in_the_shared_folder_and_clear_up_after_themselves(spark):

@@ -105,4 +105,5 @@ def test_exactly_one_row_of_each_class_stays(spark, documents):
     table = table_of(spark, documents)
     kept = keep_first_of_class(table, near_duplicate_classes(table))
     assert kept.columns == table.columns
-    assert rows_of(kept, "doc_id") == in_order((lowest_id(documents, rows),) for rows in classes_by_brute_force(documents))
+    firsts = [lowest_id(documents, rows) for rows in classes_by_brute_force(documents)]
+    assert rows_of(kept, "doc_id") == in_order(zip(firsts))

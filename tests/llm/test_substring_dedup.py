@@ -17,9 +17,11 @@ from perplake.llm.texts import Texts
 from tests.builders import rows_of
 from tests.llm.corpora import Document, in_order, odd_documents, prose, table_of
 
+FRAGMENTS = st.sampled_from([b"a", b"b", b"\xff", b"ab" * 9, b"a" * 30])
+
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\xff", b"ab" * 9, b"a" * 30]), min_size=1, max_size=30), st.integers(1, 40))
+@given(st.lists(FRAGMENTS, min_size=1, max_size=30), st.integers(1, 40))
 def test_suffix_arrays_and_common_prefixes_against_sorting(parts, depth):
     text = b"".join(parts)
     prefixes, positions = zip(*sorted((text[start : start + depth], start) for start in range(len(text))), strict=True)
@@ -85,7 +87,8 @@ def test_many_shards_with_hot_passages_against_brute_force(spark, window):
 
     documents = [(doc, "".join(part() for _ in range(dice.randint(0, 5)))) for doc in dice.sample(range(999), 300)]
     documents += [(1_000 + copy, documents[0][1] + source[:300]) for copy in range(150)]
-    result = remove_repeats(table_of(spark, documents), window=window, block_bytes=20_000, shard_bytes=3_000, max_runs=8)
+    table = table_of(spark, documents)
+    result = remove_repeats(table, window=window, block_bytes=20_000, shard_bytes=3_000, max_runs=8)
     assert rows_of(result) == by_brute_force(documents, window)
 
 
