@@ -125,9 +125,13 @@ def _spans(pieces: pa.RecordBatch, bounds: np.ndarray, repeats: np.ndarray, wind
     return _located(pieces, rows, FINDINGS, start=starts, stop=stops, group=pieces["id"].to_numpy()[rows] ^ rows)
 
 
-def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Batches:
-    """The spans that repeat within a shard, and the sorted runs that have yet to meet those of other shards."""
-    shard = _in_origin_order(shard)
+def _search_shard(window: int, max_runs: int, searched: pa.RecordBatch, new: pa.RecordBatch) -> Batches:
+    """The spans that repeat within a shard, and the sorted runs that have yet to meet those of other shards.
+
+    Regions that were `searched` in an earlier shard only help to find repeats; they have sent their runs already.
+    """
+    is_new = pa.array(np.repeat([False, True], [len(searched), len(new)]))
+    shard = _in_origin_order(pa.concat_batches([searched, new]).append_column("is_new", is_new))
     texts = Texts.of(shard["text"])
     anchors, occurrences, sizes = (shard[name].flatten().to_numpy() for name in ("anchors", "occurrences", "sizes"))
     whole_windows = ranges(texts.bounds[:-1], np.diff(texts.bounds) - window + 1)
@@ -142,7 +146,9 @@ def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Batches:
     yield _spans(shard, texts.bounds, suffixes[~is_first], window)
 
     _, numbers, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    suffixes = suffixes[is_first & (counts[numbers] < occurrences)[stretch_at[suffixes]]]
+    region_of = shard["sizes"].value_parent_indices().to_numpy()
+    travels = (counts[numbers] < occurrences) & shard["is_new"].to_numpy(zero_copy_only=False)[region_of]
+    suffixes = suffixes[is_first & travels[stretch_at[suffixes]]]
     stretches, parts = stretch_at[suffixes].astype(np.int64), np.zeros(len(suffixes), np.int64)
     frequent = np.flatnonzero(occurrences[stretches] > max_runs)
     ways = occurrences[stretches[frequent]] // max_runs + 1
@@ -154,7 +160,7 @@ def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Batches:
     offsets = (suffixes - stretch_starts[stretches]).astype(np.int16)
     bounds = run_bounds(run_starts(stretches, parts))
     stretches, parts = stretches[bounds[:-1]], parts[bounds[:-1]]
-    regions = shard["sizes"].value_parent_indices().to_numpy()[stretches]
+    regions = region_of[stretches]
     yield _located(
         shard,
         regions,
@@ -167,32 +173,40 @@ def _search_shard(window: int, max_runs: int, shard: pa.RecordBatch) -> Batches:
 
 
 def _search_shards(window: int, shard_bytes: int, max_runs: int, batches: Batches) -> Batches:
+    """A home that fills several shards takes its first region along, so a task sends a group of copies only once."""
+    carried = None
     for batch in batches:
-        for regions in text_portions(batch["text"], shard_bytes):
-            yield from _search_shard(window, max_runs, batch[regions])
+        for portion in text_portions(batch["text"], shard_bytes):
+            new, last_home = batch[portion], batch["home"][portion.stop - 1]
+            yield from _search_shard(window, max_runs, new[:0] if carried is None else carried, new)
+            if carried is None or carried["home"][0] != last_home:
+                carried = new.take([new["home"].index(last_home).as_py()])
 
 
-def _merge_runs(window: int, runs: pa.RecordBatch) -> pa.RecordBatch:
-    texts = Texts.of(runs["text"])
+def _merge_runs(window: int, runs: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The spans that repeat among each group's runs, and the last group's runs without those repeats."""
+    texts, groups, offsets = Texts.of(runs["text"]), runs["group"].to_numpy(), runs["offsets"].flatten().to_numpy()
     numbers = owners_of(bounds_of(runs["offsets"].value_lengths().to_numpy()))
-    positions = texts.bounds[numbers] + runs["offsets"].flatten().to_numpy()
-    repeats = merge_repeats(texts.data, positions, numbers, run_starts(runs["group"].to_numpy()), window)
-    return _spans(runs, texts.bounds, repeats, window).select(SPANS.names)
+    positions = texts.bounds[numbers] + offsets
+    repeats = merge_repeats(texts.data, positions, numbers, run_starts(groups), window)
+
+    last = np.flatnonzero(groups[numbers] == groups[-1])
+    last = last[~np.isin(positions[last], repeats)]
+    bounds = run_bounds(run_starts(numbers[last]))
+    left = runs.take(numbers[last[bounds[:-1]]])
+    left = pa.record_batch([*left.columns[:-1], list_array(bounds, offsets[last])], runs.schema)
+    return _spans(runs, texts.bounds, repeats, window).select(SPANS.names), left
 
 
 def _merge_shards(window: int, batches: Batches) -> Batches:
-    """Pass on the spans, and merge the runs. They come by group, and a batch's last group may go on in the next."""
+    """Pass on the spans, and merge the runs. A group that goes on in the next batch keeps only its distinct windows."""
     unfinished = []
     for batch in batches:
         yield batch.filter(batch["stop"].is_valid()).select(SPANS.names)
         runs = pa.concat_batches([*unfinished, batch.filter(batch["stop"].is_null())])
         if len(runs):
-            last_group = np.searchsorted(runs["group"].to_numpy(), runs["group"][-1].as_py())
-            unfinished = [runs[last_group:]]
-            if last_group:
-                yield _merge_runs(window, runs[:last_group])
-    for runs in unfinished:
-        yield _merge_runs(window, runs)
+            spans, *unfinished = _merge_runs(window, runs)
+            yield spans
 
 
 def _remove_spans(block: pa.Table, spans: pa.Table) -> pa.Table:

@@ -76,7 +76,8 @@ def by_brute_force(documents: list[Document], window: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("window", [12, 100])
-def test_many_shards_with_hot_passages_against_brute_force(spark, window):
+def test_many_shards_with_hot_passages_against_brute_force(unmerged, window):
+    unmerged.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     dice = Random(window)
     source, hot_line = prose(dice, 900), prose(dice, 20)[: window - 3]
 
@@ -87,7 +88,7 @@ def test_many_shards_with_hot_passages_against_brute_force(spark, window):
 
     documents = [(doc, "".join(part() for _ in range(dice.randint(0, 5)))) for doc in dice.sample(range(999), 300)]
     documents += [(1_000 + copy, documents[0][1] + source[:300]) for copy in range(150)]
-    table = table_of(spark, documents)
+    table = table_of(unmerged, documents)
     result = remove_repeats(table, window=window, block_bytes=20_000, shard_bytes=3_000, max_runs=8)
     assert rows_of(result) == by_brute_force(documents, window)
 
