@@ -8,16 +8,20 @@ All stages but the last return the columns that they were given. Null, empty and
 `perplake.llm` describes, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.llm.corpus import WorkingTable, read_table
+from perplake.llm.corpus import read_table, store_result
 from perplake.llm.decontamination import remove_contaminated
 from perplake.llm.line_dedup import delete_lines, find_copied_lines
 from perplake.llm.packing import assemble_sequences, pack_documents
 from perplake.llm.simhash import keep_first_of_class, near_duplicate_classes
 from perplake.llm.toxicity import fit_on_labels, remove_toxic
 from perplake.operators.joins import unused_name
+from perplake.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, which also holds `labels` and `benchmark`."""
     docs, stored = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stored = WorkingTable(stage(spark, docs, sf_dir), name, replaces=stored)
+        stored = store_result(partial(stage, spark, docs, sf_dir), name, replaces=stored)
         docs = stored.rows
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a raw corpus into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 type Batches = Iterator[pa.RecordBatch]
 
+_made: ContextVar[list["WorkingTable"]] = ContextVar("working_tables")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -97,6 +100,7 @@ class WorkingTable:
     def __init__(self, rows: DataFrame, name: str, replaces: "WorkingTable | None" = None, **options: str):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), name)
+        _made.get([]).append(self)
         with _shuffles_released(spark):
             rows.write.options(**options).parquet(f"{self._folder.path}/rows")
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
@@ -105,3 +109,17 @@ class WorkingTable:
 
     def drop(self) -> None:
         self._folder.remove()
+
+
+def store_result(job: Callable[[], DataFrame], name: str, replaces: WorkingTable | None = None) -> WorkingTable:
+    """Run a job into a working table, and then drop all those that it made on the way, also if it fails."""
+    token = _made.set(made := [])
+    try:
+        try:
+            rows = job()
+        finally:
+            _made.reset(token)
+        return WorkingTable(rows, name, replaces)
+    finally:
+        for table in made:
+            table.drop()

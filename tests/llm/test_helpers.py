@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perplake.llm import parcels
-from perplake.llm.corpus import SHUFFLE_CLEANUP_SETTING, WorkingTable
+from perplake.llm.corpus import SHUFFLE_CLEANUP_SETTING, WorkingTable, store_result
 from perplake.llm.parcels import Parcel
 from perplake.llm.texts import NOT_WHITESPACE, HashIndex, Texts, Words, plain_words, portions
 from perplake.workspace import shared_folder
@@ -72,3 +72,14 @@ def test_working_tables_lie_in_the_shared_folder_and_clear_up_after_themselves(s
     assert all(shared_folder(spark).removeprefix("file://") in file for file in second.rows.inputFiles())
     assert (second.rows.count(), first._folder.exists()) == (3, False)
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
+def test_a_stored_result_outlives_the_tables_that_its_job_made(spark):
+    steps = []
+
+    def job():
+        steps.append(WorkingTable(spark.range(3), "step"))
+        return steps[0].rows
+
+    result = store_result(job, "result")
+    assert (result.rows.count(), steps[0]._folder.exists()) == (3, False)

@@ -22,7 +22,7 @@ def corpus() -> list[tuple[int, str]]:
     return [(number, f"{prose(dice, 20)} {insult} {prose(dice, 20)}") for number, insult in enumerate(insults)]
 
 
-def test_the_gradient_is_that_of_the_risk_and_turns_round_below_zero():
+def test_the_gradient_is_that_of_the_risk_and_reverses_below_zero():
     positive, unlabelled = Examples(np.array([0, 1]), np.array([0, 1]), 2), Examples(np.array([0]), np.array([0]), 4)
     weights = np.array([0.3, 0.2, -0.1])
     risk, gradient = non_negative_risk(positive, unlabelled, 0.25, weights)
