@@ -12,7 +12,7 @@ from perplake.functions.decoding import decode_counting_bad
 from perplake.ingest.entities import POSITION_TABLE, STATS_TABLE, TRADE_TABLE, Entity
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.folding_table import FoldingTable
-from perplake.sinks.stored_table import UNBOUNDED, StoredTable
+from perplake.sinks.stored_table import UNBOUNDED, Check, StoredTable
 from perplake.sources.keyset import PageFetcher, keyset_scan
 from perplake.workspace import materialize, run_folder
 
@@ -32,12 +32,16 @@ class SyncReport:
     rows_written: int = 0
     bad_values: int = 0
 
-    def inspect(self, rows: DataFrame) -> None:
-        """Count the rows that are about to be stored, and in a strict run refuse bad values."""
-        self.rows_written, self.bad_values = rows.agg(F.count("*"), total("bad_values")).first()
+    def record(self, rows_written: int, bad_values: int) -> None:
+        """Note what is about to be stored, and in a strict run refuse bad values."""
+        self.rows_written, self.bad_values = rows_written, bad_values
         if self.strict and self.bad_values:
             raise BadValuesError(f"{self.table}: {self.bad_values} values could not be decoded")
 
+    @property
+    def check(self) -> Check:
+        return Check(F.col("bad_values"), self.record)
+
 
 def _landed_rows(entity: Entity, raw: DataFrame, warehouse: str) -> DataFrame:
     """The entity's undecoded rows under its column names. Broken pages give none, and go to its quarantine."""
@@ -76,7 +80,7 @@ def sync_entity(
     table = entity.open(raw.sparkSession, warehouse)
     landed, report = _landed_rows(entity, raw, warehouse), SyncReport(entity.table, strict)
     if backfill or not (entity.cursor or entity.paged):
-        table.replace(_stamped(typed_rows(entity, landed), "load", run or 1), check=report.inspect)
+        table.replace(_stamped(typed_rows(entity, landed), "load", run or 1), check=report.check)
     else:
         cursor = _resume_point(entity, table, overlap)
         _refresh(entity, landed, table, cursor, run or table.version.number + 1, report)
@@ -139,10 +143,10 @@ def _refresh(
 ) -> None:
     updates = _stamped(_from_cursor(entity, landed, cursor), "refresh", run)
     if not table.version.files:
-        table.replace(updates, check=report.inspect)
+        table.replace(updates, check=report.check)
         return
     updates = materialize(updates)
-    report.inspect(updates)
+    report.record(*updates.agg(F.count("*"), total("bad_values")).first())
     if not report.rows_written:
         return
 

@@ -12,10 +12,11 @@ from copy import copy
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perplake.functions.amounts import total
 from perplake.functions.periods import DAY, floor_to
 from perplake.operators.joins import broadcast_if_small
 from perplake.operators.versions import newest, upsert
@@ -64,6 +65,14 @@ def with_keys_in(stored: DataFrame, keys: DataFrame, files: Sequence[DataFile])
     return stored.join(keys, keys.columns, "left_semi")
 
 
+@dataclass(frozen=True)
+class Check:
+    """`judge` gets the count of the rows as written and the sum of their `figure`, and may refuse them by raising."""
+
+    figure: Column
+    judge: Callable[[int, int], None]
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state: its files, the folder that this change wrote, and the last stream batch applied.
@@ -125,10 +134,8 @@ class StoredTable:
         """The rows in the files that the latest change wrote."""
         return self._read([file for file in self.version.files if file.folder == self.version.folder])
 
-    def replace(
-        self, rows: DataFrame, *, check: Callable[[DataFrame], None] | None = None, batch: int | None = None
-    ) -> None:
-        """Make `rows` the whole table. `check` sees them as written, and keeps the old table by raising an error."""
+    def replace(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
+        """Make `rows` the whole table, unless they fail the `check`."""
         self._commit(self._grouped_by_day(rows), (), batch, check)
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
@@ -201,30 +208,31 @@ class StoredTable:
             return rows
         return rows.withColumn("_day", floor_to(self.cluster_by, DAY)).hint("rebalance", "_day").drop("_day")
 
-    def _write(self, rows: DataFrame, folder: str) -> list[DataFile]:
+    def _write(self, rows: DataFrame, folder: str, check: Check | None = None) -> list[DataFile]:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).to(self.schema)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(self.cluster_by)
         rows.write.parquet(f"{self.path}/{folder}")
         clustered = F.col(self.cluster_by) if self.cluster_by else F.lit(None).cast("bigint")
         written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
-        ranges = written.groupBy("_metadata.file_name").agg(F.count("*"), F.min(clustered), F.max(clustered))
-        return [DataFile(folder, *row) for row in ranges.collect()]
+        figures = (F.count("*"), F.min(clustered), F.max(clustered), total(check.figure if check else F.lit(0)))
+        files = written.groupBy("_metadata.file_name").agg(*figures).collect()
+        if check:
+            check.judge(sum(file[1] for file in files), sum(file[-1] for file in files))
+        return [DataFile(folder, *file[:-1]) for file in files]
 
     def _commit(
         self,
         rows: DataFrame,
         kept: Sequence[DataFile],
         batch: int | None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
         appending: bool = False,
     ) -> None:
         if self.has_applied(batch):
             return
         folder = self._new_folder()
-        written = self._write(rows, folder)
-        if check:
-            check(self._read(written))
+        written = self._write(rows, folder, check)
         files = (*self._compacted(kept), *written)
         appended = self.version.appended + sum(file.rows for file in written) if appending else 0
         last_batch = self.version.batch if batch is None else batch
