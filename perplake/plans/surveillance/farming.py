@@ -1,4 +1,4 @@
-"""Which trading days a reviewer would call reward farming, learnt from the reviews so far."""
+"""Which trading days a review would call reward farming, learnt from the reviews so far."""
 
 from datetime import date
 
