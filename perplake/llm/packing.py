@@ -22,13 +22,12 @@ from perplake.llm.tokenization import worker_tokenizer
 SEQUENCE_LENGTH = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
-ENCODE_BYTES = 6 * 2**20
 
 
 def _encode_partition(definition: str, end_id: int, batches: Batches) -> Batches:
     before = 0
     for batch in batches:
-        for rows in text_portions(batch["text"], ENCODE_BYTES):
+        for rows in text_portions(batch["text"]):
             ids, bounds = worker_tokenizer(definition).encode(batch["text"][rows])
             ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), bounds + np.arange(len(bounds))
             yield pa.record_batch(

@@ -1,6 +1,7 @@
 """Byte-level BPE over a batch of texts, with each distinct word encoded only once."""
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -9,9 +10,20 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from perplake.llm.texts import Texts, bounds_of, list_array, text_portions
-
-MAX_CACHED_BYTES = 12 * 2**20
+from perplake.llm.texts import (
+    LOW_BYTES,
+    NOT_WHITESPACE,
+    Texts,
+    bounds_of,
+    eight_bytes_at,
+    list_array,
+    mix,
+    text_portions,
+)
+
+CACHE_SLOTS = 2**21
+MAX_CACHED_BYTES = 15
+MAX_CACHED_IDS = 8
 WORDS_PER_CALL = 64
 BYTES_PER_CALL = 2**16
 # The first bytes of characters that cannot be white space. Beyond ASCII, all white space begins with C2, E1, E2 or E3.
@@ -19,17 +31,26 @@ OPENS_WORD = np.array([bytes([byte]).isalnum() or (byte > 0xC2 and not 0xE1 <= b
 
 
 def _word_openings(texts: Texts) -> np.ndarray:
-    """Flags each space that is followed by a word of the same text. No token reaches back across such a space."""
+    """Flags each byte of white space that is followed by a word of the same text. A token always begins there."""
     openings = np.zeros(len(texts.data) + 1, bool)
-    openings[:-2] = (texts.data[:-1] == ord(" ")) & OPENS_WORD[texts.data[1:]]
+    openings[:-2] = ~NOT_WHITESPACE[texts.data[:-1]] & OPENS_WORD[texts.data[1:]]
     openings[texts.bounds[1:] - 1] = False
     return openings
 
 
+def _cache_keys(words: Texts) -> np.ndarray:
+    """Each word's first 15 bytes and its length as two numbers, which tell a short word from every other word."""
+    loads, starts, sizes = eight_bytes_at(words.data, 8), words.bounds[:-1], np.diff(words.bounds)
+    head = loads[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+    tail = loads[starts + 8] & LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+    return np.column_stack([head, tail << np.uint64(8) | np.minimum(sizes, MAX_CACHED_BYTES + 1).astype(np.uint64)])
+
+
 class CachingTokenizer:
     """Gives the ids that the `tokenizers` library gives, several times faster.
 
-    Texts are cut where the library's own pattern always cuts, and only words not met before are passed to it.
+    Texts are cut where the library's own pattern always cuts, and only words that are not in the cache are passed to
+    it. The cache has a fixed size: a short word goes to the slot that its hash names, and evicts what was there.
     """
 
     def __init__(self, definition: str):
@@ -41,14 +62,15 @@ class CachingTokenizer:
         added = tokenizer.get_added_tokens_decoder()
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        spans_spaces = any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+        spans_spaces = any(re.search(r"\s", token.content) or token.lstrip or token.rstrip for token in added.values())
         if tokenizer.normalizer or spans_spaces or not plain:
             raise ValueError("only a byte-level tokenizer that leaves its text unchanged is supported")
         self._token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
         for token, number in tokenizer.get_vocab().items():
             self._token_bytes[number] = len(token.encode()) if number in added else len(token)
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._keys = np.zeros((CACHE_SLOTS, 2), np.uint64)
+        self._counts = np.zeros(CACHE_SLOTS, np.uint8)
+        self._ids = np.zeros((CACHE_SLOTS, MAX_CACHED_IDS), np.min_scalar_type(len(self._token_bytes)))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text among them."""
@@ -56,21 +78,32 @@ class CachingTokenizer:
         cuts = _word_openings(texts)
         cuts[texts.bounds] = True
         words = Texts(texts.data, np.flatnonzero(cuts))
-
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.to_arrow()]).dictionary_encode()
-        new = coded.dictionary[known:]
-        encoded = (self._encode_words(Texts.of(new[rows])) for rows in text_portions(new, BYTES_PER_CALL))
-        vocabulary = pa.concat_arrays([self._ids, *encoded])
-        ids = vocabulary.take(coded.indices[known:])
-
-        # Words are listed as they were first met, so those that stay include the frequent ones.
-        ends = Texts.of(coded.dictionary).bounds[1:]
-        stay = np.searchsorted(ends, MAX_CACHED_BYTES * 0.75) if ends.max(initial=0) > MAX_CACHED_BYTES else len(ends)
-        self._words, self._ids = coded.dictionary[:stay], vocabulary[:stay]
+        coded = words.to_arrow().dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         bounds = bounds_of(ids.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), bounds[np.searchsorted(words.bounds, texts.bounds)]
 
+    def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        view, columns = Texts.of(words), np.arange(MAX_CACHED_IDS)
+        keys = _cache_keys(view)
+        slots = mix(mix(keys[:, 0]) + keys[:, 1]).view(np.int64) % len(self._keys)
+        is_cached = (self._keys[slots] == keys).all(axis=1)
+        hits, misses = np.flatnonzero(is_cached), np.flatnonzero(~is_cached)
+        counts = self._counts[slots[hits]]
+        found = [list_array(bounds_of(counts), self._ids[slots[hits]][columns < counts[:, None]].astype(np.uint32))]
+        unknown = words.take(misses)
+        found += (self._encode_words(Texts.of(unknown[rows])) for rows in text_portions(unknown, BYTES_PER_CALL))
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([hits, misses]), kind="stable"))
+
+        counts = ids.value_lengths().to_numpy()
+        fitting = np.flatnonzero(~is_cached & (np.diff(view.bounds) <= MAX_CACHED_BYTES) & (counts <= MAX_CACHED_IDS))
+        taken, winners = np.unique(slots[fitting], return_index=True)
+        new = fitting[winners]
+        self._keys[taken], self._counts[taken] = keys[new], counts[new]
+        self._ids[taken] = ids.flatten().to_numpy().take(bounds_of(counts)[new, None] + columns, mode="clip")
+        return ids
+
     def _encode_words(self, words: Texts) -> pa.ListArray:
         """Encode many words per call, and part their ids again by the bytes that each id stands for."""
         breaks = ~_word_openings(words)[words.bounds]

@@ -16,7 +16,9 @@ from perplake.llm.tokenization import CachingTokenizer
 from tests.builders import rows_of
 from tests.llm.corpora import odd_documents, table_of
 
-FRAGMENTS = (" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'", "the", "É", "漢", "12", ".")
+SPACES = (" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c")
+WORDS = ("'s", "'", "the", " internationali", "É", "漢", "12", ".", "\0", "<|endoftext|>")
+FRAGMENTS = st.sampled_from(SPACES + WORDS) | st.text(max_size=2)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,10 @@ def library() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def caching(library) -> CachingTokenizer:
-    return CachingTokenizer(library.to_str())
+    """With so few slots that words keep evicting one another."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokenization, "CACHE_SLOTS", 64)
+        return CachingTokenizer(library.to_str())
 
 
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
@@ -34,11 +39,9 @@ def ids_of(library: Tokenizer, text: str | None) -> list[int]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2)).map("".join), min_size=1))
-def test_cached_words_give_the_librarys_ids_also_when_the_cache_overflows(library, caching, texts):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokenization, "MAX_CACHED_BYTES", 400)
-        ids, bounds = caching.encode(pa.array(texts, pa.string()))
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
+def test_cached_words_give_the_librarys_ids(library, caching, texts):
+    ids, bounds = caching.encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(library, text) for text in texts]
 
 
