@@ -1,4 +1,4 @@
-"""A linear classifier learnt from positive and unlabelled examples, without any negative ones.
+"""Linear classifiers learnt from positive and unlabelled examples, without any negative ones.
 
 Unlabelled data are a mixture of both classes, so the loss on negatives can be estimated as the loss on the unlabelled
 minus the class prior times the same loss on the positives. A flexible model overfits by driving that estimate below
@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-STEPS = 400
-LEARNING_RATE = 0.2
+CLASSIFIERS = 5
+DROPOUT = 0.3
+STEPS = 250
+LEARNING_RATE = 0.3
 MOMENTUM_DECAY = 0.9
 SCALE_DECAY = 0.99
 
@@ -20,12 +22,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Examples(NamedTuple):
-    """A sparse matrix of `count` rows, with a one at each (`rows`, `features`)."""
+    """A sparse matrix of `count` rows, to which each (`rows`, `features`) adds one."""
 
     rows: np.ndarray
     features: np.ndarray
     count: int
 
+    def thinned(self, random: np.random.Generator) -> "Examples":
+        stays = random.random(len(self.rows)) >= DROPOUT
+        return Examples(self.rows[stays], self.features[stays], self.count)
+
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each row's sum of weights. The last weight is the bias."""
         return np.bincount(self.rows, weights[self.features], self.count) + weights[-1]
@@ -66,3 +72,13 @@ def fit_weights(positive: Examples, unlabelled: Examples, features: int, prior:
         weights -= LEARNING_RATE * (1 - step / STEPS) * direction
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
+
+
+def fit_ensemble(positive: Examples, unlabelled: Examples, features: int, prior: float, penalty: float) -> np.ndarray:
+    """The mean weights of several classifiers, each of which sees only part of every example.
+
+    A single classifier settles for the fewest signs that explain its examples, and misses texts that have only others.
+    """
+    random = np.random.default_rng(0)
+    views = ((positive.thinned(random), unlabelled.thinned(random)) for _ in range(CLASSIFIERS))
+    return np.mean([fit_weights(*view, features, prior, penalty) for view in views], axis=0)

@@ -1,13 +1,13 @@
 """Toxicity scores from confirmed toxic documents alone, as moderation yields them: nobody confirms clean ones.
 
-A text's features are its words and their stems, hashed. Spark draws the training sample and finds the features that
-mark the toxic examples; a numpy classifier is fitted on those by non-negative positive-unlabelled learning; and every
-document is then scored where it lies, without a shuffle.
+A text's features are its words and their stems, hashed, each counted at most twice. Spark draws the training sample
+and finds the features that mark the toxic examples; numpy classifiers are fitted on those by non-negative
+positive-unlabelled learning; and every document is then scored where it lies, without a shuffle.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,44 +17,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.llm.corpus import WorkingTable, in_fold, read_table, text_or_empty, text_udf
-from perplake.llm.positive_unlabelled import Examples, fit_weights, sigmoid
-from perplake.llm.texts import HashIndex, list_array, owners_of, plain_words
+from perplake.llm.positive_unlabelled import Examples, fit_ensemble, sigmoid
+from perplake.llm.texts import HashIndex, list_array, mix, owners_of, plain_words
 
 logger = logging.getLogger(__name__)
 
 STEM_BYTES = (3, 4, 5)
+MAX_COUNT = 2
 THRESHOLD = 0.5
 HELD_OUT_FOLD, FOLDS = 0, 5
-# A marker is at least so many times more common among the toxic examples, with a G statistic significant at 1%.
+# A marker is at least so many times more common among the toxic examples, with a G statistic significant at 0.1%.
 MIN_LIFT = 2.0
-MIN_EVIDENCE = 6.63
+MIN_EVIDENCE = 10.83
 PENALTY = 0.02
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of every word and its stems, and the bounds of each text among them."""
+    """The row and the hash of every word and of its stems."""
     words = plain_words(texts)
     columns = [words.hashes(), *(words.hashes(size) + np.uint64(size) for size in STEM_BYTES)]
-    return np.column_stack(columns).ravel().view(np.int64), len(columns) * words.bounds
+    return owners_of(len(columns) * words.bounds), np.column_stack(columns).ravel().view(np.int64)
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    hashes, bounds = _features(texts)
-    return list_array(bounds, hashes)
+def _counted(rows: np.ndarray, features: np.ndarray, count: int) -> Examples:
+    """The occurrences that count: a feature's first `MAX_COUNT` in each row."""
+    pairs = mix(rows.view(np.uint64)) + features.view(np.uint64)
+    order, counts = np.argsort(pairs, kind="stable"), np.ones(len(pairs), bool)
+    counts[order[MAX_COUNT:]] = pairs[order[MAX_COUNT:]] != pairs[order[:-MAX_COUNT]]
+    return Examples(rows[counts], features[counts], count)
+
+
+def _feature_lists(examples_of: Callable[[pa.Array], Examples]) -> Column:
+    def lists(texts: pa.Array) -> pa.Array:
+        found = examples_of(texts)
+        return list_array(np.searchsorted(found.rows, np.arange(found.count + 1)), found.features)
+
+    return text_udf(lists, "array<long>")("text")
 
 
 class Markers(HashIndex):
-    """The features that a classifier looks at."""
+    """The features that the classifiers look at."""
 
     def examples(self, texts: pa.Array) -> Examples:
-        hashes, bounds = _features(texts)
+        rows, hashes = _features(texts)
         positions, markers = self.find(hashes)
-        present = np.unique(owners_of(bounds)[positions] << 32 | markers)
-        return Examples(present >> 32, present & 0xFFFFFFFF, len(texts))
-
-    def lists(self, texts: pa.Array) -> pa.Array:
-        found = self.examples(texts)
-        return list_array(np.searchsorted(found.rows, np.arange(found.count + 1)), found.features.astype(np.int32))
+        return _counted(rows[positions], markers, len(texts))
 
 
 class ToxicityModel(NamedTuple):
@@ -72,7 +79,7 @@ def _draw(ids: DataFrame, limit: int, toxic: bool) -> DataFrame:
 
 
 def _find_markers(sample: DataFrame, toxic_share: float, limit: int) -> Markers:
-    features = F.explode_outer(F.array_distinct(text_udf(_feature_lists, "array<long>")("text")))
+    features = F.explode_outer(_feature_lists(lambda texts: _counted(*_features(texts), len(texts))))
     counts = sample.select("toxic", features.alias("feature")).groupBy("feature")
     tallied = counts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
     shares = {"toxic": toxic_share, "other": 1 - toxic_share}
@@ -84,7 +91,7 @@ def _find_markers(sample: DataFrame, toxic_share: float, limit: int) -> Markers:
 
 
 def _training_examples(sample: DataFrame, markers: Markers) -> Iterator[Examples]:
-    table = sample.select("toxic", "doc_id", text_udf(markers.lists, "array<int>")("text").alias("markers")).toArrow()
+    table = sample.select("toxic", "doc_id", _feature_lists(markers.examples).alias("markers")).toArrow()
     for toxic in (True, False):
         lists = table.filter(pc.field("toxic") == toxic).sort_by("doc_id")["markers"].combine_chunks()
         yield Examples(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists))
@@ -121,7 +128,7 @@ def fit_toxicity(
     finally:
         sample.drop()
     # The penalty is set against one toxic example's part in the risk, so it fades as examples accumulate.
-    weights = fit_weights(toxic, unlabelled, len(markers.keys), prior, PENALTY * prior / toxic.count)
+    weights = fit_ensemble(toxic, unlabelled, len(markers.keys), prior, PENALTY * prior / toxic.count)
     return ToxicityModel(markers, weights)
 
 

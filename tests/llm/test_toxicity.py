@@ -68,5 +68,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_sample_dir):
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.5)).all()
     held_out = scores[scores.held_out].merge(pd.read_parquet(f"{large_sample_dir}/labels.parquet"))
     flagged = held_out.groupby("toxic").predicted.mean()
-    assert flagged[1] >= 0.8
+    assert flagged[1] >= 0.9
     assert flagged[0] <= 0.01
