@@ -10,11 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from perplake.crosscheck import sql_for
 from perplake.llm.anchors import find_stretches
 from perplake.llm.substring_dedup import deduplicated_substrings, remove_repeats
 from perplake.llm.suffix_arrays import common_prefixes, merge_repeats, suffix_array
 from perplake.llm.texts import Texts
 from tests.builders import rows_of
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import Document, in_order, odd_documents, prose, table_of
 
 FRAGMENTS = st.sampled_from([b"a", b"b", b"\xff", b"ab" * 9, b"a" * 30])
@@ -101,7 +103,9 @@ def test_odd_rows_and_no_rows(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     documents = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
-    assert rows_of(deduplicated_substrings(spark, sample_dir)) == [
+    result = deduplicated_substrings(spark, sample_dir)
+    assert_same_table(result, run_sql(sql_for(deduplicated_substrings), sample_dir))
+    assert rows_of(result) == [
         (doc, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc, size, spans, kept in by_brute_force(documents, 100)
     ]

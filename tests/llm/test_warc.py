@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from perplake.crosscheck import sql_for
 from perplake.llm.warc import (
     archived_pages,
     list_archives,
@@ -18,6 +19,7 @@ from perplake.llm.warc import (
 )
 from perplake.llm.warc_format import create_file, format_record
 from tests.builders import frame, rows_of
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import CLASHING_NAMES, in_order
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -106,3 +108,7 @@ def test_a_file_that_fails_half_way_leaves_nothing(tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).collect() == []
+
+
+def test_the_sample_pages_against_their_statement(spark, sample_dir):
+    assert_same_table(archived_pages(spark, sample_dir), run_sql(sql_for(archived_pages), sample_dir))
