@@ -18,6 +18,7 @@ SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _words() -> Column:
@@ -117,4 +118,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and verdict, with the documents labelled as good for the trusted target."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     log_ratios = fit_log_ratios(documents, read_table(spark, data_dir, "labels").where("quality = 1"))
-    return judge_quality(documents, log_ratios).drop("text")
+    return judge_quality(documents, log_ratios).select("doc_id", *MEASURES, "base_failed", "kept", "log_ratio")
