@@ -74,13 +74,17 @@ class ToxicityModel(NamedTuple):
 
 
 def _draw(ids: DataFrame, limit: int, toxic: bool) -> DataFrame:
-    drawn = ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id", F.lit(toxic))).limit(limit)
+    """At most `limit` ids at random. Only about twice as many get as far as the task that picks them."""
+    ids = ids.select("doc_id").dropna()
+    ticket = F.pmod(F.xxhash64("doc_id", F.lit(toxic)), ids.count() + 1)
+    drawn = ids.where(ticket < 2 * limit).distinct().orderBy(ticket, "doc_id").limit(limit)
     return drawn.withColumn("toxic", F.lit(toxic))
 
 
 def _find_markers(sample: DataFrame, toxic_share: float, limit: int) -> Markers:
+    """The features that most clearly set the toxic texts apart. Copies of a text are no further evidence."""
     features = F.explode_outer(_feature_lists(lambda texts: _counted(*_features(texts), len(texts))))
-    counts = sample.select("toxic", features.alias("feature")).groupBy("feature")
+    counts = sample.select("toxic", "text").distinct().select("toxic", features.alias("feature")).groupBy("feature")
     tallied = counts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
     shares = {"toxic": toxic_share, "other": 1 - toxic_share}
     terms = (f"if({side} = 0, 0, {side} * ln({side} / (toxic + other) / {share}D))" for side, share in shares.items())
@@ -119,7 +123,7 @@ def fit_toxicity(
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = WorkingTable(texts.groupBy("toxic", "doc_id").agg(F.min(text_or_empty()).alias("text")), "toxicity-sample")
     try:
-        sizes = dict(sample.rows.groupBy("toxic").count().collect())
+        sizes = dict(sample.rows.groupBy("toxic").agg(F.count_distinct(F.xxhash64("text"))).collect())
         if len(sizes) < 2:
             logger.warning("there is no toxic example to learn from, so every document scores 0")
             return ToxicityModel(Markers(np.zeros(0, np.int64)), np.array([-math.inf]))

@@ -45,6 +45,14 @@ def test_unreported_toxic_documents_are_found_from_a_bounded_sample_of_reported_
     assert rows_of(kept, "doc_id", "text") == in_order([*(row for row in corpus() if row[0] % 5), *odd_documents()])
 
 
+def test_copies_of_one_toxic_text_do_not_crowd_out_what_marks_the_others(spark):
+    copied = f"{prose(Random(3), 500)} grobnik"
+    documents = table_of(spark, [*corpus(), *((number, copied) for number in range(1_000, 1_300))])
+    reported = frame(spark, "doc_id bigint", zip([*range(0, 600, 5), *range(1_000, 1_300)]))
+    kept = remove_toxic(documents, fit_toxicity(documents, reported, prior=420 / 900, max_markers=20))
+    assert rows_of(kept, "doc_id") == [(number,) for number in range(600) if number % 5]
+
+
 def test_held_out_labels_and_the_partitioning_have_no_effect(spark):
     def weights(flip_held_out: bool, partitions: int) -> list[float]:
         flipped = {number for number in range(600) if flip_held_out and crc32(b"%d" % number) % 5 == 0}
