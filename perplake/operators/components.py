@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perplake.operators.joins import stored_lookup
-from perplake.workspace import run_folder
+from perplake.sinks.files import OwnFolder
+from perplake.workspace import shared_folder
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -38,15 +39,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return apart.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected `edges` (`a`, `b`): its component's lowest node and `component_size`.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    Every pass merges each node into a leader and shrinks the graph by a constant factor, so even a long chain takes
-    logarithmically many passes. A node's neighbours are only ever aggregated and every lookup is salted, so neither a
-    hub nor a giant component lands in one task.
-    """
-    folder = run_folder(edges.sparkSession, "components")
+def _contract_and_label(edges: DataFrame, folder: str) -> DataFrame:
+    """Contract the graph until no edge is left, and then follow each node's leaders to the last."""
     passes = []
     for step in count():
         leaders = _written(_leaders(edges, step), f"{folder}/leaders-{step}")
@@ -63,3 +57,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     sizes = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     components = _written(sizes, f"{folder}/components")
     return stored_lookup(labels, components, ["leader"], spread_by=["node"]).drop("leader")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` of the undirected `edges` (`a`, `b`): its component's lowest node and `component_size`.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    Every pass merges each node into a leader and shrinks the graph by a constant factor, so even a long chain takes
+    logarithmically many passes. A node's neighbours are only ever aggregated and every lookup is salted, so neither a
+    hub nor a giant component lands in one task. Only the result stays in the shared folder.
+    """
+    spark = edges.sparkSession
+    passes, result = (OwnFolder(spark, shared_folder(spark), stem) for stem in ("contraction", "components"))
+    try:
+        return _written(_contract_and_label(edges, passes.path), f"{result.path}/rows")
+    finally:
+        passes.remove()

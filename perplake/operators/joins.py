@@ -4,8 +4,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perplake.functions.periods import floor_to
 from perplake.workspace import materialize
@@ -15,6 +16,10 @@ TILE_ROWS = 1_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_LOOKUP_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
+# A Bloom filter of 64-bit words passes about 1% of absent keys at 4 keys a word, and about half of them at 32.
+FILTER_BITS_PER_KEY = 3
+KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 32
+MAX_FILTER_WORDS = MAX_BROADCAST_BYTES // ROW_OVERHEAD_BYTES
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +58,10 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sprea
     return salted.join(copies, [*keys, salt], "left").drop(salt)
 
 
+def _shuffled_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    return salted_lookup(rows, lookup, keys, spread_by) if spread_by else rows.join(lookup, list(keys), "left")
+
+
 def stored_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """Left-join a `lookup` that is cheap to read twice: broadcast if it measures small, or else shuffled.
 
@@ -60,7 +69,41 @@ def stored_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sprea
     """
     if _fits(lookup, MAX_LOOKUP_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    return salted_lookup(rows, lookup, keys, spread_by) if spread_by else rows.join(lookup, list(keys), "left")
+    return _shuffled_lookup(rows, lookup, keys, spread_by)
+
+
+def _filter_place(keys: StructType, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key belongs to, and the bits that it sets there."""
+    draw = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys))
+    places = (F.pmod(F.hash(draw, F.lit(number)), 64) for number in range(FILTER_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(draw, words), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+def _sift(rows: DataFrame, known: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the `known` ones, and those whose key is certainly not."""
+    # Equal keys hash alike only if they have one type, and a union has the type in which a join compares them.
+    word, bits = _filter_place(rows.select(*known.columns).union(known).schema, words)
+    word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
+    bloom = materialize(known.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name)))
+    tested = rows.join(F.broadcast(bloom), word == F.col(word_name), "left")
+    passes = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).drop(word_name, bits_name), tested.where(~passes).drop(word_name, bits_name)
+
+
+def sparse_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """A `stored_lookup` for bulky `rows` that are cheap to read again, and of which most have no match.
+
+    Where the lookup is too large to broadcast, a Bloom filter of its keys, of at most `MAX_FILTER_WORDS`, is broadcast
+    in its place, and only the rows that pass it are shuffled. With too many keys for such a filter, all rows are.
+    """
+    if _fits(lookup, MAX_LOOKUP_BYTES):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    size = lookup.count()
+    if size > MAX_KEYS_PER_WORD * MAX_FILTER_WORDS:
+        return _shuffled_lookup(rows, lookup, keys, spread_by)
+    likely, absent = _sift(rows, lookup.select(*keys), min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
+    return stack([_shuffled_lookup(likely, lookup, keys, spread_by), absent])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

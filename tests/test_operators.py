@@ -13,7 +13,15 @@ from perplake.functions.periods import DAY, WEEK
 from perplake.operators import joins
 from perplake.operators.components import connected_components
 from perplake.operators.distinct import daily_distinct_accounts
-from perplake.operators.joins import band_join, join_null_safe, nearest_join, owned_by, resolve_owner, salted_lookup
+from perplake.operators.joins import (
+    band_join,
+    join_null_safe,
+    nearest_join,
+    owned_by,
+    resolve_owner,
+    salted_lookup,
+    sparse_lookup,
+)
 from perplake.operators.ranking import exact_median, with_dense_rank
 from perplake.operators.reshape import last_rows, pivot_assets, unpivot_assets
 from perplake.operators.running import as_of_join, balance_changes, running
@@ -229,6 +237,34 @@ def test_last_rows_come_in_ascending_order(spark):
     assert [row.id for row in last_rows(spark.range(10), "id", 3).collect()] == [7, 8, 9]
 
 
+@pytest.mark.parametrize("spread_by", [(), ["_word"]])
+@pytest.mark.parametrize("max_filter_words", [1, 8, joins.MAX_FILTER_WORDS])
+def test_a_sparse_lookup_is_a_left_join_at_any_load_of_its_filter(spark, monkeypatch, max_filter_words, spread_by):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_filter_words)
+    keys = [*range(-500, 500), *[7] * 500, None]
+    rows = frame(spark, "_word int, key int", enumerate(keys))
+    for values in ({key: -key for key in (*range(-490, 500, 7), 2**40)}, {}):
+        lookup = frame(spark, "key bigint, value bigint", [*values.items(), (None, 1)])
+        joined = sparse_lookup(rows, lookup, ["key"], spread_by)
+        assert joined.columns == ["key", "_word", "value"]
+        assert rows_of(joined, "_word", "key", "value") == [(at, key, values.get(key)) for at, key in enumerate(keys)]
+
+
+def test_a_sparse_lookup_shuffles_few_rows_without_a_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
+    monkeypatch.setattr(joins, "_shuffled_lookup", lambda rows, *_: rows.selectExpr("*", "true AS shuffled"))
+    joined = sparse_lookup(spark.range(100_000), spark.range(0, 100_000, 50), ["id"])
+    assert 2_000 <= joined.where("shuffled").count() < 4_000
+
+
+def test_components_leave_only_their_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("perplake.operators.components.shared_folder", lambda _: str(tmp_path))
+    components = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(components) == [(node, 0, 41) for node in range(41)]
+    assert {file.as_uri() for file in tmp_path.rglob("*.parquet")} == set(components.inputFiles())
+
+
 def test_a_salted_lookup_is_a_left_join(spark, dice):
     rows = [(dice.choice([skewed_key(dice), "a", None]), number) for number in range(200)]
     lookup = {"a": 1, "b": 2, "unused": 3}
