@@ -10,6 +10,7 @@ All work on rows is done by built-in functions.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from perplake.llm.corpus import constant, read_table, text_or_empty
 from perplake.operators.joins import unused_name
+from perplake.sinks.reports import publish_folder
 
 # There is at most one cell per point, plus so many; together the two bound what is collected and broadcast.
 EXTRA_CELLS = 2**13
@@ -111,6 +113,23 @@ def assign_shards(
     return assigned.drop(arc, draw, cell, rank, place)
 
 
+def write_shards(assigned: DataFrame, uri: str, *, rows_per_file: int = 100_000) -> DataFrame:
+    """Publish the rows of `assign_shards` as Parquet, in folders `shard=S/first_slot=N` and in order of their slots.
+
+    A shard is cut into files of `rows_per_file`, which different tasks write, so it may be of any size. The result is
+    read back from the files: the `shard`, `first_slot`, `rows`, `path` and `bytes` of each. An empty shard has none.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    spark, file = assigned.sparkSession, ["shard", "first_slot"]
+    cut = assigned.withColumn("first_slot", F.col("slot") - F.col("slot") % rows_per_file)
+    writer = cut.repartition(*file).sortWithinPartitions(*file, "slot").write.partitionBy(*file)
+    publish_folder(spark, uri, partial(writer.parquet, mode="append"))
+    written = spark.read.schema(cut.select(*file, "slot").schema).parquet(uri)
+    located = written.selectExpr(*file, "_metadata.file_path AS path", "_metadata.file_size AS bytes")
+    return located.groupBy(*located.columns).agg(F.count("*").alias("rows")).select(*file, "rows", "path", "bytes")
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot, with its size (bytes and a separator) and checksum for verifying a copy.
 
