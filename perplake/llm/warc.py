@@ -16,7 +16,8 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from io import BufferedReader, BytesIO
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from posixpath import basename
 from string import punctuation
 from urllib.parse import quote
@@ -44,6 +45,7 @@ GZIP_FRAMING = 16 + zlib.MAX_WBITS
 BATCH_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 512
 
+INDEX_SCHEMA = "path string, offset long, length long, record_id string, record_type string, url string"
 RECORD_SCHEMA = (
     "path string, offset long, record_id string, record_type string, url string, page_id long, refers_to string, "
     "stated_digest string, payload_digest string, payload_bytes long, payload binary"
@@ -183,16 +185,23 @@ def normalise_archives(manifest: DataFrame, folder: str, *, level: int = 4, stri
     return normalised
 
 
-def _read_ranges(with_payloads: bool, work: Iterator[dict]) -> Iterator[dict]:
+def _index_entries(work: Iterator[dict]) -> Iterator[dict]:
+    """The entries of each sidecar, or those from `first` up to `stop` where these are given."""
     for task in work:
-        with open_file(task["index"]) as index, open_file(task["path"]) as raw:
+        with open_file(task["index"]) as index:
+            for line in islice(BufferedReader(index, BUFFER_BYTES), task.get("first"), task.get("stop")):
+                yield json.loads(line) | {"path": task["path"]}
+
+
+def _fetch(with_payloads: bool, entries: Iterator[dict]) -> Iterator[dict]:
+    for path, own in groupby(entries, key=itemgetter("path")):
+        with open_file(path) as raw:
             archive = BufferedReader(raw, BUFFER_BYTES)
-            for entry in map(json.loads, islice(BufferedReader(index, BUFFER_BYTES), task["first"], task["stop"])):
+            for entry in own:
                 archive.seek(entry["offset"])
                 (record,) = read_records(BytesIO(zlib.decompress(archive.read(entry["length"]), GZIP_FRAMING)))
                 payload, page_id = record.payload, record.fields.get("warc-page-id", "")
                 yield entry | {
-                    "path": task["path"],
                     "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
                     "refers_to": record.fields.get("warc-refers-to"),
                     "stated_digest": record.fields.get("warc-payload-digest"),
@@ -202,6 +211,22 @@ def _read_ranges(with_payloads: bool, work: Iterator[dict]) -> Iterator[dict]:
                 }
 
 
+def read_index(normalised: DataFrame) -> DataFrame:
+    """The sidecars of a manifest from `normalise_archives` as one table, in which to choose records by URL or type."""
+    return _map_rows(_one_per_task(normalised.select("path", "index")), _index_entries, INDEX_SCHEMA)
+
+
+def fetch_records(entries: DataFrame, *, range_bytes: int = 64 * 2**20) -> DataFrame:
+    """The records, as in `read_archives`, of some rows of `read_index`. No other member of the files is inflated.
+
+    Entries in one stretch of `range_bytes` of a file go to one task, which reads forwards. A repeated entry gives its
+    record again, one without a path, offset or length gives none, and other columns are ignored.
+    """
+    located = entries.select(*StructType.fromDDL(INDEX_SCHEMA).names).dropna(subset=["path", "offset", "length"])
+    grouped = located.repartition("path", F.expr(f"offset div {range_bytes}")).sortWithinPartitions("path", "offset")
+    return _map_rows(grouped, partial(_fetch, True), RECORD_SCHEMA)
+
+
 def read_archives(normalised: DataFrame, *, with_payloads: bool = True, records_per_task: int = 20_000) -> DataFrame:
     """One row per record of a manifest from `normalise_archives`, each fetched at the offset that its index gives.
 
@@ -211,7 +236,7 @@ def read_archives(normalised: DataFrame, *, with_payloads: bool = True, records_
     starts = F.explode(F.sequence(F.lit(0), F.col("records") - 1, F.lit(records_per_task)))
     work = normalised.where("records > 0").select("path", "index", starts.alias("first"))
     tasks = _one_per_task(work.withColumn("stop", F.col("first") + records_per_task))
-    return _map_rows(tasks, partial(_read_ranges, with_payloads), RECORD_SCHEMA)
+    return _map_rows(tasks, lambda ranges: _fetch(with_payloads, _index_entries(ranges)), RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from perplake.crosscheck import sql_for
 from perplake.llm.warc import (
     archived_pages,
+    fetch_records,
     list_archives,
     normalise_archives,
     read_archives,
+    read_index,
     resolve_revisits,
     write_archives,
 )
@@ -88,6 +90,21 @@ def test_every_record_becomes_a_member_at_the_offset_that_the_sidecar_gives(spar
         assert (entries[0]["record_type"], entries[0]["url"]) == ("warcinfo", "urn:folded")
 
 
+def test_chosen_records_are_fetched_without_inflating_the_others(spark, tmp_path):
+    written = write_archives(frame(spark, SCHEMA, PAGES).coalesce(1), str(tmp_path / "whole"))
+    index = read_index(normalise_archives(written, str(tmp_path / "seekable")))
+    chosen = index.where(F.col("url").endswith("/nested"))
+    assert index.count() == len(PAGES)
+    # Every other member is overwritten on purpose.
+    for entry in index.exceptAll(chosen).collect():
+        with Path.from_uri(entry.path).open("r+b") as archive:
+            archive.seek(entry.offset)
+            archive.write(bytes(entry.length))
+    wanted = chosen.union(chosen).union(chosen.withColumn("offset", F.lit(None))).withColumn("payload", F.lit(1))
+    assert rows_of(fetch_records(wanted), "page_id", "payload") == [(-6, PAGES[-2][2].encode())] * 2
+    assert fetch_records(chosen.limit(0)).collect() == []
+
+
 def test_a_damaged_file_fails_the_job_or_keeps_its_whole_records(spark, tmp_path):
     # Cut short on purpose, inside the last record.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN_RECORDS)[:-50]))
