@@ -8,6 +8,7 @@ All stages but the last return the columns that they were given. Null, empty and
 `perplake.llm` describes, and an empty table stays empty.
 """
 
+import logging
 from argparse import ArgumentParser
 from functools import partial
 
@@ -18,6 +19,7 @@ from perplake.llm.corpus import read_table, store_result
 from perplake.llm.decontamination import remove_contaminated
 from perplake.llm.line_dedup import delete_lines, find_copied_lines
 from perplake.llm.packing import assemble_sequences, pack_documents
+from perplake.llm.resuming import reuse_or_run
 from perplake.llm.simhash import keep_first_of_class, near_duplicate_classes
 from perplake.llm.toxicity import fit_on_labels, remove_toxic
 from perplake.operators.joins import unused_name
@@ -73,12 +75,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's result under its name in `output_dir`, and give them all.
+
+    A stage whose inputs have not changed since it was stored there is not computed again. So a run that was stopped
+    goes on from the stage that it was in, and what each stage removed can be looked up afterwards.
+    """
+    source, *side_tables = (f"{data_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark"))
+    docs, results = read_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        uri = f"{output_dir}/{name}"
+        results[name] = docs = reuse_or_run(spark, partial(stage, spark, docs, data_dir), [source, *side_tables], uri)
+        source = uri
+    return results
+
+
 def main() -> None:
-    parser = ArgumentParser(description="Turn a raw corpus into packed training sequences.")
+    parser = ArgumentParser(description="Turn a raw corpus into packed training sequences, or resume doing so.")
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("output_dir", help="the folder for each stage's result; the sequences go to its `packing`")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    logging.basicConfig()
+    logging.getLogger("perplake").setLevel(logging.INFO)
+    for name, rows in run_resumably(build_session(), options.data_dir, options.output_dir).items():
+        print(f"{name}: {rows.count():,} rows")
 
 
 if __name__ == "__main__":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perplake.llm.texts import text_portions
-from perplake.operators.joins import stored_lookup, unused_name
+from perplake.operators.joins import sparse_lookup, unused_name
 from perplake.sinks.files import OwnFolder
 from perplake.workspace import shared_folder, ship_package
 
@@ -73,11 +73,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`: what the stored `lookup` of unique keys and their values holds for `key`, or null.
 
-    Give `spread_by` if one key may dominate `rows`.
+    Rows without a match are kept out of the shuffle. Give `spread_by` if one key may dominate `rows`.
     """
     key_name = unused_name(rows, "lookup_key")
     keyed = rows.withColumn(key_name, key).drop(name)
-    return stored_lookup(keyed, lookup.toDF(key_name, name), [key_name], spread_by).drop(key_name)
+    return sparse_lookup(keyed, lookup.toDF(key_name, name), [key_name], spread_by).drop(key_name)
 
 
 @contextmanager
@@ -111,15 +111,22 @@ class WorkingTable:
         self._folder.remove()
 
 
-def store_result(job: Callable[[], DataFrame], name: str, replaces: WorkingTable | None = None) -> WorkingTable:
-    """Run a job into a working table, and then drop all those that it made on the way, also if it fails."""
+@contextmanager
+def result_of(job: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """A job's result, for as long as the block lasts. Then the working tables that it made go, also if it fails."""
     token = _made.set(made := [])
     try:
         try:
             rows = job()
         finally:
             _made.reset(token)
-        return WorkingTable(rows, name, replaces)
+        yield rows
     finally:
         for table in made:
             table.drop()
+
+
+def store_result(job: Callable[[], DataFrame], name: str, replaces: WorkingTable | None = None) -> WorkingTable:
+    """Run a job into a working table, and drop all those that it made on the way."""
+    with result_of(job) as rows:
+        return WorkingTable(rows, name, replaces)

@@ -57,3 +57,21 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, c
 def test_no_documents_give_no_sequences(spark, corpus_dir):
     sequences = corpus_pipeline.run(spark, corpus_dir([]))
     assert (sequences.columns, sequences.count()) == (["sequence_id", "n_tokens", "ids", "boundaries"], 0)
+
+
+def test_a_stopped_run_goes_on_from_the_stage_that_it_was_in(spark, corpus_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_lowest(_, docs, data_dir):
+        calls.append(lowest := docs.agg(F.min("doc_id")).first()[0])
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where(F.col("doc_id") > lowest)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_lowest) for name in "abc"])
+    folders = corpus_dir(PLANTED.items()), str(tmp_path / "out")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, *folders)
+    results = corpus_pipeline.run_resumably(spark, *folders)
+    assert {name: rows.count() for name, rows in results.items()} == {"a": 4, "b": 3, "c": 2}
+    assert calls == [700, 701, 701, 702]
