@@ -4,6 +4,9 @@ Two documents overlap if they share a rare line. A document is paired only with
 so pairs grow with the lines, not with the square of a group of copies. Lines that many documents hold are boilerplate
 and prove nothing, unless together they make a passage; that is how large groups of copies are paired too. Each pair
 is aligned by patience diff, on line hashes, so no text is shuffled to find out what to delete.
+
+The shorter document of a pair travels, as a *guest*, to the longer, its *host*. So a pair costs only as much as its
+shorter side, and an anthology that overlaps a million short documents is neither sent nor read a million times.
 """
 
 from collections.abc import Iterator
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from perplake.llm.corpus import Batches, WorkingTable, attach, document_key, map_batches, read_table, text_or_empty
-from perplake.llm.patience import common_blocks
-from perplake.operators.joins import stored_lookup, unused_name
+from perplake.llm.patience import Indexed, common_blocks
+from perplake.operators.joins import salted_lookup, stored_lookup, unused_name
 
 MAX_RARE_HOLDERS = 32
 PASSAGE_BYTES = 200
 MIN_BLOCK_BYTES = 50
 BATCH_ROWS = 1_000
+MEETING_LINES = 2**14
 COPIED_LINES = pa.schema(
     {"document": pa.struct({"id": pa.int64(), "digest": pa.int64()}), "lines": pa.list_(pa.int64())}
 )
@@ -34,11 +38,11 @@ def _lines() -> Column:
 
 
 def _outlines(documents: DataFrame) -> DataFrame:
-    """Each distinct `document` with the `hashes` and `sizes` of its trimmed lines."""
+    """Each distinct `document`, whose key also has its `length` in lines, with their trimmed `hashes` and `sizes`."""
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r\v\f")))
     split = documents.select(document_key().alias("document"), trimmed.alias("lines"))
     return split.selectExpr(
-        "document",
+        "struct(document.id, document.digest, size(lines) AS length) AS document",
         "transform(lines, line -> xxhash64(line)) AS hashes",
         "transform(lines, line -> octet_length(line)) AS sizes",
     ).distinct()
@@ -58,19 +62,35 @@ def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int, passage_bytes
     return WorkingTable(judged.where("overlaps").drop("overlaps"), "overlapping-documents", replaces=shared)
 
 
+def _meetings(pairs: DataFrame, meeting_lines: int) -> WorkingTable:
+    """Each `document` that attends a `meeting` of a `host`, the host included.
+
+    A host has as many meetings as it takes for the guests of each to have about `meeting_lines`, or as many lines as
+    the host if that is more. So the host's copies weigh no more than its guests, and no meeting grows with the corpus.
+    """
+    roles = "if(earlier.length > document.length, array(earlier, document), array(document, earlier))"
+    visits = pairs.selectExpr(f"{roles}[0] AS host", f"{roles}[1] AS guest")
+    needed = F.ceil(F.sum("guest.length") / F.greatest("host.length", F.lit(meeting_lines)))
+    busy = WorkingTable(visits.groupBy("host").agg(needed.alias("meetings")).where("meetings > 1"), "busy-hosts")
+    counted = stored_lookup(visits, busy.rows, ["host"], spread_by=["guest"])
+    meeting = "pmod(xxhash64(guest), coalesce(meetings, 1)) AS meeting"
+    attending = counted.selectExpr("host", meeting, "explode(array(host, guest)) AS document").distinct()
+    return WorkingTable(attending, "meetings", replaces=busy)
+
+
 def _align_partition(min_block_bytes: int, batches: Batches) -> Batches:
-    """Rows come by document: its own outline, then one per partner. Only two are needed at a time."""
+    """Rows come by meeting: the host's outline, then one per guest. Only two are needed at a time."""
 
     def deletions() -> Iterator[dict]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for document, outlines in groupby(rows, key=itemgetter("document")):
-            own, doomed = next(outlines), set()
-            for partner in outlines:
-                for block in common_blocks(partner["hashes"], own["hashes"]):
-                    if sum(own["sizes"][line] for line in block) >= min_block_bytes:
-                        doomed.update(block)
-            if doomed:
-                yield {"document": document, "lines": sorted(doomed)}
+        indexed = (row | {"hashes": Indexed(row["hashes"])} for row in rows)
+        for _, outlines in groupby(indexed, key=itemgetter("host", "meeting")):
+            host = next(outlines)
+            for guest in outlines:
+                earlier, later = sorted([host, guest], key=lambda outline: tuple(outline["document"].values()))
+                for block in common_blocks(earlier["hashes"], later["hashes"]):
+                    if sum(later["sizes"][line] for line in block) >= min_block_bytes:
+                        yield {"document": later["document"], "lines": block}
 
     return (pa.RecordBatch.from_pylist(list(rows), COPIED_LINES) for rows in batched(deletions(), BATCH_ROWS))
 
@@ -81,25 +101,27 @@ def find_copied_lines(
     max_rare_holders: int = MAX_RARE_HOLDERS,
     passage_bytes: int = PASSAGE_BYTES,
     min_block_bytes: int = MIN_BLOCK_BYTES,
+    meeting_lines: int = MEETING_LINES,
 ) -> DataFrame:
     """For each `document` (see `document_key`) that has any, the numbers from 0 of the `lines` to delete.
 
     Lines end at LF and compare without surrounding white space. One is rare if at most `max_rare_holders` documents
     hold it. A document is aligned with each earlier one that is the first holder of one of its rare lines, or of
     `passage_bytes` of its lines however frequent. An aligned block goes if it has `min_block_bytes`. Blank lines
-    align but pair nothing. All is judged on the input, so a line's first holder never loses it.
+    align but pair nothing. All is judged on the input, so a line's first holder never loses it. `meeting_lines`
+    bounds what one task aligns with one document, and never changes the result.
     """
     outlines = WorkingTable(_outlines(documents), "line-outlines")
     pairs = _overlapping_pairs(outlines.rows, max_rare_holders, passage_bytes)
-    own = outlines.rows.join(pairs.rows, "document", "semi").withColumn("is_partner", F.lit(False))
-    earlier = outlines.rows.selectExpr("document AS earlier", "hashes")
-    partners = stored_lookup(pairs.rows, earlier, ["earlier"], spread_by=["document"])
-    both = own.unionByName(partners.selectExpr("document", "hashes", "true AS is_partner"), allowMissingColumns=True)
-    grouped = both.repartition("document").sortWithinPartitions("document.id", "document.digest", "is_partner")
-    aligned = map_batches(grouped, partial(_align_partition, min_block_bytes), from_arrow_schema(COPIED_LINES))
-    copied = WorkingTable(aligned, "copied-lines")
-    outlines.drop()
-    pairs.drop()
+    meetings = _meetings(pairs.rows, meeting_lines)
+    attending = salted_lookup(meetings.rows, outlines.rows, ["document"], spread_by=["host", "meeting"])
+    host_first = ["host.id", "host.digest", "meeting", F.expr("document != host")]
+    grouped = attending.repartition("host", "meeting").sortWithinPartitions(*host_first)
+    blocks = map_batches(grouped, partial(_align_partition, min_block_bytes), from_arrow_schema(COPIED_LINES))
+    doomed = blocks.selectExpr("document", "explode(lines) AS line").groupBy("document")
+    copied = WorkingTable(doomed.agg(F.sort_array(F.collect_set("line")).alias("lines")), "copied-lines")
+    for table in (outlines, pairs, meetings):
+        table.drop()
     return copied.rows
 
 

@@ -1,11 +1,12 @@
 """Patience diff: an alignment of two sequences that is anchored on the items which each of them has only once."""
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Hashable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 type Match = tuple[int, int]
+type Span = tuple[int, int]
 
 
 def _longest_rising(matches: Sequence[Match]) -> list[Match]:
@@ -24,13 +25,32 @@ def _longest_rising(matches: Sequence[Match]) -> list[Match]:
     return chain[::-1]
 
 
-def _unique_positions(items: Sequence[Hashable], start: int, stop: int) -> dict[Hashable, int]:
-    counts = Counter(items[start:stop])
-    return {items[position]: position for position in range(start, stop) if counts[items[position]] == 1}
+class Indexed(tuple):
+    """A sequence that knows where its items are, so that aligning it costs only as much as the other one is long."""
+
+    def __init__(self, _: Iterable[Hashable]):
+        self._positions = defaultdict(list)
+        for position, item in enumerate(self):
+            self._positions[item].append(position)
+
+    def only_position(self, item: Hashable, start: int, stop: int) -> int | None:
+        """Where `item` is between `start` and `stop`, if it is there exactly once."""
+        positions = self._positions.get(item, ())
+        first = bisect_left(positions, start)
+        return positions[first] if bisect_left(positions, stop, first) == first + 1 else None
+
+
+def _unique_matches(left: Indexed, right: Indexed, on_left: Span, on_right: Span) -> list[Match]:
+    """The items that each span has exactly once, in the order of the left. Only the shorter span is read."""
+    shorter, span = min((left, on_left), (right, on_right), key=lambda side: len(range(*side[1])))
+    items = shorter[slice(*span)]
+    found = ((left.only_position(item, *on_left), right.only_position(item, *on_right)) for item in items)
+    return sorted(match for match in found if None not in match)
 
 
 def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
-    """Pairs of positions with equal items, rising on both sides."""
+    """Pairs of positions with equal items, rising on both sides. Pass a sequence that is aligned often as `Indexed`."""
+    left, right = (side if isinstance(side, Indexed) else Indexed(side) for side in (left, right))
     matches, gaps = [], [(0, len(left), 0, len(right))]
     while gaps:
         left_start, left_stop, right_start, right_stop = gaps.pop()
@@ -41,9 +61,7 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
             left_stop, right_stop = left_stop - 1, right_stop - 1
             matches.append((left_stop, right_stop))
 
-        on_left = _unique_positions(left, left_start, left_stop)
-        on_right = _unique_positions(right, right_start, right_stop)
-        anchors = _longest_rising([(place, on_right[item]) for item, place in on_left.items() if item in on_right])
+        anchors = _longest_rising(_unique_matches(left, right, (left_start, left_stop), (right_start, right_stop)))
         matches += anchors
         if anchors:
             for left_anchor, right_anchor in [*anchors, (left_stop, right_stop)]:

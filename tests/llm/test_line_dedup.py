@@ -2,11 +2,12 @@ from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perplake.llm.line_dedup import deduplicated_lines, delete_lines, find_copied_lines
-from perplake.llm.patience import align, common_blocks
+from perplake.llm.patience import Indexed, align, common_blocks
 from perplake.operators import joins
 from tests.builders import rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, table_of
@@ -35,6 +36,21 @@ def test_unique_items_anchor_the_alignment_and_repeated_ones_extend_it():
     assert list(common_blocks("...A", "A...")) == [[0]]
 
 
+def test_an_indexed_sequence_is_not_read_again_for_each_partner():
+    class Counted(int):
+        reads = 0
+
+        def __hash__(self) -> int:
+            Counted.reads += 1
+            return int.__hash__(self)
+
+    long = Indexed(map(Counted, range(1_000)))
+    Counted.reads = 0
+    assert list(common_blocks(long, [-1, 500, 501, -2])) == [[1, 2]]
+    assert list(common_blocks([-1, 500, 501, -2], long)) == [[500, 501]]
+    assert Counted.reads < 10
+
+
 def without_copied_blocks(texts: dict[int, str], rare: int, passage: int, block: int) -> dict[int, str]:
     lines = {doc: [line.strip() for line in text.encode().split(b"\n")] for doc, text in texts.items()}
     holders, result = defaultdict(list), {}
@@ -86,6 +102,20 @@ def test_random_overlaps_against_brute_force_without_any_broadcast(spark, monkey
     assert rows_of(delete_lines(table, copied), "doc_id", "text") == sorted(expected.items()) != sorted(texts.items())
 
 
+@pytest.mark.parametrize("anthology_id", [-1, 2_001, 10**6])
+def test_an_anthology_keeps_what_it_held_first_however_its_guests_are_split(spark, anthology_id):
+    dice = Random(5)
+    poems = [f"{prose(dice, 20)} {number}" for number in range(700)]
+    texts = {2 * number: f"reprint {number}\n{poems[number % 700]}\nthe end" for number in range(600, 2_100)}
+    texts[anthology_id] = "\n".join(poems)
+    first_holders = {line: doc for doc in sorted(texts, reverse=True) for line in texts[doc].split("\n")}
+    table = table_of(spark, texts.items())
+    kept = dict(rows_of(delete_lines(table, find_copied_lines(table, meeting_lines=1)), "doc_id", "text"))
+    assert kept == without_copied_blocks(texts, 32, 200, 50)
+    surviving = [(line, doc) for doc, text in kept.items() for line in text.split("\n") if line in poems]
+    assert sorted(surviving) == sorted((poem, first_holders[poem]) for poem in poems)
+
+
 def test_odd_rows_and_no_rows(spark):
     copied = dict(odd_documents())[-5]
     for documents in (odd_documents(), []):
