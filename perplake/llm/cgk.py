@@ -75,12 +75,15 @@ def repetitions_for(size: int, edits: int, recall: float) -> int:
     return int(np.sort(needed)[int(np.ceil(recall * TRIALS)) - 1])
 
 
-def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
-    """The exact least edit distance between `item` and any stretch of `words`, and where the first such one ends."""
+def best_match(items: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact least edit distance between an item and any stretch of `words`, and where the first such one ends.
+
+    `items` is one item, or a matrix with one per row.
+    """
     ramp = np.arange(len(words) + 1)
-    distances = np.zeros(len(words) + 1, int)
-    for word in item:
-        without_insertions = distances + 1
-        np.minimum(without_insertions[1:], distances[:-1] + (words != word), out=without_insertions[1:])
-        distances = np.minimum.accumulate(without_insertions - ramp) + ramp
-    return int(distances.min()), int(distances.argmin())
+    distances = np.zeros((*items.shape[:-1], len(words) + 1), int)
+    for word in items.T:
+        without_insertions, replaced = distances + 1, distances[..., :-1] + (words != word[..., None])
+        np.minimum(without_insertions[..., 1:], replaced, out=without_insertions[..., 1:])
+        distances = np.minimum.accumulate(without_insertions - ramp, axis=-1) + ramp
+    return distances.min(axis=-1), distances.argmin(axis=-1)

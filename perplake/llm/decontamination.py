@@ -6,9 +6,9 @@ loses nothing. Each candidate is then verified by exact edit distance, so no cle
 benchmark goes to the documents, in blocks of bounded size, and the documents are never shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from perplake.llm.cgk import WalkHasher, best_match, repetitions_for
 from perplake.llm.corpus import WorkingTable, read_table, text_udf
-from perplake.llm.texts import GOLDEN, ROW_OVERHEAD_BYTES, HashIndex, mix, owners_of, plain_words, ranges
+from perplake.llm.texts import (
+    GOLDEN,
+    ROW_OVERHEAD_BYTES,
+    HashIndex,
+    mix,
+    owners_of,
+    plain_words,
+    ranges,
+    run_bounds,
+    run_starts,
+)
 from perplake.operators.joins import unused_name
 
 BLOCK_BYTES = 8 * 2**20
@@ -92,18 +102,36 @@ class _SameSizeItems:
         earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
         return ranges(earliest, first + 1 - earliest)
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each (window start, item) that share a key, by start. A window is padded beyond the end of its text."""
+    def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The items that share a key with a window of a *cell*, which is `size` consecutive starts, and its last start.
+
+        Cells are counted from the end of their text, beyond which a window is padded. A key is looked up once per cell,
+        so however many items share a template, no more are listed at once than the index holds.
+        """
         hasher, at_once = WalkHasher(self.size, self._repetitions), max(WINDOW_WORDS_AT_ONCE // self.size, 1)
+        cells = starts + (ends - 1 - starts) % self.size
         for first in range(0, len(starts), at_once):
             places = starts[first : first + at_once, None] + np.arange(self.size)
             windows = np.where(places < ends[first : first + at_once, None], words.take(places, mode="clip"), 0)
-            keys = hasher.keys(windows).ravel()
-            low = np.searchsorted(self._keys, keys)
-            sharing = np.searchsorted(self._keys, keys, "right") - low
-            window_starts = np.repeat(np.repeat(places[:, 0], self._repetitions), sharing)
-            for code in np.unique(window_starts * len(self.ids) + self._items[ranges(low, sharing)]).tolist():
-                yield divmod(code, len(self.ids))
+            keys = hasher.keys(windows)
+            is_filed = self._keys.take(np.searchsorted(self._keys, keys), mode="clip") == keys
+            keys, cell_of = keys[is_filed], cells[first + is_filed.nonzero()[0]]
+            for start, stop in pairwise(run_bounds(run_starts(cell_of))):
+                shared = np.unique(keys[start:stop])
+                low, high = (np.searchsorted(self._keys, shared, side) for side in ("left", "right"))
+                yield cell_of[start], np.unique(self._items[ranges(low, high - low)])
+
+    def verify(self, items: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Those of the `items` of which `words` hold a copy, each with its edit distance and its end."""
+        at_once = max(WINDOW_WORDS_AT_ONCE // len(words), 1)
+        for first in range(0, len(items), at_once):
+            some = items[first : first + at_once]
+            # Every word of an item that is missing altogether costs an edit.
+            some = some[np.isin(self.words[some], words, invert=True).sum(axis=1) <= self.edits]
+            if len(some):
+                distances, ends = best_match(self.words[some], words)
+                close = distances <= self.edits
+                yield from zip(some[close], distances[close], ends[close], strict=True)
 
 
 class BenchmarkIndex:
@@ -138,21 +166,13 @@ class BenchmarkIndex:
             starts = group.window_starts(known_pairs[pair_sizes & _size_bit(group.size) > 0], owners, bounds)
             if not len(starts):
                 continue
-            # Candidates that lie close together are verified as one stretch, with an item's length to spare each side.
-            stretches = defaultdict(list)
-            for start, item in group.candidates(words, starts, bounds[owners[starts] + 1]):
-                text = owners[start]
-                own, stop = stretches[text, item], min(start + 2 * group.size, bounds[text + 1])
-                if own and start <= own[-1][1]:
-                    own[-1][1] = stop
-                else:
-                    own.append([max(start - group.size, bounds[text]), stop])
-            for (text, item), own in stretches.items():
-                for start, stop in own:
-                    distance, end = best_match(group.words[item], words[start:stop])
-                    if distance <= group.edits:
-                        match, item_id = (distance, start + end - bounds[text]), group.ids[item]
-                        closest[text][item_id] = min(closest[text].get(item_id, match), match)
+            for last, items in group.candidates(words, starts, bounds[owners[starts] + 1]):
+                # The windows of a cell are verified as one stretch, with an item's length to spare on each side.
+                text = owners[last]
+                start, stop = np.clip([last - 2 * group.size, last + 2 * group.size], *bounds[text : text + 2])
+                for item, distance, end in group.verify(items, words[start:stop]):
+                    match, item_id = (distance, start + end - bounds[text]), group.ids[item]
+                    closest[text][item_id] = min(closest[text].get(item_id, match), match)
         matches = [[(distance, item_id, end) for item_id, (distance, end) in own.items()] for own in closest]
         return pa.array(matches, ARROW_MATCHES)
 

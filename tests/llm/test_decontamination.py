@@ -83,6 +83,16 @@ def test_a_long_line_of_an_item_is_a_leak_but_a_short_one_is_not(spark):
     assert rows_of(remove_contaminated(documents, frame(spark, ITEMS, [(1, "\n".join(lines))])), "doc_id") == [(2,)]
 
 
+def test_items_that_share_a_template_are_told_apart_by_the_rest(spark):
+    template = prose(Random(15), 30)
+    items = [(item, " ".join([template, *(f"q{item}w{place}" for place in range(10))])) for item in range(2_000)]
+    quoting = [(doc, f"{template} {doc}") for doc in range(100)]
+    leaking = [(100, items[7][1]), (101, "\n".join(text for _, text in items[:60]))]
+    found = find_contamination(table_of(spark, [*quoting, *leaking]), frame(spark, ITEMS, items))
+    matches = rows_of(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "edit_distance", "end_word")
+    assert matches == [(100, 7, 0, 40), *((101, item, 0, 40 * (item + 1)) for item in range(60))]
+
+
 def test_clean_documents_stay_as_they_are(spark):
     item = prose(Random(11), 24).split()
     halves = [(1, " ".join(item[:12])), (2, " ".join(item[12:]))]
