@@ -8,7 +8,7 @@ distance. Sampling a few coordinates of the embedding gives a key that close seq
 Words are non-zero 64-bit hashes, and 0 pads a sequence that has ended.
 """
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -17,16 +17,18 @@ from perplake.llm.texts import mix
 SAMPLED_COORDINATES = 4
 STEPS_PER_WORD = 2
 TRIALS = 500
-CELLS_AT_ONCE = 2**16
+CELLS_AT_ONCE = 2**15
+CACHED_SIZES = 128
 
 
+@lru_cache(maxsize=CACHED_SIZES)
 def _walk_tables(size: int, repetitions: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each step and repetition: the multiplier that tosses the coins, and a weight that is 0 unless sampled."""
+    """For each step and repetition: the multiplier that tosses the coins, and whether the coordinate is sampled."""
     steps = STEPS_PER_WORD * size
     # Drawn repetition by repetition, so that more repetitions extend fewer.
     coins = np.random.default_rng([size, 0]).integers(2**64, size=(repetitions, steps), dtype=np.uint64) | 1
     sampled = np.random.default_rng([size, 1]).random((repetitions, steps)).argsort(axis=1) < SAMPLED_COORDINATES
-    return coins.T.copy(), np.where(sampled, mix(coins) | 1, 0).T.copy()
+    return coins.T.copy(), sampled.T.copy()
 
 
 class WalkHasher:
@@ -34,20 +36,27 @@ class WalkHasher:
 
     def __init__(self, size: int, repetitions: int):
         self._size, self._repetitions = size, repetitions
-        self._coins, self._weights = _walk_tables(size, repetitions)
+        self._coins, self._sampled = _walk_tables(size, repetitions)
 
     def keys(self, sequences: np.ndarray) -> np.ndarray:
         """From a matrix with one sequence per row, a matrix with its keys per row."""
-        keys = np.zeros((len(sequences), self._repetitions), np.uint64)
-        rows = max(CELLS_AT_ONCE // self._repetitions, 1)
-        for first in range(0, len(sequences), rows):
-            words = np.pad(sequences[first : first + rows], ((0, 0), (0, 1))).ravel()
-            places = np.repeat(np.arange(0, len(words), self._size + 1)[:, None], self._repetitions, axis=1)
-            for coins, weights in zip(self._coins, self._weights, strict=True):
-                current = words[places]
-                keys[first : first + rows] += current * weights
-                places += (current * coins).view(np.int64) < 0
-        return mix(keys + self._coins[0])
+        chunks = np.array_split(sequences, len(sequences) * self._repetitions // CELLS_AT_ONCE + 1)
+        return mix(np.concatenate([self._sampled_sums(chunk).T for chunk in chunks]) + self._coins[0])
+
+    def _sampled_sums(self, sequences: np.ndarray) -> np.ndarray:
+        """For each repetition and sequence, a weighted sum of the words at which the walk is on its sampled steps."""
+        words = np.pad(sequences, ((0, 0), (0, 1))).ravel()
+        places = np.tile(np.arange(0, len(words), self._size + 1), (self._repetitions, 1))
+        sums, current = np.zeros((2, *places.shape), np.uint64)
+        all_coins = self._coins[..., None]
+        for coins, weights, sampled in zip(all_coins, mix(all_coins) | 1, self._sampled, strict=True):
+            words.take(places, out=current, mode="clip")
+            sampling = sampled.nonzero()
+            sums[sampling] += current[sampling] * weights[sampling]
+            current *= coins
+            current >>= np.uint64(63)
+            places += current.view(np.int64)
+        return sums
 
 
 def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> list[int]:
