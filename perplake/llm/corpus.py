@@ -73,7 +73,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`: what the stored `lookup` of unique keys and their values holds for `key`, or null.
 
-    Rows without a match are kept out of the shuffle. Give `spread_by` if one key may dominate `rows`.
+    This is a `sparse_lookup`, which may read `rows` more than once. Give `spread_by` if one key may dominate them.
     """
     key_name = unused_name(rows, "lookup_key")
     keyed = rows.withColumn(key_name, key).drop(name)

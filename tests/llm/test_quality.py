@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from perplake.llm.quality import fit_log_ratios, judge_quality, quality_verdicts
+from perplake.operators import joins
 from tests.builders import frame, rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, table_of
 
@@ -37,7 +38,9 @@ def buckets_of(text: str | None) -> list[int]:
     return [gram % BUCKETS for gram in singles + pairs]
 
 
-def test_measures_ratios_and_verdicts_against_brute_force(spark):
+@pytest.mark.parametrize("max_lookup_bytes", [-1, joins.MAX_LOOKUP_BYTES])
+def test_measures_ratios_and_verdicts_against_brute_force(spark, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", max_lookup_bytes)
     dice, refrain = Random(8), " ".join(f"r{number}" for number in range(9))
     distinct = [f"w{number}" for number in range(42)]
     texts = [

@@ -20,6 +20,7 @@ from perplake.llm.warc import (
     write_archives,
 )
 from perplake.llm.warc_format import create_file, format_record
+from perplake.operators import joins
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import CLASHING_NAMES, in_order
@@ -47,7 +48,9 @@ def digest(html: str | None) -> str:
     return b32encode(sha1((html or "").encode()).digest()).decode()
 
 
-def test_pages_come_back_with_their_responses_and_revisits(spark, tmp_path):
+@pytest.mark.parametrize("max_lookup_bytes", [-1, joins.MAX_LOOKUP_BYTES])
+def test_pages_come_back_with_their_responses_and_revisits(spark, tmp_path, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", max_lookup_bytes)
     pages = frame(spark, SCHEMA, PAGES).withColumns({name: F.lit(1) for name in CLASHING_NAMES})
     pages.repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
     originals = {7: 3, None: 3, 5: 4}
