@@ -1,17 +1,19 @@
 """Deletes the blocks of lines that a document has taken over from an earlier one.
 
-Two documents overlap if they share a rare line. A document is paired only with the *first* holder of each such line,
-so pairs grow with the lines, not with the square of a group of copies. Lines that many documents hold are boilerplate
-and prove nothing, unless together they make a passage; that is how large groups of copies are paired too. Each pair
-is aligned by patience diff, on line hashes, so no text is shuffled to find out what to delete.
+Two documents overlap if they share a rare line, and a document is paired with every earlier holder of such a line, of
+which there are few. Lines that many documents hold are boilerplate and prove nothing, unless together they make a
+passage; that is how large groups of copies are paired too, with their first holder. Each pair is aligned by patience
+diff, and then searched for the repeated and moved blocks that one alignment cannot hold. All this is done on line
+hashes, so no text is shuffled to find out what to delete.
 
 The shorter document of a pair travels, as a *guest*, to the longer, its *host*. So a pair costs only as much as its
 shorter side, and an anthology that overlaps a million short documents is neither sent nor read a million times.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, chain, groupby
+from functools import cached_property, partial
+from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from perplake.llm.corpus import Batches, WorkingTable, attach, document_key, map_batches, read_table, text_or_empty
-from perplake.llm.patience import Indexed, common_blocks
+from perplake.llm.line_runs import shortest_runs
+from perplake.llm.patience import Indexed, Span, common_blocks
 from perplake.operators.joins import salted_lookup, stored_lookup, unused_name
 
 MAX_RARE_HOLDERS = 32
@@ -56,10 +59,14 @@ def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int, passage_bytes
     held = ordered.selectExpr("document", f"inline_outer({distinct}) AS (hash, size)").where("size > 0")
     holders = held.groupBy("hash").agg(F.min("document").alias("earlier"), F.count("*").alias("holders"))
     shared = WorkingTable(holders.where("holders > 1"), "shared-lines")
-    taken_over = stored_lookup(held, shared.rows, ["hash"], spread_by=["document"]).where("earlier < document")
-    overlaps = (F.min("holders") <= max_rare_holders) | (F.sum("size") >= passage_bytes)
-    judged = taken_over.groupBy("document", "earlier").agg(overlaps.alias("overlaps"))
-    return WorkingTable(judged.where("overlaps").drop("overlaps"), "overlapping-documents", replaces=shared)
+    counted = stored_lookup(held, shared.rows, ["hash"], spread_by=["document"])
+    holdings = WorkingTable(counted.where("holders > 1"), "held-lines", replaces=shared)
+    rare = holdings.rows.where(F.col("holders") <= max_rare_holders).select("hash", "document")
+    by_rare_line = rare.join(rare.toDF("hash", "earlier"), "hash").drop("hash")
+    taken_over = holdings.rows.groupBy("document", "earlier").agg(F.sum("size").alias("size"))
+    by_size = taken_over.where(F.col("size") >= passage_bytes).drop("size")
+    pairs = by_rare_line.unionByName(by_size).where("earlier < document").distinct()
+    return WorkingTable(pairs, "overlapping-documents", replaces=holdings)
 
 
 def _meetings(pairs: DataFrame, meeting_lines: int) -> WorkingTable:
@@ -78,19 +85,52 @@ def _meetings(pairs: DataFrame, meeting_lines: int) -> WorkingTable:
     return WorkingTable(attending, "meetings", replaces=busy)
 
 
+class _Outline:
+    """A document at a meeting. It is indexed once, so that a pair costs only as much as its shorter side."""
+
+    def __init__(self, row: dict, min_block_bytes: int):
+        self.document, self._hashes = row["document"], Indexed(row["hashes"])
+        self._offsets, self._min_block_bytes = list(accumulate(row["sizes"], initial=0)), min_block_bytes
+
+    def _is_block(self, start: int, stop: int) -> bool:
+        return self._offsets[stop] - self._offsets[start] >= self._min_block_bytes
+
+    @cached_property
+    def _runs(self) -> dict[int, list[Span]]:
+        """For the hash of each shortest block, the places at which it has not been reported as a copy yet."""
+        runs = defaultdict(list)
+        for key, start, stop in shortest_runs(self._hashes, self._is_block):
+            runs[key].append((start, stop))
+        return runs
+
+    def lines_copied_from(self, earlier: "_Outline") -> set[int]:
+        """The lines of all blocks that `earlier` has too. Those that a call before gave may be left out."""
+        aligned = common_blocks(earlier._hashes, self._hashes)
+        lines = {line for block in aligned if self._is_block(block[0], block[-1] + 1) for line in block}
+        if len(lines) == self._hashes.count_shared(earlier._hashes):
+            return lines
+        spans, reached = [], 0
+        for key in self._runs.keys() & earlier._runs.keys():
+            spans += self._runs[key]
+            self._runs[key].clear()
+        for start, stop in sorted(spans):
+            lines.update(range(max(start, reached), stop))
+            reached = stop
+        return lines
+
+
 def _align_partition(min_block_bytes: int, batches: Batches) -> Batches:
     """Rows come by meeting: the host's outline, then one per guest. Only two are needed at a time."""
 
     def deletions() -> Iterator[dict]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        indexed = (row | {"hashes": Indexed(row["hashes"])} for row in rows)
-        for _, outlines in groupby(indexed, key=itemgetter("host", "meeting")):
+        for _, attending in groupby(rows, key=itemgetter("host", "meeting")):
+            outlines = (_Outline(row, min_block_bytes) for row in attending)
             host = next(outlines)
             for guest in outlines:
-                earlier, later = sorted([host, guest], key=lambda outline: tuple(outline["document"].values()))
-                for block in common_blocks(earlier["hashes"], later["hashes"]):
-                    if sum(later["sizes"][line] for line in block) >= min_block_bytes:
-                        yield {"document": later["document"], "lines": block}
+                earlier, later = sorted([host, guest], key=lambda outline: tuple(outline.document.values()))
+                if lines := later.lines_copied_from(earlier):
+                    yield {"document": later.document, "lines": list(lines)}
 
     return (pa.RecordBatch.from_pylist(list(rows), COPIED_LINES) for rows in batched(deletions(), BATCH_ROWS))
 
@@ -106,10 +146,11 @@ def find_copied_lines(
     """For each `document` (see `document_key`) that has any, the numbers from 0 of the `lines` to delete.
 
     Lines end at LF and compare without surrounding white space. One is rare if at most `max_rare_holders` documents
-    hold it. A document is aligned with each earlier one that is the first holder of one of its rare lines, or of
-    `passage_bytes` of its lines however frequent. An aligned block goes if it has `min_block_bytes`. Blank lines
-    align but pair nothing. All is judged on the input, so a line's first holder never loses it. `meeting_lines`
-    bounds what one task aligns with one document, and never changes the result.
+    hold it. A document is compared with each earlier one that holds one of its rare lines, or is the first holder of
+    `passage_bytes` of its lines however frequent. A block of consecutive lines that both have goes if it has
+    `min_block_bytes`, also if it is moved or repeated. Blank lines align but pair nothing. All is judged on the input,
+    so a line's first holder never loses it. `meeting_lines` bounds what one task aligns with one document, and never
+    changes the result.
     """
     outlines = WorkingTable(_outlines(documents), "line-outlines")
     pairs = _overlapping_pairs(outlines.rows, max_rare_holders, passage_bytes)

@@ -39,6 +39,10 @@ class Indexed(tuple):
         first = bisect_left(positions, start)
         return positions[first] if bisect_left(positions, stop, first) == first + 1 else None
 
+    def count_shared(self, other: "Indexed") -> int:
+        """At how many positions there is an item that `other` has too."""
+        return sum(len(self._positions[item]) for item in self._positions.keys() & other._positions.keys())
+
 
 def _unique_matches(left: Indexed, right: Indexed, on_left: Span, on_right: Span) -> list[Match]:
     """The items that each span has exactly once, in the order of the left. Only the shorter span is read."""

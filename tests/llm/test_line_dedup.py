@@ -52,22 +52,58 @@ def test_an_indexed_sequence_is_not_read_again_for_each_partner():
 
 
 def without_copied_blocks(texts: dict[int, str], rare: int, passage: int, block: int) -> dict[int, str]:
-    lines = {doc: [line.strip() for line in text.encode().split(b"\n")] for doc, text in texts.items()}
-    holders, result = defaultdict(list), {}
-    for doc in sorted(lines):
+    """Brute force: from every place of a line in every earlier document, follow both for as long as they agree."""
+    lines = {doc: [line.strip() for line in text.encode().split(b"\n")] for doc, text in sorted(texts.items())}
+    holders, seen, result = defaultdict(list), defaultdict(list), {}
+    for doc in lines:
         for line in set(lines[doc]) - {b""}:
             holders[line].append(doc)
     for doc, own in lines.items():
-        doomed = set()
-        for earlier in {holders[line][0] for line in own if line} - {doc}:
-            taken = {line for line in own if line and holders[line][0] == earlier}
-            if any(len(holders[line]) <= rare for line in taken) or sum(map(len, taken)) >= passage:
-                blocks = common_blocks(lines[earlier], own)
-                doomed.update(*(places for places in blocks if sum(len(own[place]) for place in places) >= block))
+        doomed, taken = set(), defaultdict(int)
+        for line in set(own) - {b""}:
+            taken[holders[line][0]] += len(line)
+        partners = {earlier for line in own if len(holders[line]) <= rare for earlier in holders[line]}
+        partners |= {earlier for earlier, size in taken.items() if size >= passage}
+        for start, line in enumerate(own):
+            for earlier, place in seen[line]:
+                other, stop, size = lines[earlier], start, 0
+                while stop < len(own) and place < len(other) and own[stop] == other[place]:
+                    stop, place, size = stop + 1, place + 1, size + len(own[stop])
+                if size >= block and earlier in partners:
+                    doomed.update(range(start, stop))
+        for place, line in enumerate(own):
+            seen[line].append((doc, place))
         result[doc] = "\n".join(line for place, line in enumerate(texts[doc].split("\n")) if place not in doomed)
     return result
 
 
+def deduplicated(spark, texts: dict[int, str], **settings: int) -> dict[int, str]:
+    table = table_of(spark, texts.items())
+    return dict(rows_of(delete_lines(table, find_copied_lines(table, **settings)), "doc_id", "text"))
+
+
+def test_a_block_goes_although_its_first_holder_repeats_reorders_or_splits_it(spark):
+    dice = Random(16)
+    repeated, first, second = (prose(dice, 60) for _ in range(3))
+    upper, lower = "u" * 30, "l" * 30
+    originals = {1: f"a\n{repeated}\nb\n{repeated}\nc", 2: f"{first}\n{second}", 3: upper, 4: lower}
+    originals[5] = f"{upper}\n{lower}"
+    blocks = dict.fromkeys(range(10, 60), repeated) | dict.fromkeys(range(60, 63), f"{second}\n{first}")
+    blocks |= {70: f"{upper}\n{lower}", 71: f"{first}\n{first}"}
+    copies = {doc: f"above {doc}\n{block}\nbelow {doc}" for doc, block in blocks.items()}
+    assert deduplicated(spark, originals | copies) == originals | {doc: f"above {doc}\nbelow {doc}" for doc in copies}
+
+
+@pytest.mark.parametrize("rare", [12, 1_000])
+def test_shuffled_and_repeated_lines_against_brute_force(spark, rare):
+    dice = Random(17)
+    pool = ["", *(prose(dice, dice.randint(1, 14)) for _ in range(60))]
+    weights = [1 / rank for rank in range(1, len(pool) + 1)]
+    texts = {doc: "\n".join(dice.choices(pool, weights, k=dice.randint(1, 12))) for doc in range(300)}
+    kept = deduplicated(spark, texts, max_rare_holders=rare, passage_bytes=70, min_block_bytes=40)
+    assert kept == without_copied_blocks(texts, rare, 70, 40) != texts
+
+
 def test_worked_cases(spark):
     dice = Random(3)
     first, second, own, footer = (prose(dice, 15) for _ in range(4))
