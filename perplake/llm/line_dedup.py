@@ -6,6 +6,9 @@ passage; that is how large groups of copies are paired too, with their first hol
 diff, and then searched for the repeated and moved blocks that one alignment cannot hold. All this is done on line
 hashes, so no text is shuffled to find out what to delete.
 
+A run of frequent lines, or a whole document of them, needs no partner: it is looked up by its own hash, and goes
+wherever an earlier document has it too. So only a frequent line that is short and stands alone is kept as boilerplate.
+
 The shorter document of a pair travels, as a *guest*, to the longer, its *host*. So a pair costs only as much as its
 shorter side, and an anthology that overlaps a million short documents is neither sent nor read a million times.
 """
@@ -31,9 +34,9 @@ PASSAGE_BYTES = 200
 MIN_BLOCK_BYTES = 50
 BATCH_ROWS = 1_000
 MEETING_LINES = 2**14
-COPIED_LINES = pa.schema(
-    {"document": pa.struct({"id": pa.int64(), "digest": pa.int64()}), "lines": pa.list_(pa.int64())}
-)
+DOCUMENT = pa.struct({"id": pa.int64(), "digest": pa.int64()})
+COPIED_LINES = pa.schema({"document": DOCUMENT, "lines": pa.list_(pa.int64())})
+PASSAGES = pa.schema({"document": DOCUMENT, "hash": pa.int64(), "start": pa.int64(), "stop": pa.int64()})
 
 
 def _lines() -> Column:
@@ -51,16 +54,24 @@ def _outlines(documents: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame, max_rare_holders: int, passage_bytes: int) -> WorkingTable:
-    """Each `document` with every `earlier` one that it is to be aligned with."""
+def _held_lines(outlines: DataFrame) -> DataFrame:
+    """Each `document` with the `hash` and `size` of every distinct line of it that is not blank."""
     # On structs, array_distinct would compare every line of a document with every other.
     ordered = outlines.selectExpr("document", "sort_array(arrays_zip(hashes, sizes)) AS lines")
     distinct = "filter(lines, (line, place) -> NOT line <=> get(lines, place - 1))"
-    held = ordered.selectExpr("document", f"inline_outer({distinct}) AS (hash, size)").where("size > 0")
+    return ordered.selectExpr("document", f"inline_outer({distinct}) AS (hash, size)").where("size > 0")
+
+
+def _shared(held: DataFrame, name: str) -> WorkingTable:
+    """Each `hash` that is held more than once, with its number of `holders` and the first of them, as `earlier`."""
     holders = held.groupBy("hash").agg(F.min("document").alias("earlier"), F.count("*").alias("holders"))
-    shared = WorkingTable(holders.where("holders > 1"), "shared-lines")
-    counted = stored_lookup(held, shared.rows, ["hash"], spread_by=["document"])
-    holdings = WorkingTable(counted.where("holders > 1"), "held-lines", replaces=shared)
+    return WorkingTable(holders.where("holders > 1"), name)
+
+
+def _overlapping_pairs(held: DataFrame, shared: DataFrame, max_rare_holders: int, passage_bytes: int) -> WorkingTable:
+    """Each `document` with every `earlier` one that it is to be aligned with."""
+    counted = stored_lookup(held, shared, ["hash"], spread_by=["document"])
+    holdings = WorkingTable(counted.where("holders > 1"), "held-lines")
     rare = holdings.rows.where(F.col("holders") <= max_rare_holders).select("hash", "document")
     by_rare_line = rare.join(rare.toDF("hash", "earlier"), "hash").drop("hash")
     taken_over = holdings.rows.groupBy("document", "earlier").agg(F.sum("size").alias("size"))
@@ -135,6 +146,54 @@ def _align_partition(min_block_bytes: int, batches: Batches) -> Batches:
     return (pa.RecordBatch.from_pylist(list(rows), COPIED_LINES) for rows in batched(deletions(), BATCH_ROWS))
 
 
+def _hash_passages(passage_bytes: int, min_block_bytes: int, batches: Batches) -> Batches:
+    """A row is a run of lines from `start` on. It gives its shortest passages, or itself if it is a whole document."""
+
+    def passages(run: dict) -> Iterator[dict]:
+        offsets = list(accumulate(run["sizes"], initial=0))
+        filled = list(accumulate(map(bool, run["sizes"]), initial=0))
+
+        def is_passage(start: int, stop: int) -> bool:
+            size = offsets[stop] - offsets[start]
+            return size >= min_block_bytes and (size >= passage_bytes or filled[stop] - filled[start] > 1)
+
+        document, first, length = run["document"], run["start"], len(run["sizes"])
+        if length == document["length"] and not is_passage(0, length):
+            yield {"document": document, "hash": run["hash"], "start": 0, "stop": length}
+        for key, start, stop in shortest_runs(run["hashes"], is_passage):
+            yield {"document": document, "hash": key, "start": first + start, "stop": first + stop}
+
+    found = (passage for batch in batches for run in batch.to_pylist() for passage in passages(run))
+    return (pa.RecordBatch.from_pylist(list(rows), PASSAGES) for rows in batched(found, BATCH_ROWS))
+
+
+def _passages(outlines: DataFrame, frequent: DataFrame, passage_bytes: int, min_block_bytes: int) -> WorkingTable:
+    """The `hash`, `start` and `stop` of the passages in each `document` that have only `frequent` and blank lines."""
+    placed = outlines.selectExpr("document", "posexplode(arrays_zip(hashes, sizes)) AS (place, line)")
+    lines = placed.selectExpr("document", "place", "line.hashes AS hash", "line.sizes AS size")
+    common = stored_lookup(lines, frequent, ["hash"], spread_by=["document"]).where("holders > 1 OR size = 0")
+    numbered = common.withColumn("run", F.expr("place - row_number() OVER (PARTITION BY document ORDER BY place)"))
+    runs = numbered.groupBy("document", "run").agg(
+        F.sort_array(F.collect_list(F.struct("place", "hash", "size"))).alias("lines"),
+        F.sum("size").alias("size"),
+        F.expr("count_if(size > 0)").alias("filled"),
+    )
+    telling = (F.col("size") >= passage_bytes) | F.expr("filled > 1 OR filled = 1 AND size(lines) = document.length")
+    chosen = runs.where(telling & (F.col("size") >= min_block_bytes)).selectExpr(
+        "document", "lines[0].place AS start", "lines.hash AS hashes", "lines.size AS sizes", "xxhash64(hashes) AS hash"
+    )
+    hashed = map_batches(chosen, partial(_hash_passages, passage_bytes, min_block_bytes), from_arrow_schema(PASSAGES))
+    return WorkingTable(hashed, "passages")
+
+
+def _copied_passages(passages: DataFrame, shared: DataFrame) -> DataFrame:
+    """The `lines` of the passages that an earlier `document` has too. Where these overlap, a line is listed once."""
+    copies = stored_lookup(passages, shared, ["hash"], spread_by=["document"]).where("earlier < document")
+    unlisted = F.expr("greatest(start, lag(stop) OVER (PARTITION BY document ORDER BY start, stop))")
+    parts = copies.withColumn("start", unlisted).where("start < stop")
+    return parts.selectExpr("document", "sequence(start, stop - 1) AS lines")
+
+
 def find_copied_lines(
     documents: DataFrame,
     *,
@@ -148,20 +207,28 @@ def find_copied_lines(
     Lines end at LF and compare without surrounding white space. One is rare if at most `max_rare_holders` documents
     hold it. A document is compared with each earlier one that holds one of its rare lines, or is the first holder of
     `passage_bytes` of its lines however frequent. A block of consecutive lines that both have goes if it has
-    `min_block_bytes`, also if it is moved or repeated. Blank lines align but pair nothing. All is judged on the input,
-    so a line's first holder never loses it. `meeting_lines` bounds what one task aligns with one document, and never
-    changes the result.
+    `min_block_bytes`, also if it is moved or repeated. Such a block goes whichever earlier document has it if it has
+    two lines that are not blank, or `passage_bytes`, or is the whole of both documents.
+
+    Blank lines align but pair nothing. All is judged on the input, so a line's first holder never loses it.
+    `meeting_lines` bounds what one task aligns with one document, and never changes the result.
     """
     outlines = WorkingTable(_outlines(documents), "line-outlines")
-    pairs = _overlapping_pairs(outlines.rows, max_rare_holders, passage_bytes)
+    held = _held_lines(outlines.rows)
+    shared = _shared(held, "shared-lines")
+    frequent = shared.rows.where(F.col("holders") > max_rare_holders).drop("earlier")
+    passages = _passages(outlines.rows, frequent, passage_bytes, min_block_bytes)
+    shared_passages = _shared(passages.rows, "shared-passages")
+    pairs = _overlapping_pairs(held, shared.rows, max_rare_holders, passage_bytes)
     meetings = _meetings(pairs.rows, meeting_lines)
     attending = salted_lookup(meetings.rows, outlines.rows, ["document"], spread_by=["host", "meeting"])
     host_first = ["host.id", "host.digest", "meeting", F.expr("document != host")]
     grouped = attending.repartition("host", "meeting").sortWithinPartitions(*host_first)
     blocks = map_batches(grouped, partial(_align_partition, min_block_bytes), from_arrow_schema(COPIED_LINES))
+    blocks = blocks.unionByName(_copied_passages(passages.rows, shared_passages.rows))
     doomed = blocks.selectExpr("document", "explode(lines) AS line").groupBy("document")
     copied = WorkingTable(doomed.agg(F.sort_array(F.collect_set("line")).alias("lines")), "copied-lines")
-    for table in (outlines, pairs, meetings):
+    for table in (outlines, shared, passages, shared_passages, pairs, meetings):
         table.drop()
     return copied.rows
 

@@ -69,7 +69,10 @@ def without_copied_blocks(texts: dict[int, str], rare: int, passage: int, block:
                 other, stop, size = lines[earlier], start, 0
                 while stop < len(own) and place < len(other) and own[stop] == other[place]:
                     stop, place, size = stop + 1, place + 1, size + len(own[stop])
-                if size >= block and earlier in partners:
+                if size < block:
+                    continue
+                is_whole = stop - start == len(own) == len(other)
+                if earlier in partners or is_whole or size >= passage or sum(map(bool, own[start:stop])) > 1:
                     doomed.update(range(start, stop))
         for place, line in enumerate(own):
             seen[line].append((doc, place))
@@ -94,6 +97,21 @@ def test_a_block_goes_although_its_first_holder_repeats_reorders_or_splits_it(sp
     assert deduplicated(spark, originals | copies) == originals | {doc: f"above {doc}\nbelow {doc}" for doc in copies}
 
 
+def test_copies_and_passages_go_in_a_group_of_any_size(spark):
+    documents = []
+    for copies in (32, 33, 200):
+        notice = f"notice {copies}".ljust(50, ".")
+        couplet = f"upper line of the couplet\n\nlower line of couplet {copies}."
+        thirds = [f"third {number} of {copies}".ljust(110, ".") for number in range(3)]
+        documents += [(text, text) for text in (*thirds, notice)] + [(f" {notice}", "")] * (copies - 1)
+        for block in (couplet, "\n".join(thirds)):
+            for copy in range(copies):
+                title = f"page {len(documents)}"
+                documents.append((f"{title}\n{block}", title if copy else f"{title}\n{block}"))
+    before, after = (dict(enumerate(texts)) for texts in zip(*documents, strict=True))
+    assert deduplicated(spark, before) == after
+
+
 @pytest.mark.parametrize("rare", [12, 1_000])
 def test_shuffled_and_repeated_lines_against_brute_force(spark, rare):
     dice = Random(17)
