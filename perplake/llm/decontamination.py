@@ -1,6 +1,7 @@
 """Finds the documents that contain a benchmark item, word for word or lightly edited.
 
 Item-sized windows of each document are embedded by random walks and looked up among the items' keys (see `cgk`).
+A long item is filed in pieces, of which a copy must have one with no more than its share of the edits.
 A window is skipped only if it has too few word pairs in common with the items of its size to be close to any, which
 loses nothing. Each candidate is then verified by exact edit distance, so no clean document is ever flagged. The
 benchmark goes to the documents, in blocks of bounded size, and the documents are never shuffled.
@@ -9,6 +10,7 @@ benchmark goes to the documents, in blocks of bounded size, and the documents ar
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from perplake.llm.texts import (
 from perplake.operators.joins import unused_name
 
 BLOCK_BYTES = 8 * 2**20
+PIECE_WORDS = 80
 WINDOW_WORDS_AT_ONCE = 2**18
 MATCHES = "array<struct<edit_distance: int, item_id: long, end_word: long>>"
 ARROW_MATCHES = pa.list_(pa.struct({"edit_distance": pa.int32(), "item_id": pa.int64(), "end_word": pa.int64()}))
@@ -40,7 +43,7 @@ ARROW_MATCHES = pa.list_(pa.struct({"edit_distance": pa.int32(), "item_id": pa.i
 class Tolerance:
     """What counts as a copy of an item, in words, ignoring case, spacing and punctuation.
 
-    A copy may have `edit_ratio` of the item's words inserted, deleted or replaced, and `max_edits` in all. A share
+    A copy may have `edit_ratio` of the item's words inserted, deleted or replaced, however long the item is. A share
     `recall` of the copies with that many edits is found, more of those with fewer, and every exact one. Items of under
     `min_words` words occur by chance, and are not searched for.
 
@@ -49,21 +52,21 @@ class Tolerance:
     """
 
     edit_ratio: float = 0.2
-    max_edits: int = 16
     recall: float = 0.95
     min_words: int = 5
     min_line_words: int = 8
 
     def __post_init__(self):
-        if not (0 <= self.edit_ratio <= 0.3 and self.max_edits >= 0 and 0 < self.recall < 1 and self.min_words >= 2):
+        if not (0 <= self.edit_ratio <= 0.3 and 0 < self.recall < 1 and self.min_words >= 2):
             raise ValueError("edit_ratio must be from 0 to 0.3, recall between 0 and 1, and min_words at least 2")
 
     def edits(self, size: int) -> int:
-        return min(int(self.edit_ratio * size), self.max_edits)
+        return int(self.edit_ratio * size)
 
     def repetitions(self, size: int) -> int:
-        """The sizes of an octave share the count for the hardest of them: the smallest with the most edits."""
-        hardest = max(range(2 ** (size.bit_length() - 1), 2 ** size.bit_length()), key=self.edits)
+        """The piece sizes of an octave share the count for the hardest of them: the smallest with the most edits."""
+        octave = range(2 ** (size.bit_length() - 1), min(2 ** size.bit_length(), PIECE_WORDS + 1))
+        hardest = max(octave, key=self.edits)
         return repetitions_for(hardest, self.edits(hardest), self.recall)
 
 
@@ -81,24 +84,27 @@ def _size_bit(size: int) -> np.uint64:
 
 
 class _SameSizeItems:
-    """The items that have one number of words, filed under their keys."""
+    """The items that have one number of words, filed under the keys of their pieces."""
 
     def __init__(self, ids: list[int | None], words: np.ndarray, tolerance: Tolerance):
         self.ids, self.words, self.size = ids, words, words.shape[1]
-        self.edits, self._repetitions = tolerance.edits(self.size), tolerance.repetitions(self.size)
-        keys = WalkHasher(self.size, self._repetitions).keys(words).ravel()
+        self.edits, pieces = tolerance.edits(self.size), ceil(self.size / PIECE_WORDS)
+        self._piece_size, self._piece_edits = self.size // pieces, self.edits // pieces
+        self._repetitions = tolerance.repetitions(ceil(self.size / pieces))
+        cut = words[:, : pieces * self._piece_size].reshape(-1, self._piece_size)
+        keys = WalkHasher(self._piece_size, self._repetitions).keys(cut).ravel()
         order = np.argsort(keys)
-        self._keys, self._items = keys[order], (order // self._repetitions).astype(np.int32)
+        self._keys, self._items = keys[order], (order // (pieces * self._repetitions)).astype(np.int32)
 
     def window_starts(self, known_pairs: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The windows that hold enough of the `known_pairs` to be a copy, in which an edit spoils at most two."""
-        needed = self.size - 1 - 2 * self.edits
+        """The windows that hold enough of the `known_pairs` to copy a piece, in which an edit spoils at most two."""
+        needed = self._piece_size - 1 - 2 * self._piece_edits
         last = known_pairs[needed - 1 :]
         first = known_pairs[: len(last)]
-        close = np.flatnonzero(last - first < self.size - 1)
+        close = np.flatnonzero(last - first < self._piece_size - 1)
         close = close[owners[first[close]] == owners[last[close] + 1]]
         first, last = first[close], last[close]
-        earliest = np.maximum(last - (self.size - 2), bounds[owners[first]])
+        earliest = np.maximum(last - (self._piece_size - 2), bounds[owners[first]])
         earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
         return ranges(earliest, first + 1 - earliest)
 
@@ -108,10 +114,11 @@ class _SameSizeItems:
         Cells are counted from the end of their text, beyond which a window is padded. A key is looked up once per cell,
         so however many items share a template, no more are listed at once than the index holds.
         """
-        hasher, at_once = WalkHasher(self.size, self._repetitions), max(WINDOW_WORDS_AT_ONCE // self.size, 1)
+        hasher = WalkHasher(self._piece_size, self._repetitions)
+        at_once = WINDOW_WORDS_AT_ONCE // self._piece_size
         cells = starts + (ends - 1 - starts) % self.size
         for first in range(0, len(starts), at_once):
-            places = starts[first : first + at_once, None] + np.arange(self.size)
+            places = starts[first : first + at_once, None] + np.arange(self._piece_size)
             windows = np.where(places < ends[first : first + at_once, None], words.take(places, mode="clip"), 0)
             keys = hasher.keys(windows)
             is_filed = self._keys.take(np.searchsorted(self._keys, keys), mode="clip") == keys
@@ -167,9 +174,10 @@ class BenchmarkIndex:
             if not len(starts):
                 continue
             for last, items in group.candidates(words, starts, bounds[owners[starts] + 1]):
-                # The windows of a cell are verified as one stretch, with an item's length to spare on each side.
+                # The windows of a cell are verified as one stretch, with room for a whole copy on each side.
                 text = owners[last]
-                start, stop = np.clip([last - 2 * group.size, last + 2 * group.size], *bounds[text : text + 2])
+                stretch = [last - 2 * group.size - group.edits, last + 2 * group.size]
+                start, stop = np.clip(stretch, *bounds[text : text + 2])
                 for item, distance, end in group.verify(items, words[start:stop]):
                     match, item_id = (distance, start + end - bounds[text]), group.ids[item]
                     closest[text][item_id] = min(closest[text].get(item_id, match), match)

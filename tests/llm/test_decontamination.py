@@ -64,6 +64,27 @@ def test_recall_reaches_its_target_and_nothing_is_flagged_wrongly(spark):
     assert len(found) >= tolerance.recall * len(expected) > 250
 
 
+def test_a_long_item_is_found_with_up_to_a_fifth_of_its_words_changed(spark):
+    items = {size: [f"i{size}w{place}" for place in range(size)] for size in (85, 163, 300, 1_000)}
+    texts, expected = [], []
+    # The copies are made up for the test: spoilt evenly, in the middle, or by insertions, up to the limit and beyond.
+    for size, item in items.items():
+        for edits in (17, size // 5, size // 5 + 1):
+            spread = {2 + number * (size - 4) // edits for number in range(edits)}
+            for copy in (
+                ["other" if place in spread else own for place, own in enumerate(item)],
+                [*item[:20], *["other"] * edits, *item[20 + edits :]],
+                [*item[: size // 2], *["other"] * edits, *item[size // 2 :]],
+            ):
+                if edits <= size // 5:
+                    expected.append((len(texts), size, edits))
+                texts.append(" ".join(["before"] * 2_500 + copy + ["after"] * 41 * len(texts)))
+    texts.append(" ".join(items[300][:160]))
+    benchmark = frame(spark, ITEMS, [(size, " ".join(item)) for size, item in items.items()])
+    matches = find_contamination(table_of(spark, enumerate(texts)), benchmark).selectExpr("doc_id", "inline(matches)")
+    assert rows_of(matches, "doc_id", "item_id", "edit_distance") == expected
+
+
 @pytest.mark.parametrize("block_bytes", [300, 10**6])
 def test_odd_items_and_documents_in_one_block_or_several(spark, block_bytes):
     dice = Random(10)
