@@ -4,9 +4,10 @@ Item-sized windows of each document are embedded by random walks and looked up a
 A long item is filed in pieces, of which a copy must have one with no more than its share of the edits.
 A window is skipped only if it has too few word pairs in common with the items of its size to be close to any, which
 loses nothing. Each candidate is then verified by exact edit distance, so no clean document is ever flagged. The
-benchmark goes to the documents, in blocks of bounded size, and the documents are never shuffled.
+benchmark is indexed by tasks, in blocks of bounded size. These go to the documents, which are never shuffled.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,7 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.llm.cgk import WalkHasher, best_match, repetitions_for
@@ -29,12 +30,18 @@ from perplake.llm.texts import (
     ranges,
     run_bounds,
     run_starts,
+    text_portions,
 )
 from perplake.operators.joins import unused_name
+from perplake.workspace import ship_package
 
 BLOCK_BYTES = 8 * 2**20
+# Items are dealt to blocks by hash, so some room is left for chance. A block that overflows all the same is split.
+BLOCK_FILL = 0.9
+INDEX_PART_BYTES = 2**16
 PIECE_WORDS = 80
 WINDOW_WORDS_AT_ONCE = 2**18
+INDEX_PARTS = "share long, block long, start long, data binary"
 MATCHES = "array<struct<edit_distance: int, item_id: long, end_word: long>>"
 ARROW_MATCHES = pa.list_(pa.struct({"edit_distance": pa.int32(), "item_id": pa.int64(), "end_word": pa.int64()}))
 
@@ -144,9 +151,10 @@ class _SameSizeItems:
 class BenchmarkIndex:
     """One block of benchmark items, ready to be searched for."""
 
-    def __init__(self, items: list[Row], tolerance: Tolerance):
-        passages = [(item.item_id, item.text, tolerance.min_words) for item in items]
-        lines = ((item.item_id, line) for item in items if "\n" in item.text for line in item.text.split("\n"))
+    def __init__(self, block: pa.Table, tolerance: Tolerance):
+        items = list(zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True))
+        passages = [(*item, tolerance.min_words) for item in items]
+        lines = ((item_id, line) for item_id, text in items if "\n" in text for line in text.split("\n"))
         passages += [(*line, max(tolerance.min_line_words, tolerance.min_words)) for line in lines]
         item_ids, texts, min_sizes = zip(*passages, strict=True)
         words, bounds = _word_hashes(pa.array(texts, pa.string()))
@@ -185,16 +193,31 @@ class BenchmarkIndex:
         return pa.array(matches, ARROW_MATCHES)
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    for item in benchmark.select("item_id", "text").dropna(subset="text").distinct().toLocalIterator():
-        block.append(item)
-        size += len(item.text.encode()) + ROW_OVERHEAD_BYTES
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _store_indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> WorkingTable:
+    """The pickled index of each `block` of each task's `share` of the items, cut into rows of moderate size."""
+
+    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = pa.Table.from_batches(batches)
+        for block, rows in enumerate(text_portions(share["text"], block_bytes)):
+            index = pickle.dumps(BenchmarkIndex(share[rows], tolerance), pickle.HIGHEST_PROTOCOL)
+            for start in range(0, len(index), INDEX_PART_BYTES):
+                data = index[start : start + INDEX_PART_BYTES]
+                yield pa.record_batch({"share": [key[0].as_py()], "block": [block], "start": [start], "data": [data]})
+
+    items = benchmark.select("item_id", "text").dropna(subset="text").distinct()
+    size = items.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 1
+    dealt = items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), ceil(size / (BLOCK_FILL * block_bytes))))
+    ship_package(benchmark.sparkSession)
+    return WorkingTable(dealt.groupBy("share").applyInArrow(build, INDEX_PARTS), "benchmark-indexes")
+
+
+def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[BenchmarkIndex]:
+    """The finished indexes, fetched one at a time. Each is of at most `block_bytes` of items, or of a single one."""
+    parts = _store_indexes(benchmark, tolerance, block_bytes)
+    for share, block in sorted(parts.rows.where("start = 0").select("share", "block").collect()):
+        own = parts.rows.where((F.col("share") == share) & (F.col("block") == block)).select("start", "data")
+        yield pickle.loads(b"".join(data for _, data in sorted(own.collect())))
+    parts.drop()
 
 
 def find_contamination(
@@ -212,11 +235,11 @@ def find_contamination(
     matched. Each `block_bytes` of the benchmark take one pass over the documents.
     """
     found, stored = documents.withColumn(column, F.array().cast(MATCHES)), None
-    for number, block in enumerate(_item_blocks(benchmark, block_bytes)):
+    for number, index in enumerate(_indexes(benchmark, tolerance, block_bytes)):
         if number:
             stored = WorkingTable(found, "partly-searched", replaces=stored)
             found = stored.rows
-        search = text_udf(BenchmarkIndex(block, tolerance).search, MATCHES)
+        search = text_udf(index.search, MATCHES)
         found = found.withColumn(column, F.concat(column, search("text")))
 
     def add_new(kept: Column, match: Column) -> Column:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from perplake.llm import decontamination
 from perplake.llm.cgk import best_match, repetitions_for
 from perplake.llm.decontamination import Tolerance, benchmark_contamination, find_contamination, remove_contaminated
 from tests.builders import frame, rows_of
@@ -97,6 +98,17 @@ def test_odd_items_and_documents_in_one_block_or_several(spark, block_bytes):
     assert rows_of(found, "doc_id", "matches") == [(1, [(0, 1, 25)]), (2, [(0, None, 400_015), (0, 1, 400_041)])]
 
 
+def test_items_are_hashed_and_filed_by_tasks_only(spark, monkeypatch):
+    # Tasks import the module afresh, so only this process loses the means to index.
+    for name in ("plain_words", "WalkHasher"):
+        monkeypatch.delattr(decontamination, name)
+    dice = Random(18)
+    items = [(item, prose(dice, 20)) for item in range(30)]
+    found = find_contamination(table_of(spark, items), frame(spark, ITEMS, items), block_bytes=2_500)
+    matches = found.selectExpr("doc_id", "inline(matches)")
+    assert rows_of(matches, "doc_id", "item_id", "edit_distance") == [(item, item, 0) for item in range(30)]
+
+
 def test_a_long_line_of_an_item_is_a_leak_but_a_short_one_is_not(spark):
     dice = Random(14)
     lines = [prose(dice, words) for words in (30, 8, 7)]
