@@ -17,6 +17,7 @@ from perplake.ingest.warehouse import register_stored_tables
 from perplake.plans.accounts.adhoc import query_feeds
 from perplake.session import build_session
 from perplake.streaming.ingest import follow_warehouse
+from perplake.streaming.supervision import Supervisor
 
 ENTITY_HELP = "a built-in table, such as trades or balances, or a JSON file that configures another"
 PARSERS: dict[type, Callable[[str], Any]] = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -59,6 +60,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True)
     parser.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     parser.add_argument("--max-files-per-batch", type=int)
+    parser.add_argument("--restarts", type=int, default=0, help="how often in a row a failed stream is started again")
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -73,7 +75,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    _call_target(spark, options).follow(options.data_dir, options.every, options.max_files_per_batch).awaitTermination()
+    supervisor = Supervisor(spark, {options.target.__name__: _call_target(spark, options)}, restarts=options.restarts)
+    supervisor.run(options.data_dir, options.every, options.max_files_per_batch)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,7 +89,8 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     entities = [find_entity(name) for name in options.entities]
-    follow_warehouse(spark, options.data_dir, options.warehouse, entities, options.every, options.max_files_per_batch)
+    pace = (options.every, options.max_files_per_batch)
+    follow_warehouse(spark, options.data_dir, options.warehouse, entities, *pace, restarts=options.restarts)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -33,9 +33,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return next(name for width in count(1) if (name := "_" * width + stem) not in taken)
 
 
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About what these columns of a row weigh in a broadcast."""
+    return F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in columns))) + ROW_OVERHEAD_BYTES
+
+
 def _fits(rows: DataFrame, max_bytes: int) -> bool:
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return (rows.agg(F.sum(F.octet_length(as_text) + ROW_OVERHEAD_BYTES)).first()[0] or 0) <= max_bytes
+    return (rows.agg(F.sum(row_bytes(rows.columns))).first()[0] or 0) <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

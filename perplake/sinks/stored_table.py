@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from perplake.functions.amounts import total
 from perplake.functions.periods import DAY, floor_to
 from perplake.operators.joins import broadcast_if_small
+from perplake.operators.probing import Probe
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.files import SharedPath
 
@@ -130,6 +131,22 @@ class StoredTable:
         """The table, or just the files that may hold rows whose clustering column lies within `covering`."""
         return self._read([file for file in self.version.files if file.overlaps(covering)])
 
+    def read_near(self, probe: Probe) -> DataFrame:
+        """The rows that match a probe along the clustering column. Files between its stretches are not opened."""
+        files = [file for file in self.version.files if probe.touches(file.low, file.high)]
+        return probe.matches(self._read(files), self.cluster_by)
+
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """One of `rows` for each key that is not stored.
+
+        Rows with one key must agree on the clustering column, so that only their own days need be searched.
+        """
+        unique = newest(rows, self.key, self.key)
+        if not self.version.files:
+            return unique
+        probe = Probe.of(rows, self.key, self.cluster_by)
+        return probe.unmatched(unique, self.read_near(probe))
+
     def read_last_written(self) -> DataFrame:
         """The rows in the files that the latest change wrote."""
         return self._read([file for file in self.version.files if file.folder == self.version.folder])
@@ -143,14 +160,9 @@ class StoredTable:
         self._commit(rows, self.version.files, batch, appending=True)
 
     def append_new(self, rows: DataFrame, *, batch: int | None = None) -> DataFrame:
-        """Append one row for each key that is not stored yet, and return those rows, also when a batch is replayed.
-
-        Rows with one key must agree on the clustering column, so that only files of the same time need be searched.
-        """
+        """Append the rows that `without_stored` leaves, and return them, also when a batch is replayed."""
         if not self.has_applied(batch):
-            covering = bounds_of(rows, self.cluster_by) if self.cluster_by and self.row_count else UNBOUNDED
-            unique = newest(rows, self.key, self.key)
-            self.append(unique.join(self.read(covering), self.key, "left_anti"), batch=batch)
+            self.append(self.without_stored(rows), batch=batch)
         return self.read_last_written()
 
     def merge(

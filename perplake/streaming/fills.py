@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from perplake.functions.periods import DAY
 from perplake.operators.joins import band_join
+from perplake.operators.probing import Probe
 from perplake.plans.orders.execution import FILL_KEY
-from perplake.sinks.stored_table import StoredTable, bounds_of
+from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import ORDERS, TRADES
 from perplake.streaming.job import TableJob
 
@@ -18,8 +19,8 @@ FILL_KEY_SCHEMA = "abstract_account string, market_key string, size decimal(38,1
 class OrderFills(TableJob):
     """Pairs each pending order with every trade that may have filled it within `max_wait_seconds`.
 
-    Both sides are kept, and each batch's new rows are joined with the other side's files of the same days. So a match
-    is written once, by the batch that brings its later half, however late that is.
+    Both sides are kept, and each batch's new rows are joined with the other side's rows of the same days and keys. So
+    a match is written once, by the batch that brings its later half, however late that is.
     """
 
     feeds = (ORDERS.only(*FILL_KEY, "ts", "status"), TRADES.only(*FILL_KEY, "ts"))
@@ -40,8 +41,9 @@ class OrderFills(TableJob):
         pending = revisions.where("status = 'Pending'").withColumnRenamed("ts", "placed_ts")
         new_placements = placements.append_new(pending, batch=batch)
         new_trades = trades.append_new(fills.withColumnsRenamed({"id": "trade_id", "ts": "trade_ts"}), batch=batch)
-        trades_in_reach = trades.read(bounds_of(new_placements, "placed_ts", after=self.max_wait_seconds))
-        placements_in_reach = placements.read(bounds_of(new_trades, "trade_ts", before=self.max_wait_seconds))
+        wait = self.max_wait_seconds
+        trades_in_reach = trades.read_near(Probe.of(new_placements, FILL_KEY, "placed_ts", after=wait))
+        placements_in_reach = placements.read_near(Probe.of(new_trades, FILL_KEY, "trade_ts", before=wait))
         found = self._match(new_placements, trades_in_reach).unionByName(self._match(placements_in_reach, new_trades))
         self.matches().append(found.distinct(), batch=batch)
 

@@ -1,7 +1,7 @@
 """Continuous ingestion, which also takes in the late rows that a refresh by cursor misses."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,12 @@ from perplake.functions.decoding import typed_schema
 from perplake.functions.periods import HOUR
 from perplake.ingest.entities import ORDER_TABLE, Entity, find_entity
 from perplake.ingest.sync import absorb_arrivals
-from perplake.operators.versions import newest
-from perplake.session import run_side_by_side
 from perplake.sinks.folding_table import FoldingTable, newest_by
-from perplake.sinks.stored_table import StoredTable, bounds_of
+from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import FEED_PAGES, ORDERS, TRADES
 from perplake.sources.pages import BALANCES, RECORD_ORDER, page_elements
 from perplake.streaming.job import StreamJob, TableJob, cached
+from perplake.streaming.supervision import StreamFailure, Supervisor
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +27,7 @@ class EntityRefresh(StreamJob):
 
     `entity` is a built-in table, or a JSON file that configures another, exactly as for a batch sync. The table need
     not exist yet. Rows are upserted by their content, so the job may also start afresh on a table that has them.
+    A batch of events is looked up only on its own days, and a batch of revisions is not looked up at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: str, entity: str | Entity):
@@ -56,14 +56,16 @@ def follow_warehouse(
     entities: Sequence[Entity],
     every: str | None = None,
     max_files_per_batch: int | None = None,
+    restarts: int = 0,
+    on_failure: Callable[[StreamFailure], None] | None = None,
 ) -> None:
     """Run an `EntityRefresh` per table, until all that has arrived is stored or, with `every`, for good.
 
-    Each has its own checkpoint in the warehouse, so tables can be added later and one that fails holds up no other.
+    Each has its own checkpoint in the warehouse, so tables can be added later. One that fails holds up no other, and
+    is reported at once and started again as a `Supervisor` does it.
     """
     jobs = {own.table: EntityRefresh(spark, f"{warehouse}/_streams/{own.table}", warehouse, own) for own in entities}
-    queries = {table: job.follow(data_dir, every, max_files_per_batch) for table, job in jobs.items()}
-    run_side_by_side(spark, {table: query.awaitTermination for table, query in queries.items()})
+    Supervisor(spark, jobs, restarts=restarts, on_failure=on_failure).run(data_dir, every, max_files_per_batch)
 
 
 class BalanceIngest(TableJob):
@@ -139,8 +141,7 @@ class TradeDeduplication(StreamJob):
             # Counting computes the whole batch, which commits the state, and must happen even when it is a replay.
             if count := late.count():
                 logger.warning("%d rows came over %d seconds out of order", count, self.disorder_seconds)
-                known = table.read(bounds_of(late, "indexed_ts")).select("id").union(new.select("id"))
-                new = new.unionByName(newest(late, ["id"], ["id"]).join(known, "id", "left_anti"))
+                new = new.unionByName(table.without_stored(late).join(new.select("id"), "id", "left_anti"))
             table.append(new, batch=batch)
 
     def result(self) -> DataFrame:
