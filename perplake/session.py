@@ -40,6 +40,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with this one's current settings, and `settings` on top of them."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_side_by_side[Result](spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent jobs at once, so that small ones fill the cores that a large one leaves idle.
 

@@ -3,6 +3,9 @@
 A change is only appended, so it writes no more rows than it has. A *fold*, such as taking each key's newest row or
 summing its figures, makes one row of a key's several when the table is read. Once the appended rows outnumber the
 others, the next change stores the fold, which keeps the table within about twice its size at a constant cost per row.
+
+Every file holds the keys of one hash bucket. A key therefore names its files, and looking it up or replacing it reads
+only those of its bucket.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perplake.functions.amounts import totals
 from perplake.operators.versions import newest
-from perplake.sinks.stored_table import UNBOUNDED, Bounds, StoredTable, with_keys_in
+from perplake.sinks.stored_table import UNBOUNDED, Bounds, DataFile, StoredTable
+
+MIN_BUCKETS = 16
+# A table gets enough buckets for each to have about this many rows at most, and more once they have twice as many.
+BUCKET_ROWS = 2_000_000
 
 type Fold = Callable[[DataFrame], DataFrame]
 
@@ -40,28 +47,53 @@ class FoldingTable(StoredTable):
 
     @property
     def high_water_mark(self) -> int | None:
-        if self.cluster_by and self.version.appended:
-            return self.read().agg({self.cluster_by: "max"}).first()[0]
-        return super().high_water_mark
+        written = super().high_water_mark
+        if written is None or not self.version.appended:
+            return written
+        # The highest row written may have given way to a lower one, and then other keys may lie between the two.
+        standing = self._highest_from(written)
+        return standing if standing == written else self._highest_from(standing)
 
     def read(self, covering: Bounds = UNBOUNDED) -> DataFrame:
-        return self._folded(super().read(UNBOUNDED if self.version.appended else covering))
+        if covering == UNBOUNDED or not self.version.appended:
+            return self._folded(super().read(covering))
+        limits = zip((">=", "<="), covering, strict=True)
+        within = " AND ".join(f"`{self.cluster_by}` {sign} {bound}" for sign, bound in limits if bound is not None)
+        return self.read_matching(super().read(covering).where(within))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with one of `keys`, whose columns the fold must keep apart. Only those are folded."""
-        return self._folded(with_keys_in(super().read(), keys, self.version.files))
+        """The rows that have one of `keys`. Only their buckets are read, and only they are folded."""
+        if not self.version.files:
+            return self.read()
+        probe, files = self._look_up(keys, self.version.files)
+        return self._folded(probe.matches(self._read(files)))
 
     def add(self, changes: DataFrame, *, batch: int | None = None) -> None:
         changes = changes.select(*self.schema.names)
         if 2 * self.version.appended >= super().row_count:
             self.replace(self._fold(super().read().unionByName(changes)), batch=batch)
         else:
-            self.append(changes, batch=batch)
+            self.append(self._fold(changes), batch=batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **options) -> None:
-        if self.version.appended:
-            self.replace(self.read())
-        super().merge(changes, combine, **options)
+        super().merge(changes, lambda stored, rows: combine(self._folded(stored), rows), **options)
+
+    def _files_holding(self, changes: DataFrame, covering: Bounds) -> set[DataFile]:
+        has_outgrown_buckets = super().row_count > 2 * BUCKET_ROWS * self.version.buckets
+        if has_outgrown_buckets:
+            return set(self.version.files)
+        return super()._files_holding(changes, UNBOUNDED if self.version.appended else covering)
+
+    def _buckets_wanted(self) -> int:
+        # The size of a first load is not known beforehand, but that of the cluster which was chosen for it is.
+        return max(MIN_BUCKETS, self.spark.sparkContext.defaultParallelism, super().row_count // BUCKET_ROWS)
+
+    def _grouped_by_day(self, rows: DataFrame) -> DataFrame:
+        """The buckets decide the files, within which rows are still sorted by the clustering column."""
+        return rows
+
+    def _highest_from(self, start: int | None) -> int | None:
+        return self.read((start, None)).agg({self.cluster_by: "max"}).first()[0]
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return (self._fold(rows) if self.version.appended else rows).select(*self.schema.names)

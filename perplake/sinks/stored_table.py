@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from perplake.functions.amounts import total
 from perplake.functions.periods import DAY, floor_to
-from perplake.operators.joins import broadcast_if_small
 from perplake.operators.probing import Probe
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.files import SharedPath
@@ -26,46 +25,30 @@ from perplake.sinks.files import SharedPath
 # The lowest and highest value of a range, both included; None leaves that end open.
 Bounds = tuple[int | None, int | None]
 UNBOUNDED: Bounds = (None, None)
-NOWHERE: Bounds = (2**63, None)
 
 # The files of changes below this size are compacted once there are more than this many such changes.
 SMALL_CHANGE_ROWS = 1_000_000
 MAX_SMALL_CHANGES = 30
-# From this many rows on, not shuffling them for a key lookup is worth a job that measures the keys.
-LARGE_LOOKUP_ROWS = 5_000_000
 
-
-def bounds_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Bounds:
-    """The range of a column, widened at either end. A null could lie anywhere."""
-    low, high, nulls = rows.agg(F.min(column), F.max(column), F.count_if(F.isnull(column))).first()
-    if nulls:
-        return UNBOUNDED
-    return NOWHERE if low is None else (low - before, high + after)
+BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
 class DataFile:
-    """A Parquet file with its row count and the range of the table's clustering column in it."""
+    """A Parquet file with its row count, the range of the table's clustering column in it, and its keys' bucket."""
 
     folder: str
     name: str
     rows: int
     low: int | None
     high: int | None
+    bucket: int = 0
 
     def overlaps(self, bounds: Bounds) -> bool:
         start, end = bounds
         return self.low is None or ((start is None or start <= self.high) and (end is None or self.low <= end))
 
 
-def with_keys_in(stored: DataFrame, keys: DataFrame, files: Sequence[DataFile]) -> DataFrame:
-    """The `stored` rows, from these files, that have one of `keys`. Many rows are not shuffled to meet few keys."""
-    keys = keys.distinct()
-    if sum(file.rows for file in files) >= LARGE_LOOKUP_ROWS:
-        keys = broadcast_if_small(keys)
-    return stored.join(keys, keys.columns, "left_semi")
-
-
 @dataclass(frozen=True)
 class Check:
     """`judge` gets the count of the rows as written and the sum of their `figure`, and may refuse them by raising."""
@@ -78,7 +61,8 @@ class Check:
 class Version:
     """One published state: its files, the folder that this change wrote, and the last stream batch applied.
 
-    `appended` counts the rows that were appended since the last change of another kind.
+    `appended` counts the rows that were appended since the table was last written whole, which also set the number
+    of its `buckets`.
     """
 
     number: int = 0
@@ -86,6 +70,7 @@ class Version:
     folder: str | None = None
     batch: int | None = None
     appended: int = 0
+    buckets: int = 1
 
 
 class StoredTable:
@@ -170,18 +155,17 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
-        on: Sequence[str] = (),
         covering: Bounds = UNBOUNDED,
         batch: int | None = None,
     ) -> None:
         """Replace the files that hold a key of `changes` by `combine(all their rows, changes)`.
 
-        With `on`, only that part of the key is matched, so that `combine` sees the changed groups whole. `covering`
-        promises where matching rows can lie, which spares the other files a lookup. `changes` is read twice.
+        `covering` promises where matching rows can lie, which spares the other files a lookup. `changes` is read
+        more than once.
         """
         if self.has_applied(batch):
             return
-        touched = self._files_holding(changes, list(on or self.key), covering)
+        touched = self._files_holding(changes, covering)
         untouched = [file for file in self.version.files if file not in touched]
         self._commit(self._grouped_by_day(combine(self._read(list(touched)), changes)), untouched, batch)
 
@@ -203,16 +187,29 @@ class StoredTable:
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f.folder}/{f.name}" for f in files))
 
-    def _files_holding(self, changes: DataFrame, on: list[str], covering: Bounds) -> set[DataFile]:
-        candidates = [file for file in self.version.files if file.overlaps(covering)]
+    def _buckets_wanted(self) -> int:
+        """How many buckets the table gets when it is next written whole."""
+        return 1
+
+    def _bucket_of(self, buckets: int) -> Column:
+        """The bucket of a row's key, by the hash with which Spark itself partitions and buckets rows."""
+        return F.pmod(F.hash(*(F.col(name).cast(self.schema[name].dataType) for name in self.key)), buckets)
+
+    def _look_up(self, keys: DataFrame, files: Sequence[DataFile]) -> tuple[Probe, list[DataFile]]:
+        """A probe for these keys, and those of `files` that are in their buckets."""
+        probe = Probe.of(keys.withColumn(BUCKET, self._bucket_of(self.version.buckets)), self.key, BUCKET, cell=1)
+        return probe, [file for file in files if probe.touches(file.bucket, file.bucket)]
+
+    def _files_holding(self, changes: DataFrame, covering: Bounds) -> set[DataFile]:
+        covered = [file for file in self.version.files if file.overlaps(covering)]
+        if not covered:
+            return set()
+        probe, candidates = self._look_up(changes, covered)
         if not candidates:
             return set()
-        located = self._read(candidates).select(*on, "_metadata.file_name")
-        if on != self.key:
-            located = located.distinct()
-        holding = with_keys_in(located, changes.select(*on), candidates).select("file_name").distinct()
-        names = {row.file_name for row in holding.collect()}
-        return {file for file in candidates if file.name in names}
+        located = probe.matches(self._read(candidates).select(*self.key, "_metadata.file_name"))
+        holding = set(located.select(self._bucket_of(self.version.buckets), "file_name").distinct().collect())
+        return {file for file in candidates if (file.bucket, file.name.rpartition("/")[2]) in holding}
 
     def _grouped_by_day(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a busy day over several files and packs quiet days together."""
@@ -220,18 +217,25 @@ class StoredTable:
             return rows
         return rows.withColumn("_day", floor_to(self.cluster_by, DAY)).hint("rebalance", "_day").drop("_day")
 
-    def _write(self, rows: DataFrame, folder: str, check: Check | None = None) -> list[DataFile]:
+    def _write(self, rows: DataFrame, folder: str, buckets: int, check: Check | None = None) -> list[DataFile]:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).to(self.schema)
+        subfolders = [BUCKET] if buckets > 1 else []
+        if subfolders:
+            rows = rows.repartition(buckets, *self.key).withColumn(BUCKET, self._bucket_of(buckets))
         if self.cluster_by:
-            rows = rows.sortWithinPartitions(self.cluster_by)
-        rows.write.parquet(f"{self.path}/{folder}")
+            rows = rows.sortWithinPartitions(*subfolders, self.cluster_by)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=subfolders or None)
+
         clustered = F.col(self.cluster_by) if self.cluster_by else F.lit(None).cast("bigint")
-        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(f"{self.schema.toDDL()}, {BUCKET} int").parquet(f"{self.path}/{folder}")
         figures = (F.count("*"), F.min(clustered), F.max(clustered), total(check.figure if check else F.lit(0)))
-        files = written.groupBy("_metadata.file_name").agg(*figures).collect()
+        files = written.groupBy(BUCKET, "_metadata.file_name").agg(*figures).collect()
         if check:
-            check.judge(sum(file[1] for file in files), sum(file[-1] for file in files))
-        return [DataFile(folder, *file[:-1]) for file in files]
+            check.judge(sum(file[2] for file in files), sum(file[-1] for file in files))
+        return [
+            DataFile(folder, f"{BUCKET}={bucket}/{name}" if subfolders else name, count, low, high, bucket or 0)
+            for bucket, name, count, low, high, _ in files
+        ]
 
     def _commit(
         self,
@@ -244,11 +248,12 @@ class StoredTable:
         if self.has_applied(batch):
             return
         folder = self._new_folder()
-        written = self._write(rows, folder, check)
+        buckets = self.version.buckets if kept else self._buckets_wanted()
+        written = self._write(rows, folder, buckets, check)
         files = (*self._compacted(kept), *written)
-        appended = self.version.appended + sum(file.rows for file in written) if appending else 0
+        appended = (self.version.appended if kept else 0) + (sum(file.rows for file in written) if appending else 0)
         last_batch = self.version.batch if batch is None else batch
-        self._publish(Version(self.version.number + 1, files, folder, last_batch, appended))
+        self._publish(Version(self.version.number + 1, files, folder, last_batch, appended, buckets))
 
     def _compacted(self, files: Sequence[DataFile]) -> Sequence[DataFile]:
         """The same rows, with the files of small changes rewritten together once there are many of them."""
@@ -259,7 +264,8 @@ class StoredTable:
         if len(small) <= MAX_SMALL_CHANGES:
             return files
         rows = self._grouped_by_day(self._read([file for file in files if file.folder in small]))
-        return [*(file for file in files if file.folder not in small), *self._write(rows, self._new_folder())]
+        rewritten = self._write(rows, self._new_folder(), self.version.buckets)
+        return [*(file for file in files if file.folder not in small), *rewritten]
 
     def _new_folder(self) -> str:
         return f"data-{self.version.number + 1}-{uuid4().hex}"

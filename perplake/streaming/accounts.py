@@ -1,75 +1,72 @@
 """Live figures per trader that depend on the order of events, and so must make room for late ones."""
 
+from decimal import Decimal
+from functools import partial
+from itertools import groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.functions.amounts import net, totals
 from perplake.functions.trading import NOTIONAL_INPUTS, notional, volume_tier
-from perplake.operators.joins import salted_lookup
-from perplake.operators.running import running
 from perplake.plans.accounts.portfolio import TRADE_COLUMNS, TRANSFER_COLUMNS, margin_events
 from perplake.plans.competitions.quests import QUEST_MIN_VOLUME, QUEST_START_BLOCK
 from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sources.feeds import CHAIN_BLOCKS, TRADES, TRANSFERS
-from perplake.streaming.job import TableJob
-from perplake.workspace import materialize
+from perplake.streaming.state import Rows, StateJob, fold_by_key, once_each
 
 HOLDING = ["account", "asset"]
+BALANCE_SCHEMA = "balance decimal(38,18), events bigint, last_ts bigint"
+
+
+class Move(NamedTuple):
+    """A trade, which sets a balance to its `amount`, or transfers, which add it. It stands for so many `events`."""
 
+    ts: int
+    trade_id: str | None
+    amount: Decimal
+    events: int
 
-class Portfolio(TableJob):
-    """Keeps every trader's margin per asset.
 
-    A balance is the margin after the last trade plus the transfers since. A late trade can only move that point
-    forward, so `moves` keeps the seconds from the last trade on, and of all earlier events only their number.
+def since_last_trade(rows: Rows) -> list[Move]:
+    """A holding's last trade, which also counts all events before it, and the transfers of each second since.
+
+    A late trade can only move the last one forward, so nothing before it can matter again.
     """
+    moves = [Move(*row) for row in rows]
+    trade = max((move for move in moves if move.trade_id is not None), default=None)
+    transfers = (move for move in moves if move.trade_id is None and (trade is None or move.ts >= trade.ts))
+    seconds = []
+    for ts, own in groupby(sorted(transfers, key=attrgetter("ts")), key=attrgetter("ts")):
+        _, _, amounts, events = zip(*own, strict=True)
+        seconds.append(Move(ts, None, sum(amounts), sum(events)))
+    if trade is None:
+        return seconds
+    settled = sum(move.events for move in moves) - sum(second.events for second in seconds)
+    return [trade._replace(events=settled), *seconds]
+
+
+def _balance(_: Rows, moves: list[Move]) -> list[tuple]:
+    return [(sum(move.amount for move in moves), sum(move.events for move in moves), moves[-1].ts)]
 
-    feeds = (TRADES.only(*TRADE_COLUMNS, "indexed_at"), TRANSFERS.only(*TRANSFER_COLUMNS, "indexed_at"))
+
+class Portfolio(StateJob):
+    """Keeps every trader's margin per asset: the margin after the last trade, plus the transfers since."""
+
+    feeds = (TRADES.only(*TRADE_COLUMNS), TRANSFERS.only(*TRANSFER_COLUMNS))
 
     def balances(self) -> FoldingTable:
-        schema = "account string, asset string, balance decimal(38,18), events bigint, last_ts bigint"
+        schema = f"account string, asset string, {BALANCE_SCHEMA}"
         return self.folding_table("balances", schema, HOLDING, newest_by(HOLDING, ["events"]))
 
-    def moves(self) -> FoldingTable:
-        figures = "trade_id string, margin decimal(38,18), added decimal(38,18), events bigint"
-        schema = f"account string, asset string, ts bigint, {figures}"
-        return self.folding_table("moves", schema, [*HOLDING, "ts"], self._since_last_trade)
-
-    def apply(self, batch: int, trades: DataFrame, transfers: DataFrame) -> None:
-        events = materialize(self.first_sightings(margin_events(trades, transfers), batch, ["kind", "id"]))
-        arrived = events.selectExpr(
-            *HOLDING,
-            "ts",
-            "if(kind = 'trade', id, NULL) AS trade_id",
-            "if(kind = 'trade', amount, NULL) AS margin",
-            "if(kind = 'transfer', amount, NULL) AS added",
-            "1 AS events",
-        )
-        moves = self.moves()
-        moves.add(arrived, batch=batch)
-        changed = moves.read_matching(events.select(*HOLDING))
-        balances = changed.groupBy(*HOLDING).agg(
-            net("coalesce(sum(margin), 0)", "coalesce(sum(added), 0)").alias("balance"),
-            *totals("events"),
-            F.max("ts").alias("last_ts"),
-        )
-        self.balances().add(balances, batch=batch)
-
-    @staticmethod
-    def _since_last_trade(moves: DataFrame) -> DataFrame:
-        """One row per holding and second, with the seconds before the last trade reduced to their event count."""
-        last_trades = moves.where("trade_id IS NOT NULL").groupBy(*HOLDING).agg(F.max("ts").alias("traded_ts"))
-        return (
-            salted_lookup(moves, last_trades, HOLDING, spread_by=["ts", "trade_id", "added"])
-            .withColumns({"counts": F.expr("coalesce(ts >= traded_ts, true)"), "ts": F.greatest("ts", "traded_ts")})
-            .groupBy(*HOLDING, "ts")
-            .agg(
-                F.expr("max(trade_id) FILTER (WHERE counts) AS trade_id"),
-                F.expr("max_by(margin, trade_id) FILTER (WHERE counts) AS margin"),
-                F.expr("sum(added) FILTER (WHERE counts) AS added"),
-                *totals("events"),
-            )
-        )
+    def changes(self, trades: DataFrame, transfers: DataFrame) -> DataFrame:
+        events = once_each(margin_events(trades, transfers), ["kind", "id"])
+        moves = events.selectExpr(*HOLDING, "ts", "if(kind = 'trade', id, NULL) AS trade_id", "amount", "1L AS events")
+        return fold_by_key(moves, HOLDING, since_last_trade, _balance, BALANCE_SCHEMA)
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        self.balances().add(changes, batch=batch)
 
     def result(self) -> DataFrame:
         return self.balances().read()
@@ -81,14 +78,38 @@ def quest_start_ts(spark: SparkSession, data_dir: str, start_block: int = QUEST_
     return earlier.agg(F.max_by("ts", "block")).first()[0]
 
 
-class QuestProgress(TableJob):
-    """Keeps each account's volume after `start_ts`, its tier, and the second in which it reached `min_volume`.
+class Trading(NamedTuple):
+    """An account's trades of one second. `credit` is their volume as a decimal, whose sum is the same in any order."""
+
+    ts: int
+    trades: int
+    volume: float
+    credit: Decimal
+
 
-    A late trade can only bring that second forward, so `seconds` keeps an account's trading second by second up to
-    there, and everything later as one row.
+def up_to_goal(goal: int, rows: Rows) -> list[Trading]:
+    """An account's trading second by second until it reaches `goal`. That second also takes all that follows it.
+
+    A late trade can only bring that second forward, so the order of what follows cannot matter again.
     """
+    seconds, reached = [], 0
+    for ts, trades, volume, credit in sorted(rows, key=itemgetter(0)):
+        is_new = not seconds or (reached < goal and ts > seconds[-1].ts)
+        last = Trading(ts, 0, 0.0, Decimal(0)) if is_new else seconds.pop()
+        seconds.append(Trading(last.ts, last.trades + trades, last.volume + volume, last.credit + credit))
+        reached += credit
+    return seconds
+
+
+def _progress(goal: int, _: Rows, seconds: list[Trading]) -> list[tuple]:
+    times, trades, volumes, credits = zip(*seconds, strict=True)
+    return [(sum(trades), sum(volumes), times[-1] if sum(credits) >= goal else None)]
 
-    feeds = (TRADES.only("account", "ts", "indexed_at", **NOTIONAL_INPUTS),)
+
+class QuestProgress(StateJob):
+    """Keeps each account's volume after `start_ts`, its tier, and the second in which it reached `min_volume`."""
+
+    feeds = (TRADES.only("account", "ts", **NOTIONAL_INPUTS),)
 
     def __init__(
         self, spark: SparkSession, folder: str, start_ts: int | None = None, min_volume: int = QUEST_MIN_VOLUME
@@ -101,37 +122,19 @@ class QuestProgress(TableJob):
         schema = "account string, trades bigint, volume double, tier string, eligible_ts bigint"
         return self.folding_table("progress", schema, ["account"], newest_by(["account"], ["trades"]))
 
-    def seconds(self) -> FoldingTable:
-        schema = "account string, ts bigint, trades bigint, volume double, credit decimal(38,12), qualifies boolean"
-        return self.folding_table("seconds", schema, ["account", "ts"], self._fold_after_goal)
-
-    def apply(self, batch: int, trades: DataFrame) -> None:
+    def changes(self, trades: DataFrame) -> DataFrame:
         if self.start_ts is not None:
             trades = trades.where(F.col("ts") > self.start_ts)
-        # Credit towards the goal is a decimal, whose sum does not depend on the order of arrival as a double's does.
-        credit = F.least(F.coalesce(notional(), F.lit(0.0)), F.lit(self.min_volume)).cast("decimal(38,12)")
-        fresh = materialize(self.first_sightings(trades.where("account IS NOT NULL"), batch))
-        seconds = self.seconds()
-        figures = {"trades": F.lit(1), "volume": notional(), "credit": credit, "qualifies": F.lit(False)}
-        seconds.add(fresh.withColumns(figures), batch=batch)
-        accounts = (
-            seconds.read_matching(fresh.select("account"))
-            .groupBy("account")
-            .agg(*totals("trades", "volume"), F.expr("min(ts) FILTER (WHERE qualifies) AS eligible_ts"))
-        )
-        self.progress().add(accounts.withColumn("tier", volume_tier("volume")), batch=batch)
-
-    def _fold_after_goal(self, trading: DataFrame) -> DataFrame:
-        """One row per account and second, with the seconds after the goal summed up. A row never ceases to qualify."""
-        figures = [*totals("trades", "volume", "credit"), F.bool_or("qualifies").alias("qualifies")]
-        seconds = trading.groupBy("account", "ts").agg(*figures)
-        was_short = F.col("reached") - F.col("credit") < self.min_volume
-        return (
-            running(seconds, ["account"], sums={"reached": "credit"})
-            .withColumn("qualifies", F.col("qualifies") | (F.col("reached") >= self.min_volume))
-            .groupBy("account", F.when(was_short, F.col("ts")).alias("kept_ts"))
-            .agg(F.max("ts").alias("ts"), *figures)
+        volume = F.coalesce(notional(), F.lit(0.0))
+        credit = F.least(volume, F.lit(self.min_volume)).cast("decimal(38,12)")
+        trading = once_each(trades.where("account IS NOT NULL")).select(
+            "account", "ts", F.expr("1L AS trades"), volume.alias("volume"), credit.alias("credit")
         )
+        keep, report = (partial(step, self.min_volume) for step in (up_to_goal, _progress))
+        return fold_by_key(trading, ["account"], keep, report, "trades bigint, volume double, eligible_ts bigint")
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        self.progress().add(changes.withColumn("tier", volume_tier("volume")), batch=batch)
 
     def result(self) -> DataFrame:
         return self.progress().read()

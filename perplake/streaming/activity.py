@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from perplake.functions.amounts import total, totals
 from perplake.functions.periods import DAY, HOUR, floor_to
 from perplake.functions.trading import NOTIONAL_INPUTS, notional
-from perplake.operators.distinct import active_days
 from perplake.operators.joins import stack
 from perplake.operators.sessions import activity_spans, with_session_start
 from perplake.sinks.folding_table import FoldingTable, summed_by
-from perplake.sinks.stored_table import StoredTable, bounds_of
+from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import TRADES
-from perplake.streaming.job import TableJob, cached
+from perplake.streaming.job import TableJob
+from perplake.streaming.state import StateJob, once_each
 
 TURNOVER = ("trades", "volume", "fees_paid")
 TURNOVER_SCHEMA = "trades bigint, volume double, fees_paid decimal(38,18)"
@@ -22,43 +22,58 @@ def _turnover() -> list[Column]:
     return [F.count("*").alias("trades"), total(notional()).alias("volume"), *totals("fees_paid")]
 
 
-def _earliest_day(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("account").agg(F.min("ts").alias("ts"))
-
-
-class DailyStats(TableJob):
+class DailyStats(StateJob):
     """Keeps daily trades, volume and fees, and exact unique and cumulative traders.
 
-    A trader counts on each day in `trader_days`, and as new on their day in `first_days`. A late trade can move
-    that day back, in which case the trader is taken off the old one.
+    One streaming aggregate holds each day's turnover, each trader's days, and the batches in which a trader was seen
+    on a day. What it emits for a batch thus tells which visits are new, and whether one of them moves a trader's first
+    day back, in which case the trader is taken off the old one.
     """
 
-    feeds = (TRADES.only("account", "ts", "fees_paid", "indexed_at", **NOTIONAL_INPUTS),)
+    feeds = (TRADES.only("account", "ts", "fees_paid", **NOTIONAL_INPUTS),)
 
     def days(self) -> StoredTable:
         traders = "unique_traders bigint, new_traders bigint, cumulative_trades bigint, cumulative_traders bigint"
         return self.table("days", f"ts bigint, {TURNOVER_SCHEMA}, {traders}", ["ts"])
 
-    def apply(self, batch: int, arrivals: DataFrame) -> None:
-        trader_days = self.table("trader_days", "account string, ts bigint", ["account", "ts"], "ts")
-        first_days = self.folding_table("first_days", "account string, ts bigint", ["account"], _earliest_day)
-        days = self.days()
+    def changes(self, arrivals: DataFrame) -> DataFrame:
+        # In a stream the current time is that of the batch, which the checkpoint keeps for a replay.
+        trades = once_each(arrivals).withColumns({"day": floor_to("ts", DAY), "seen_at": F.current_timestamp()})
+        return trades.groupingSets([["day"], ["account"], ["day", "account"]], "day", "account").agg(
+            (F.grouping("account") == 1).alias("is_whole_day"),
+            *_turnover(),
+            F.collect_set(floor_to("ts", DAY)).alias("days"),
+            (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
+        )
 
-        trades = self.first_sightings(arrivals, batch)
-        visits = trader_days.append_new(active_days(trades), batch=batch)
-        known = first_days.read_matching(visits.select("account")).withColumnRenamed("ts", "known_ts")
-        debuts = _earliest_day(visits).join(known, "account", "left").where("known_ts IS NULL OR ts < known_ts")
-        changes = [
-            trades.groupBy(floor_to("ts", DAY).alias("ts")).agg(*_turnover()),
-            visits.selectExpr("ts", "1 AS unique_traders"),
-            debuts.selectExpr("stack(2, ts, 1, known_ts, -1) AS (ts, new_traders)").where("ts IS NOT NULL"),
-        ]
+    def store(self, changes: DataFrame, batch: int) -> None:
+        days = self.days()
+        turnover = changes.where("is_whole_day").select(F.col("day").alias("ts"), *TURNOVER)
+        # A day's turnover comes whole, and the newer of two has more trades. Its traders come as differences.
+        updated = (
+            stack([days.read(), turnover, self._trader_changes(changes)])
+            .groupBy("ts")
+            .agg(*(F.max_by(name, "trades").alias(name) for name in TURNOVER), *totals("unique_traders", "new_traders"))
+        )
         so_far = Window.orderBy("ts")
-        updated = stack([days.read(), *changes]).groupBy("ts").agg(*totals(*TURNOVER, "unique_traders", "new_traders"))
         cumulative = {"cumulative_trades": F.sum("trades"), "cumulative_traders": F.sum("new_traders")}
-        # `debuts` compares with `first_days` as it was before this batch, so that table must change last.
         days.replace(updated.withColumns({name: sums.over(so_far) for name, sums in cumulative.items()}), batch=batch)
-        first_days.add(debuts, batch=batch)
+
+    @staticmethod
+    def _trader_changes(changes: DataFrame) -> DataFrame:
+        """What the batch's new visits add to the `unique_traders` and `new_traders` of each day `ts`."""
+        traders = (
+            changes.where("account IS NOT NULL AND (is_new OR day IS NULL)")
+            .groupBy("account")
+            .agg(F.collect_list("day").alias("new_days"), F.expr("first(days) FILTER (WHERE day IS NULL) AS days"))
+        )
+        visits = "transform(new_days, day -> (day AS ts, 1 AS unique_traders, 0 AS new_traders))"
+        first_day, former_first_day = "array_min(days)", "array_min(array_except(days, new_days))"
+        debuts = ", ".join(
+            f"({day} AS ts, 0 AS unique_traders, {sign} AS new_traders)"
+            for day, sign in ((first_day, 1), (former_first_day, -1))
+        )
+        return traders.selectExpr(f"inline({visits} || array({debuts}))").where("ts IS NOT NULL")
 
     def result(self) -> DataFrame:
         return self.days().read().drop("new_traders")
@@ -90,21 +105,19 @@ class TradingSessions(TableJob):
     feeds = (TRADES.only("account", "asset", "ts", "fees_paid", "indexed_at"),)
     gap_seconds = HOUR // 2
 
-    def sessions(self) -> StoredTable:
+    def sessions(self) -> FoldingTable:
         figures = "trades bigint, assets array<string>, fees_paid decimal(38,18)"
         schema = f"account string, start_ts bigint, end_ts bigint, {figures}"
-        return self.table("sessions", schema, ["account", "start_ts"], "end_ts")
+        return self.folding_table("sessions", schema, ["account"], self._join_up)
 
     def apply(self, batch: int, arrivals: DataFrame) -> None:
         figures = (F.count("*").alias("trades"), F.collect_set("asset").alias("assets"), *totals("fees_paid"))
-        with cached(self.first_sightings(arrivals.where("account IS NOT NULL"), batch)) as trades:
-            spans = activity_spans(trades, ["account"], self.gap_seconds, *figures).drop("slot")
-            earliest_end, _ = bounds_of(trades, "ts", before=self.gap_seconds)
-            self.sessions().merge(spans, self._join_up, on=["account"], covering=(earliest_end, None), batch=batch)
+        trades = self.first_sightings(arrivals.where("account IS NOT NULL"), batch)
+        self.sessions().add(activity_spans(trades, ["account"], self.gap_seconds, *figures), batch=batch)
 
-    def _join_up(self, sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    def _join_up(self, spans: DataFrame) -> DataFrame:
         return (
-            with_session_start(sessions.unionByName(spans), ["account"], self.gap_seconds)
+            with_session_start(spans, ["account"], self.gap_seconds)
             .groupBy("account", F.col("session_start").alias("start_ts"))
             .agg(
                 F.max("end_ts").alias("end_ts"),

@@ -36,6 +36,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
         self._tables: dict[str, StoredTable] = {}
 
     @abstractmethod
@@ -48,12 +49,17 @@ class StreamJob(ABC):
 
     def start(self, *raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as `every="1 minute"`, or else work through what has arrived and stop."""
-        writer = self.writer(*raw).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(*raw).option("checkpointLocation", self.checkpoint)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def follow(self, data_dir: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """`start` on the files that arrive for the job's feeds in `data_dir`."""
-        return self.start(*(feed.stream(self.spark, data_dir, max_files_per_batch) for feed in self.feeds), every=every)
+        session = self.stream_session()
+        return self.start(*(feed.stream(session, data_dir, max_files_per_batch) for feed in self.feeds), every=every)
+
+    def stream_session(self) -> SparkSession:
+        """The session in which `follow` runs the query."""
+        return self.spark
 
     def table(self, name: str, schema: str, key: Sequence[str], cluster_by: str | None = None) -> StoredTable:
         """One of the job's tables, as it stands now."""
@@ -72,8 +78,8 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job whose figures a row must still correct however late, and in whatever order, it arrives.
 
-    Spark's stateful operators would have to either drop such rows behind a watermark or hold all of history on the
-    executors. So the state is kept in stored tables, to which a batch writes rows in proportion to its own.
+    The state is kept in stored tables, to which a batch writes rows in proportion to its own. That suits figures that
+    only add up, and rows that are found by their time. For state that is looked up by key, see `StateJob`.
     """
 
     @abstractmethod

@@ -1,18 +1,18 @@
 """Live figures per market."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import negated, signed_totals, totals
-from perplake.functions.decoding import typed_schema
 from perplake.operators.joins import stack
-from perplake.operators.versions import newest
 from perplake.plans.markets.pnl import FLOWS, market_flows, traders_pnl
-from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.chain import market_states
 from perplake.sources.feeds import CHAIN_BLOCKS, POSITION_VERSIONS, TRADES, TRANSFERS
 from perplake.streaming.job import TableJob
+from perplake.streaming.state import Rows, StateJob, fold_by_key
 
 
 class MarketPnl(TableJob):
@@ -48,7 +48,15 @@ class MarketPnl(TableJob):
         return self.markets().read()
 
 
-class OpenInterest(TableJob):
+def _highest_block(versions: Rows) -> Rows:
+    return [max(versions, key=itemgetter(0))]
+
+
+def _former_and_current(before: Rows, after: Rows) -> Rows:
+    return [*((False, *version) for version in before), *((True, *version) for version in after)]
+
+
+class OpenInterest(StateJob):
     """Keeps each market's open positions, their size by side and their margin.
 
     A batch takes back what its positions counted for so far and adds what they count for now.
@@ -61,25 +69,21 @@ class OpenInterest(TableJob):
         amounts = ", ".join(f"{name} decimal(38,18)" for name in self.amounts)
         return self.table("markets", f"asset string, open_positions bigint, {amounts}", ["asset"])
 
-    def positions(self) -> FoldingTable:
-        schema = typed_schema(self.feeds[0].columns)
-        return self.folding_table("positions", schema, ["id"], newest_by(["id"], ["block"]))
+    def changes(self, versions: DataFrame) -> DataFrame:
+        schema = f"is_current boolean, {versions.drop('id').schema.toDDL()}"
+        return fold_by_key(versions, ["id"], _highest_block, _former_and_current, schema)
 
-    def apply(self, batch: int, versions: DataFrame) -> None:
-        positions, markets = self.positions(), self.markets()
-        before = positions.read_matching(versions.select("id"))
-        after = newest(before.unionByName(versions), ["id"], ["block"])
-        taken_back = self._by_market(before).withColumns(
+    def store(self, changes: DataFrame, batch: int) -> None:
+        markets = self.markets()
+        taken_back = self._by_market(changes.where("NOT is_current")).withColumns(
             {"open_positions": -F.col("open_positions"), **{name: negated(name) for name in self.amounts}}
         )
         updated = (
-            stack([markets.read(), taken_back, self._by_market(after)])
+            stack([markets.read(), taken_back, self._by_market(changes.where("is_current"))])
             .groupBy("asset")
             .agg(*totals("open_positions", *self.amounts))
         )
-        # The totals are worked out against `positions` as it was before this batch, so that table must change last.
         markets.replace(updated.where("open_positions > 0"), batch=batch)
-        positions.add(versions, batch=batch)
 
     @staticmethod
     def _by_market(positions: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 from decimal import Decimal
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,12 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import DAY
-from perplake.sinks import reports, stored_table
+from perplake.operators import probing
+from perplake.sinks import folding_table, reports, stored_table
 from perplake.sinks.files import OwnFolder
 from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sinks.reports import publish_json_array, write_csv, write_json_records
 from perplake.sinks.stored_table import StoredTable
 from tests.builders import frame, read_csv_report, read_json_report, rows_of
+from tests.measuring import measured
 
 SCHEMA = "id string, ts bigint, value int"
 
@@ -48,9 +51,9 @@ def test_a_failed_write_keeps_the_old_rows(open_table, rows):
     assert rows_of(open_table().read()) == [("a", 1, 1)]
 
 
-@pytest.mark.parametrize("large_from", [0, stored_table.LARGE_LOOKUP_ROWS])
-def test_an_upsert_rewrites_only_files_with_its_keys_and_may_move_a_row(open_table, rows, monkeypatch, large_from):
-    monkeypatch.setattr(stored_table, "LARGE_LOOKUP_ROWS", large_from)
+@pytest.mark.parametrize("max_bytes", [0, probing.MAX_BROADCAST_BYTES])
+def test_an_upsert_rewrites_only_files_with_its_keys_and_may_move_a_row(open_table, rows, monkeypatch, max_bytes):
+    monkeypatch.setattr(probing, "MAX_BROADCAST_BYTES", max_bytes)
     table = open_table()
     table.append(rows(("old", 0, 0)))
     cold_files = set(table.read().inputFiles())
@@ -171,3 +174,42 @@ def test_a_folding_table_appends_changes_until_they_outnumber_its_rows(spark, tm
     table.add(rows(("b", 4, 5)))
     table.upsert(rows(("b", 7, 0)))
     assert rows_of(table.read()) == [("a", 3, 2), ("b", 7, 0), ("c", 2, 0)]
+
+
+def test_a_one_row_upsert_after_a_stream_batch_reads_and_rewrites_one_bucket(spark, tmp_path, rows):
+    table = FoldingTable(spark, str(tmp_path), SCHEMA, ["id"], newest_by(["id"], ["value"]), "ts")
+    for value, step in enumerate((1, 10)):
+        table.add(spark.range(0, 32_000, step).selectExpr("string(id) AS id", "id AS ts", f"{value} AS value"))
+    before, bucket_rows = set(table.version.files), 35_200 / table.version.buckets
+    with measured(spark) as work:
+        table.upsert(rows(("70", 5, -1)))
+    assert len({file.bucket for file in before ^ set(table.version.files)}) == 1
+    assert work.rows_written < 1.2 * bucket_rows
+    # The bucket is read to find the key, to rewrite it, and to list what was written.
+    assert work.rows_read < 3 * 1.2 * bucket_rows
+    asked = rows(("70", 0, 0), ("71", 0, 0), ("80", 0, 0), ("absent", 0, 0))
+    assert rows_of(table.read_matching(asked)) == [("70", 5, -1), ("71", 71, 0), ("80", 80, 1)]
+    assert table.row_count == 32_000
+
+
+def test_a_bucketed_table_equals_a_dictionary_while_it_is_compacted_and_outgrows_its_buckets(
+    spark, tmp_path, rows, monkeypatch
+):
+    monkeypatch.setattr(folding_table, "BUCKET_ROWS", 4)
+    monkeypatch.setattr(stored_table, "MAX_SMALL_CHANGES", 2)
+    table = FoldingTable(spark, str(tmp_path), SCHEMA, ["id"], newest_by(["id"], ["value"]), "ts")
+    dice, expected, first_buckets = Random(2), {}, table._buckets_wanted()
+    for forced, share in ((False, 4), (False, 1), (True, 0.2), (False, 1), (True, 0.2), (False, 6), (True, 1)):
+        keys = dice.sample(range(10 * first_buckets), int(share * first_buckets))
+        changes = [(str(key), dice.randrange(10**6), dice.randrange(10**9)) for key in keys]
+        (table.upsert if forced else table.add)(rows(*changes))
+        expected |= {row[0]: row for row in changes if forced or row[2] > expected.get(row[0], (0, 0, -1))[2]}
+        assert rows_of(table.reopened().read()) == sorted(expected.values())
+    assert table.version.buckets > first_buckets
+
+
+def test_the_high_water_mark_falls_to_the_next_key_when_the_highest_row_gives_way(spark, tmp_path, rows):
+    table = FoldingTable(spark, str(tmp_path), SCHEMA, ["id"], newest_by(["id"], ["value"]), "ts")
+    table.add(rows(("a", 9, 0), ("b", 7, 0), ("c", 1, 0)))
+    table.add(rows(("a", 3, 1)))
+    assert table.high_water_mark == 7
