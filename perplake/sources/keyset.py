@@ -1,8 +1,18 @@
-"""Reading a remote collection that is served in pages, in parallel ranges of its key."""
+"""Reading a remote collection that is served in pages, in parallel ranges of its key.
 
+Nothing need be known about the ids. The collection is read in *waves*: in each, a task pages through one range until
+it is finished or has used its budget of rows, and what is left of the unfinished ranges is divided for the next. To
+divide a range, single rows are asked for, which show at which character its ids part ways.
+"""
+
+import logging
 import sys
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -13,8 +23,18 @@ from pyspark.sql.types import StructType
 
 from perplake.functions.decoding import raw_schema
 from perplake.sources.feeds import Feed
+from perplake.workspace import run_folder
+
+logger = logging.getLogger(__name__)
 
 PAGE_SIZE = 1_000
+RANGES_PER_TASK = 2
+# Where ids go on in more ways than this, as Chinese text does, ever more of those are stepped over at once.
+SINGLE_STEPS = 64
+SURROGATES = range(0xD800, 0xE000)
+# The column of the one row with which a task accounts for its range. `resume_after` is null once that is finished.
+OUTCOME = "_outcome"
+OUTCOME_TYPE = "struct<place: int, rows: bigint, resume_after: string>"
 
 # This code runs on executors. It travels with the task, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +56,11 @@ class PageRequest:
     from_cursor: int | None = None
     through_cursor: int | None = None
 
+    def cut_at(self, boundaries: Sequence[str]) -> list["PageRequest"]:
+        """Requests for the parts of this one's range, given rising ids within it."""
+        edges = [self.from_id, *boundaries, self.before_id]
+        return [replace(self, from_id=start, before_id=stop) for start, stop in pairwise(edges)]
+
 
 Page = pa.Table | Sequence[Mapping[str, Any]]
 PageFetcher = Callable[[PageRequest], Page]
@@ -46,17 +71,115 @@ def hash_boundaries(ranges: int) -> list[str]:
     return [f"0x{step * 16**8 // ranges:08x}" for step in range(1, ranges)]
 
 
-def _read_range(fetch: PageFetcher, request: PageRequest, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _first_id(fetch: PageFetcher, request: PageRequest) -> str | None:
+    if not len(page := fetch(replace(request, limit=1))):
+        return None
+    return page["id"][0].as_py() if isinstance(page, pa.Table) else page[0]["id"]
+
+
+def _first_id_past(fetch: PageFetcher, request: PageRequest, prefix: str, step: int = 1) -> str | None:
+    """The range's first id after all that start with `prefix`, or with one of the `step` - 1 prefixes that follow."""
+    prefix = prefix.rstrip(chr(sys.maxunicode))
+    if not prefix:
+        return None
+    following = min(ord(prefix[-1]) + step, sys.maxunicode)
+    start = prefix[:-1] + chr(SURROGATES.stop if following in SURROGATES else following)
+    if request.before_id is not None and start >= request.before_id:
+        return None
+    found = _first_id(fetch, replace(request, from_id=start))
+    if found is not None and found < start:
+        raise RuntimeError(f"the source did not advance to id {start!r}")
+    return found
+
+
+def _branch_points(fetch: PageFetcher, request: PageRequest) -> list[str]:
+    """The ids at which the character changes that follows all that the range's ids have in common."""
+    if (first := _first_id(fetch, request)) is None:
+        return []
+    lengths = range(len(first) + 1)
+    length = bisect_left(lengths, True, key=lambda own: _first_id_past(fetch, request, first[:own]) is not None)
+    if length not in lengths:
+        # All other ids start with the first, so that is set apart.
+        second = _first_id(fetch, replace(request, after_id=first))
+        return [] if second is None else [second]
+    points, last = [], first
+    while last := _first_id_past(fetch, request, last[:length], step=2 ** (len(points) // SINGLE_STEPS)):
+        points.append(last)
+    return points
+
+
+def find_boundaries(fetch: PageFetcher, request: PageRequest, parts: int) -> list[str]:
+    """Ids that cut the request's range into `parts`, none of them empty, or into fewer if it has fewer rows.
+
+    The tree of the ids' prefixes is opened level by level until it has enough branches, which are then dealt evenly.
+    """
+    points, unopened = [], deque([request])
+    while unopened and len(points) + 1 < parts:
+        widest = unopened.popleft()
+        if found := _branch_points(fetch, widest):
+            points += found
+            unopened += widest.cut_at(found)
+    points.sort()
+    branches, parts = len(points) + 1, min(parts, len(points) + 1)
+    return [points[part * branches // parts - 1] for part in range(1, parts)]
+
+
+def _pages(fetch: PageFetcher, request: PageRequest, schema: pa.Schema) -> Iterator[pa.Table]:
     # Only an empty page ends a range: a server may cut a page short, and paging by time would stall on a busy second.
     while len(page := fetch(request)):
         rows = page if isinstance(page, pa.Table) else pa.Table.from_pylist(list(page), schema)
         last_id = rows["id"][-1].as_py()
         if request.after_id is not None and last_id <= request.after_id:
             raise RuntimeError(f"the source did not advance past id {request.after_id!r}")
-        yield from rows.select(schema.names).cast(schema).to_batches()
+        yield rows.select(schema.names).cast(schema)
         request = replace(request, after_id=last_id)
 
 
+def _in_a_task_each(
+    spark: SparkSession, count: int, work: Callable[[int], Iterator[pa.Table]], schema: StructType | str
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in batch.column(0).to_pylist():
+                for table in work(place):
+                    yield from table.to_batches()
+
+    return spark.range(0, count, numPartitions=count).mapInArrow(run, schema)
+
+
+def _wave(
+    spark: SparkSession, fetch: PageFetcher, ranges: Sequence[PageRequest], budget: int, schema: StructType
+) -> DataFrame:
+    """At most `budget` rows from the start of each range, and its outcome."""
+    whole = to_arrow_schema(schema)
+    outcome, row_schema = whole.field(OUTCOME), whole.remove(whole.get_field_index(OUTCOME))
+
+    def read(place: int) -> Iterator[pa.Table]:
+        rows, resume_after = 0, None
+        for page in _pages(fetch, ranges[place], row_schema):
+            yield page.append_column(outcome, pa.nulls(len(page), outcome.type))
+            rows += len(page)
+            if rows + ranges[place].limit > budget:
+                resume_after = page["id"][-1].as_py()
+                break
+        yield pa.Table.from_pylist([{OUTCOME: (place, rows, resume_after)}], whole)
+
+    return _in_a_task_each(spark, len(ranges), read, schema)
+
+
+def _divided(spark: SparkSession, fetch: PageFetcher, ranges: list[PageRequest], wanted: int) -> list[PageRequest]:
+    """The same ids in about the `wanted` number of ranges, unless there are that many already."""
+    if not 0 < len(ranges) < wanted:
+        return ranges
+
+    def divide(place: int) -> Iterator[pa.Table]:
+        found = find_boundaries(fetch, ranges[place], ceil(wanted / len(ranges)))
+        yield pa.table({"place": [place], "boundaries": pa.array([found], pa.list_(pa.string()))})
+
+    cuts = _in_a_task_each(spark, len(ranges), divide, "place bigint, boundaries array<string>").collect()
+    return [part for place, boundaries in cuts for part in ranges[place].cut_at(boundaries)]
+
+
 def keyset_scan(
     spark: SparkSession,
     feed: Feed,
@@ -68,26 +191,33 @@ def keyset_scan(
     through_cursor: int | None = None,
     boundaries: Sequence[str] | None = None,
     page_size: int = PAGE_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The feed's raw rows whose `cursor` is within the bounds, with `id` and the given `fields`, or all of them.
 
-    `boundaries` cut the ids into ranges, each paged through by its own task and fetched again if that task is lost.
-    The outer ranges are open, so the choice affects only speed. `fetch` runs on executors and must be picklable.
+    They are fetched at once into the shared folder, so reading the result again asks the source nothing, and a lost
+    task fetches only its own pages again. `fetch` runs on executors and must be picklable.
+
+    The work is shared among `tasks`, by default one per core. A task's budget is twice its share of the rows fetched
+    so far, or one page if that is more, so none ever reads over twice its share of the collection. Known `boundaries`
+    only save the first waves.
     """
-    if page_size < 1:
-        raise ValueError("page_size must be positive")
+    tasks = spark.sparkContext.defaultParallelism if tasks is None else tasks
+    if page_size < 1 or tasks < 1:
+        raise ValueError("page_size and tasks must be positive")
     columns = {name: feed.columns[name] for name in ("id", *(fields or feed.columns))}
-    schema = StructType.fromDDL(raw_schema(columns))
-    arrow_schema = to_arrow_schema(schema)
-    cuts = hash_boundaries(spark.sparkContext.defaultParallelism) if boundaries is None else sorted(set(boundaries))
-    edges = [None, *cuts, None]
+    schema = StructType.fromDDL(f"{raw_schema(columns)}, {OUTCOME} {OUTCOME_TYPE}")
     limits = {"cursor": cursor, "from_cursor": from_cursor, "through_cursor": through_cursor}
-    request = PageRequest(tuple(columns), page_size, **limits)
-
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in batch.column(0).to_pylist():
-                bounded = replace(request, from_id=edges[index], before_id=edges[index + 1])
-                yield from _read_range(fetch, bounded, arrow_schema)
-
-    return spark.range(0, len(cuts) + 1, numPartitions=len(cuts) + 1).mapInArrow(read_ranges, schema)
+    ranges = PageRequest(tuple(columns), page_size, **limits).cut_at(sorted(set(boundaries or ())))
+
+    folder, waves, fetched = run_folder(spark, f"{feed.name}-scan"), [], 0
+    while ranges:
+        waves.append(f"{folder}/wave-{len(waves) + 1}")
+        _wave(spark, fetch, ranges, max(2 * fetched // tasks, page_size), schema).write.parquet(waves[-1])
+        written = spark.read.schema(schema).parquet(waves[-1])
+        outcomes = written.where(f"{OUTCOME}.place IS NOT NULL").select(f"{OUTCOME}.*").collect()
+        fetched += sum(outcome.rows for outcome in outcomes)
+        left = [replace(ranges[place], after_id=last) for place, _, last in outcomes if last is not None]
+        logger.info("%s: %d rows after wave %d, with %d ranges unfinished", feed.name, fetched, len(waves), len(left))
+        ranges = _divided(spark, fetch, left, RANGES_PER_TASK * tasks)
+    return spark.read.schema(schema).parquet(*waves).where(f"{OUTCOME}.place IS NULL").drop(OUTCOME)

@@ -1,7 +1,12 @@
 import json
+from bisect import bisect_left, bisect_right
 from decimal import Decimal
+from hashlib import sha1
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from perplake.functions.decoding import AMOUNT, BOOLEAN, HEX, INTEGER_TEXT
@@ -9,7 +14,7 @@ from perplake.plans.quality.pages import page_audit
 from perplake.sources.call_results import Item, ListOf, type_contract_results, type_results
 from perplake.sources.chain import latest_market_states, market_entries, market_states
 from perplake.sources.feeds import CHAIN_BLOCKS, TRADES
-from perplake.sources.keyset import hash_boundaries, keyset_scan
+from perplake.sources.keyset import PageFetcher, PageRequest, find_boundaries, hash_boundaries, keyset_scan
 from perplake.sources.lists import QUEST_LIST, read_list
 from perplake.sources.pages import ACCOUNT_TRANSFERS, read_page_files, read_records_reporting_broken
 from tests.builders import amount, encoded, frame, hex_of, page, rows_of
@@ -158,3 +163,42 @@ def test_keyset_scan_reads_every_row_once(spark, boundaries, page_size, short_pa
 def test_keyset_scan_fails_on_a_source_that_never_advances(spark):
     with pytest.raises(PythonException, match="did not advance"):
         keyset_scan(spark, TRADES, lambda request: [{"id": "stuck"}], boundaries=[]).collect()
+
+
+def serving(ids: list[str]) -> PageFetcher:
+    """A fetcher over sorted ids that gives, as each row's `ts`, the number of the task that asked for it."""
+
+    def fetch(request):
+        start = bisect_left(ids, request.from_id or "")
+        if request.after_id is not None:
+            start = max(start, bisect_right(ids, request.after_id))
+        stop = len(ids) if request.before_id is None else bisect_left(ids, request.before_id)
+        task = TaskContext.get() and TaskContext.get().taskAttemptId()
+        return [{"id": id, "ts": task} for id in ids[start : min(stop, start + request.limit)]]
+
+    return fetch
+
+
+ID_SHAPES = {
+    "decimal": str,
+    "one prefix": lambda number: f"0x{'ab' * 20}-{number:09d}",
+    "mostly one prefix": lambda number: "0x7f3" * (number % 10 > 0) + sha1(b"%d" % number).hexdigest(),
+    "chinese": lambda number: f"{chr(0x4E00 + number % 9_973)}{number}",
+}
+
+
+@pytest.mark.parametrize("shape", ID_SHAPES)
+def test_without_boundaries_no_task_reads_over_twice_its_share(spark, shape, caplog):
+    ids = sorted(map(ID_SHAPES[shape], range(20_000)))
+    rows = keyset_scan(spark, TRADES, serving(ids), ["ts"], page_size=100, tasks=8)
+    assert rows_of(rows, "id") == list(zip(ids))
+    assert max(count for _, count in rows.groupBy("ts").count().collect()) <= 2 * len(ids) / 8
+    assert caplog.text.count("after wave") <= 7
+
+
+@given(st.sets(st.text("\0ab\ud7ff\ue000\U0010ffff", max_size=4)), st.integers(1, 12))
+def test_boundaries_give_as_many_parts_as_wanted_and_none_is_empty(ids, parts):
+    fetch, whole = serving(sorted(ids)), PageRequest(("id",), 10_000)
+    pages = [fetch(part) for part in whole.cut_at(find_boundaries(fetch, whole, parts))]
+    assert [row["id"] for page in pages for row in page] == sorted(ids)
+    assert sum(map(bool, pages)) == min(parts, len(ids))
