@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from perplake.functions.decoding import ENCODINGS, STRING, Encoding, nested, quoted_path, typed_schema, verbatim
 from perplake.operators.versions import newest
 from perplake.sinks.folding_table import FoldingTable
-from perplake.sinks.stored_table import StoredTable
+from perplake.sinks.stored_table import StoredTable, Version
 from perplake.sources.feeds import (
     FEED_PAGES,
     FUNDING_RATES,
@@ -29,6 +29,7 @@ from perplake.sources.pages import RECORD_ORDER, PageEntity, page_elements
 # Stored with every row: how many of its values were bad, the run that first stored it, and the kind that last wrote it.
 AUDIT_COLUMNS = {"bad_values": "int", "first_run": "int", "written_by": "string"}
 PAGE_COLUMNS = dict(zip(RECORD_ORDER, map(verbatim, ("bigint", "int")), strict=True))
+CONFIGURATION_NOTE = "configuration"
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,26 @@ class Entity:
         origin = {"fields": config.get("fields", {}), "paged": "pages" in config}
         return cls(config["table"], feed, tuple(config["columns"]), config.get("cursor"), **origin)
 
+    def to_config(self) -> dict[str, Any]:
+        """The JSON from which `from_config` gives an entity with the same table."""
+        types = {name: self.feed.columns[name] for name in self.feed.identity} | self.encodings
+        return {
+            "table": self.table,
+            "pages" if self.paged else "feed": self.feed.name,
+            "key": list(self.feed.key),
+            "version": self.feed.version,
+            "cursor": self.cursor,
+            "columns": list(self.columns),
+            "fields": {name: path for name, path in self.fields.items() if name in types},
+            "types": {name: own.name for name, own in types.items()},
+        }
+
+    @classmethod
+    def of_version(cls, version: Version) -> "Entity | None":
+        """The entity as it was configured when this version of its table was written, if that is known."""
+        config = version.notes.get(CONFIGURATION_NOTE)
+        return None if config is None else cls.from_config(config)
+
     @property
     def encodings(self) -> dict[str, Encoding]:
         return {name: self.types.get(name, self.feed.columns[name]) for name in self.columns}

@@ -1,15 +1,25 @@
-"""The market debt table: what each market owes its traders, sampled on a grid of blocks."""
+"""The market debt table: what each market owes its traders, sampled on a grid of blocks.
+
+A block that gives no rows goes on a list, and every later run tries it again. The list is published together with the
+table's rows, so a run that stops leaves both as they were.
+"""
 
 import logging
+from dataclasses import asdict, dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.operators.joins import stack
+from perplake.operators.probing import Probe
+from perplake.session import run_side_by_side
 from perplake.sinks.reports import write_csv
-from perplake.sinks.stored_table import StoredTable
+from perplake.sinks.stored_table import StoredTable, no_rows
 from perplake.sources.chain import head_block, market_states
 from perplake.sources.feeds import CHAIN_BLOCKS
-from perplake.workspace import run_folder
+from perplake.workspace import materialize, run_folder
 
 logger = logging.getLogger(__name__)
 
@@ -19,39 +29,108 @@ BACKFILL_STEP = 100_000
 REFRESH_STEP = 25_000
 
 DEBT_TABLE = "market_debt"
+DEBT_COLUMNS = ("id", "block", "ts", "asset", "market_debt")
 FAILURE_REPORT = "market_debt_failed_blocks"
+FAILURE_SCHEMA = "block bigint, reason string, first_run int, last_run int"
+
+
+@dataclass(frozen=True)
+class DebtRun:
+    """A run's number, and how many blocks it stored, skipped for being stored already, and tried in vain."""
+
+    run: int
+    stored: int
+    skipped: int
+    failed: int
 
 
 def open_market_debt(spark: SparkSession, warehouse: str) -> StoredTable:
-    """The table, with one row per sampled block and asset."""
-    schema = "id string, block bigint, ts bigint, asset string, market_debt decimal(38,18), written_by string"
+    """The table, with one row per sampled block and asset, and the first and last run that tried the block."""
+    debt = "id string, block bigint, ts bigint, asset string, market_debt decimal(38,18)"
+    schema = f"{debt}, written_by string, first_run int, last_run int"
     return StoredTable(spark, f"{warehouse}/{DEBT_TABLE}", schema, cluster_by="block")
 
 
-def grid_blocks(blocks: DataFrame, start: int, step: int, end: int | None = None) -> DataFrame:
-    """The landed blocks at which a whole `step` begins between `start` and `end`, by default the head."""
+def failed_blocks(table: StoredTable) -> DataFrame:
+    """The blocks that the next run will try again. The `reason` is `absent`, `call failed` or `no markets`."""
+    if folder := table.version.notes.get("failed_blocks"):
+        return table.spark.read.schema(FAILURE_SCHEMA).parquet(f"{table.path}/{folder}")
+    return no_rows(table.spark, FAILURE_SCHEMA)
+
+
+def _grid(blocks: DataFrame, start: int, step: int, end: int | None) -> range:
     if step < 1:
         raise ValueError("step must be positive")
     if end is None:
         end = head_block(blocks) or start
-    stop = start + max((end - start) // step, 0) * step
-    grid = blocks.sparkSession.range(start, stop, step).toDF("block")
-    return blocks.where(F.col("block").between(start, stop - 1)).join(grid, "block", "left_semi")
+    return range(start, start + max((end - start) // step, 0) * step, step)
+
 
+def _listed(spark: SparkSession, grid: range) -> DataFrame:
+    return spark.range(grid.start, grid.stop, grid.step).toDF("block")
 
-def _report_failed_calls(sampled: DataFrame, warehouse: str) -> None:
-    """List all blocks at which this run found no answer, so that they can be fetched again."""
-    failed, uri = sampled.where("markets IS NULL").select("block"), f"{warehouse}/{FAILURE_REPORT}"
-    write_csv(failed, uri)
-    if count := failed.count():
-        logger.warning("the market call failed at %d sampled blocks, which are listed in %s", count, uri)
+
+def grid_blocks(blocks: DataFrame, start: int, step: int, end: int | None = None) -> DataFrame:
+    """The landed blocks at which a whole `step` begins between `start` and `end`, by default the head."""
+    grid = _grid(blocks, start, step, end)
+    within = blocks.where(F.col("block").between(start, grid.stop - 1))
+    return within.join(_listed(blocks.sparkSession, grid), "block", "left_semi")
 
 
-def _debt_rows(sampled: DataFrame, warehouse: str, written_by: str) -> DataFrame:
-    _report_failed_calls(sampled, warehouse)
-    return market_states(sampled, "market_debt").withColumns(
-        {"id": F.concat_ws("-", "block", "asset"), "written_by": F.lit(written_by)}
-    )
+def _attempts(blocks: DataFrame, tried: DataFrame) -> DataFrame:
+    """For each `tried` block its rows of debt, or one row with the `reason` why it has none."""
+    landed = Probe.of(tried, ["block"], "block").matches(blocks, "block")
+    answers = landed.select("block", F.col("markets").isNotNull().alias("answered"))
+    debts = answers.join(market_states(landed, "market_debt"), "block", "left")
+    failure = F.when(F.col("answered"), "no markets").when(~F.col("answered"), "call failed").otherwise("absent")
+    return tried.join(debts, "block", "left").withColumn("reason", F.when(F.isnull("asset"), failure))
+
+
+def sample_market_debt(
+    blocks: DataFrame,
+    warehouse: str,
+    start: int | None = None,
+    end: int | None = None,
+    step: int = REFRESH_STEP,
+    *,
+    backfill: bool = False,
+) -> DebtRun:
+    """Try every block of the grid that is not stored, and every block that has failed, among the landed `blocks`.
+
+    The grid runs from `start`, by default the highest stored block, to `end`, by default the head. Stored rows never
+    change, unless a `backfill` replaces the table and its list. The landed blocks whose call failed are also reported
+    as CSV, so that they can be fetched again.
+    """
+    spark, table = blocks.sparkSession, open_market_debt(blocks.sparkSession, warehouse)
+    if start is None:
+        start = FIRST_DEBT_BLOCK if table.high_water_mark is None else table.high_water_mark
+    grid, run = _grid(blocks, start, step, end), 1 if backfill else table.version.notes.get("run", 0) + 1
+    tried = _listed(spark, grid).withColumns({"first_run": F.lit(run), "on_grid": F.lit(True)})
+    if not backfill:
+        unstored = tried.join(table.read(covering=(start, grid.stop - 1)), "block", "left_anti")
+        both = stack([unstored, failed_blocks(table)]).groupBy("block")
+        tried = materialize(both.agg(F.min("first_run").alias("first_run"), F.max("on_grid").alias("on_grid")))
+    attempts = materialize(_attempts(blocks, tried).withColumn("last_run", F.lit(run)))
+
+    kinds = ("reason IS NULL", "on_grid", "reason IS NOT NULL", "reason = 'call failed'")
+    counts = attempts.selectExpr(*(f"count(DISTINCT block) FILTER (WHERE {kind})" for kind in kinds))
+    failures = attempts.where("reason IS NOT NULL").select("block", "reason", "first_run", "last_run")
+    calls, folder = failures.where("reason = 'call failed'").select("block"), f"failed-{run}-{uuid4().hex}"
+    steps = {
+        "counts": counts.first,
+        "list": partial(failures.write.parquet, f"{table.path}/{folder}"),
+        "report": partial(write_csv, calls, f"{warehouse}/{FAILURE_REPORT}"),
+    }
+    stored, tried_of_grid, failed, failed_calls = run_side_by_side(spark, steps)["counts"]
+    report = DebtRun(run, stored, len(grid) - tried_of_grid, failed)
+
+    stamps = {"id": F.concat_ws("-", "block", "asset"), "written_by": F.lit("backfill" if backfill else "refresh")}
+    table.note({**asdict(report), "failed_blocks": folder})
+    (table.replace if backfill else table.append)(attempts.where("reason IS NULL").withColumns(stamps))
+    logger.info("%s: run %d stored %d blocks, skipped %d and failed at %d", DEBT_TABLE, *asdict(report).values())
+    if failed_calls:
+        logger.warning("the market call failed at %d sampled blocks, which %s lists", failed_calls, FAILURE_REPORT)
+    return report
 
 
 def market_debt_backfill(
@@ -64,16 +143,30 @@ def market_debt_backfill(
 ) -> DataFrame:
     """Replace the market debt table by samples from `start` to `end`, by default the head, and return it."""
     warehouse = run_folder(spark, "warehouse", warehouse)
-    table = open_market_debt(spark, warehouse)
-    table.replace(_debt_rows(grid_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, step, end), warehouse, "backfill"))
-    return table.read().drop("written_by")
+    sample_market_debt(CHAIN_BLOCKS.raw(spark, data_dir), warehouse, start, end, step, backfill=True)
+    return open_market_debt(spark, warehouse).read().select(*DEBT_COLUMNS)
+
+
+def extend_market_debt(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    step: int = REFRESH_STEP,
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
+    """Add samples to the market debt table, retry the blocks that failed before, and return the table.
+
+    By default this goes on from the last stored block to the head. Give `start` and `end` to fill a gap or to sample a
+    stretch more finely. Stored blocks stay as they are.
+    """
+    sample_market_debt(CHAIN_BLOCKS.raw(spark, data_dir), warehouse, start, end, step)
+    return open_market_debt(spark, warehouse).read().select(*DEBT_COLUMNS, "written_by")
 
 
-def extend_market_debt(spark: SparkSession, data_dir: str, warehouse: str, step: int = REFRESH_STEP) -> DataFrame:
-    """Add samples from the table's last block to the head, leaving stored blocks as they are, and return the table."""
+def debt_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The table's rows with the `status` stored, and each listed block as failed, with the runs that tried them."""
     table = open_market_debt(spark, warehouse)
-    start = FIRST_DEBT_BLOCK if table.high_water_mark is None else table.high_water_mark
-    sampled = grid_blocks(CHAIN_BLOCKS.raw(spark, data_dir), start, step)
-    missing = sampled.join(table.read(covering=(start, None)), "block", "left_anti")
-    table.upsert(_debt_rows(missing, warehouse, "refresh"), covering=(start + 1, None))
-    return table.read()
+    parts = {"stored": table.read(), "failed": failed_blocks(table)}
+    both = stack(rows.withColumn("status", F.lit(status)) for status, rows in parts.items())
+    return both.select("block", "asset", "status", "ts", "market_debt", "first_run", "last_run")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
 from perplake.functions.decoding import decode_counting_bad
-from perplake.ingest.entities import POSITION_TABLE, STATS_TABLE, TRADE_TABLE, Entity
+from perplake.ingest.entities import CONFIGURATION_NOTE, POSITION_TABLE, STATS_TABLE, TRADE_TABLE, Entity
+from perplake.ingest.evolution import ColumnChange, column_change, refill, require_same_columns
+from perplake.ingest.page_ledger import PageLedger
 from perplake.operators.versions import newest, upsert
 from perplake.sinks.folding_table import FoldingTable
 from perplake.sinks.stored_table import UNBOUNDED, Check, StoredTable
@@ -25,33 +27,51 @@ class BadValuesError(ValueError):
 
 @dataclass
 class SyncReport:
-    """What one run wrote to a table."""
+    """What one run wrote to a table.
+
+    After a `change` of columns, `rows_filled` counts the stored rows that got the added ones, and `rows_lost` those
+    that got nulls because the source no longer has them. `bad_values_filled` is what filling could not decode.
+    """
 
     table: str
     strict: bool = False
+    change: ColumnChange = ColumnChange()
     rows_written: int = 0
     bad_values: int = 0
+    pages_parsed: int = 0
+    rows_filled: int = 0
+    rows_lost: int = 0
+    bad_values_filled: int = 0
 
     def record(self, rows_written: int, bad_values: int) -> None:
         """Note what is about to be stored, and in a strict run refuse bad values."""
         self.rows_written, self.bad_values = rows_written, bad_values
-        if self.strict and self.bad_values:
-            raise BadValuesError(f"{self.table}: {self.bad_values} values could not be decoded")
+        if self.strict and (count := self.bad_values + self.bad_values_filled):
+            raise BadValuesError(f"{self.table}: {count} values could not be decoded")
+
+    def log(self) -> None:
+        if self.change.added:
+            figures = (", ".join(self.change.added), self.rows_filled, self.bad_values_filled)
+            logger.info("%s: added %s, and filled %d rows with %d bad values", self.table, *figures)
+        if self.change.dropped:
+            logger.warning("%s: dropped %s", self.table, ", ".join(self.change.dropped))
+        if self.rows_lost:
+            logger.warning("%s: %d rows could not be filled, as the source has lost them", self.table, self.rows_lost)
+        logger.info("%s: wrote %d rows with %d bad values", self.table, self.rows_written, self.bad_values)
 
     @property
     def check(self) -> Check:
         return Check(F.col("bad_values"), self.record)
 
 
-def _landed_rows(entity: Entity, raw: DataFrame, warehouse: str) -> DataFrame:
-    """The entity's undecoded rows under its column names. Broken pages give none, and go to its quarantine."""
-    if not entity.paged:
-        return entity.flatten(raw)
-    elements = materialize(entity.flatten(raw))
-    if broken := elements.where("broken").count():
+def _parse_pages(entity: Entity, pages: DataFrame, warehouse: str) -> tuple[DataFrame, int]:
+    """The pages' undecoded elements, and how many pages there were. Broken ones go to the entity's quarantine."""
+    elements = materialize(entity.flatten(pages))
+    parsed, broken = elements.selectExpr("count_if(coalesce(place, 0) = 0)", "count_if(broken)").first()
+    if broken:
         logger.warning("%s: %d broken pages", entity.table, broken)
-        entity.open_quarantine(raw.sparkSession, warehouse).append_new(elements.where("broken"))
-    return elements.where("id IS NOT NULL")
+        entity.open_quarantine(pages.sparkSession, warehouse).append_new(elements.where("broken"))
+    return elements, parsed
 
 
 def typed_rows(entity: Entity, landed: DataFrame) -> DataFrame:
@@ -60,6 +80,68 @@ def typed_rows(entity: Entity, landed: DataFrame) -> DataFrame:
     return newest(decoded, entity.feed.key, [*entity.feed.key, *entity.revision])
 
 
+@dataclass
+class _Run:
+    """One run on an entity's `table`. It replaces the table if it `is_load`, and else upserts from `cursor` on."""
+
+    entity: Entity
+    table: StoredTable
+    number: int
+    is_load: bool
+    cursor: int | None
+    report: SyncReport
+
+    def take_feed(self, raw: DataFrame) -> None:
+        due = landed = self.entity.flatten(raw)
+        if self.cursor is not None:
+            column = self.entity.cursor
+            due = landed.where(self.entity.encodings[column].decode(f"`{column}`") >= self.cursor)
+        self._store(typed_rows(self.entity, due), landed)
+
+    def take_pages(self, raw: DataFrame, warehouse: str) -> None:
+        ledger = PageLedger(self.entity, self.table, afresh=self.is_load or bool(self.report.change))
+        elements, self.report.pages_parsed = _parse_pages(self.entity, ledger.unconsumed(raw), warehouse)
+        landed = elements.where("id IS NOT NULL")
+        due, passed_over = typed_rows(self.entity, landed), None
+        if self.table.version.files and not self.is_load:
+            due, passed_over = ledger.due(due, self.cursor)
+        self._store(due, landed)
+        if self.report.pages_parsed:
+            ledger.enter(elements, passed_over, self.number)
+
+    def _store(self, rows: DataFrame, landed: DataFrame) -> None:
+        """Write the typed `rows`. After a change of columns, the stored rows are filled from all the `landed` ones."""
+        table, report = self.table, self.report
+        rows = _stamped(rows, "load" if self.is_load else "refresh", self.number)
+        if self.is_load or not table.version.files:
+            table.replace(rows, check=report.check)
+            return
+        rows = materialize(rows)
+        refilled = self._refilled(landed) if report.change else None
+        report.record(*rows.agg(F.count("*"), total("bad_values")).first())
+        if refilled is not None:
+            table.replace(self._upserted(refilled, rows))
+        elif report.rows_written:
+            # A revision can replace a row of any age, but a copy of an event has the same time as the event.
+            table.merge(rows, self._upserted, covering=UNBOUNDED if self.entity.revision else (self.cursor, None))
+        table.publish_notes()
+
+    def _refilled(self, landed: DataFrame) -> DataFrame:
+        report = self.report
+        refilled = refill(self.entity, report.change.added, self.table.read(), landed)
+        if report.change.added:
+            report.rows_filled, report.rows_lost = refilled.found, self.table.row_count - refilled.found
+            report.bad_values_filled = refilled.bad_values
+        return refilled.rows
+
+    def _upserted(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """`stored` with `rows` upserted, except that a key keeps its `first_run`."""
+        key = self.table.key
+        known = rows.join(stored.select(*key, F.col("first_run").alias("stored_run")), key, "left")
+        dated = known.withColumn("first_run", F.coalesce("stored_run", "first_run")).drop("stored_run")
+        return upsert(stored, dated, key)
+
+
 def sync_entity(
     entity: Entity,
     raw: DataFrame,
@@ -76,15 +158,23 @@ def sync_entity(
     is read again because more rows may have arrived in it. A row that arrives behind the cursor stays missing until
     the next backfill, unless the refresh starts `overlap` seconds earlier; `cursor_miss_audit` shows how many.
     `run` numbers this run in `first_run`, and by default follows the table's version.
+
+    A refresh parses only the pages that no run has consumed. If the entity has gained or lost columns, it rewrites the
+    table with the added ones filled from the source. It refuses a changed type, key, cursor or source field.
     """
     table = entity.open(raw.sparkSession, warehouse)
-    landed, report = _landed_rows(entity, raw, warehouse), SyncReport(entity.table, strict)
+    report = SyncReport(entity.table, strict, ColumnChange() if backfill else column_change(entity, table))
+    table.note({CONFIGURATION_NOTE: entity.to_config()})
     if backfill or not (entity.cursor or entity.paged):
-        table.replace(_stamped(typed_rows(entity, landed), "load", run or 1), check=report.check)
+        this_run = _Run(entity, table, run or 1, True, None, report)
     else:
         cursor = _resume_point(entity, table, overlap)
-        _refresh(entity, landed, table, cursor, run or table.version.number + 1, report)
-    logger.info("%s: wrote %d rows with %d bad values", entity.table, report.rows_written, report.bad_values)
+        this_run = _Run(entity, table, run or table.version.number + 1, False, cursor, report)
+    if entity.paged:
+        this_run.take_pages(raw, warehouse)
+    else:
+        this_run.take_feed(raw)
+    report.log()
     return report
 
 
@@ -99,9 +189,13 @@ def sync_remote_entity(
     overlap: int = 0,
     boundaries: Sequence[str] | None = None,
 ) -> SyncReport:
-    """`sync_entity` from a paged remote collection, which a refresh asks only for the rows from its cursor on."""
+    """`sync_entity` from a paged remote collection, which a refresh asks only for the rows from its cursor on.
+
+    After a change of columns it is asked for all rows, once.
+    """
     entity = replace(entity, paged=False)
-    since = None if backfill else _resume_point(entity, entity.open(spark, warehouse), overlap)
+    table = entity.open(spark, warehouse)
+    since = None if backfill or column_change(entity, table) else _resume_point(entity, table, overlap)
     fields = [entity.path_of(name).partition(".")[0] for name in (*entity.feed.identity, *entity.columns)]
     cursor = entity.cursor and entity.path_of(entity.cursor)
     raw = keyset_scan(spark, entity.source, fetch, fields, cursor=cursor, from_cursor=since, boundaries=boundaries)
@@ -111,9 +205,13 @@ def sync_remote_entity(
 def absorb_arrivals(entity: Entity, raw: DataFrame, table: StoredTable, warehouse: str) -> None:
     """Upsert `raw` rows into the entity's `table` whatever their time, writing no more rows than arrived.
 
-    A stored row gives way only to a newer revision, so absorbing the same rows again changes nothing.
+    A stored row gives way only to a newer revision, so absorbing the same rows again changes nothing. A table that
+    was written under another configuration is refused.
     """
-    rows = _stamped(typed_rows(entity, _landed_rows(entity, raw, warehouse)), "stream", table.version.number + 1)
+    require_same_columns(entity, table)
+    table.note({CONFIGURATION_NOTE: entity.to_config()})
+    landed = _parse_pages(entity, raw, warehouse)[0].where("id IS NOT NULL") if entity.paged else entity.flatten(raw)
+    rows = _stamped(typed_rows(entity, landed), "stream", table.version.number + 1)
     if isinstance(table, FoldingTable):
         table.add(rows)
     else:
@@ -129,36 +227,6 @@ def _stamped(rows: DataFrame, kind: str, run: int) -> DataFrame:
     return rows.withColumns({"first_run": F.lit(run), "written_by": F.lit(kind)})
 
 
-def _from_cursor(entity: Entity, landed: DataFrame, cursor: int | None) -> DataFrame:
-    """The typed rows that a refresh takes. A record of pages is judged by its last correction alone."""
-    if cursor is None:
-        return typed_rows(entity, landed)
-    if entity.paged:
-        return typed_rows(entity, landed).where(F.col(entity.cursor) >= cursor)
-    return typed_rows(entity, landed.where(entity.encodings[entity.cursor].decode(f"`{entity.cursor}`") >= cursor))
-
-
-def _refresh(
-    entity: Entity, landed: DataFrame, table: StoredTable, cursor: int | None, run: int, report: SyncReport
-) -> None:
-    updates = _stamped(_from_cursor(entity, landed, cursor), "refresh", run)
-    if not table.version.files:
-        table.replace(updates, check=report.check)
-        return
-    updates = materialize(updates)
-    report.record(*updates.agg(F.count("*"), total("bad_values")).first())
-    if not report.rows_written:
-        return
-
-    def upsert_keeping_first_run(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        known = rows.join(stored.select(*table.key, F.col("first_run").alias("stored_run")), table.key, "left")
-        dated = known.withColumn("first_run", F.coalesce("stored_run", "first_run")).drop("stored_run")
-        return upsert(stored, dated, table.key)
-
-    # A revision can replace a row of any age, but a copy of an event has the same time as the event.
-    table.merge(updates, upsert_keeping_first_run, covering=UNBOUNDED if entity.revision else (cursor, None))
-
-
 def _rebuild(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str | None, strict: bool) -> DataFrame:
     warehouse = run_folder(spark, "warehouse", warehouse)
     sync_entity(entity, entity.source.raw(spark, data_dir), warehouse, backfill=True, strict=strict)

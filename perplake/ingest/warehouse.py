@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
-from perplake.ingest.entities import ENTITIES, Entity, configured_entities
-from perplake.ingest.market_debt import DEBT_TABLE, extend_market_debt, open_market_debt
+from perplake.ingest.entities import ENTITIES, Entity, configured_entities, find_entity
+from perplake.ingest.market_debt import DEBT_TABLE, FAILURE_REPORT, extend_market_debt, failed_blocks, open_market_debt
 from perplake.ingest.sync import sync_entity
 from perplake.operators.joins import stack
 from perplake.session import run_side_by_side
+from perplake.sinks.stored_table import StoredTable, latest_version
 from perplake.workspace import run_folder
 
 
+class MissingTableError(LookupError):
+    """The warehouse has no table of that name."""
+
+
 def _report(spark: SparkSession, runs: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     summaries = run_side_by_side(spark, runs)
     return stack(summary.select(F.lit(table).alias("table_name"), "*") for table, summary in summaries.items())
@@ -92,7 +97,7 @@ def sync_configured_tables(
     """Refresh, or backfill, one table per JSON file in `config_dir`; by default those of the landed pages.
 
     Reports the rows written and the bad values per table. Each table's cursor is its own highest stored value, so a
-    run that stopped anywhere is completed by the next.
+    run that stopped anywhere is completed by the next. A refresh parses only new pages, and fills added columns.
     """
 
     def sync(entity: Entity) -> DataFrame:
@@ -102,8 +107,31 @@ def sync_configured_tables(
     return _report(spark, {entity.table: partial(sync, entity) for entity in configured_entities(config_dir)})
 
 
+def _open_as_stored(spark: SparkSession, warehouse: str, name: str) -> StoredTable | None:
+    version = latest_version(spark, f"{warehouse}/{name}")
+    if not version.number:
+        return None
+    if name == DEBT_TABLE:
+        return open_market_debt(spark, warehouse)
+    return (Entity.of_version(version) or find_entity(name)).open(spark, warehouse)
+
+
+def read_stored(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
+    """The named tables with the columns that they were written with. Missing ones raise, and are named."""
+    tables = {name: _open_as_stored(spark, warehouse, name) for name in names}
+    if missing := [name for name, table in tables.items() if table is None]:
+        raise MissingTableError(f"{warehouse} has no table {', '.join(missing)}; sync it first")
+    return [tables[name].read() for name in names]
+
+
 def register_stored_tables(spark: SparkSession, warehouse: str, entities: Sequence[Entity] | None = None) -> None:
-    """Offer the stored tables, by default all built-in ones, to `spark.sql` under their names."""
+    """Offer the stored tables, by default all built-in ones, to `spark.sql` under their names.
+
+    Each has the columns that it was written with, so one that is configured but not yet filled does not pass for null.
+    """
     for entity in entities or (*ENTITIES, *configured_entities()):
-        entity.open(spark, warehouse).read().createOrReplaceTempView(entity.table)
-    open_market_debt(spark, warehouse).read().createOrReplaceTempView(DEBT_TABLE)
+        stored = Entity.of_version(latest_version(spark, f"{warehouse}/{entity.table}")) or entity
+        stored.open(spark, warehouse).read().createOrReplaceTempView(entity.table)
+    debt = open_market_debt(spark, warehouse)
+    debt.read().createOrReplaceTempView(DEBT_TABLE)
+    failed_blocks(debt).createOrReplaceTempView(FAILURE_REPORT)

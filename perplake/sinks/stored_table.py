@@ -7,9 +7,10 @@ leaves the previous list in force, and readers of that list are undisturbed beca
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,7 @@ class Version:
     """One published state: its files, the folder that this change wrote, and the last stream batch applied.
 
     `appended` counts the rows that were appended since the table was last written whole, which also set the number
-    of its `buckets`.
+    of its `buckets`. `notes` is what the writer keeps with the rows, such as their configuration.
     """
 
     number: int = 0
@@ -71,6 +72,29 @@ class Version:
     batch: int | None = None
     appended: int = 0
     buckets: int = 1
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+
+def _listing(spark: SparkSession, path: str, number: int) -> SharedPath:
+    return SharedPath(spark, f"{path}/versions/{number:012d}.json")
+
+
+def _load(listing: SharedPath) -> Version:
+    fields = json.loads(listing.read_text())
+    return Version(**{**fields, "files": tuple(DataFile(**file) for file in fields["files"])})
+
+
+def latest_version(spark: SparkSession, path: str) -> Version:
+    """The current state of the table at `path`. Its number is 0 if there is no such table."""
+    latest = SharedPath(spark, f"{path}/versions/[0-9]*.json").last_match()
+    return _load(_listing(spark, path, int(latest.removesuffix(".json")))) if latest else Version()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
+    return spark.range(0).limit(0).selectExpr(*nulls)
 
 
 class StoredTable:
@@ -89,14 +113,14 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.cluster_by = cluster_by
-        latest = SharedPath(spark, f"{path}/versions/[0-9]*.json").last_match()
-        self.version = self._load(int(latest.removesuffix(".json"))) if latest else Version()
+        self.version = latest_version(spark, path)
+        self._notes: dict[str, Any] = {}
 
     def reopened(self) -> "StoredTable":
         """The table as it stands now, found without listing all the versions that a long-running stream leaves."""
         table = copy(self)
-        while table._listing(table.version.number + 1).exists():
-            table.version = table._load(table.version.number + 1)
+        while (listing := _listing(self.spark, self.path, table.version.number + 1)).exists():
+            table.version = _load(listing)
         return table
 
     @property
@@ -136,6 +160,15 @@ class StoredTable:
         """The rows in the files that the latest change wrote."""
         return self._read([file for file in self.version.files if file.folder == self.version.folder])
 
+    def note(self, notes: Mapping[str, Any]) -> None:
+        """Have the next change publish these JSON values along with its rows. Other notes stay."""
+        self._notes = {**self._notes, **notes}
+
+    def publish_notes(self) -> None:
+        """Publish the notes that no change has taken along."""
+        if (notes := {**self.version.notes, **self._notes}) != self.version.notes:
+            self._publish(replace(self.version, number=self.version.number + 1, notes=notes))
+
     def replace(self, rows: DataFrame, *, check: Check | None = None, batch: int | None = None) -> None:
         """Make `rows` the whole table, unless they fail the `check`."""
         self._commit(self._grouped_by_day(rows), (), batch, check)
@@ -183,8 +216,7 @@ class StoredTable:
 
     def _read(self, files: Sequence[DataFile]) -> DataFrame:
         if not files:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f.folder}/{f.name}" for f in files))
 
     def _buckets_wanted(self) -> int:
@@ -253,7 +285,8 @@ class StoredTable:
         files = (*self._compacted(kept), *written)
         appended = (self.version.appended if kept else 0) + (sum(file.rows for file in written) if appending else 0)
         last_batch = self.version.batch if batch is None else batch
-        self._publish(Version(self.version.number + 1, files, folder, last_batch, appended, buckets))
+        notes = {**self.version.notes, **self._notes}
+        self._publish(Version(self.version.number + 1, files, folder, last_batch, appended, buckets, notes))
 
     def _compacted(self, files: Sequence[DataFile]) -> Sequence[DataFile]:
         """The same rows, with the files of small changes rewritten together once there are many of them."""
@@ -270,13 +303,6 @@ class StoredTable:
     def _new_folder(self) -> str:
         return f"data-{self.version.number + 1}-{uuid4().hex}"
 
-    def _listing(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/versions/{number:012d}.json")
-
     def _publish(self, version: Version) -> None:
-        self._listing(version.number).write_text(json.dumps(asdict(version)))
-        self.version = version
-
-    def _load(self, number: int) -> Version:
-        fields = json.loads(self._listing(number).read_text())
-        return Version(**{**fields, "files": tuple(DataFile(**file) for file in fields["files"])})
+        _listing(self.spark, self.path, version.number).write_text(json.dumps(asdict(version)))
+        self.version, self._notes = version, {}

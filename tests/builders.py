@@ -2,18 +2,22 @@
 
 import csv
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Context, Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from perplake.functions.periods import midnight
+from perplake.sinks.files import SharedPath
 from perplake.sources import feeds
 
 ALL_FEEDS = {feed.name: feed for feed in vars(feeds).values() if isinstance(feed, feeds.Feed)}
@@ -87,6 +91,21 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def stopping_at(change: int) -> Iterator[None]:
+    """Stop the block just before it publishes its table change of this number, from 1."""
+    publish, numbers = SharedPath.write_text, count(1)
+
+    def publish_or_stop(*args, **kwargs):
+        if next(numbers) == change:
+            raise InterruptedError
+        publish(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "write_text", publish_or_stop)
+        yield
+
+
 def read_csv_report(folder: Path) -> list[dict]:
     return [row for part in sorted(folder.glob("part-*")) for row in csv.DictReader(part.read_text().splitlines())]
 

@@ -6,8 +6,9 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
+from perplake.ingest.sync import SyncReport, sync_entity
 from perplake.session import build_session
-from tests.builders import write_feeds
+from tests.builders import rows_of, write_feeds
 from tests.odd_exchange import odd_exchange
 
 
@@ -62,3 +63,24 @@ def feeds(spark: SparkSession, tmp_path) -> Callable[..., str]:
     """Writes the given rows of each feed, and empty tables for the other feeds, to a new data folder."""
     numbers = count()
     return lambda **rows: write_feeds(tmp_path / f"feeds-{next(numbers)}", **rows)
+
+
+@pytest.fixture
+def warehouse(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def sync(spark: SparkSession, feeds: Callable[..., str], warehouse: str) -> Callable[..., SyncReport]:
+    """Syncs an entity's table from the given raw rows."""
+
+    def run(entity, rows, **options):
+        raw = entity.source.raw(spark, feeds(**{entity.source.name: rows}))
+        return sync_entity(entity, raw, warehouse, **options)
+
+    return run
+
+
+@pytest.fixture
+def stored(spark: SparkSession, warehouse: str) -> Callable[..., list[tuple]]:
+    return lambda entity, *columns: rows_of(entity.open(spark, warehouse).read(), *columns)

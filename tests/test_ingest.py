@@ -9,8 +9,17 @@ from pyspark.errors import PySparkException
 from perplake.functions.periods import DAY, HOUR
 from perplake.ingest.calendar import extend_block_calendar, window_blocks
 from perplake.ingest.entities import ORDER_TABLE, POSITION_TABLE, TRADE_TABLE, TRANSFER_TABLE, Entity
-from perplake.ingest.market_debt import FAILURE_REPORT, extend_market_debt, market_debt_backfill
-from perplake.ingest.sync import BadValuesError, sync_entity, sync_remote_entity
+from perplake.ingest.market_debt import (
+    FAILURE_REPORT,
+    DebtRun,
+    debt_coverage,
+    extend_market_debt,
+    failed_blocks,
+    market_debt_backfill,
+    open_market_debt,
+    sample_market_debt,
+)
+from perplake.ingest.sync import BadValuesError, sync_remote_entity
 from perplake.ingest.warehouse import (
     backfill_all_tables,
     refresh_warehouse,
@@ -19,26 +28,7 @@ from perplake.ingest.warehouse import (
 )
 from perplake.sinks.files import SharedPath
 from perplake.sources.feeds import CHAIN_BLOCKS
-from tests.builders import amount, at, encoded, event, hex_of, page, read_csv_report, rows_of
-
-
-@pytest.fixture
-def warehouse(tmp_path) -> str:
-    return str(tmp_path / "warehouse")
-
-
-@pytest.fixture
-def sync(spark, feeds, warehouse):
-    def run(entity, rows, **options):
-        raw = entity.source.raw(spark, feeds(**{entity.source.name: rows}))
-        return sync_entity(entity, raw, warehouse, **options)
-
-    return run
-
-
-@pytest.fixture
-def stored(spark, warehouse):
-    return lambda entity, *columns: rows_of(entity.open(spark, warehouse).read(), *columns)
+from tests.builders import amount, at, encoded, event, hex_of, page, read_csv_report, rows_of, stopping_at
 
 
 def test_a_refresh_reads_the_cursors_second_again_and_nothing_behind_it(sync, stored):
@@ -200,6 +190,37 @@ def test_every_failed_block_is_reported(spark, feeds, warehouse, caplog):
     assert read_csv_report(Path(warehouse, FAILURE_REPORT)) == [{"block": "160"}]
 
 
+def test_failed_blocks_are_retried_until_they_land_and_a_stop_changes_nothing(spark, feeds, warehouse):
+    def sample(headers: list[dict], *grid: int, **options) -> DebtRun:
+        return sample_market_debt(CHAIN_BLOCKS.raw(spark, feeds(chain_blocks=headers)), warehouse, *grid, **options)
+
+    def listed() -> list[tuple]:
+        return rows_of(failed_blocks(open_market_debt(spark, warehouse)))
+
+    empty = debt_header(30, 1) | {"markets": []}
+    earlier = [debt_header(0, 1), debt_header(10, None), empty, debt_header(40, 1)]
+    assert sample(earlier, 0, 50, 10) == DebtRun(run=1, stored=2, skipped=0, failed=3)
+    assert listed() == [(10, "call failed", 1, 1), (20, "absent", 1, 1), (30, "no markets", 1, 1)]
+
+    later = [*(debt_header(block, 2) for block in (0, 5, 20, 40, 50, 70)), empty]
+    with stopping_at(1):
+        sample(later, step=10)
+    assert sample(later, step=10) == DebtRun(2, 2, 1, 3)
+    assert sample(later, 0, 10, 5) == DebtRun(3, 1, 1, 3)
+    assert rows_of(debt_coverage(spark, warehouse), "block", "status", "market_debt", "first_run", "last_run") == [
+        (0, "stored", 1, 1, 1),
+        (5, "stored", 2, 3, 3),
+        (10, "failed", None, 1, 3),
+        (20, "stored", 2, 1, 2),
+        (30, "failed", None, 1, 3),
+        (40, "stored", 1, 1, 1),
+        (50, "stored", 2, 2, 2),
+        (60, "failed", None, 2, 3),
+    ]
+    assert sample(later, 0, 10, 5, backfill=True) == DebtRun(1, 2, 0, 0)
+    assert listed() == []
+
+
 def test_the_calendar_resumes_and_leaves_earlier_entries_alone(spark, feeds, tmp_path):
     origin = at("2022-10-28")
     headers = [{"block": 5, "ts": origin + 3 * HOUR}, {"block": 4, "ts": origin + 3 * HOUR}]
@@ -271,9 +292,9 @@ def test_one_file_takes_landed_pages_into_a_table(spark, feeds, stored, warehous
 
     corrections = [tip("a", 11, "bad"), tip("b", 9, amount(2)), tip("behind", 9), tip("timeless", "soon")]
     pages += [page(3, "keeperTips", corrections), page(4, "balances", [tip("other entity", 12)])]
-    for rows_from_cursor_on in (2, 1):
+    for written_and_bad in ((2, 1), (0, 0)):
         report = sync_configured_tables(spark, feeds(feed_pages=pages), warehouse, str(tmp_path))
-        assert rows_of(report) == [("tips", rows_from_cursor_on, 1)]
+        assert rows_of(report) == [("tips", *written_and_bad)]
         assert stored(entity, *entity.columns, "written_by") == [
             ("a", 11, "0xa", None, "refresh"),
             ("b", 10, "0xb", 1, "load"),
