@@ -40,6 +40,11 @@ def negated(amount: str) -> Column:
     return net("0", less=[amount])
 
 
+def percent_of(amount: str, percent: int) -> Column:
+    """A percentage of an amount that is not negative, rounded down. Its whole part and fraction are taken apart."""
+    return net(f"floor({amount}) * {percent} * 0.01", f"floor({amount} % 1 * {percent} * 0.01, 18)")
+
+
 def signed_totals(amount: str, positive: str, negative: str) -> list[Column]:
     """Two aggregates under the given names: the sum of the positive amounts, and minus that of the negative ones."""
     return [

@@ -1,16 +1,15 @@
 """Choosing among the versions of an entity: the newest, the one in force at a block, or the one written last."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perplake.operators.joins import stored_lookup
-from perplake.operators.running import running
+from perplake.operators.running import running, with_even_spans
 from perplake.workspace import materialize
 
-BUCKETS_PER_SPAN = 100_000
-
 
 def newest(versions: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `order`, taken whole: its nulls are never filled from other rows.
@@ -49,30 +48,48 @@ def _with_until_slot(slotted: DataFrame, key: str, slots: int) -> DataFrame:
     return newest(slotted, [key, "from_slot"], ["block"]).withColumn("until_slot", next_slot)
 
 
+def block_buckets(blocks: DataFrame, size: int) -> DataFrame:
+    """The distinct `blocks` in order, `size` at a time however they are spaced: each `_bucket` from 0, and its list."""
+    counted = with_even_spans(blocks, ["block"], "_part").withColumn("_rank", F.lit(1))
+    ranked = running(counted, [], "block", sums={"_rank": "_rank"}, span=F.col("_part"))
+    buckets = ranked.groupBy(F.expr(f"(_rank - 1) DIV {size} AS _bucket"))
+    return buckets.agg(F.sort_array(F.collect_list("block")).alias("_blocks"))
+
+
+def _count_below_block(rows: DataFrame, rising: Column, longest: int, name: str) -> DataFrame:
+    """Add `name`: how many values of a `rising` array lie below the row's block, by a binary search.
+
+    Each step is a projection of its own, which Spark compiles, where it would interpret a function over the array.
+    """
+    rows, below = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        goes_on = F.get(rising, below + (step - 1)) < F.col("block")
+        rows = rows.withColumn(name, F.when(goes_on, below + step).otherwise(below))
+    return rows
+
+
 def snapshots_at_each(versions: DataFrame, blocks: DataFrame, key: str = "id") -> DataFrame:
     """Like `snapshots_at`, for every `block` in a table of any size, still from one pass over the versions.
 
-    The blocks are numbered in order, and listed in as many buckets of equal width. A version looks up its bucket to
-    find the first snapshot that sees it, so it is never compared with the other blocks.
+    Of n blocks, about the square root of n go into each bucket. A version finds the first snapshot that sees it by two
+    binary searches: for its bucket among the buckets' last blocks, and then within that.
     """
     blocks = materialize(blocks.select("block").dropna().distinct())
-    slots, first, last = blocks.agg(F.count("*"), F.min("block"), F.max("block")).first()
+    slots, last = blocks.agg(F.count("*"), F.max("block")).first()
     if not slots:
         return snapshots_at(versions, [], key)
-    bucket = F.expr(f"(greatest(block, {first}L) - {first}L) DIV {(last - first) // slots + 1}L").alias("_bucket")
-    filled = blocks.groupBy(bucket).agg(F.sort_array(F.collect_list("block")).alias("_blocks"))
-    every_bucket = versions.sparkSession.range(slots).toDF("_bucket").join(filled, "_bucket", "left")
-    listed = every_bucket.selectExpr("_bucket", "coalesce(_blocks, array()) AS _blocks")
-    sized, span = listed.withColumn("_size", F.size("_blocks")), F.expr(f"_bucket DIV {BUCKETS_PER_SPAN}")
-    counted = running(sized, [], "_bucket", sums={"_through": "_size"}, span=span)
-    directory = materialize(counted.selectExpr("_bucket", "_blocks", "_through - _size + 1 AS _first_slot"))
-
-    located = stored_lookup(versions.where(F.col("block") <= last).select("*", bucket), directory, ["_bucket"])
-    from_slot = F.expr("_first_slot + size(filter(_blocks, other -> other < block)) AS from_slot")
-    in_force = _with_until_slot(located.select(*versions.columns, from_slot), key, slots)
+    size = isqrt(slots - 1) + 1
+    directory = materialize(block_buckets(blocks, size))
+    ends = directory.agg(F.sort_array(F.collect_list(F.element_at("_blocks", -1)))).scalar()
+
+    bucketed = _count_below_block(versions.where(F.col("block") <= last), ends, size, "_bucket")
+    listed = stored_lookup(bucketed, directory, ["_bucket"], spread_by=[key, "block"])
+    placed = _count_below_block(listed, F.col("_blocks"), size, "_place")
+    slotted = placed.select(*versions.columns, F.expr(f"_bucket * {size}L + _place + 1 AS from_slot"))
+    in_force = _with_until_slot(slotted, key, slots)
     served = in_force.select(*versions.columns, F.expr("explode(sequence(from_slot, until_slot - 1)) AS _slot"))
-    numbered = directory.selectExpr("_first_slot", "posexplode(_blocks) AS (place, snapshot_block)")
-    names = numbered.selectExpr("_first_slot + place AS _slot", "snapshot_block")
+    numbered = directory.selectExpr("_bucket", "posexplode(_blocks) AS (_place, snapshot_block)")
+    names = numbered.selectExpr(f"_bucket * {size} + _place + 1 AS _slot", "snapshot_block")
     return stored_lookup(served, names, ["_slot"]).drop("_slot")
 
 

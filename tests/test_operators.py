@@ -1,8 +1,9 @@
 """Each operator against a brute-force version, on small random rows with ties, nulls and one dominant key."""
 
+from bisect import bisect_right
 from collections import defaultdict
 from decimal import Decimal
-from itertools import pairwise
+from itertools import batched, pairwise
 from random import Random
 from statistics import median
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from perplake.functions.periods import DAY, WEEK
 from perplake.operators import joins
 from perplake.operators.components import connected_components
+from perplake.operators.crossings import first_crossing
 from perplake.operators.distinct import daily_distinct_accounts
 from perplake.operators.joins import (
     band_join,
@@ -26,7 +28,15 @@ from perplake.operators.ranking import exact_median, with_dense_rank
 from perplake.operators.reshape import last_rows, pivot_assets, unpivot_assets
 from perplake.operators.running import as_of_join, balance_changes, running
 from perplake.operators.sessions import activity_spans, with_session_start
-from perplake.operators.versions import newest, snapshot_at, snapshot_diff, snapshots_at, snapshots_at_each, upsert
+from perplake.operators.versions import (
+    block_buckets,
+    newest,
+    snapshot_at,
+    snapshot_diff,
+    snapshots_at,
+    snapshots_at_each,
+    upsert,
+)
 from tests.builders import frame, rows_of
 
 
@@ -274,3 +284,37 @@ def test_a_salted_lookup_is_a_left_join(spark, dice):
         ), ["key"], ["number"]
     )
     assert rows_of(joined, "number", "key", "value") == [(number, key, lookup.get(key)) for key, number in rows]
+
+
+@pytest.mark.parametrize("max_lookup_bytes", [0, joins.MAX_LOOKUP_BYTES])
+def test_far_off_blocks_crowd_no_bucket_and_change_no_snapshot(spark, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", max_lookup_bytes)
+    dice, blocks = Random(5), [-(2**63), *range(1_000, 16_000, 3), 2**63 - 1]
+    histories = {str(number): sorted(dice.sample(range(17_000), 300)) for number in range(3)} | {"late": [2**62]}
+    versions = frame(spark, "id string, block bigint", ((id, own) for id in histories for own in histories[id]))
+    asked = frame(spark, "block bigint", zip(blocks))
+    assert rows_of(snapshots_at_each(versions, asked), "id", "snapshot_block", "block") == [
+        (id, block, history[seen - 1])
+        for id, history in histories.items()
+        for block in blocks
+        if (seen := bisect_right(history, block))
+    ]
+    assert [bucket for _, bucket in rows_of(block_buckets(asked, 71))] == [*map(list, batched(blocks, 71))]
+
+
+def test_first_crossing(spark):
+    dice = Random(6)
+
+    def moment() -> int:
+        return dice.randrange(-2, 3) * DAY + dice.randrange(3) * 300 + dice.choice((-1, 0, 1, 2))
+
+    prices = [(dice.choice("aaab"), moment(), dice.choice((None, *range(60)))) for _ in range(150)]
+    asked = [(dice.choice("abc"), moment(), dice.randrange(-2, 62), dice.random() < 0.5) for _ in range(500)]
+
+    def first(key: str, after: int, level: int, falling: bool) -> int | None:
+        later = ((ts, price) for own, ts, price in prices if own == key and ts > after and price is not None)
+        return min((ts for ts, price in later if (price <= level if falling else price >= level)), default=None)
+
+    questions = frame(spark, "key string, ts bigint, level int, falling boolean", asked)
+    crossed = first_crossing(questions, frame(spark, "key string, ts bigint, price int", prices), "key", "price")
+    assert rows_of(crossed) == [(*question, first(*question)) for question in sorted(asked)]

@@ -3,7 +3,10 @@ from random import Random
 
 import pytest
 
+from perplake.functions.periods import DAY
+from perplake.plans.risk.backtest import liquidation_alert_backtest
 from perplake.plans.risk.cascades import liquidation_cascades
+from perplake.plans.risk.historical import value_at_risk
 from perplake.plans.risk.liquidation import liquidation_price_solved, liquidation_prices
 from perplake.plans.risk.shocks import price_shock_exposure
 from tests.builders import encoded, event, rows_of
@@ -132,3 +135,42 @@ def test_a_cascade_survives_a_gap_of_exactly_an_hour(spark, feeds):
         ("ETH", 100, 3_700, 3, 1, None, 7, 32),
         ("ETH", 7_301, 7_301, 1, 1, 5, 5, 10),
     ]
+
+
+def test_an_alert_sounds_at_its_exact_level_and_only_until_the_holders_next_trade(spark, feeds):
+    def mark(account: str, size: int, estimate: int | Decimal) -> dict:
+        return encoded(
+            block=1, market="m", account=account, market_key="ETH", pos=encoded(size=size), liquidation_price=estimate
+        )
+
+    def trade(ts: int, price: int | Decimal, holder: str = "other", order_type: str = "Market") -> dict:
+        return event(str(ts), ts, market_key="ETH", price=price, abstract_account=holder, order_type=order_type)
+
+    unit = Decimal("1E-18")
+    data_dir = feeds(
+        chain_blocks=[{"block": 1, "ts": 10}],
+        position_details=[mark("long", 1, 100 + 39 * unit), mark("left", 1, 100), mark("short", -1, 120)],
+        trades=[
+            trade(10, 1, "long"),
+            trade(11, 105 + 41 * unit, "left"),
+            trade(DAY, 105 + 40 * unit),
+            trade(3 * DAY, 100, "long", "Liquidation"),
+            trade(4 * DAY, 114),
+        ],
+    )
+    figures = ("account", "next_ts", "liquidated", "alert_ts", "breach_ts", "lead_seconds")
+    assert rows_of(liquidation_alert_backtest(spark, data_dir), *figures) == [
+        ("left", 11, False, None, None, None),
+        ("long", 3 * DAY, True, DAY, 3 * DAY, 2 * DAY),
+        ("short", None, False, 4 * DAY, None, None),
+    ]
+
+
+def test_value_at_risk_is_the_second_worst_of_twenty_one_days_and_the_stakers_hold_the_opposite(spark, feeds):
+    prices = {0: 100, 3: 50, 4: 40, 9: 80, 21: 100}
+    trades = [event(str(day), day * DAY, asset="ETH", price=price) for day, price in prices.items()]
+    positions = [encoded(id=str(size), block=1, account="a", asset="ETH", is_open=True, size=size) for size in (3, -1)]
+    assert rows_of(value_at_risk(spark, feeds(trades=trades, position_versions=positions))) == [
+        (None, 2, 400, pytest.approx(50), pytest.approx(125)),
+        ("a", 2, 400, pytest.approx(40), pytest.approx(70)),
+    ]
