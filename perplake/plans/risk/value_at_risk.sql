@@ -17,7 +17,8 @@ WITH priced AS (
     SELECT account, coalesce(sum(-exposure * move), 0) AS loss
     FROM books JOIN days ON day > first_day LEFT JOIN moves USING (asset, day)
     GROUP BY account, day
-    QUALIFY row_number() OVER (PARTITION BY account ORDER BY loss DESC) <= ceil(count(*) OVER (PARTITION BY account) / 20)
+    QUALIFY row_number() OVER (PARTITION BY account ORDER BY loss DESC)
+        <= ceil(count(*) OVER (PARTITION BY account) / 20)
 )
 SELECT account, count(asset) AS positions, coalesce(sum(abs(exposure)), 0) AS gross_exposure,
        (SELECT min(loss) FROM worst w WHERE w.account IS NOT DISTINCT FROM b.account) AS value_at_risk,
