@@ -137,6 +137,12 @@ class Words(NamedTuple):
         return mix(hashes)
 
 
+def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and the bounds of each text among them. Nulls are empty."""
+    points = np.frombuffer(str(Texts.of(column).data, "utf-8").encode("utf-32-le"), "<u4")
+    return points, bounds_of(pc.utf8_length(column).fill_null(0).to_numpy())
+
+
 def plain_words(column: pa.Array) -> Words:
     """The lower-cased words of each text, without the spaces and the ASCII, Latin-1 or general punctuation between."""
     texts = Texts.of(pc.utf8_lower(column))
