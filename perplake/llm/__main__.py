@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 from perplake.llm.corpus import result_of
 from perplake.llm.decontamination import benchmark_contamination
+from perplake.llm.language_id import document_languages
 from perplake.llm.line_dedup import deduplicated_lines
 from perplake.llm.packing import packed_pieces
 from perplake.llm.perplexity import language_model_scores
+from perplake.llm.prefix_trie import conversation_prefixes
 from perplake.llm.quality import quality_verdicts
 from perplake.llm.sharding import document_shards
 from perplake.llm.simhash import simhash_classes
+from perplake.llm.spelling import spelling_variants
 from perplake.llm.substring_dedup import deduplicated_substrings
 from perplake.llm.toxicity import toxicity_scores
 from perplake.llm.warc import archived_pages
@@ -31,6 +34,9 @@ JOBS = (
     language_model_scores,
     packed_pieces,
     document_shards,
+    document_languages,
+    spelling_variants,
+    conversation_prefixes,
 )
 
 

@@ -1,7 +1,7 @@
 """The tables of a corpus, the identity of their rows, and working storage for the jobs on them."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,8 +46,8 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def constant(value: Sequence, data_type: str) -> Column:
-    """A long array as one literal. It reaches the JVM in a single call, where `lit` takes one per element."""
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A long array or map as one literal. It reaches the JVM in a single call, where `lit` takes one each."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
