@@ -3,6 +3,9 @@
 Unlabelled data are a mixture of both classes, so the loss on negatives can be estimated as the loss on the unlabelled
 minus the class prior times the same loss on the positives. A flexible model overfits by driving that estimate below
 zero. The non-negative estimator forbids this (Kiryo, Niu, du Plessis and Sugiyama, NeurIPS 2017).
+
+An example is a bag of windows, of which one suffices to make it positive. Its odds are the mean of its windows' odds,
+as they are if the telling window could be any of them. So a stray sign counts for less the longer the example is.
 """
 
 from typing import NamedTuple
@@ -22,25 +25,41 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Examples(NamedTuple):
-    """A sparse matrix of `count` rows, to which each (`rows`, `features`) adds one."""
+    """Bags with `sizes` windows each. Those with a feature are numbered, and `bags` tells, rising, whose they are.
+
+    Each (`windows`, `features`) is one occurrence.
+    """
 
-    rows: np.ndarray
+    windows: np.ndarray
     features: np.ndarray
-    count: int
+    bags: np.ndarray
+    sizes: np.ndarray
 
     def thinned(self, random: np.random.Generator) -> "Examples":
-        stays = random.random(len(self.rows)) >= DROPOUT
-        return Examples(self.rows[stays], self.features[stays], self.count)
+        stays = random.random(len(self.windows)) >= DROPOUT
+        return self._replace(windows=self.windows[stays], features=self.features[stays])
+
+    def _pooled(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each bag's margin, and each numbered window's share in its odds."""
+        count, sums = len(self.sizes), np.bincount(self.windows, weights[self.features], len(self.bags))
+        bare = self.sizes - np.bincount(self.bags, minlength=count)
+        highest = np.where(bare > 0, 0, -np.inf)
+        np.maximum.at(highest, self.bags, sums)
+        odds = np.exp(sums - highest[self.bags])
+        totals = np.bincount(self.bags, odds, count) + bare * np.exp(-np.maximum(highest, 0))
+        return highest + np.log(totals / self.sizes) + weights[-1], odds / totals[self.bags]
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        """Each row's sum of weights. The last weight is the bias."""
-        return np.bincount(self.rows, weights[self.features], self.count) + weights[-1]
+        """The logarithm of each bag's odds. A window's is its sum of weights, and the last weight is the bias."""
+        return self._pooled(weights)[0]
 
     def negative_loss(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean sigmoid loss of taking every row for negative, and its gradient."""
-        losses = sigmoid(self.margins(weights))
-        slopes = losses * (1 - losses) / self.count
-        return losses.mean(), np.append(np.bincount(self.features, slopes[self.rows], len(weights) - 1), slopes.sum())
+        """The mean sigmoid loss of taking every bag for negative, and its gradient."""
+        margins, shares = self._pooled(weights)
+        losses = sigmoid(margins)
+        slopes = losses * (1 - losses) / len(self.sizes)
+        by_feature = np.bincount(self.features, (slopes[self.bags] * shares)[self.windows], len(weights) - 1)
+        return losses.mean(), np.append(by_feature, slopes.sum())
 
 
 def non_negative_risk(
@@ -60,17 +79,16 @@ def non_negative_risk(
 
 
 def fit_weights(positive: Examples, unlabelled: Examples, features: int, prior: float, penalty: float) -> np.ndarray:
-    """Weights of at least zero for signs of the positive class, then the bias, by Adam with an L1 `penalty`."""
+    """The features' weights, of either sign, and then the bias, by Adam with an L1 `penalty`."""
     weights = np.zeros(features + 1)
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         _, gradient = non_negative_risk(positive, unlabelled, prior, weights)
-        gradient[:-1] += penalty
+        gradient[:-1] += penalty * np.sign(weights[:-1])
         momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
         scale += (1 - SCALE_DECAY) * (gradient**2 - scale)
         direction = momentum / (1 - MOMENTUM_DECAY**step) / (np.sqrt(scale / (1 - SCALE_DECAY**step)) + 1e-12)
         weights -= LEARNING_RATE * (1 - step / STEPS) * direction
-        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 

@@ -1,13 +1,14 @@
 """Toxicity scores from confirmed toxic documents alone, as moderation yields them: nobody confirms clean ones.
 
-A text's features are its words and their stems, hashed, each counted at most twice. Spark draws the training sample
-and finds the features that mark the toxic examples; numpy classifiers are fitted on those by non-negative
+A text's features are its words and their stems, hashed. It is judged by all its overlapping windows of words, so that
+neither the stray signs of a long clean text add up, nor an insult drowns in one. Spark draws the training sample and
+finds the features that mark the toxic examples; numpy classifiers are fitted on all of those by non-negative
 positive-unlabelled learning; and every document is then scored where it lies, without a shuffle.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,50 +19,62 @@ from pyspark.sql import functions as F
 
 from perplake.llm.corpus import WorkingTable, in_fold, read_table, text_or_empty, text_udf
 from perplake.llm.positive_unlabelled import Examples, fit_ensemble, sigmoid
-from perplake.llm.texts import HashIndex, list_array, mix, owners_of, plain_words
+from perplake.llm.texts import HashIndex, bounds_of, list_array, mix, owners_of, plain_words
 
 logger = logging.getLogger(__name__)
 
 STEM_BYTES = (3, 4, 5)
-MAX_COUNT = 2
+FEATURES_PER_WORD = 1 + len(STEM_BYTES)
+# A window is two neighbouring steps of so many words.
+STEP_WORDS = 32
 THRESHOLD = 0.5
 HELD_OUT_FOLD, FOLDS = 0, 5
 # A marker is at least so many times more common among the toxic examples, with a G statistic significant at 0.1%.
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 10.83
-PENALTY = 0.02
+# As evidence for a marker, a text counts at most so many times, so that one text alone cannot make one.
+MAX_VOTES = 2
+PENALTY = 0.005
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and of its stems."""
+    """The hashes of every word and of its stems, and the bounds of each text among them."""
     words = plain_words(texts)
     columns = [words.hashes(), *(words.hashes(size) + np.uint64(size) for size in STEM_BYTES)]
-    return owners_of(len(columns) * words.bounds), np.column_stack(columns).ravel().view(np.int64)
+    return np.column_stack(columns).ravel().view(np.int64), FEATURES_PER_WORD * words.bounds
 
 
-def _counted(rows: np.ndarray, features: np.ndarray, count: int) -> Examples:
-    """The occurrences that count: a feature's first `MAX_COUNT` in each row."""
-    pairs = mix(rows.view(np.uint64)) + features.view(np.uint64)
+def _evidence(texts: pa.Array) -> pa.Array:
+    """Each text's features, each as often as it occurs, up to `MAX_VOTES`."""
+    features, bounds = _features(texts)
+    pairs = mix(owners_of(bounds).view(np.uint64)) + features.view(np.uint64)
     order, counts = np.argsort(pairs, kind="stable"), np.ones(len(pairs), bool)
-    counts[order[MAX_COUNT:]] = pairs[order[MAX_COUNT:]] != pairs[order[:-MAX_COUNT]]
-    return Examples(rows[counts], features[counts], count)
-
-
-def _feature_lists(examples_of: Callable[[pa.Array], Examples]) -> Column:
-    def lists(texts: pa.Array) -> pa.Array:
-        found = examples_of(texts)
-        return list_array(np.searchsorted(found.rows, np.arange(found.count + 1)), found.features)
-
-    return text_udf(lists, "array<long>")("text")
+    counts[order[MAX_VOTES:]] = pairs[order[MAX_VOTES:]] != pairs[order[:-MAX_VOTES]]
+    return list_array(bounds_of(counts)[bounds], features[counts])
 
 
 class Markers(HashIndex):
     """The features that the classifiers look at."""
 
-    def examples(self, texts: pa.Array) -> Examples:
-        rows, hashes = _features(texts)
-        positions, markers = self.find(hashes)
-        return _counted(rows[positions], markers, len(texts))
+    def marks(self, texts: pa.Array) -> pa.StructArray:
+        """For each text: the numbers of its `markers`, the `steps` in which they stand, and its number of `windows`."""
+        features, bounds = _features(texts)
+        positions, markers = self.find(features)
+        own_bounds, step = np.searchsorted(positions, bounds), STEP_WORDS * FEATURES_PER_WORD
+        steps = (positions - bounds[owners_of(own_bounds)]) // step
+        windows = np.maximum((np.diff(bounds) - 1) // step, 1)
+        columns = [list_array(own_bounds, markers), list_array(own_bounds, steps), windows]
+        return pa.StructArray.from_arrays(columns, ["markers", "steps", "windows"])
+
+
+def _bags(marks: pa.StructArray) -> Examples:
+    """Each mark lies in the window that its step opens and in the one that it closes, where the text has them."""
+    markers, steps, sizes = marks.flatten()
+    texts, markers = (np.tile(column, 2) for column in (markers.value_parent_indices(), markers.flatten()))
+    steps, sizes = np.add.outer([0, -1], steps.flatten().to_numpy()).ravel(), sizes.to_numpy()
+    exists, bounds = (steps >= 0) & (steps < sizes[texts]), bounds_of(sizes)
+    marked, windows = np.unique((bounds[texts] + steps)[exists], return_inverse=True)
+    return Examples(windows, markers[exists], np.searchsorted(bounds, marked, "right") - 1, sizes)
 
 
 class ToxicityModel(NamedTuple):
@@ -69,8 +82,8 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, by the whole text and nothing else. Null and empty texts get the lowest score there is."""
-        return text_udf(lambda texts: sigmoid(self.markers.examples(texts).margins(self.weights)), "double")(text)
+        """From 0 to 1, by the whole text and nothing else. Null and empty texts score as any without a marker."""
+        return text_udf(lambda texts: sigmoid(_bags(self.markers.marks(texts)).margins(self.weights)), "double")(text)
 
 
 def _draw(ids: DataFrame, limit: int, toxic: bool) -> DataFrame:
@@ -81,24 +94,24 @@ def _draw(ids: DataFrame, limit: int, toxic: bool) -> DataFrame:
     return drawn.withColumn("toxic", F.lit(toxic))
 
 
-def _find_markers(sample: DataFrame, toxic_share: float, limit: int) -> Markers:
-    """The features that most clearly set the toxic texts apart. Copies of a text are no further evidence."""
-    features = F.explode_outer(_feature_lists(lambda texts: _counted(*_features(texts), len(texts))))
+def _find_markers(sample: DataFrame, toxic_share: float) -> Markers:
+    """All features that significantly more of the toxic texts have. Copies of a text are no further evidence."""
+    features = F.explode_outer(text_udf(_evidence, "array<long>")("text"))
     counts = sample.select("toxic", "text").distinct().select("toxic", features.alias("feature")).groupBy("feature")
     tallied = counts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
     shares = {"toxic": toxic_share, "other": 1 - toxic_share}
     terms = (f"if({side} = 0, 0, {side} * ln({side} / (toxic + other) / {share}D))" for side, share in shares.items())
     tested = tallied.withColumn("evidence", F.expr(f"2 * ({' + '.join(terms)})"))
     lifted = F.col("toxic") / toxic_share >= MIN_LIFT * F.col("other") / (1 - toxic_share)
-    best = tested.where(lifted & (F.col("evidence") >= MIN_EVIDENCE)).orderBy(F.desc("evidence"), "feature")
-    return Markers(np.sort(best.limit(limit).select("feature").toArrow()["feature"].drop_null().to_numpy()))
+    significant = tested.where(lifted & (F.col("evidence") >= MIN_EVIDENCE)).select("feature")
+    return Markers(np.sort(significant.toArrow()["feature"].drop_null().to_numpy()))
 
 
 def _training_examples(sample: DataFrame, markers: Markers) -> Iterator[Examples]:
-    table = sample.select("toxic", "doc_id", _feature_lists(markers.examples).alias("markers")).toArrow()
+    marks = text_udf(markers.marks, "struct<markers: array<long>, steps: array<long>, windows: long>")
+    table = sample.select("toxic", "doc_id", marks("text").alias("marks")).toArrow()
     for toxic in (True, False):
-        lists = table.filter(pc.field("toxic") == toxic).sort_by("doc_id")["markers"].combine_chunks()
-        yield Examples(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), len(lists))
+        yield _bags(table.filter(pc.field("toxic") == toxic).sort_by("doc_id")["marks"].combine_chunks())
 
 
 def fit_toxicity(
@@ -108,13 +121,12 @@ def fit_toxicity(
     *,
     max_toxic: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_markers: int = 4_096,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is in `toxic_ids`, given that a share `prior` of all are toxic.
 
     The sample is drawn by a hash of the id: at most `max_toxic` of those documents, and `max_unlabelled` of all,
-    toxic or not. Only which of the `max_markers` strongest features each one has is collected. Null ids are never
-    drawn, and a repeated id counts once, with its lowest text. Without a toxic example every score is 0.
+    toxic or not. Only where each one has a marker is collected. Null ids are never drawn, and a repeated id counts
+    once, with its lowest text. Without a toxic example every score is 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
@@ -127,12 +139,12 @@ def fit_toxicity(
         if len(sizes) < 2:
             logger.warning("there is no toxic example to learn from, so every document scores 0")
             return ToxicityModel(Markers(np.zeros(0, np.int64)), np.array([-math.inf]))
-        markers = _find_markers(sample.rows, sizes[True] / sum(sizes.values()), max_markers)
+        markers = _find_markers(sample.rows, sizes[True] / sum(sizes.values()))
         toxic, unlabelled = _training_examples(sample.rows, markers)
     finally:
         sample.drop()
     # The penalty is set against one toxic example's part in the risk, so it fades as examples accumulate.
-    weights = fit_ensemble(toxic, unlabelled, len(markers.keys), prior, PENALTY * prior / toxic.count)
+    weights = fit_ensemble(toxic, unlabelled, len(markers.keys), prior, PENALTY * prior / len(toxic.sizes))
     return ToxicityModel(markers, weights)
 
 
@@ -145,6 +157,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def remove_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that score below one half, unchanged and repeats included. Null and empty texts stay."""
     return documents.where(model.score() < THRESHOLD)
 
 

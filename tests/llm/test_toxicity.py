@@ -1,12 +1,16 @@
+import re
 from random import Random
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from perplake.llm import toxicity
+from perplake.llm.corpus import read_table
 from perplake.llm.positive_unlabelled import Examples, non_negative_risk
-from perplake.llm.toxicity import fit_on_labels, fit_toxicity, remove_toxic, toxicity_scores
+from perplake.llm.toxicity import Markers, ToxicityModel, fit_on_labels, fit_toxicity, remove_toxic, toxicity_scores
 from tests.builders import frame, rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, table_of
 
@@ -23,7 +27,8 @@ def corpus() -> list[tuple[int, str]]:
 
 
 def test_the_gradient_is_that_of_the_risk_and_reverses_below_zero():
-    positive, unlabelled = Examples(np.array([0, 1]), np.array([0, 1]), 2), Examples(np.array([0]), np.array([0]), 4)
+    positive = Examples(*map(np.array, ([0, 1, 2, 2], [0, 1, 0, 1], [0, 1, 1], [1, 5])))
+    unlabelled = Examples(*map(np.array, ([0], [0], [0], [2, 1, 1, 1])))
     weights = np.array([0.3, 0.2, -0.1])
     risk, gradient = non_negative_risk(positive, unlabelled, 0.25, weights)
     nudged = [non_negative_risk(positive, unlabelled, 0.25, weights + 1e-7 * step)[0] for step in np.eye(3)]
@@ -35,6 +40,37 @@ def test_the_gradient_is_that_of_the_risk_and_reverses_below_zero():
     assert gradient[1] > 0
 
 
+def test_features_scores_and_risk_equal_a_dense_computation(spark):
+    dice, known = Random(4), ("grobnik", "wretchel", "flarbo")
+    vocabulary = (*INSULTS, "grob", "growl", "flare", *["plain"] * 30)
+    texts = [" ".join(dice.choices(vocabulary, k=words)) for words in (0, 1, 32, 33, 64, 65, 96, 97, 500)]
+    hashes, _ = toxicity._features(pa.array(known))
+    weights, bias = np.random.default_rng(4).normal(size=len(hashes)), -1.0
+
+    def dense_score(text: str) -> float:
+        words = re.findall(r"\w+", text.lower())
+        windows = [words[start : start + 64] for start in range(0, max(len(words) - 32, 1), 32)]
+        features = [(own, size) for own in known for size in (None, 3, 4, 5)]
+        counts = [[sum(word[:size] == own[:size] for word in window) for own, size in features] for window in windows]
+        odds = np.exp(np.array(counts) @ weights + bias).mean()
+        return odds / (1 + odds)
+
+    expected = np.array([dense_score(text) for text in texts])
+    model = ToxicityModel(Markers(np.sort(hashes)), np.append(weights[hashes.argsort()], bias))
+    scores = rows_of(table_of(spark, enumerate(texts)).select("doc_id", model.score()))
+    assert [score for _, score in scores] == pytest.approx(expected)
+    positive, unlabelled = (toxicity._bags(model.markers.marks(pa.array(own))) for own in (texts[6:], texts))
+    risk = 0.3 * (1 - expected[6:].mean()) + max(expected.mean() - 0.3 * expected[6:].mean(), 0)
+    assert non_negative_risk(positive, unlabelled, 0.3, model.weights)[0] == pytest.approx(risk)
+
+
+def test_every_significant_marker_is_kept(spark):
+    dice, insults = Random(5), [f"{number:04d}x" for number in range(2_000)]
+    toxic = [(-number, " ".join(dice.sample(insults, 1_000))) for number in range(1, 61)]
+    reported = frame(spark, "doc_id bigint", zip(range(-60, 0)))
+    assert len(fit_toxicity(table_of(spark, [*corpus(), *toxic]), reported, prior=1 / 11).markers.keys) > 3 * 2_000
+
+
 def test_unreported_toxic_documents_are_found_from_a_bounded_sample_of_reported_ones(spark):
     buried = (9_100, f"{prose(Random(2), 400_000)} grobnik, FLARBO")
     documents = table_of(spark, [*corpus(), *odd_documents(), buried])
@@ -49,7 +85,7 @@ def test_copies_of_one_toxic_text_do_not_crowd_out_what_marks_the_others(spark):
     copied = f"{prose(Random(3), 500)} grobnik"
     documents = table_of(spark, [*corpus(), *((number, copied) for number in range(1_000, 1_300))])
     reported = frame(spark, "doc_id bigint", zip([*range(0, 600, 5), *range(1_000, 1_300)]))
-    kept = remove_toxic(documents, fit_toxicity(documents, reported, prior=420 / 900, max_markers=20))
+    kept = remove_toxic(documents, fit_toxicity(documents, reported, prior=420 / 900))
     assert rows_of(kept, "doc_id") == [(number,) for number in range(600) if number % 5]
 
 
@@ -78,3 +114,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_sample_dir):
     flagged = held_out.groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.9
     assert flagged[0] <= 0.01
+
+
+def test_length_neither_makes_a_clean_text_toxic_nor_hides_an_insult(spark, large_sample_dir):
+    documents, labels = (read_table(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    model, dice = fit_on_labels(documents, labels), Random(6)
+    passed = remove_toxic(documents.join(labels.where("toxic = 0"), "doc_id"), model)
+    clean = [text for (text,) in rows_of(passed, "text")]
+    anthologies = ["\n".join(dice.sample(clean, 55)) for _ in range(50)]
+    assert np.mean([len(text.split()) for text in anthologies]) > 20_000
+    assert remove_toxic(table_of(spark, enumerate(anthologies)), model).count() >= 49
+    insulting = (text.replace("\n", " stupid idiot\n", 1) for text in anthologies)
+    assert remove_toxic(table_of(spark, enumerate(insulting)), model).isEmpty()
