@@ -1,20 +1,19 @@
 """Deletes the blocks of lines that a document has taken over from an earlier one.
 
 Two documents overlap if they share a rare line, and a document is paired with every earlier holder of such a line, of
-which there are few. Lines that many documents hold are boilerplate and prove nothing, unless together they make a
-passage; that is how large groups of copies are paired too, with their first holder. Each pair is aligned by patience
-diff, and then searched for the repeated and moved blocks that one alignment cannot hold. All this is done on line
-hashes, so no text is shuffled to find out what to delete.
+which there are few. A run of frequent lines pairs a document with that run's first holder only, which is how large
+groups of copies are paired too. How many documents hold a line thus decides how partners are found, but not what goes.
 
-A run of frequent lines, or a whole document of them, needs no partner: it is looked up by its own hash, and goes
-wherever an earlier document has it too. So only a frequent line that is short and stands alone is kept as boilerplate.
+Each pair is aligned by patience diff, and only aligned blocks are deleted. One alignment cannot hold a block that was
+moved or repeated, so the stretches that it leaves over are aligned again. All this is done on line hashes, so no text
+is shuffled to find out what to delete.
 
 The shorter document of a pair travels, as a *guest*, to the longer, its *host*. So a pair costs only as much as its
 shorter side, and an anthology that overlaps a million short documents is neither sent nor read a million times.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
@@ -30,13 +29,12 @@ from perplake.llm.patience import Indexed, Span, common_blocks
 from perplake.operators.joins import salted_lookup, stored_lookup, unused_name
 
 MAX_RARE_HOLDERS = 32
-PASSAGE_BYTES = 200
 MIN_BLOCK_BYTES = 50
 BATCH_ROWS = 1_000
 MEETING_LINES = 2**14
 DOCUMENT = pa.struct({"id": pa.int64(), "digest": pa.int64()})
 COPIED_LINES = pa.schema({"document": DOCUMENT, "lines": pa.list_(pa.int64())})
-PASSAGES = pa.schema({"document": DOCUMENT, "hash": pa.int64(), "start": pa.int64(), "stop": pa.int64()})
+HELD_RUNS = pa.schema({"document": pa.struct([*DOCUMENT, ("length", pa.int32())]), "hash": pa.int64()})
 
 
 def _lines() -> Column:
@@ -68,16 +66,44 @@ def _shared(held: DataFrame, name: str) -> WorkingTable:
     return WorkingTable(holders.where("holders > 1"), name)
 
 
-def _overlapping_pairs(held: DataFrame, shared: DataFrame, max_rare_holders: int, passage_bytes: int) -> WorkingTable:
-    """Each `document` with every `earlier` one that it is to be aligned with."""
-    counted = stored_lookup(held, shared, ["hash"], spread_by=["document"])
-    holdings = WorkingTable(counted.where("holders > 1"), "held-lines")
-    rare = holdings.rows.where(F.col("holders") <= max_rare_holders).select("hash", "document")
-    by_rare_line = rare.join(rare.toDF("hash", "earlier"), "hash").drop("hash")
-    taken_over = holdings.rows.groupBy("document", "earlier").agg(F.sum("size").alias("size"))
-    by_size = taken_over.where(F.col("size") >= passage_bytes).drop("size")
-    pairs = by_rare_line.unionByName(by_size).where("earlier < document").distinct()
-    return WorkingTable(pairs, "overlapping-documents", replaces=holdings)
+def _hash_runs(min_block_bytes: int, batches: Batches) -> Batches:
+    """A row is a stretch of a document's lines. It gives the hash of each distinct shortest block in it."""
+
+    def runs(stretch: dict) -> Iterator[dict]:
+        offsets = list(accumulate(stretch["sizes"], initial=0))
+        found = shortest_runs(stretch["hashes"], lambda start, stop: offsets[stop] - offsets[start] >= min_block_bytes)
+        return ({"document": stretch["document"], "hash": key} for key in {key for key, _, _ in found})
+
+    held = (run for batch in batches for stretch in batch.to_pylist() for run in runs(stretch))
+    return (pa.RecordBatch.from_pylist(list(rows), HELD_RUNS) for rows in batched(held, BATCH_ROWS))
+
+
+def _frequent_runs(outlines: DataFrame, frequent: DataFrame, min_block_bytes: int) -> WorkingTable:
+    """Each `document` with the `hash` of every shortest block in it that has only `frequent` and blank lines."""
+    placed = outlines.selectExpr("document", "posexplode(arrays_zip(hashes, sizes)) AS (place, line)")
+    lines = placed.selectExpr("document", "place", "line.hashes AS hash", "line.sizes AS size")
+    common = stored_lookup(lines, frequent, ["hash"], spread_by=["document"]).where("holders > 1 OR size = 0")
+    numbered = common.withColumn("stretch", F.expr("place - row_number() OVER (PARTITION BY document ORDER BY place)"))
+    stretches = numbered.groupBy("document", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("place", "hash", "size"))).alias("lines"), F.sum("size").alias("size")
+    )
+    long_enough = stretches.where(F.col("size") >= min_block_bytes)
+    chosen = long_enough.selectExpr("document", "lines.hash AS hashes", "lines.size AS sizes")
+    hashed = map_batches(chosen, partial(_hash_runs, min_block_bytes), from_arrow_schema(HELD_RUNS))
+    return WorkingTable(hashed, "frequent-runs")
+
+
+def _overlapping_pairs(held: DataFrame, rare: DataFrame, runs: DataFrame) -> WorkingTable:
+    """Each `document` with every `earlier` holder of its `rare` lines, and the first holder of each of its `runs`."""
+    counted = stored_lookup(held, rare, ["hash"], spread_by=["document"])
+    holdings = WorkingTable(counted.where("holders > 1").select("hash", "document"), "held-lines")
+    by_rare_line = holdings.rows.join(holdings.rows.toDF("hash", "earlier"), "hash").drop("hash")
+    shared_runs = _shared(runs, "shared-runs")
+    by_run = stored_lookup(runs, shared_runs.rows, ["hash"], spread_by=["document"]).select("document", "earlier")
+    ordered = by_rare_line.unionByName(by_run).where("earlier < document").distinct()
+    pairs = WorkingTable(ordered, "overlapping-documents", replaces=holdings)
+    shared_runs.drop()
+    return pairs
 
 
 def _meetings(pairs: DataFrame, meeting_lines: int) -> WorkingTable:
@@ -96,37 +122,57 @@ def _meetings(pairs: DataFrame, meeting_lines: int) -> WorkingTable:
     return WorkingTable(attending, "meetings", replaces=busy)
 
 
+def _hull(spans: Sequence[Span]) -> Span:
+    return min(start for start, _ in spans), max(stop for _, stop in spans)
+
+
 class _Outline:
     """A document at a meeting. It is indexed once, so that a pair costs only as much as its shorter side."""
 
     def __init__(self, row: dict, min_block_bytes: int):
         self.document, self._hashes = row["document"], Indexed(row["hashes"])
         self._offsets, self._min_block_bytes = list(accumulate(row["sizes"], initial=0)), min_block_bytes
+        self._is_copy = bytearray(len(self._hashes))
+        self._settled_runs: set[int] = set()
 
     def _is_block(self, start: int, stop: int) -> bool:
         return self._offsets[stop] - self._offsets[start] >= self._min_block_bytes
 
     @cached_property
     def _runs(self) -> dict[int, list[Span]]:
-        """For the hash of each shortest block, the places at which it has not been reported as a copy yet."""
+        """For the hash of each shortest block, the places at which it stands."""
         runs = defaultdict(list)
         for key, start, stop in shortest_runs(self._hashes, self._is_block):
             runs[key].append((start, stop))
         return runs
 
-    def lines_copied_from(self, earlier: "_Outline") -> set[int]:
-        """The lines of all blocks that `earlier` has too. Those that a call before gave may be left out."""
-        aligned = common_blocks(earlier._hashes, self._hashes)
-        lines = {line for block in aligned if self._is_block(block[0], block[-1] + 1) for line in block}
+    def _align(self, earlier: "_Outline", within: tuple[Span, Span] | None = None) -> list[int]:
+        """The lines of the aligned blocks that no alignment has given before."""
+        aligned = common_blocks(earlier._hashes, self._hashes, within)
+        blocks = (block for block in aligned if self._is_block(block[0], block[-1] + 1))
+        lines = [line for block in blocks for line in block if not self._is_copy[line]]
+        for line in lines:
+            self._is_copy[line] = True
+        return lines
+
+    def lines_copied_from(self, earlier: "_Outline") -> list[int]:
+        """The lines of all blocks that align with `earlier`, but for those that a call before gave.
+
+        Shared runs that the first alignment leaves over tell where to align again. Whatever is still left is halved
+        and aligned once more, so even lines in reverse order are each aligned only logarithmically often.
+        """
+        lines = self._align(earlier)
         if len(lines) == self._hashes.count_shared(earlier._hashes):
             return lines
-        spans, reached = [], 0
-        for key in self._runs.keys() & earlier._runs.keys():
-            spans += self._runs[key]
-            self._runs[key].clear()
-        for start, stop in sorted(spans):
-            lines.update(range(max(start, reached), stop))
-            reached = stop
+        shared = (self._runs.keys() & earlier._runs.keys()) - self._settled_runs
+        self._settled_runs |= shared
+        groups = [sorted((own, earlier._runs[key][0]) for key in shared for own in self._runs[key])]
+        while groups:
+            if leftovers := [run for run in groups.pop() if self._is_copy.find(False, *run[0]) >= 0]:
+                own, theirs = map(_hull, zip(*leftovers, strict=True))
+                lines += self._align(earlier, (theirs, own))
+                if half := len(leftovers) // 2:
+                    groups += [leftovers[:half], leftovers[half:]]
         return lines
 
 
@@ -141,94 +187,42 @@ def _align_partition(min_block_bytes: int, batches: Batches) -> Batches:
             for guest in outlines:
                 earlier, later = sorted([host, guest], key=lambda outline: tuple(outline.document.values()))
                 if lines := later.lines_copied_from(earlier):
-                    yield {"document": later.document, "lines": list(lines)}
+                    yield {"document": later.document, "lines": lines}
 
     return (pa.RecordBatch.from_pylist(list(rows), COPIED_LINES) for rows in batched(deletions(), BATCH_ROWS))
 
 
-def _hash_passages(passage_bytes: int, min_block_bytes: int, batches: Batches) -> Batches:
-    """A row is a run of lines from `start` on. It gives its shortest passages, or itself if it is a whole document."""
-
-    def passages(run: dict) -> Iterator[dict]:
-        offsets = list(accumulate(run["sizes"], initial=0))
-        filled = list(accumulate(map(bool, run["sizes"]), initial=0))
-
-        def is_passage(start: int, stop: int) -> bool:
-            size = offsets[stop] - offsets[start]
-            return size >= min_block_bytes and (size >= passage_bytes or filled[stop] - filled[start] > 1)
-
-        document, first, length = run["document"], run["start"], len(run["sizes"])
-        if length == document["length"] and not is_passage(0, length):
-            yield {"document": document, "hash": run["hash"], "start": 0, "stop": length}
-        for key, start, stop in shortest_runs(run["hashes"], is_passage):
-            yield {"document": document, "hash": key, "start": first + start, "stop": first + stop}
-
-    found = (passage for batch in batches for run in batch.to_pylist() for passage in passages(run))
-    return (pa.RecordBatch.from_pylist(list(rows), PASSAGES) for rows in batched(found, BATCH_ROWS))
-
-
-def _passages(outlines: DataFrame, frequent: DataFrame, passage_bytes: int, min_block_bytes: int) -> WorkingTable:
-    """The `hash`, `start` and `stop` of the passages in each `document` that have only `frequent` and blank lines."""
-    placed = outlines.selectExpr("document", "posexplode(arrays_zip(hashes, sizes)) AS (place, line)")
-    lines = placed.selectExpr("document", "place", "line.hashes AS hash", "line.sizes AS size")
-    common = stored_lookup(lines, frequent, ["hash"], spread_by=["document"]).where("holders > 1 OR size = 0")
-    numbered = common.withColumn("run", F.expr("place - row_number() OVER (PARTITION BY document ORDER BY place)"))
-    runs = numbered.groupBy("document", "run").agg(
-        F.sort_array(F.collect_list(F.struct("place", "hash", "size"))).alias("lines"),
-        F.sum("size").alias("size"),
-        F.expr("count_if(size > 0)").alias("filled"),
-    )
-    telling = (F.col("size") >= passage_bytes) | F.expr("filled > 1 OR filled = 1 AND size(lines) = document.length")
-    chosen = runs.where(telling & (F.col("size") >= min_block_bytes)).selectExpr(
-        "document", "lines[0].place AS start", "lines.hash AS hashes", "lines.size AS sizes", "xxhash64(hashes) AS hash"
-    )
-    hashed = map_batches(chosen, partial(_hash_passages, passage_bytes, min_block_bytes), from_arrow_schema(PASSAGES))
-    return WorkingTable(hashed, "passages")
-
-
-def _copied_passages(passages: DataFrame, shared: DataFrame) -> DataFrame:
-    """The `lines` of the passages that an earlier `document` has too. Where these overlap, a line is listed once."""
-    copies = stored_lookup(passages, shared, ["hash"], spread_by=["document"]).where("earlier < document")
-    unlisted = F.expr("greatest(start, lag(stop) OVER (PARTITION BY document ORDER BY start, stop))")
-    parts = copies.withColumn("start", unlisted).where("start < stop")
-    return parts.selectExpr("document", "sequence(start, stop - 1) AS lines")
-
-
 def find_copied_lines(
     documents: DataFrame,
     *,
     max_rare_holders: int = MAX_RARE_HOLDERS,
-    passage_bytes: int = PASSAGE_BYTES,
     min_block_bytes: int = MIN_BLOCK_BYTES,
     meeting_lines: int = MEETING_LINES,
 ) -> DataFrame:
     """For each `document` (see `document_key`) that has any, the numbers from 0 of the `lines` to delete.
 
-    Lines end at LF and compare without surrounding white space. One is rare if at most `max_rare_holders` documents
-    hold it. A document is compared with each earlier one that holds one of its rare lines, or is the first holder of
-    `passage_bytes` of its lines however frequent. A block of consecutive lines that both have goes if it has
-    `min_block_bytes`, also if it is moved or repeated. Such a block goes whichever earlier document has it if it has
-    two lines that are not blank, or `passage_bytes`, or is the whole of both documents.
+    Lines end at LF and compare without surrounding white space. A block of consecutive lines goes if it has
+    `min_block_bytes` and any earlier document has it too, also if it is moved or repeated.
 
     Blank lines align but pair nothing. All is judged on the input, so a line's first holder never loses it.
-    `meeting_lines` bounds what one task aligns with one document, and never changes the result.
+    A line is rare if at most `max_rare_holders` documents hold it, and `meeting_lines` bounds what one task aligns with
+    one document. Neither changes the result.
     """
     outlines = WorkingTable(_outlines(documents), "line-outlines")
     held = _held_lines(outlines.rows)
     shared = _shared(held, "shared-lines")
     frequent = shared.rows.where(F.col("holders") > max_rare_holders).drop("earlier")
-    passages = _passages(outlines.rows, frequent, passage_bytes, min_block_bytes)
-    shared_passages = _shared(passages.rows, "shared-passages")
-    pairs = _overlapping_pairs(held, shared.rows, max_rare_holders, passage_bytes)
+    rare = shared.rows.where(F.col("holders") <= max_rare_holders).drop("earlier")
+    runs = _frequent_runs(outlines.rows, frequent, min_block_bytes)
+    pairs = _overlapping_pairs(held, rare, runs.rows)
     meetings = _meetings(pairs.rows, meeting_lines)
     attending = salted_lookup(meetings.rows, outlines.rows, ["document"], spread_by=["host", "meeting"])
     host_first = ["host.id", "host.digest", "meeting", F.expr("document != host")]
     grouped = attending.repartition("host", "meeting").sortWithinPartitions(*host_first)
     blocks = map_batches(grouped, partial(_align_partition, min_block_bytes), from_arrow_schema(COPIED_LINES))
-    blocks = blocks.unionByName(_copied_passages(passages.rows, shared_passages.rows))
     doomed = blocks.selectExpr("document", "explode(lines) AS line").groupBy("document")
     copied = WorkingTable(doomed.agg(F.sort_array(F.collect_set("line")).alias("lines")), "copied-lines")
-    for table in (outlines, shared, passages, shared_passages, pairs, meetings):
+    for table in (outlines, shared, runs, pairs, meetings):
         table.drop()
     return copied.rows
 

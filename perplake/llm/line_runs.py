@@ -1,4 +1,4 @@
-"""Hashes of runs of consecutive lines, by which a copied block is found wherever and however often it stands."""
+"""Hashes of runs of consecutive lines, which tell what documents, and what parts of them, are worth aligning."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate

@@ -52,10 +52,14 @@ def _unique_matches(left: Indexed, right: Indexed, on_left: Span, on_right: Span
     return sorted(match for match in found if None not in match)
 
 
-def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
-    """Pairs of positions with equal items, rising on both sides. Pass a sequence that is aligned often as `Indexed`."""
+def align(left: Sequence[Hashable], right: Sequence[Hashable], within: tuple[Span, Span] | None = None) -> list[Match]:
+    """Pairs of positions with equal items, rising on both sides, in the whole sequences or `within` a span of each.
+
+    Pass a sequence that is aligned often as `Indexed`.
+    """
     left, right = (side if isinstance(side, Indexed) else Indexed(side) for side in (left, right))
-    matches, gaps = [], [(0, len(left), 0, len(right))]
+    on_left, on_right = within or ((0, len(left)), (0, len(right)))
+    matches, gaps = [], [(*on_left, *on_right)]
     while gaps:
         left_start, left_stop, right_start, right_stop = gaps.pop()
         while left_start < left_stop and right_start < right_stop and left[left_start] == right[right_start]:
@@ -75,8 +79,10 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> Iterator[list[int]]:
+def common_blocks(
+    left: Sequence[Hashable], right: Sequence[Hashable], within: tuple[Span, Span] | None = None
+) -> Iterator[list[int]]:
     """The positions in `right` of each run of aligned items that is unbroken on both sides."""
-    ranked = enumerate(align(left, right))
+    ranked = enumerate(align(left, right, within))
     for _, block in groupby(ranked, key=lambda match: [position - match[0] for position in match[1]]):
         yield [at_right for _, (_, at_right) in block]

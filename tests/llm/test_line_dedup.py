@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perplake.llm.line_dedup import deduplicated_lines, delete_lines, find_copied_lines
+from perplake.llm import patience
+from perplake.llm.line_dedup import _Outline, deduplicated_lines, delete_lines, find_copied_lines
 from perplake.llm.patience import Indexed, align, common_blocks
 from perplake.operators import joins
 from tests.builders import rows_of
@@ -31,6 +32,50 @@ def test_unique_items_align_as_a_longest_common_subsequence(shuffled):
     assert len(align(shuffled, range(9))) == max(longest)
 
 
+def plain_patience_diff(left: list[tuple], right: list[tuple]) -> list[tuple[int, int]]:
+    """The textbook recursion, on lists of (position, item)."""
+    if not left or not right:
+        return []
+    if left[0][1] == right[0][1]:
+        return [(left[0][0], right[0][0]), *plain_patience_diff(left[1:], right[1:])]
+    if left[-1][1] == right[-1][1]:
+        return [*plain_patience_diff(left[:-1], right[:-1]), (left[-1][0], right[-1][0])]
+    ours, theirs, chains = [item for _, item in left], [item for _, item in right], [[]]
+    for item in (item for item in ours if ours.count(item) == theirs.count(item) == 1):
+        fitting = (chain for chain in reversed(chains) if not chain or chain[-1][1] < theirs.index(item))
+        chains.append([*max(fitting, key=len), (ours.index(item), theirs.index(item))])
+    if not (anchors := max(reversed(chains), key=len)):
+        return []
+    matches = [(left[own][0], right[other][0]) for own, other in anchors]
+    for before, after in pairwise([(-1, -1), *anchors, (len(left), len(right))]):
+        matches += plain_patience_diff(left[before[0] + 1 : after[0]], right[before[1] + 1 : after[1]])
+    return sorted(matches)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("abcdefghij", max_size=20), st.text("abcdefghij", max_size=20))
+def test_the_alignment_is_that_of_a_plain_patience_diff(left, right):
+    assert align(left, right) == plain_patience_diff(list(enumerate(left)), list(enumerate(right)))
+
+
+def test_only_aligned_lines_go_and_reversed_ones_take_few_alignments(monkeypatch):
+    def copied() -> list[int]:
+        orders = (range(1_024), [*reversed(range(1_024)), 7])
+        earlier, later = (_Outline({"document": 0, "hashes": own, "sizes": [60] * len(own)}, 50) for own in orders)
+        return sorted(later.lines_copied_from(earlier))
+
+    def count_and_align(left, right, within):
+        lines_read.append(len(range(*within[1])) if within else len(right))
+        return align(left, right, within)
+
+    lines_read = []
+    monkeypatch.setattr(patience, "align", count_and_align)
+    assert copied() == list(range(1_025))
+    assert sum(lines_read) < 12 * 1_025
+    monkeypatch.setattr(patience, "align", lambda *sides: [])
+    assert copied() == []
+
+
 def test_unique_items_anchor_the_alignment_and_repeated_ones_extend_it():
     assert list(common_blocks("p..A..Bq", "r..A..xBs.")) == [[1, 2, 3, 4, 5], [7]]
     assert list(common_blocks("...A", "A...")) == [[0]]
@@ -51,28 +96,18 @@ def test_an_indexed_sequence_is_not_read_again_for_each_partner():
     assert Counted.reads < 10
 
 
-def without_copied_blocks(texts: dict[int, str], rare: int, passage: int, block: int) -> dict[int, str]:
+def without_copied_blocks(texts: dict[int, str], block: int) -> dict[int, str]:
     """Brute force: from every place of a line in every earlier document, follow both for as long as they agree."""
     lines = {doc: [line.strip() for line in text.encode().split(b"\n")] for doc, text in sorted(texts.items())}
-    holders, seen, result = defaultdict(list), defaultdict(list), {}
-    for doc in lines:
-        for line in set(lines[doc]) - {b""}:
-            holders[line].append(doc)
+    seen, result = defaultdict(list), {}
     for doc, own in lines.items():
-        doomed, taken = set(), defaultdict(int)
-        for line in set(own) - {b""}:
-            taken[holders[line][0]] += len(line)
-        partners = {earlier for line in own if len(holders[line]) <= rare for earlier in holders[line]}
-        partners |= {earlier for earlier, size in taken.items() if size >= passage}
+        doomed = set()
         for start, line in enumerate(own):
             for earlier, place in seen[line]:
                 other, stop, size = lines[earlier], start, 0
                 while stop < len(own) and place < len(other) and own[stop] == other[place]:
                     stop, place, size = stop + 1, place + 1, size + len(own[stop])
-                if size < block:
-                    continue
-                is_whole = stop - start == len(own) == len(other)
-                if earlier in partners or is_whole or size >= passage or sum(map(bool, own[start:stop])) > 1:
+                if size >= block:
                     doomed.update(range(start, stop))
         for place, line in enumerate(own):
             seen[line].append((doc, place))
@@ -85,6 +120,17 @@ def deduplicated(spark, texts: dict[int, str], **settings: int) -> dict[int, str
     return dict(rows_of(delete_lines(table, find_copied_lines(table, **settings)), "doc_id", "text"))
 
 
+def test_edited_copies_lose_what_a_plain_patience_diff_aligns(spark):
+    dice, texts, expected = Random(19), {}, {}
+    for doc in range(0, 60, 2):
+        original = [f"{doc} {place} {prose(dice, 25)}" for place in range(dice.randint(1, 20))]
+        copy = [line for own in original for line in dice.choice([[own], [own], [], [prose(dice, 25), own]])]
+        aligned = {place for _, place in plain_patience_diff(list(enumerate(original)), list(enumerate(copy)))}
+        texts |= {doc: "\n".join(original), doc + 1: "\n".join(copy)}
+        expected[doc + 1] = "\n".join(line for place, line in enumerate(copy) if place not in aligned)
+    assert deduplicated(spark, texts) == texts | expected
+
+
 def test_a_block_goes_although_its_first_holder_repeats_reorders_or_splits_it(spark):
     dice = Random(16)
     repeated, first, second = (prose(dice, 60) for _ in range(3))
@@ -99,27 +145,28 @@ def test_a_block_goes_although_its_first_holder_repeats_reorders_or_splits_it(sp
 
 def test_copies_and_passages_go_in_a_group_of_any_size(spark):
     documents = []
-    for copies in (32, 33, 200):
+    for copies in (32, 33, 5_000):
         notice = f"notice {copies}".ljust(50, ".")
         couplet = f"upper line of the couplet\n\nlower line of couplet {copies}."
         thirds = [f"third {number} of {copies}".ljust(110, ".") for number in range(3)]
         documents += [(text, text) for text in (*thirds, notice)] + [(f" {notice}", "")] * (copies - 1)
-        for block in (couplet, "\n".join(thirds)):
+        for block in (couplet, "\n".join(thirds), f"single line of {copies}".ljust(120, ".")):
             for copy in range(copies):
                 title = f"page {len(documents)}"
-                documents.append((f"{title}\n{block}", title if copy else f"{title}\n{block}"))
+                is_first = copy == 0 and thirds[0] not in block
+                documents.append((f"{title}\n{block}", f"{title}\n{block}" if is_first else title))
     before, after = (dict(enumerate(texts)) for texts in zip(*documents, strict=True))
     assert deduplicated(spark, before) == after
 
 
-@pytest.mark.parametrize("rare", [12, 1_000])
+@pytest.mark.parametrize("rare", [1, 12, 1_000])
 def test_shuffled_and_repeated_lines_against_brute_force(spark, rare):
     dice = Random(17)
     pool = ["", *(prose(dice, dice.randint(1, 14)) for _ in range(60))]
     weights = [1 / rank for rank in range(1, len(pool) + 1)]
     texts = {doc: "\n".join(dice.choices(pool, weights, k=dice.randint(1, 12))) for doc in range(300)}
-    kept = deduplicated(spark, texts, max_rare_holders=rare, passage_bytes=70, min_block_bytes=40)
-    assert kept == without_copied_blocks(texts, rare, 70, 40) != texts
+    kept = deduplicated(spark, texts, max_rare_holders=rare, min_block_bytes=40)
+    assert kept == without_copied_blocks(texts, 40) != texts
 
 
 def test_worked_cases(spark):
@@ -131,7 +178,8 @@ def test_worked_cases(spark):
         2: (f"{own}\n  {first}\r\n\nshort\nend", f"{own}\nend"),
         3: ("short\nunrelated", "short\nunrelated"),
         4: (f"{first}\n\nshort\n{second}", ""),
-        **{doc: (f"page {doc}\n{footer}", f"page {doc}\n{footer}") for doc in range(10, 60)},
+        10: (f"page\n{footer}", f"page\n{footer}"),
+        **{doc: (f"page {doc}\n{footer}", f"page {doc}") for doc in range(11, 60)},
         100: (f"copy\n{passage}", f"copy\n{passage}"),
         **{doc: (f"copy {doc}\n{passage}", f"copy {doc}") for doc in range(101, 400)},
     }
@@ -151,8 +199,8 @@ def test_random_overlaps_against_brute_force_without_any_broadcast(spark, monkey
 
     texts = {doc: "\n".join(lines() + lines() + lines()) for doc in range(120)}
     table = table_of(spark, texts.items())
-    copied = find_copied_lines(table, max_rare_holders=5, passage_bytes=70, min_block_bytes=30)
-    expected = without_copied_blocks(texts, 5, 70, 30)
+    copied = find_copied_lines(table, max_rare_holders=5, min_block_bytes=30)
+    expected = without_copied_blocks(texts, 30)
     assert rows_of(delete_lines(table, copied), "doc_id", "text") == sorted(expected.items()) != sorted(texts.items())
 
 
@@ -165,7 +213,7 @@ def test_an_anthology_keeps_what_it_held_first_however_its_guests_are_split(spar
     first_holders = {line: doc for doc in sorted(texts, reverse=True) for line in texts[doc].split("\n")}
     table = table_of(spark, texts.items())
     kept = dict(rows_of(delete_lines(table, find_copied_lines(table, meeting_lines=1)), "doc_id", "text"))
-    assert kept == without_copied_blocks(texts, 32, 200, 50)
+    assert kept == without_copied_blocks(texts, 50)
     surviving = [(line, doc) for doc, text in kept.items() for line in text.split("\n") if line in poems]
     assert sorted(surviving) == sorted((poem, first_holders[poem]) for poem in poems)
 
@@ -182,4 +230,4 @@ def test_odd_rows_and_no_rows(spark):
 def test_the_sample_corpus(spark, sample_dir):
     texts = dict(rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text"))
     result = rows_of(deduplicated_lines(spark, sample_dir), "doc_id", "text")
-    assert dict(result) == without_copied_blocks(texts, 32, 200, 50)
+    assert dict(result) == without_copied_blocks(texts, 50)
