@@ -17,6 +17,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 NOT_WHITESPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTER_OR_DIGIT = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# Ranges of code points, each from its first up to the one after its last. General, CJK and full-width punctuation:
+WIDE_PUNCTUATION = ((0x2000, 0x2080), (0x3000, 0x3040), (0xFF00, 0xFF10), (0xFF1A, 0xFF21), (0xFF5B, 0xFF66))
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, kana and Han, and the rarer Han characters.
+UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -105,11 +109,11 @@ class Texts(NamedTuple):
         parts = [self.data[ranges(starts[some], sizes[some])] for some in portions(sizes, BATCH_BYTES)]
         return Texts(np.concatenate([self.data[:0], *parts]), bounds_of(sizes)).to_arrow()
 
-    def words(self, in_word: np.ndarray) -> "Words":
-        """The longest runs, within one text, of the bytes flagged by `in_word`."""
+    def words(self, in_word: np.ndarray, *breaks: np.ndarray) -> "Words":
+        """The longest runs of the bytes flagged by `in_word`, within one text and between positions in `breaks`."""
         inside = np.concatenate([[False], in_word, [False]])
         edges = inside[1:] != inside[:-1]
-        edges[self.bounds] = True
+        edges[np.concatenate([self.bounds, *breaks])] = True
         starts, ends = np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
         return Words(self.data, starts, ends - starts, np.searchsorted(starts, self.bounds))
 
@@ -143,16 +147,24 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(pc.utf8_length(column).fill_null(0).to_numpy())
 
 
+def _is_within(points: np.ndarray, spans: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.searchsorted(np.ravel(spans), points, "right") % 2 == 1
+
+
 def plain_words(column: pa.Array) -> Words:
-    """The lower-cased words of each text, without the spaces and the ASCII, Latin-1 or general punctuation between."""
+    """The lower-cased words of each text, without the spaces and punctuation between.
+
+    In a script that sets no spaces, every character is a word.
+    """
     texts = Texts.of(pc.utf8_lower(column))
     data, in_word = texts.data, LETTER_OR_DIGIT[texts.data]
-    # In UTF-8, U+0080 to U+00BF are C2 and one more byte; U+2000 to U+207F are E2, 80 or 81, and one more.
-    latin = np.flatnonzero(data == 0xC2)
-    general = np.flatnonzero(data == 0xE2)
-    general = general[data[general + 1] <= 0x81]
-    in_word[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-    return texts.words(in_word)
+    # In UTF-8, U+0080 to U+00BF are C2 and one more byte. From E0 on a character has three bytes, and from F0 four.
+    latin, wide = np.flatnonzero(data == 0xC2), np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[wide] >= 0xF0)
+    points = np.frombuffer(str(data[ranges(wide, sizes)], "utf-8").encode("utf-32-le"), "<u4")
+    is_mark, is_alone = _is_within(points, WIDE_PUNCTUATION), _is_within(points, UNSPACED)
+    in_word[np.concatenate([latin, latin + 1, ranges(wide[is_mark], sizes[is_mark])])] = False
+    return texts.words(in_word, wide[is_alone], (wide + sizes)[is_alone])
 
 
 class HashIndex:

@@ -12,7 +12,7 @@ from perplake.llm.parcels import Parcel
 from perplake.llm.texts import NOT_WHITESPACE, HashIndex, Texts, Words, plain_words, portions
 from perplake.workspace import shared_folder
 
-TEXTS = st.lists(st.none() | st.text("ab É\t\n., ’漢", max_size=12), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab É\t\n., ’漢。\U00020000", max_size=12), max_size=6)
 
 
 def listed(words: Words) -> list[list[bytes]]:
@@ -26,7 +26,7 @@ def test_words_never_cross_texts(texts):
     column = pa.array(["sliced away", *texts], pa.string())[1:]
     view = Texts.of(column)
     assert listed(view.words(NOT_WHITESPACE[view.data])) == [(text or "").encode().split() for text in texts]
-    plain = [[word.encode() for word in re.findall(r"\w+", (text or "").lower())] for text in texts]
+    plain = [[word.encode() for word in re.findall(r"[漢\U00020000]|[abé]+", (text or "").lower())] for text in texts]
     assert listed(plain_words(column)) == plain
 
 
