@@ -193,7 +193,7 @@ def fit_languages(
     examples = profiled.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))).select(
         "lang", "ticket", "place", "profile.*", F.inline(constant(roles, role_type)[F.col("lang")])
     )
-    machines = examples.where("place <= quota").groupBy("machine")
+    machines = examples.where("place <= quota").repartitionById(len(contests), "machine").groupBy("machine")
     weights = np.zeros((len(contests), 2**FEATURE_BITS), np.float32)
     for machine, fitted in machines.applyInArrow(_fit_machine, "machine int, weights binary").collect():
         weights[machine] = np.frombuffer(fitted, "<f4")
