@@ -47,15 +47,16 @@ class WalkHasher:
         """For each repetition and sequence, a weighted sum of the words at which the walk is on its sampled steps."""
         words = np.pad(sequences, ((0, 0), (0, 1))).ravel()
         places = np.tile(np.arange(0, len(words), self._size + 1), (self._repetitions, 1))
-        sums, current = np.zeros((2, *places.shape), np.uint64)
-        all_coins = self._coins[..., None]
-        for coins, weights, sampled in zip(all_coins, mix(all_coins) | 1, self._sampled, strict=True):
-            words.take(places, out=current, mode="clip")
+        sums, current = np.zeros(places.shape, np.uint64), np.zeros(places.shape, np.uint32)
+        # Coins are tossed on the upper halves of words and multipliers, which processors multiply several at a time.
+        halves, all_coins = ((own >> 32).astype(np.uint32) for own in (words, self._coins[..., None]))
+        for coins, weights, sampled in zip(all_coins | 1, mix(self._coins[..., None]) | 1, self._sampled, strict=True):
             sampling = sampled.nonzero()
-            sums[sampling] += current[sampling] * weights[sampling]
+            sums[sampling] += words[places[sampling]] * weights[sampling]
+            halves.take(places, out=current, mode="clip")
             current *= coins
-            current >>= np.uint64(63)
-            places += current.view(np.int64)
+            current >>= 31
+            places += current
         return sums
 
 
@@ -87,10 +88,10 @@ def repetitions_for(size: int, edits: int, recall: float) -> int:
 def best_match(items: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The exact least edit distance between an item and any stretch of `words`, and where the first such one ends.
 
-    `items` is one item, or a matrix with one per row.
+    Either side is one sequence, or a matrix with one per row.
     """
-    ramp = np.arange(len(words) + 1)
-    distances = np.zeros((*items.shape[:-1], len(words) + 1), int)
+    ramp = np.arange(words.shape[-1] + 1, dtype=np.int32)
+    distances = np.zeros((*items.shape[:-1], len(ramp)), np.int32)
     for word in items.T:
         without_insertions, replaced = distances + 1, distances[..., :-1] + (words != word[..., None])
         np.minimum(without_insertions[..., 1:], replaced, out=without_insertions[..., 1:])

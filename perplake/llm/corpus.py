@@ -107,6 +107,11 @@ class WorkingTable:
         if replaces:
             replaces.drop()
 
+    @property
+    def uri(self) -> str:
+        """Where the Parquet files lie, for tasks that read them on their own."""
+        return f"{self._folder.uri}/rows"
+
     def drop(self) -> None:
         self._folder.remove()
 

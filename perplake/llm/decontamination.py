@@ -2,37 +2,40 @@
 
 Item-sized windows of each document are embedded by random walks and looked up among the items' keys (see `cgk`).
 A long item is filed in pieces, of which a copy must have one with no more than its share of the edits.
-A window is skipped only if it has too few word pairs in common with the items of its size to be close to any, which
-loses nothing. Each candidate is then verified by exact edit distance, so no clean document is ever flagged. The
-benchmark is indexed by tasks, in blocks of bounded size. These go to the documents, which are never shuffled.
+A window is skipped only if it has too few of an item's word triples in their places, which loses nothing. Each
+candidate is then verified by exact edit distance, so no clean document is ever flagged.
+
+Tasks index the benchmark in blocks of bounded size, and the tasks that read the documents fetch one block at a time
+from the shared folder. Only the matches are stored, and no text is shuffled to find them.
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache, partial
+from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.llm.cgk import WalkHasher, best_match, repetitions_for
-from perplake.llm.corpus import WorkingTable, read_table, text_udf
+from perplake.llm.corpus import WorkingTable, attach, document_key, read_table, store_result, text_udf
 from perplake.llm.texts import (
     GOLDEN,
     ROW_OVERHEAD_BYTES,
     HashIndex,
     mix,
-    owners_of,
     plain_words,
     ranges,
     run_bounds,
     run_starts,
     text_portions,
 )
-from perplake.operators.joins import unused_name
+from perplake.operators.joins import stack, unused_name
 from perplake.workspace import ship_package
 
 BLOCK_BYTES = 8 * 2**20
@@ -40,6 +43,9 @@ BLOCK_BYTES = 8 * 2**20
 BLOCK_FILL = 0.9
 INDEX_PART_BYTES = 2**16
 PIECE_WORDS = 80
+ANCHOR_WORDS = 3
+# From this many items on, it pays to count their missing words before working out their distances.
+CROWDED_CELL = 8
 WINDOW_WORDS_AT_ONCE = 2**18
 INDEX_PARTS = "share long, block long, start long, data binary"
 MATCHES = "array<struct<edit_distance: int, item_id: long, end_word: long>>"
@@ -51,8 +57,8 @@ class Tolerance:
     """What counts as a copy of an item, in words, ignoring case, spacing and punctuation.
 
     A copy may have `edit_ratio` of the item's words inserted, deleted or replaced, however long the item is. A share
-    `recall` of the copies with that many edits is found, more of those with fewer, and every exact one. Items of under
-    `min_words` words occur by chance, and are not searched for.
+    `recall` of the copies with that many edits is found, more of those with fewer, and every exact one. An item that is
+    too short for an edit is searched for exactly. In scripts without spaces, every character counts as a word.
 
     A single line of an item counts as a copy too if it has `min_line_words`: a question may leak without its answer,
     and line deduplication leaves such fragments behind.
@@ -60,12 +66,11 @@ class Tolerance:
 
     edit_ratio: float = 0.2
     recall: float = 0.95
-    min_words: int = 5
     min_line_words: int = 8
 
     def __post_init__(self):
-        if not (0 <= self.edit_ratio <= 0.3 and 0 < self.recall < 1 and self.min_words >= 2):
-            raise ValueError("edit_ratio must be from 0 to 0.3, recall between 0 and 1, and min_words at least 2")
+        if not (0 <= self.edit_ratio <= 0.3 and 0 < self.recall < 1 and self.min_line_words > 0):
+            raise ValueError("edit_ratio must be from 0 to 0.3, recall between 0 and 1, and min_line_words positive")
 
     def edits(self, size: int) -> int:
         return int(self.edit_ratio * size)
@@ -82,12 +87,18 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes() | np.uint64(1), words.bounds
 
 
-def _pair_hashes(words: np.ndarray) -> np.ndarray:
-    return mix(words[..., :-1] * GOLDEN + words[..., 1:])
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` words from each place on, along the last axis."""
+    hashes = words
+    for last in range(1, length):
+        hashes = hashes[..., :-1] * GOLDEN + words[..., last:]
+    return mix(hashes)
 
 
-def _size_bit(size: int) -> np.uint64:
-    return np.uint64(1 << size % 64)
+def _stretches(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` words from each start on, padded with zeros from its stop."""
+    places = starts[:, None] + np.arange(width)
+    return np.where(places < stops[:, None], words.take(places, mode="clip"), 0)
 
 
 class _SameSizeItems:
@@ -98,54 +109,114 @@ class _SameSizeItems:
         self.edits, pieces = tolerance.edits(self.size), ceil(self.size / PIECE_WORDS)
         self._piece_size, self._piece_edits = self.size // pieces, self.edits // pieces
         self._repetitions = tolerance.repetitions(ceil(self.size / pieces))
-        cut = words[:, : pieces * self._piece_size].reshape(-1, self._piece_size)
-        keys = WalkHasher(self._piece_size, self._repetitions).keys(cut).ravel()
+        self._covered = pieces * self._piece_size
+        self.anchor_words = min(ANCHOR_WORDS, self._piece_size // (self._piece_edits + 1))
+        keys = WalkHasher(self._piece_size, self._repetitions).keys(self._pieces()).ravel()
         order = np.argsort(keys)
         self._keys, self._items = keys[order], (order // (pieces * self._repetitions)).astype(np.int32)
 
-    def window_starts(self, known_pairs: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The windows that hold enough of the `known_pairs` to copy a piece, in which an edit spoils at most two."""
-        needed = self._piece_size - 1 - 2 * self._piece_edits
-        last = known_pairs[needed - 1 :]
-        first = known_pairs[: len(last)]
-        close = np.flatnonzero(last - first < self._piece_size - 1)
-        close = close[owners[first[close]] == owners[last[close] + 1]]
-        first, last = first[close], last[close]
-        earliest = np.maximum(last - (self._piece_size - 2), bounds[owners[first]])
-        earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
-        return ranges(earliest, first + 1 - earliest)
+    def _pieces(self) -> np.ndarray:
+        return self.words[:, : self._covered].reshape(-1, self._piece_size)
+
+    def anchors(self) -> np.ndarray:
+        """The distinct (hash, place) of the pieces' *anchors*, the disjoint runs of words into which they are cut.
+
+        An edit spoils one anchor at most, so a copy keeps as many as a piece has more than edits.
+        """
+        runs = _run_hashes(self._pieces(), self.anchor_words)[:, :: self.anchor_words]
+        places = np.indices(runs.shape, np.uint64)[1] * self.anchor_words
+        return np.unique(np.column_stack([runs.ravel(), places.ravel()]), axis=0)
+
+    def window_starts(self, hits: np.ndarray, places: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The windows that may copy a piece, given where anchors were hit, their places in pieces, and their texts.
+
+        Each anchor that a copy keeps implies the copy's start, give or take its edits.
+        """
+        order, slack = np.argsort(hits - places), self._piece_edits
+        implied, kept = (hits - places)[order], self._piece_size // self.anchor_words - slack
+        backing = np.searchsorted(implied, implied + slack, "right") - np.searchsorted(implied, implied - slack)
+        order, implied = order[backing >= kept], implied[backing >= kept]
+        firsts, stops = np.maximum(implied - slack, text_starts[order]), np.minimum(implied + slack, hits[order]) + 1
+        firsts, stops = np.sort(firsts[firsts < stops]), np.sort(stops[firsts < stops])
+        firsts[1:] = np.maximum(firsts[1:], stops[:-1])
+        # A run that is an anchor at several places backs itself, so the distinct hits are counted too.
+        starts, backed = ranges(firsts, stops - firsts), np.unique(hits[order])
+        return starts[backed.searchsorted(starts + self._piece_size + slack) - backed.searchsorted(starts) >= kept]
 
     def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The items that share a key with a window of a *cell*, which is `size` consecutive starts, and its last start.
 
-        Cells are counted from the end of their text, beyond which a window is padded. A key is looked up once per cell,
-        so however many items share a template, no more are listed at once than the index holds.
+        Cells are counted from the end of their text, beyond which a window is padded. Equal windows are embedded once,
+        and a key is looked up once per cell, so however many items share a template, no more are listed at once than
+        the index holds.
         """
         hasher = WalkHasher(self._piece_size, self._repetitions)
         at_once = WINDOW_WORDS_AT_ONCE // self._piece_size
+        scramblers = mix(mix(np.arange(1, self._piece_size + 1, dtype=np.uint64))) | 1
         cells = starts + (ends - 1 - starts) % self.size
         for first in range(0, len(starts), at_once):
-            places = starts[first : first + at_once, None] + np.arange(self._piece_size)
-            windows = np.where(places < ends[first : first + at_once, None], words.take(places, mode="clip"), 0)
-            keys = hasher.keys(windows)
-            is_filed = self._keys.take(np.searchsorted(self._keys, keys), mode="clip") == keys
-            keys, cell_of = keys[is_filed], cells[first + is_filed.nonzero()[0]]
-            for start, stop in pairwise(run_bounds(run_starts(cell_of))):
-                shared = np.unique(keys[start:stop])
-                low, high = (np.searchsorted(self._keys, shared, side) for side in ("left", "right"))
-                yield cell_of[start], np.unique(self._items[ranges(low, high - low)])
-
-    def verify(self, items: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Those of the `items` of which `words` hold a copy, each with its edit distance and its end."""
-        at_once = max(WINDOW_WORDS_AT_ONCE // len(words), 1)
-        for first in range(0, len(items), at_once):
-            some = items[first : first + at_once]
-            # Every word of an item that is missing altogether costs an edit.
-            some = some[np.isin(self.words[some], words, invert=True).sum(axis=1) <= self.edits]
-            if len(some):
-                distances, ends = best_match(self.words[some], words)
-                close = distances <= self.edits
-                yield from zip(some[close], distances[close], ends[close], strict=True)
+            some = slice(first, first + at_once)
+            windows = _stretches(words, starts[some], ends[some], self._piece_size)
+            _, distinct, alike = np.unique(windows @ scramblers, return_index=True, return_inverse=True)
+            lows, highs = self._filed(hasher.keys(windows[distinct]))
+            rows, shared, items = np.flatnonzero((lows < highs).any(axis=1)[alike]), None, None
+            for start, stop in pairwise(run_bounds(run_starts(cells[first + rows]))):
+                if (own := sorted(set(alike[rows[start:stop]].tolist()))) != shared:
+                    shared, is_filed = own, lows[own] < highs[own]
+                    low, high = (np.unique(side[own][is_filed]) for side in (lows, highs))
+                    items = np.unique(self._items[ranges(low, high - low)])
+                yield cells[first + rows[start]], items
+
+    def _filed(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, where its stretch of the index starts and where it stops. Sorted keys are found faster."""
+        order, limits = keys.argsort(axis=None), np.empty((2, keys.size), np.int64)
+        limits[:, order] = [self._keys.searchsorted(keys.flat[order], side) for side in ("left", "right")]
+        return limits.reshape(2, *keys.shape)
+
+    def copies(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The verified copies that these windows lead to: each one's text, item, edit distance and end in the text."""
+
+        def suspects() -> Iterator[tuple[int, int, int, int]]:
+            for last, items in self.candidates(words, starts, bounds[bounds.searchsorted(starts, "right")]):
+                # The windows of a cell are verified as one stretch, with room for a whole copy on each side.
+                text = bounds.searchsorted(last, "right") - 1
+                start, stop = max(last - before, bounds[text]), min(last + after, bounds[text + 1])
+                if len(items) >= CROWDED_CELL:
+                    items = items[np.isin(self.words[items], words[start:stop], invert=True).sum(axis=1) <= self.edits]
+                yield from ((text, item, start, stop) for item in items)
+
+        before, after = 2 * self.size - self._piece_size + self.edits, self.size + self.edits + self._piece_edits
+        for some in batched(suspects(), max(WINDOW_WORDS_AT_ONCE // (before + after), 1)):
+            texts, items, firsts, stops = np.array(some).T
+            distances, ends = best_match(self.words[items], _stretches(words, firsts, stops, before + after))
+            found = np.column_stack([texts, items, distances, firsts + ends - bounds[texts]])
+            yield from found[distances <= self.edits].tolist()
+
+
+class _Anchors:
+    """The anchors of all groups of items, which tell a text's few windows that are worth embedding."""
+
+    def __init__(self, groups: Sequence[_SameSizeItems]):
+        self._lengths = sorted({group.anchor_words for group in groups})
+        anchors = [np.zeros((0, 2), np.uint64), *(group.anchors() for group in groups)]
+        hashes, places = np.concatenate(anchors).T
+        order = np.argsort(hashes)
+        self._groups = np.repeat(np.arange(len(anchors)) - 1, list(map(len, anchors)))[order]
+        self._places, self._uses = places[order].astype(np.int64), run_bounds(run_starts(hashes[order]))
+        self._index = HashIndex(hashes[order][self._uses[:-1]])
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number of each group with an anchor among `words`, where those stand, and their places in its pieces."""
+        for length in self._lengths:
+            positions, keys = self._index.find(_run_hashes(words, length))
+            positions, (keys, counts) = positions[np.argsort(keys)], np.unique(keys, return_counts=True)
+            sizes = self._uses[keys + 1] - self._uses[keys]
+            uses, key_of = ranges(self._uses[keys], sizes), np.repeat(np.arange(len(keys)), sizes)
+            order, firsts = np.argsort(self._groups[uses]), counts.cumsum() - counts
+            for start, stop in pairwise(run_bounds(run_starts(self._groups[uses[order]]))):
+                own_uses, own_keys = uses[order[start:stop]], key_of[order[start:stop]]
+                found = positions[ranges(firsts[own_keys], counts[own_keys])]
+                yield self._groups[own_uses[0]], found, np.repeat(self._places[own_uses], counts[own_keys])
 
 
 class BenchmarkIndex:
@@ -153,9 +224,9 @@ class BenchmarkIndex:
 
     def __init__(self, block: pa.Table, tolerance: Tolerance):
         items = list(zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True))
-        passages = [(*item, tolerance.min_words) for item in items]
+        passages = [(*item, 1) for item in items]
         lines = ((item_id, line) for item_id, text in items if "\n" in text for line in text.split("\n"))
-        passages += [(*line, max(tolerance.min_line_words, tolerance.min_words)) for line in lines]
+        passages += [(*line, tolerance.min_line_words) for line in lines]
         item_ids, texts, min_sizes = zip(*passages, strict=True)
         words, bounds = _word_hashes(pa.array(texts, pa.string()))
         sizes = np.where(np.diff(bounds) >= min_sizes, np.diff(bounds), 0)
@@ -164,31 +235,18 @@ class BenchmarkIndex:
             members = np.flatnonzero(sizes == size)
             ids = [item_ids[member] for member in members]
             self._groups.append(_SameSizeItems(ids, words[bounds[members, None] + np.arange(size)], tolerance))
-
-        self._pairs = HashIndex(np.unique(_pair_hashes(words)))
-        self._pair_sizes = np.zeros(len(self._pairs.keys), np.uint64)
-        for group in self._groups:
-            self._pair_sizes[np.searchsorted(self._pairs.keys, _pair_hashes(group.words))] |= _size_bit(group.size)
+        self._anchors = _Anchors(self._groups)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the closest copy of every item that it contains."""
         words, bounds = _word_hashes(texts)
-        owners = owners_of(bounds)
-        known_pairs, places = self._pairs.find(_pair_hashes(words))
-        pair_sizes = self._pair_sizes[places]
         closest: list[dict] = [{} for _ in range(len(texts))]
-        for group in self._groups:
-            starts = group.window_starts(known_pairs[pair_sizes & _size_bit(group.size) > 0], owners, bounds)
-            if not len(starts):
-                continue
-            for last, items in group.candidates(words, starts, bounds[owners[starts] + 1]):
-                # The windows of a cell are verified as one stretch, with room for a whole copy on each side.
-                text = owners[last]
-                stretch = [last - 2 * group.size - group.edits, last + 2 * group.size]
-                start, stop = np.clip(stretch, *bounds[text : text + 2])
-                for item, distance, end in group.verify(items, words[start:stop]):
-                    match, item_id = (distance, start + end - bounds[text]), group.ids[item]
-                    closest[text][item_id] = min(closest[text].get(item_id, match), match)
+        for number, hits, places in self._anchors.hits(words):
+            group = self._groups[number]
+            starts = group.window_starts(hits, places, bounds[bounds.searchsorted(hits, "right") - 1])
+            for text, item, *match in group.copies(words, bounds, starts):
+                own, item_id = closest[text], group.ids[item]
+                own[item_id] = min(own.get(item_id, match), match)
         matches = [[(distance, item_id, end) for item_id, (distance, end) in own.items()] for own in closest]
         return pa.array(matches, ARROW_MATCHES)
 
@@ -211,13 +269,27 @@ def _store_indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int)
     return WorkingTable(dealt.groupBy("share").applyInArrow(build, INDEX_PARTS), "benchmark-indexes")
 
 
-def _indexes(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[BenchmarkIndex]:
-    """The finished indexes, fetched one at a time. Each is of at most `block_bytes` of items, or of a single one."""
-    parts = _store_indexes(benchmark, tolerance, block_bytes)
-    for share, block in sorted(parts.rows.where("start = 0").select("share", "block").collect()):
-        own = parts.rows.where((F.col("share") == share) & (F.col("block") == block)).select("start", "data")
-        yield pickle.loads(b"".join(data for _, data in sorted(own.collect())))
-    parts.drop()
+@lru_cache(maxsize=1)
+def _fetch_index(uri: str, share: int, block: int) -> BenchmarkIndex:
+    parts = pq.read_table(uri, columns=["start", "data"], filters=[("share", "=", share), ("block", "=", block)])
+    return pickle.loads(b"".join(parts.sort_by("start")["data"].to_pylist()))
+
+
+def _search_block(uri: str, share: int, block: int, texts: pa.Array) -> pa.Array:
+    return _fetch_index(uri, share, block).search(texts)
+
+
+def _matches(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
+    """Each `document` (see `document_key`) that contains an item, with its `matches`."""
+    indexes, key = _store_indexes(benchmark, tolerance, block_bytes), document_key().alias("document")
+    found = [documents.limit(0).select(key, F.inline(F.array().cast(MATCHES)))]
+    for share, block in sorted(indexes.rows.where("start = 0").select("share", "block").collect()):
+        search = text_udf(partial(_search_block, indexes.uri, share, block), MATCHES)
+        listed = documents.select(key, search("text").alias("matches"))
+        found.append(listed.select("document", F.inline_outer("matches")).where("end_word IS NOT NULL"))
+    match = F.min(F.struct("edit_distance", "item_id", "end_word")).alias("match")
+    closest = stack(found).groupBy("document", "item_id").agg(match)
+    return closest.groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
 
 def find_contamination(
@@ -231,25 +303,16 @@ def find_contamination(
     """Add `column`: a match for each `benchmark` row (`item_id`, `text`) that the document contains, closest first.
 
     A match has the `item_id`, the `edit_distance` in words, and the number of the document's words up to the copy's
-    end. Items that share an id, or whose id is null, give one match. Null and empty texts neither match nor are
+    end. Items that share an id, or whose id is null, give one match. Texts without a word neither match nor are
     matched. Each `block_bytes` of the benchmark take one pass over the documents.
     """
-    found, stored = documents.withColumn(column, F.array().cast(MATCHES)), None
-    for number, index in enumerate(_indexes(benchmark, tolerance, block_bytes)):
-        if number:
-            stored = WorkingTable(found, "partly-searched", replaces=stored)
-            found = stored.rows
-        search = text_udf(index.search, MATCHES)
-        found = found.withColumn(column, F.concat(column, search("text")))
-
-    def add_new(kept: Column, match: Column) -> Column:
-        seen = F.exists(kept, lambda earlier: earlier["item_id"].eqNullSafe(match["item_id"]))
-        return F.when(seen, kept).otherwise(F.array_append(kept, match))
-
-    return found.withColumn(column, F.aggregate(F.sort_array(column), F.array().cast(MATCHES), add_new))
+    found = store_result(partial(_matches, documents, benchmark, tolerance, block_bytes), "benchmark-matches")
+    attached = attach(documents, document_key(), found.rows, column)
+    return attached.withColumn(column, F.coalesce(column, F.array().cast(MATCHES)))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The documents that contain no benchmark item, unchanged and repeats included. Null and empty texts stay."""
     matches = unused_name(documents, "matches")
     return find_contamination(documents, benchmark, tolerance, column=matches).where(F.size(matches) == 0).drop(matches)
 

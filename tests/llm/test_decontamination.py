@@ -1,13 +1,20 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perplake.llm import decontamination
 from perplake.llm.cgk import best_match, repetitions_for
-from perplake.llm.decontamination import Tolerance, benchmark_contamination, find_contamination, remove_contaminated
+from perplake.llm.decontamination import (
+    BenchmarkIndex,
+    Tolerance,
+    benchmark_contamination,
+    find_contamination,
+    remove_contaminated,
+)
 from tests.builders import frame, rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, table_of, word
 
@@ -95,12 +102,43 @@ def test_odd_items_and_documents_in_one_block_or_several(spark, block_bytes):
     leaks = [(1, restyled), (2, f"{prose(dice, 400_000)} {answer} so {question}")]
     documents, benchmark = table_of(spark, [*leaks, *odd_documents()]), frame(spark, ITEMS, items)
     found = find_contamination(documents, benchmark, block_bytes=block_bytes).where("size(matches) > 0")
-    assert rows_of(found, "doc_id", "matches") == [(1, [(0, 1, 25)]), (2, [(0, None, 400_015), (0, 1, 400_041)])]
+    expected = [(1, [(0, 1, 25)]), (2, [(0, None, 400_015), (0, 1, 400_041)]), (9_004, [(0, 5, 1)])]
+    assert rows_of(found, "doc_id", "matches") == expected
+
+
+def test_short_items_are_found_exactly_and_unspaced_ones_by_character(spark):
+    # The questions are made up for the test.
+    chinese = "一列火车从甲站开往乙站，每小时行驶八十公里，三小时后到达，两站相距多少公里？"
+    items = [(1, "Who wrote Paradise Lost"), (2, chinese), (3, "?!"), (4, "red herring")]
+    texts = ["Quiz: who wrote “Paradise Lost”?", "Who wrote Paradise Regained", "red", "herring", f"第1题{chinese}答"]
+    texts += [chinese.replace("八十", "九十五").replace("，", " "), chinese[:20], "a red herring!"]
+    found = find_contamination(table_of(spark, enumerate(texts), partitions=1), frame(spark, ITEMS, items))
+    matches = rows_of(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "edit_distance")
+    assert matches == [(0, 1, 0), (4, 2, 0), (5, 2, 2), (7, 4, 0)]
+
+
+def test_the_window_of_a_copy_is_always_embedded_and_hardly_any_other(monkeypatch):
+    def note_starts(group, words, starts, ends):
+        embedded.update((group.size, start) for start in starts.tolist())
+        return ()
+
+    dice, embedded, planted = Random(20), set(), set()
+    items, words = [prose(dice, dice.randint(12, 80)).split() for _ in range(5_000)], []
+    for item in items[:300]:
+        planted.add((len(item), len(words)))
+        words += edited(item, len(item) // 5, dice) + prose(dice, 9).split()
+    index = BenchmarkIndex(pa.table({"item_id": range(5_000), "text": list(map(" ".join, items))}), Tolerance())
+    monkeypatch.setattr(decontamination._SameSizeItems, "candidates", note_starts)
+    index.search(pa.array([prose(dice, 20_000)]))
+    assert len(embedded) < 2_000
+    embedded.clear()
+    index.search(pa.array([" ".join(words)]))
+    assert planted <= embedded
 
 
 def test_items_are_hashed_and_filed_by_tasks_only(spark, monkeypatch):
-    # Tasks import the module afresh, so only this process loses the means to index.
-    for name in ("plain_words", "WalkHasher"):
+    # Tasks import the module afresh, so only this process loses the means to build or to load an index.
+    for name in ("plain_words", "WalkHasher", "pq"):
         monkeypatch.delattr(decontamination, name)
     dice = Random(18)
     items = [(item, prose(dice, 20)) for item in range(30)]
