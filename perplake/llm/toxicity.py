@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.llm.corpus import WorkingTable, in_fold, read_table, text_or_empty, text_udf
+from perplake.llm.corpus import WorkingTable, attach, in_fold, read_table, text_or_empty, text_udf
 from perplake.llm.positive_unlabelled import Examples, fit_ensemble, sigmoid
 from perplake.llm.texts import HashIndex, bounds_of, list_array, mix, owners_of, plain_words
+from perplake.operators.joins import unused_name
 
 logger = logging.getLogger(__name__)
 
@@ -156,8 +157,21 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity(documents.where(training), verdicts.where("toxic = 1"), prior)
 
 
-def remove_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents that score below one half, unchanged and repeats included. Null and empty texts stay."""
+def confirmed_toxic(labels: DataFrame) -> DataFrame:
+    """The `doc_id` of each toxic example that `fit_on_labels` may learn from."""
+    return labels.where(~in_fold(HELD_OUT_FOLD, FOLDS) & (F.col("toxic") == 1)).select("doc_id")
+
+
+def remove_toxic(documents: DataFrame, model: ToxicityModel, toxic_ids: DataFrame | None = None) -> DataFrame:
+    """The documents that score below one half, unchanged and repeats included. Null and empty texts stay.
+
+    One whose `doc_id` is among the `toxic_ids` goes whatever its score. A null id is never among them.
+    """
+    if toxic_ids is not None:
+        is_confirmed = unused_name(documents, "is_confirmed")
+        confirmed = toxic_ids.select("doc_id").dropna().distinct().withColumn("toxic", F.lit(True))
+        marked = attach(documents, F.col("doc_id"), WorkingTable(confirmed, "confirmed-toxic").rows, is_confirmed)
+        documents = marked.where(F.isnull(is_confirmed)).drop(is_confirmed)
     return documents.where(model.score() < THRESHOLD)
 
 

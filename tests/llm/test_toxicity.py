@@ -10,7 +10,15 @@ import pytest
 from perplake.llm import toxicity
 from perplake.llm.corpus import read_table
 from perplake.llm.positive_unlabelled import Examples, non_negative_risk
-from perplake.llm.toxicity import Markers, ToxicityModel, fit_on_labels, fit_toxicity, remove_toxic, toxicity_scores
+from perplake.llm.toxicity import (
+    Markers,
+    ToxicityModel,
+    confirmed_toxic,
+    fit_on_labels,
+    fit_toxicity,
+    remove_toxic,
+    toxicity_scores,
+)
 from tests.builders import frame, rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, table_of
 
@@ -99,6 +107,17 @@ def test_held_out_labels_and_the_partitioning_have_no_effect(spark):
     assert weights(False, 1) == weights(True, 4)
 
 
+def test_confirmed_documents_go_whatever_their_score_unless_they_are_held_out(spark):
+    documents = [*odd_documents(20), *((doc, "harmless") for doc in range(20))]
+    table, verdicts = table_of(spark, documents), [(None, 1), (9_004, 0), (9_005, None), (9_008, 1), (9_008, 1)]
+    labels = frame(spark, "doc_id bigint, toxic int", [*verdicts, *((doc, 1) for doc in range(20))])
+    kept = remove_toxic(table, fit_on_labels(table, labels.limit(0)), confirmed_toxic(labels))
+    gone = {doc for doc in (*range(20), 9_008) if crc32(b"%d" % doc) % 5}
+    assert 0 < len(gone) < 21
+    assert kept.columns == table.columns
+    assert rows_of(kept, "doc_id", "text") == in_order(row for row in documents if row[0] not in gone)
+
+
 def test_without_toxic_examples_everything_scores_zero(spark):
     for documents in (odd_documents(), []):
         table = table_of(spark, documents)
