@@ -4,6 +4,8 @@ Toxic documents go, copied blocks of lines are deleted, one document of each cla
 that contain a benchmark item go, and the rest is tokenized and packed. Each stage is written as Parquet and read back
 by the next, so a lost executor costs one task and no stage is computed twice.
 
+A copied block stays only in its first holder. If a later stage drops that document, the block goes with it.
+
 All stages but the last return the columns that they were given. Null, empty and repeated rows are treated as
 `perplake.llm` describes, and an empty table stays empty.
 """
@@ -21,14 +23,15 @@ from perplake.llm.line_dedup import delete_lines, find_copied_lines
 from perplake.llm.packing import assemble_sequences, pack_documents
 from perplake.llm.resuming import reuse_or_run
 from perplake.llm.simhash import keep_first_of_class, near_duplicate_classes
-from perplake.llm.toxicity import fit_on_labels, remove_toxic
+from perplake.llm.toxicity import confirmed_toxic, fit_on_labels, remove_toxic
 from perplake.operators.joins import unused_name
 from perplake.session import build_session
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from those labelled toxic, rejects."""
-    return remove_toxic(docs, fit_on_labels(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a classifier rejects, and the confirmed toxic ones from which it was learnt."""
+    labels = read_table(spark, sf_dir, "labels")
+    return remove_toxic(docs, fit_on_labels(docs, labels), confirmed_toxic(labels))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
