@@ -14,6 +14,7 @@ The texts are shuffled once, into blocks, which all three passes over them reuse
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -251,8 +252,9 @@ def remove_repeats(
 
     Earlier is in a document with a lower id, or further left in the same one. No match crosses documents, and all are
     judged on the input. For each row this gives its `doc_id` and `n_bytes`, the longest removed `spans` (`start`,
-    `stop`), and the `kept` bytes, which may end inside a character at a cut. Null texts are empty, null ids come last,
-    and rows that repeat both id and text are not earlier than one another. Other columns are left behind.
+    `stop`), and the `kept` bytes, which may end inside a character at a cut; `kept_documents` makes texts of them. Null
+    texts are empty, null ids come last, and rows that repeat both id and text are not earlier than one another. Other
+    columns are left behind.
 
     The other parameters bound what a task holds at once, and never change the result.
     """
@@ -284,6 +286,24 @@ def remove_repeats(
     return results.withColumn("copies", F.explode_outer(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
+def _whole_characters(kept: bytes, spans: list[dict]) -> str:
+    """Each piece is decoded alone, so that the halves of two characters do not make a third across a cut."""
+    removed_before = accumulate((span["stop"] - span["start"] for span in spans), initial=0)
+    cuts = (span["start"] - removed for span, removed in zip(spans, removed_before, strict=False))
+    return "".join(kept[start:stop].decode(errors="ignore") for start, stop in pairwise([0, *cuts, len(kept)]))
+
+
+def kept_documents(results: DataFrame) -> DataFrame:
+    """The `doc_id` and the remaining `text` of each row of `remove_repeats`. A character that a cut splits goes too."""
+
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            texts = map(_whole_characters, batch["kept"].to_pylist(), batch["spans"].to_pylist())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
+
+    return map_batches(results.select("doc_id", "kept", "spans"), decode, "doc_id long, text string")
+
+
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it repeats earlier passages, and a digest of the bytes that are left."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(

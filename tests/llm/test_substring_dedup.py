@@ -12,7 +12,8 @@ from xxhash import xxh64_intdigest
 
 from perplake.crosscheck import sql_for
 from perplake.llm.anchors import find_stretches
-from perplake.llm.substring_dedup import deduplicated_substrings, remove_repeats
+from perplake.llm.packing import pack_documents
+from perplake.llm.substring_dedup import deduplicated_substrings, kept_documents, remove_repeats
 from perplake.llm.suffix_arrays import common_prefixes, merge_repeats, suffix_array
 from perplake.llm.texts import Texts
 from tests.builders import rows_of
@@ -101,6 +102,16 @@ def test_odd_rows_and_no_rows(spark):
         assert rows_of(remove_repeats(table_of(spark, documents))) == by_brute_force(documents, 100)
 
 
+def test_kept_texts_are_cut_between_characters_and_can_be_packed(spark):
+    # The letters before the passage end in the same byte, and those after it begin with the same.
+    passage = "a shared passage"
+    documents = [(1, f"é{passage}ü"), (2, f"x©{passage}ö漢{passage}z"), (3, passage), (4, None)]
+    kept = kept_documents(remove_repeats(table_of(spark, documents), window=12))
+    assert rows_of(kept) == [documents[0], (2, "x漢z"), (3, ""), (4, "")]
+    assert rows_of(pack_documents(kept), "doc_id") == [(1,), (2,), (3,), (4,)]
+    assert kept_documents(remove_repeats(table_of(spark, []))).isEmpty()
+
+
 def test_the_sample_corpus(spark, sample_dir):
     documents = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     result = deduplicated_substrings(spark, sample_dir)
