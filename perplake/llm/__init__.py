@@ -2,7 +2,8 @@
 
 They work on *documents*: rows with a `doc_id` and a `text`, and any other columns. Unless a job says otherwise:
 
-- a null text is the empty text, and texts of any length are processed whole;
+- a null text is the empty text;
+- texts of any length are processed whole, so a task's memory follows the longest: allow 50 times its size;
 - a null `doc_id` orders after every other id, and rows that share an id are ordered by a hash of their text;
 - rows that repeat both id and text each get the result that one of them would get alone;
 - an empty table gives an empty result;

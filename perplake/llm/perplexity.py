@@ -92,7 +92,7 @@ def score_corpus(corpus: WorkingTable, model: BigramModel) -> DataFrame:
     seatings, and `perplexity` follows from it. `base_score` is the same under add-one unigram counts, for comparison.
     `n_tokens` counts the end token, which is all that a null or empty text has, and `n_known` those seen in training.
     Null and repeated ids are scored like any other row, and a repeated row also counts repeatedly in training. Without
-    any training text, every probability is 1.
+    any training text, every probability is 1. The documents' other columns are left behind.
     """
     questions = parcels.for_each(corpus.rows, partial(_ask_dishes, model.dish_buckets))
     on_dishes = parcels.store(parcels.by_bucket([model.dishes.rows, questions], _tell_dishes), "dish-replies")

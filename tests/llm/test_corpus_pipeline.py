@@ -1,5 +1,7 @@
+from collections.abc import Sequence
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,11 +23,11 @@ PLANTED = {
 
 @pytest.fixture
 def corpus_dir(spark, tmp_path):
-    def write(documents: list) -> str:
+    def write(documents: list, items: Sequence[str] = (ITEM,)) -> str:
         tables = {
             "documents": table_of(spark, documents).withColumn("n_chars", F.length("text").cast("bigint")),
             "labels": frame(spark, "doc_id bigint, toxic int", [(doc, int(doc % 5 == 0)) for doc in range(0, 600, 2)]),
-            "benchmark": frame(spark, "item_id bigint, text string", [(1, ITEM)]),
+            "benchmark": frame(spark, "item_id bigint, text string", enumerate(items)),
         }
         for name, rows in tables.items():
             rows.write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -54,6 +56,16 @@ def test_each_stage_removes_its_own_cases_from_what_the_one_before_kept(spark, c
     assert rows_of(packed, "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_the_sequences_hold_a_clean_passage_once_and_nothing_of_an_item_that_lost_a_line(spark, corpus_dir, library):
+    question, answer = prose(Random(1), 15), prose(Random(2), 15)
+    leaks = {705: f"{prose(Random(3), 20)}\n{question}", 706: f"{question}\n{answer}\n{ORIGINAL}"}
+    data_dir = corpus_dir([*corpus(), *PLANTED.items(), *leaks.items()], items=[ITEM, f"{question}\n{answer}"])
+    packed = b"".join(ids for _, ids in rows_of(corpus_pipeline.run(spark, data_dir), "sequence_id", "ids"))
+    text = library.decode(np.frombuffer(packed, "<u4").tolist())
+    assert [text.count(passage) for passage in (ORIGINAL, OWN_LINE, ITEM, question, answer)] == [1, 1, 0, 0, 0]
+    assert [doc for doc, own in corpus() if own not in text] == list(range(0, 600, 5))
+
+
 def test_no_documents_give_no_sequences(spark, corpus_dir):
     sequences = corpus_pipeline.run(spark, corpus_dir([]))
     assert (sequences.columns, sequences.count()) == (["sequence_id", "n_tokens", "ids", "boundaries"], 0)

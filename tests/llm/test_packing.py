@@ -1,6 +1,4 @@
-import os
 from collections import Counter
-from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from perplake.llm import tokenization
-from perplake.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents, packed_pieces
+from perplake.llm.packing import assemble_sequences, pack_documents, packed_pieces
 from perplake.llm.tokenization import CachingTokenizer
 from tests.builders import rows_of
 from tests.llm.corpora import odd_documents, table_of
@@ -21,11 +19,6 @@ WORDS = ("'s", "'", "the", " internationali", "É", "漢", "12", ".", "\0", "<|e
 FRAGMENTS = st.sampled_from(SPACES + WORDS) | st.text(max_size=2)
 
 
-@pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
-
-
 @pytest.fixture(scope="module")
 def caching(library) -> CachingTokenizer:
     """With so few slots that words keep evicting one another."""
