@@ -1,5 +1,6 @@
 """Live figures per trader that depend on the order of events, and so must make room for late ones."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 from functools import partial
 from itertools import groupby
@@ -9,64 +10,113 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perplake.functions.amounts import totals
+from perplake.functions.periods import DAY, floor_to
 from perplake.functions.trading import NOTIONAL_INPUTS, notional, volume_tier
+from perplake.operators.joins import stack, stored_lookup
+from perplake.operators.probing import Probe
 from perplake.plans.accounts.portfolio import TRADE_COLUMNS, TRANSFER_COLUMNS, margin_events
 from perplake.plans.competitions.quests import QUEST_MIN_VOLUME, QUEST_START_BLOCK
 from perplake.sinks.folding_table import FoldingTable, newest_by
+from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import CHAIN_BLOCKS, TRADES, TRANSFERS
 from perplake.streaming.state import Rows, StateJob, fold_by_key, once_each
 
 HOLDING = ["account", "asset"]
 BALANCE_SCHEMA = "balance decimal(38,18), events bigint, last_ts bigint"
+# A holding whose transfers since its last trade fall into more seconds than this keeps them by the day.
+MAX_KEPT_SECONDS = 512
 
 
 class Move(NamedTuple):
-    """A trade, which sets a balance to its `amount`, or transfers, which add it. It stands for so many `events`."""
+    """A trade, which sets a balance to its `amount`, or the transfers from `first_ts` through `ts`, which add it."""
 
     ts: int
     trade_id: str | None
     amount: Decimal
     events: int
+    first_ts: int
 
 
-def since_last_trade(rows: Rows) -> list[Move]:
-    """A holding's last trade, which also counts all events before it, and the transfers of each second since.
+def _summed(transfers: Iterable[Move], seconds: int) -> list[Move]:
+    sums = []
+    for _, own in groupby(sorted(transfers, key=attrgetter("ts")), key=lambda move: move.ts // seconds):
+        times, _, amounts, events, first_times = zip(*own, strict=True)
+        sums.append(Move(times[-1], None, sum(amounts), sum(events), min(first_times)))
+    return sums
+
+
+def since_last_trade(max_seconds: int, rows: Rows) -> list[Move]:
+    """A holding's last trade, which also counts all events before it, and the transfers of each second or day since.
 
     A late trade can only move the last one forward, so nothing before it can matter again.
     """
     moves = [Move(*row) for row in rows]
     trade = max((move for move in moves if move.trade_id is not None), default=None)
-    transfers = (move for move in moves if move.trade_id is None and (trade is None or move.ts >= trade.ts))
-    seconds = []
-    for ts, own in groupby(sorted(transfers, key=attrgetter("ts")), key=attrgetter("ts")):
-        _, _, amounts, events = zip(*own, strict=True)
-        seconds.append(Move(ts, None, sum(amounts), sum(events)))
+    since = _summed((move for move in moves if move.trade_id is None and (trade is None or move.ts >= trade.ts)), 1)
+    if len(since) > max_seconds:
+        since = _summed(since, DAY)
     if trade is None:
-        return seconds
-    settled = sum(move.events for move in moves) - sum(second.events for second in seconds)
-    return [trade._replace(events=settled), *seconds]
+        return since
+    settled = sum(move.events for move in moves) - sum(move.events for move in since)
+    return [trade._replace(events=settled), *since]
 
 
 def _balance(_: Rows, moves: list[Move]) -> list[tuple]:
-    return [(sum(move.amount for move in moves), sum(move.events for move in moves), moves[-1].ts)]
+    """If the trade lies amid a sum of transfers, the balance leaves out those of its day, and says from when."""
+    (first, *later), counts = moves, (sum(move.events for move in moves), moves[-1].ts)
+    if first.trade_id is None or all(move.first_ts >= first.ts for move in later):
+        return [(sum(move.amount for move in moves), *counts, None)]
+    return [(first.amount + sum(move.amount for move in later if move.ts // DAY > first.ts // DAY), *counts, first.ts)]
+
+
+def _with_left_out_transfers(balances: DataFrame, log: StoredTable) -> DataFrame:
+    """Add to each balance the logged transfers from its `left_out_from` to the end of that day."""
+    gaps = balances.select(*HOLDING, "left_out_from").dropna()
+    if gaps.isEmpty():
+        return balances
+    logged = log.read_near(Probe.of(gaps, HOLDING, "left_out_from", after=DAY)).distinct()
+    is_left_out = F.col("left_out_from").between(floor_to("ts", DAY), F.col("ts"))
+    left_out = stored_lookup(logged, gaps, HOLDING, spread_by=["id"]).where(is_left_out)
+    parts = stack([balances, left_out.select(*HOLDING, F.col("amount").alias("balance"))]).groupBy(*HOLDING)
+    return parts.agg(*totals("balance", "events"), F.max("last_ts").alias("last_ts"))
 
 
 class Portfolio(StateJob):
-    """Keeps every trader's margin per asset: the margin after the last trade, plus the transfers since."""
+    """Keeps every trader's margin per asset: the margin after the last trade, plus the transfers since.
+
+    A proxy has transfers but no trades of its own, so its state would grow with every one. Beyond `max_kept_seconds` it
+    holds a sum per day instead. A trade that falls amid such a sum is settled from that day's part of a log of the
+    transfers, so the limit never changes a balance.
+    """
 
     feeds = (TRADES.only(*TRADE_COLUMNS), TRANSFERS.only(*TRANSFER_COLUMNS))
 
+    def __init__(self, spark: SparkSession, folder: str, max_kept_seconds: int = MAX_KEPT_SECONDS):
+        super().__init__(spark, folder)
+        self.max_kept_seconds = max_kept_seconds
+
     def balances(self) -> FoldingTable:
         schema = f"account string, asset string, {BALANCE_SCHEMA}"
         return self.folding_table("balances", schema, HOLDING, newest_by(HOLDING, ["events"]))
 
+    def transfer_log(self) -> StoredTable:
+        """The transfers as they arrived, copies included."""
+        schema = "id string, account string, asset string, ts bigint, amount decimal(38,18)"
+        return self.table("transfer_log", schema, ["id"], "ts")
+
     def changes(self, trades: DataFrame, transfers: DataFrame) -> DataFrame:
-        events = once_each(margin_events(trades, transfers), ["kind", "id"])
-        moves = events.selectExpr(*HOLDING, "ts", "if(kind = 'trade', id, NULL) AS trade_id", "amount", "1L AS events")
-        return fold_by_key(moves, HOLDING, since_last_trade, _balance, BALANCE_SCHEMA)
+        events = margin_events(trades, transfers)
+        moves = once_each(events, ["kind", "id"]).selectExpr(
+            *HOLDING, "ts", "if(kind = 'trade', id, NULL) AS trade_id", "amount", "1L AS events", "ts AS first_ts"
+        )
+        keep, schema = partial(since_last_trade, self.max_kept_seconds), f"{BALANCE_SCHEMA}, left_out_from bigint"
+        return stack([fold_by_key(moves, HOLDING, keep, _balance, schema), events.where("kind = 'transfer'")])
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.balances().add(changes, batch=batch)
+        log = self.transfer_log()
+        log.append(changes.where("kind IS NOT NULL"), batch=batch)
+        self.balances().add(_with_left_out_transfers(changes.where("kind IS NULL"), log), batch=batch)
 
     def result(self) -> DataFrame:
         return self.balances().read()
@@ -90,11 +140,12 @@ class Trading(NamedTuple):
 def up_to_goal(goal: int, rows: Rows) -> list[Trading]:
     """An account's trading second by second until it reaches `goal`. That second also takes all that follows it.
 
-    A late trade can only bring that second forward, so the order of what follows cannot matter again.
+    A late trade can only bring that second forward, so the order of what follows cannot matter again. Nor can that of
+    trades without volume, which go with the second before them.
     """
     seconds, reached = [], 0
     for ts, trades, volume, credit in sorted(rows, key=itemgetter(0)):
-        is_new = not seconds or (reached < goal and ts > seconds[-1].ts)
+        is_new = not seconds or (credit > 0 and reached < goal and ts > seconds[-1].ts)
         last = Trading(ts, 0, 0.0, Decimal(0)) if is_new else seconds.pop()
         seconds.append(Trading(last.ts, last.trades + trades, last.volume + volume, last.credit + credit))
         reached += credit

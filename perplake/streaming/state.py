@@ -57,8 +57,8 @@ def fold_by_key(
 ) -> DataFrame:
     """For each key that a batch changes, the rows of `schema` that `report(before, after)` makes of its state.
 
-    A key's state is what `keep` leaves of all its rows, which it gets as tuples of the other columns. It must give the
-    same whether or not some of them went through it before. That lets each task apply it ahead of the shuffle, so a
+    A key's state is what `keep` leaves of all its rows, which it gets as tuples of the other columns. The result must
+    not depend on whether some of them went through it before. That lets each task apply it ahead of the shuffle, so a
     busy key reaches its state as one summary per task.
     """
     key_fields, row_type = stream.select(*key).schema.fields, stream.drop(*key).schema.toNullable()
