@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from perplake.catalog import DESTINATIONS, batch_jobs, stream_jobs
 from perplake.ingest.entities import find_entity
 from perplake.ingest.sync import sync_entity
-from perplake.ingest.warehouse import register_stored_tables
+from perplake.ingest.warehouse import register_stored_tables, reporting_session
 from perplake.plans.accounts.adhoc import query_feeds
 from perplake.session import build_session
 from perplake.streaming.ingest import follow_warehouse
@@ -71,7 +71,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(_call_target(spark, options), options)
+    session = reporting_session(spark, options.from_warehouse) if options.from_warehouse else spark
+    _deliver(_call_target(session, options), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,7 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     jobs = commands.add_parser("run", help="run a batch job").add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(batch_jobs().items()):
-        _add_result_options(_add_command(jobs, name, job, _run))
+        command = _add_command(jobs, name, job, _run)
+        command.add_argument("--from-warehouse", metavar="URI", help="read the tables stored here, not their feeds")
+        _add_result_options(command)
 
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(stream_jobs().items()):

@@ -1,5 +1,6 @@
-"""Runs over all tables of a warehouse, and SQL access to them."""
+"""Runs over all tables of a warehouse, and access to them for reports and SQL."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -7,14 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import total
+from perplake.functions.decoding import decode_columns, verbatim
 from perplake.ingest.entities import ENTITIES, Entity, configured_entities, find_entity
 from perplake.ingest.market_debt import DEBT_TABLE, FAILURE_REPORT, extend_market_debt, failed_blocks, open_market_debt
 from perplake.ingest.sync import sync_entity
 from perplake.operators.joins import stack
-from perplake.session import run_side_by_side
+from perplake.session import run_side_by_side, session_like
 from perplake.sinks.stored_table import StoredTable, latest_version
+from perplake.sources.stored import stand_in
 from perplake.workspace import run_folder
 
+logger = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
@@ -124,6 +129,35 @@ def read_stored(spark: SparkSession, warehouse: str, *names: str) -> list[DataFr
     return [tables[name].read() for name in names]
 
 
+def _as_decoded_source(built_in: Entity, table: StoredTable) -> DataFrame:
+    """The table's columns that have the values of the source, decoding any that it was configured to keep as landed."""
+    stored, usable = Entity.of_version(table.version) or built_in, {}
+    for name, own in (stored.encodings | stored.revision).items():
+        expected = built_in.feed.columns.get(name, own)
+        if own == verbatim(expected.raw_type):
+            usable[name] = expected
+        elif own.value_type == expected.value_type:
+            usable[name] = verbatim(own.value_type)
+    return decode_columns(table.read(), usable)
+
+
+def reporting_session(spark: SparkSession, warehouse: str) -> SparkSession:
+    """A new session in which any job reads the built-in tables that `warehouse` has, in place of their sources.
+
+    That spares it the decoding and the shuffle that removes copies, and needs no landed source. The tables stay as they
+    are now for all jobs of the session, also while a sync goes on. A job still takes from its data folder what is not
+    stored: the other feeds, the past versions of orders, positions and counters, and the raw rows that audits examine.
+    """
+    session = session_like(spark, {})
+    tables = [(own, _open_as_stored(session, warehouse, own.table)) for own in (*ENTITIES, *configured_entities())]
+    if not (stored := [(entity, table) for entity, table in tables if table]):
+        raise MissingTableError(f"{warehouse} has no entity table; sync it first")
+    for entity, table in stored:
+        stand_in(entity.feed.name, _as_decoded_source(entity, table))
+        logger.info("%s: reading version %d of the stored table", entity.table, table.version.number)
+    return session
+
+
 def register_stored_tables(spark: SparkSession, warehouse: str, entities: Sequence[Entity] | None = None) -> None:
     """Offer the stored tables, by default all built-in ones, to `spark.sql` under their names.
 

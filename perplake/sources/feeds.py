@@ -1,6 +1,7 @@
 """The exchange's raw feeds: their columns, how values are spelled, and what makes two rows copies of each other.
 
-A data folder holds each feed as Parquet under `<name>.parquet`, which may be one file or a folder of them.
+A data folder holds each feed as Parquet under `<name>.parquet`, which may be one file or a folder of them. Where a stored
+table stands in for a feed, its events and its current versions come from there; raw rows and history never do.
 """
 
 from collections.abc import Mapping
@@ -22,6 +23,7 @@ from perplake.functions.decoding import (
     verbatim,
 )
 from perplake.operators.versions import newest
+from perplake.sources.stored import stored_rows
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,15 @@ class Feed:
 
     def scan(self, spark: SparkSession, data_dir: str, *columns: str, **read_as: Encoding) -> DataFrame:
         """Decoded rows, copies included. This saves a shuffle for jobs on which copies have no effect."""
-        return self.only(*columns, **read_as).decode(self.raw(spark, data_dir))
+        wanted = self.only(*columns, **read_as)
+        if not self.version and (stored := stored_rows(spark, self.name, wanted.columns)) is not None:
+            return stored
+        return wanted.decode(self.raw(spark, data_dir))
 
     def read(self, spark: SparkSession, data_dir: str, *columns: str, **read_as: Encoding) -> DataFrame:
         """Decoded rows, one per key, in its newest version. Only the named columns are read and shuffled."""
+        if (stored := stored_rows(spark, self.name, self.only(*columns, **read_as).columns)) is not None:
+            return stored
         rows = self.scan(spark, data_dir, *columns, **read_as)
         return newest(rows, self.key, [self.version]) if self.version else rows.distinct()
 

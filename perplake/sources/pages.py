@@ -27,6 +27,7 @@ from perplake.functions.decoding import (
 from perplake.operators.versions import newest
 from perplake.sinks.reports import publish_folder
 from perplake.sources.feeds import FEED_PAGES
+from perplake.sources.stored import stored_rows
 from perplake.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -46,10 +47,13 @@ class PageEntity:
     def element_type(self) -> str:
         return f"struct<{raw_schema(nested({'id': STRING, **dict(self.fields.values())}))}>"
 
+    @property
+    def columns(self) -> dict[str, Encoding]:
+        return {"id": STRING} | {name: encoding for name, (_, encoding) in self.fields.items()}
+
     @property
     def record_schema(self) -> str:
-        fields = {name: encoding for name, (_, encoding) in self.fields.items()}
-        return f"{typed_schema({'id': STRING, **fields})}, page_id bigint, place int"
+        return f"{typed_schema(self.columns)}, page_id bigint, place int"
 
 
 _TS = {"ts": ("timestamp", INTEGER_TEXT)}
@@ -108,12 +112,16 @@ def entity_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str, entity: PageEntity) -> DataFrame:
-    """The entity's records from the table of landed pages."""
+    """The entity's records from the landed pages, or from the stored table that stands in for them."""
+    if (stored := stored_rows(spark, entity.name, entity.columns)) is not None:
+        return stored
     return winning_records(page_elements(entity_pages(spark, data_dir, entity.name), entity))
 
 
 def read_records_reporting_broken(spark: SparkSession, data_dir: str, entity: PageEntity) -> DataFrame:
     """Like `read_records`, and logs how many pages were broken. The pages are still parsed only once."""
+    if (stored := stored_rows(spark, entity.name, entity.columns)) is not None:
+        return stored
     elements = materialize(page_elements(entity_pages(spark, data_dir, entity.name), entity))
     broken = elements.where("broken").count()
     logger.log(logging.WARNING if broken else logging.INFO, "%s: %d broken pages", entity.name, broken)
