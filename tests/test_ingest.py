@@ -19,7 +19,7 @@ from perplake.ingest.market_debt import (
     open_market_debt,
     sample_market_debt,
 )
-from perplake.ingest.sync import BadValuesError, sync_remote_entity
+from perplake.ingest.sync import BadValuesError, rebuild_account_stats, sync_remote_entity
 from perplake.ingest.warehouse import (
     backfill_all_tables,
     refresh_warehouse,
@@ -99,6 +99,15 @@ def test_state_tables_are_rebuilt_even_by_a_refresh(sync, stored):
     assert stored(POSITION_TABLE, "id", "ts", "size") == [("p", 2, None)]
 
 
+def test_account_counters_are_those_of_the_highest_block_even_where_they_are_null_or_bad(spark, feeds):
+    earlier = encoded(id="a", account="0xA", block=9, total_trades=2, liquidations=1, total_volume=100, pnl=5)
+    later = encoded(id="a", account="0xA", block=10, total_trades=3, total_volume=250) | {"pnl": "NaN"}
+    other = encoded(id="b", account="0xB", block=1, total_trades=1, liquidations=0, total_volume=7, pnl=-2)
+    counters = rebuild_account_stats(spark, feeds(stat_versions=[later, earlier, other, later]))
+    figures = rows_of(counters, "id", "account", "total_trades", "liquidations", "total_volume", "pnl")
+    assert figures == [("a", "0xA", 3, None, 250, None), ("b", "0xB", 1, 0, 7, -2)]
+
+
 CONFIG = {
     "table": "fees",
     "feed": "trades",

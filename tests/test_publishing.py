@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from perplake.catalog import batch_jobs
+from perplake.ingest.warehouse import refresh_warehouse
 from perplake.plans.publishing import REPORTS, publish_reports
 from tests.builders import encoded, event, read_csv_report, rows_of
 
@@ -22,9 +23,13 @@ def published(folder: Path) -> Counter:
 
 
 @pytest.mark.parametrize("name", WRITING_JOBS)
-def test_a_job_runs_twice_into_one_place(spark, odd_dir, tmp_path, name):
-    first = batch_jobs()[name](spark, odd_dir, output_dir=str(tmp_path)).count(), published(tmp_path)
-    assert (batch_jobs()[name](spark, odd_dir, output_dir=str(tmp_path)).count(), published(tmp_path)) == first
+def test_a_job_runs_twice_into_one_place(spark, odd_dir, warehouse, tmp_path, name):
+    job, folders = batch_jobs()[name], {"output_dir": str(tmp_path)}
+    if "warehouse" in inspect.signature(job).parameters:
+        folders["warehouse"] = warehouse
+        refresh_warehouse(spark, odd_dir, warehouse)
+    first = job(spark, odd_dir, **folders).count(), published(tmp_path)
+    assert (job(spark, odd_dir, **folders).count(), published(tmp_path)) == first
 
 
 def test_a_failed_report_fails_the_run_keeps_its_predecessor_and_holds_up_no_other(spark, feeds, tmp_path):
