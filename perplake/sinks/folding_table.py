@@ -33,13 +33,24 @@ def summed_by(key: Sequence[str], figures: Sequence[str]) -> Fold:
 
 
 class FoldingTable(StoredTable):
-    """A stored table whose rows are those that `fold` makes of all that was added, folded before or not."""
+    """A stored table whose rows are those that `fold` makes of all that was added, folded before or not.
+
+    Buckets cost every change a shuffle and a file each, so a table that is only read whole need not be `bucketed`.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold: Fold, cluster_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        fold: Fold,
+        cluster_by: str | None = None,
+        bucketed: bool = True,
     ):
         super().__init__(spark, path, schema, key, cluster_by)
         self._fold = fold
+        self._bucketed = bucketed
 
     @property
     def row_count(self) -> int:
@@ -85,6 +96,8 @@ class FoldingTable(StoredTable):
         return super()._files_holding(changes, UNBOUNDED if self.version.appended else covering)
 
     def _buckets_wanted(self) -> int:
+        if not self._bucketed:
+            return 1
         # The size of a first load is not known beforehand, but that of the cluster which was chosen for it is.
         return max(MIN_BUCKETS, self.spark.sparkContext.defaultParallelism, super().row_count // BUCKET_ROWS)
 

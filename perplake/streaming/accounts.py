@@ -17,6 +17,7 @@ from perplake.operators.joins import stack, stored_lookup
 from perplake.operators.probing import Probe
 from perplake.plans.accounts.portfolio import TRADE_COLUMNS, TRANSFER_COLUMNS, margin_events
 from perplake.plans.competitions.quests import QUEST_MIN_VOLUME, QUEST_START_BLOCK
+from perplake.session import run_side_by_side
 from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import CHAIN_BLOCKS, TRADES, TRANSFERS
@@ -70,14 +71,15 @@ def _balance(_: Rows, moves: list[Move]) -> list[tuple]:
     return [(first.amount + sum(move.amount for move in later if move.ts // DAY > first.ts // DAY), *counts, first.ts)]
 
 
-def _with_left_out_transfers(balances: DataFrame, log: StoredTable) -> DataFrame:
-    """Add to each balance the logged transfers from its `left_out_from` to the end of that day."""
+def _with_left_out_transfers(balances: DataFrame, log: StoredTable, arrived: DataFrame) -> DataFrame:
+    """Add to each balance the transfers, logged or just `arrived`, from its `left_out_from` to the end of that day."""
     gaps = balances.select(*HOLDING, "left_out_from").dropna()
     if gaps.isEmpty():
         return balances
-    logged = log.read_near(Probe.of(gaps, HOLDING, "left_out_from", after=DAY)).distinct()
+    probe = Probe.of(gaps, HOLDING, "left_out_from", after=DAY)
+    transfers = log.read_near(probe).unionByName(probe.matches(arrived)).distinct()
     is_left_out = F.col("left_out_from").between(floor_to("ts", DAY), F.col("ts"))
-    left_out = stored_lookup(logged, gaps, HOLDING, spread_by=["id"]).where(is_left_out)
+    left_out = stored_lookup(transfers, gaps, HOLDING, spread_by=["id"]).where(is_left_out)
     parts = stack([balances, left_out.select(*HOLDING, F.col("amount").alias("balance"))]).groupBy(*HOLDING)
     return parts.agg(*totals("balance", "events"), F.max("last_ts").alias("last_ts"))
 
@@ -115,8 +117,13 @@ class Portfolio(StateJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         log = self.transfer_log()
-        log.append(changes.where("kind IS NOT NULL"), batch=batch)
-        self.balances().add(_with_left_out_transfers(changes.where("kind IS NULL"), log), batch=batch)
+        arrived = changes.where("kind IS NOT NULL").select(*log.schema.names)
+        balances = _with_left_out_transfers(changes.where("kind IS NULL"), log, arrived)
+        writes = {
+            "transfer_log": partial(log.append, arrived, batch=batch),
+            "balances": partial(self.balances().add, balances, batch=batch),
+        }
+        run_side_by_side(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.balances().read()

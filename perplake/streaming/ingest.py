@@ -74,7 +74,8 @@ class BalanceIngest(TableJob):
     feeds = (FEED_PAGES,)
 
     def balances(self) -> FoldingTable:
-        return self.folding_table("balances", BALANCES.record_schema, ["id"], newest_by(["id"], RECORD_ORDER))
+        fold = newest_by(["id"], RECORD_ORDER)
+        return self.folding_table("balances", BALANCES.record_schema, ["id"], fold, bucketed=True)
 
     def quarantine(self) -> StoredTable:
         return self.table("quarantine", "page_id bigint, broken_body string", ["page_id"])
@@ -95,7 +96,7 @@ class OrderRefresh(TableJob):
 
     def orders(self) -> FoldingTable:
         schema = typed_schema(self.feeds[0].columns)
-        return self.folding_table("orders", schema, ["id"], newest_by(["id"], ["indexed_at"]))
+        return self.folding_table("orders", schema, ["id"], newest_by(["id"], ["indexed_at"]), bucketed=True)
 
     def apply(self, batch: int, revisions: DataFrame) -> None:
         self.orders().add(revisions, batch=batch)

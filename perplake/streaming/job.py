@@ -65,9 +65,11 @@ class StreamJob(ABC):
         """One of the job's tables, as it stands now."""
         return self._open(name, lambda path: StoredTable(self.spark, path, schema, key, cluster_by))
 
-    def folding_table(self, name: str, schema: str, key: Sequence[str], fold: Fold) -> FoldingTable:
+    def folding_table(
+        self, name: str, schema: str, key: Sequence[str], fold: Fold, bucketed: bool = False
+    ) -> FoldingTable:
         """One of the job's tables to which a batch only adds its own rows, as it stands now."""
-        return self._open(name, lambda path: FoldingTable(self.spark, path, schema, key, fold))
+        return self._open(name, lambda path: FoldingTable(self.spark, path, schema, key, fold, bucketed=bucketed))
 
     def _open[Table: StoredTable](self, name: str, open_at: Callable[[str], Table]) -> Table:
         known = self._tables.get(name)
