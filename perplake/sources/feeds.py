@@ -1,7 +1,7 @@
 """The exchange's raw feeds: their columns, how values are spelled, and what makes two rows copies of each other.
 
-A data folder holds each feed as Parquet under `<name>.parquet`, which may be one file or a folder of them. Where a stored
-table stands in for a feed, its events and its current versions come from there; raw rows and history never do.
+A data folder holds each feed as Parquet under `<name>.parquet`, which may be one file or a folder of them. Where a
+stored table stands in for a feed, its events and current versions come from there; raw rows and history never do.
 """
 
 from collections.abc import Mapping
