@@ -103,8 +103,8 @@ def audit_cursor(rows: DataFrame) -> DataFrame:
 
 def cursor_miss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event feed and day: the indexer's worst lag, and the rows that a nightly refresh by cursor never sees."""
-    feeds = (TRADES, TRANSFERS, FUNDING_RATES)
-    return audit_cursor(stack(_named(feed.name, feed.read(spark, data_dir, "ts", "indexed_at")) for feed in feeds))
+    feeds = (feed.only("ts", "indexed_at") for feed in (TRADES, TRANSFERS, FUNDING_RATES))
+    return audit_cursor(stack(_named(feed.name, feed.decode(feed.raw(spark, data_dir)).distinct()) for feed in feeds))
 
 
 def market_key_directory(spark: SparkSession, data_dir: str) -> DataFrame:

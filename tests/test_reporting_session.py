@@ -13,6 +13,7 @@ from perplake.ingest.entities import TRADE_TABLE
 from perplake.ingest.warehouse import MissingTableError, backfill_all_tables, reporting_session, sync_configured_tables
 from perplake.plans.activity.fees import fee_share
 from perplake.plans.markets.prices import price_candles
+from perplake.plans.quality.feeds import cursor_miss_audit
 from perplake.sources.feeds import POSITION_VERSIONS, TRADES
 from perplake.sources.stored import ColumnNotStoredError
 from tests.builders import event, rows_of
@@ -67,6 +68,10 @@ def test_past_versions_still_come_from_the_feeds(session, odd_dir, tmp_path, nam
     assert_same_table(job(session, data_dir), run_sql(sql_for(job), odd_dir))
 
 
+def test_an_audit_of_late_rows_still_examines_the_feeds(session, odd_dir):
+    assert_same_table(cursor_miss_audit(session, odd_dir), run_sql(sql_for(cursor_miss_audit), odd_dir))
+
+
 @pytest.mark.parametrize("feed", [TRADES, POSITION_VERSIONS])
 def test_stored_rows_are_pruned_and_neither_decoded_nor_shuffled(session, capsys, feed):
     feed.read(session, "nowhere", "ts", "asset", "size").where("asset = 'ETH'").select("size").explain("formatted")
