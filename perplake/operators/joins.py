@@ -177,6 +177,24 @@ def band_join(
     return pairs.union(_join_in_band(*tiles, [*group, *strips], times, band, "inner").select(*columns))
 
 
+def band_semi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], within: int, other_than: str, time: str = "ts"
+) -> DataFrame:
+    """The distinct left rows that have a right row with their `keys` `within` reach, and another `other_than`.
+
+    No pair is formed. The right side is reduced to its lowest and highest such value per key and second, of which one
+    must differ if any does, so a left row has a bounded number of candidates however crowded its key is.
+    """
+    extremes = (F.min(other_than).alias("_lowest"), F.max(other_than).alias("_highest"))
+    per_second = right.groupBy(*keys, F.col(time).alias("_second")).agg(*extremes)
+    probes, slots = _in_time_slots(left, per_second, (time, "_second"), (-within, within))
+    aliases = {key: f"_right_{key}" for key in (*keys, "_slot")}
+    conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    conditions.append(F.abs(F.col("_second") - F.col(time)) <= within)
+    conditions.append((F.col(other_than) != F.col("_lowest")) | (F.col(other_than) != F.col("_highest")))
+    return probes.join(slots.withColumnsRenamed(aliases), conditions, "left_semi").drop("_slot").distinct()
+
+
 def nearest_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], within: int, ids: tuple[str, str]
 ) -> DataFrame:

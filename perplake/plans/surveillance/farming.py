@@ -10,7 +10,7 @@ from perplake.functions.periods import utc_day
 from perplake.functions.trading import notional
 from perplake.operators.joins import resolve_owner, stack
 from perplake.plans.models.classifier import report_quality, with_probability
-from perplake.plans.surveillance.offsetting import TRADE_COLUMNS, offsetting_lots
+from perplake.plans.surveillance.offsetting import TRADE_COLUMNS, mirrored_lots
 from perplake.sources.feeds import ACCOUNT_OWNERS, ACCOUNT_REVIEWS, TRADES, TRANSFERS
 from perplake.workspace import materialize
 
@@ -26,8 +26,7 @@ def standing_verdicts(reviews: DataFrame) -> DataFrame:
 
 def farming_signs(trades: DataFrame, transfers: DataFrame, owners: DataFrame) -> DataFrame:
     """The `FEATURES` of each owner's trading days, from that day and the owner's earlier ones."""
-    both_sides = "stack(2, buyer, buy_ts, buys, true, seller, sell_ts, sells, false) AS (account, ts, mirrored, bought)"
-    mirrored = offsetting_lots(trades).selectExpr("asset", "size", both_sides).distinct()
+    mirrored = mirrored_lots(trades).withColumnRenamed("lots", "mirrored")
     directions = ("int(size > 0) AS deposits", "int(size < 0) AS withdrawals")
     moves = resolve_owner(transfers, owners).selectExpr("account", "ts", *directions)
     days = (

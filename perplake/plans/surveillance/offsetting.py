@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perplake.functions.amounts import negated
 from perplake.operators.components import both_ways, connected_components
-from perplake.operators.joins import band_join
+from perplake.operators.joins import band_join, band_semi_join
 from perplake.sources.feeds import ACCOUNT_OWNERS, TRADES
 from perplake.workspace import materialize
 
@@ -13,13 +13,23 @@ OFFSET_SECONDS = 60
 TRADE_COLUMNS = ("account", "asset", "ts", "size")
 
 
+def _lots(trades: DataFrame) -> DataFrame:
+    return materialize(trades.dropna(subset=TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("lots")))
+
+
+def mirrored_lots(trades: DataFrame, within_seconds: int = OFFSET_SECONDS) -> DataFrame:
+    """Each account's `lots` of equal trades in one second that some other account offsets, without saying which."""
+    lots = _lots(trades).where("size != 0")
+    return band_semi_join(lots, lots.withColumn("size", negated("size")), ["asset", "size"], within_seconds, "account")
+
+
 def offsetting_lots(trades: DataFrame, within_seconds: int = OFFSET_SECONDS) -> DataFrame:
     """Each account's `buys` beside another's `sells` of the same asset and size, close together in time.
 
     An account's equal trades in one second are counted rather than listed. Only buys and sells that do offset each
     other are ever paired.
     """
-    lots = materialize(trades.dropna(subset=TRADE_COLUMNS).groupBy(*TRADE_COLUMNS).agg(F.count("*").alias("lots")))
+    lots = _lots(trades)
     buys = lots.where("size > 0").toDF("buyer", "asset", "buy_ts", "size", "buys")
     sells = lots.where("size < 0").toDF("seller", "asset", "sell_ts", "size", "sells")
     mirrored = sells.withColumn("size", negated("size"))

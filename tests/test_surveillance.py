@@ -1,11 +1,18 @@
+from collections import Counter
 from datetime import date
+from random import Random
 
 from pyspark.sql import functions as F
 
 from perplake.functions.periods import DAY
 from perplake.operators import joins
 from perplake.plans.surveillance.farming import farming_risk_model
-from perplake.plans.surveillance.offsetting import linked_account_clusters, offsetting_lots, offsetting_trade_pairs
+from perplake.plans.surveillance.offsetting import (
+    linked_account_clusters,
+    mirrored_lots,
+    offsetting_lots,
+    offsetting_trade_pairs,
+)
 from perplake.plans.surveillance.rewards import repeated_quest_claims
 from perplake.sources.feeds import TRADES
 from tests.builders import encoded, event, rows_of
@@ -80,3 +87,26 @@ def test_farming_is_predicted_on_days_later_than_all_that_were_learnt_from(spark
     reviewed = farming_risk_model(spark, large_sample_dir).where("farming IS NOT NULL").toPandas()
     assert reviewed.day.min() >= date(2023, 2, 1)
     assert area_under_roc(reviewed, "farming") >= 0.85
+
+
+def test_mirrored_lots_are_those_for_which_a_search_of_all_trades_finds_another_account(spark, feeds):
+    dice = Random(3)
+    listed = [(dice.choice("aaab"), dice.randrange(-3_000, 3_000, 30), dice.randint(-2, 2)) for _ in range(600)]
+    rows = [
+        event(str(number), ts, account=account, asset="ETH", size=size)
+        for number, (account, ts, size) in enumerate(listed)
+    ]
+    expected = [
+        (account, ts, size, lots)
+        for (account, ts, size), lots in sorted(Counter(listed).items())
+        if any(other != account and abs(when - ts) <= 60 and opposite == -size != 0 for other, when, opposite in listed)
+    ]
+    assert 100 < len(expected) < len(set(listed)) - 100
+    found = mirrored_lots(TRADES.read(spark, feeds(trades=rows)))
+    assert rows_of(found, "account", "ts", "size", "lots") == expected
+
+
+def test_a_crowd_that_mirrors_itself_in_one_second_is_not_paired(spark):
+    sizes = "CAST(id % 2 * 2 - 1 AS decimal(38,18)) AS size"
+    crowd = spark.range(200_000).selectExpr("string(id) AS account", "'ETH' AS asset", "0L AS ts", sizes)
+    assert mirrored_lots(crowd).count() == 200_000
