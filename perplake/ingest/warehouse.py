@@ -121,12 +121,17 @@ def _open_as_stored(spark: SparkSession, warehouse: str, name: str) -> StoredTab
     return (Entity.of_version(version) or find_entity(name)).open(spark, warehouse)
 
 
-def read_stored(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
+def open_stored(spark: SparkSession, warehouse: str, *names: str) -> list[StoredTable]:
     """The named tables with the columns that they were written with. Missing ones raise, and are named."""
     tables = {name: _open_as_stored(spark, warehouse, name) for name in names}
     if missing := [name for name, table in tables.items() if table is None]:
         raise MissingTableError(f"{warehouse} has no table {', '.join(missing)}; sync it first")
-    return [tables[name].read() for name in names]
+    return [tables[name] for name in names]
+
+
+def read_stored(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
+    """The rows of the tables that `open_stored` gives."""
+    return [table.read() for table in open_stored(spark, warehouse, *names)]
 
 
 def _as_decoded_source(built_in: Entity, table: StoredTable) -> DataFrame:

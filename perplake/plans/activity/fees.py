@@ -29,13 +29,8 @@ def fee_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_fees_by_asset(TRADES.read(spark, data_dir, "asset", "fees_paid"))
 
 
-def attribute_to_front_ends(trades: DataFrame) -> DataFrame:
-    """Trades, fees and volume at three levels: per day and tracking code, per day, and per code."""
-    finest = (
-        trades.where("tracking_code IS NOT NULL")
-        .groupBy(utc_day("ts").alias("day"), "tracking_code")
-        .agg(F.count("*").alias("trades"), *totals("fees_paid"), total(notional()).alias("volume"))
-    )
+def front_end_subtotals(finest: DataFrame) -> DataFrame:
+    """Add up rows of `trades`, `fees_paid` and `volume` per day and tracking code, per day, and per code."""
     level = F.when(F.grouping("day") == 1, "code").when(F.grouping("tracking_code") == 1, "day").otherwise("day_code")
     return (
         finest.groupingSets([["day", "tracking_code"], ["day"], ["tracking_code"]], "day", "tracking_code")
@@ -44,6 +39,15 @@ def attribute_to_front_ends(trades: DataFrame) -> DataFrame:
     )
 
 
+def attribute_to_front_ends(trades: DataFrame) -> DataFrame:
+    """Trades, fees and volume at three levels: per day and tracking code, per day, and per code."""
+    return front_end_subtotals(
+        trades.where("tracking_code IS NOT NULL")
+        .groupBy(utc_day("ts").alias("day"), "tracking_code")
+        .agg(F.count("*").alias("trades"), *totals("fees_paid"), total(notional()).alias("volume"))
+    )
+
+
 def tracking_code_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recent_days: int = 25
 ) -> DataFrame:

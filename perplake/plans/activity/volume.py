@@ -15,14 +15,18 @@ from perplake.workspace import materialize, run_folder
 MINUTES_AFTER_TS = 1_654_063_200
 
 
-def sum_trailing_volume(trades: DataFrame, days: int) -> DataFrame:
-    """Each trading day's volume and its sum over the last `days` trading days; null until there are that many."""
+def with_trailing_volume(daily: DataFrame, days: int) -> DataFrame:
+    """Add to each `day` the sum of `volume` over the last `days` rows; null until there are that many."""
     trailing = Window.orderBy("day").rowsBetween(1 - days, 0)
-    daily = trades.groupBy(utc_day("ts").alias("day")).agg(total(notional()).alias("volume"))
     is_full = F.count("*").over(trailing) == days
     return daily.withColumn("volume_trailing", F.when(is_full, F.sum("volume").over(trailing)))
 
 
+def sum_trailing_volume(trades: DataFrame, days: int) -> DataFrame:
+    """Each trading day's volume and its sum over the last `days` trading days; null until there are that many."""
+    return with_trailing_volume(trades.groupBy(utc_day("ts").alias("day")).agg(total(notional()).alias("volume")), days)
+
+
 def trailing_volume(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Daily traded notional and its trailing sum, which smooths out the weekly rhythm."""
     return sum_trailing_volume(TRADES.read(spark, data_dir, "ts", **NOTIONAL_INPUTS), days)

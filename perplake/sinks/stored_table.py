@@ -7,7 +7,7 @@ leaves the previous list in force, and readers of that list are undisturbed beca
 
 import json
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -160,6 +160,14 @@ class StoredTable:
         """The rows in the files that the latest change wrote."""
         return self._read([file for file in self.version.files if file.folder == self.version.folder])
 
+    def files_at(self, number: int) -> Sequence[DataFile]:
+        """The files that made up the version with this number."""
+        return _load(_listing(self.spark, self.path, number)).files
+
+    def read_files(self, files: Iterable[DataFile]) -> DataFrame:
+        """The rows in these files, as they were written."""
+        return self._read(list(files))
+
     def note(self, notes: Mapping[str, Any]) -> None:
         """Have the next change publish these JSON values along with its rows. Other notes stay."""
         self._notes = {**self._notes, **notes}
