@@ -5,17 +5,21 @@ near word, provided that is clearly more frequent than the word itself, and its
 Only distinct words are shuffled, never texts, and near words are found through their pivotal grams (see `pivotal`).
 """
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.llm.corpus import WorkingTable, read_table, store_result
+from perplake.llm.corpus import WorkingTable, attach, document_key, read_table, store_result
 from perplake.llm.pivotal import MAX_BUCKET_ENTRIES, MIN_LENGTH, near_pairs
-from perplake.operators.joins import stack, stored_lookup
+from perplake.operators.joins import sparse_lookup, stack, stored_lookup, unused_name
+from perplake.workspace import ship_package
 
 # A run of the letters of ASCII and Latin-1.
 WORD = "[A-Za-zÀ-ÿ]+"
+TO_LOWER, TO_UPPER = str.maketrans(ascii_uppercase, ascii_lowercase), str.maketrans(ascii_lowercase, ascii_uppercase)
 
 
 def word_occurrences(documents: DataFrame, pattern: str = WORD) -> DataFrame:
@@ -71,6 +75,44 @@ def group_variants(
     return rooted.select("word", "form", F.coalesce("root", "form", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def _respelt(text: str, roots: dict[str, str]) -> str:
+    def spell(run: re.Match) -> str:
+        written = run[0]
+        if (root := roots.get(written.translate(TO_LOWER))) is None:
+            return written
+        capitals = len(root) if written.isupper() else int(written[0].isupper())
+        return root[:capitals].translate(TO_UPPER) + root[capitals:]
+
+    return re.sub(WORD, spell, text)
+
+
+def _respelt_column(texts: pa.Array, roots: pa.Array) -> pa.Array:
+    rows = ((text.as_py(), own.as_py()) for text, own in zip(texts, roots, strict=True))
+    return pa.array([_respelt(text, dict(own)) if own else None for text, own in rows], pa.string())
+
+
+def respell(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents with each `word` of `groups` replaced by its `root` in their `text`.
+
+    A rare word that is spelt right has a root too if a common word is near it, so pass only the groups that you trust,
+    such as those of a high `dominance`. A capital first letter, or capitals throughout, are kept within A to Z.
+    All else stays as it is: what lies between the words, null and empty texts, repeated rows and other columns. Only
+    the texts that change pass through Python, and of several roots for one word the first in order counts.
+    """
+    differing = groups.where("root != word").groupBy("word").agg(F.min("root").alias("root"))
+    variants = WorkingTable(differing, "variants")
+    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    used = documents.select(document_key().alias("document"), F.explode(F.array_distinct(words)).alias("word"))
+    misspelt = sparse_lookup(used, variants.rows, ["word"], spread_by=["document"]).dropna(subset="root")
+    listed = misspelt.groupBy("document").agg(F.expr("map_from_entries(collect_set((word, root))) AS roots"))
+    corrections, roots = WorkingTable(listed, "corrections", replaces=variants), unused_name(documents, "roots")
+
+    ship_package(documents.sparkSession)
+    respelt = F.arrow_udf(_respelt_column, "string")(F.when(F.col(roots).isNotNull(), F.col("text")), roots)
+    attached = attach(documents, document_key(), corrections.rows, roots)
+    return attached.withColumn("text", F.coalesce(respelt, "text")).drop(roots)
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frequent word of the documents, with the more common spelling that it is a variant of."""
     return group_variants(word_occurrences(read_table(spark, data_dir, "documents")))

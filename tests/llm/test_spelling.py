@@ -8,9 +8,10 @@ import pytest
 
 from perplake.llm import pivotal
 from perplake.llm.pivotal import choose_pivots, near_pairs
-from perplake.llm.spelling import group_variants, word_occurrences
+from perplake.llm.spelling import group_variants, respell, word_occurrences
+from perplake.operators import joins
 from tests.builders import frame, rows_of
-from tests.llm.corpora import odd_documents, table_of
+from tests.llm.corpora import in_order, odd_documents, table_of
 
 
 def edits(word: str, alphabet: set[str]) -> set[str]:
@@ -83,6 +84,30 @@ def test_words_longer_than_a_batch_are_compared_whole(spark):
     assert rows_of(groups.selectExpr("length(word) - length(root)", "n_near")) == [(0, 0), (0, 1), (1, 1)]
 
 
+@pytest.mark.parametrize("max_lookup_bytes", [0, joins.MAX_LOOKUP_BYTES])
+def test_respelling_changes_only_whole_variants_and_keeps_their_capitals(spark, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", max_lookup_bytes)
+    roots = [("colur", "colour"), ("colur", "dolur"), ("écle", "école"), ("colour", "colour"), (None, "x"), ("y", None)]
+    # The typos are made up for the test.
+    written, mended = "Colur,\tCOLUR7colur colurs cOLour écle ǩy\n", "Colour,\tCOLOUR7colour colurs cOLour école ǩy\n"
+
+    def corpus(text: str) -> list:
+        return [*odd_documents(), (1, text), (1, text), (None, text), (-5, text * 60_000)]
+
+    table, groups = table_of(spark, corpus(written)), frame(spark, "word string, root string", roots)
+    table = table.select("doc_id", "text").selectExpr("*", *(f"1 AS {name}" for name in ("word", "root", "_roots")))
+    respelt = respell(table, groups)
+    assert respelt.columns == table.columns
+    assert rows_of(respelt, "doc_id", "text") == in_order(corpus(mended))
+    assert respell(table.limit(0), groups).isEmpty()
+
+
+def test_a_respelt_corpus_has_only_the_roots_left_with_all_their_occurrences(spark):
+    table = table_of(spark, list(enumerate(["colour"] * 12 + ["Color"] * 6 + ["colon."] * 3 + ["other"] * 3)))
+    respelt = respell(table, group_variants(word_occurrences(table)))
+    assert rows_of(word_occurrences(respelt).groupBy("word").count()) == [("colour", 21), ("other", 3)]
+
+
 def test_no_documents_give_no_words_and_short_words_are_refused(spark):
     occurrences = word_occurrences(table_of(spark, []))
     assert group_variants(occurrences).isEmpty()
