@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perplake.llm.corpus import Batches, WorkingTable, id_or_last, map_batches, read_table, text_or_empty
-from perplake.operators.joins import stack, stored_lookup
+from perplake.llm.corpus import Batches, WorkingTable, attach, id_or_last, map_batches, read_table, text_or_empty
+from perplake.operators.joins import stack, stored_lookup, unused_name
 from perplake.operators.running import running
 
 BLOCK_TURNS = 8
@@ -39,6 +39,12 @@ def with_depth(turns: DataFrame, *ties: str) -> DataFrame:
     return running(placed, ["conv_id"], "_place", sums={"depth": "depth"}, span=span).drop("_place")
 
 
+def _numbered(turns: DataFrame, *columns: Column) -> DataFrame:
+    """Each turn's `conv_id` and `depth`, the `high` and `low` hash of its role and text, and these other columns."""
+    hashes = (F.xxhash64(F.lit(half), text_or_empty("role"), text_or_empty()).alias(half) for half in ("high", "low"))
+    return with_depth(turns.select(id_or_last("conv_id").alias("conv_id"), "turn", *hashes, *columns), "high", "low")
+
+
 def _over_blocks(blocks: DataFrame, order: str, sums: dict[str, str]) -> DataFrame:
     """Add running `sums` over each conversation's blocks, in the `order` that this SQL gives."""
     ordered = blocks.withColumn("_order", F.expr(order))
@@ -50,10 +56,8 @@ def _blocks(turns: DataFrame, conversations: DataFrame | None, columns: Sequence
 
     `length` counts its turns, and the first of the next block too, which tells that the conversation goes on.
     """
-    role, text, width = text_or_empty("role"), text_or_empty(), len(columns)
-    hashes = (F.xxhash64(F.lit(half), role, text).alias(half) for half in ("high", "low"))
-    words = F.regexp_count(text, F.lit(WORD)).cast("long").alias("words")
-    digested = with_depth(turns.select(id_or_last("conv_id").alias("conv_id"), "turn", *hashes, words), "high", "low")
+    width = len(columns)
+    digested = _numbered(turns, F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("words"))
     high, low = "pmod(xxhash64(high, depth), 1000000000)", "pmod(xxhash64(low, depth), 1000000000000000000)"
     placed = digested.selectExpr(
         "conv_id",
@@ -182,6 +186,28 @@ def build_prefix_trie(
     return named.fillna({"n_children": 0, "ends_sha256": sha256().hexdigest()}).drop("node")
 
 
+def with_last_turns(trie: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to nodes of the trie of `turns` the `role` and `text` of their last turn; the root has nulls.
+
+    The whole trie then holds every shared turn once, and a node's parents spell out the opening that it stands for. A
+    null role or text of a turn is empty.
+    """
+    texts = _numbered(turns, *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    return trie.drop("role", "text").join(texts.drop("turn", "high", "low"), ["conv_id", "depth"], "left")
+
+
+def keep_longest(turns: DataFrame, trie: DataFrame) -> DataFrame:
+    """The turns of one conversation for each leaf of their `trie`, unchanged and with all their columns.
+
+    A conversation goes if another one continues it, or has the same turns and a lower id. So every opening is still
+    there, and a chat that was logged anew after each turn stays once. Rows with a null id are one conversation.
+    """
+    leaves = WorkingTable(trie.where("n_children = 0").select("conv_id", "depth"), "trie-leaves")
+    length = unused_name(turns, "length")
+    marked = attach(turns, id_or_last("conv_id"), leaves.rows, length, spread_by=["turn"])
+    return marked.dropna(subset=length).drop(length)
+
+
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the trie of the conversations' turns, with how many share it and what that saves."""
     return build_prefix_trie(read_table(spark, data_dir, "conversations"))

@@ -8,8 +8,9 @@ import pytest
 
 from perplake.llm import prefix_trie
 from perplake.llm.corpus import LAST_ID
-from perplake.llm.prefix_trie import build_prefix_trie
+from perplake.llm.prefix_trie import build_prefix_trie, keep_longest, with_last_turns
 from perplake.operators import joins
+from perplake.workspace import materialize
 from tests.builders import frame, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -77,7 +78,35 @@ def test_a_very_long_conversation_and_very_many_copies_of_its_opening(spark):
     ]
 
 
+def test_the_nodes_turns_spell_every_opening_once_and_the_longest_conversations_hold_them_all(spark):
+    dice, conversations = Random(7), {}
+    lines = [("user", "hi"), ("bot", "hi"), ("", ""), ("bot", "go on " * 2_000)]
+    for number in [*dice.sample(range(100), 40), None]:
+        opening = dice.choice([(), *conversations.values()])[: dice.randrange(14)]
+        conversations[number] = (*opening, *dice.choices(lines, k=dice.choice((0, 1, 6)) or not opening))
+    conversations[None] += (("user", "without an id"),)
+    rows = [
+        (number, place, role or None, text or None)
+        for number, own in conversations.items()
+        for place, (role, text) in enumerate(own)
+    ]
+    turns = frame(spark, TURNS, rows).selectExpr("*", "'extra' AS depth", "'extra' AS _length")
+    trie = materialize(build_prefix_trie(turns))
+
+    spelt = {}
+    for node in with_last_turns(trie, turns).orderBy("depth").collect():
+        before = spelt.get((node.parent_conv_id, node.depth - 1))
+        spelt[node.conv_id, node.depth] = () if node.role is None else (*before, (node.role, node.text))
+    continued = {own[:depth] for own in conversations.values() for depth in range(len(own))}
+    assert sorted(spelt.values()) == sorted(continued | set(conversations.values()))
+
+    falling = sorted(conversations, key=lambda number: LAST_ID if number is None else number, reverse=True)
+    longest = {conversations[number]: number for number in falling if conversations[number] not in continued}
+    assert 1 < len(longest) < len(set(conversations.values())) < len(conversations)
+    assert rows_of(keep_longest(turns, trie)) == [row for row in rows_of(turns) if row[0] in longest.values()]
+
+
 def test_no_conversation_gives_no_node(spark):
-    trie = build_prefix_trie(frame(spark, TURNS, []))
-    assert trie.isEmpty()
+    trie = build_prefix_trie(turns := frame(spark, TURNS, []))
+    assert trie.isEmpty() and with_last_turns(trie, turns).isEmpty() and keep_longest(turns, trie).isEmpty()
     assert {kind for name, kind in trie.dtypes if name != "ends_sha256"} == {"bigint"}
