@@ -13,7 +13,7 @@ import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import batched, pairwise
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -30,6 +30,7 @@ from perplake.llm.texts import (
     HashIndex,
     mix,
     plain_words,
+    portions,
     ranges,
     run_bounds,
     run_starts,
@@ -47,6 +48,7 @@ ANCHOR_WORDS = 3
 # From this many items on, it pays to count their missing words before working out their distances.
 CROWDED_CELL = 8
 WINDOW_WORDS_AT_ONCE = 2**18
+ENTRIES_AT_ONCE = 2**20
 INDEX_PARTS = "share long, block long, start long, data binary"
 MATCHES = "array<struct<edit_distance: int, item_id: long, end_word: long>>"
 ARROW_MATCHES = pa.list_(pa.struct({"edit_distance": pa.int32(), "item_id": pa.int64(), "end_word": pa.int64()}))
@@ -101,6 +103,12 @@ def _stretches(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, width:
     return np.where(places < stops[:, None], words.take(places, mode="clip"), 0)
 
 
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray, limit: int) -> np.ndarray:
+    """The distinct pairs in order, as a row of firsts and one of seconds. All seconds are below `limit`."""
+    pairs = np.sort(firsts * limit + seconds)
+    return np.array(divmod(pairs[run_starts(pairs)], limit))
+
+
 class _SameSizeItems:
     """The items that have one number of words, filed under the keys of their pieces."""
 
@@ -143,12 +151,12 @@ class _SameSizeItems:
         starts, backed = ranges(firsts, stops - firsts), np.unique(hits[order])
         return starts[backed.searchsorted(starts + self._piece_size + slack) - backed.searchsorted(starts) >= kept]
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The items that share a key with a window of a *cell*, which is `size` consecutive starts, and its last start.
+    def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """Pairs of a *cell* and an item that shares a key with one of its windows, as two rows, some at a time.
 
-        Cells are counted from the end of their text, beyond which a window is padded. Equal windows are embedded once,
-        and a key is looked up once per cell, so however many items share a template, no more are listed at once than
-        the index holds.
+        A cell is `size` consecutive starts, named by the last. Cells are counted from the end of their text, beyond
+        which a window is padded. Equal windows are embedded once, and a key is followed once per cell, so however many
+        items share a template, no more are listed at once than `ENTRIES_AT_ONCE` and those of one key.
         """
         hasher = WalkHasher(self._piece_size, self._repetitions)
         at_once = WINDOW_WORDS_AT_ONCE // self._piece_size
@@ -158,39 +166,37 @@ class _SameSizeItems:
             some = slice(first, first + at_once)
             windows = _stretches(words, starts[some], ends[some], self._piece_size)
             _, distinct, alike = np.unique(windows @ scramblers, return_index=True, return_inverse=True)
-            lows, highs = self._filed(hasher.keys(windows[distinct]))
-            rows, shared, items = np.flatnonzero((lows < highs).any(axis=1)[alike]), None, None
-            for start, stop in pairwise(run_bounds(run_starts(cells[first + rows]))):
-                if (own := sorted(set(alike[rows[start:stop]].tolist()))) != shared:
-                    shared, is_filed = own, lows[own] < highs[own]
-                    low, high = (np.unique(side[own][is_filed]) for side in (lows, highs))
-                    items = np.unique(self._items[ranges(low, high - low)])
-                yield cells[first + rows[start]], items
-
-    def _filed(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, where its stretch of the index starts and where it stops. Sorted keys are found faster."""
-        order, limits = keys.argsort(axis=None), np.empty((2, keys.size), np.int64)
-        limits[:, order] = [self._keys.searchsorted(keys.flat[order], side) for side in ("left", "right")]
-        return limits.reshape(2, *keys.shape)
-
-    def copies(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+            counts, entries = self._filed(hasher.keys(windows[distinct]))
+            met = entries[ranges((counts.cumsum() - counts)[alike], counts[alike])]
+            met_in, lows = _distinct_pairs(np.repeat(cells[some], counts[alike]), met, len(self._keys))
+            sizes = self._keys.searchsorted(self._keys[lows], "right") - lows
+            for part in portions(sizes, ENTRIES_AT_ONCE):
+                items = self._items[ranges(lows[part], sizes[part])]
+                yield _distinct_pairs(np.repeat(met_in[part], sizes[part]), items, len(self.words))
+
+    def _filed(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each row's keys are in the index, and row by row where their stretches of it start."""
+        found, entries = HashIndex(self._keys).find(keys.ravel())
+        return np.bincount(found // keys.shape[1], minlength=len(keys)), entries
+
+    def copies(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[list[int]]:
         """The verified copies that these windows lead to: each one's text, item, edit distance and end in the text."""
-
-        def suspects() -> Iterator[tuple[int, int, int, int]]:
-            for last, items in self.candidates(words, starts, bounds[bounds.searchsorted(starts, "right")]):
-                # The windows of a cell are verified as one stretch, with room for a whole copy on each side.
-                text = bounds.searchsorted(last, "right") - 1
-                start, stop = max(last - before, bounds[text]), min(last + after, bounds[text + 1])
-                if len(items) >= CROWDED_CELL:
-                    items = items[np.isin(self.words[items], words[start:stop], invert=True).sum(axis=1) <= self.edits]
-                yield from ((text, item, start, stop) for item in items)
-
+        # The windows of a cell are verified as one stretch, with room for a whole copy on each side.
         before, after = 2 * self.size - self._piece_size + self.edits, self.size + self.edits + self._piece_edits
-        for some in batched(suspects(), max(WINDOW_WORDS_AT_ONCE // (before + after), 1)):
-            texts, items, firsts, stops = np.array(some).T
-            distances, ends = best_match(self.words[items], _stretches(words, firsts, stops, before + after))
-            found = np.column_stack([texts, items, distances, firsts + ends - bounds[texts]])
-            yield from found[distances <= self.edits].tolist()
+        at_once = max(WINDOW_WORDS_AT_ONCE // (before + after), 1)
+        for cells, items in self.candidates(words, starts, bounds[bounds.searchsorted(starts, "right")]):
+            texts = bounds.searchsorted(cells, "right") - 1
+            firsts, stops = np.maximum(cells - before, bounds[texts]), np.minimum(cells + after, bounds[texts + 1])
+            missing, runs = np.zeros(len(cells), np.int64), run_bounds(run_starts(cells))
+            for run in np.flatnonzero(np.diff(runs) >= CROWDED_CELL):
+                own, stretch = slice(runs[run], runs[run + 1]), words[firsts[runs[run]] : stops[runs[run]]]
+                missing[own] = np.isin(self.words[items[own]], stretch, invert=True).sum(axis=1)
+            suspects = np.flatnonzero(missing <= self.edits)
+            for some in (suspects[first : first + at_once] for first in range(0, len(suspects), at_once)):
+                stretches = _stretches(words, firsts[some], stops[some], before + after)
+                distances, ends = best_match(self.words[items[some]], stretches)
+                found = np.column_stack([texts[some], items[some], distances, (firsts - bounds[texts])[some] + ends])
+                yield from found[distances <= self.edits].tolist()
 
 
 class _Anchors:
