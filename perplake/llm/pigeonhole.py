@@ -113,24 +113,38 @@ class Partitioning:
         distances = range(self.distance + 1)
         return [np.array([_mask(chosen) for chosen in combinations(bits, count)], np.int64) for count in distances]
 
+    def _shares(self, values: np.ndarray, width: int, table: np.ndarray) -> np.ndarray:
+        """For each value of a slice and each distance from 0, the share of all fingerprints that are so far from it."""
+        counts = [table[values[:, None] ^ masks].sum(axis=1) for masks in self._flips(range(width))]
+        return np.column_stack(counts) / max(table.sum(), 1)
+
+    def _costs(self, histograms: np.ndarray, shares: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The costs that follow from the `shares` of each slice, given its bits and its histogram."""
+        tables, reach, costs = iter(histograms.reshape(-1, 1 << HISTOGRAM_BITS)), self.distance + 1, []
+        for group, slices in zip(self.groups, self._slices, strict=True):
+            at_distance = np.eye(1, reach) * histograms[: 1 << HISTOGRAM_BITS].sum()
+            for own in map(shares, slices, tables):
+                combined = np.zeros_like(own)
+                for flipped in range(reach):
+                    combined[:, flipped:] += own[:, flipped, None] * at_distance[:, : reach - flipped]
+                at_distance = combined
+            probes = np.array([math.comb(len(group), flipped) for flipped in range(reach)])
+            costs.append(np.pad(np.cumsum(at_distance + PROBE_COST * probes, axis=1), ((0, 0), (1, 0))))
+        return np.stack(costs, axis=1)
+
     def costs(self, fingerprints: np.ndarray, histograms: np.ndarray) -> np.ndarray:
         """Estimated candidates plus the price of the probes, taking a partition's slices to be independent."""
-        tables = iter(histograms.reshape(-1, 1 << HISTOGRAM_BITS))
-        total = histograms[: 1 << HISTOGRAM_BITS].sum()
-        reach = self.distance + 1
-        costs = np.zeros((len(fingerprints), len(self.groups), reach + 1))
-        for partition, slices in enumerate(self._slices):
-            at_distance = np.eye(1, reach) * total
-            for bits, table in zip(slices, tables, strict=False):
-                values = _project(fingerprints, bits)[:, None]
-                combined = np.zeros((len(fingerprints), reach))
-                for flipped, masks in enumerate(self._flips(range(len(bits)))):
-                    share = table[values ^ masks].sum(axis=1, keepdims=True) / total
-                    combined[:, flipped:] += share * at_distance[:, : reach - flipped]
-                at_distance = combined
-            probes = np.array([math.comb(len(self.groups[partition]), flipped) for flipped in range(reach)])
-            costs[:, partition, 1:] = np.cumsum(at_distance + PROBE_COST * probes, axis=1)
-        return costs
+        return self._costs(histograms, lambda bits, table: self._shares(_project(fingerprints, bits), len(bits), table))
+
+    def mean_cost(self, histograms: np.ndarray) -> float:
+        """The estimated cost of a fingerprint if all got the same thresholds, which their own can only lower."""
+
+        def mean_shares(bits: np.ndarray, table: np.ndarray) -> np.ndarray:
+            values = np.flatnonzero(table)
+            return table[None, values] @ self._shares(values, len(bits), table) / max(table.sum(), 1)
+
+        costs = self._costs(histograms, mean_shares)
+        return np.take_along_axis(costs, allocate_thresholds(costs)[..., None] + 1, axis=2).sum()
 
     def entries(self, nodes: pa.RecordBatch, histograms: np.ndarray) -> Batches:
         """Each node under its own value in every partition, and under the values within its threshold there."""
@@ -150,6 +164,21 @@ class Partitioning:
                 yield pa.record_batch({name: nodes[name].take(rows) for name in nodes.column_names} | added)
 
 
+def likely_layouts(bit_pairs: np.ndarray, rows: int, distance: int) -> list[Partitioning]:
+    """The layout whose partitions are about as wide as the logarithm of the rows, and those with one fewer or more."""
+    middle = min(round(BITS / math.log2(rows + 2)), distance + 1)
+    counts = range(max(middle - 1, 1), min(middle + 1, distance + 1) + 1)
+    return [Partitioning(group_correlated_bits(bit_pairs, rows, partitions), distance) for partitions in counts]
+
+
+def _cheapest_layout(nodes: DataFrame, distance: int) -> tuple[Partitioning, np.ndarray]:
+    """The likely layout of least estimated cost, and its histograms. One pass counts those of all."""
+    layouts = likely_layouts(_tally(nodes, BITS**2, count_bit_pairs), nodes.count(), distance)
+    *cuts, size = np.cumsum([layout.counters for layout in layouts])
+    counted = _tally(nodes, size, lambda batch: np.concatenate([layout.histograms(batch) for layout in layouts]))
+    return min(zip(layouts, np.split(counted, cuts), strict=True), key=lambda own: own[0].mean_cost(own[1]))
+
+
 def _split_crowded(entries: DataFrame, distance: int, max_bucket: int, tables: list[WorkingTable]) -> DataFrame:
     """Entries that meet in buckets of bounded size, and still bring together every close pair that met before.
 
@@ -181,16 +210,13 @@ def _split_crowded(entries: DataFrame, distance: int, max_bucket: int, tables: l
 def hamming_links(nodes: DataFrame, distance: int, *, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Every pair (`a`, `b`) of `node`s whose `fingerprint`s, which must be distinct, differ in at most `distance` bits.
 
-    `nodes` is read several times. Partitions are about as wide as the logarithm of its rows, so that chance
-    candidates stay few at any size. Buckets of over `max_bucket` entries are split, which loses no pair.
+    `nodes` is read several times. Fewer and wider partitions give fewer chance candidates but need more probes, so
+    their number is chosen by estimated cost. Buckets of over `max_bucket` entries are split, which loses no pair.
     """
     if not 0 <= distance < BITS:
         raise ValueError(f"distance must be between 0 and {BITS - 1}")
     nodes = nodes.select("node", "fingerprint")
-    rows = nodes.count()
-    partitions = min(round(BITS / math.log2(rows + 2)), distance + 1)
-    layout = Partitioning(group_correlated_bits(_tally(nodes, BITS**2, count_bit_pairs), rows, partitions), distance)
-    histograms = _tally(nodes, layout.counters, layout.histograms)
+    layout, histograms = _cheapest_layout(nodes, distance)
 
     def file_entries(batches: Batches) -> Batches:
         for batch in batches:

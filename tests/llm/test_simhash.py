@@ -1,4 +1,4 @@
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -12,6 +12,7 @@ from perplake.llm.pigeonhole import (
     count_bit_pairs,
     group_correlated_bits,
     hamming_links,
+    likely_layouts,
 )
 from perplake.llm.simhash import fingerprints, keep_first_of_class, near_duplicate_classes, simhash_classes
 from tests.builders import frame, rows_of
@@ -53,6 +54,32 @@ def test_a_fingerprint_avoids_the_partition_in_which_its_value_is_common():
     assert thresholds.tolist() == [[-1, 1, 0], [0, 0, 0]]
 
 
+def test_the_mean_cost_is_that_of_the_best_common_thresholds_over_all_fingerprints():
+    prints = np.random.default_rng(3).integers(2**63, size=20_000) & -(2**15)
+    layout = Partitioning([range(21), range(21, 42), range(42, 64)], distance=2)
+    costs = layout.costs(prints, layout.histograms(prints)).mean(axis=0)
+    cheapest = min(costs[range(3), units].sum() for units in product(range(4), repeat=3) if sum(units) == 3)
+    assert layout.mean_cost(layout.histograms(prints)) == pytest.approx(cheapest, rel=0.01)
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(10**5, 3), (10**8, 3), (10**10, 2)])
+def test_partitions_are_widened_only_once_chance_candidates_cost_more_than_the_probes(rows, partitions):
+    prints = np.random.default_rng(4).integers(-(2**63), 2**63, size=10**5)
+    scale = rows // len(prints)
+    layouts = likely_layouts(count_bit_pairs(prints) * scale, rows, distance=2)
+    assert len(min(layouts, key=lambda own: own.mean_cost(own.histograms(prints) * scale)).groups) == partitions
+
+
+def test_two_partitions_with_unequal_thresholds_lose_no_link(spark, monkeypatch):
+    dice = Random(5)
+    centres = [dice.getrandbits(63) for _ in range(100)]
+    prints = sorted({centre ^ 1 << dice.randrange(63) ^ 1 << dice.randrange(3) for centre in centres * 8})
+    nodes = frame(spark, "node int, fingerprint bigint", enumerate(prints))
+    monkeypatch.setattr(Partitioning, "mean_cost", lambda layout, histograms: len(layout.groups))
+    pairs = combinations(range(len(prints)), 2)
+    assert rows_of(hamming_links(nodes, 2)) == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 2]
+
+
 @pytest.mark.parametrize(("distance", "max_bucket"), [(2, 1_024), (2, 150), (5, 1_024)])
 def test_links_against_all_pairs_also_where_buckets_are_split(spark, distance, max_bucket):
     dice = Random(distance)
