@@ -13,6 +13,8 @@ from perplake.workspace import materialize
 
 # The losses that count as the worst are those of one day in this many.
 TAIL_DAYS = 20
+# A task applies about this many price moves, counting each once for every account that holds its asset.
+MOVES_PER_TASK = 2_000_000
 SIZES = ("positions", "gross_exposure")
 
 
@@ -30,20 +32,34 @@ def _books(positions: DataFrame, closes: DataFrame) -> DataFrame:
     return stack([traders, stakers, positions.sparkSession.sql("SELECT 0L AS positions")])
 
 
+def _moves(closes: DataFrame) -> DataFrame:
+    """Each asset's daily price `moves`, latest first. All closes end on one day, so a place is the same day in all."""
+    previous = F.lag("close").over(Window.partitionBy("asset").orderBy("day"))
+    daily = closes.withColumn("previous", previous).dropna(subset="previous")
+    dated = F.struct("day", F.coalesce(ratio("close", "previous") - 1, F.lit(0.0)).alias("move"))
+    return daily.groupBy("asset").agg(F.sort_array(F.collect_list(dated), asc=False)["move"].alias("moves"))
+
+
+def _daily_losses(books: DataFrame, moves: DataFrame, days: int) -> DataFrame:
+    """Each account's `losses`, one for each of the `days`. An asset adds nothing before it has two closes."""
+    # Books are small until they meet their moves, so adaptive execution must not merge their partitions.
+    tasks = max(books.sparkSession.sparkContext.defaultParallelism, ceil(books.count() * days / MOVES_PER_TASK))
+    held = stored_lookup(books.repartition(tasks, "account"), moves, ["asset"], spread_by=["account"])
+    holdings = "collect_list(struct(exposure, moves)) FILTER (WHERE moves IS NOT NULL)"
+    add = "(losses, held) -> zip_with(losses, held.moves, (loss, move) -> loss - held.exposure * coalesce(move, 0D))"
+    # Spark skips this shuffle where the moves were broadcast, since the books then lie as they did.
+    accounts = held.repartition(tasks, "account").groupBy("account")
+    return accounts.agg(F.expr(f"aggregate({holdings}, array_repeat(0D, {days}), {add}) AS losses"))
+
+
 def simulate_losses(positions: DataFrame, trades: DataFrame, tail_days: int = TAIL_DAYS) -> DataFrame:
     """Per account: the least and the mean of its worst losses, over the price moves of every day but the first."""
     closes = materialize(closing_prices(trades))
     days = closes.agg(F.datediff(F.max("day"), F.min("day"))).first()[0] or 0
-    move = ratio("close", F.lag("close").over(Window.partitionBy("asset").orderBy("day"))) - 1
-    moves = materialize(closes.select("asset", "day", move.alias("move")).dropna())
-
-    # Books are shuffled before each is multiplied by its days, and both sums then stay within the task.
     books = materialize(_books(positions, closes))
-    scenarios = stored_lookup(books.repartition("account"), moves, ["asset"]).groupBy("account", "day")
-    losses = scenarios.agg(F.sum(-F.col("exposure") * F.col("move")).alias("loss")).groupBy("account")
+    losses = _daily_losses(books, materialize(_moves(closes)), days)
     tail = ceil(days / tail_days)
-    every_day = f"collect_list(loss) || array_repeat(0D, {days} - int(count(loss)))"
-    worst = losses.agg(F.expr(f"slice(sort_array({every_day}, false), 1, {tail}) AS worst"))
+    worst = losses.selectExpr("account", f"slice(sort_array(losses, false), 1, {tail}) AS worst")
     return (
         stack([books, worst])
         .groupBy("account")

@@ -1,4 +1,4 @@
-"""What Spark's tasks read and shuffle, as the scheduler counts it."""
+"""What Spark's tasks read, shuffle and hold, as the scheduler counts it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +12,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    peak_task_bytes: int = 0
 
 
 def _stages_from_last(spark: SparkSession) -> Iterator:
@@ -23,6 +24,13 @@ def _stages_from_last(spark: SparkSession) -> Iterator:
         yield stages.next()
 
 
+def _peak_task_bytes(spark: SparkSession, stage) -> int:
+    highest = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    highest[0] = 1.0
+    summary = spark.sparkContext._jsc.sc().statusStore().taskSummary(stage.stageId(), stage.attemptId(), highest)
+    return int(summary.get().peakExecutionMemory().head()) if summary.isDefined() else 0
+
+
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """The work of all stages that run within the block, filled in when it ends."""
@@ -34,3 +42,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        work.peak_task_bytes = max(work.peak_task_bytes, _peak_task_bytes(spark, stage))

@@ -4,12 +4,14 @@ from random import Random
 import pytest
 
 from perplake.functions.periods import DAY
+from perplake.operators import joins
 from perplake.plans.risk.backtest import liquidation_alert_backtest
 from perplake.plans.risk.cascades import liquidation_cascades
 from perplake.plans.risk.historical import value_at_risk
 from perplake.plans.risk.liquidation import liquidation_price_solved, liquidation_prices
 from perplake.plans.risk.shocks import price_shock_exposure
 from tests.builders import encoded, event, rows_of
+from tests.measuring import measured
 
 SETTINGS = {
     "min_keeper_fee": 2,
@@ -174,3 +176,41 @@ def test_value_at_risk_is_the_second_worst_of_twenty_one_days_and_the_stakers_ho
         (None, 2, 400, pytest.approx(50), pytest.approx(125)),
         ("a", 2, 400, pytest.approx(40), pytest.approx(70)),
     ]
+
+
+@pytest.mark.parametrize("max_lookup_bytes", [joins.MAX_LOOKUP_BYTES, 0])
+def test_value_at_risk_adds_the_moves_of_one_day_whenever_each_asset_began(spark, feeds, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", max_lookup_bytes)
+    prices = {"old": {0: 100, 1: 50, 3: 100}, "young": {2: 10, 3: 5, 4: 4}, "newborn": {4: 7}}
+    sizes = {"a": {"old": 1, "young": 100, "newborn": 1}, "b": {"newborn": -2}}
+    trades = [
+        event(f"{asset}-{day}", day * DAY, asset=asset, price=price)
+        for asset, history in prices.items()
+        for day, price in history.items()
+    ]
+    positions = [
+        encoded(id=f"{account}-{asset}", block=1, account=account, asset=asset, is_open=True, size=size)
+        for account, book in sizes.items()
+        for asset, size in book.items()
+    ]
+    # On days 1 to 4, account a loses 50, 0, 200 - 100 and 80.
+    assert rows_of(value_at_risk(spark, feeds(trades=trades, position_versions=positions), tail_days=2)) == [
+        (None, 4, 521, pytest.approx(-50), pytest.approx(-25)),
+        ("a", 3, 507, pytest.approx(80), pytest.approx(90)),
+        ("b", 1, 14, 0, 0),
+    ]
+
+
+def test_value_at_risk_takes_no_more_memory_in_a_task_for_more_accounts(spark, feeds):
+    trades = [event(str(day), day * DAY, asset="ETH", price=50 if day % 2 else 100) for day in range(1_001)]
+
+    def peak_task_bytes(accounts: int) -> int:
+        held = encoded(block=1, asset="ETH", is_open=True, size=1)
+        positions = [held | {"id": str(number), "account": str(number)} for number in range(accounts)]
+        data_dir = feeds(trades=trades, position_versions=positions)
+        with measured(spark) as work:
+            risks = dict(rows_of(value_at_risk(spark, data_dir), "account", "value_at_risk"))
+        assert risks == {None: 100 * accounts} | {str(number): 50 for number in range(accounts)}
+        return work.peak_task_bytes
+
+    assert peak_task_bytes(4_000) < 1.5 * peak_task_bytes(200)
