Spend less Python time per key in stream_open_positions

Symptom: stream_open_positions took 4333 CPU seconds per GB of position versions, 4032 of them in Python.
Evidence: The three stateful stages took 123 of 128 task seconds on 0.03 GB; each of their 113,494 summaries went to pandas as a nested column, and closed positions came back as new frames although they count for nothing.
Fix: fold_by_key hands a key's rows to its state as flat JSON text and reuses one frame for keys with nothing to report; OpenInterest reports only open versions. The stored state keeps its schema.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1767 -> 1649 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 8466 -> 5773 s, shuffle 0.34 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 0.80 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 2080 -> 1334 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -53,7 +53,13 @@ def _highest_block(versions: Rows) -> Rows:
 
 
 def _former_and_current(before: Rows, after: Rows) -> Rows:
-    return [*((False, *version) for version in before), *((True, *version) for version in after)]
+    """A position's versions before and after a batch, without the closed ones, which count for nothing."""
+    return [
+        (is_current, block, is_open, *figures)
+        for is_current, versions in ((False, before), (True, after))
+        for block, is_open, *figures in versions
+        if is_open
+    ]
 
 
 class OpenInterest(StateJob):

@@ -5,10 +5,11 @@ executors' disks and not in their memory. A batch adds its changes to the checkp
 is rebuilt. The first run fixes the state's partitions at the session's number of shuffle partitions.
 """
 
+import json
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from decimal import Context, localcontext
+from decimal import Context, Decimal, localcontext
 
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType, NumericType, StringType, StructType
 
 from perplake.session import session_like
 from perplake.streaming.job import StreamJob, cached
@@ -48,6 +49,25 @@ def once_each(events: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     return events.mapInArrow(thin, events.schema).dropDuplicates(list(key))
 
 
+def _summary_format(row_type: StructType) -> tuple[DataType, Callable[[Rows], object], Callable[..., Rows]]:
+    """The type of column in which a key's rows travel to its state, how to write them to it, and how to read them.
+
+    Spark converts each key's input to pandas on its own, which takes several times as long for a nested column as for
+    a text. So rows travel as JSON, unless they have a type that it cannot hold.
+    """
+    if not all(isinstance(field.dataType, NumericType | StringType | BooleanType) for field in row_type):
+        return ArrayType(row_type), list, lambda rows: [tuple(row.values()) for row in rows]
+    decimals = {place for place, field in enumerate(row_type) if isinstance(field.dataType, DecimalType)}
+
+    def read(text: str) -> Rows:
+        return [
+            tuple(Decimal(cell) if place in decimals and cell is not None else cell for place, cell in enumerate(row))
+            for row in json.loads(text)
+        ]
+
+    return StringType(), json.JSONEncoder(separators=(",", ":"), default=str).encode, read
+
+
 def fold_by_key(
     stream: DataFrame,
     key: Sequence[str],
@@ -63,8 +83,11 @@ def fold_by_key(
     """
     key_fields, row_type = stream.select(*key).schema.fields, stream.drop(*key).schema.toNullable()
     state_type = StructType().add("kept", ArrayType(row_type))
-    summary_type = StructType([*key_fields, *state_type])
+    kept_type, write_kept, read_kept = _summary_format(row_type)
+    summary_type = StructType([*key_fields]).add("kept", kept_type)
     summary_schema = to_arrow_schema(summary_type)
+    # A worker holds the states that it has seen until it has enough output rows to send, so every key gives one.
+    nothing_to_report = pd.DataFrame({"changed": [None]})
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -72,18 +95,18 @@ def fold_by_key(
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 groups[row[: len(key)]].append(row[len(key) :])
             with localcontext(EXACT_SUMS):
-                kept = [keep(rows) for rows in groups.values()]
+                kept = [write_kept(keep(rows)) for rows in groups.values()]
             yield pa.record_batch([*zip(*groups, strict=True), kept], summary_schema)
 
     def update(own_key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = after = [tuple(row) for row in state.get[0]] if state.exists else []
         with localcontext(EXACT_SUMS):
             for frame in summaries:
-                after = keep([*after, *(tuple(row.values()) for rows in frame["kept"] for row in rows)])
+                after = keep([*after, *(row for *_, kept in frame.to_numpy() for row in read_kept(kept))])
             changed = list(report(before, after)) if after != before else None
         if changed is not None:
             state.update((after,))
-            yield pd.DataFrame({"changed": [[(*own_key, *row) for row in changed]]})
+        yield pd.DataFrame({"changed": [[(*own_key, *row) for row in changed]]}) if changed else nothing_to_report
 
     ship_package(stream.sparkSession)
     summaries = stream.select(*key, *row_type.names).mapInArrow(summarise, summary_type).groupBy(*key)
