@@ -16,7 +16,7 @@ from perplake.operators.versions import newest, upsert
 from perplake.sinks.folding_table import FoldingTable
 from perplake.sinks.stored_table import UNBOUNDED, Check, StoredTable
 from perplake.sources.keyset import PageFetcher, keyset_scan
-from perplake.workspace import materialize, run_folder
+from perplake.workspace import cached, materialize, run_folder
 
 logger = logging.getLogger(__name__)
 
@@ -74,10 +74,13 @@ def _parse_pages(entity: Entity, pages: DataFrame, warehouse: str) -> tuple[Data
     return elements, parsed
 
 
+def _decoded(entity: Entity, landed: DataFrame) -> DataFrame:
+    return decode_counting_bad(landed, entity.revision | entity.encodings)
+
+
 def typed_rows(entity: Entity, landed: DataFrame) -> DataFrame:
     """The entity's columns, its revision and `bad_values`, one row per key in its newest revision."""
-    decoded = decode_counting_bad(landed, entity.revision | entity.encodings)
-    return newest(decoded, entity.feed.key, [*entity.feed.key, *entity.revision])
+    return newest(_decoded(entity, landed), entity.feed.key, [*entity.feed.key, *entity.revision])
 
 
 @dataclass
@@ -211,11 +214,13 @@ def absorb_arrivals(entity: Entity, raw: DataFrame, table: StoredTable, warehous
     require_same_columns(entity, table)
     table.note({CONFIGURATION_NOTE: entity.to_config()})
     landed = _parse_pages(entity, raw, warehouse)[0].where("id IS NOT NULL") if entity.paged else entity.flatten(raw)
-    rows = _stamped(typed_rows(entity, landed), "stream", table.version.number + 1)
+    run = table.version.number + 1
     if isinstance(table, FoldingTable):
-        table.add(rows)
+        table.add(_stamped(typed_rows(entity, landed), "stream", run))
     else:
-        table.append_new(rows)
+        # The table drops copies itself, and looks at the batch's keys and times before it writes the rows.
+        with cached(_stamped(_decoded(entity, landed), "stream", run)) as events:
+            table.append_new(events)
 
 
 def _resume_point(entity: Entity, table: StoredTable, overlap: int) -> int | None:

@@ -28,7 +28,8 @@ MAX_FILTER_RANGES = 32
 def _cells(batch: DataFrame, keys: Sequence[str], along: str | None, width: int) -> list[Row]:
     place = F.col(along) if along else F.lit(None).cast("bigint")
     figures = (F.min(place).alias("low"), F.max(place).alias("high"), F.sum(row_bytes(keys)).alias("bytes"))
-    cells = batch.groupBy(F.call_function("div", place, F.lit(width))).agg(*figures).take(MAX_CELLS + 1)
+    by_cell = batch.groupBy(F.call_function("div", place, F.lit(width)))
+    cells = by_cell.agg(*figures, F.count("*").alias("rows")).take(MAX_CELLS + 1)
     return cells if len(cells) <= MAX_CELLS else _cells(batch, keys, along, width * MAX_CELLS)
 
 
@@ -47,12 +48,13 @@ def _joined(stretches: Iterable[Stretch], gap: int = 1) -> list[Stretch]:
 class Probe:
     """A batch's distinct `keys`, whether they fit a broadcast, and the `stretches` in which their matches can lie.
 
-    Without `stretches` they can lie anywhere.
+    Without `stretches` they can lie anywhere. `rows` counts the batch, copies included.
     """
 
     keys: DataFrame
     is_small: bool
     stretches: Sequence[Stretch] | None
+    rows: int
 
     @classmethod
     def of(
@@ -72,7 +74,8 @@ class Probe:
         cells = _cells(batch, keys, along, cell)
         is_placed = all(own.low is not None for own in cells)
         stretches = _joined((own.low - before, own.high + after) for own in cells) if is_placed else None
-        return cls(batch.select(*keys).distinct(), sum(own.bytes for own in cells) <= MAX_BROADCAST_BYTES, stretches)
+        is_small = sum(own.bytes for own in cells) <= MAX_BROADCAST_BYTES
+        return cls(batch.select(*keys).distinct(), is_small, stretches, sum(own.rows for own in cells))
 
     def touches(self, low: int | None, high: int | None) -> bool:
         """Whether a file with this lowest and highest value, or with none, can hold a match."""
@@ -83,16 +86,20 @@ class Probe:
         first = bisect_left(self.stretches, low, key=itemgetter(1))
         return first < len(self.stretches) and self.stretches[first][0] <= high
 
+    def within_reach(self, stored: DataFrame, along: str | None) -> DataFrame:
+        """The `stored` rows, with the stretches as a filter on the column `along`, by which Parquet skips pages."""
+        if not along or self.stretches is None:
+            return stored
+        gaps = sorted((later[0] - earlier[1] for earlier, later in pairwise(self.stretches)), reverse=True)
+        ranges = _joined(self.stretches, max(gaps[MAX_FILTER_RANGES - 1 :], default=1))
+        return stored.where(" OR ".join(f"`{along}` BETWEEN {low} AND {high}" for low, high in ranges) or "false")
+
     def matches(self, stored: DataFrame, along: str | None = None) -> DataFrame:
         """The `stored` rows that have one of the keys. If those are small, no stored row is shuffled.
 
-        With `along`, the stretches also reach the scan as a filter on that column, by which Parquet skips pages.
+        With `along`, only the rows `within_reach` are looked at.
         """
-        if along and self.stretches is not None:
-            gaps = sorted((later[0] - earlier[1] for earlier, later in pairwise(self.stretches)), reverse=True)
-            ranges = _joined(self.stretches, max(gaps[MAX_FILTER_RANGES - 1 :], default=1))
-            stored = stored.where(" OR ".join(f"`{along}` BETWEEN {low} AND {high}" for low, high in ranges) or "false")
-        return stored.join(self._sent(self.keys), self.keys.columns, "left_semi")
+        return self.within_reach(stored, along).join(self._sent(self.keys), self.keys.columns, "left_semi")
 
     def unmatched(self, batch: DataFrame, matches: DataFrame) -> DataFrame:
         """The rows of the `batch` whose key is not among its `matches`, of which each key has one at most."""

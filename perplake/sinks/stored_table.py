@@ -30,6 +30,9 @@ UNBOUNDED: Bounds = (None, None)
 # The files of changes below this size are compacted once there are more than this many such changes.
 SMALL_CHANGE_ROWS = 1_000_000
 MAX_SMALL_CHANGES = 30
+# A lookup by broadcast moves a batch's keys five times: in one shuffle, and twice to Spark's driver and out again.
+# Up to this many stored rows for each row of the batch, it is less work to shuffle the stored keys once.
+MAX_SHUFFLED_KEYS_PER_ROW = 5
 
 BUCKET = "_bucket"
 
@@ -142,19 +145,25 @@ class StoredTable:
 
     def read_near(self, probe: Probe) -> DataFrame:
         """The rows that match a probe along the clustering column. Files between its stretches are not opened."""
-        files = [file for file in self.version.files if probe.touches(file.low, file.high)]
-        return probe.matches(self._read(files), self.cluster_by)
+        return probe.matches(self._read(self._files_near(probe)), self.cluster_by)
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """One of `rows` for each key that is not stored.
 
-        Rows with one key must agree on the clustering column, so that only their own days need be searched.
+        Rows with one key must agree on the clustering column, so that only their own days need be searched. If `rows`
+        are few beside the stored ones of those days, no stored key is shuffled. Otherwise the stored keys join them in
+        the partitions in which their copies were dropped.
         """
         unique = newest(rows, self.key, self.key)
         if not self.version.files:
             return unique
         probe = Probe.of(rows, self.key, self.cluster_by)
-        return probe.unmatched(unique, self.read_near(probe))
+        near = self._files_near(probe)
+        if probe.is_small and sum(file.rows for file in near) > MAX_SHUFFLED_KEYS_PER_ROW * probe.rows:
+            return probe.unmatched(unique, self.read_near(probe))
+        # `unique` is already sorted by key, so a merge needs no hash table of the stored keys.
+        stored = probe.within_reach(self._read(near), self.cluster_by).hint("merge")
+        return unique.join(stored, self.key, "left_anti")
 
     def read_last_written(self) -> DataFrame:
         """The rows in the files that the latest change wrote."""
@@ -227,6 +236,9 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f.folder}/{f.name}" for f in files))
 
+    def _files_near(self, probe: Probe) -> list[DataFile]:
+        return [file for file in self.version.files if probe.touches(file.low, file.high)]
+
     def _buckets_wanted(self) -> int:
         """How many buckets the table gets when it is next written whole."""
         return 1

@@ -16,8 +16,9 @@ from perplake.sinks.folding_table import FoldingTable, newest_by
 from perplake.sinks.stored_table import StoredTable
 from perplake.sources.feeds import FEED_PAGES, ORDERS, TRADES
 from perplake.sources.pages import BALANCES, RECORD_ORDER, page_elements
-from perplake.streaming.job import StreamJob, TableJob, cached
+from perplake.streaming.job import StreamJob, TableJob
 from perplake.streaming.supervision import StreamFailure, Supervisor
+from perplake.workspace import cached
 
 logger = logging.getLogger(__name__)
 

@@ -20,8 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType, NumericType, StringType, StructType
 
 from perplake.session import session_like
-from perplake.streaming.job import StreamJob, cached
-from perplake.workspace import ship_package
+from perplake.streaming.job import StreamJob
+from perplake.workspace import cached, ship_package
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

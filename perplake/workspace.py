@@ -1,5 +1,7 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from io import BytesIO
 from pathlib import Path
@@ -51,6 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that several steps read, for as long as they need it. What does not fit in memory goes to disk."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package, for tasks that run its Python code. Call it before planning such a task."""
     package = Path(__file__).parent

@@ -48,3 +48,14 @@ def test_a_late_row_reads_only_its_own_day_and_shuffles_no_stored_key(unmerged,
     assert rows_of(added, "id") == [("late",), ("new",)]
     assert work.rows_shuffled < 20
     assert DAY // 10 <= work.rows_read < DAY // 10 + 20
+
+
+def test_a_batch_as_large_as_the_stored_days_is_not_broadcast_and_its_copies_are_not_shuffled(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, cluster_by="ts")
+    table.append(spark.range(1_000).selectExpr("string(id) AS id", "id AS ts"))
+    batch = spark.range(6_000, numPartitions=2).selectExpr("string(least(id, 1000)) AS id", "least(id, 1000) AS ts")
+    with measured(spark) as work:
+        new = table.without_stored(batch)
+        assert rows_of(new) == [("1000", 1_000)]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert work.rows_shuffled < 2_100
