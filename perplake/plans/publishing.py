Read events once for both market reports in republish_reports

Symptom: republish_reports read 5,354,423 rows and shuffled 386 MB for 0.10 GB of input, and projected to 4.75 times its input on disk.
Evidence: In each complete run, market_pnl and market_pnl_trend both scanned, decoded and deduplicated all trades and transfers (47 and 78 MB of shuffle in the last run), and the trend sorted one row per market and second.
Fix: publish_reports sums the events once per market and stretch between debt samples, and both reports read those sums. If copies of an event disagree on its time, each report reads the feeds itself as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1378 -> 1158 s, shuffle 3.96 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.63 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 168 -> 152 MB; at 6 GB of input CPU 4058 -> 3168 s, shuffle 23.07 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 19.46 -> 15.64 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 1 GB of input CPU 1125 -> 1265 s, shuffle 3.92 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.62 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 168 -> 152 MB.

@@ -12,6 +12,7 @@ from perplake.operators.joins import stack
 from perplake.plans.competitions.leaderboards import competition_leaderboard
 from perplake.plans.competitions.quests import quest_eligibility
 from perplake.plans.markets.pnl import market_pnl, market_pnl_trend
+from perplake.plans.markets.shared_flows import FLOW_JOBS, flow_session
 from perplake.session import run_side_by_side
 from perplake.sinks.reports import read_csv
 from perplake.workspace import materialize
@@ -51,6 +52,15 @@ REPORTS = (
 )
 
 
+def _steps(spark: SparkSession, data_dir: str, destination: str, reports: Sequence[Report]) -> dict[str, Callable]:
+    return {own.job.__name__: partial(own.publish, spark, data_dir, destination) for own in reports}
+
+
+def _publish_sharing_flows(spark: SparkSession, data_dir: str, destination: str, reports: Sequence[Report]) -> None:
+    session = flow_session(spark, data_dir) if len(reports) > 1 else spark
+    run_side_by_side(session, _steps(session, data_dir, destination, reports))
+
+
 def publish_reports(
     spark: SparkSession, data_dir: str, output_dir: str, reports: Sequence[Report] = REPORTS
 ) -> DataFrame:
@@ -60,6 +70,9 @@ def publish_reports(
     published, and then the job fails; it is enough to run it again.
     """
     destination = output_dir.rstrip("/")
-    run_side_by_side(spark, {own.job.__name__: partial(own.publish, spark, data_dir, destination) for own in reports})
+    sharing = [own for own in reports if own.job in FLOW_JOBS]
+    markets = partial(_publish_sharing_flows, spark, data_dir, destination, sharing)
+    others = _steps(spark, data_dir, destination, [own for own in reports if own not in sharing])
+    run_side_by_side(spark, {"market reports": markets, **others})
     # The totals are worked out now, as the next run will replace the files that they describe.
     return materialize(stack(report.control_totals(spark, destination) for report in reports))

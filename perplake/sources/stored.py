@@ -21,6 +21,10 @@ def stand_in(source: str, rows: DataFrame) -> None:
     rows.sparkSession.conf.set(VIEW_SETTING.format(source), view)
 
 
+def has_stand_in(spark: SparkSession, source: str) -> bool:
+    return bool(spark.conf.get(VIEW_SETTING.format(source), None))
+
+
 def stored_rows(spark: SparkSession, source: str, columns: Mapping[str, Encoding]) -> DataFrame | None:
     """These columns of the table that stands in for `source`, or None if there is none.
 

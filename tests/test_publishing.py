@@ -4,11 +4,15 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from perplake.catalog import batch_jobs
-from perplake.ingest.warehouse import refresh_warehouse
+from perplake.functions.periods import DAY
+from perplake.ingest.entities import TRADE_TABLE
+from perplake.ingest.warehouse import refresh_warehouse, reporting_session
 from perplake.plans.publishing import REPORTS, publish_reports
 from tests.builders import encoded, event, read_csv_report, rows_of
+from tests.measuring import measured
 
 WRITING_JOBS = [name for name, job in batch_jobs().items() if "output_dir" in inspect.signature(job).parameters]
 
@@ -51,3 +55,51 @@ def test_a_failed_report_fails_the_run_keeps_its_predecessor_and_holds_up_no_oth
 
     assert rows_of(publish_reports(spark, exchange(debt=8), site, [current, trend]), "gains") == [(3,), (3,)]
     assert len(read_csv_report(Path(site, "markets", "market_pnl_trend"))) == 2
+
+
+def one_market(feeds, transfers: list[dict], trades: list[dict], sampled: tuple[int | None, ...] = (9,)) -> str:
+    markets = [encoded(asset="ETH", market_debt=0)]
+    headers = [{"block": 72_000_000 + 25_000 * n, "ts": ts, "markets": markets} for n, ts in enumerate([*sampled, 0])]
+    return feeds(chain_blocks=headers, transfers=transfers, trades=trades)
+
+
+def flow(id: str | None, ts: int = 0, **values) -> dict:
+    return event(id, ts, **{"asset": "ETH", "size": 4, "fees_paid": 1, **values})
+
+
+def test_the_market_reports_read_each_event_once_and_leave_the_session_as_it_was(spark, feeds, tmp_path):
+    flows = [flow(str(number)) for number in range(1_000)] * 2
+    data_dir, settings = one_market(feeds, flows, flows), spark.conf.getAll
+    with measured(spark) as work:
+        totals = publish_reports(spark, data_dir, str(tmp_path / "site"), REPORTS[:2])
+    assert rows_of(totals, "losses") == [(5_000,), (5_000,)]
+    assert work.rows_read < 2.2 * len(flows)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("disputed", [[], [flow("a", 1), flow(None, 1)], [flow("b", 1)]])
+def test_odd_events_count_as_they_do_in_a_report_that_runs_alone(spark, feeds, tmp_path, disputed):
+    odd = [flow("a"), flow(None), flow("", asset=None), flow("bad", size="?", fees_paid=None), flow("b") | {"ts": None}]
+    times = (-DAY, -1, 8, 9, 10, 20, 21, DAY - 1, DAY, DAY + 1, 2 * DAY, 3 * DAY + 5, 3 * DAY + 6, 9 * DAY)
+    flows = [*odd, flow("a", size=7), *(flow(str(ts), ts, size=2**n, fees_paid=3**n) for n, ts in enumerate(times))] * 2
+    data_dir = one_market(feeds, flows + disputed, flows, sampled=(20, 9, 9, None, DAY, 3 * DAY + 5))
+    publish_reports(spark, data_dir, str(tmp_path / "together"), REPORTS[:2])
+    for report in REPORTS[:2]:
+        report.publish(spark, data_dir, str(tmp_path / "alone"))
+        together, alone = (read_csv_report(tmp_path / run / "markets" / report.file) for run in ("together", "alone"))
+        assert together == alone != []
+
+
+def test_the_market_reports_of_a_reporting_session_read_its_stored_tables(spark, feeds, sync, warehouse, tmp_path):
+    sync(TRADE_TABLE, [flow("stored", fees_paid=2)], backfill=True)
+    data_dir = one_market(feeds, [flow("a")], [flow("landed")])
+    totals = publish_reports(reporting_session(spark, warehouse), data_dir, str(tmp_path / "site"), REPORTS[:2])
+    assert rows_of(totals, "losses") == [(6,), (6,)]
+
+
+def test_missing_event_feeds_hold_up_no_other_report(spark, tmp_path):
+    ran = []
+    other = replace(REPORTS[3], job=lambda *_: ran.append(True))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        publish_reports(spark, str(tmp_path / "nothing"), str(tmp_path / "site"), [*REPORTS[:2], other])
+    assert ran
