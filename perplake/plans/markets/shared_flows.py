@@ -3,7 +3,7 @@
 They only sum a market's events up to its debt samples, so the events between two samples can be one row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perplake.functions.amounts import totals
@@ -52,8 +52,9 @@ def flow_session(spark: SparkSession, data_dir: str) -> SparkSession:
     trades = _without_copies(TRADES.scan(session, data_dir, "asset", "ts", "fees_paid"))
     on_grid = f"block >= {FIRST_DEBT_BLOCK} AND block % {REFRESH_STEP} = {FIRST_DEBT_BLOCK % REFRESH_STEP}"
     samples = CHAIN_BLOCKS.raw(session, data_dir).where(on_grid)
-    sums = materialize(_summed_between(market_flows(transfers, trades), samples))
-    if not sums.where("is_disputed").isEmpty():
+    summed, counted = _summed_between(market_flows(transfers, trades), samples), Observation()
+    sums = materialize(summed.observe(counted, F.count_if("is_disputed").alias("disputed")))
+    if counted.get["disputed"]:
         return spark
     as_events = sums.selectExpr("NULL AS id", "is_trade", "asset", "ts", "net_transfers AS size", "fees_paid")
     stand_in(TRANSFERS.name, as_events.where("NOT is_trade"))

@@ -10,7 +10,9 @@ from perplake.catalog import batch_jobs
 from perplake.functions.periods import DAY
 from perplake.ingest.entities import TRADE_TABLE
 from perplake.ingest.warehouse import refresh_warehouse, reporting_session
+from perplake.plans.markets import shared_flows
 from perplake.plans.publishing import REPORTS, publish_reports
+from perplake.workspace import materialize
 from tests.builders import encoded, event, read_csv_report, rows_of
 from tests.measuring import measured
 
@@ -77,6 +79,20 @@ def test_the_market_reports_read_each_event_once_and_leave_the_session_as_it_was
     assert spark.conf.getAll == settings
 
 
+def test_the_shared_sums_are_not_read_back_to_find_disputed_events(spark, feeds, monkeypatch):
+    def unreadable(sums):
+        return materialize(sums).where("raise_error('read back') IS NULL")
+
+    monkeypatch.setattr(shared_flows, "materialize", unreadable)
+    assert shared_flows.flow_session(spark, one_market(feeds, [flow("a")], [flow("b")])) is not spark
+
+
+@pytest.mark.parametrize("flows", [[], [flow("a", asset=None), flow("a", 1, asset=None)]])
+def test_feeds_without_an_event_of_a_market_are_published(spark, feeds, tmp_path, flows):
+    totals = publish_reports(spark, one_market(feeds, flows, flows), str(tmp_path / "site"), REPORTS[:2])
+    assert rows_of(totals, "report", "records", "losses") == [("market_pnl", 0, 0), ("market_pnl_trend", 1, 0)]
+
+
 @pytest.mark.parametrize("disputed", [[], [flow("a", 1), flow(None, 1)], [flow("b", 1)]])
 def test_odd_events_count_as_they_do_in_a_report_that_runs_alone(spark, feeds, tmp_path, disputed):
     odd = [flow("a"), flow(None), flow("", asset=None), flow("bad", size="?", fees_paid=None), flow("b") | {"ts": None}]
